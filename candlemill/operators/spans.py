@@ -1,0 +1,146 @@
+"""Searches and aggregates over stretches of a symbol's bars, without pairing an event with every bar.
+
+Bars are summarised per six hours and per sixteen days. A search narrows from coarse to fine through
+equi-joins and looks into at most two spans per level, so an event meets a few hundred rows whether its
+answer is minutes or years away.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.functions.times import DAY, HOUR, bucket
+from candlemill.session import fits_broadcast, settle
+
+FINE = 6 * HOUR
+COARSE = 16 * DAY
+
+# How each column of a span follows from its parts. A single bar is the smallest span.
+SUMMARIES: Mapping[str, Callable[[str], Column]] = {
+    "span_first": F.min,
+    "span_last": F.max,
+    "span_high": F.max,
+    "span_low": F.min,
+    "span_max_close": F.max,
+    "span_min_close": F.min,
+    "span_volume": F.sum,
+    "span_value": F.sum,
+}
+
+
+@dataclass(frozen=True)
+class BarSpans:
+    """A lake at three levels of detail. At each, ``parent`` numbers the span of the level above."""
+
+    coarse: DataFrame
+    fine: DataFrame
+    bars: DataFrame
+
+    @classmethod
+    def of(cls, bars: DataFrame) -> BarSpans:
+        """Summarise clean bars, which should be staged because every search reads them."""
+        single = bars.select(
+            "symbol",
+            bucket("ts", FINE).alias("parent"),
+            F.col("ts").alias("span_first"),
+            F.col("ts").alias("span_last"),
+            F.col("high").alias("span_high"),
+            F.col("low").alias("span_low"),
+            F.col("close").alias("span_max_close"),
+            F.col("close").alias("span_min_close"),
+            F.col("volume").alias("span_volume"),
+            ((F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")).alias("span_value"),
+        )
+        fine = settle(_summarise(single, bucket("span_first", COARSE)))
+        return cls(settle(_summarise(fine, F.lit(0).cast("long"))), fine, single)
+
+    def last_bars(self) -> DataFrame:
+        """Each symbol's ``last_ts``."""
+        return self.coarse.groupBy("symbol").agg(F.max("span_last").alias("last_ts"))
+
+    def first_bar(self, events: DataFrame, after: Column, reached: Column, prefix: str) -> DataFrame:
+        """Add ``<prefix>ts``, ``high``, ``low`` and ``close`` of the first later bar that meets a condition.
+
+        ``reached`` is stated on the ``span_`` columns and must hold for a span exactly if it holds for one
+        of its bars, like ``span_low <= stop``. Events must be distinct; those without such a bar drop out.
+        """
+        events, hint = _sized(events)
+        carried = events.columns
+        candidate = (F.col("span_last") > after) & reached
+        probes = events.withColumn("parent", F.lit(0).cast("long"))
+        for spans, width in ((self.coarse, COARSE), (self.fine, FINE)):
+            # The span under way may owe its hit to earlier bars, so the first wholly later hit is kept too.
+            wholly_later, number = F.col("span_first") > after, bucket("span_first", width)
+            children = F.array(F.min(F.when(~wholly_later, number)), F.min(F.when(wholly_later, number)))
+            probes = (
+                hint(probes)
+                .join(spans, ["symbol", "parent"])
+                .where(candidate)
+                .groupBy(*carried)
+                .agg(children.alias("parent"))
+                .withColumn("parent", F.explode("parent"))
+            )
+        prices = {"high": "span_high", "low": "span_low", "close": "span_max_close"}
+        return (
+            hint(probes)
+            .join(self.bars, ["symbol", "parent"])
+            .where(candidate)
+            .groupBy(*carried)
+            .agg(
+                F.min("span_first").alias(f"{prefix}ts"),
+                *(F.min_by(source, "span_first").alias(prefix + name) for name, source in prices.items()),
+            )
+        )
+
+    def summarise_between(self, events: DataFrame, after: Column, through: Column) -> DataFrame:
+        """Add the ``span_`` columns for the bars in ``(after, through]``; events without any drop out.
+
+        The stretch is tiled without overlap: bars at its two ends, fine spans next to them, coarse spans between.
+        """
+        events, hint = _sized(events)
+        levels = {0: self.bars, FINE: self.fine, COARSE: self.coarse}
+        tiles = reduce(DataFrame.unionByName, (rows.withColumn("_width", F.lit(w)) for w, rows in levels.items()))
+        places = [F.struct(F.lit(COARSE).alias("_width"), F.lit(0).cast("long").alias("parent"))] + [
+            F.struct(F.lit(width).alias("_width"), bucket(end, parent_width).alias("parent"))
+            for width, parent_width in ((0, FINE), (FINE, COARSE))
+            for end in (after, through)
+        ]
+        width, start = F.col("_width"), F.col("span_first")
+        inside = F.when(width == 0, (start > after) & (start <= through)).otherwise(
+            (bucket(start, width) > bucket(after, width)) & (bucket(start, width) < bucket(through, width))
+        )
+        return (
+            hint(events.select("*", F.inline(F.array_distinct(F.array(*places)))))
+            .join(tiles, ["symbol", "_width", "parent"])
+            .where(inside)
+            .groupBy(*events.columns)
+            .agg(*_summaries())
+        )
+
+    def bars_between(self, events: DataFrame, after: Column, through: Column) -> DataFrame:
+        """One row per event and bar in ``(after, through]``, for rules that depend on the path taken."""
+        coarse = events.withColumn("parent", F.explode(F.sequence(bucket(after, COARSE), bucket(through, COARSE))))
+        overlaps = (F.col("span_last") > after) & (F.col("span_first") <= through)
+        fine = coarse.join(self.fine, ["symbol", "parent"]).where(overlaps)
+        probes, hint = _sized(fine.select(*events.columns, bucket("span_first", FINE).alias("parent")))
+        return hint(probes).join(self.bars, ["symbol", "parent"]).where(overlaps)
+
+
+def _summaries() -> list[Column]:
+    return [summary(name).alias(name) for name, summary in SUMMARIES.items()]
+
+
+def _summarise(parts: DataFrame, parent: Column) -> DataFrame:
+    return parts.groupBy("symbol", "parent").agg(*_summaries()).withColumn("parent", parent)
+
+
+def _sized(events: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Few events are sent to the bars, which then need no shuffle; many meet them in a sort-merge join."""
+    events = settle(events)
+    strategy = "broadcast" if fits_broadcast(events) else "merge"
+    return events, lambda probes: probes.hint(strategy)
