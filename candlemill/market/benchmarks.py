@@ -10,14 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import flag
+from candlemill.functions.expressions import derive, summarise
 from candlemill.functions.times import on_grid
-from candlemill.market.indicators import macd, on_timeframes
+from candlemill.market.indicators import macd
 from candlemill.market.positioning import FUNDING_CARRIED, OPEN_INTEREST_Z
 from candlemill.market.regimes import volatility_and_trend
-from candlemill.operators.asof import latest_at
-from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import daily_bars
+from candlemill.operators.history import Indicators, with_daily_history, with_history
+from candlemill.operators.resample import daily_bars, resample
 from candlemill.session import settle
 
 
@@ -28,41 +27,29 @@ class Benchmarks:
     lead: str = "KORVUSD"
     bench: str = "ELUVUSD"
 
-    @property
-    def by_role(self) -> dict[str, str]:
-        """The symbols under the prefixes of their columns."""
-        return {"lead": self.lead, "bench": self.bench}
-
     def rows_of(self, frame: DataFrame) -> DataFrame:
         """The rows of these two symbols; the filter reaches the scan."""
         return frame.where(F.col("symbol").isin(self.lead, self.bench))
 
+    def lookups(self, stamps: DataFrame) -> DataFrame:
+        """Each distinct ``ts`` with the ``symbol`` of either benchmark."""
+        return stamps.select("ts").distinct().withColumn("symbol", F.explode(F.lit(sorted({self.lead, self.bench}))))
 
-def both_at(stamps: DataFrame, series: DataFrame, benchmarks: Benchmarks) -> DataFrame:
-    """The columns of a series keyed by ``symbol`` and ``ts``, as of each stamp, as ``lead_`` and ``bench_`` columns."""
-    lookups = stamps.select("ts").distinct().withColumn("symbol", F.explode(F.lit([benchmarks.lead, benchmarks.bench])))
-    columns = [
-        F.max(F.when(F.col("symbol") == symbol, F.col(name))).alias(f"{role}_{name}")
-        for role, symbol in benchmarks.by_role.items()
-        for name in series.columns
-        if name not in ("symbol", "ts")
-    ]
-    return latest_at(lookups, benchmarks.rows_of(series), ["symbol"]).groupBy("ts").agg(*columns)
-
-
-def from_midnight(daily: DataFrame, lag_days: int = 0) -> DataFrame:
-    """Daily rows as a series that takes effect at the start of their day, or so many days later."""
-    return daily.withColumn("ts", F.date_add("bar_day", lag_days).cast("timestamp")).drop("bar_day")
+    def side_by_side(self, found: DataFrame) -> DataFrame:
+        """Turn the answers to ``lookups`` into one row per ``ts``, with ``lead_`` and ``bench_`` columns."""
+        names = [name for name in found.columns if name not in ("symbol", "ts")]
+        roles = found.withColumns({"is_lead": F.col("symbol") == self.lead, "is_bench": F.col("symbol") == self.bench})
+        columns = {f"{role}_{name}": f"max(IF(is_{role}, {name}, NULL))" for role in ("lead", "bench") for name in names}
+        return summarise(roles.groupBy("ts"), **columns)
 
 
 def market_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
     """Both benchmarks' volatility level and trend from completed days, and their latest funding and open interest."""
-    bars = benchmarks.rows_of(bars)
-    positioning = Indicators({"oi_z_7d": OPEN_INTEREST_Z}, {"oi_z_7d": F.col("oi_z_7d")}, FUNDING_CARRIED)
-    daily = both_at(stamps, from_midnight(volatility_and_trend(daily_bars(bars))), benchmarks)
-    latest = both_at(stamps, with_history(bars, positioning, keep=["funding_rate"]), benchmarks)
-    names = ("vol_level", "trend_slope", "funding_rate", "oi_z_7d")
-    return daily.join(latest, "ts").select("ts", *(f"{role}_{name}" for role in benchmarks.by_role for name in names))
+    bars, lookups = settle(benchmarks.rows_of(bars)), settle(benchmarks.lookups(stamps))
+    positioning = Indicators({"oi_z_7d": OPEN_INTEREST_Z}, {"oi_z_7d": "oi_z_7d"}, FUNDING_CARRIED)
+    daily = with_daily_history(daily_bars(bars), volatility_and_trend(), at=lookups)
+    latest = with_history(bars, positioning, keep=["funding_rate"], at=lookups)
+    return benchmarks.side_by_side(daily.unionByName(latest, allowMissingColumns=True))
 
 
 def macd_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
@@ -70,23 +57,17 @@ def macd_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Be
 
     Stamps off the 5-minute grid or after a timeframe's last period get nulls.
     """
-    own_bars = bars.where(F.col("symbol") == benchmarks.bench)
-    periods = settle(on_timeframes(own_bars, ["1h", "4h"], macd(slope_periods=1), label_by_end=True).drop("symbol"))
-    expiry = periods.groupBy("timeframe").agg(F.timestamp_micros(F.unix_micros(F.max("ts")) + 1).alias("ts"))
-    lookups = stamps.select("ts").distinct().withColumn("timeframe", F.explode(F.lit(["1h", "4h"])))
-    wanted = [("line", "4h"), ("signal", "4h"), ("hist", "4h"), ("slope", "4h"), ("slope", "1h")]
-    columns = [
-        F.max(F.when(on_grid("ts") & (F.col("timeframe") == timeframe), F.col(f"macd_{part}"))).alias(
-            f"bench_{part}_{timeframe}"
-        )
-        for part, timeframe in wanted
-    ]
-    return (
-        latest_at(lookups, periods.unionByName(expiry, allowMissingColumns=True), ["timeframe"])
-        .groupBy("ts")
-        .agg(*columns)
-        .withColumn("bench_both_pos_4h", flag((F.col("bench_line_4h") > 0) & (F.col("bench_hist_4h") > 0)))
+    periods = settle(resample(bars.where(F.col("symbol") == benchmarks.bench), ["1h", "4h"], label_by_end=True))
+    lookups = stamps.select("ts").distinct().selectExpr("ts", "explode(array('1h', '4h')) AS timeframe")
+    found = (
+        with_history(periods, macd(slope_periods=1), ["timeframe"], at=lookups)
+        .join(F.broadcast(summarise(periods.groupBy("timeframe"), last_label="max(ts)")), "timeframe", "left")
+        .withColumn("usable", F.when(on_grid("ts") & F.expr("ts <= last_label"), F.col("timeframe")))
     )
+    wanted = [("line", "4h"), ("signal", "4h"), ("hist", "4h"), ("slope", "4h"), ("slope", "1h")]
+    columns = {f"bench_{part}_{frame}": f"max(IF(usable = '{frame}', macd_{part}, NULL))" for part, frame in wanted}
+    both_positive = "IF(bench_line_4h > 0 AND bench_hist_4h > 0, 1, 0)"
+    return derive(summarise(found.groupBy("ts"), **columns), bench_both_pos_4h=both_positive)
 
 
 def macd_regime(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
@@ -94,6 +75,8 @@ def macd_regime(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Ben
 
     Without a period the regime counts as up.
     """
-    periods = on_timeframes(bars.where(F.col("symbol") == benchmarks.bench), ["4h"], macd(1, warm_up=False))
-    series = periods.select("ts", F.col("macd_hist").alias("hist"), F.col("macd_slope").alias("slope"))
-    return latest_at(stamps, series, []).withColumn("regime_up", F.coalesce(F.col("hist") > 0, F.lit(True)))
+    periods = settle(resample(bars.where(F.col("symbol") == benchmarks.bench), ["4h"]))
+    lookups = stamps.selectExpr("ts", "'4h' AS timeframe").distinct()
+    return with_history(periods, macd(slope_periods=1, warm_up=False), ["timeframe"], at=lookups).selectExpr(
+        "ts", "macd_hist AS hist", "macd_slope AS slope", "coalesce(macd_hist > 0, true) AS regime_up"
+    )

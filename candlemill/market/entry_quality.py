@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import BARS_PER_DAY, BARS_PER_HOUR, DAY, seconds_between
+from candlemill.functions.times import BARS_PER_DAY, BARS_PER_HOUR, DAY, MICROS
 from candlemill.market.indicators import hourly_atr, join_daily_channel, join_hourly
 from candlemill.operators import rolling
-from candlemill.operators.asof import latest_at
 from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import daily_bars
+from candlemill.session import concurrently
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
 
 
 def mark_breakouts(bars: DataFrame) -> DataFrame:
-    """Add ``break_ts``: the bar's own time if its high reaches the daily channel, else null."""
-    channelled = join_daily_channel(bars, daily_bars(bars))
-    return channelled.withColumn("break_ts", F.when(F.col("high") >= F.col("upper_days"), F.col("ts")))
+    """Repeat each bar's time as ``bar_ts``, and as ``break_ts`` if its high reaches the daily channel."""
+    return join_daily_channel(bars, bars).selectExpr("*", "ts AS bar_ts", "IF(high >= upper_days, ts, NULL) AS break_ts")
 
 
 def entry_quality() -> Indicators:
     """Days since the last breakout, the last hour's range, the one-day return and three-day volatility.
 
-    Keep ``break_ts`` of ``mark_breakouts``.
+    Keep both columns of ``mark_breakouts``.
     """
     extremes = {"top": rolling.highest("high", BARS_PER_HOUR), "bottom": rolling.lowest("low", BARS_PER_HOUR)}
     outputs = {
-        "days_since_prev_break": seconds_between("break_ts", "ts") / DAY,
-        "consolidation_range": F.col("top") - F.col("bottom"),
+        "days_since_prev_break": f"(unix_micros(bar_ts) - unix_micros(break_ts)) / {DAY * MICROS}",
+        "consolidation_range": "top - bottom",
     }
     return Indicators(extremes, outputs, frozenset({"break_ts"})) | Indicators.plain(
         prior_1d_ret=rolling.growth("close", BARS_PER_DAY),
@@ -38,10 +36,13 @@ def entry_quality() -> Indicators:
 
 def entry_quality_at(stamps: DataFrame, bars: DataFrame) -> DataFrame:
     """The four entry-quality features of the symbol's latest bar at or before each distinct stamp."""
-    per_bar = with_history(mark_breakouts(bars), entry_quality(), keep=["break_ts"]).drop("break_ts")
-    found = latest_at(stamps, per_bar.withColumn("bar_ts", F.col("ts")), ["symbol"])
+
+    def from_bars() -> DataFrame:
+        return with_history(mark_breakouts(bars), entry_quality(), keep=["break_ts", "bar_ts"], at=stamps)
+
+    found, hourly = concurrently(bars.sparkSession, [from_bars, lambda: hourly_atr(bars)])
     return (
-        join_hourly(found, hourly_atr(bars), "bar_ts")
+        join_hourly(found, hourly, "bar_ts")
         .withColumn("consolidation_range_atr", F.try_divide("consolidation_range", "atr_1h"))
         .select("symbol", "ts", *ENTRY_QUALITY_FEATURES)
     )

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import holds
-from candlemill.functions.times import BARS_PER_DAY, HOUR, TIMEFRAMES, floor_time
+from candlemill.functions.expressions import derive, summarise
+from candlemill.functions.times import BARS_PER_DAY, HOUR, floor_time
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import resample
+from candlemill.operators.resample import daily_bars, resample
 from candlemill.operators.rolling import Source, Stat
-from candlemill.session import settle
+from candlemill.session import hinted_by_size, settle
 
 WILDER_LENGTH = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
@@ -47,19 +46,24 @@ def ema(source: Source, span: int, warm_up: bool = False) -> Stat:
 def averages_and_range(fast: int = 9, slow: int = 21, atr_length: int = WILDER_LENGTH) -> Indicators:
     """True range, its average with and without warm-up, and a fast and a slow average of the close."""
     ranges = Indicators.plain(true_range=TRUE_RANGE, atr=atr(atr_length))
-    warm = Indicators({}, {"atr_warm": F.when(F.col("row_no") >= atr_length, F.col("atr"))})
+    warm = Indicators.derived(atr_warm=f"IF(row_no >= {atr_length}, atr, NULL)")
     return ranges | warm | Indicators.plain(**{f"ema_{span}": ema("close", span) for span in (fast, slow)})
 
 
 def rsi(length: int = WILDER_LENGTH) -> Indicators:
     """Relative strength index; null until the close has fallen once. See ``backfill_rsi``."""
     move = rolling.change("close")
-    rise, fall = F.col("mean_rise"), F.col("mean_fall")
     stats = {
         "mean_rise": rolling.smooth(rolling.combine(lambda x: np.maximum(x, 0), move), 1 / length),
         "mean_fall": rolling.smooth(rolling.combine(lambda x: np.maximum(-x, 0), move), 1 / length),
     }
-    return Indicators(stats, {"rsi": F.when(fall > 0, 100 * rise / (rise + fall))})
+    return Indicators(stats, {"rsi": "IF(mean_fall > 0, 100 * mean_rise / (mean_rise + mean_fall), NULL)"})
+
+
+def first_rsi(with_rsi: Indicators) -> Stat:
+    """Marks the row on which the ``rsi`` of a set of indicators becomes known."""
+    fall = with_rsi.stats["mean_fall"]
+    return rolling.combine(lambda now, before: (now > 0) & ~(before > 0), fall, rolling.lag(fall))
 
 
 def _dominant(move: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -95,7 +99,7 @@ def macd(slope_periods: int = 3, warm_up: bool = True) -> Indicators:
 def realised_volatility(periods: int = VOLATILITY_PERIODS) -> Indicators:
     """``asset_vol``: the deviation of the last log returns, scaled to their whole span."""
     stats = {"return_deviation": rolling.deviation(rolling.log_growth("close"), periods)}
-    return Indicators(stats, {"asset_vol": math.sqrt(periods) * F.col("return_deviation")})
+    return Indicators(stats, {"asset_vol": f"sqrt({periods}) * return_deviation"})
 
 
 def stretch_and_congestion() -> Indicators:
@@ -109,32 +113,30 @@ def stretch_and_congestion() -> Indicators:
 def volume_multiple(span: int = VOLUME_SPAN) -> Indicators:
     """The exact median volume, given a tenth of the span, and the volume over it. Keep ``volume``."""
     median = Indicators.plain(median_volume=rolling.median("volume", span, span // 10))
-    return median | Indicators({}, {"vol_mult": F.try_divide("volume", "median_volume")})
+    return median | Indicators.derived(vol_mult="try_divide(volume, median_volume)")
 
 
 def volume_spikes(span: int = VOLUME_SPAN, multiple: float = 2.0, q: float = 0.95) -> Indicators:
     """``volume_multiple`` and two spike flags, which need a quarter of the span. Keep ``volume``."""
-    volume, threshold = F.col("volume"), f"q{round(100 * q)}_volume"
-    flags = {
-        "spike_multiple": holds((F.col("row_no") >= span // 4) & (volume >= multiple * F.col("median_volume"))),
-        "spike_quantile": holds(volume >= F.col(threshold)),
-    }
+    threshold = f"q{round(100 * q)}_volume"
     upper = Indicators.plain(**{threshold: rolling.quantile("volume", q, span, span // 4)})
-    return volume_multiple(span) | upper | Indicators({}, flags)
+    flags = Indicators.derived(
+        spike_multiple=f"row_no >= {span // 4} AND volume >= {multiple}D * median_volume",
+        spike_quantile=f"row_no >= {span // 4} AND volume >= {threshold}",
+    )
+    return volume_multiple(span) | upper | flags
 
 
 def sketched_volume_multiple(span: int = VOLUME_SPAN) -> Indicators:
     """``volume_multiple`` within 1.5 percent in value and one percent in rank, with the rows it rests on."""
-    history = Indicators({}, {"n_history": F.least("row_no", F.lit(span)).cast("int")})
+    history = Indicators.derived(n_history=f"int(least(row_no, {span}))")
     sketch = Indicators.plain(median_volume=rolling.sketched_median("volume", span, span // 10))
     return history | volume_multiple(span) | sketch
 
 
-def on_timeframes(
-    bars: DataFrame, timeframes: Sequence[str], indicators: Indicators, label_by_end: bool = False
-) -> DataFrame:
+def on_timeframes(bars: DataFrame, timeframes: Sequence[str], indicators: Indicators) -> DataFrame:
     """Indicators per symbol, timeframe and non-empty period."""
-    return with_history(resample(bars, timeframes, label_by_end), indicators, PERIOD_KEYS)
+    return with_history(settle(resample(bars, timeframes)), indicators, PERIOD_KEYS)
 
 
 def backfill_rsi(periods: DataFrame) -> DataFrame:
@@ -157,48 +159,35 @@ def join_hourly(rows: DataFrame, hourly: DataFrame, ts: str = "ts") -> DataFrame
     return rows.withColumn("hour", floor_time(ts, HOUR)).join(hourly, ["symbol", "hour"], "left").drop("hour")
 
 
-def join_period(rows: DataFrame, periods: DataFrame, timeframe: str, names: Sequence[str]) -> DataFrame:
-    """Add ``<name>_<timeframe>`` from the whole period that holds each row's ``ts``."""
-    chosen = periods.where(F.col("timeframe") == timeframe).select(
-        "symbol", F.col("ts").alias("_period"), *(F.col(name).alias(f"{name}_{timeframe}") for name in names)
-    )
-    placed = rows.withColumn("_period", floor_time("ts", TIMEFRAMES[timeframe]))
-    return placed.join(chosen, ["symbol", "_period"], "left").drop("_period")
-
-
 def daily_channel(days: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
     """Add ``upper_days`` to daily bars: the greatest high of the previous days with bars, null with too few."""
     previous = Window.partitionBy("symbol").orderBy("bar_day").rowsBetween(-length, -1)
     return days.withColumn("upper_days", F.when(F.count("high").over(previous) == length, F.max("high").over(previous)))
 
 
-def join_daily_channel(bars: DataFrame, days: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
-    """Add each bar's ``upper_days``."""
-    channel = daily_channel(days, length).select("symbol", "bar_day", "upper_days")
-    return bars.withColumn("bar_day", F.to_date("ts")).join(channel, ["symbol", "bar_day"]).drop("bar_day")
+def join_daily_channel(rows: DataFrame, bars: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
+    """Add the ``upper_days`` of its symbol and day to each row that sits on one of the bars."""
+    channel = hinted_by_size(daily_channel(daily_bars(bars), length).select("symbol", "bar_day", "upper_days"))
+    return rows.withColumn("bar_day", F.to_date("ts")).join(channel, ["symbol", "bar_day"]).drop("bar_day")
 
 
-def price_channels(bars: DataFrame, days: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
+def price_channels(bars: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
     """Each bar's upper channel by bar count and by completed days, and whether it closed above them."""
     by_count = Indicators.plain(upper_bars=rolling.lag(rolling.highest("high", length * BARS_PER_DAY)))
-    return join_daily_channel(with_history(bars, by_count, keep=["close"]), days, length).select(
-        "symbol",
-        "ts",
-        "upper_bars",
-        "upper_days",
-        *(holds(F.col("close") > F.col(f"upper_{kind}")).alias(f"above_{kind}") for kind in ("bars", "days")),
-    )
+    above = [f"coalesce(close > upper_{kind}, false) AS above_{kind}" for kind in ("bars", "days")]
+    channelled = join_daily_channel(with_history(bars, by_count, keep=["close"]), bars, length)
+    return channelled.selectExpr("symbol", "ts", "upper_bars", "upper_days", *above)
 
 
 def volatility_features(bars: DataFrame) -> DataFrame:
     """Per bar: realised volatility of its hour and 4-hour period, distance from the one-day mean, congestion."""
-    periods = settle(on_timeframes(bars, ["1h", "4h"], realised_volatility() | Indicators.plain(atr=atr())))
-    hours = join_period(periods.where(F.col("timeframe") == "1h"), periods, "4h", ["asset_vol"])
-    return join_hourly(with_history(bars, stretch_and_congestion()), hours.withColumnRenamed("ts", "hour")).select(
-        "symbol",
-        "ts",
-        F.col("asset_vol").alias("asset_vol_1h"),
-        "asset_vol_4h",
-        F.try_divide("gap", "atr").alias("gap_from_1d_ma"),
-        "congestion",
+    periods = on_timeframes(bars, ["1h", "4h"], realised_volatility() | Indicators.plain(atr=atr()))
+    hours_covered = "explode(IF(timeframe = '1h', array(ts), sequence(ts, ts + INTERVAL 3 HOURS, INTERVAL 1 HOUR)))"
+    hours = summarise(
+        derive(periods, hour=hours_covered).groupBy("symbol", "hour"),
+        atr_1h="max(IF(timeframe = '1h', atr, NULL))",
+        **{f"asset_vol_{name}": f"max(IF(timeframe = '{name}', asset_vol, NULL))" for name in ("1h", "4h")},
+    )
+    return join_hourly(with_history(bars, stretch_and_congestion()), hinted_by_size(hours)).selectExpr(
+        "symbol", "ts", "asset_vol_1h", "asset_vol_4h", "try_divide(gap, atr_1h) AS gap_from_1d_ma", "congestion"
     )

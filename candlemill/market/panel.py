@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.expressions import summarise
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
 from candlemill.market.sentiment import sentiment_index
 from candlemill.operators.dedupe import require_unique
-from candlemill.operators.history import Indicators, with_history
-from candlemill.session import concurrently, fits_broadcast, settle
+from candlemill.operators.history import with_history
+from candlemill.operators.resample import resample
+from candlemill.session import concurrently, settle
 
 MACD_PARTS = ("macd_line", "macd_signal", "macd_hist", "macd_slope")
 PERIOD_FEATURES = {
@@ -18,30 +20,26 @@ PERIOD_FEATURES = {
     "1h": ("atr", "rsi", "adx", "asset_vol", *MACD_PARTS),
     "4h": ("rsi", "asset_vol", *MACD_PARTS),
 }
-
-
-def at_bars(stamps: DataFrame, bars: DataFrame, wanted: Indicators, keep: list[str]) -> DataFrame:
-    """Indicators over all bars, returned only for those at one of the settled, distinct ``stamps``."""
-    marks = stamps.withColumn("is_stamp", F.lit(True))
-    marked = bars.join(F.broadcast(marks) if fits_broadcast(marks) else marks, ["symbol", "ts"], "left")
-    return with_history(marked, wanted, keep=keep, only=F.col("is_stamp"))
-
-
-def _positioning() -> Indicators:
-    return positioning.open_interest() | positioning.funding_and_crowding()
+POSITIONING_FEATURES = positioning.open_interest() | positioning.funding_and_crowding()
 
 
 def _bar_features(stamps: DataFrame, bars: DataFrame) -> DataFrame:
-    wanted = indicators.volume_multiple() | indicators.stretch_and_congestion() | _positioning()
-    return at_bars(stamps, bars, wanted, ["close", "volume", "funding_rate"])
+    wanted = indicators.volume_multiple() | indicators.stretch_and_congestion() | POSITIONING_FEATURES
+    keep = ["bar_ts", "close", "volume", "funding_rate"]
+    return with_history(bars.withColumn("bar_ts", F.col("ts")), wanted, keep=keep, at=stamps).where("bar_ts = ts")
 
 
 def _period_features(stamps: DataFrame, bars: DataFrame) -> DataFrame:
     wanted = indicators.oscillators() | indicators.macd() | indicators.realised_volatility()
-    periods = indicators.backfill_rsi(indicators.on_timeframes(bars, list(PERIOD_FEATURES), wanted))
-    for timeframe, names in PERIOD_FEATURES.items():
-        stamps = indicators.join_period(stamps, periods, timeframe, names)
-    return stamps
+    periods = settle(resample(bars, list(PERIOD_FEATURES)).drop("open", "volume", "n_bars"))
+    lookups = stamps.withColumn("timeframe", F.explode(F.lit(list(PERIOD_FEATURES))))
+    found = with_history(periods, wanted, indicators.PERIOD_KEYS, at=lookups, only=indicators.first_rsi(wanted))
+    columns = {
+        f"{name}_{timeframe}": f"max(IF(timeframe = '{timeframe}', {name}, NULL))"
+        for timeframe, names in PERIOD_FEATURES.items()
+        for name in names
+    }
+    return summarise(indicators.backfill_rsi(found).groupBy("symbol", "ts"), **columns)
 
 
 def with_features(signals: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
@@ -56,7 +54,7 @@ def with_features(signals: DataFrame, bars: DataFrame, benchmarks: Benchmarks =
         [
             lambda: settle(_bar_features(stamps, bars)),
             lambda: settle(_period_features(stamps, bars)),
-            lambda: settle(sentiment_index(bars).join(stamps, "ts", "left_semi")),
+            lambda: settle(sentiment_index(bars, at=stamps.select("ts").distinct())),
             lambda: settle(market_context(stamps, bars, benchmarks)),
             lambda: settle(macd_context(stamps, bars, benchmarks)),
         ],
@@ -67,17 +65,17 @@ def with_features(signals: DataFrame, bars: DataFrame, benchmarks: Benchmarks =
     features = settle(features)
     require_unique(features, ["symbol", "ts"], "the feature panel")
 
-    return signals.join(features, ["symbol", "ts"], "left").select(
+    return signals.join(features, ["symbol", "ts"], "left").selectExpr(
         *signals.columns,
-        F.col("close").isNotNull().alias("has_bar"),
+        "close IS NOT NULL AS has_bar",
         *("atr_1h", "rsi_15m", "rsi_1h", "rsi_4h", "adx_1h"),
-        F.try_divide("atr_1h", "close").alias("atr_pct"),
-        F.try_divide(F.col("close") - F.col("break_level"), "atr_1h").alias("break_dist_atr"),
+        "try_divide(atr_1h, close) AS atr_pct",
+        "try_divide(close - break_level, atr_1h) AS break_dist_atr",
         "vol_mult",
         *(f"{part}_{timeframe}" for timeframe in ("1h", "4h") for part in MACD_PARTS),
-        *_positioning().outputs,
+        *POSITIONING_FEATURES.outputs,
         *("asset_vol_1h", "asset_vol_4h"),
-        F.try_divide("gap", "atr_1h").alias("gap_from_1d_ma"),
+        "try_divide(gap, atr_1h) AS gap_from_1d_ma",
         "congestion",
         *(name for part in market_wide for name in part.columns if name != "ts"),
     )

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import flag
 from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, bucket, ceil_time, floor_time, plus_seconds
 from candlemill.operators import rolling
 from candlemill.operators.asof import latest_at
@@ -27,7 +26,7 @@ def leverage() -> Indicators:
     """Open interest in money, and its ratio to its one-day mean as a proxy for leverage."""
     notional = rolling.combine(np.multiply, "open_interest", "close")
     usual = {"usual_notional": rolling.mean(notional, BARS_PER_DAY, BARS_PER_HOUR)}
-    ratio = {"est_leverage": F.try_divide("oi_notional", F.col("usual_notional") + 1e-9)}
+    ratio = {"est_leverage": "try_divide(oi_notional, usual_notional + 1e-9)"}
     return Indicators.plain(oi_notional=notional) | Indicators(usual, ratio)
 
 
@@ -40,8 +39,8 @@ def open_interest() -> Indicators:
         "ret_1h": rolling.growth("close", BARS_PER_HOUR),
     }
     flows = {
-        "oi_chg_norm_vol_1h": F.try_divide("oi_change_1h", F.col("volume_1h") + 1e-9),
-        "oi_price_div_1h": F.col("oi_pct_1h") * F.signum("ret_1h"),
+        "oi_chg_norm_vol_1h": "try_divide(oi_change_1h, volume_1h + 1e-9)",
+        "oi_price_div_1h": "oi_pct_1h * signum(ret_1h)",
     }
     return leverage() | Indicators.plain(**changes, oi_z_7d=OPEN_INTEREST_Z) | Indicators(last_hour, flows)
 
@@ -56,16 +55,15 @@ def funding_and_crowding(crowded_z: float = 1.0) -> Indicators:
         "funding_z_7d": FUNDING_Z,
         "funding_rollsum_3d": rolling.total("funding_rate", FUNDING_SUM_SPAN, BARS_PER_DAY),
     }
-    funding_z, interest_z = F.col("funding_z_7d"), F.col("oi_z_7d")
-    crowded_long = flag((interest_z >= crowded_z) & (funding_z >= crowded_z))
-    crowded_short = flag((interest_z >= crowded_z) & (funding_z <= -crowded_z))
+    crowded_long = f"IF(oi_z_7d >= {crowded_z}D AND funding_z_7d >= {crowded_z}D, 1, 0)"
+    crowded_short = f"IF(oi_z_7d >= {crowded_z}D AND funding_z_7d <= {-crowded_z}D, 1, 0)"
     outputs = {
-        "funding_rate": F.col("funding_rate"),
-        "funding_abs": F.abs("funding_rate"),
-        "funding_z_7d": funding_z,
-        "funding_rollsum_3d": F.col("funding_rollsum_3d"),
-        "funding_oi_div": funding_z * interest_z,
-        "crowd_side": crowded_long - crowded_short,
+        "funding_rate": "funding_rate",
+        "funding_abs": "abs(funding_rate)",
+        "funding_z_7d": "funding_z_7d",
+        "funding_rollsum_3d": "funding_rollsum_3d",
+        "funding_oi_div": "funding_z_7d * oi_z_7d",
+        "crowd_side": f"{crowded_long} - {crowded_short}",
         "crowded_long": crowded_long,
         "crowded_short": crowded_short,
     }

@@ -20,7 +20,7 @@ ALL_DAYS = 10_000 * 366
 REGIME_CODES = {"BEAR_HIGH_VOL": 0, "BEAR_LOW_VOL": 1, "BULL_HIGH_VOL": 2, "BULL_LOW_VOL": 3}
 
 
-def volatility_and_trend(days: DataFrame, median_days: int = ALL_DAYS, need: int = 50, delay: int = 1) -> DataFrame:
+def volatility_and_trend(median_days: int = ALL_DAYS, need: int = 50, delay: int = 1) -> Indicators:
     """``vol_level``, the daily range against its median so far, and ``trend_slope``, the change in the gap between
     a fast and a slow mean. With the default ``delay`` a row holds the previous day's values: no look-ahead."""
     relative_range = rolling.combine(np.divide, atr(DAILY_ATR_LENGTH), "close")
@@ -30,12 +30,8 @@ def volatility_and_trend(days: DataFrame, median_days: int = ALL_DAYS, need: int
         "usual_range": rolling.median(relative_range, median_days, need),
         "gap_change": rolling.change(gap),
     }
-    outputs = {
-        "vol_level": F.try_divide("relative_range", F.col("usual_range") + 1e-12),
-        "trend_slope": F.col("gap_change"),
-    }
-    delayed = {name: rolling.lag(stat, delay) for name, stat in stats.items()}
-    return with_daily_history(days, Indicators(delayed, outputs))
+    outputs = {"vol_level": "try_divide(relative_range, usual_range + 1e-12)", "trend_slope": "gap_change"}
+    return Indicators({name: rolling.lag(stat, delay) for name, stat in stats.items()}, outputs)
 
 
 def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) -> DataFrame:
@@ -49,7 +45,8 @@ def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) ->
     history = Window.partitionBy("symbol").orderBy("bar_day")
     latest = F.last(decision, True).over(history.rowsBetween(Window.unboundedPreceding, 0))
     first = F.first(decision, True).over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return with_daily_history(days, channel, keep=["close"]).withColumn("trend_regime", F.coalesce(latest, first))
+    measured = with_daily_history(days, channel, keep=["bar_day", "close"]).drop("ts")
+    return measured.withColumn("trend_regime", F.coalesce(latest, first))
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:

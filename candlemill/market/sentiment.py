@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import or_zero
 from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, bucket, on_grid, steps_of_day
 from candlemill.market.positioning import BARS_PER_WEEK
 from candlemill.operators import rolling
@@ -25,10 +24,10 @@ def _symbol_flows(name: str, steps: int) -> Indicators:
         f"volume_{name}": rolling.total("volume", steps),
         f"steps_covered_{name}": rolling.change("step", steps - 1),
     }
-    volume = F.when(F.col(f"steps_covered_{name}") == steps - 1, F.col(f"volume_{name}"))
+    volume = f"IF(steps_covered_{name} = {steps - 1}, volume_{name}, NULL)"
     outputs = {
-        f"rets_{name}": F.try_divide("close", f"close_{name}_ago") - 1,
-        f"oi_chg_{name}": F.try_divide(F.col("open_interest") - F.col(f"interest_{name}_ago"), volume + 1e-9),
+        f"rets_{name}": f"try_divide(close, close_{name}_ago) - 1",
+        f"oi_chg_{name}": f"try_divide(open_interest - interest_{name}_ago, {volume} + 1e-9)",
     }
     return Indicators(stats, outputs)
 
@@ -41,8 +40,8 @@ def market_averages(bars: DataFrame) -> DataFrame:
     return flows.groupBy("ts").agg(*(F.avg(name).alias(name) for name in (*FLOWS, "funding_rate")))
 
 
-def sentiment_index(bars: DataFrame) -> DataFrame:
-    """One row per 5-minute step of every day from the first bar's to the last's.
+def sentiment_index(bars: DataFrame, at: DataFrame | None = None) -> DataFrame:
+    """One row per 5-minute step of every day from the first bar's to the last's, or per ``ts`` of ``at``.
 
     The market averages become z-scores over a week, and a blend of them a risk appetite in -1..1.
     """
@@ -56,5 +55,6 @@ def sentiment_index(bars: DataFrame) -> DataFrame:
         sent_funding_mean_1d=funding_mean,
         sent_funding_z_1d=rolling.z_score(funding_mean, BARS_PER_WEEK, BARS_PER_DAY),
     )
-    appetite = F.tanh(sum(weight * or_zero(name) for name, weight in RISK_ON_WEIGHTS.items()))
-    return with_history(grid.join(averages, "ts", "left"), scores | Indicators({}, {"sent_beta_risk_on": appetite}), [])
+    blend = " + ".join(f"{weight}D * coalesce({name}, 0)" for name, weight in RISK_ON_WEIGHTS.items())
+    wanted = scores | Indicators.derived(sent_beta_risk_on=f"tanh({blend})")
+    return with_history(settle(grid.join(averages, "ts", "left")), wanted, keys=[], at=at)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import HOUR, plus_seconds
 from candlemill.market import indicators, positioning
-from candlemill.market.benchmarks import Benchmarks, from_midnight, macd_context, market_context
+from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
 from candlemill.market.entry_quality import entry_quality, mark_breakouts
 from candlemill.market.regimes import combined_regime, direction_regime
 from candlemill.market.strength import join_strength, relative_strength
@@ -20,7 +20,7 @@ from candlemill.modelling.replay import nearest_trades, with_replayed
 from candlemill.operators.asof import latest_at
 from candlemill.operators.dedupe import keep_last
 from candlemill.operators.history import with_history
-from candlemill.operators.resample import daily_bars
+from candlemill.operators.resample import daily_bars, resample
 from candlemill.research import regime_codes
 from candlemill.research.sequence import win_rates
 from candlemill.session import concurrently, settle
@@ -31,21 +31,23 @@ LIVE_ONLY = ("markov_prob_up_4h", "vol_prob_low_1d", "win_rate_20", "win_rate_50
 
 
 def _from_bars(stamps: DataFrame, bars: DataFrame) -> DataFrame:
-    wanted = entry_quality() | positioning.open_interest() | positioning.funding_and_crowding() | indicators.volume_multiple()
-    per_bar = with_history(mark_breakouts(bars), wanted, keep=["break_ts", "close", "volume", "funding_rate"])
-    used = [name for name in per_bar.columns if name in (*TRADE_FEATURES, *REGIME_INPUTS)]
-    return latest_at(stamps, per_bar.select("symbol", "ts", "close", "consolidation_range", *used), ["symbol"])
+    wanted = positioning.open_interest() | positioning.funding_and_crowding() | indicators.volume_multiple()
+    keep = ["bar_ts", "break_ts", "close", "volume", "funding_rate"]
+    found = with_history(mark_breakouts(bars), wanted | entry_quality(), keep=keep, at=stamps)
+    used = [name for name in found.columns if name in (*TRADE_FEATURES, *REGIME_INPUTS)]
+    return found.select("symbol", "ts", "close", "consolidation_range", *used)
 
 
 def _from_closed_hours(stamps: DataFrame, bars: DataFrame) -> DataFrame:
-    hours = indicators.on_timeframes(bars, ["1h"], indicators.oscillators()).withColumn("ts", plus_seconds("ts", HOUR))
-    return latest_at(stamps, hours.selectExpr("symbol", "ts", "atr AS atr_1h", "rsi AS rsi_1h", "adx AS adx_1h"), ["symbol"])
+    hours = settle(resample(bars, ["1h"]).withColumn("ts", plus_seconds("ts", HOUR)))
+    found = with_history(hours, indicators.oscillators(), at=stamps)
+    return found.selectExpr("symbol", "ts", "atr AS atr_1h", "rsi AS rsi_1h", "adx AS adx_1h")
 
 
 def _daily_regime(stamps: DataFrame, bench_bars: DataFrame) -> DataFrame:
-    days = from_midnight(combined_regime(daily_bars(bench_bars), hindsight=False), lag_days=1)
+    days = settle(combined_regime(daily_bars(bench_bars), hindsight=False))
     renamed = (f"{name} AS {name}_1d" for name in ("trend_regime", "vol_regime", "regime_code", "vol_prob_low"))
-    return latest_at(stamps, days.selectExpr("ts", *renamed), [])
+    return latest_at(stamps, days.selectExpr("timestamp(bar_day + 1) AS ts", *renamed), [])
 
 
 def _four_hour_regime(stamps: DataFrame, bench_bars: DataFrame) -> DataFrame:

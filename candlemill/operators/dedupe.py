@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.expressions import summarise
 
-def _one_per_key(frame: DataFrame, keys: Sequence[str], by: str, pick: Callable[[str, str], Column]) -> DataFrame:
+
+def _one_per_key(frame: DataFrame, keys: Sequence[str], by: str, pick: str) -> DataFrame:
     # Picking column by column keeps the aggregation buffer flat, which a struct would not.
-    picked = [pick(name, by).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*picked)
+    picked = {name: f"{pick}(`{name}`, `{by}`)" for name in frame.columns if name not in keys}
+    return summarise(frame.groupBy(*keys), **picked)
 
 
 def keep_last(frame: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Each key's row with the greatest ``by``, nulls included; ``by`` must be unique within a key."""
-    return _one_per_key(frame, keys, by, F.max_by)
+    return _one_per_key(frame, keys, by, "max_by")
 
 
 def keep_first(frame: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     """Each key's row with the least ``by``, nulls included; ``by`` must be unique within a key."""
-    return _one_per_key(frame, keys, by, F.min_by)
+    return _one_per_key(frame, keys, by, "min_by")
 
 
 def require_unique(frame: DataFrame, keys: Sequence[str], what: str) -> None:

@@ -13,32 +13,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlemill.functions.numeric import holds
 from candlemill.functions.times import WEEK, bucket
-from candlemill.operators.rolling import Source, Stat
-from candlemill.session import tuning
+from candlemill.operators.rolling import Stat, evaluator
+from candlemill.session import hinted_by_size, tuning
 
 
 @dataclass(frozen=True)
 class Indicators:
-    """Trailing statistics and the output columns that Spark derives from them.
+    """Trailing statistics, and the output columns that Spark derives from them, as SQL expressions.
 
     ``filled`` names input columns whose nulls take the series' latest earlier value, however old.
     Sets combined with ``|`` share one pass over the data.
     """
 
     stats: Mapping[str, Stat]
-    outputs: Mapping[str, Column]
+    outputs: Mapping[str, str]
     filled: frozenset[str] = frozenset()
 
     @classmethod
     def plain(cls, **stats: Stat) -> Indicators:
         """Statistics that are output as they are."""
-        return cls(stats, {name: F.col(name) for name in stats})
+        return cls(stats, {name: name for name in stats})
+
+    @classmethod
+    def derived(cls, **outputs: str) -> Indicators:
+        """More outputs from the statistics of the set that this one is combined with."""
+        return cls({}, outputs)
 
     def __or__(self, other: Indicators) -> Indicators:
         return Indicators({**self.stats, **other.stats}, {**self.outputs, **other.outputs}, self.filled | other.filled)
@@ -50,105 +55,113 @@ def with_history(
     keys: Sequence[str] = ("symbol",),
     order: str = "ts",
     keep: Sequence[str] = (),
-    only: Column | None = None,
+    at: DataFrame | None = None,
+    only: Stat | None = None,
     slab: Column | None = None,
 ) -> DataFrame:
-    """Compute indicators along each series, which must not repeat a value of ``order``.
+    """Compute indicators along each series of a stored frame. A series must not repeat a value of ``order``.
+
+    Returns the keys, ``order``, ``keep`` and the indicators' outputs, which may use the statistics, the kept
+    columns and ``row_no``, the position in the series from 1. All rows serve as history, and all are returned
+    unless one or both of these say otherwise:
+
+    - ``at``: distinct keys and values of ``order``. Each gets the series' latest row at or before it, or nulls.
+    - ``only``: a statistic that is positive on the rows to return.
 
-    Returns the keys, ``order``, ``keep`` and the indicators' outputs. Outputs may use the statistics, the
-    kept columns and ``row_no``, the position in the series from 1. With ``only``, all rows serve as
-    history but just the matching ones are returned. ``slab`` must never fall as ``order`` rises.
+    ``slab`` must never fall as ``order`` rises.
     """
-    lookback = max(stat.lookback for stat in indicators.stats.values())
-    rows = _needed_columns(frame, indicators, [*keys, order, *keep], only).withColumn(
-        "_slab", bucket(order, WEEK) if slab is None else slab
+    task = _ChunkTask(indicators, tuple(keys), order, tuple(keep), only, every_row=at is None and only is None)
+    rows = task.rows_of(frame, at).withColumn("_slab", bucket(order, WEEK) if slab is None else slab)
+    return task.run(
+        rows.join(hinted_by_size(_assign_slabs(rows, task)), [*keys, "_slab"])
+        .selectExpr("*", "explode(sequence(_home, _last_reader)) AS _chunk")
+        .selectExpr("* EXCEPT (_slab, _home, _last_reader)", "_chunk = _home AS _is_own")
     )
-    slabs = _assign_slabs(rows, keys, order, indicators.filled, lookback)
-    chunks = (
-        rows.join(slabs, [*keys, "_slab"])
-        .withColumn("_chunk", F.explode(F.sequence("_home", "_last_reader")))
-        .withColumn("_wanted", F.col("_wanted") & (F.col("_chunk") == F.col("_home")))
-    )
-    so_far = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    for name in indicators.filled:
-        chunks = chunks.withColumn(name, F.coalesce(F.last(name, True).over(so_far), f"_before_{name}"))
-    return _evaluate(chunks, indicators, keys, order, keep)
 
 
 def with_daily_history(
-    days: DataFrame, indicators: Indicators, keys: Sequence[str] = ("symbol",), keep: Sequence[str] = ()
+    days: DataFrame, indicators: Indicators, keep: Sequence[str] = (), at: DataFrame | None = None
 ) -> DataFrame:
-    """``with_history`` for one row per ``bar_day``: a century of days is less than one chunk."""
-    rows = _needed_columns(days, indicators, [*keys, "bar_day", *keep], None)
-    return _evaluate(rows.withColumns({"_chunk": F.lit(0), "_offset": F.lit(0)}), indicators, keys, "bar_day", keep)
-
-
-def _read_columns(indicators: Indicators, passed: Sequence[str]) -> list[str]:
-    read = set().union(*(stat.columns for stat in indicators.stats.values()))
-    return [*passed, *sorted(read - set(passed))]
-
+    """``with_history`` for daily bars, which need no cutting: a century of days is less than one chunk."""
+    task = _ChunkTask(indicators, ("symbol",), "ts", tuple(keep), None, every_row=at is None)
+    return task.run(task.rows_of(days, at).selectExpr("*", "0 AS _chunk", "0L AS _offset", "true AS _is_own"))
 
-def _needed_columns(frame: DataFrame, indicators: Indicators, passed: Sequence[str], only: Column | None) -> DataFrame:
-    wanted = F.lit(True) if only is None else holds(only)
-    return frame.select(*_read_columns(indicators, passed), wanted.alias("_wanted"))
 
-
-def _assign_slabs(rows: DataFrame, keys: Sequence[str], order: str, filled: frozenset[str], lookback: int) -> DataFrame:
-    """Per slab: the rows before it, its own chunk, the last chunk that reads it, and the values carried in."""
-    chunk_rows = tuning(rows.sparkSession, "chunkRows")
-    earlier = Window.partitionBy(*keys).orderBy("_slab").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    last_values = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(name) for name in filled]
+def _assign_slabs(rows: DataFrame, task: _ChunkTask) -> DataFrame:
+    """Per slab: the rows before it, its own chunk, the last chunk that reads it, and the values carried into it."""
+    chunk_rows, filled = tuning(rows.sparkSession, "chunkRows"), sorted(task.indicators.filled)
+    series = f"PARTITION BY {', '.join(task.keys)}" if task.keys else ""
+    earlier = f"OVER ({series} ORDER BY _slab ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    last_values = [f"max_by({name}, IF({name} IS NULL, NULL, {task.order})) AS {name}" for name in filled]
     return (
-        rows.groupBy(*keys, "_slab")
-        .agg(F.count("*").alias("_rows"), *last_values)
-        .select(
-            *keys,
+        rows.groupBy(*task.keys, "_slab")
+        .agg(*map(F.expr, ["count_if(NOT _is_lookup) AS _rows", *last_values]))
+        .selectExpr(
+            *task.keys,
             "_slab",
-            offset.alias("_offset"),
-            F.floor(offset / chunk_rows).alias("_home"),
-            F.floor((offset + F.col("_rows") - 1 + lookback) / chunk_rows).alias("_last_reader"),
-            *(F.last(name, True).over(earlier).alias(f"_before_{name}") for name in filled),
+            f"coalesce(sum(_rows) {earlier}, 0) AS _offset",
+            f"coalesce(sum(_rows) {earlier}, 0) div {chunk_rows} AS _home",
+            f"(coalesce(sum(_rows) {earlier}, 0) + _rows + {task.lookback}) div {chunk_rows} AS _last_reader",
+            *(f"last({name}, true) {earlier} AS _before_{name}" for name in filled),
         )
     )
 
 
-def _evaluate(
-    chunks: DataFrame, indicators: Indicators, keys: Sequence[str], order: str, keep: Sequence[str]
-) -> DataFrame:
-    stats = dict(indicators.stats)
-    passed = [*keys, order, *keep]
-
-    def evaluate_chunk(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by(order)
-        known: dict[Source, np.ndarray] = {}
-
-        def values(source: Source) -> np.ndarray:
-            if source not in known:
-                if isinstance(source, str):
-                    result = chunk[source].to_numpy()
-                else:
-                    result = source.compute(*map(values, source.sources))
-                known[source] = np.where(np.isfinite(result), result, np.nan)
-            return known[source]
-
-        wanted = np.flatnonzero(chunk["_wanted"].to_numpy())
-        result = chunk.select(passed).take(wanted).append_column("row_no", [wanted + chunk["_offset"][0].as_py() + 1])
-        with np.errstate(all="ignore"):
-            for name, stat in stats.items():
-                result = result.append_column(name, pa.array(values(stat)[wanted], pa.float64(), from_pandas=True))
-        return result
-
-    inputs = chunks.select(*_read_columns(indicators, passed), "_chunk", "_offset", "_wanted")
-    schema = T.StructType([T.StructField(name, inputs.schema[name].dataType) for name in passed]).add("row_no", "long")
-    for name in stats:
-        schema.add(name, "double")
-    return (
-        inputs.groupBy(*keys, "_chunk")
-        .applyInArrow(evaluate_chunk, schema)
-        .select(*(name for name in passed if name not in indicators.outputs), *_aliased(indicators.outputs))
-    )
-
+@dataclass(frozen=True)
+class _ChunkTask:
+    """What happens to each chunk."""
+
+    indicators: Indicators
+    keys: tuple[str, ...]
+    order: str
+    keep: tuple[str, ...]
+    only: Stat | None
+    every_row: bool
+
+    @property
+    def _all_stats(self) -> list[Stat]:
+        return [stat for stat in (*self.indicators.stats.values(), self.only) if stat is not None]
+
+    @property
+    def lookback(self) -> int:
+        return max(stat.lookback for stat in self._all_stats)
+
+    def rows_of(self, frame: DataFrame, at: DataFrame | None) -> DataFrame:
+        read = sorted(set().union(*(stat.columns for stat in self._all_stats)))
+        rows = frame.selectExpr(*dict.fromkeys([*self.keys, self.order, *self.keep, *read]), "false AS _is_lookup")
+        if at is None:
+            return rows
+        return rows.unionByName(at.selectExpr(*self.keys, self.order, "true AS _is_lookup"), allowMissingColumns=True)
+
+    def run(self, chunks: DataFrame) -> DataFrame:
+        passed, outputs = [*self.keys, self.order, *self.keep], self.indicators.outputs
+        fields = [T.StructField(name, chunks.schema[name].dataType) for name in passed]
+        fields += [T.StructField("row_no", T.LongType())]
+        fields += [T.StructField(name, T.DoubleType()) for name in self.indicators.stats]
+        columns = {**{name: name for name in passed if name not in outputs}, **outputs}
+        return (
+            chunks.groupBy(*self.keys, "_chunk")
+            .applyInArrow(lambda chunk: self._evaluate(chunk), T.StructType(fields))
+            .selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
+        )
 
-def _aliased(columns: Mapping[str, Column]) -> list[Column]:
-    return [value.alias(name) for name, value in columns.items()]
+    def _evaluate(self, chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by([(self.order, "ascending"), ("_is_lookup", "ascending")])
+        is_lookup = chunk["_is_lookup"].to_numpy()
+        series = dict(zip(chunk.column_names, chunk.filter(~is_lookup).columns, strict=True))
+        for name in self.indicators.filled:
+            series[name] = pc.fill_null_forward(series[name]).fill_null(chunk[f"_before_{name}"][0])
+        values = evaluator(lambda name: series[name].to_numpy())
+
+        is_wanted = is_lookup.copy()
+        is_wanted[~is_lookup] = self.every_row if self.only is None else values(self.only) > 0
+        wanted = np.flatnonzero(is_wanted & chunk["_is_own"].to_numpy())
+        latest = np.cumsum(~is_lookup)[wanted] - 1
+        source = pa.array(latest, mask=latest < 0)
+
+        result = {name: chunk[name].take(wanted) for name in (*self.keys, self.order)}
+        result |= {name: series[name].take(source) for name in self.keep}
+        result["row_no"] = pc.add(source, chunk["_offset"][0].as_py() + 1)
+        for name, stat in self.indicators.stats.items():
+            result[name] = pa.array(values(stat) if len(wanted) else [], pa.float64(), from_pandas=True).take(source)
+        return pa.table(result)

@@ -44,8 +44,8 @@ def resample(bars: DataFrame, timeframes: Sequence[str], label_by_end: bool = Fa
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
-    """One row per symbol and UTC ``bar_day`` with bars."""
-    return roll_up(bars, floor_time("ts", DAY)).withColumn("bar_day", F.to_date("ts")).drop("ts")
+    """One row per symbol and UTC ``bar_day`` with bars; ``ts`` is its midnight."""
+    return roll_up(bars, floor_time("ts", DAY)).withColumn("bar_day", F.to_date("ts"))
 
 
 def fill_grid(bars: DataFrame) -> DataFrame:

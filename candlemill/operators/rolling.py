@@ -14,6 +14,7 @@ import math
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,18 @@ class Stat:
 Source = Stat | str
 
 
+def evaluator(column: Callable[[str], np.ndarray]) -> Callable[[Source], np.ndarray]:
+    """A function that gives any source's values over one chunk, computing shared parts once."""
+
+    @cache
+    def values(source: Source) -> np.ndarray:
+        with np.errstate(all="ignore"):
+            result = column(source) if isinstance(source, str) else source.compute(*map(values, source.sources))
+        return np.where(np.isfinite(result), result, np.nan)
+
+    return values
+
+
 def combine(compute: Callable[..., np.ndarray], *sources: Source) -> Stat:
     """Row-by-row arithmetic that has to happen between two statistics."""
     return Stat(compute, sources)

@@ -3,34 +3,60 @@
 Bars are summarised per six hours and per sixteen days. A search narrows from coarse to fine through
 equi-joins and looks into at most two spans per level, so an event meets a few hundred rows whether its
 answer is minutes or years away.
+
+Times and conditions are SQL expressions over an event's columns. Few events are sent to the bars, which then
+need no shuffle; many meet them in a sort-merge join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, HOUR, bucket
-from candlemill.session import fits_broadcast, settle
+from candlemill.functions.times import DAY, HOUR
+from candlemill.session import join_strategy, settle
 
 FINE = 6 * HOUR
 COARSE = 16 * DAY
 
-# How each column of a span follows from its parts. A single bar is the smallest span.
-SUMMARIES: Mapping[str, Callable[[str], Column]] = {
-    "span_first": F.min,
-    "span_last": F.max,
-    "span_high": F.max,
-    "span_low": F.min,
-    "span_max_close": F.max,
-    "span_min_close": F.min,
-    "span_volume": F.sum,
-    "span_value": F.sum,
+# Each column of a span: its value for a single bar, which is the smallest span, and how it follows from parts.
+SPAN_COLUMNS = {
+    "span_first": ("ts", "min"),
+    "span_last": ("ts", "max"),
+    "span_high": ("high", "max"),
+    "span_low": ("low", "min"),
+    "span_max_close": ("close", "max"),
+    "span_min_close": ("close", "min"),
+    "span_volume": ("volume", "sum"),
+    "span_value": ("(high + low + close) / 3 * volume", "sum"),
 }
+SUMMARIES = [f"{how}({name}) AS {name}" for name, (_, how) in SPAN_COLUMNS.items()]
+BAR_OF_SPAN = {"ts": "span_first", "high": "span_high", "low": "span_low", "close": "span_max_close"}
+
+
+def before(ts: str) -> str:
+    """The latest time strictly before ``ts``; a search after it includes ``ts`` itself."""
+    return f"timestamp_micros(unix_micros({ts}) - 1)"
+
+
+def _number(ts: str, width: int | str) -> str:
+    return f"floor(unix_seconds({ts}) / {width})"
+
+
+def _summarise(parts: DataFrame, parent: str) -> DataFrame:
+    summaries = parts.groupBy("symbol", "parent").agg(*map(F.expr, SUMMARIES))
+    return settle(summaries.withColumn("parent", F.expr(parent)))
+
+
+def identified(events: DataFrame, **extra: str) -> tuple[DataFrame, str]:
+    """Settled events with a unique ``_event`` and extra columns, and the join strategy that suits their number."""
+    columns = [f"{expression} AS {name}" for name, expression in extra.items()]
+    events = settle(events.selectExpr("*", "monotonically_increasing_id() AS _event", *columns))
+    return events, join_strategy(events)
 
 
 @dataclass(frozen=True)
@@ -44,103 +70,79 @@ class BarSpans:
     @classmethod
     def of(cls, bars: DataFrame) -> BarSpans:
         """Summarise clean bars, which should be staged because every search reads them."""
-        single = bars.select(
-            "symbol",
-            bucket("ts", FINE).alias("parent"),
-            F.col("ts").alias("span_first"),
-            F.col("ts").alias("span_last"),
-            F.col("high").alias("span_high"),
-            F.col("low").alias("span_low"),
-            F.col("close").alias("span_max_close"),
-            F.col("close").alias("span_min_close"),
-            F.col("volume").alias("span_volume"),
-            ((F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")).alias("span_value"),
-        )
-        fine = settle(_summarise(single, bucket("span_first", COARSE)))
-        return cls(settle(_summarise(fine, F.lit(0).cast("long"))), fine, single)
+        columns = [f"{of_bar} AS {name}" for name, (of_bar, _) in SPAN_COLUMNS.items()]
+        single = bars.selectExpr("symbol", f"{_number('ts', FINE)} AS parent", *columns)
+        fine = _summarise(single, _number("span_first", COARSE))
+        return cls(_summarise(fine, "0L"), fine, single)
 
     def last_bars(self) -> DataFrame:
         """Each symbol's ``last_ts``."""
         return self.coarse.groupBy("symbol").agg(F.max("span_last").alias("last_ts"))
 
-    def first_bar(self, events: DataFrame, after: Column, reached: Column, prefix: str) -> DataFrame:
+    def first_bar(
+        self, events: DataFrame, after: str, prefix: str, reached: str = "true", needs: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Add ``<prefix>ts``, ``high``, ``low`` and ``close`` of the first later bar that meets a condition.
 
-        ``reached`` is stated on the ``span_`` columns and must hold for a span exactly if it holds for one
-        of its bars, like ``span_low <= stop``. Events must be distinct; those without such a bar drop out.
+        ``reached`` is stated on the ``span_`` columns and the names that ``needs`` defines from an event. It must
+        hold for a span exactly if it holds for one of its bars, like ``span_low <= stop``. Events without such a
+        bar drop out.
         """
-        events, hint = _sized(events)
-        carried = events.columns
-        candidate = (F.col("span_last") > after) & reached
-        probes = events.withColumn("parent", F.lit(0).cast("long"))
+        needs = {"_after": after, **(needs or {})}
+        events, strategy = identified(events, **needs)
+        probes = events.selectExpr("_event", "symbol", *needs, "0L AS parent")
+
+        def hits_in(spans: DataFrame) -> DataFrame:
+            return probes.hint(strategy).join(spans, ["symbol", "parent"]).where(f"span_last > _after AND ({reached})")
+
         for spans, width in ((self.coarse, COARSE), (self.fine, FINE)):
             # The span under way may owe its hit to earlier bars, so the first wholly later hit is kept too.
-            wholly_later, number = F.col("span_first") > after, bucket("span_first", width)
-            children = F.array(F.min(F.when(~wholly_later, number)), F.min(F.when(wholly_later, number)))
+            children = [f"min(IF(span_first {side} _after, {_number('span_first', width)}, NULL))" for side in ("<=", ">")]
             probes = (
-                hint(probes)
-                .join(spans, ["symbol", "parent"])
-                .where(candidate)
-                .groupBy(*carried)
-                .agg(children.alias("parent"))
-                .withColumn("parent", F.explode("parent"))
-            )
-        prices = {"high": "span_high", "low": "span_low", "close": "span_max_close"}
-        return (
-            hint(probes)
-            .join(self.bars, ["symbol", "parent"])
-            .where(candidate)
-            .groupBy(*carried)
-            .agg(
-                F.min("span_first").alias(f"{prefix}ts"),
-                *(F.min_by(source, "span_first").alias(prefix + name) for name, source in prices.items()),
+                hits_in(spans)
+                .groupBy("_event", "symbol", *needs)
+                .agg(F.expr(f"array({', '.join(children)}) AS children"))
+                .selectExpr("* EXCEPT (children)", "explode(children) AS parent")
             )
-        )
+        first = [F.expr(f"min_by({source}, span_first) AS {prefix}{name}") for name, source in BAR_OF_SPAN.items()]
+        found = hits_in(self.bars).groupBy("_event").agg(*first)
+        return events.hint(strategy).join(found, "_event").drop("_event", *needs)
 
-    def summarise_between(self, events: DataFrame, after: Column, through: Column) -> DataFrame:
+    def summarise_between(self, events: DataFrame, after: str, through: str) -> DataFrame:
         """Add the ``span_`` columns for the bars in ``(after, through]``; events without any drop out.
 
         The stretch is tiled without overlap: bars at its two ends, fine spans next to them, coarse spans between.
         """
-        events, hint = _sized(events)
+        events, strategy = identified(events, _after=after, _through=through)
         levels = {0: self.bars, FINE: self.fine, COARSE: self.coarse}
-        tiles = reduce(DataFrame.unionByName, (rows.withColumn("_width", F.lit(w)) for w, rows in levels.items()))
-        places = [F.struct(F.lit(COARSE).alias("_width"), F.lit(0).cast("long").alias("parent"))] + [
-            F.struct(F.lit(width).alias("_width"), bucket(end, parent_width).alias("parent"))
+        tiles = reduce(DataFrame.unionByName, (rows.selectExpr("*", f"{width} AS width") for width, rows in levels.items()))
+        places = [f"struct({COARSE} AS width, 0L AS parent)"] + [
+            f"struct({width} AS width, {_number(end, parent_width)} AS parent)"
             for width, parent_width in ((0, FINE), (FINE, COARSE))
-            for end in (after, through)
+            for end in ("_after", "_through")
         ]
-        width, start = F.col("_width"), F.col("span_first")
-        inside = F.when(width == 0, (start > after) & (start <= through)).otherwise(
-            (bucket(start, width) > bucket(after, width)) & (bucket(start, width) < bucket(through, width))
+        start, own, end = (_number(ts, "greatest(width, 1)") for ts in ("_after", "span_first", "_through"))
+        summaries = (
+            events.selectExpr("_event", "symbol", "_after", "_through", f"inline(array_distinct(array({', '.join(places)})))")
+            .hint(strategy)
+            .join(tiles, ["symbol", "width", "parent"])
+            .where(f"IF(width = 0, span_first > _after AND span_first <= _through, {own} > {start} AND {own} < {end})")
+            .groupBy("_event")
+            .agg(*map(F.expr, SUMMARIES))
         )
-        return (
-            hint(events.select("*", F.inline(F.array_distinct(F.array(*places)))))
-            .join(tiles, ["symbol", "_width", "parent"])
-            .where(inside)
-            .groupBy(*events.columns)
-            .agg(*_summaries())
-        )
-
-    def bars_between(self, events: DataFrame, after: Column, through: Column) -> DataFrame:
-        """One row per event and bar in ``(after, through]``, for rules that depend on the path taken."""
-        coarse = events.withColumn("parent", F.explode(F.sequence(bucket(after, COARSE), bucket(through, COARSE))))
-        overlaps = (F.col("span_last") > after) & (F.col("span_first") <= through)
-        fine = coarse.join(self.fine, ["symbol", "parent"]).where(overlaps)
-        probes, hint = _sized(fine.select(*events.columns, bucket("span_first", FINE).alias("parent")))
-        return hint(probes).join(self.bars, ["symbol", "parent"]).where(overlaps)
-
+        return events.hint(strategy).join(summaries, "_event").drop("_event", "_after", "_through")
 
-def _summaries() -> list[Column]:
-    return [summary(name).alias(name) for name, summary in SUMMARIES.items()]
+    def bars_between(self, events: DataFrame, after: str, through: str, keep: Sequence[str]) -> DataFrame:
+        """One row per event and bar in ``(after, through]``, for rules that depend on the path taken.
 
-
-def _summarise(parts: DataFrame, parent: Column) -> DataFrame:
-    return parts.groupBy("symbol", "parent").agg(*_summaries()).withColumn("parent", parent)
-
-
-def _sized(events: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Few events are sent to the bars, which then need no shuffle; many meet them in a sort-merge join."""
-    events = settle(events)
-    strategy = "broadcast" if fits_broadcast(events) else "merge"
-    return events, lambda probes: probes.hint(strategy)
+        Both bounds name columns. Rows have those, the event's columns ``keep`` and the bar as ``span_`` columns.
+        """
+        carried = list(dict.fromkeys(["symbol", after, through, *keep]))
+        overlaps = f"span_last > {after} AND span_first <= {through}"
+        probes = settle(
+            events.selectExpr(*carried, f"explode(sequence({_number(after, COARSE)}, {_number(through, COARSE)})) AS parent")
+            .join(self.fine, ["symbol", "parent"])
+            .where(overlaps)
+            .selectExpr(*carried, f"{_number('span_first', FINE)} AS parent")
+        )
+        return probes.hint(join_strategy(probes)).join(self.bars, ["symbol", "parent"]).where(overlaps)

@@ -9,6 +9,7 @@ from candlemill.market.regimes import combined_regime
 from candlemill.market.sentiment import sentiment_index
 from candlemill.market.strength import relative_strength
 from candlemill.operators.resample import daily_bars
+from candlemill.session import stage
 from candlemill.sources.bars import POSITIONING, clean_bars, read_lake
 from candlemill.sources.outputs import Run
 from candlemill.sources.symbols import only_listed, read_watch_list
@@ -33,8 +34,9 @@ def build_strength(spark: SparkSession, lake: str, out: str, symbols: str = "",
 
 def build_sentiment(spark: SparkSession, lake: str, out: str, symbols: str = "", period: Period = ALL_TIME) -> DataFrame:
     """Build the market sentiment panel on a complete 5-minute grid."""
+    bars = stage(clean_bars(scoped_lake(spark, lake, symbols, period), POSITIONING))
     with Run(spark, out) as run:
-        return run.parquet("sentiment", sentiment_index(clean_bars(scoped_lake(spark, lake, symbols, period), POSITIONING)))
+        return run.parquet("sentiment", sentiment_index(bars))
 
 
 def build_regimes(spark: SparkSession, lake: str, out: str, symbols: str = "", hindsight: bool = True) -> DataFrame:

@@ -19,8 +19,8 @@ from candlemill.market.strength import relative_strength
 from candlemill.operators.ordered import numbered
 from candlemill.operators.resample import daily_bars
 from candlemill.plans.market_tables import scoped_lake, write_strength
-from candlemill.session import settle, stage
-from candlemill.sources.bars import POSITIONING, clean_bars, read_lake
+from candlemill.session import settle
+from candlemill.sources.bars import POSITIONING, read_lake, staged_bars
 from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs
 from candlemill.sources.signals import compact, read_signals, write_signals
 from candlemill.sources.tables import read_predictions
@@ -57,7 +57,7 @@ class Scan:
     @cached_property
     def bars(self) -> DataFrame:
         """The clean bars, staged on first use."""
-        return stage(clean_bars(scoped_lake(self.spark, self.lake, self.symbols, self.period), POSITIONING))
+        return staged_bars(scoped_lake(self.spark, self.lake, self.symbols, self.period), POSITIONING)
 
     def detect(self, entries: Sequence[Entry], strength: DataFrame) -> DataFrame:
         """The signals of every setting, told apart by ``entry_tag``."""

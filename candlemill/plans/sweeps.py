@@ -15,8 +15,8 @@ from candlemill.functions.times import ALL_TIME, Period
 from candlemill.plans.backtests import EQUITY_COLUMNS
 from candlemill.plans.scans import Entry, Scan, stable_key, with_bars_flag
 from candlemill.research.performance import policy_measures, ranked, variant_measures
-from candlemill.session import concurrently, settle, stage
-from candlemill.sources.bars import clean_bars, read_lake
+from candlemill.session import concurrently, settle
+from candlemill.sources.bars import read_lake, staged_bars
 from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs
 from candlemill.sources.signals import read_signals
 from candlemill.sources.tables import read_predictions
@@ -172,7 +172,7 @@ def sweep_policies(
 
     failures = {}
     if pending:
-        tradable, market = rules.strong(scoped.where("kept")), Market.of(stage(clean_bars(deliveries)))
+        tradable, market = rules.strong(scoped.where("kept")), Market.of(staged_bars(deliveries))
         gated = with_gates(with_predictions(tradable, read_predictions(spark, predictions)), threshold).select(
             "signal_id", "risk_on", "gate_all", "gate_scoped", "size_mult", "bench_macd_hist_4h", "bench_macd_slope_4h"
         )

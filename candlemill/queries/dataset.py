@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.session import prepare, scratch_folder
 from candlemill.sources import tables
-from candlemill.sources.bars import clean_bars, read_lake
+from candlemill.sources.bars import clean_bars, read_lake, staged_bars
 from candlemill.sources.signals import read_signals
 
 TABLES = (
@@ -45,6 +45,10 @@ class Dataset:
         """Clean bars, with these columns besides OHLCV."""
         return clean_bars(self.lake(), extra)
 
+    def staged_bars(self, *extra: str) -> DataFrame:
+        """Clean bars laid out for being read many times."""
+        return staged_bars(self.lake(), extra)
+
     def signals(self) -> DataFrame:
         """The stored signals."""
         return read_signals(self.spark, self.path("signals"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.market import benchmarks, indicators, panel, positioning, regimes
-from candlemill.operators.history import with_history
+from candlemill.operators.history import Indicators, with_daily_history, with_history
 from candlemill.operators.resample import daily_bars, fill_grid, resample
 from candlemill.plans import market_tables
 from candlemill.queries.dataset import Dataset
@@ -13,6 +15,10 @@ from candlemill.session import stage
 from candlemill.sources.bars import POSITIONING
 
 
+def _per_bar(data: Dataset, wanted: Indicators, extra: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    return with_history(stage(data.bars(*extra)), wanted, keep=keep)
+
+
 def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute, hourly, 4-hour and daily bars."""
     return resample(Dataset(spark, data_dir).bars(), ["15m", "1h", "4h", "1d"])
@@ -20,12 +26,12 @@ def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol on a complete 5-minute grid, with values carried over missing bars."""
-    return fill_grid(Dataset(spark, data_dir).bars("funding_rate"))
+    return fill_grid(stage(Dataset(spark, data_dir).bars("funding_rate")))
 
 
 def bar_ema_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: true range, its average, and exponential averages of the close."""
-    return with_history(Dataset(spark, data_dir).bars(), indicators.averages_and_range())
+    return _per_bar(Dataset(spark, data_dir), indicators.averages_and_range())
 
 
 def atr_rsi_adx_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,34 +47,32 @@ def macd_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: the upper breakout channel by bar count and by completed days."""
-    bars = Dataset(spark, data_dir).bars()
-    return indicators.price_channels(bars, daily_bars(bars))
+    return indicators.price_channels(Dataset(spark, data_dir).staged_bars())
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: volume against the exact median and 95th percentile of 30 days."""
-    return with_history(Dataset(spark, data_dir).bars(), indicators.volume_spikes(), keep=["volume"]).drop("volume")
+    return _per_bar(Dataset(spark, data_dir), indicators.volume_spikes(), keep=["volume"]).drop("volume")
 
 
 def volume_multiple_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: volume against a sketched 30-day median."""
-    return with_history(Dataset(spark, data_dir).bars(), indicators.sketched_volume_multiple(), keep=["volume"])
+    return _per_bar(Dataset(spark, data_dir), indicators.sketched_volume_multiple(), keep=["volume"])
 
 
 def open_interest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: open-interest changes, z-score, leverage proxy and price divergence."""
-    return with_history(Dataset(spark, data_dir).bars("open_interest"), positioning.open_interest())
+    return _per_bar(Dataset(spark, data_dir), positioning.open_interest(), ["open_interest"])
 
 
 def funding_crowding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: funding statistics and crowded positioning."""
-    bars = Dataset(spark, data_dir).bars(*POSITIONING)
-    return with_history(bars, positioning.funding_and_crowding(), keep=["funding_rate"])
+    return _per_bar(Dataset(spark, data_dir), positioning.funding_and_crowding(), POSITIONING, keep=["funding_rate"])
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: realised volatility, distance from the one-day mean, and congestion."""
-    return indicators.volatility_features(Dataset(spark, data_dir).bars())
+    return indicators.volatility_features(Dataset(spark, data_dir).staged_bars())
 
 
 def relative_strength_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,8 @@ def market_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_vol_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day: volatility level and trend slope from completed days."""
-    return regimes.volatility_and_trend(daily_bars(Dataset(spark, data_dir).bars()))
+    days = daily_bars(Dataset(spark, data_dir).bars())
+    return with_daily_history(days, regimes.volatility_and_trend(), keep=["bar_day"]).drop("ts")
 
 
 def daily_trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +124,4 @@ def signal_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: its full feature row, recomputed from bars."""
     data = Dataset(spark, data_dir)
     signals = data.signals().select("signal_id", "symbol", "ts", "break_level")
-    return panel.with_features(signals, stage(data.bars(*POSITIONING))).drop("symbol", "ts", "break_level")
+    return panel.with_features(signals, data.staged_bars(*POSITIONING)).drop("symbol", "ts", "break_level")

@@ -9,7 +9,6 @@ from candlemill.modelling.training_set import DERIVED_FEATURES, LABELS, training
 from candlemill.operators.blocks import with_block_columns
 from candlemill.plans import deployment, training
 from candlemill.queries.dataset import Dataset
-from candlemill.session import stage
 from candlemill.sources.bars import POSITIONING
 from candlemill.sources.tables import score_columns
 
@@ -92,7 +91,7 @@ def replay_nearest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: every model input as of its time, with stored training values taking precedence."""
     data = Dataset(spark, data_dir)
-    return online.assemble(data.signals(), stage(data.bars(*POSITIONING)), data.trades())
+    return online.assemble(data.signals(), data.staged_bars(*POSITIONING), data.trades())
 
 
 def golden_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:

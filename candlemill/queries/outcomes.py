@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlemill.operators.spans import BarSpans
 from candlemill.plans import backtests, sweeps
 from candlemill.queries.dataset import Dataset
-from candlemill.session import settle, stage
-from candlemill.sources.tables import direction
+from candlemill.session import settle
+from candlemill.sources.tables import DIRECTION
 from candlemill.trading import labels, locks, vwap
 from candlemill.trading.labels import Costs, ExitRule
 
@@ -21,11 +20,11 @@ BOARD = (
 )
 
 
-def _enter(data: Dataset, *columns: str, long_only: bool = False) -> tuple[DataFrame, BarSpans]:
+def _enter(data: Dataset, *columns: str, long_only: bool = False, costs: Costs = Costs()) -> tuple[DataFrame, BarSpans]:
     """The stored signals at their entry bars, with some more of their columns, and the bars to search."""
-    spans = BarSpans.of(stage(data.bars()))
-    signals = data.signals().where(direction() > 0 if long_only else F.lit(True))
-    return labels.enter(signals.select("signal_id", "symbol", "ts", "side", "entry", "atr", *columns), spans), spans
+    spans = BarSpans.of(data.staged_bars())
+    signals = data.signals().select("signal_id", "symbol", "ts", "side", "entry", "atr", *columns)
+    return labels.enter(signals.where(f"{DIRECTION} > 0") if long_only else signals, spans, costs), spans
 
 
 def label_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +43,10 @@ def label_partial_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_dynamic_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: the outcome without a deadline, with a spread, and with levels scaled by market state."""
-    entries, spans = _enter(Dataset(spark, data_dir), "bench_macd_hist_4h", "bench_macd_line_4h")
+    market_state = ("bench_macd_hist_4h", "bench_macd_line_4h")
+    entries, spans = _enter(Dataset(spark, data_dir), *market_state, costs=Costs(spread=0.001))
     orders = labels.scaled_by_market(labels.with_exit_rules(entries, [ExitRule(limit_hours=0)]))
-    labelled = labels.first_touch(orders, spans, Costs(spread=0.001))
+    labelled = labels.first_touch(orders, spans)
     return labelled.select("signal_id", "sl_mult", "tp_mult", *EXIT, "pnl_r")
 
 

@@ -19,13 +19,13 @@ from candlemill.trading.short_entries import ENTRY_RULES, ShortEntry
 def boom_stall_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar where a boom and a stall end in a breakdown or a downward cross."""
     settings = [ShortEntry(entry_rule=rule) for rule in ENTRY_RULES]
-    found = short_entries.candidates(Dataset(spark, data_dir).bars("funding_rate"), settings)
+    found = short_entries.candidates(stage(Dataset(spark, data_dir).bars("funding_rate")), settings)
     return found.drop("entry_tag", "stall_bars", "bar_no")
 
 
 def breakout_retest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every high-volume bar that holds above yesterday's breakout level after touching it."""
-    return long_entries.candidates(stage(Dataset(spark, data_dir).bars()))
+    return long_entries.candidates(Dataset(spark, data_dir).staged_bars())
 
 
 def scan_short_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from candlemill.functions.numeric import finite
 from candlemill.functions.times import BAR, floor_time
 from candlemill.market import positioning
-from candlemill.market.benchmarks import Benchmarks, both_at, from_midnight
+from candlemill.market.benchmarks import Benchmarks
 from candlemill.market.entry_quality import entry_quality_at
 from candlemill.market.regimes import volatility_and_trend
 from candlemill.operators.asof import latest_at
-from candlemill.operators.history import with_history
+from candlemill.operators.history import with_daily_history, with_history
 from candlemill.operators.resample import daily_bars
 from candlemill.session import settle
 from candlemill.sources.columns import with_absent_as_null
@@ -48,8 +48,10 @@ def with_funding(trades: DataFrame, settlements: DataFrame, benchmarks: Benchmar
     """Fill ``FUNDING_COLUMNS`` from sparse settlements, as of the 5-minute step that holds the entry."""
     keys = {"symbol": F.upper("symbol"), "ts": floor_time("entry_ts", BAR)}
     stamps, changes = _stamps(trades, keys), settle(positioning.rate_changes(settlements))
-    market = both_at(stamps, changes.withColumnRenamed("rate", "funding_rate"), benchmarks)
-    filled = _fill_from(_fill_from(trades, positioning.settled_funding_at(stamps, changes), keys), market, {"ts": keys["ts"]})
+    rates = benchmarks.rows_of(changes).withColumnRenamed("rate", "funding_rate")
+    market = benchmarks.side_by_side(latest_at(benchmarks.lookups(stamps), rates, ["symbol"]))
+    own = _fill_from(trades, positioning.settled_funding_at(stamps, changes), keys)
+    filled = _fill_from(own, market, {"ts": keys["ts"]})
     interest = finite("oi_z_7d") if "oi_z_7d" in trades.columns else F.lit(None)
     derived = {"funding_abs": F.abs("funding_rate"), "funding_oi_div": F.col("funding_z_7d") * interest}
     return fill_missing(filled, derived)
@@ -59,10 +61,10 @@ def with_context(trades: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Be
     """Fill ``CONTEXT_COLUMNS``: the benchmarks by the whole day of the entry, leverage by the symbol's latest bar."""
     keys = {"symbol": F.col("symbol"), "ts": F.col("entry_ts")}
     stamps = _stamps(trades, keys)
-    days = volatility_and_trend(daily_bars(benchmarks.rows_of(bars)), median_days=365, need=60, delay=0)
-    leverage = with_history(bars, positioning.leverage()).select("symbol", "ts", "est_leverage")
-    filled = _fill_from(trades, latest_at(stamps, leverage, ["symbol"]), keys)
-    return _fill_from(filled, both_at(stamps, from_midnight(days), benchmarks), {"ts": keys["ts"]})
+    whole_day = volatility_and_trend(median_days=365, need=60, delay=0)
+    market = with_daily_history(daily_bars(benchmarks.rows_of(bars)), whole_day, at=benchmarks.lookups(stamps))
+    filled = _fill_from(trades, with_history(bars, positioning.leverage(), at=stamps).drop("oi_notional"), keys)
+    return _fill_from(filled, benchmarks.side_by_side(market), {"ts": keys["ts"]})
 
 
 def with_entry_quality(trades: DataFrame, bars: DataFrame) -> DataFrame:

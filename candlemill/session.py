@@ -93,9 +93,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Count a settled frame and tell whether it is small enough to send to every executor."""
-    return frame.count() * len(frame.columns) <= tuning(frame.sparkSession, "broadcastCells")
+def join_strategy(settled: DataFrame) -> str:
+    """Count a settled frame and name the join hint for it: broadcast if it is small enough, else sort-merge."""
+    cells = settled.count() * len(settled.columns)
+    return "broadcast" if cells <= tuning(settled.sparkSession, "broadcastCells") else "merge"
+
+
+def hinted_by_size(frame: DataFrame) -> DataFrame:
+    """Settle the smaller side of a join, and let its measured size decide whether it is broadcast."""
+    settled = settle(frame)
+    return settled.hint(join_strategy(settled))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite_numbers
-from candlemill.functions.times import ALL_TIME, BAR, MICROS, Period
+from candlemill.functions.times import ALL_TIME, BAR, MICROS, WEEK, Period, bucket
 from candlemill.operators.dedupe import keep_last
-from candlemill.session import prepare
+from candlemill.session import prepare, stage
 from candlemill.sources.columns import (
     SYMBOL_NAMES,
     TIME_NAMES,
@@ -55,7 +55,7 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     implied = {name: value for name, value in from_file.items() if name not in named.columns}
     lake = with_usual_names(stored.withColumns(implied), aliases) if implied else named
     require(lake, ("ts", *OHLCV), f"bars in {path}")
-    lake = with_types(lake, {"ts": "timestamp", "symbol": "string"})
+    lake = with_types(lake, BAR_TYPES | {name: kind for name, kind in lake.dtypes if name in VALUE_TYPES and kind == "double"})
     return with_absent_as_null(lake, VALUE_TYPES).select(*BAR_TYPES)
 
 
@@ -66,7 +66,7 @@ def latest_deliveries(lake: DataFrame, columns: Sequence[str] = tuple(VALUE_TYPE
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Bars as finite doubles, without those that lack a price or the volume."""
-    return finite_numbers(with_types(bars, dict.fromkeys(VALUE_TYPES, "double"))).dropna(subset=list(OHLCV))
+    return finite_numbers(bars).dropna(subset=list(OHLCV))
 
 
 def clean_bars(lake: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -74,6 +74,14 @@ def clean_bars(lake: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return complete_bars(latest_deliveries(lake, (*OHLCV, *extra)).drop("bar_id"))
 
 
+def staged_bars(lake: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """``clean_bars`` written once for a job that reads them often.
+
+    Each week of a symbol is kept together and in order, so that later roll-ups shrink the bars before they shuffle.
+    """
+    return stage(clean_bars(lake, extra).repartition("symbol", bucket("ts", WEEK)).sortWithinPartitions(*BAR_KEY))
+
+
 def load_bars(
     lake: DataFrame, period: Period = ALL_TIME, columns: Sequence[str] = tuple(VALUE_TYPES), drop_forming: bool = True
 ) -> DataFrame:

@@ -81,8 +81,11 @@ class Run:
 
 def _writer(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrameWriter:
     """Range partitioning gives ordered files and spreads a hot value of ``by`` over several of them."""
-    arranged = frame.orderBy(*by, *order) if order else frame
-    return arranged.write.partitionBy(*by) if by else arranged.write
+    if not by:
+        return (frame.orderBy(*order) if order else frame).write
+    # Opening a file costs the same however few rows it gets, so these tasks are not merged by size.
+    n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartitionByRange(n_tasks, *by, *order).sortWithinPartitions(*by, *order).write.partitionBy(*by)
 
 
 def run_number(folder: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numeric import or_zero
 from candlemill.functions.times import from_epoch
 from candlemill.operators.dedupe import keep_last
-from candlemill.session import fits_broadcast, settle
+from candlemill.session import hinted_by_size, settle
 
 
 def read_watch_list(spark: SparkSession, path: str) -> DataFrame:
@@ -40,10 +40,9 @@ def reconcile(listed: DataFrame, lake: DataFrame) -> DataFrame:
 
 def only_listed(lake: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of the symbols that ``reconcile`` calls usable."""
-    wanted = settle(listed.select(F.col("symbol").alias("_listed")))
+    wanted = hinted_by_size(listed.select(F.col("symbol").alias("_listed")))
     if wanted.isEmpty():
         return lake
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
     return lake.join(wanted, F.upper("symbol") == F.col("_listed"), "left_semi")
 
 

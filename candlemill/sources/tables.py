@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite_numbers, flag
@@ -52,6 +52,9 @@ PREDICTION_ALIASES = {
 }
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "symbol": "string", "funding_ts": "timestamp", "funding_rate": "double"}
 
+# -1 for a short in any case, else 1: a missing side means long.
+DIRECTION = "IF(lower(side) = 'short', -1, 1)"
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or CSV with a header and every column as text. ``<out>/latest/<name>`` is resolved."""
@@ -61,11 +64,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def direction(side: str = "side") -> Column:
-    """-1 for a short in any case, else 1: a missing side means long."""
-    return F.when(F.lower(side) == "short", -1).otherwise(1)
-
-
 def read_trades(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
     """A trade store with standard names and types, but every row and value as stored."""
     return require(conform(read_table(spark, path), TRADE_TYPES, TRADE_ALIASES), required, f"trades in {path}")
@@ -75,7 +73,7 @@ def with_results(trades: DataFrame) -> DataFrame:
     """Derive ``pnl`` and ``pnl_r`` from prices, stop and quantity, if the store lacks those columns."""
     if "pnl" not in trades.columns:
         require(trades, ("entry", "exit_price", "qty"), "trades without pnl")
-        sign = direction() if "side" in trades.columns else F.lit(1)
+        sign = F.expr(DIRECTION if "side" in trades.columns else "1")
         trades = trades.withColumn("pnl", sign * (F.col("exit_price") - F.col("entry")) * F.col("qty"))
     if "pnl_r" not in trades.columns:
         require(trades, ("entry", "sl", "qty"), "trades without pnl_r")

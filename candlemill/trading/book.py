@@ -78,9 +78,9 @@ class Market:
         """One row per entry and exit rule (``exit_tag``), with ``LABEL_COLUMNS``, ``stop`` and ``target``."""
         orders = labels.with_exit_rules(entries, exits)
         if rules.trail_mode is None:
-            labelled = labels.first_touch(orders, self.spans, rules.costs)
+            labelled = labels.first_touch(orders, self.spans)
         else:
-            labelled = labels.partial_and_trail(orders, self.spans, [rules.trail_mode], rules.scale_out, rules.costs)
+            labelled = labels.partial_and_trail(orders, self.spans, [rules.trail_mode], rules.scale_out)
         return labelled.select("signal_id", "symbol", "ts", "exit_tag", "direction", "stop", "target", *LABEL_COLUMNS)
 
 

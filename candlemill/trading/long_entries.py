@@ -13,7 +13,7 @@ from candlemill.market.strength import join_strength
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
 from candlemill.operators.resample import daily_bars
-from candlemill.session import settle
+from candlemill.session import concurrently, hinted_by_size, settle
 from candlemill.trading.filters import ScanFilters
 
 
@@ -52,10 +52,9 @@ def _retested(spikes: DataFrame, bars: DataFrame, band: float) -> DataFrame:
     """The spikes with a touch of their level from ``retest_from`` on. Touches are found once per breakout day."""
     searched_days = F.explode(F.sequence(F.to_date("retest_from"), "day"))
     level = F.col("break_level")
+    searches = spikes.groupBy("symbol", "day", "break_level").agg(F.min("retest_from").alias("retest_from"))
     touches = (
-        spikes.groupBy("symbol", "day", "break_level")
-        .agg(F.min("retest_from").alias("retest_from"))
-        .withColumn("bar_day", searched_days)
+        hinted_by_size(searches.withColumn("bar_day", searched_days))
         .join(bars.select("symbol", F.to_date("ts").alias("bar_day"), "ts", "high", "low"), ["symbol", "bar_day"])
         .where((F.col("low") <= level * (1 + band)) & (F.col("high") >= level * (1 - band)))
         .selectExpr("symbol AS touch_symbol", "day AS touch_day", "ts AS touch_ts")
@@ -64,27 +63,25 @@ def _retested(spikes: DataFrame, bars: DataFrame, band: float) -> DataFrame:
     return spikes.join(touches, in_reach, "left_semi")
 
 
-def candidates(bars: DataFrame, setting: LongEntry = LongEntry()) -> DataFrame:
-    """Every bar that meets the setting, with its close as ``entry`` and the ``atr`` of its whole hour."""
+def _spikes(bars: DataFrame, setting: LongEntry) -> DataFrame:
+    """The high-volume bars that close above their day's level, with ``retest_from``, where their retest span begins."""
     usual = rolling.quantile("volume", setting.volume_quantile, setting.volume_bars, setting.volume_bars // 10)
-    measurements = Indicators.plain(usual_volume=usual) | Indicators(
+    is_spike = rolling.combine(lambda now, norm: (norm > 0) & (now >= setting.volume_multiple * norm), "volume", usual)
+    span_start = Indicators(
         {"first_micros": rolling.lowest("micros", setting.retest_bars, 1)},
-        {"retest_from": F.timestamp_micros(F.col("first_micros").cast("long"))},
-    )
-    levelled = bars.withColumns({"day": F.to_date("ts"), "micros": F.unix_micros("ts")}).join(
-        _levels(bars, setting.channel_days), ["symbol", "day"], "left"
-    )
-    above = with_history(
-        levelled,
-        measurements,
-        keep=["day", "close", "volume", "break_level"],
-        only=F.col("close") > F.col("break_level"),
+        {"retest_from": "timestamp_micros(bigint(first_micros))", "day": "to_date(ts)"},
     )
-    is_spike = (F.col("usual_volume") > 0) & (F.col("volume") >= setting.volume_multiple * F.col("usual_volume"))
+    spikes = with_history(bars.withColumn("micros", F.unix_micros("ts")), span_start, keep=["close"], only=is_spike)
+    return spikes.join(_levels(bars, setting.channel_days), ["symbol", "day"]).where("close > break_level")
+
+
+def candidates(bars: DataFrame, setting: LongEntry = LongEntry()) -> DataFrame:
+    """Every bar that meets the setting, with its close as ``entry`` and the ``atr`` of its whole hour."""
+    spikes, hourly = concurrently(bars.sparkSession, [lambda: settle(_spikes(bars, setting)), lambda: hourly_atr(bars)])
     return (
-        join_hourly(_retested(settle(above.where(is_spike)), bars, setting.retest_band), hourly_atr(bars))
+        join_hourly(_retested(spikes, bars, setting.retest_band), hourly)
         .where(F.try_divide("atr_1h", "close") >= setting.min_atr_share)
-        .select("symbol", "ts", F.col("close").alias("entry"), F.col("atr_1h").alias("atr"), "break_level")
+        .selectExpr("symbol", "ts", "close AS entry", "atr_1h AS atr", "break_level")
     )
 
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.grids import parameter_table
-from candlemill.functions.numeric import holds, or_zero
+from candlemill.functions.numeric import holds
 from candlemill.functions.times import BARS_PER_DAY
 from candlemill.market.indicators import atr, ema
 from candlemill.market.positioning import FUNDING_CARRIED
 from candlemill.market.strength import join_strength, liquid_symbols
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
+from candlemill.operators.rolling import Stat
 from candlemill.operators.spacing import keep_spaced
 from candlemill.session import settle
 from candlemill.trading.filters import ScanFilters
@@ -92,15 +93,22 @@ def _measurements(settings: Sequence[ShortEntry]) -> Indicators:
             f"try_divide(top_{stall} - bottom_{stall}, atr_{stall}) AS stall_width, bottom_{stall} AS break_level)"
         )
     outputs = {
-        "bar_no": F.col("row_no"),
-        "atr": F.col("atr"),
-        "funding_z": or_zero("funding_score"),
-        "crossed_down": (F.col("ema_lead") < 0) & (F.col("ema_lead_before") >= 0),
-        "shapes": F.array(*map(F.expr, shapes)),
+        "bar_no": "row_no",
+        "atr": "atr",
+        "funding_z": "coalesce(funding_score, 0)",
+        "crossed_down": "ema_lead < 0 AND ema_lead_before >= 0",
+        "shapes": f"array({', '.join(shapes)})",
     }
     return Indicators(stats, outputs, FUNDING_CARRIED)
 
 
+def _any_boom(measurements: Indicators, settings: Sequence[ShortEntry]) -> Stat:
+    """Marks the few bars that follow a rise large enough for some setting; the others need not leave their task."""
+    least = min(setting.boom_permille for setting in settings) / 1000
+    rises = [stat for name, stat in measurements.stats.items() if name.startswith("rise_")]
+    return rolling.combine(lambda *each: np.fmax.reduce(each) >= least, *rises)
+
+
 def candidates(bars: DataFrame, settings: Sequence[ShortEntry]) -> DataFrame:
     """One row per bar and setting (``entry_tag``) that fires on it. All settings share one pass over the bars."""
     grid = parameter_table(
@@ -111,8 +119,9 @@ def candidates(bars: DataFrame, settings: Sequence[ShortEntry]) -> DataFrame:
     triggered = F.when(F.col("entry_rule") == "ema_cross", F.col("crossed_down")).otherwise(
         F.col("close") < F.col("break_level")
     )
+    measurements = _measurements(settings)
     fired = (
-        with_history(bars, _measurements(settings), keep=["close"])
+        with_history(bars, measurements, keep=["close"], only=_any_boom(measurements, settings))
         .select("*", F.inline("shapes"))
         .join(F.broadcast(grid), ["boom_bars", "stall_bars"])
         .where((F.col("rise") >= F.col("boom_permille") / 1000) & (F.col("stall_width") <= F.col("stall_max")))
