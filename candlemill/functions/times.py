@@ -19,6 +19,7 @@ WEEK = 7 * DAY
 BAR = 5 * MINUTE
 BARS_PER_HOUR = HOUR // BAR
 BARS_PER_DAY = DAY // BAR
+BARS_PER_WEEK = WEEK // BAR
 MICROS = 1_000_000
 
 TIMEFRAMES = {"5m": BAR, "15m": 15 * MINUTE, "30m": 30 * MINUTE, "1h": HOUR, "2h": 2 * HOUR, "4h": 4 * HOUR, "1d": DAY}
@@ -53,6 +54,11 @@ def just_before(ts: ColumnOrName) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - 1)
 
 
+def just_after(ts: ColumnOrName) -> Column:
+    """The earliest time strictly after ``ts``."""
+    return F.timestamp_micros(F.unix_micros(ts) + 1)
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
@@ -63,12 +69,6 @@ def on_grid(ts: ColumnOrName) -> Column:
     return F.unix_micros(ts) % (BAR * MICROS) == 0
 
 
-def steps_of_day(day: ColumnOrName) -> Column:
-    """The 288 grid stamps of a date, as an array."""
-    midnight = column(day).cast("timestamp")
-    return F.sequence(midnight, plus_seconds(midnight, DAY - BAR), F.expr(f"INTERVAL {BAR} SECONDS"))
-
-
 def month_key(ts: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
     return F.date_format(ts, "yyyy-MM")

@@ -5,19 +5,23 @@ Each function returns one row per distinct ``ts`` of ``stamps``, ready to be joi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import derive, summarise
-from candlemill.functions.times import on_grid
+from candlemill.functions.times import WEEK, on_grid
 from candlemill.market.indicators import macd
-from candlemill.market.positioning import FUNDING_CARRIED, OPEN_INTEREST_Z
+from candlemill.market.positioning import CARRIED_FUNDING, OPEN_INTEREST_Z
 from candlemill.market.regimes import volatility_and_trend
 from candlemill.operators.history import Indicators, with_daily_history, with_history
-from candlemill.operators.resample import daily_bars, resample
-from candlemill.session import settle
+from candlemill.operators.resample import days_of, resample
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed
+
+MACD_CONTEXT = (("line", "4h"), ("signal", "4h"), ("hist", "4h"), ("slope", "4h"), ("slope", "1h"))
 
 
 @dataclass(frozen=True)
@@ -31,41 +35,53 @@ class Benchmarks:
         """The rows of these two symbols; the filter reaches the scan."""
         return frame.where(F.col("symbol").isin(self.lead, self.bench))
 
+    def bars_of(self, bars: Series) -> Series:
+        """The packed bars of these two symbols, set apart so that their readers need not pass over all others."""
+        return bars.with_slabs(checkpointed(self.rows_of(bars.slabs)))
+
     def lookups(self, stamps: DataFrame) -> DataFrame:
-        """Each distinct ``ts`` with the ``symbol`` of either benchmark."""
-        return stamps.select("ts").distinct().withColumn("symbol", F.explode(F.lit(sorted({self.lead, self.bench}))))
+        """Each ``ts`` with the ``symbol`` of either benchmark."""
+        return stamps.select("ts", F.explode(F.lit(sorted({self.lead, self.bench}))).alias("symbol"))
 
     def side_by_side(self, found: DataFrame) -> DataFrame:
         """Turn the answers to ``lookups`` into one row per ``ts``, with ``lead_`` and ``bench_`` columns."""
-        names = [name for name in found.columns if name not in ("symbol", "ts")]
         roles = found.withColumns({"is_lead": F.col("symbol") == self.lead, "is_bench": F.col("symbol") == self.bench})
-        columns = {f"{role}_{name}": f"max(IF(is_{role}, {name}, NULL))" for role in ("lead", "bench") for name in names}
+        columns = {
+            f"{role}_{name}": f"max(IF(is_{role}, {name}, NULL))"
+            for role in ("lead", "bench")
+            for name in found.columns
+            if name not in ("symbol", "ts")
+        }
         return summarise(roles.groupBy("ts"), **columns)
 
 
-def market_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
+def market_context(stamps: DataFrame, benchmark_bars: Series, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
     """Both benchmarks' volatility level and trend from completed days, and their latest funding and open interest."""
-    bars, lookups = settle(benchmarks.rows_of(bars)), settle(benchmarks.lookups(stamps))
-    positioning = Indicators({"oi_z_7d": OPEN_INTEREST_Z}, {"oi_z_7d": "oi_z_7d"}, FUNDING_CARRIED)
-    daily = with_daily_history(daily_bars(bars), volatility_and_trend(), at=lookups)
-    latest = with_history(bars, positioning, keep=["funding_rate"], at=lookups)
+    lookups = benchmarks.lookups(stamps)
+    daily = with_daily_history(days_of(benchmark_bars), volatility_and_trend(), at=lookups)
+    latest = with_history(benchmark_bars, CARRIED_FUNDING | Indicators.plain(oi_z_7d=OPEN_INTEREST_Z), at=lookups)
     return benchmarks.side_by_side(daily.unionByName(latest, allowMissingColumns=True))
 
 
+def _closes(bars: DataFrame, symbol: str, timeframes: Sequence[str], label_by_end: bool) -> Series:
+    periods = resample(bars.where(F.col("symbol") == symbol), timeframes, label_by_end)
+    return Series.pack(periods.select("timeframe", "ts", "close"), ["timeframe"], WEEK)
+
+
 def macd_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
     """The benchmark's MACD from 4-hour and hourly periods that have ended.
 
     Stamps off the 5-minute grid or after a timeframe's last period get nulls.
     """
-    periods = settle(resample(bars.where(F.col("symbol") == benchmarks.bench), ["1h", "4h"], label_by_end=True))
-    lookups = stamps.select("ts").distinct().selectExpr("ts", "explode(array('1h', '4h')) AS timeframe")
+    closes = _closes(bars, benchmarks.bench, ["1h", "4h"], label_by_end=True)
+    last_labels = summarise(closes.slabs.groupBy("timeframe"), last_label="max(array_max(ts))")
+    lookups = stamps.selectExpr("ts", "explode(array('1h', '4h')) AS timeframe")
     found = (
-        with_history(periods, macd(slope_periods=1), ["timeframe"], at=lookups)
-        .join(F.broadcast(summarise(periods.groupBy("timeframe"), last_label="max(ts)")), "timeframe", "left")
+        with_history(closes, macd(slope_periods=1), at=lookups)
+        .join(F.broadcast(last_labels), "timeframe", "left")
         .withColumn("usable", F.when(on_grid("ts") & F.expr("ts <= last_label"), F.col("timeframe")))
     )
-    wanted = [("line", "4h"), ("signal", "4h"), ("hist", "4h"), ("slope", "4h"), ("slope", "1h")]
-    columns = {f"bench_{part}_{frame}": f"max(IF(usable = '{frame}', macd_{part}, NULL))" for part, frame in wanted}
+    columns = {f"bench_{part}_{name}": f"max(IF(usable = '{name}', macd_{part}, NULL))" for part, name in MACD_CONTEXT}
     both_positive = "IF(bench_line_4h > 0 AND bench_hist_4h > 0, 1, 0)"
     return derive(summarise(found.groupBy("ts"), **columns), bench_both_pos_4h=both_positive)
 
@@ -75,8 +91,7 @@ def macd_regime(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Ben
 
     Without a period the regime counts as up.
     """
-    periods = settle(resample(bars.where(F.col("symbol") == benchmarks.bench), ["4h"]))
-    lookups = stamps.selectExpr("ts", "'4h' AS timeframe").distinct()
-    return with_history(periods, macd(slope_periods=1, warm_up=False), ["timeframe"], at=lookups).selectExpr(
-        "ts", "macd_hist AS hist", "macd_slope AS slope", "coalesce(macd_hist > 0, true) AS regime_up"
-    )
+    closes = _closes(bars, benchmarks.bench, ["4h"], label_by_end=False)
+    found = with_history(closes, macd(slope_periods=1, warm_up=False), at=stamps.selectExpr("ts", "'4h' AS timeframe"))
+    regime_up = "coalesce(macd_hist > 0, true)"
+    return found.selectExpr("ts", "macd_hist AS hist", "macd_slope AS slope", f"{regime_up} AS regime_up")

@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.expressions import derive
 from candlemill.functions.times import BARS_PER_DAY, BARS_PER_HOUR, DAY, MICROS
-from candlemill.market.indicators import hourly_atr, join_daily_channel, join_hourly
+from candlemill.market.timeframes import hourly_atr, join_hourly, with_daily_channel
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
-from candlemill.session import concurrently
+from candlemill.operators.series import Series
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
 
 
-def mark_breakouts(bars: DataFrame) -> DataFrame:
-    """Repeat each bar's time as ``bar_ts``, and as ``break_ts`` if its high reaches the daily channel."""
-    return join_daily_channel(bars, bars).selectExpr("*", "ts AS bar_ts", "IF(high >= upper_days, ts, NULL) AS break_ts")
+def mark_breakouts(bars: Series) -> Series:
+    """Add ``break_ts``: the bar's time if its high reaches the daily channel, else null."""
+    marks = "zip_with(high, ts, (price, time) -> IF(price >= upper_days, time, NULL))"
+    return bars.with_slabs(derive(with_daily_channel(bars), break_ts=marks).drop("upper_days"))
 
 
 def entry_quality() -> Indicators:
-    """Days since the last breakout, the last hour's range, the one-day return and three-day volatility.
-
-    Keep both columns of ``mark_breakouts``.
-    """
-    extremes = {"top": rolling.highest("high", BARS_PER_HOUR), "bottom": rolling.lowest("low", BARS_PER_HOUR)}
+    """Days since the last of ``mark_breakouts``, the last hour's range, one-day return and three-day volatility."""
+    stats = {
+        "bar_ts": "ts",
+        "break_ts": "break_ts",
+        "top": rolling.highest("high", BARS_PER_HOUR),
+        "bottom": rolling.lowest("low", BARS_PER_HOUR),
+    }
     outputs = {
+        "bar_ts": "bar_ts",
         "days_since_prev_break": f"(unix_micros(bar_ts) - unix_micros(break_ts)) / {DAY * MICROS}",
         "consolidation_range": "top - bottom",
     }
-    return Indicators(extremes, outputs, frozenset({"break_ts"})) | Indicators.plain(
+    return Indicators(stats, outputs, filled=frozenset({"break_ts"})) | Indicators.plain(
         prior_1d_ret=rolling.growth("close", BARS_PER_DAY),
         rv_3d=rolling.deviation(rolling.log_growth("close"), 3 * BARS_PER_DAY),
     )
 
 
-def entry_quality_at(stamps: DataFrame, bars: DataFrame) -> DataFrame:
-    """The four entry-quality features of the symbol's latest bar at or before each distinct stamp."""
-
-    def from_bars() -> DataFrame:
-        return with_history(mark_breakouts(bars), entry_quality(), keep=["break_ts", "bar_ts"], at=stamps)
-
-    found, hourly = concurrently(bars.sparkSession, [from_bars, lambda: hourly_atr(bars)])
+def entry_quality_features(bars: Series, at: DataFrame | None = None) -> DataFrame:
+    """The four entry-quality features of every bar, or of the latest bar for each ``symbol`` and ``ts`` of ``at``."""
     return (
-        join_hourly(found, hourly, "bar_ts")
+        join_hourly(with_history(mark_breakouts(bars), entry_quality(), at), hourly_atr(bars), "bar_ts")
         .withColumn("consolidation_range_atr", F.try_divide("consolidation_range", "atr_1h"))
         .select("symbol", "ts", *ENTRY_QUALITY_FEATURES)
     )

@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from candlemill.functions.expressions import derive, summarise
-from candlemill.functions.times import BARS_PER_DAY, HOUR, floor_time
+from candlemill.functions.times import BARS_PER_DAY
 from candlemill.operators import rolling
-from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import daily_bars, resample
+from candlemill.operators.history import Indicators
 from candlemill.operators.rolling import Source, Stat
-from candlemill.session import hinted_by_size, settle
 
 WILDER_LENGTH = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
-CHANNEL_DAYS = 20
 VOLUME_SPAN = 30 * BARS_PER_DAY
 VOLATILITY_PERIODS = 20
 
-PERIOD_KEYS = ("symbol", "timeframe")
-
 
 def true_range_values(high: np.ndarray, low: np.ndarray, previous_close: np.ndarray) -> np.ndarray:
     """The bar's range, widened to include the previous close where there is one."""
@@ -51,7 +41,7 @@ def averages_and_range(fast: int = 9, slow: int = 21, atr_length: int = WILDER_L
 
 
 def rsi(length: int = WILDER_LENGTH) -> Indicators:
-    """Relative strength index; null until the close has fallen once. See ``backfill_rsi``."""
+    """Relative strength index; null until the close has fallen once. See ``timeframes.backfill_rsi``."""
     move = rolling.change("close")
     stats = {
         "mean_rise": rolling.smooth(rolling.combine(lambda x: np.maximum(x, 0), move), 1 / length),
@@ -111,13 +101,13 @@ def stretch_and_congestion() -> Indicators:
 
 
 def volume_multiple(span: int = VOLUME_SPAN) -> Indicators:
-    """The exact median volume, given a tenth of the span, and the volume over it. Keep ``volume``."""
+    """The exact median volume, given a tenth of the span, and the volume over it."""
     median = Indicators.plain(median_volume=rolling.median("volume", span, span // 10))
-    return median | Indicators.derived(vol_mult="try_divide(volume, median_volume)")
+    return median | Indicators({"volume": "volume"}, {"vol_mult": "try_divide(volume, median_volume)"})
 
 
 def volume_spikes(span: int = VOLUME_SPAN, multiple: float = 2.0, q: float = 0.95) -> Indicators:
-    """``volume_multiple`` and two spike flags, which need a quarter of the span. Keep ``volume``."""
+    """``volume_multiple`` and two spike flags, which need a quarter of the span."""
     threshold = f"q{round(100 * q)}_volume"
     upper = Indicators.plain(**{threshold: rolling.quantile("volume", q, span, span // 4)})
     flags = Indicators.derived(
@@ -129,65 +119,6 @@ def volume_spikes(span: int = VOLUME_SPAN, multiple: float = 2.0, q: float = 0.9
 
 def sketched_volume_multiple(span: int = VOLUME_SPAN) -> Indicators:
     """``volume_multiple`` within 1.5 percent in value and one percent in rank, with the rows it rests on."""
-    history = Indicators.derived(n_history=f"int(least(row_no, {span}))")
+    history = Indicators.derived(volume="volume", n_history=f"int(least(row_no, {span}))")
     sketch = Indicators.plain(median_volume=rolling.sketched_median("volume", span, span // 10))
     return history | volume_multiple(span) | sketch
-
-
-def on_timeframes(bars: DataFrame, timeframes: Sequence[str], indicators: Indicators) -> DataFrame:
-    """Indicators per symbol, timeframe and non-empty period."""
-    return with_history(settle(resample(bars, timeframes)), indicators, PERIOD_KEYS)
-
-
-def backfill_rsi(periods: DataFrame) -> DataFrame:
-    """Give the periods before a series' first ``rsi`` that value."""
-    periods = settle(periods)
-    known = periods.where(F.col("rsi").isNotNull())
-    first = known.groupBy(*PERIOD_KEYS).agg(F.min_by("rsi", "ts").alias("rsi"))
-    warming_up = periods.where(F.col("rsi").isNull()).drop("rsi").join(first, list(PERIOD_KEYS), "left")
-    return known.unionByName(warming_up)
-
-
-def hourly_atr(bars: DataFrame) -> DataFrame:
-    """``symbol``, ``hour`` and ``atr_1h``, the average true range through the end of that hour."""
-    periods = on_timeframes(bars, ["1h"], Indicators.plain(atr_1h=atr()))
-    return periods.select("symbol", F.col("ts").alias("hour"), "atr_1h")
-
-
-def join_hourly(rows: DataFrame, hourly: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add the columns of the symbol's ``hour`` that holds each row. They cover the whole hour, later bars too."""
-    return rows.withColumn("hour", floor_time(ts, HOUR)).join(hourly, ["symbol", "hour"], "left").drop("hour")
-
-
-def daily_channel(days: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
-    """Add ``upper_days`` to daily bars: the greatest high of the previous days with bars, null with too few."""
-    previous = Window.partitionBy("symbol").orderBy("bar_day").rowsBetween(-length, -1)
-    return days.withColumn("upper_days", F.when(F.count("high").over(previous) == length, F.max("high").over(previous)))
-
-
-def join_daily_channel(rows: DataFrame, bars: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
-    """Add the ``upper_days`` of its symbol and day to each row that sits on one of the bars."""
-    channel = hinted_by_size(daily_channel(daily_bars(bars), length).select("symbol", "bar_day", "upper_days"))
-    return rows.withColumn("bar_day", F.to_date("ts")).join(channel, ["symbol", "bar_day"]).drop("bar_day")
-
-
-def price_channels(bars: DataFrame, length: int = CHANNEL_DAYS) -> DataFrame:
-    """Each bar's upper channel by bar count and by completed days, and whether it closed above them."""
-    by_count = Indicators.plain(upper_bars=rolling.lag(rolling.highest("high", length * BARS_PER_DAY)))
-    above = [f"coalesce(close > upper_{kind}, false) AS above_{kind}" for kind in ("bars", "days")]
-    channelled = join_daily_channel(with_history(bars, by_count, keep=["close"]), bars, length)
-    return channelled.selectExpr("symbol", "ts", "upper_bars", "upper_days", *above)
-
-
-def volatility_features(bars: DataFrame) -> DataFrame:
-    """Per bar: realised volatility of its hour and 4-hour period, distance from the one-day mean, congestion."""
-    periods = on_timeframes(bars, ["1h", "4h"], realised_volatility() | Indicators.plain(atr=atr()))
-    hours_covered = "explode(IF(timeframe = '1h', array(ts), sequence(ts, ts + INTERVAL 3 HOURS, INTERVAL 1 HOUR)))"
-    hours = summarise(
-        derive(periods, hour=hours_covered).groupBy("symbol", "hour"),
-        atr_1h="max(IF(timeframe = '1h', atr, NULL))",
-        **{f"asset_vol_{name}": f"max(IF(timeframe = '{name}', asset_vol, NULL))" for name in ("1h", "4h")},
-    )
-    return join_hourly(with_history(bars, stretch_and_congestion()), hinted_by_size(hours)).selectExpr(
-        "symbol", "ts", "asset_vol_1h", "asset_vol_4h", "try_divide(gap, atr_1h) AS gap_from_1d_ma", "congestion"
-    )

@@ -9,10 +9,12 @@ from candlemill.functions.expressions import summarise
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
 from candlemill.market.sentiment import sentiment_index
+from candlemill.market.timeframes import backfill_rsi
 from candlemill.operators.dedupe import require_unique
-from candlemill.operators.history import with_history
-from candlemill.operators.resample import resample
-from candlemill.session import concurrently, settle
+from candlemill.operators.history import Indicators, with_history
+from candlemill.operators.resample import periods_of
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed, concurrently
 
 MACD_PARTS = ("macd_line", "macd_signal", "macd_hist", "macd_slope")
 PERIOD_FEATURES = {
@@ -23,49 +25,51 @@ PERIOD_FEATURES = {
 POSITIONING_FEATURES = positioning.open_interest() | positioning.funding_and_crowding()
 
 
-def _bar_features(stamps: DataFrame, bars: DataFrame) -> DataFrame:
+def _bar_features(stamps: DataFrame, bars: Series) -> DataFrame:
     wanted = indicators.volume_multiple() | indicators.stretch_and_congestion() | POSITIONING_FEATURES
-    keep = ["bar_ts", "close", "volume", "funding_rate"]
-    return with_history(bars.withColumn("bar_ts", F.col("ts")), wanted, keep=keep, at=stamps).where("bar_ts = ts")
+    return with_history(bars, wanted | Indicators.plain(bar_ts="ts", close="close"), at=stamps).where("bar_ts = ts")
 
 
-def _period_features(stamps: DataFrame, bars: DataFrame) -> DataFrame:
+def _period_features(stamps: DataFrame, bars: Series) -> DataFrame:
     wanted = indicators.oscillators() | indicators.macd() | indicators.realised_volatility()
-    periods = settle(resample(bars, list(PERIOD_FEATURES)).drop("open", "volume", "n_bars"))
     lookups = stamps.withColumn("timeframe", F.explode(F.lit(list(PERIOD_FEATURES))))
-    found = with_history(periods, wanted, indicators.PERIOD_KEYS, at=lookups, only=indicators.first_rsi(wanted))
+    found = with_history(periods_of(bars, list(PERIOD_FEATURES)), wanted, at=lookups, only=indicators.first_rsi(wanted))
     columns = {
         f"{name}_{timeframe}": f"max(IF(timeframe = '{timeframe}', {name}, NULL))"
         for timeframe, names in PERIOD_FEATURES.items()
         for name in names
     }
-    return summarise(indicators.backfill_rsi(found).groupBy("symbol", "ts"), **columns)
+    return summarise(backfill_rsi(found).groupBy("symbol", "ts"), **columns)
 
 
-def with_features(signals: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
+def _benchmark_features(stamps: DataFrame, bars: Series, benchmarks: Benchmarks) -> DataFrame:
+    own_bars = benchmarks.bars_of(bars)
+    return market_context(stamps, own_bars, benchmarks).join(macd_context(stamps, own_bars.unpack(), benchmarks), "ts")
+
+
+def with_features(
+    signals: DataFrame, bars: Series, benchmarks: Benchmarks = Benchmarks(), sentiment: DataFrame | None = None
+) -> DataFrame:
     """Add ``has_bar`` and the features of the bar at each signal's ``symbol`` and ``ts``; all null without one.
 
-    ``bars`` are staged clean bars with open interest and funding. Signals also need ``break_level``. Features
-    are computed once per distinct bar, in five independent parts that run side by side.
+    Signals need ``break_level``, and bars open interest and funding. Features are computed once per distinct bar, in
+    four independent parts that run side by side. A stored ``sentiment`` panel saves the last of them.
     """
-    stamps = settle(signals.select("symbol", "ts").distinct())
-    per_bar, per_period, *market_wide = concurrently(
+    stamps = signals.select("symbol", "ts")
+    per_bar, per_period, context, mood = concurrently(
         signals.sparkSession,
         [
-            lambda: settle(_bar_features(stamps, bars)),
-            lambda: settle(_period_features(stamps, bars)),
-            lambda: settle(sentiment_index(bars, at=stamps.select("ts").distinct())),
-            lambda: settle(market_context(stamps, bars, benchmarks)),
-            lambda: settle(macd_context(stamps, bars, benchmarks)),
+            lambda: checkpointed(_bar_features(stamps, bars)),
+            lambda: checkpointed(_period_features(stamps, bars)),
+            lambda: checkpointed(_benchmark_features(stamps, bars, benchmarks)),
+            lambda: checkpointed(sentiment_index(bars, at=stamps)) if sentiment is None else sentiment,
         ],
     )
-    features = per_bar.join(per_period, ["symbol", "ts"])
-    for part in market_wide:
-        features = features.join(part, "ts", "left")
-    features = settle(features)
-    require_unique(features, ["symbol", "ts"], "the feature panel")
+    key = ["symbol", "ts"]
+    features = checkpointed(per_bar.join(per_period, key).join(context, "ts", "left").join(mood, "ts", "left"))
+    require_unique(features, key, "the feature panel")
 
-    return signals.join(features, ["symbol", "ts"], "left").selectExpr(
+    return signals.join(features, key, "left").selectExpr(
         *signals.columns,
         "close IS NOT NULL AS has_bar",
         *("atr_1h", "rsi_15m", "rsi_1h", "rsi_4h", "adx_1h"),
@@ -77,5 +81,5 @@ def with_features(signals: DataFrame, bars: DataFrame, benchmarks: Benchmarks =
         *("asset_vol_1h", "asset_vol_4h"),
         "try_divide(gap, atr_1h) AS gap_from_1d_ma",
         "congestion",
-        *(name for part in market_wide for name in part.columns if name != "ts"),
+        *(name for part in (mood, context) for name in part.columns if name != "ts"),
     )

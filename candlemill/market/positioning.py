@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, bucket, ceil_time, floor_time, plus_seconds
+from candlemill.functions.times import BARS_PER_DAY, BARS_PER_HOUR, BARS_PER_WEEK
 from candlemill.operators import rolling
-from candlemill.operators.asof import latest_at
-from candlemill.operators.dedupe import keep_last
 from candlemill.operators.history import Indicators
-from candlemill.session import settle
 
-BARS_PER_WEEK = 7 * BARS_PER_DAY
 FUNDING_SUM_SPAN = 3 * BARS_PER_DAY
 CHANGE_SPANS = {"1h": BARS_PER_HOUR, "4h": 4 * BARS_PER_HOUR, "1d": BARS_PER_DAY}
 
 OPEN_INTEREST_Z = rolling.z_score("open_interest", BARS_PER_WEEK, BARS_PER_DAY)
 FUNDING_Z = rolling.z_score("funding_rate", BARS_PER_WEEK, BARS_PER_DAY)
-FUNDING_CARRIED = frozenset({"funding_rate"})
+# Some symbols report a rate only on settlement bars, so each bar takes the latest one known.
+CARRIED_FUNDING = replace(Indicators.plain(funding_rate="funding_rate"), filled=frozenset({"funding_rate"}))
 
 
 def leverage() -> Indicators:
@@ -46,10 +43,7 @@ def open_interest() -> Indicators:
 
 
 def funding_and_crowding(crowded_z: float = 1.0) -> Indicators:
-    """Statistics of the carried funding rate, and which side is crowded while open interest is high.
-
-    Keep ``funding_rate``.
-    """
+    """Statistics of the carried funding rate, and which side is crowded while open interest is high."""
     stats = {
         "oi_z_7d": OPEN_INTEREST_Z,
         "funding_z_7d": FUNDING_Z,
@@ -58,7 +52,6 @@ def funding_and_crowding(crowded_z: float = 1.0) -> Indicators:
     crowded_long = f"IF(oi_z_7d >= {crowded_z}D AND funding_z_7d >= {crowded_z}D, 1, 0)"
     crowded_short = f"IF(oi_z_7d >= {crowded_z}D AND funding_z_7d <= {-crowded_z}D, 1, 0)"
     outputs = {
-        "funding_rate": "funding_rate",
         "funding_abs": "abs(funding_rate)",
         "funding_z_7d": "funding_z_7d",
         "funding_rollsum_3d": "funding_rollsum_3d",
@@ -67,54 +60,4 @@ def funding_and_crowding(crowded_z: float = 1.0) -> Indicators:
         "crowded_long": crowded_long,
         "crowded_short": crowded_short,
     }
-    return Indicators(stats, outputs, FUNDING_CARRIED)
-
-
-def rate_changes(settlements: DataFrame) -> DataFrame:
-    """``symbol`` (upper-cased), ``ts`` and ``rate``: the 5-minute steps from which a settled rate applies."""
-    known = settlements.where(F.col("funding_rate").isNotNull()).select(
-        F.upper("symbol").alias("symbol"),
-        ceil_time("funding_ts", BAR).alias("ts"),
-        F.col("funding_rate").alias("rate"),
-        F.struct("funding_ts", "settlement_id").alias("recency"),
-    )
-    return keep_last(known, ["symbol", "ts"], "recency").drop("recency")
-
-
-def settled_funding_at(stamps: DataFrame, changes: DataFrame) -> DataFrame:
-    """Funding rate, 7-day z-score and 3-day sum at distinct grid stamps, as if every step carried the last rate.
-
-    The grid is never built. A stamp meets the rate changes of its week and the rate in force when that week
-    began, each weighted by the number of steps it lasted.
-    """
-    week = BARS_PER_WEEK * BAR
-    windows = settle(stamps.select("symbol", F.col("ts").alias("end"), plus_seconds("ts", BAR - week).alias("start")))
-    openings = windows.select("symbol", "end", F.col("start").alias("ts"))
-    opening_rates = openings.join(latest_at(openings, changes, ["symbol"]).dropna(), ["symbol", "ts"])
-    later_rates = (
-        windows.withColumn("week", F.explode(F.sequence(bucket("start", week), bucket("end", week))))
-        .join(changes.withColumn("week", bucket("ts", week)), ["symbol", "week"])
-        .where((F.col("ts") > F.col("start")) & (F.col("ts") <= F.col("end")))
-    )
-    in_window = Window.partitionBy("symbol", "end").orderBy("ts")
-    whole_window = in_window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    age = bucket("end", BAR) - bucket("ts", BAR) + 1
-    next_age = F.lead(age, 1, 0).over(in_window)
-    stretches = opening_rates.unionByName(later_rates.drop("week", "start")).select(
-        "symbol",
-        "end",
-        "rate",
-        F.last("rate").over(whole_window).alias("current"),
-        (age - next_age).alias("steps"),
-        (F.least(age, F.lit(FUNDING_SUM_SPAN)) - F.least(next_age, F.lit(FUNDING_SUM_SPAN))).alias("recent_steps"),
-    )
-    # Offsets from the current rate make a constant week come out as exactly zero.
-    offset, n_steps = F.col("rate") - F.col("current"), F.sum("steps")
-    mean_offset = F.sum(F.col("steps") * offset) / n_steps
-    variance = F.greatest(F.sum(F.col("steps") * offset * offset) / n_steps - mean_offset * mean_offset, F.lit(0))
-    enough = n_steps >= BARS_PER_DAY
-    return stretches.groupBy("symbol", floor_time("end", BAR).alias("ts")).agg(
-        F.max("current").alias("funding_rate"),
-        F.when(enough, (0 - mean_offset) / (F.sqrt(variance) + 1e-12)).alias("funding_z_7d"),
-        F.when(enough, F.sum(F.col("recent_steps") * F.col("rate"))).alias("funding_rollsum_3d"),
-    )
+    return CARRIED_FUNDING | Indicators(stats, outputs)

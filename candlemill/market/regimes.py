@@ -6,23 +6,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.times import TIMEFRAMES, floor_time
 from candlemill.market.indicators import atr
 from candlemill.operators import rolling
-from candlemill.operators.history import Indicators, with_daily_history, with_history
-from candlemill.operators.resample import resample
+from candlemill.operators.history import Indicators, with_daily_history
+from candlemill.operators.resample import roll_up
 from candlemill.operators.switching import fit_switching
-from candlemill.session import settle
 
 DAILY_ATR_LENGTH = 20
 FAST_DAYS, SLOW_DAYS = 20, 50
 # Longer than the range of a timestamp, so a span of this many days is all history.
 ALL_DAYS = 10_000 * 366
+STATE_PARAMETERS = ("mean", "sd", "stay")
 REGIME_CODES = {"BEAR_HIGH_VOL": 0, "BEAR_LOW_VOL": 1, "BULL_HIGH_VOL": 2, "BULL_LOW_VOL": 3}
 
 
 def volatility_and_trend(median_days: int = ALL_DAYS, need: int = 50, delay: int = 1) -> Indicators:
-    """``vol_level``, the daily range against its median so far, and ``trend_slope``, the change in the gap between
-    a fast and a slow mean. With the default ``delay`` a row holds the previous day's values: no look-ahead."""
+    """``vol_level``, the daily range against its median, and ``trend_slope``, the change in the gap of two means.
+
+    With the default ``delay`` a row holds the previous day's values, so there is no look-ahead.
+    """
     relative_range = rolling.combine(np.divide, atr(DAILY_ATR_LENGTH), "close")
     gap = rolling.combine(np.subtract, rolling.mean("close", FAST_DAYS), rolling.mean("close", SLOW_DAYS))
     stats = {
@@ -31,7 +34,12 @@ def volatility_and_trend(median_days: int = ALL_DAYS, need: int = 50, delay: int
         "gap_change": rolling.change(gap),
     }
     outputs = {"vol_level": "try_divide(relative_range, usual_range + 1e-12)", "trend_slope": "gap_change"}
-    return Indicators({name: rolling.lag(stat, delay) for name, stat in stats.items()}, outputs)
+    return Indicators(stats, outputs).delayed(delay)
+
+
+def per_day(days: DataFrame, wanted: Indicators) -> DataFrame:
+    """Indicators per ``symbol`` and ``bar_day``."""
+    return with_daily_history(days, Indicators.derived(bar_day="to_date(ts)") | wanted).drop("ts")
 
 
 def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) -> DataFrame:
@@ -39,14 +47,14 @@ def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) ->
 
     Days before the first such move take its direction. Also returns ``close``, ``tma`` and ``atr``.
     """
-    channel = Indicators.plain(tma=rolling.mean(rolling.mean("close", length), length), atr=atr(DAILY_ATR_LENGTH))
+    triangular_mean = rolling.mean(rolling.mean("close", length), length)
+    channel = Indicators.plain(close="close", tma=triangular_mean, atr=atr(DAILY_ATR_LENGTH))
     close, centre, width = F.col("close"), F.col("tma"), width_atr * F.col("atr")
     decision = F.when(close > centre + width, "BULL").when(close < centre - width, "BEAR")
     history = Window.partitionBy("symbol").orderBy("bar_day")
     latest = F.last(decision, True).over(history.rowsBetween(Window.unboundedPreceding, 0))
     first = F.first(decision, True).over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    measured = with_daily_history(days, channel, keep=["bar_day", "close"]).drop("ts")
-    return measured.withColumn("trend_regime", F.coalesce(latest, first))
+    return per_day(days, channel).withColumn("trend_regime", F.coalesce(latest, first))
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
@@ -61,22 +69,18 @@ def direction_regime(bars: DataFrame, timeframe: str = "4h", alpha: float = 0.2)
     """
     previous_close = F.lag("close").over(Window.partitionBy("symbol").orderBy("ts"))
     ret = F.log(F.try_divide("close", previous_close)).alias("ret")
-    fitted = fit_switching(resample(bars, [timeframe]).select("symbol", "ts", ret).dropna(), "ts")
-
-    p, first_is_up = F.col("filtered_0"), F.col("first_is_up")
-    parameters = {
-        f"{name}_{state}": F.when(first_is_up, F.col(f"{name}_{index}")).otherwise(F.col(f"{name}_{1 - index}"))
-        for index, state in enumerate(("up", "down"))
-        for name in ("mean", "sd", "stay")
-    }
-    named = fitted.withColumn(
-        "first_is_up", _weighted_mean(F.col("ret"), p) >= _weighted_mean(F.col("ret"), 1 - p)
-    ).withColumns({"p_filtered": F.when(first_is_up, p).otherwise(1 - p), **parameters})
-
-    keep = ["ret", "p_filtered", *parameters]
-    smoothed = Indicators.plain(prob_up=rolling.smooth("p_filtered", alpha))
-    return with_history(settle(named.select("symbol", "ts", *keep)), smoothed, keep=keep).select(
-        "symbol", "ts", *keep[:2], "prob_up", (F.col("prob_up") > 0.5).cast("int").alias("state_up"), *parameters
+    periods = roll_up(bars, floor_time("ts", TIMEFRAMES[timeframe]))
+    fitted = fit_switching(periods.select("symbol", "ts", ret).dropna(), "ts", alpha)
+
+    first, second = (_weighted_mean(F.col("ret"), p) for p in (F.col("filtered_0"), 1 - F.col("filtered_0")))
+    prob_up = "IF(first_is_up, averaged_0, 1 - averaged_0)"
+    return fitted.withColumn("first_is_up", first >= second).selectExpr(
+        *("symbol", "ts", "ret"),
+        "IF(first_is_up, filtered_0, 1 - filtered_0) AS p_filtered",
+        f"{prob_up} AS prob_up",
+        f"int({prob_up} > 0.5) AS state_up",
+        *(f"IF(first_is_up, {name}_0, {name}_1) AS {name}_up" for name in STATE_PARAMETERS),
+        *(f"IF(first_is_up, {name}_1, {name}_0) AS {name}_down" for name in STATE_PARAMETERS),
     )
 
 

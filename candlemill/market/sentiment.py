@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, bucket, on_grid, steps_of_day
-from candlemill.market.positioning import BARS_PER_WEEK
+from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, BARS_PER_WEEK, MICROS, WEEK, on_grid
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
-from candlemill.session import settle
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed
 
+SENTIMENT_INPUTS = ("close", "volume", "open_interest", "funding_rate")
 HORIZONS = {"1h": BARS_PER_HOUR, "1d": BARS_PER_DAY}
 FLOWS = ("rets_1h", "rets_1d", "oi_chg_1h", "oi_chg_1d")
 RISK_ON_WEIGHTS = {"sent_rets_1d_z": 0.5, "sent_rets_1h_z": 0.25, "sent_oi_chg_1d_z": 0.15, "sent_funding_z_1d": 0.1}
@@ -19,12 +20,14 @@ RISK_ON_WEIGHTS = {"sent_rets_1d_z": 0.5, "sent_rets_1h_z": 0.25, "sent_oi_chg_1
 def _symbol_flows(name: str, steps: int) -> Indicators:
     """Return and open-interest flow over exactly so many grid steps; null if a needed step has no bar."""
     stats = {
-        f"close_{name}_ago": rolling.lag_in_time("close", "step", steps),
-        f"interest_{name}_ago": rolling.lag_in_time("open_interest", "step", steps),
+        "close": "close",
+        "open_interest": "open_interest",
+        f"close_{name}_ago": rolling.lag_in_time("close", steps, BAR * MICROS),
+        f"interest_{name}_ago": rolling.lag_in_time("open_interest", steps, BAR * MICROS),
         f"volume_{name}": rolling.total("volume", steps),
-        f"steps_covered_{name}": rolling.change("step", steps - 1),
+        f"time_covered_{name}": rolling.change("ts", steps - 1),
     }
-    volume = f"IF(steps_covered_{name} = {steps - 1}, volume_{name}, NULL)"
+    volume = f"IF(time_covered_{name} = {(steps - 1) * BAR * MICROS}, volume_{name}, NULL)"
     outputs = {
         f"rets_{name}": f"try_divide(close, close_{name}_ago) - 1",
         f"oi_chg_{name}": f"try_divide(open_interest - interest_{name}_ago, {volume} + 1e-9)",
@@ -32,23 +35,27 @@ def _symbol_flows(name: str, steps: int) -> Indicators:
     return Indicators(stats, outputs)
 
 
-def market_averages(bars: DataFrame) -> DataFrame:
+def market_averages(bars: Series) -> DataFrame:
     """Per grid stamp with bars: ``FLOWS`` and ``funding_rate``, averaged over the symbols that have them."""
+    gridded = bars.only_rows(lambda bar: on_grid(bar["ts"]), SENTIMENT_INPUTS)
     hour, day = (_symbol_flows(name, steps) for name, steps in HORIZONS.items())
-    gridded = bars.where(on_grid("ts")).withColumn("step", bucket("ts", BAR))
-    flows = with_history(gridded, hour | day, keep=["close", "open_interest", "funding_rate"])
+    flows = with_history(gridded, hour | day | Indicators.plain(funding_rate="funding_rate"))
     return flows.groupBy("ts").agg(*(F.avg(name).alias(name) for name in (*FLOWS, "funding_rate")))
 
 
-def sentiment_index(bars: DataFrame, at: DataFrame | None = None) -> DataFrame:
-    """One row per 5-minute step of every day from the first bar's to the last's, or per ``ts`` of ``at``.
+def _on_complete_grid(averages: DataFrame) -> DataFrame:
+    """Add empty rows, so that every day from the first to the last has all its steps."""
+    days = averages.agg(F.expr("sequence(min(to_date(ts)), max(to_date(ts))) AS days"))
+    midnights = days.selectExpr("explode(CAST(days AS array<timestamp>)) AS midnight")
+    steps = "sequence(midnight, midnight + INTERVAL '23:55' HOUR TO MINUTE, INTERVAL 5 MINUTES)"
+    return midnights.selectExpr(f"explode({steps}) AS ts").join(averages, "ts", "left")
+
+
+def sentiment_index(bars: Series, at: DataFrame | None = None) -> DataFrame:
+    """One row per 5-minute step of every day from the first bar's to the last's, or per distinct ``ts`` of ``at``.
 
     The market averages become z-scores over a week, and a blend of them a risk appetite in -1..1.
     """
-    averages = settle(market_averages(bars))
-    days = averages.agg(F.sequence(F.min(F.to_date("ts")), F.max(F.to_date("ts"))).alias("days"))
-    grid = days.select(F.explode("days").alias("day")).select(F.explode(steps_of_day("day")).alias("ts"))
-
     funding_mean = rolling.mean("funding_rate", BARS_PER_DAY, BARS_PER_DAY // 2)
     scores = Indicators.plain(
         **{f"sent_{name}_z": rolling.z_score(name, BARS_PER_WEEK, BARS_PER_DAY) for name in FLOWS},
@@ -57,4 +64,5 @@ def sentiment_index(bars: DataFrame, at: DataFrame | None = None) -> DataFrame:
     )
     blend = " + ".join(f"{weight}D * coalesce({name}, 0)" for name, weight in RISK_ON_WEIGHTS.items())
     wanted = scores | Indicators.derived(sent_beta_risk_on=f"tanh({blend})")
-    return with_history(settle(grid.join(averages, "ts", "left")), wanted, keys=[], at=at)
+    market = Series.pack(_on_complete_grid(checkpointed(market_averages(bars))), [], WEEK)
+    return with_history(market, wanted, at)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite
-from candlemill.operators.asof import join_latest
 
 STRENGTH_DAYS = 7
 
@@ -32,16 +31,22 @@ def relative_strength(days: DataFrame, length: int = STRENGTH_DAYS) -> DataFrame
     return returns.select("symbol", "bar_day", "ret_7d", percentile.alias("rs_pct"), "usd_vol_med_24h")
 
 
-def liquid_symbols(strength: DataFrame, min_usd_volume: float) -> DataFrame:
-    """The symbols whose median daily money volume ever reached the minimum."""
-    return strength.where(F.col("usd_vol_med_24h") >= min_usd_volume).select("symbol").distinct()
-
-
-def join_strength(rows: DataFrame, strength: DataFrame, lag_days: int = 0) -> DataFrame:
+def join_strength(rows: DataFrame, strength: DataFrame, days: DataFrame, lag_days: int = 0) -> DataFrame:
     """Add ``rs_pct`` and ``usd_vol_med_24h`` from the symbol's latest strength row on or before the row's day.
 
-    A day's own row rests on that day's close; ``lag_days=1`` uses only what was known at the time.
+    ``days`` has each ``symbol`` and ``bar_day`` of the rows once. ``peak_usd_volume`` is the symbol's greatest money
+    volume ever. A day's own row rests on that day's close; ``lag_days=1`` uses only what was known at the time.
     """
-    effective = F.date_add("bar_day", lag_days).cast("timestamp").alias("_day")
-    series = strength.select("symbol", effective, "rs_pct", "usd_vol_med_24h")
-    return join_latest(rows.withColumn("_day", F.date_trunc("day", "ts")), series, ["symbol"], "_day").drop("_day")
+    ranked = strength.selectExpr("symbol", f"bar_day + {lag_days} AS bar_day", "struct(rs_pct, usd_vol_med_24h) AS own")
+    is_asked = F.col("own").isNull()
+    history = Window.partitionBy("symbol").orderBy("bar_day", is_asked)
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = (
+        ranked.unionByName(days.select("symbol", "bar_day"), allowMissingColumns=True)
+        .withColumn("latest", F.last("own", ignorenulls=True).over(so_far))
+        .withColumn("peak_usd_volume", F.max("own.usd_vol_med_24h").over(ever))
+        .where(is_asked)
+        .select("symbol", "bar_day", "latest.*", "peak_usd_volume")
+    )
+    return rows.withColumn("bar_day", F.to_date("ts")).join(known, ["symbol", "bar_day"]).drop("bar_day")

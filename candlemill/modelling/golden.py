@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.text import plain_symbol
-from candlemill.session import settle
+from candlemill.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,8 @@ def golden_sample(trades: DataFrame, plan: SamplePlan = SamplePlan()) -> DataFra
         F.xxhash64("trade_id", F.lit(plan.seed)).alias("lot"),
     )
     drawn = entered.select("symbol").distinct().orderBy(F.xxhash64("symbol", F.lit(plan.seed)), "symbol")
-    pool = settle(entered.where(F.col("symbol").isin([row.symbol for row in drawn.take(plan.n_symbols)])))
-    boundary = settle(_boundary_picks(pool, round(plan.n_trades * plan.boundary_share)))
+    pool = checkpointed(entered.where(F.col("symbol").isin([row.symbol for row in drawn.take(plan.n_symbols)])))
+    boundary = checkpointed(_boundary_picks(pool, round(plan.n_trades * plan.boundary_share)))
     rest = pool.join(F.broadcast(boundary), "trade_id", "left_anti")
     spread = _spread_picks(rest, plan.n_trades - boundary.count())
     return boundary.withColumn("picked_as", F.lit("boundary")).unionByName(spread.withColumn("picked_as", F.lit("spread"))).drop("lot")

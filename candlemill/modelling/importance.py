@@ -1,148 +1,153 @@
-"""How much each feature matters to the signal filter, measured on the rows that each split's model never saw."""
+"""How much each feature matters to boosted trees, measured on the rows that each split's model never saw.
+
+A split's test rows are dealt at random into hands of bounded size, and a task explains one hand. Shuffling a feature
+within every hand is then a random shuffle of it among all the test rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import or_zero
+from candlemill.functions.expressions import summarise
 from candlemill.modelling.classifiers import Classifier
-from candlemill.modelling.metrics import ranking_quality
-from candlemill.modelling.splits import Split, memberships
+from candlemill.modelling.experiment import Fit
 from candlemill.modelling.trees import Leaf, leaves_of, log_odds, shapley_values
-from candlemill.operators.ordered import in_order
-from candlemill.session import concurrently, settle
+from candlemill.session import tuning
 
 UNSHUFFLED = -1
 
 
-class Explained(NamedTuple):
+class Trees(NamedTuple):
     """One split's model in a form that tasks can use."""
 
     leaves: list[Leaf]
     slot_features: list[str]
 
+    @classmethod
+    def of(cls, classifier: Classifier) -> Trees:
+        """Export a boosted classifier."""
+        return cls(leaves_of(classifier.model), classifier.encoding.slot_features)
+
     def slots_of(self, feature: str) -> list[int]:
         """Where a feature sits in the vector."""
         return [slot for slot, name in enumerate(self.slot_features) if name == feature]
 
-    def uses(self, feature: str) -> bool:
-        """Whether any tree splits on the feature."""
-        return any(self.slot_features[slot] == feature for leaf in self.leaves for slot in leaf.bounds)
 
-
-class HeldOut(NamedTuple):
-    """Every split's test rows (``split_no``, ``trade_id``, ``label``, encoded ``slots``) and its model."""
+@dataclass(frozen=True)
+class HeldOut:
+    """Every split's test rows (``split_no``, ``hand``, ``trade_id``, ``label``, ``slots``) and its model."""
 
     rows: DataFrame
-    models: dict[int, Explained]
+    models: Mapping[int, Trees]
+    seed: int
 
     @classmethod
-    def of(cls, rows: DataFrame, splits: Sequence[Split], classifiers: Mapping[int, Classifier]) -> HeldOut:
-        """Encode the test rows. Splits nearly always share one encoding, which is then stated once."""
-        users: dict[str, list[int]] = {}
-        for split in splits:
-            users.setdefault(repr(classifiers[split.number].encoding), []).append(split.number)
-        choices = [F.when(F.col("split_no").isin(group), classifiers[group[0]].encoding.array()) for group in users.values()]
-        slots = F.coalesce(*choices, F.array().cast("array<double>"))
-        tested = rows.withColumn("split_no", memberships(splits, "test"))
-        exports = concurrently(rows.sparkSession, [partial(leaves_of, classifiers[split.number].model) for split in splits])
-        models = {
-            split.number: Explained(leaves, classifiers[split.number].encoding.slot_features)
-            for split, leaves in zip(splits, exports, strict=True)
-        }
-        return cls(tested.select("split_no", "trade_id", "label", slots.alias("slots")), models)
-
-
-def _matrix(slots: pd.Series) -> np.ndarray:
-    return np.concatenate(slots.to_numpy()).reshape(len(slots), -1).T.copy()
-
-
-def _with_donors(rows: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
-    """Pair each row, per ``shuffle``, with the test row of its split whose values it borrows.
-
-    A split's rows are put in a seeded random order once; a shuffle rotates that order by a seeded offset.
-    """
-    order = [F.xxhash64("split_no", "trade_id", F.lit(seed)), "trade_id"]
-    placed = settle(in_order(rows, ["split_no"], order).accumulate(sums={"place": F.lit(1)}, totals={"n": F.lit(1)}).rows)
-    offset = F.pmod(F.xxhash64("split_no", "shuffle", F.lit(seed)), "n")
-    donors = placed.select("split_no", "place", F.col("slots").alias("donor_slots"))
-    return (
-        placed.withColumn("shuffle", F.explode(F.lit(list(range(n_shuffles)))))
-        .withColumn("place", (F.col("place") + offset) % F.col("n") + 1)
-        .join(donors.hint("merge"), ["split_no", "place"])
-        .select("split_no", "shuffle", "label", "slots", "donor_slots")
-    )
-
-
-def _tally_scores(models: Mapping[int, Explained], features: Sequence[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Score a batch once as it is and once per used feature with the donors' values, and count equal scores."""
-    for batch in batches:
-        for (split_no, shuffle), part in batch.groupby(["split_no", "shuffle"]):
-            model, own, donated = models[split_no], _matrix(part["slots"]), _matrix(part["donor_slots"])
-            trials = {number: model.slots_of(name) for number, name in enumerate(features) if model.uses(name)}
-            for number, slots in (trials | {UNSHUFFLED: []} if shuffle == 0 else trials).items():
-                mixed = own.copy()
-                mixed[slots] = donated[slots]
-                scores, group = np.unique(log_odds(model.leaves, mixed), return_inverse=True)
-                tally = {"score": scores, "n": np.bincount(group), "pos": np.bincount(group, part["label"]).astype(int)}
-                yield pd.DataFrame({"split_no": split_no, "feature_no": number, "shuffle": shuffle, **tally})
-
-
-def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffles: int = 8, seed: int = 42) -> DataFrame:
+    def of(cls, fits: Sequence[Fit], model: str, seed: int) -> HeldOut:
+        """Deal the test rows of one or more fits, to explain their model of this name."""
+        spark = fits[0].encoded.sparkSession
+        n_hands = fits[0].test_rows().count() // tuning(spark, "chunkRows") + 1
+        hand = F.pmod(F.xxhash64("trade_id", "split_no", F.lit(seed)), F.lit(n_hands))
+        rows = reduce(DataFrame.union, (fit.test_rows() for fit in fits)).select(
+            "split_no", hand.alias("hand"), "trade_id", "label", vector_to_array("features").alias("slots")
+        )
+        # Hands are small but costly, so adaptive execution must not merge their partitions.
+        dealt = rows.repartition(len(fits) * n_hands, "split_no", "hand")
+        return cls(dealt, {fit.split.number: Trees.of(fit.models[model]) for fit in fits}, seed)
+
+    def per_hand(self, explain: Callable[[pd.DataFrame, np.ndarray, Trees], pd.DataFrame], schema: str) -> DataFrame:
+        """Call a function with each hand's rows, their matrix and their model; ``split_no`` is added to its result."""
+        models = self.models
+
+        def run(key: tuple[int, int], hand: pd.DataFrame) -> pd.DataFrame:
+            hand = hand.sort_values("trade_id")
+            examples = np.concatenate(hand["slots"].to_numpy()).reshape(len(hand), -1).T.copy()
+            return explain(hand, examples, models[key[0]]).assign(split_no=key[0])
+
+        return self.rows.groupBy("split_no", "hand").applyInPandas(run, f"split_no int, {schema}")
+
+
+def _trials(
+    examples: np.ndarray, model: Trees, features: Sequence[str], shuffles: Sequence[np.ndarray]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Feature number, shuffle number and scores: as the rows are, then with each used feature shuffled."""
+    yield UNSHUFFLED, 0, log_odds(model.leaves, examples)
+    for feature_no, slots in enumerate(map(model.slots_of, features)):
+        affected = [leaf for leaf in model.leaves if leaf.bounds.keys() & slots]
+        if not affected:
+            continue
+        rest, mixed = log_odds([leaf for leaf in model.leaves if leaf not in affected], examples), examples.copy()
+        for shuffle, order in enumerate(shuffles):
+            mixed[slots] = examples[slots][:, order]
+            yield feature_no, shuffle, rest + log_odds(affected, mixed)
+
+
+def _score_tallies(held_out: HeldOut, features: Sequence[str], n_shuffles: int) -> DataFrame:
+    """Per hand, trial and distinct score: its ``n`` rows and ``pos`` positives. Trees give few distinct scores."""
+    seed = held_out.seed
+
+    def tally(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+        random = np.random.default_rng([seed, *hand[["split_no", "hand"]].iloc[0]])
+        shuffles = [random.permutation(len(hand)) for _ in range(n_shuffles)]
+        tallies = []
+        for feature_no, shuffle, scores in _trials(examples, model, features, shuffles):
+            group, distinct = pd.factorize(scores)
+            counts = {"n": np.bincount(group), "pos": np.bincount(group, hand["label"])}
+            tallies.append(pd.DataFrame({"feature_no": feature_no, "shuffle": shuffle, "score": distinct, **counts}))
+        return pd.concat(tallies)
+
+    return held_out.per_hand(tally, "feature_no int, shuffle int, score double, n long, pos double")
+
+
+def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffles: int = 8) -> DataFrame:
     """Per feature: the average precision lost by shuffling it among a split's test rows, without refitting.
 
     The mean over splits is weighted by their size. A feature whose median loss is not positive is marked to drop.
     """
     trial = ["split_no", "feature_no", "shuffle"]
-    tallies = (
-        _with_donors(held_out.rows, n_shuffles, seed)
-        .sortWithinPartitions("split_no", "shuffle")
-        .mapInPandas(
-            partial(_tally_scores, held_out.models, list(features)),
-            "split_no int, feature_no int, shuffle int, score double, n long, pos long",
-        )
-    )
-    per_split = (
-        ranking_quality(tallies, trial)
-        .groupBy("split_no", "n_rows", "feature_no")
-        .agg(F.avg("avg_precision").alias("precision"))
-        .groupBy("split_no", "n_rows")
-        .agg(F.map_from_entries(F.collect_list(F.struct("feature_no", "precision"))).alias("precisions"))
+    from_top = Window.partitionBy(*trial).orderBy(F.desc("score"))
+    precision = F.sum("pos").over(from_top) / F.sum("n").over(from_top)
+    tallies = _score_tallies(held_out, features, n_shuffles).withColumn("precision", precision)
+    per_trial = summarise(tallies.groupBy(*trial), n="sum(n)", quality="try_divide(sum(pos * precision), sum(pos))")
+    per_feature = summarise(per_trial.groupBy("split_no", "n", "feature_no"), quality="avg(quality)")
+    qualities = "map_from_entries(collect_list(struct(feature_no, quality)))"
+    losses = (
+        summarise(per_feature.groupBy("split_no", "n"), quality=qualities)
         .select("*", F.posexplode(F.lit(list(features))).alias("feature_no", "feature"))
+        .selectExpr("feature", "n", f"coalesce(round(quality[{UNSHUFFLED}] - quality[feature_no], 12), 0) AS loss")
     )
-    loss = or_zero(F.round(F.try_element_at("precisions", F.lit(UNSHUFFLED)) - F.try_element_at("precisions", "feature_no"), 12))
-    return per_split.groupBy("feature").agg(
-        F.count("*").cast("int").alias("n_splits"),
-        (F.sum(loss * F.col("n_rows")) / F.sum("n_rows")).alias("importance_mean"),
-        F.median(loss).alias("importance_median"),
-        (F.median(loss) <= 0).alias("drop_feature"),
+    return summarise(
+        losses.groupBy("feature"),
+        n_splits="int(count(*))",
+        importance_mean="sum(loss * n) / sum(n)",
+        importance_median="median(loss)",
+        drop_feature="median(loss) <= 0",
     )
 
 
-def _attribute(models: Mapping[int, Explained], features: Sequence[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for split_no, part in batch.groupby("split_no"):
-            model = models[split_no]
-            shares = shapley_values(model.leaves, _matrix(part["slots"]))
-            yield part[["split_no", "trade_id"]].assign(**{name: shares[model.slots_of(name)].sum(axis=0) for name in features})
-
-
 def attributions(held_out: HeldOut, features: Sequence[str]) -> DataFrame:
     """Per split and test row: one column per feature with its share in the row's log-odds."""
-    schema = ", ".join(["split_no int", "trade_id long", *(f"`{name}` double" for name in features)])
-    return held_out.rows.mapInPandas(partial(_attribute, held_out.models, list(features)), schema)
+
+    def attribute(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+        shares = shapley_values(model.leaves, examples)
+        return hand[["trade_id"]].assign(**{name: shares[model.slots_of(name)].sum(axis=0) for name in features})
+
+    return held_out.per_hand(attribute, ", ".join(["trade_id long", *(f"`{name}` double" for name in features)]))
 
 
 def pruning_table(shares: DataFrame, importance: DataFrame, features: Sequence[str], n_drop: int) -> DataFrame:
-    """Rank features from the weakest, by mean absolute attribution and by permutation importance, and mark the
-    ``n_drop`` that come lowest on either ranking. The windows span one row per feature."""
+    """Rank features from the weakest by mean absolute attribution and by permutation importance.
+
+    The ``n_drop`` that come lowest on either ranking are marked. The windows span one row per feature.
+    """
     means = shares.agg(*(F.avg(F.abs(name)).alias(name) for name in features))
     features_together = Window.partitionBy("n_splits")
     rankings = {"attribution_rank": "mean_abs_attribution", "permutation_rank": "importance_mean"}

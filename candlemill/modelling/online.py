@@ -7,9 +7,12 @@ the switching models, and the daily trend before its first decision.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.expressions import derive
 from candlemill.functions.times import HOUR, plus_seconds
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
@@ -19,87 +22,107 @@ from candlemill.market.strength import join_strength, relative_strength
 from candlemill.modelling.replay import nearest_trades, with_replayed
 from candlemill.operators.asof import latest_at
 from candlemill.operators.dedupe import keep_last
-from candlemill.operators.history import with_history
-from candlemill.operators.resample import daily_bars, resample
+from candlemill.operators.history import Indicators, with_history
+from candlemill.operators.resample import days_of, periods_of
+from candlemill.operators.series import Series
 from candlemill.research import regime_codes
 from candlemill.research.sequence import win_rates
-from candlemill.session import concurrently, settle
-from candlemill.sources.tables import TRADE_FEATURES, closed_trades
+from candlemill.session import checkpointed, concurrently
+from candlemill.sources.tables import DAILY_REGIME_COLUMNS, HAS_EXIT_TIME, TRADE_FEATURES
 
 REGIME_INPUTS = ("regime_up", "markov_state_4h", "trend_regime_1d", "vol_regime_1d", "regime_code_1d", "crowd_side")
 LIVE_ONLY = ("markov_prob_up_4h", "vol_prob_low_1d", "win_rate_20", "win_rate_50", "win_rate_ewm")
+COMBINED = {
+    "atr_pct": "try_divide(atr_1h, close)",
+    "break_dist_atr": "try_divide(close - break_level, atr_1h)",
+    "consolidation_range_atr": "try_divide(consolidation_range, atr_1h)",
+    "bench_macd_hist_4h": "bench_hist_4h",
+    "regime_up": "coalesce(bench_hist_4h > 0, true)",
+}
 
 
-def _from_bars(stamps: DataFrame, bars: DataFrame) -> DataFrame:
+def _from_bars(stamps: DataFrame, bars: Series) -> DataFrame:
     wanted = positioning.open_interest() | positioning.funding_and_crowding() | indicators.volume_multiple()
-    keep = ["bar_ts", "break_ts", "close", "volume", "funding_rate"]
-    found = with_history(mark_breakouts(bars), wanted | entry_quality(), keep=keep, at=stamps)
+    found = with_history(mark_breakouts(bars), wanted | entry_quality() | Indicators.plain(close="close"), at=stamps)
     used = [name for name in found.columns if name in (*TRADE_FEATURES, *REGIME_INPUTS)]
     return found.select("symbol", "ts", "close", "consolidation_range", *used)
 
 
-def _from_closed_hours(stamps: DataFrame, bars: DataFrame) -> DataFrame:
-    hours = settle(resample(bars, ["1h"]).withColumn("ts", plus_seconds("ts", HOUR)))
-    found = with_history(hours, indicators.oscillators(), at=stamps)
-    return found.selectExpr("symbol", "ts", "atr AS atr_1h", "rsi AS rsi_1h", "adx AS adx_1h")
+def _from_closed_hours(stamps: DataFrame, bars: Series) -> DataFrame:
+    an_hour_ago = stamps.withColumn("ts", plus_seconds("ts", -HOUR))
+    found = with_history(periods_of(bars, ["1h"]), indicators.oscillators(), derive(an_hour_ago, timeframe="'1h'"))
+    return found.selectExpr("symbol", "ts + INTERVAL 1 HOUR AS ts", "atr AS atr_1h", "rsi AS rsi_1h", "adx AS adx_1h")
+
 
+def _from_closed_days(stamps: DataFrame, bars: Series) -> DataFrame:
+    days = stamps.selectExpr("symbol", "to_date(ts) AS bar_day").distinct()
+    return join_strength(stamps, relative_strength(days_of(bars)), days, lag_days=1).select("symbol", "ts", "rs_pct")
 
-def _daily_regime(stamps: DataFrame, bench_bars: DataFrame) -> DataFrame:
-    days = settle(combined_regime(daily_bars(bench_bars), hindsight=False))
-    renamed = (f"{name} AS {name}_1d" for name in ("trend_regime", "vol_regime", "regime_code", "vol_prob_low"))
-    return latest_at(stamps, days.selectExpr("timestamp(bar_day + 1) AS ts", *renamed), [])
 
+def _daily_regime(stamps: DataFrame, regimes: DataFrame) -> DataFrame:
+    renamed = [f"{name} AS {name}_1d" for name in DAILY_REGIME_COLUMNS]
+    return latest_at(stamps, checkpointed(regimes.selectExpr("timestamp(bar_day + 1) AS ts", *renamed)), [])
 
-def _four_hour_regime(stamps: DataFrame, bench_bars: DataFrame) -> DataFrame:
-    periods = direction_regime(bench_bars).withColumn("ts", plus_seconds("ts", 4 * HOUR))
-    return latest_at(stamps, periods.selectExpr("ts", "state_up AS markov_state_4h", "prob_up AS markov_prob_up_4h"), [])
+
+def _four_hour_regime(stamps: DataFrame, bench_bars: Series) -> DataFrame:
+    periods = direction_regime(bench_bars.unpack()).selectExpr(
+        "ts + INTERVAL 4 HOURS AS ts", "state_up AS markov_state_4h", "prob_up AS markov_prob_up_4h"
+    )
+    return latest_at(stamps, checkpointed(periods), [])
 
 
 def _recent_results(stamps: DataFrame, trades: DataFrame) -> DataFrame:
-    finished = closed_trades(trades).where(F.col("exit_ts") > F.col("entry_ts"))
+    finished = trades.where(f"{HAS_EXIT_TIME} AND exit_ts > entry_ts")
     rates = win_rates(finished, [], "exit_ts", include_own=True).withColumnRenamed("exit_ts", "ts")
-    return latest_at(stamps, keep_last(rates, ["ts"], "place").drop("place", "trade_id"), [])
+    return latest_at(stamps, checkpointed(keep_last(rates, ["ts"], "place").drop("place", "trade_id")), [])
 
 
-def assemble(signals: DataFrame, bars: DataFrame, trades: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
-    """One row per signal with all trade features, regimes, recent win rates and regime codes.
-
-    A value comes from the signal's stored training row (``trade_id``) if that has it, else from the staged
-    ``bars`` and distinct ``trades``, else from the signal itself. Codes use the cutpoints of the trades.
-    """
-    stamps = settle(signals.select("symbol", "ts").distinct())
-    bench_bars = bars.where(F.col("symbol") == benchmarks.bench)
-    builders = [
-        lambda: _from_bars(stamps, bars),
-        lambda: _from_closed_hours(stamps, bars),
-        lambda: join_strength(stamps, relative_strength(daily_bars(bars)), lag_days=1),
-        lambda: market_context(stamps, bars, benchmarks),
-        lambda: macd_context(stamps, bars, benchmarks),
-        lambda: _daily_regime(stamps, bench_bars),
-        lambda: _four_hour_regime(stamps, bench_bars),
-        lambda: _recent_results(stamps, trades),
-        lambda: nearest_trades(signals, trades),
-    ]
-    *parts, matches = concurrently(signals.sparkSession, [lambda build=build: settle(build()) for build in builders])
-
-    rebuilt = stamps
-    for part in parts:
-        rebuilt = rebuilt.join(part, [key for key in stamps.columns if key in part.columns], "left")
+def _combine(signals: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
+    """Join parts that are keyed by time, or symbol and time; the signal's own features fill what is still unknown."""
+    rebuilt, *others = parts
+    for part in others:
+        rebuilt = rebuilt.join(part, [key for key in ("symbol", "ts") if key in part.columns], "left")
     own = [name for name in TRADE_FEATURES if name in signals.columns]
-    derived = {
-        "atr_pct": F.try_divide("atr_1h", "close"),
-        "break_dist_atr": F.try_divide(F.col("close") - F.col("break_level"), "atr_1h"),
-        "consolidation_range_atr": F.try_divide("consolidation_range", "atr_1h"),
-        "bench_macd_hist_4h": F.col("bench_hist_4h"),
-        "regime_up": F.coalesce(F.col("bench_hist_4h") > 0, F.lit(True)),
-    }
-    rows = (
+    return (
         signals.select("signal_id", "symbol", "ts", "break_level", F.struct(*own).alias("own"))
         .join(rebuilt, ["symbol", "ts"], "left")
-        .withColumns(derived)
-        .withColumns({name: F.coalesce(name, f"own.{name}") for name in own})
+        .transform(derive, **COMBINED)
+        .transform(derive, **{name: f"coalesce({name}, own.{name})" for name in own})
+    )
+
+
+def assemble(
+    signals: DataFrame,
+    bars: Series,
+    trades: DataFrame,
+    benchmarks: Benchmarks = Benchmarks(),
+    daily_regimes: DataFrame | None = None,
+) -> DataFrame:
+    """One row per signal with all trade features, regimes, recent win rates and regime codes.
+
+    A value comes from the signal's stored training row (``trade_id``) if that has it, else from the ``bars`` and the
+    distinct ``trades``, else from the signal itself. Codes use the cutpoints of the trades. The benchmark's
+    ``daily_regimes`` are fitted on the spot unless they are given.
+    """
+    stamps, benchmark_bars = checkpointed(signals.select("symbol", "ts").distinct()), benchmarks.bars_of(bars)
+    bench_bars = bars.with_slabs(benchmark_bars.slabs.where(F.col("symbol") == benchmarks.bench))
+    regimes = combined_regime(days_of(bench_bars), hindsight=False) if daily_regimes is None else daily_regimes
+    cutpoints, matches, *parts = concurrently(
+        signals.sparkSession,
+        [
+            lambda: regime_codes.find_cutpoints(trades),
+            lambda: checkpointed(nearest_trades(signals, trades)),
+            lambda: checkpointed(_from_bars(stamps, bars)),
+            lambda: checkpointed(_from_closed_hours(stamps, bars)),
+            lambda: checkpointed(_from_closed_days(stamps, bars)),
+            lambda: checkpointed(_recent_results(stamps, trades)),
+            lambda: checkpointed(_four_hour_regime(stamps, bench_bars)),
+            lambda: checkpointed(_daily_regime(stamps, regimes)),
+            lambda: checkpointed(market_context(stamps, benchmark_bars, benchmarks)),
+            lambda: checkpointed(macd_context(stamps, bench_bars.unpack(), benchmarks)),
+        ],
     )
-    replayed = with_replayed(rows, matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
-    return regime_codes.with_codes(replayed, regime_codes.find_cutpoints(trades)).select(
+    replayed = with_replayed(_combine(signals, parts), matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
+    return regime_codes.with_codes(replayed, cutpoints).select(
         "signal_id", "symbol", "ts", "trade_id", *TRADE_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES
     )

@@ -10,46 +10,48 @@ from pyspark.sql import functions as F
 from candlemill.functions.numeric import or_zero
 from candlemill.functions.text import plain_symbol
 from candlemill.functions.times import BAR, bucket
-from candlemill.operators.ordered import in_order
+from candlemill.operators.ordered import with_running
+from candlemill.session import checkpointed
 
 STEP = ["_symbol", "_step"]
 
 
-def nearest_trades(signals: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per ``signal_id``: the trades of its symbol and 5-minute step (``n_candidates``), and the ``trade_id`` whose
-    entry price is nearest; unknown prices come last and ties go to the lowest id.
+def _placed(rows: DataFrame, ts: str, identifier: str) -> DataFrame:
+    return rows.select(plain_symbol("symbol").alias("_symbol"), bucket(ts, BAR).alias("_step"), "entry", identifier)
 
-    Signals and trade prices are sorted together, and a signal is compared with its two neighbours only. A busy
-    step therefore never pairs all its signals with all its trades.
-    """
 
-    def placed(rows: DataFrame, ts: str, identifier: str) -> DataFrame:
-        return rows.select(plain_symbol("symbol").alias("_symbol"), bucket(ts, BAR).alias("_step"), "entry", identifier)
+def nearest_trades(signals: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per ``signal_id``: the trades of its symbol and 5-minute step (``n_candidates``), and the nearest ``trade_id``.
 
+    Nearness is by entry price; unknown prices come last and ties go to the lowest id. Signals and trade prices are
+    sorted together, and a signal is compared with its two neighbours only. A busy step therefore never pairs all
+    its signals with all its trades.
+    """
     prices = (
-        placed(trades.dropna(subset="entry_ts"), "entry_ts", "trade_id")
+        _placed(trades.dropna(subset="entry_ts"), "entry_ts", "trade_id")
         .groupBy(*STEP, "entry")
         .agg(F.min("trade_id").alias("trade_id"), F.count("*").alias("n"))
     )
     is_price = F.col("signal_id").isNull()
-    ladder = (
-        in_order(
-            prices.unionByName(placed(signals, "ts", "signal_id"), allowMissingColumns=True),
+    ladder = checkpointed(
+        with_running(
+            prices.unionByName(_placed(signals, "ts", "signal_id"), allowMissingColumns=True),
             STEP,
             [F.asc_nulls_last("entry"), "signal_id"],
+            sums={"rung": is_price.cast("int")},
+            totals={"n_candidates": "n"},
         )
-        .accumulate(sums={"rung": is_price.cast("int")}, totals={"n_candidates": "n"})
-        .rows
     )
     rungs = ladder.where(is_price).select(*STEP, "rung", F.col("entry").alias("price"), "trade_id")
     distance = F.coalesce(F.abs(F.col("price") - F.col("entry")), F.lit(float("inf")))
+    nearness = F.when(F.col("trade_id").isNotNull(), F.struct(distance, "trade_id"))
     return (
         ladder.where(~is_price)
         .drop("trade_id")
         .withColumn("rung", F.explode(F.array("rung", F.col("rung") + 1)))
         .join(rungs, [*STEP, "rung"], "left")
         .groupBy("signal_id", or_zero("n_candidates").alias("n_candidates"))
-        .agg(F.min_by("trade_id", F.when(F.col("trade_id").isNotNull(), F.struct(distance, "trade_id"))).alias("trade_id"))
+        .agg(F.min_by("trade_id", nearness).alias("trade_id"))
     )
 
 

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.modelling.calibration import Calibration, fit_calibration
-from candlemill.modelling.classifiers import BoostedTrees, Classifier, fit_splits, score_held_out, training_facts
-from candlemill.modelling.splits import Split, TimeFolds, whole_history
-from candlemill.modelling.training_set import (
-    CATEGORICAL_FEATURES,
-    NUMERIC_FEATURES,
-    SIGNAL_INPUTS,
-    with_entry_features,
-)
+from candlemill.modelling.classifiers import BoostedTrees, Classifier
+from candlemill.modelling.encoding import Features
+from candlemill.modelling.experiment import Fit, fit_splits, held_out_scores
+from candlemill.modelling.splits import WHOLE_HISTORY, Split, TimeFolds
+from candlemill.modelling.training_set import FILTER_FEATURES, SIGNAL_INPUTS, interactions, with_entry_features
 from candlemill.sources import files
 from candlemill.sources.columns import require, with_absent_as_null
 from candlemill.sources.outputs import resolve
@@ -25,28 +22,31 @@ from candlemill.sources.signals import SIGNAL_TYPES, standard_signals
 CALIBRATION_FOLDS = TimeFolds(n_folds=3)
 
 
-def fit_filters(rows: DataFrame, splits: Sequence[Split], trees: BoostedTrees = BoostedTrees()) -> dict[int, Classifier]:
-    """One boosted model per split of a training set that has a ``label``."""
-    facts = training_facts(rows, splits, NUMERIC_FEATURES, CATEGORICAL_FEATURES, impute=False)
-    return fit_splits(rows, splits, facts, trees)
+def fit_filters(
+    rows: DataFrame, splits: Sequence[Split], trees: BoostedTrees, features: Features = FILTER_FEATURES
+) -> list[Fit]:
+    """One boosted model, named ``score``, per split of a training set that has a ``label``."""
+    return fit_splits(rows, splits, features, {"score": trees})
 
 
 @dataclass(frozen=True)
 class SignalFilter:
-    """A classifier, its calibration, and the signal columns that its features are derived from."""
+    """A classifier, its calibration, the signal columns that it needs, and the features whose products it uses."""
 
     classifier: Classifier
     calibration: Calibration = Calibration()
     inputs: Sequence[str] = SIGNAL_INPUTS
+    interacting: Sequence[str] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, trees: BoostedTrees = BoostedTrees()) -> SignalFilter:
+    def fit(cls, rows: DataFrame, trees: BoostedTrees, interacting: Sequence[str] = ()) -> SignalFilter:
         """Fit on a whole training set, and calibrate on out-of-fold scores of purged time folds."""
-        rows = CALIBRATION_FOLDS.assign(rows)
-        folds, final = CALIBRATION_FOLDS.splits(rows), whole_history()
-        models = fit_filters(rows, [*folds, final], trees)
-        held_out = score_held_out(rows, folds, {"score": models}, ["label"]).withColumnRenamed("label", "target")
-        return cls(models[final.number], never_falling_calibration(held_out))
+        products = interactions(interacting)
+        rows = CALIBRATION_FOLDS.assign(rows.withColumns(products))
+        features = replace(FILTER_FEATURES, numeric=(*FILTER_FEATURES.numeric, *products))
+        fits = fit_filters(rows, [*CALIBRATION_FOLDS.splits(rows), WHOLE_HISTORY], trees, features)
+        calibration = never_falling_calibration(held_out_scores(fits).withColumnRenamed("label", "target"))
+        return cls(fits[-1].models["score"], calibration, interacting=interacting)
 
     def score(self, signals: DataFrame, strict: bool = True) -> DataFrame:
         """``signal_id``, ``symbol``, ``ts``, ``p_raw`` and ``p_cal`` of a batch or a stream of signals.
@@ -57,13 +57,14 @@ class SignalFilter:
         if strict:
             require(signals, self.inputs, "signals to score")
         complete = with_absent_as_null(signals, {name: SIGNAL_TYPES[name] for name in self.inputs})
-        scored = self.classifier.score(with_entry_features(complete), "p_raw")
-        return scored.select("signal_id", "symbol", "ts", "p_raw", self.calibration.apply(F.col("p_raw")).alias("p_cal"))
+        featured = with_entry_features(complete).withColumns(interactions(self.interacting))
+        calibrated = self.calibration.apply(F.col("p_raw")).alias("p_cal")
+        return self.classifier.score(featured, "p_raw").select("signal_id", "symbol", "ts", "p_raw", calibrated)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write model, feature manifest and calibration to a new folder."""
         self.classifier.save(spark, folder)
-        files.write_json(spark, f"{folder}/inputs.json", list(self.inputs))
+        files.write_json(spark, f"{folder}/inputs.json", {"inputs": self.inputs, "interacting": self.interacting})
         files.write_json(spark, f"{folder}/calibration.json", asdict(self.calibration))
 
     @classmethod
@@ -71,7 +72,7 @@ class SignalFilter:
         """Read what ``save`` wrote."""
         folder = resolve(spark, folder)
         calibration = load_calibration(spark, f"{folder}/calibration.json")
-        return cls(Classifier.load(spark, folder), calibration, files.read_json(spark, f"{folder}/inputs.json"))
+        return cls(Classifier.load(spark, folder), calibration, **files.read_json(spark, f"{folder}/inputs.json"))
 
 
 def load_calibration(spark: SparkSession, path: str) -> Calibration:

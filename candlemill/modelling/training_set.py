@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite, flag
 from candlemill.functions.times import DAY, MICROS, clock_features
+from candlemill.modelling.encoding import Features
 from candlemill.operators.dedupe import keep_last, require_unique
-from candlemill.session import settle
+from candlemill.session import checkpointed
 from candlemill.sources.columns import require
 from candlemill.sources.signals import SIGNAL_FEATURES
 
-DERIVED_FEATURES = ("atr_pct", "break_dist_atr", "rs_pct", "vol_spike", "entry_hour", "entry_dow", "hour_sin", "hour_cos")
-NUMERIC_FEATURES = tuple(dict.fromkeys((*DERIVED_FEATURES, *SIGNAL_FEATURES)))
-CATEGORICAL_FEATURES = ("pullback_type", "entry_rule")
-SIGNAL_INPUTS = ("ts", "entry", "atr", "break_level", "vol_spike", *SIGNAL_FEATURES, *CATEGORICAL_FEATURES)
+DERIVED_FEATURES = (
+    *("atr_pct", "break_dist_atr", "rs_pct", "vol_spike"),
+    *("entry_hour", "entry_dow", "hour_sin", "hour_cos"),
+)
+FILTER_FEATURES = Features(
+    numeric=tuple(dict.fromkeys((*DERIVED_FEATURES, *SIGNAL_FEATURES))), categorical=("pullback_type", "entry_rule")
+)
+SIGNAL_INPUTS = ("ts", "entry", "atr", "break_level", "vol_spike", *SIGNAL_FEATURES, *FILTER_FEATURES.categorical)
 LABELS = {
     "y_pnl_pos": "pnl_r >= 0",
     "y_hit_tp": "exit_reason IN ('tp_final', 'trail')",
@@ -59,6 +64,6 @@ def training_set(trades: DataFrame, signals: DataFrame, half_life_days: float =
     latest = keep_last(require(signals, needed, "signals for training").select(*needed), key, "signal_id")
     labels = [flag(F.expr(rule)).alias(name) for name, rule in LABELS.items()]
     outcomes = trades.select("trade_id", "symbol", "entry_ts", F.col("entry_ts").alias("ts"), *labels)
-    matched = settle(outcomes.join(with_entry_features(latest), key))
+    matched = checkpointed(outcomes.join(with_entry_features(latest), key))
     require_unique(matched, ["trade_id"], "the training set")
     return with_recency_weight(matched, half_life_days)

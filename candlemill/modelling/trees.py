@@ -6,73 +6,68 @@ Matrices here have one row per slot of the feature vector and one column per exa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+import re
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
 
-
-class Bound(NamedTuple):
-    """The values of a slot that lead to a leaf, and the share of training weight that its splits let through."""
-
-    above: float = -math.inf
-    upto: float = math.inf
-    cover: float = 1.0
+# spark.ml shows Python the nodes of its trees only as text, listed depth first.
+TREE_PATTERN = re.compile(r"Tree \d+ \(weight (\S+)\):")
+NODE_PATTERN = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class Leaf(NamedTuple):
-    """A leaf's contribution to the log-odds, and its bounds by slot."""
+    """A leaf's contribution to the log-odds, and per slot the values that lead to it: above one bound, up to another."""
 
     value: float
-    bounds: dict[int, Bound]
+    bounds: dict[int, tuple[float, float]]
+
+    def admits(self, examples: np.ndarray) -> list[np.ndarray]:
+        """Per bounded slot, which examples lie within its bounds."""
+        return [(examples[slot] > above) & (examples[slot] <= upto) for slot, (above, upto) in self.bounds.items()]
 
 
 def leaves_of(model: GBTClassificationModel | None) -> list[Leaf]:
     """The leaves of all trees; a constant classifier has none."""
-    if model is None:
-        return []
-    # spark.ml predicts half the log-odds. Its Python wrapper does not expose tree nodes.
-    weighted = zip(model.trees, model.treeWeights, strict=True)
-    return [leaf for tree, weight in weighted for leaf in _descend(tree._call_java("rootNode"), 2 * weight, {})]
+    text = "" if model is None else model.toDebugString
+    nodes = iter(NODE_PATTERN.findall(text))
+    # spark.ml predicts half the log-odds.
+    return [leaf for weight in TREE_PATTERN.findall(text) for leaf in _descend(nodes, 2 * float(weight), {})]
 
 
-def _descend(node: Any, weight: float, bounds: dict[int, Bound]) -> Iterator[Leaf]:
-    if node.numDescendants() == 0:
-        yield Leaf(weight * node.prediction(), bounds)
+def _descend(nodes: Iterator[tuple[str, ...]], weight: float, bounds: dict[int, tuple[float, float]]) -> Iterator[Leaf]:
+    slot, threshold, prediction = next(nodes)
+    if prediction:
+        yield Leaf(weight * float(prediction), bounds)
         return
-    split, left, right = node.split(), node.leftChild(), node.rightChild()
-    slot, threshold = split.featureIndex(), split.threshold()
-    left_share = left.impurityStats().count() / node.impurityStats().count()
-    above, upto, cover = bounds.get(slot, Bound())
-    yield from _descend(left, weight, bounds | {slot: Bound(above, min(upto, threshold), cover * left_share)})
-    yield from _descend(right, weight, bounds | {slot: Bound(max(above, threshold), upto, cover * (1 - left_share))})
-
-
-def _inside(leaf: Leaf, examples: np.ndarray) -> list[np.ndarray]:
-    return [(examples[slot] > bound.above) & (examples[slot] <= bound.upto) for slot, bound in leaf.bounds.items()]
+    above, upto = bounds.get(int(slot), (-math.inf, math.inf))
+    yield from _descend(nodes, weight, bounds | {int(slot): (above, min(upto, float(threshold)))})
+    yield from _descend(nodes, weight, bounds | {int(slot): (max(above, float(threshold)), upto)})
 
 
-def log_odds(leaves: list[Leaf], examples: np.ndarray) -> np.ndarray:
-    """The model's prediction for each example."""
+def log_odds(leaves: Sequence[Leaf], examples: np.ndarray) -> np.ndarray:
+    """What these leaves predict for each example."""
     total = np.zeros(examples.shape[1])
     for leaf in leaves:
-        total += leaf.value * np.logical_and.reduce(_inside(leaf, examples))
+        total += leaf.value * np.logical_and.reduce(leaf.admits(examples))
     return total
 
 
-def shapley_values(leaves: list[Leaf], examples: np.ndarray) -> np.ndarray:
-    """Each slot's exact share in each example's log-odds (path-dependent tree SHAP, Lundberg et al. 2018).
+def shapley_values(leaves: Sequence[Leaf], examples: np.ndarray) -> np.ndarray:
+    """Each slot's exact share in each example's log-odds, when an unknown slot is drawn from the examples.
 
     A leaf is a product game of its slots, so its Shapley values are integrals of a low-degree polynomial
     (Owen 1972), which a few Gauss-Legendre points give exactly.
     """
     shares = np.zeros(examples.shape)
     for leaf in leaves:
-        pairs = list(zip(_inside(leaf, examples), (bound.cover for bound in leaf.bounds.values()), strict=True))
-        for point, weight in zip(*np.polynomial.legendre.leggauss(len(pairs) // 2 + 1), strict=True):
-            blended = [cover + (point + 1) / 2 * (inside - cover) for inside, cover in pairs]
-            whole = leaf.value * weight / 2 * math.prod(blended)
-            for slot, (inside, cover), own in zip(leaf.bounds, pairs, blended, strict=True):
-                shares[slot] += whole * (inside - cover) / own
+        admitted = leaf.admits(examples)
+        chances = [inside.mean() for inside in admitted]
+        surprises = [inside - chance for inside, chance in zip(admitted, chances, strict=True)]
+        for point, weight in zip(*np.polynomial.legendre.leggauss(len(admitted) // 2 + 1), strict=True):
+            blended = [chance + (point + 1) / 2 * surprise for chance, surprise in zip(chances, surprises, strict=True)]
+            for own, slot in enumerate(leaf.bounds):
+                shares[slot] += leaf.value * weight / 2 * surprises[own] * math.prod(blended[:own] + blended[own + 1 :])
     return shares

@@ -6,22 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
+
+def _hashable(field: T.StructField) -> list[Column]:
+    """Hash functions skip nulls, so each cell comes with a null flag, and nested ones are spelled out."""
+    cell = F.col(f"`{field.name}`")
+    return [cell.isNull(), F.to_json(cell, JSON_OPTIONS) if isinstance(field.dataType, NESTED_TYPES) else cell]
 
 
 def fingerprint(frame: DataFrame, keys: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """``n_rows`` and a hexadecimal ``fingerprint`` per group, and ``also`` other aggregates from the same pass.
 
-    A row is hashed as JSON, which names its columns and tells null from empty text and zero. Two 64-bit
-    hashes per row are summed exactly, so repeated rows do not cancel and partial sums merge in any order.
+    It covers every column with its name, and tells null from empty text and zero. Two 64-bit hashes per row are
+    summed exactly, so repeated rows do not cancel and partial sums merge in any order.
     """
-    text = F.to_json(F.struct(*(F.col(f"`{name}`") for name in sorted(frame.columns))), JSON_OPTIONS)
-    sums = [F.sum(F.xxhash64(F.lit(seed), "_text").cast("decimal(28,0)")).cast("string") for seed in (1, 2)]
-    digest = F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint")
-    return frame.withColumn("_text", text).groupBy(*keys).agg(F.count("*").alias("n_rows"), digest, *also)
+    names = sorted(frame.columns)
+    cells = [part for name in names for part in _hashable(frame.schema[name])]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(28,0)")).cast("string") for seed in (1, 2)]
+    digest = F.sha2(F.concat_ws(":", F.lit(repr(names)), F.count("*"), *sums), 256)
+    return frame.groupBy(*keys).agg(F.count("*").alias("n_rows"), digest.alias("fingerprint"), *also)

@@ -1,43 +1,47 @@
 """Trailing statistics over long series, in overlapping chunks of bounded size.
 
-A window partitioned by symbol puts a symbol's whole history in one task. Here a series is counted per
-slab (a week, by default), and the counts assign each slab to a chunk of about ``chunkRows`` rows. A slab
-is also copied to the following chunks that look back on it. Chunks are then independent, however thin
-or gappy the history is, and only the slab counts of a series ever meet in one place.
+A window partitioned by symbol puts a symbol's whole history in one task. Here the sizes of a series' slabs assign
+each to a chunk of about ``chunkRows`` rows, and a slab is also copied to the later chunks that look back on it.
+Chunks are then independent, however thin or gappy the history is, and only the slab sizes of a series ever meet
+in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlemill.functions.times import WEEK, bucket
-from candlemill.operators.rolling import Stat, evaluator
-from candlemill.session import hinted_by_size, tuning
+from candlemill.functions.expressions import summarise
+from candlemill.functions.numeric import or_zero
+from candlemill.operators import rolling
+from candlemill.operators.rolling import Source, Stat
+from candlemill.operators.series import Series, as_arrays, slab_of
+from candlemill.session import tuning
 
 
 @dataclass(frozen=True)
 class Indicators:
-    """Trailing statistics, and the output columns that Spark derives from them, as SQL expressions.
+    """What to compute along a series. Sets combined with ``|`` share one pass over the data.
 
-    ``filled`` names input columns whose nulls take the series' latest earlier value, however old.
-    Sets combined with ``|`` share one pass over the data.
+    ``stats`` names trailing statistics and input columns. ``outputs`` are the result's columns, as SQL over those
+    names and ``row_no``, the position in the series from 1. In the input columns named by ``filled``, a null takes
+    the series' latest earlier value, however old.
     """
 
-    stats: Mapping[str, Stat]
+    stats: Mapping[str, Source]
     outputs: Mapping[str, str]
     filled: frozenset[str] = frozenset()
 
     @classmethod
-    def plain(cls, **stats: Stat) -> Indicators:
-        """Statistics that are output as they are."""
+    def plain(cls, **stats: Source) -> Indicators:
+        """Statistics and input columns that are output as they are."""
         return cls(stats, {name: name for name in stats})
 
     @classmethod
@@ -45,123 +49,128 @@ class Indicators:
         """More outputs from the statistics of the set that this one is combined with."""
         return cls({}, outputs)
 
+    def delayed(self, rows: int) -> Indicators:
+        """The same outputs as they stood so many rows earlier."""
+        return replace(self, stats={name: rolling.lag(stat, rows) for name, stat in self.stats.items()})
+
     def __or__(self, other: Indicators) -> Indicators:
         return Indicators({**self.stats, **other.stats}, {**self.outputs, **other.outputs}, self.filled | other.filled)
 
 
 def with_history(
-    frame: DataFrame,
-    indicators: Indicators,
-    keys: Sequence[str] = ("symbol",),
-    order: str = "ts",
-    keep: Sequence[str] = (),
-    at: DataFrame | None = None,
-    only: Stat | None = None,
-    slab: Column | None = None,
+    series: Series, indicators: Indicators, at: DataFrame | None = None, only: Stat | None = None
 ) -> DataFrame:
-    """Compute indicators along each series of a stored frame. A series must not repeat a value of ``order``.
-
-    Returns the keys, ``order``, ``keep`` and the indicators' outputs, which may use the statistics, the kept
-    columns and ``row_no``, the position in the series from 1. All rows serve as history, and all are returned
-    unless one or both of these say otherwise:
+    """The keys, the order and the indicators' outputs along each series.
 
-    - ``at``: distinct keys and values of ``order``. Each gets the series' latest row at or before it, or nulls.
-    - ``only``: a statistic that is positive on the rows to return.
+    All rows serve as history, and all are returned unless one or both of these say otherwise:
 
-    ``slab`` must never fall as ``order`` rises.
+    - ``at`` has the series' keys and order. Each distinct pair gets the latest row at or before it, or nulls.
+    - ``only`` is a statistic that is positive on the rows to return.
     """
-    task = _ChunkTask(indicators, tuple(keys), order, tuple(keep), only, every_row=at is None and only is None)
-    rows = task.rows_of(frame, at).withColumn("_slab", bucket(order, WEEK) if slab is None else slab)
+    task = _ChunkTask(indicators, series.keys, series.order, only, has_lookups=at is not None)
+    # Only the small side is held in memory, and the slabs are neither sorted nor broadcast.
+    placed = _place_slabs(series, task, at).hint("shuffle_hash")
+    slabs = series.slabs.select(*series.slab_key, *task.inputs)
     return task.run(
-        rows.join(hinted_by_size(_assign_slabs(rows, task)), [*keys, "_slab"])
-        .selectExpr("*", "explode(sequence(_home, _last_reader)) AS _chunk")
-        .selectExpr("* EXCEPT (_slab, _home, _last_reader)", "_chunk = _home AS _is_own")
+        placed.join(slabs, series.slab_key, "left").withColumn("chunk", F.explode(F.sequence("home", "last_reader")))
     )
 
 
-def with_daily_history(
-    days: DataFrame, indicators: Indicators, keep: Sequence[str] = (), at: DataFrame | None = None
-) -> DataFrame:
-    """``with_history`` for daily bars, which need no cutting: a century of days is less than one chunk."""
-    task = _ChunkTask(indicators, ("symbol",), "ts", tuple(keep), None, every_row=at is None)
-    return task.run(task.rows_of(days, at).selectExpr("*", "0 AS _chunk", "0L AS _offset", "true AS _is_own"))
-
-
-def _assign_slabs(rows: DataFrame, task: _ChunkTask) -> DataFrame:
-    """Per slab: the rows before it, its own chunk, the last chunk that reads it, and the values carried into it."""
-    chunk_rows, filled = tuning(rows.sparkSession, "chunkRows"), sorted(task.indicators.filled)
-    series = f"PARTITION BY {', '.join(task.keys)}" if task.keys else ""
-    earlier = f"OVER ({series} ORDER BY _slab ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    last_values = [f"max_by({name}, IF({name} IS NULL, NULL, {task.order})) AS {name}" for name in filled]
-    return (
-        rows.groupBy(*task.keys, "_slab")
-        .agg(*map(F.expr, ["count_if(NOT _is_lookup) AS _rows", *last_values]))
-        .selectExpr(
-            *task.keys,
-            "_slab",
-            f"coalesce(sum(_rows) {earlier}, 0) AS _offset",
-            f"coalesce(sum(_rows) {earlier}, 0) div {chunk_rows} AS _home",
-            f"(coalesce(sum(_rows) {earlier}, 0) + _rows + {task.lookback}) div {chunk_rows} AS _last_reader",
-            *(f"last({name}, true) {earlier} AS _before_{name}" for name in filled),
-        )
+def with_daily_history(days: DataFrame, indicators: Indicators, at: DataFrame | None = None) -> DataFrame:
+    """``with_history`` for plain daily bars, which need no cutting: a century of days is less than one chunk."""
+    task = _ChunkTask(indicators, ("symbol",), "ts", None, has_lookups=at is not None)
+    whole = as_arrays(days.select("symbol", *task.inputs), ["symbol"], "ts")
+    if at is not None:
+        whole = whole.join(summarise(at.groupBy("symbol"), lookups="collect_set(ts)"), "symbol", "full")
+    return task.run(whole.selectExpr("*", "0 AS slab", "0 AS home", "0 AS chunk", "0L AS rows_before"))
+
+
+def _place_slabs(series: Series, task: _ChunkTask, at: DataFrame | None) -> DataFrame:
+    """Per slab: the rows before it, its ``home`` chunk, the last chunk that reads it, and what is carried into it."""
+    carried = {f"carried_{name}": f"try_element_at(array_compact({name}), -1)" for name in task.indicators.filled}
+    facts = {"n_rows": f"size({series.order})", **carried}
+    slabs = series.slabs.selectExpr(*series.slab_key, *(f"{fact} AS {name}" for name, fact in facts.items()))
+    if at is not None:
+        asked = at.select(*series.keys, slab_of(series.order, series.width).alias("slab"), series.order)
+        both = slabs.unionByName(asked.dropna(subset="slab"), allowMissingColumns=True).groupBy(*series.slab_key)
+        slabs = summarise(both, lookups=f"collect_set({series.order})", **{name: f"max({name})" for name in facts})
+
+    chunk_rows = tuning(slabs.sparkSession, "chunkRows")
+    earlier = Window.partitionBy(*series.keys).orderBy("slab").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = {name: F.last(name, ignorenulls=True).over(earlier) for name in carried}
+    return slabs.withColumns({"rows_before": or_zero(F.sum("n_rows").over(earlier)), **inherited}).selectExpr(
+        "*",
+        f"rows_before div {chunk_rows} AS home",
+        f"(rows_before + coalesce(n_rows, 0) + {task.lookback}) div {chunk_rows} AS last_reader",
     )
 
 
 @dataclass(frozen=True)
 class _ChunkTask:
-    """What happens to each chunk."""
+    """What happens to the slabs of each chunk."""
 
     indicators: Indicators
     keys: tuple[str, ...]
     order: str
-    keep: tuple[str, ...]
     only: Stat | None
-    every_row: bool
+    has_lookups: bool
 
     @property
-    def _all_stats(self) -> list[Stat]:
-        return [stat for stat in (*self.indicators.stats.values(), self.only) if stat is not None]
+    def sources(self) -> list[Source]:
+        return [source for source in (*self.indicators.stats.values(), self.only) if source is not None]
 
     @property
     def lookback(self) -> int:
-        return max(stat.lookback for stat in self._all_stats)
-
-    def rows_of(self, frame: DataFrame, at: DataFrame | None) -> DataFrame:
-        read = sorted(set().union(*(stat.columns for stat in self._all_stats)))
-        rows = frame.selectExpr(*dict.fromkeys([*self.keys, self.order, *self.keep, *read]), "false AS _is_lookup")
-        if at is None:
-            return rows
-        return rows.unionByName(at.selectExpr(*self.keys, self.order, "true AS _is_lookup"), allowMissingColumns=True)
-
-    def run(self, chunks: DataFrame) -> DataFrame:
-        passed, outputs = [*self.keys, self.order, *self.keep], self.indicators.outputs
-        fields = [T.StructField(name, chunks.schema[name].dataType) for name in passed]
-        fields += [T.StructField("row_no", T.LongType())]
-        fields += [T.StructField(name, T.DoubleType()) for name in self.indicators.stats]
-        columns = {**{name: name for name in passed if name not in outputs}, **outputs}
-        return (
-            chunks.groupBy(*self.keys, "_chunk")
-            .applyInArrow(lambda chunk: self._evaluate(chunk), T.StructType(fields))
-            .selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
-        )
-
-    def _evaluate(self, chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by([(self.order, "ascending"), ("_is_lookup", "ascending")])
-        is_lookup = chunk["_is_lookup"].to_numpy()
-        series = dict(zip(chunk.column_names, chunk.filter(~is_lookup).columns, strict=True))
+        return max(map(rolling.lookback_of, self.sources))
+
+    @property
+    def inputs(self) -> list[str]:
+        return sorted({self.order}.union(*map(rolling.columns_of, self.sources)))
+
+    def run(self, slabs: DataFrame) -> DataFrame:
+        def type_of(source: Source) -> T.DataType:
+            return slabs.schema[source].dataType.elementType if isinstance(source, str) else T.DoubleType()
+
+        types = {name: slabs.schema[name].dataType for name in self.keys}
+        types |= {self.order: type_of(self.order), "row_no": T.LongType()}
+        types |= {name: type_of(source) for name, source in self.indicators.stats.items()}
+        schema = T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+        outputs = [f"{expression} AS {name}" for name, expression in self.indicators.outputs.items()]
+        evaluated = slabs.groupBy(*self.keys, "chunk").applyInArrow(lambda chunk: self.evaluate(chunk), schema)
+        return evaluated.selectExpr(*self.keys, self.order, *outputs)
+
+    def evaluate(self, chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("slab")
+        columns = {name: pc.list_flatten(chunk[name]).combine_chunks() for name in self.inputs}
         for name in self.indicators.filled:
-            series[name] = pc.fill_null_forward(series[name]).fill_null(chunk[f"_before_{name}"][0])
-        values = evaluator(lambda name: series[name].to_numpy())
-
-        is_wanted = is_lookup.copy()
-        is_wanted[~is_lookup] = self.every_row if self.only is None else values(self.only) > 0
-        wanted = np.flatnonzero(is_wanted & chunk["_is_own"].to_numpy())
-        latest = np.cumsum(~is_lookup)[wanted] - 1
-        source = pa.array(latest, mask=latest < 0)
-
-        result = {name: chunk[name].take(wanted) for name in (*self.keys, self.order)}
-        result |= {name: series[name].take(source) for name in self.keep}
-        result["row_no"] = pc.add(source, chunk["_offset"][0].as_py() + 1)
-        for name, stat in self.indicators.stats.items():
-            result[name] = pa.array(values(stat) if len(wanted) else [], pa.float64(), from_pandas=True).take(source)
+            columns[name] = pc.fill_null_forward(columns[name]).fill_null(chunk[f"carried_{name}"][0])
+        values = rolling.evaluator(lambda name: _numbers(columns[name]))
+
+        is_own = pc.equal(chunk["home"], chunk["chunk"])
+        rows = np.flatnonzero(np.repeat(is_own.to_numpy(), pc.list_value_length(chunk[self.order]).fill_null(0)))
+        if self.only is not None:
+            rows = rows[values(self.only)[rows] > 0]
+        elif self.has_lookups:
+            rows = rows[:0]
+        labels = columns[self.order].take(rows)
+        if self.has_lookups:
+            lookups = pc.list_flatten(chunk["lookups"].filter(is_own).combine_chunks())
+            latest = np.searchsorted(_numbers(columns[self.order]), _numbers(lookups), side="right") - 1
+            rows, labels = np.append(rows, latest), pa.concat_arrays([labels, lookups])
+
+        positions = pa.array(rows, mask=rows < 0)
+        result = {name: pa.repeat(chunk[name][0], len(rows)) for name in self.keys}
+        result |= {self.order: labels, "row_no": pc.add(positions, chunk["rows_before"][0].as_py() + 1)}
+        for name, source in self.indicators.stats.items():
+            if isinstance(source, str):
+                result[name] = columns[source].take(positions)
+            elif positions.null_count < len(positions):
+                result[name] = pa.array(np.where(rows < 0, np.nan, values(source)[rows]), from_pandas=True)
+            else:
+                result[name] = pa.nulls(len(positions), pa.float64())
         return pa.table(result)
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """Times become epoch microseconds, and nulls NaN."""
+    return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_numpy(zero_copy_only=False)

@@ -1,88 +1,104 @@
 """Row numbers, running sums and running peaks of series that are too large for one task.
 
-Rows are range-partitioned by series and order, which splits a hot series over as many blocks as it
-needs. Windows run inside a block, and each block is told what the blocks before it add up to.
+Rows are range-partitioned by series and order, which splits a hot series over as many blocks as it needs. Windows
+run inside a block, and each block is told what the blocks before it add up to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import ColumnOrName, or_zero
-from candlemill.session import settle
+from candlemill.session import checkpointed
 
-Measures = Mapping[str, ColumnOrName]
+Values = Mapping[str, ColumnOrName]
 
 
 @dataclass(frozen=True)
-class Ordered:
-    """Rows cut into consecutive blocks. Build it with ``in_order``; read the result from ``rows``."""
-
-    blocks: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[ColumnOrName, ...]
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with everything accumulated so far."""
-        return self.blocks.drop("_block", "_everything")
-
-    def accumulate(
-        self, sums: Measures | None = None, peaks: Measures | None = None, totals: Measures | None = None
-    ) -> Ordered:
-        """Add columns: ``sums`` and ``peaks`` run through the current row, ``totals`` cover the series."""
-        sums, peaks, totals = sums or {}, peaks or {}, totals or {}
-        block = Window.partitionBy("_block", *self.keys).orderBy(*self.order)
-        so_far = block.rowsBetween(Window.unboundedPreceding, 0)
-        whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        added = {name: or_zero(f"_in_{name}") + or_zero(F.sum(value).over(so_far)) for name, value in sums.items()}
-        added |= {name: F.greatest(f"_in_{name}", F.max(value).over(so_far)) for name, value in peaks.items()}
-        added |= {name: F.coalesce(f"_in_{name}", F.sum(value).over(whole)) for name, value in totals.items()}
-
-        carries = self._carries(sums, peaks, totals)
-        same_block = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in ("_block", *self.keys)]
-        joined = self.blocks.join(F.broadcast(carries), same_block, "left")
-        return replace(self, blocks=joined.withColumns(added).drop(*carries.columns))
-
-    def _carries(self, sums: Measures, peaks: Measures, totals: Measures) -> DataFrame:
-        """What each block inherits. Only its first and last series can reach beyond it, so there are at most
-        two rows per shuffle partition, whatever the size of the data."""
-        series = Window.partitionBy(*self.keys).orderBy("_block")
-        earlier = series.rowsBetween(Window.unboundedPreceding, -1)
-        whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            self.blocks.groupBy("_block", *self.keys)
-            .agg(
-                *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-                *(F.max(value).alias(name) for name, value in peaks.items()),
-            )
-            .select(
-                *(F.col(key).alias(f"_of_{key}") for key in ("_block", *self.keys)),
-                *(F.sum(name).over(earlier).alias(f"_in_{name}") for name in sums),
-                *(F.max(name).over(earlier).alias(f"_in_{name}") for name in peaks),
-                *(F.sum(name).over(whole).alias(f"_in_{name}") for name in totals),
-                F.count("*").over(whole).alias("_n_blocks"),
-            )
-            .where(F.col("_n_blocks") > 1)
+class _Measure:
+    """A sum or a peak of ``value``, from the start of a series through the row at offset ``through``."""
+
+    name: str
+    value: ColumnOrName
+    through: int = Window.currentRow
+    is_peak: bool = False
+
+    def of(self, value: ColumnOrName) -> Column:
+        return F.max(value) if self.is_peak else F.sum(value)
+
+    def within(self, block: WindowSpec, carried: Column) -> Column:
+        own = self.of(self.value).over(block.rowsBetween(Window.unboundedPreceding, self.through))
+        if self.is_peak:
+            return F.greatest(carried, own)
+        return or_zero(carried) + or_zero(own) if self.through == Window.currentRow else F.coalesce(carried, own)
+
+    def carried(self, series: WindowSpec) -> Column:
+        through = -1 if self.through == Window.currentRow else self.through
+        return self.of(self.name).over(series.rowsBetween(Window.unboundedPreceding, through))
+
+
+def _join_carries(blocks: DataFrame, keys: Sequence[str], measures: Sequence[_Measure]) -> DataFrame:
+    """Add ``_carried``: each measure over the series' earlier blocks, or over all of them for a total.
+
+    Only a block's first and last series can reach beyond it, so at most two rows per block are broadcast.
+    """
+    series = Window.partitionBy(*keys).orderBy("_block")
+    n_blocks = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    carries = (
+        blocks.groupBy("_block", *keys)
+        .agg(*(measure.of(measure.value).alias(measure.name) for measure in measures))
+        .select(
+            F.struct("_block", *keys).alias("_owner"),
+            F.struct(*(measure.carried(series).alias(measure.name) for measure in measures)).alias("_carried"),
+            (n_blocks > 1).alias("_is_split"),
         )
-
-
-def in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Ordered:
-    """Lay out each series of ``keys`` by ``order``, which must leave no ties. Null is a key like any other."""
+        .where("_is_split")
+    )
+    is_owner = F.struct("_block", *keys) == F.col("_owner")
+    return blocks.join(F.broadcast(carries), is_owner, "left").drop("_owner", "_is_split")
+
+
+def with_running(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    sums: Values | None = None,
+    totals: Values | None = None,
+    peaks: Values | None = None,
+) -> DataFrame:
+    """Add columns along each series of ``keys``, in an ``order`` without ties. Null is a key like any other.
+
+    ``sums`` and ``peaks`` run through the current row, and ``totals`` cover the series. A peak may be that of a sum.
+    """
     blocks = frame.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     if not keys:
         blocks, keys = blocks.withColumn("_everything", F.lit(0)), ["_everything"]
     # Range bounds come from a sample, so the layout is fixed before it is read twice.
-    return Ordered(settle(blocks), tuple(keys), tuple(order))
+    blocks = checkpointed(blocks)
+    n_blocks = blocks.rdd.getNumPartitions()
+
+    summed = [_Measure(name, value) for name, value in (sums or {}).items()]
+    summed += [_Measure(name, value, Window.unboundedFollowing) for name, value in (totals or {}).items()]
+    peaked = [_Measure(name, value, is_peak=True) for name, value in (peaks or {}).items()]
+    for measures in filter(None, (summed, peaked)):
+        if n_blocks > 1:
+            blocks = _join_carries(blocks, keys, measures).repartitionById(n_blocks, "_block")
+            block = Window.partitionBy("_block", *keys).orderBy(*order)
+            added = {measure.name: measure.within(block, F.col("_carried")[measure.name]) for measure in measures}
+        else:
+            block = Window.partitionBy(*keys).orderBy(*order)
+            added = {measure.name: measure.within(block, F.lit(None)) for measure in measures}
+        blocks = blocks.withColumns(added).drop("_carried")
+    return blocks.drop("_block", "_everything")
 
 
 def numbered(frame: DataFrame, name: str, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each series from 1."""
-    return in_order(frame, keys, order).accumulate(sums={name: F.lit(1)}).rows
+    return with_running(frame, keys, order, sums={name: F.lit(1)})
 
 
 def tile_of(position: Column, n_rows: Column, tiles: int) -> Column:
@@ -95,7 +111,6 @@ def tile_of(position: Column, n_rows: Column, tiles: int) -> Column:
 
 def tiled(frame: DataFrame, name: str, order: Sequence[ColumnOrName], tiles: int) -> DataFrame:
     """``ntile`` counted from 0, without gathering all rows in one partition."""
-    counted = in_order(frame, [], order).accumulate(sums={"_position": F.lit(1)}, totals={"_n_rows": F.lit(1)}).rows
-    return counted.withColumn(name, tile_of(F.col("_position") - 1, F.col("_n_rows"), tiles)).drop(
-        "_position", "_n_rows"
-    )
+    counted = with_running(frame, [], order, sums={"_position": F.lit(1)}, totals={"_n_rows": F.lit(1)})
+    tile = tile_of(F.col("_position") - 1, F.col("_n_rows"), tiles)
+    return counted.withColumn(name, tile).drop("_position", "_n_rows")

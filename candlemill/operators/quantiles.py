@@ -12,15 +12,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.ordered import in_order
+from candlemill.operators.ordered import with_running
 
 
 def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with the group's rows that are equal to it
     (``n_equal``), at most it (``n_at_most``) and non-null (``n_values``)."""
     counted = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    ordered = in_order(counted, keys, [value])
-    return ordered.accumulate(sums={"n_at_most": "n_equal"}, totals={"n_values": "n_equal"}).rows
+    return with_running(counted, keys, [value], sums={"n_at_most": "n_equal"}, totals={"n_values": "n_equal"})
 
 
 def quantile_of_ranks(value: str, q: float) -> Column:

@@ -8,39 +8,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, TIMEFRAMES, ceil_time, floor_time, on_grid, steps_of_day
+from candlemill.functions.expressions import derive, summarise
+from candlemill.functions.times import BAR, DAY, TIMEFRAMES, ceil_time, floor_time, on_grid
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed
+
+PERIOD_KEYS = ("symbol", "timeframe")
+ROLL_UPS = {
+    "open": "min_by(open, ts)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, ts)",
+    "volume": "sum(volume)",
+    "n_bars": "sum(n_bars)",
+}
+
+
+def _each_timeframe(timeframes: Sequence[str]) -> Column:
+    """A generator of ``timeframe`` and its ``width`` in seconds."""
+    pairs = ", ".join(f"'{name}', {TIMEFRAMES[name]}" for name in timeframes)
+    return F.explode(F.expr(f"map({pairs})")).alias("timeframe", "width")
 
 
 def roll_up(bars: DataFrame, period: Column, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """OHLCV and bar count per key and period, labelled ``ts``. Bars may themselves be rolled up."""
-    n_bars = F.sum("n_bars") if "n_bars" in bars.columns else F.count("*")
-    return (
-        bars.groupBy(*keys, period.alias("_period"))
-        .agg(
-            F.min_by("open", "ts").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "ts").alias("close"),
-            F.sum("volume").alias("volume"),
-            n_bars.alias("n_bars"),
-        )
-        .withColumnRenamed("_period", "ts")
-    )
+    """The bar count and the OHLCV columns present, per key and period. Bars may themselves be rolled up."""
+    columns = {name: how for name, how in ROLL_UPS.items() if name in bars.columns}
+    columns.setdefault("n_bars", "count(*)")
+    return summarise(bars.groupBy(*keys, period.alias("_period")), **columns).withColumnRenamed("_period", "ts")
 
 
 def resample(bars: DataFrame, timeframes: Sequence[str], label_by_end: bool = False) -> DataFrame:
     """One row per symbol, timeframe and non-empty UTC period.
 
-    Periods include their start and are labelled by it; with ``label_by_end`` the same holds for their end.
-    Bars are rolled up once, to the finest period, before they fan out to the timeframes.
+    Periods include their start and are labelled by it; with ``label_by_end`` the same holds for their end. No period
+    crosses midnight, so one shuffle by day serves them all. Only the finest periods fan out to the timeframes.
     """
     label = ceil_time if label_by_end else floor_time
-    widths = [TIMEFRAMES[name] for name in timeframes]
-    finest = roll_up(bars, label("ts", math.gcd(*widths)))
-    if len(timeframes) == 1:
-        return finest.select("symbol", F.lit(timeframes[0]).alias("timeframe"), *finest.columns[1:])
-    each = F.explode(F.map_from_arrays(F.lit(list(timeframes)), F.lit(widths))).alias("timeframe", "_width")
-    return roll_up(finest.select("*", each), label("ts", F.col("_width")), ["symbol", "timeframe"])
+    by_day = bars.withColumn("_day", label("ts", DAY)).repartition("symbol", "_day")
+    finest = roll_up(by_day, label("ts", math.gcd(*(TIMEFRAMES[name] for name in timeframes))), ["symbol", "_day"])
+    fanned_out = finest.select("*", _each_timeframe(timeframes))
+    return roll_up(fanned_out, label("ts", F.col("width")), [*PERIOD_KEYS, "_day"]).drop("_day")
 
 
 def daily_bars(bars: DataFrame) -> DataFrame:
@@ -48,51 +55,95 @@ def daily_bars(bars: DataFrame) -> DataFrame:
     return roll_up(bars, floor_time("ts", DAY)).withColumn("bar_day", F.to_date("ts"))
 
 
-def fill_grid(bars: DataFrame) -> DataFrame:
-    """Every 5-minute step of each symbol's days, first to last, with close and funding carried over gaps.
+def days_of(bars: Series) -> DataFrame:
+    """The ``daily_bars`` of bars that are packed by day, which takes no shuffle. Each keeps its ``slab``."""
+    return bars.slabs.selectExpr(
+        "symbol",
+        "slab",
+        "date_from_unix_date(int(slab)) AS bar_day",
+        f"timestamp_seconds(slab * {DAY}) AS ts",
+        "array_max(high) AS high",
+        "array_min(low) AS low",
+        "element_at(close, -1) AS close",
+        "aggregate(volume, 0D, (total, part) -> total + part) AS volume",
+    )
 
-    Off-grid bars are ignored. Values are carried from day to day on daily summaries and within a day on
-    its 288 steps, so no task sees a symbol's whole history of bars.
-    """
-    gridded = bars.where(on_grid("ts")).select(
-        "symbol", F.to_date("ts").alias("day"), "ts", "close", "volume", "funding_rate"
+
+def periods_of(bars: Series, timeframes: Sequence[str]) -> Series:
+    """The highs, lows and closes of ``resample``, worked out within each packed day, which takes no shuffle."""
+    cut = (
+        bars.slabs.select("*", _each_timeframe(timeframes))
+        .transform(derive, starts="transform(CAST(ts AS array<long>), second -> second - pmod(second, width))")
+        .transform(derive, lasts="filter(sequence(1, size(ts)), n -> NOT starts[n - 1] <=> get(starts, n))")
+        .transform(derive, lengths="transform(lasts, (n, i) -> n - coalesce(get(lasts, i - 1), 0))")
     )
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    traded_days = (
-        gridded.groupBy("symbol", "day")
-        .agg(
-            F.min_by("close", "ts").alias("first_close"),
-            F.max_by("close", "ts").alias("last_close"),
-            F.max_by("funding_rate", F.when(F.col("funding_rate").isNotNull(), F.col("ts"))).alias("last_funding"),
-        )
-        .withColumns(
-            {
-                "close_before": F.coalesce(F.lag("last_close").over(by_day), "first_close"),
-                "funding_before": F.last("last_funding", True).over(before),
-                "through": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day"),
-            }
-        )
+    periods = cut.selectExpr(
+        *PERIOD_KEYS,
+        "slab",
+        "transform(lasts, n -> timestamp_seconds(starts[n - 1])) AS ts",
+        "zip_with(lasts, lengths, (n, length) -> array_max(slice(high, n - length + 1, length))) AS high",
+        "zip_with(lasts, lengths, (n, length) -> array_min(slice(low, n - length + 1, length))) AS low",
+        "transform(lasts, n -> close[n - 1]) AS close",
+    )
+    return Series(checkpointed(periods), PERIOD_KEYS, DAY)
+
+
+def _calendar(gridded: Series) -> DataFrame:
+    """Every day from a symbol's first to its last, with the close and the funding rate that it starts from."""
+    by_day = Window.partitionBy("symbol").orderBy("traded")
+    traded_days = gridded.slabs.selectExpr(
+        "symbol",
+        "slab AS traded",
+        "close[0] AS first_close",
+        "element_at(close, -1) AS last_close",
+        "try_element_at(array_compact(funding_rate), -1) AS last_funding",
+    ).withColumns(
+        {
+            "close_before": F.coalesce(F.lag("last_close").over(by_day), "first_close"),
+            "funding_before": F.last("last_funding", True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+            "through": F.coalesce(F.lead("traded").over(by_day) - 1, "traded"),
+        }
     )
-    in_gap = F.col("calendar_day") > F.col("day")
-    steps = traded_days.withColumn("calendar_day", F.explode(F.sequence("day", "through"))).select(
+    return traded_days.withColumn("slab", F.explode(F.sequence("traded", "through"))).selectExpr(
         "symbol",
-        F.col("calendar_day").alias("day"),
-        F.coalesce(F.when(in_gap, F.col("last_close")), "close_before").alias("close_before"),
-        F.coalesce(F.when(in_gap, F.col("last_funding")), "funding_before").alias("funding_before"),
+        "slab",
+        "IF(slab > traded, last_close, close_before) AS close_before",
+        "coalesce(IF(slab > traded, last_funding, NULL), funding_before) AS funding_before",
     )
-    today = Window.partitionBy("symbol", "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def fill_grid(bars: Series) -> DataFrame:
+    """Every 5-minute step of each symbol's days, first to last, with close and funding carried over gaps.
+
+    Off-grid bars are ignored. Values are carried from day to day on daily summaries, and within a day on its bars.
+    Each bar then fans out to the steps until the next, so the grid itself is never shuffled or sorted.
+    """
+    gridded = bars.only_rows(lambda bar: on_grid(bar["ts"]), ["close", "volume", "funding_rate"])
+    today = Window.partitionBy("symbol", "slab").orderBy("ts")
+    so_far = today.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    midnight, second = F.col("slab") * DAY, F.unix_seconds("ts")
+    reach = {
+        "first_step": F.when(F.row_number().over(today) == 1, midnight).otherwise(second),
+        "last_step": F.coalesce(F.lead(second).over(today), midnight + DAY) - BAR,
+        "funding_so_far": F.last("funding_rate", True).over(so_far),
+    }
     return (
-        steps.repartition(bars.sparkSession.sparkContext.defaultParallelism, "symbol", "day")
-        .withColumn("ts", F.explode(steps_of_day("day")))
-        .join(gridded.hint("merge"), ["symbol", "day", "ts"], "left")
-        .select(
+        _calendar(gridded)
+        .join(gridded.slabs.hint("merge"), gridded.slab_key, "left")
+        .selectExpr(
+            *("symbol", "slab", "close_before", "funding_before"),
+            "inline_outer(arrays_zip(ts, close, volume, funding_rate))",
+        )
+        .withColumns(reach)
+        .withColumn("step", F.explode(F.sequence("first_step", "last_step", F.lit(BAR))))
+        .withColumn("age", F.col("step") - second)
+        .selectExpr(
             "symbol",
-            "ts",
-            F.col("close").isNotNull().alias("has_bar"),
-            "close",
-            "volume",
-            F.coalesce(F.last("close", True).over(today), "close_before").alias("close_filled"),
-            F.coalesce(F.last("funding_rate", True).over(today), "funding_before").alias("funding_filled"),
+            "timestamp_seconds(step) AS ts",
+            "age <=> 0 AS has_bar",
+            "IF(age = 0, close, NULL) AS close",
+            "IF(age = 0, volume, NULL) AS volume",
+            "IF(age >= 0, close, close_before) AS close_filled",
+            "coalesce(IF(age >= 0, funding_so_far, NULL), funding_before) AS funding_filled",
         )
     )

@@ -28,18 +28,18 @@ class Stat:
     sources: tuple[Stat | str, ...]
     reach: int = 0
 
-    @property
-    def lookback(self) -> int:
-        """Earlier rows that can influence a value, through all levels of nesting."""
-        return self.reach + max(0 if isinstance(source, str) else source.lookback for source in self.sources)
 
-    @property
-    def columns(self) -> set[str]:
-        """The input columns read."""
-        return set().union(*({source} if isinstance(source, str) else source.columns for source in self.sources))
+Source = Stat | str
 
 
-Source = Stat | str
+def lookback_of(source: Source) -> int:
+    """The number of earlier rows that can influence a value, through all levels of nesting."""
+    return 0 if isinstance(source, str) else source.reach + max(map(lookback_of, source.sources))
+
+
+def columns_of(source: Source) -> set[str]:
+    """The input columns that a source reads."""
+    return {source} if isinstance(source, str) else set().union(*map(columns_of, source.sources))
 
 
 def evaluator(column: Callable[[str], np.ndarray]) -> Callable[[Source], np.ndarray]:
@@ -64,14 +64,15 @@ def lag(source: Source, rows: int = 1) -> Stat:
     return Stat(lambda x: np.concatenate([np.full(rows, np.nan), x])[: len(x)], (source,), rows)
 
 
-def lag_in_time(source: Source, clock: Source, ticks: int) -> Stat:
-    """The value of the row whose ``clock``, a rising whole number, is exactly ``ticks`` less; else null."""
+def lag_in_time(source: Source, steps: int, step_micros: int) -> Stat:
+    """The value exactly so many steps earlier, in a series whose ``ts`` lies on a grid; null without such a row."""
 
     def compute(values: np.ndarray, now: np.ndarray) -> np.ndarray:
-        earlier = np.searchsorted(now, now - ticks)
-        return np.where(now[earlier] == now - ticks, values[earlier], np.nan)
+        then = now - steps * step_micros
+        earlier = np.searchsorted(now, then)
+        return np.where(now[earlier] == then, values[earlier], np.nan)
 
-    return Stat(compute, (source, clock), ticks)
+    return Stat(compute, (source, "ts"), steps)
 
 
 def change(source: Source, rows: int = 1) -> Stat:
@@ -112,11 +113,6 @@ def _windowed(method: str, source: Source, span: int, need: int | None, *argumen
     return Stat(compute, (source,), span - 1)
 
 
-def count(source: Source, span: int) -> Stat:
-    """The number of values in the span."""
-    return _windowed("count", source, span, 0)
-
-
 def highest(source: Source, span: int, need: int | None = None) -> Stat:
     """The greatest value of the span."""
     return _windowed("max", source, span, need)
@@ -137,6 +133,13 @@ def quantile(source: Source, q: float, span: int, need: int | None = None) -> St
     return _windowed("quantile", source, span, need, q)
 
 
+def _running_moments(blocks: np.ndarray) -> np.ndarray:
+    """Count, sum and sum of squares from the start of each block, stacked."""
+    known = ~np.isnan(blocks)
+    offsets = np.where(known, blocks, 0)
+    return np.cumsum([known, offsets, offsets**2], axis=-1)
+
+
 def _centred_sums(values: np.ndarray, span: int) -> list[np.ndarray]:
     """Per row: a pivot near the span, and the count, sum and sum of squares of the span's offsets from it.
 
@@ -145,15 +148,10 @@ def _centred_sums(values: np.ndarray, span: int) -> list[np.ndarray]:
     and constant values give exactly zero.
     """
     blocks = np.pad(values, (span, -len(values) % span), constant_values=np.nan).reshape(-1, span)
-    nearby = pd.Series(values).bfill().ffill().to_numpy()
-    pivot = nearby[::span, None]
-    head, tail = blocks[1:] - pivot, blocks[:-1, :0:-1] - pivot
-    sums = [np.repeat(pivot, span)]
-    for term in (np.isfinite, np.nan_to_num, lambda offsets: np.nan_to_num(offsets) ** 2):
-        summed = np.cumsum(term(head), axis=1, dtype=float)
-        summed[:, :-1] += np.cumsum(term(tail), axis=1)[:, ::-1]
-        sums.append(summed.ravel())
-    return [per_row[: len(values)] for per_row in sums]
+    pivot = pd.Series(values).bfill().ffill().to_numpy()[::span, None]
+    sums = _running_moments(blocks[1:] - pivot)
+    sums[..., :-1] += _running_moments(blocks[:-1, :0:-1] - pivot)[..., ::-1]
+    return [per_row.ravel()[: len(values)] for per_row in (np.repeat(pivot, span), *sums)]
 
 
 def _from_moments(formula: Callable[..., np.ndarray], source: Source, span: int, need: int | None) -> Stat:

@@ -1,8 +1,8 @@
 """Greedy spacing: keep a series' first event, then each time the first one that the last kept has released.
 
-Whether an event is kept depends on everything before it, but all a stretch of events needs to know of the
-past is one number: until when it is blocked. So each stretch is first reduced to its few possible outcomes,
-the outcomes of a series are chained, and each stretch is then resolved on its own.
+Whether an event is kept depends on everything before it, but all that a stretch of events needs to know of the
+past is one number: until when it is blocked. So each stretch is first reduced to its few possible outcomes, the
+outcomes of a series are chained, and each stretch is then resolved on its own.
 """
 
 from __future__ import annotations
@@ -15,33 +15,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import BAR, MICROS
-from candlemill.session import settle, tuning
+from candlemill.session import checkpointed, tuning
 
 NEVER_BLOCKED = -(2**63)
 
 
-def _successors(at: np.ndarray, release: np.ndarray) -> np.ndarray:
-    """Index of the event that is kept next if this one is kept; ``len(at)`` if the stretch has none."""
-    return np.maximum(np.searchsorted(at, release), np.arange(1, len(at) + 1))
+def _successors(at: np.ndarray, release: np.ndarray) -> list[int]:
+    """The position of the event that is kept next if this one is kept; ``len(at)`` if the stretch has none."""
+    return np.maximum(np.searchsorted(at, release), np.arange(1, len(at) + 1)).tolist()
 
 
-def _outcomes(at: np.ndarray, release: np.ndarray) -> list[dict[str, int]]:
-    """The stretch as a step function: blocked until ``upto`` or less, it hands on ``release``."""
-    following = _successors(at, release)
-    last_kept = np.where(following < len(at), following, np.arange(len(at)))
-    for _ in range(len(at).bit_length()):
-        last_kept = last_kept[last_kept]
-    handed_on = release[last_kept]
-    step_ends = np.flatnonzero(np.append(handed_on[1:] != handed_on[:-1], True))
-    return [{"upto": at[index], "release": handed_on[index]} for index in step_ends]
+def _outcomes(at: np.ndarray, release: np.ndarray) -> list[list[int]]:
+    """The stretch as pairs ``[upto, handed_on]``: blocked until ``upto`` or less, it blocks until ``handed_on``."""
+    following, handed_on, steps = _successors(at, release), release.tolist(), []
+    for position in reversed(range(len(at))):
+        if following[position] < len(at):
+            handed_on[position] = handed_on[following[position]]
+        if not steps or steps[-1][1] != handed_on[position]:
+            steps.append([at[position], handed_on[position]])
+    return steps[::-1]
 
 
 def _kept(at: np.ndarray, release: np.ndarray, blocked_until: int) -> list[int]:
-    following = _successors(at, release)
-    kept, index = [], np.searchsorted(at, blocked_until)
-    while index < len(at):
-        kept.append(at[index])
-        index = following[index]
+    following, kept, position = _successors(at, release), [], np.searchsorted(at, blocked_until)
+    while position < len(at):
+        kept.append(position)
+        position = following[position]
     return kept
 
 
@@ -54,8 +53,8 @@ def _kept_of(at: pd.Series, release: pd.Series, blocked_until: pd.Series) -> pd.
 
 
 def _pass_through(blocked_until: Column, outcomes: Column) -> Column:
-    reachable = F.filter(outcomes, lambda step: step["upto"] >= blocked_until)
-    return F.coalesce(F.get(reachable, 0)["release"], blocked_until)
+    reachable = F.filter(outcomes, lambda step: step[0] >= blocked_until)
+    return F.coalesce(F.get(reachable, 0)[1], blocked_until)
 
 
 def keep_spaced(events: DataFrame, keys: Sequence[str], at: Column, release: Column, step: int = 1) -> DataFrame:
@@ -64,23 +63,27 @@ def keep_spaced(events: DataFrame, keys: Sequence[str], at: Column, release: Col
     ``at`` and ``release`` are whole numbers. A series has at most one event per value of ``at``, and about
     ``step`` lies between neighbouring values, which bounds a stretch at ``chunkRows`` events.
     """
-    events = settle(events.withColumns({"_at": at, "_release": release}))
     width = step * tuning(events.sparkSession, "chunkRows")
-    stretches = (
-        events.groupBy(*keys, F.floor(F.col("_at") / width).alias("_stretch"))
-        .agg(F.sort_array(F.collect_list(F.struct("_at", "_release"))).alias("_events"))
-        .select(*keys, "_stretch", "_events._at", "_events._release")
+    event = F.struct(at.alias("_at"), release.alias("_release"), *(name for name in events.columns if name not in keys))
+    stretches = checkpointed(
+        events.groupBy(*keys, F.floor(at / width).alias("_stretch")).agg(
+            F.sort_array(F.collect_list(event)).alias("_events")
+        )
     )
-    outcomes = F.pandas_udf(_outcomes_of, "array<struct<upto: long, release: long>>")("_at", "_release")
+    outcomes = F.pandas_udf(_outcomes_of, "array<array<long>>")("_events._at", "_events._release")
     earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         stretches.select(*keys, "_stretch", outcomes.alias("_outcomes"))
         .withColumn("_earlier", F.collect_list("_outcomes").over(earlier))
         .select(*keys, "_stretch", F.aggregate("_earlier", F.lit(NEVER_BLOCKED), _pass_through).alias("_until"))
     )
-    kept = F.pandas_udf(_kept_of, "array<long>")("_at", "_release", "_until")
-    survivors = stretches.join(blocks, [*keys, "_stretch"]).select(*keys, F.explode(kept).alias("_at"))
-    return events.join(survivors, [*keys, "_at"], "left_semi").drop("_at", "_release")
+    kept = F.pandas_udf(_kept_of, "array<int>")("_events._at", "_events._release", "_until")
+    return (
+        stretches.join(blocks, [*keys, "_stretch"])
+        .withColumn("_kept", kept)
+        .selectExpr(*keys, "inline(transform(_kept, position -> _events[position]))")
+        .select(*events.columns)
+    )
 
 
 def keep_spaced_in_time(events: DataFrame, keys: Sequence[str], ts: str, release: Column) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import holds, or_zero
+from candlemill.functions.expressions import summarise
+from candlemill.functions.numeric import or_zero
 from candlemill.functions.times import Period
-from candlemill.session import settle, stage
+from candlemill.session import checkpointed, concurrently, spread
 from candlemill.sources import api_pages, csv_bars
 from candlemill.sources.bars import BAR_SCHEMA, BAR_TYPES, RESEARCH_PERIOD, latest_deliveries, read_lake
 from candlemill.sources.columns import with_absent_as_null, with_types
@@ -31,14 +32,14 @@ def convert_csv_bars(
     held = read_added_rows(spark, lake, BAR_SCHEMA).select("symbol")
     if older_lake:
         held = held.union(read_lake(spark, older_lake).select("symbol"))
-    wanted = settle(
+    wanted = checkpointed(
         read_watch_list(spark, symbols)
         .join(csv_bars.symbol_files(lines), "symbol", "left")
         .join(held.distinct().withColumn("stored", F.lit(True)), "symbol", "left")
     )
     pending = wanted.where(F.col("stored").isNull()).select("file_name", "symbol")
-    typed = settle(csv_bars.typed_lines(lines).drop("line_text").join(pending, "file_name"))
-    report = settle(csv_bars.judge_files(wanted, csv_bars.headers(lines), typed, period))
+    typed = checkpointed(csv_bars.typed_lines(lines).drop("line_text").join(pending, "file_name"))
+    report = checkpointed(csv_bars.judge_files(wanted, csv_bars.headers(lines), typed, period))
     accepted = typed.where(period.contains("ts")).join(report.where("status = 'converted'"), "symbol", "left_semi")
     with Run(spark, lake) as run:
         run.add_rows(_as_stored(accepted.withColumnRenamed("line_no", "bar_id")), by=["symbol"], order=["ts", "bar_id"])
@@ -47,8 +48,8 @@ def convert_csv_bars(
 
 
 def quarantine_csv_lines(spark: SparkSession, landed: str, out: str) -> DataFrame:
-    """Type every landed line; write the good ones as ``rows`` and the others, with text and reason, as ``quarantine``."""
-    typed = settle(csv_bars.typed_lines(csv_bars.read_lines(spark, landed)))
+    """Type every landed line; write the good ones as ``rows``, the others with text and reason as ``quarantine``."""
+    typed = checkpointed(csv_bars.typed_lines(csv_bars.read_lines(spark, landed)))
     is_good = F.col("verdict") == "ok"
     refused = typed.where(~is_good).selectExpr("file_name", "line_no", "verdict AS reason", "line_text")
     with Run(spark, out) as run:
@@ -58,12 +59,15 @@ def quarantine_csv_lines(spark: SparkSession, landed: str, out: str) -> DataFram
 
 def pages_to_bars(spark: SparkSession, pages: str, settlements: str, out: str) -> DataFrame:
     """Write full bar histories from exchange replies as CSV per symbol, and the pages that yielded nothing."""
-    landed = read_table(spark, pages)
-    bars = settle(api_pages.bar_histories(landed, read_settlements(spark, settlements)))
-    with Run(spark, out) as run:
+    landed = spread(read_table(spark, pages))
+
+    def write_bars() -> DataFrame:
+        bars = checkpointed(api_pages.bar_histories(landed, read_settlements(spark, settlements)))
         run.csv("bars", bars, by=["symbol"], order=["ts"])
-        run.csv("unusable_pages", api_pages.unusable_pages(landed))
-    return bars
+        return bars
+
+    with Run(spark, out) as run:
+        return concurrently(spark, [write_bars, lambda: run.csv("unusable_pages", api_pages.unusable_pages(landed))])[0]
 
 
 def start_store(spark: SparkSession, lake: str, store: str) -> None:
@@ -78,13 +82,14 @@ def update_store(spark: SparkSession, store: str, pages: str) -> DataFrame:
 
     The resume point comes from the store and new bars appear all at once, so reruns neither lose nor double any.
     """
-    candidates = api_pages.entries(read_table(spark, pages), api_pages.KLINE).withColumnRenamed("page_id", "bar_id")
+    candidates = api_pages.entries(spread(read_table(spark, pages)), api_pages.KLINE)
     by_symbol = read_added_rows(spark, store, BAR_SCHEMA).groupBy("symbol")
-    saved = settle(by_symbol.agg(F.max("ts").alias("last_saved_ts"), F.count("*").alias("n_stored")))
-    fresh = stage(_as_stored(candidates.join(saved, "symbol", "left").where(~holds(F.col("ts") <= F.col("last_saved_ts")))))
+    saved = checkpointed(summarise(by_symbol, last_saved_ts="max(ts)", n_stored="count(*)"))
+    newer = candidates.join(saved, "symbol", "left").where("last_saved_ts IS NULL OR ts > last_saved_ts")
+    fresh = checkpointed(_as_stored(newer.withColumnRenamed("page_id", "bar_id")))
     with Run(spark, store) as run:
         run.add_rows(fresh)
-    added = fresh.groupBy("symbol").agg(F.count("*").alias("n"), F.sum("volume").alias("volume"), F.max("ts").alias("ts"))
+    added = summarise(fresh.groupBy("symbol"), n="count(*)", volume="sum(volume)", ts="max(ts)")
     return saved.join(added, "symbol", "full").select(
         "symbol",
         F.when(F.col("last_saved_ts").isNull(), "full").otherwise("update").alias("load_mode"),

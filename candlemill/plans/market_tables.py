@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.functions.times import ALL_TIME, Period
 from candlemill.market.regimes import combined_regime
-from candlemill.market.sentiment import sentiment_index
+from candlemill.market.sentiment import SENTIMENT_INPUTS, sentiment_index
 from candlemill.market.strength import relative_strength
 from candlemill.operators.resample import daily_bars
-from candlemill.session import stage
-from candlemill.sources.bars import POSITIONING, clean_bars, read_lake
+from candlemill.sources.bars import clean_bars, packed_bars, read_lake
 from candlemill.sources.outputs import Run
 from candlemill.sources.symbols import only_listed, read_watch_list
 
@@ -21,25 +20,31 @@ def scoped_lake(spark: SparkSession, lake: str, symbols: str = "", period: Perio
     return only_listed(deliveries, read_watch_list(spark, symbols)) if symbols else deliveries
 
 
-def write_strength(run: Run, bars: DataFrame) -> DataFrame:
-    """Write a run's ``strength`` table, ordered by day and symbol."""
-    return run.parquet("strength", relative_strength(daily_bars(bars)), order=["bar_day", "symbol"])
+def write_strength(run: Run, days: DataFrame) -> DataFrame:
+    """Write a run's ``strength`` table from daily bars, ordered by day and symbol."""
+    return run.table("strength", relative_strength(days), order=["bar_day", "symbol"])
 
 
 def build_strength(spark: SparkSession, lake: str, out: str, symbols: str = "", period: Period = ALL_TIME) -> DataFrame:
     """Rank the symbols each day by their seven-day return, and record their liquidity."""
     with Run(spark, out) as run:
-        return write_strength(run, clean_bars(scoped_lake(spark, lake, symbols, period)))
+        return write_strength(run, daily_bars(clean_bars(scoped_lake(spark, lake, symbols, period))))
 
 
-def build_sentiment(spark: SparkSession, lake: str, out: str, symbols: str = "", period: Period = ALL_TIME) -> DataFrame:
+def build_sentiment(
+    spark: SparkSession, lake: str, out: str, symbols: str = "", period: Period = ALL_TIME
+) -> DataFrame:
     """Build the market sentiment panel on a complete 5-minute grid."""
-    bars = stage(clean_bars(scoped_lake(spark, lake, symbols, period), POSITIONING))
+    bars = packed_bars(scoped_lake(spark, lake, symbols, period), SENTIMENT_INPUTS)
     with Run(spark, out) as run:
-        return run.parquet("sentiment", sentiment_index(bars))
+        return run.table("sentiment", sentiment_index(bars))
 
 
 def build_regimes(spark: SparkSession, lake: str, out: str, symbols: str = "", hindsight: bool = True) -> DataFrame:
-    """Code each symbol's days by trend and volatility state."""
+    """Code each symbol's days by trend and volatility state.
+
+    Without ``hindsight`` a day's volatility state rests only on the returns up to it.
+    """
+    days = daily_bars(clean_bars(scoped_lake(spark, lake, symbols)))
     with Run(spark, out) as run:
-        return run.parquet("regimes", combined_regime(daily_bars(clean_bars(scoped_lake(spark, lake, symbols))), hindsight))
+        return run.table("regimes", combined_regime(days, hindsight))

@@ -11,7 +11,7 @@ from candlemill.functions.aggregates import share
 from candlemill.functions.text import state_label
 from candlemill.operators.blocks import BlockSplits
 from candlemill.research import overfitting, overview, performance, regime_codes
-from candlemill.session import concurrently, settle
+from candlemill.session import checkpointed, concurrently
 from candlemill.sources.columns import require, with_absent_as_null, with_types
 from candlemill.sources.outputs import Run
 from candlemill.sources.tables import (
@@ -50,8 +50,8 @@ def report_robustness(
         sharpes, tested = concurrently(
             spark,
             [
-                lambda: run.parquet("deflated_sharpe", overfitting.deflated_sharpe(returns)),
-                lambda: run.parquet("splits", overfitting.overfitting_splits(returns, splits)),
+                lambda: run.table("deflated_sharpe", overfitting.deflated_sharpe(returns)),
+                lambda: run.table("splits", overfitting.overfitting_splits(returns, splits)),
             ],
         )
         worst = tested.orderBy("test_sharpe", "blocks").limit(WORST_SPLITS)
@@ -60,7 +60,7 @@ def report_robustness(
 
 def summarise_runs(spark: SparkSession, trades: str, out: str) -> DataFrame:
     """Summarise each run's expectancy, Sharpe ratio and drawdown as readable text."""
-    summary = settle(performance.run_summary(_by_variant(with_results(read_trades(spark, trades, ("trade_id", "exit_ts"))))))
+    summary = checkpointed(performance.run_summary(_by_variant(with_results(read_trades(spark, trades, ("trade_id", "exit_ts"))))))
     shown = {name: F.round(name, 4) if kind == "double" else F.col(name) for name, kind in summary.dtypes}
     lines = [F.concat(F.lit(f"{name:<15}"), state_label(value)) for name, value in shown.items()]
     with Run(spark, out) as run:
@@ -71,7 +71,7 @@ def summarise_runs(spark: SparkSession, trades: str, out: str) -> DataFrame:
 def break_down_trades(spark: SparkSession, trades: str, out: str, by: Sequence[str] = performance.KPI_GROUPS) -> DataFrame:
     """Win rate, profit factor and typical results per combination of those ``by`` columns that the store has."""
     rows = distinct_trades(with_results(read_trades(spark, trades)))
-    table = settle(performance.group_kpis(rows, [name for name in by if name in rows.columns]))
+    table = checkpointed(performance.group_kpis(rows, [name for name in by if name in rows.columns]))
     with Run(spark, out) as run:
         run.csv("kpis", table)
     return table
@@ -80,11 +80,11 @@ def break_down_trades(spark: SparkSession, trades: str, out: str, by: Sequence[s
 def report_performance(spark: SparkSession, trades: str, out: str, initial_equity: float = performance.REPORT_EQUITY) -> DataFrame:
     """Each run's headline figures, with its daily equity and monthly profit."""
     stored = read_trades(spark, trades, ("entry_ts", "exit_ts", "pnl"))
-    closed = settle(_by_variant(with_absent_as_null(stored, {"regime_up": "boolean"})).select("variant", "exit_ts", "pnl", "regime_up"))
+    closed = checkpointed(_by_variant(with_absent_as_null(stored, {"regime_up": "boolean"})).select("variant", "exit_ts", "pnl", "regime_up"))
     tables = {"daily_equity": performance.daily_equity(closed, initial_equity), "monthly_pnl": performance.monthly_calendar(closed)}
     with Run(spark, out) as run:
         equity = run.tables(tables)["daily_equity"]
-        return run.parquet("figures", performance.headline_figures(closed, equity, initial_equity))
+        return run.table("figures", performance.headline_figures(closed, equity, initial_equity))
 
 
 def report_overview(spark: SparkSession, trades: str, scores: str, out: str, regimes: str = "", model: str = "p_trees") -> DataFrame:
@@ -100,12 +100,12 @@ def report_overview(spark: SparkSession, trades: str, scores: str, out: str, reg
         rows = regime_codes.with_codes(rows).select("*", found)
     optional = {"rs_pct": "double", "win": "int", "exit_final": "int"}
     rows = with_absent_as_null(rows, optional).select("trade_id", "symbol", "entry_ts", "pnl_r", "risk_on", "has_regime", *optional)
-    scored = settle(overview.with_score(rows, read_scores(spark, scores), model))
+    scored = checkpointed(overview.with_score(rows, read_scores(spark, scores), model))
     with Run(spark, out) as run:
         unscored = scored.where("coverage != 'SCORED'").selectExpr("trade_id", "symbol", "entry_ts", "coverage AS reason")
         matched = scored.agg(share(F.col("has_regime")).alias("regime_match_rate"))
         writes = [
-            lambda: run.parquet("breakdowns", overview.breakdowns(scored)),
+            lambda: run.table("breakdowns", overview.breakdowns(scored)),
             lambda: run.csv("unscored_trades", unscored),
             lambda: run.json("coverage.json", matched.first().asDict()),
         ]

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +15,20 @@ from candlemill.market.benchmarks import Benchmarks
 from candlemill.market.panel import with_features
 from candlemill.market.strength import relative_strength
 from candlemill.operators.ordered import numbered
-from candlemill.operators.resample import daily_bars
+from candlemill.operators.resample import days_of
+from candlemill.operators.series import Series
 from candlemill.plans.market_tables import scoped_lake, write_strength
-from candlemill.session import settle
-from candlemill.sources.bars import POSITIONING, read_lake, staged_bars
-from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs
+from candlemill.session import checkpointed, concurrently
+from candlemill.sources.bars import FEATURE_INPUTS, packed_bars, read_lake
+from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs, stable_key
 from candlemill.sources.signals import compact, read_signals, write_signals
-from candlemill.sources.tables import read_predictions
+from candlemill.sources.symbols import with_bars_flag
+from candlemill.sources.tables import read_predictions, read_table
 from candlemill.trading import long_entries, short_entries
 from candlemill.trading.filters import ScanFilters
 from candlemill.trading.gates import with_predictions
 from candlemill.trading.long_entries import LongEntry
-from candlemill.trading.short_entries import ShortEntry
+from candlemill.trading.short_entries import FAMILIES, ShortEntry
 
 Entry = ShortEntry | LongEntry
 NAMED_IN_ERRORS = 50
@@ -38,12 +38,6 @@ class SymbolsWithoutBars(ValueError):
     """Signals name symbols that the lake does not have."""
 
 
-def stable_key(tag: str, *settings: object) -> str:
-    """A readable tag plus a digest of the settings that shaped a result, the same in every run."""
-    digest = hashlib.sha256(json.dumps(settings, default=asdict, sort_keys=True).encode()).hexdigest()
-    return f"{tag}-{digest[:10]}"
-
-
 @dataclass(frozen=True)
 class Scan:
     """A lake, narrowed to a watch list and a period, in which to look for entries."""
@@ -55,23 +49,25 @@ class Scan:
     filters: ScanFilters = ScanFilters()
 
     @cached_property
-    def bars(self) -> DataFrame:
-        """The clean bars, staged on first use."""
-        return staged_bars(scoped_lake(self.spark, self.lake, self.symbols, self.period), POSITIONING)
+    def bars(self) -> Series:
+        """The clean bars, packed on first use."""
+        return packed_bars(scoped_lake(self.spark, self.lake, self.symbols, self.period), FEATURE_INPUTS)
 
     def detect(self, entries: Sequence[Entry], strength: DataFrame) -> DataFrame:
         """The signals of every setting, told apart by ``entry_tag``."""
         shorts = [entry for entry in entries if isinstance(entry, ShortEntry)]
-        found = [long_entries.signals(self.bars, strength, entry, self.filters) for entry in entries if entry not in shorts]
+        longs = [entry for entry in entries if isinstance(entry, LongEntry)]
+        found = [long_entries.signals(self.bars, strength, entry, self.filters) for entry in longs]
         if shorts:
             found.append(short_entries.signals(self.bars, strength, shorts, self.filters))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
-    def write_store(self, run: Run, entry: Entry, benchmarks: Benchmarks) -> DataFrame:
+    def write_store(self, run: Run, entry: Entry, benchmarks: Benchmarks, sentiment: str = "") -> DataFrame:
         """Write a run's ``strength`` table and its ``signals`` with their features; returns the store as read back."""
-        found = self.detect([entry], write_strength(run, self.bars)).drop("entry_tag", "signal_id")
-        signals = settle(numbered(found, "signal_id", ["ts", "symbol"]))
-        featured = settle(compact(with_features(signals, self.bars, benchmarks), exact=signals.columns))
+        found = self.detect([entry], write_strength(run, days_of(self.bars))).drop("entry_tag", "signal_id")
+        signals = checkpointed(numbered(checkpointed(found), "signal_id", ["ts", "symbol"]))
+        panel = read_table(self.spark, sentiment) if sentiment else None
+        featured = checkpointed(compact(with_features(signals, self.bars, benchmarks, panel), exact=signals.columns))
         run.note["n_signals"] = signals.count()
         if featured.count() != run.note["n_signals"]:
             raise RuntimeError("adding features changed the number of signals")
@@ -79,17 +75,17 @@ class Scan:
 
     def stored_signals(self, entries: Sequence[Entry], folder: str) -> DataFrame:
         """``detect``, but a setting already in the folder for this period and these filters is only read."""
-        keys = {entry.tag: stable_key(entry.tag, entry, self.period, self.filters) for entry in entries}
+        keys = {entry: stable_key(entry.tag, entry, self.period, self.filters) for entry in entries}
         done = finished_keys(self.spark, folder)
-        missing = [entry for entry in dict.fromkeys(entries) if keys[entry.tag] not in done]
-        if missing:
-            key_of = F.map_from_arrays(F.lit(list(keys)), F.lit(list(keys.values())))
-            found = self.detect(missing, settle(relative_strength(daily_bars(self.bars))))
+        if missing := {entry: key for entry, key in keys.items() if key not in done}:
+            found = self.detect(list(missing), relative_strength(days_of(self.bars)))
+            names = parameter_table(self.spark, [{"entry_tag": entry.tag, "key": keys[entry]} for entry in missing])
             with Run(self.spark, folder) as run:
-                keyed = settle(found.withColumn("key", key_of[F.col("entry_tag")]))
+                keyed = checkpointed(found.join(F.broadcast(names), "entry_tag"))
                 run.parquet("signals", keyed, by=["key"], order=["symbol", "ts"])
-                run.note["keys"] = [keys[entry.tag] for entry in missing]
-        return read_from_all_runs(self.spark, folder, "signals").where(F.col("key").isin(list(keys.values()))).drop("key")
+                run.note["keys"] = list(missing.values())
+        stored = read_from_all_runs(self.spark, folder, "signals")
+        return stored.where(F.col("key").isin(*keys.values())).drop("key")
 
 
 def scan_short(
@@ -101,10 +97,14 @@ def scan_short(
     entry: ShortEntry = ShortEntry(),
     filters: ScanFilters = ScanFilters(),
     benchmarks: Benchmarks = Benchmarks(),
+    sentiment: str = "",
 ) -> DataFrame:
-    """Find short entries after a boom and a stall, and store them with their features."""
+    """Find short entries after a boom and a stall, and store them with their features.
+
+    The market sentiment is computed from the scanned bars, unless ``sentiment`` names a stored panel.
+    """
     with Run(spark, out) as run:
-        return Scan(spark, lake, symbols, period, filters).write_store(run, entry, benchmarks)
+        return Scan(spark, lake, symbols, period, filters).write_store(run, entry, benchmarks, sentiment)
 
 
 def scan_long(
@@ -116,10 +116,14 @@ def scan_long(
     entry: LongEntry = LongEntry(),
     filters: ScanFilters = ScanFilters(),
     benchmarks: Benchmarks = Benchmarks(),
+    sentiment: str = "",
 ) -> DataFrame:
-    """Find long entries on a retested daily breakout, and store them with their features."""
+    """Find long entries on a retested daily breakout, and store them with their features.
+
+    The market sentiment is computed from the scanned bars, unless ``sentiment`` names a stored panel.
+    """
     with Run(spark, out) as run:
-        return Scan(spark, lake, symbols, period, filters).write_store(run, entry, benchmarks)
+        return Scan(spark, lake, symbols, period, filters).write_store(run, entry, benchmarks, sentiment)
 
 
 def scan_families(
@@ -128,20 +132,13 @@ def scan_families(
     symbols: str,
     out: str,
     period: Period = ALL_TIME,
-    families: Sequence[str] = tuple(short_entries.FAMILIES),
+    families: Sequence[str] = tuple(FAMILIES),
 ) -> DataFrame:
     """Detect short signals for all settings of the named strategy families at once, reusing stored results."""
-    members = [(family, entry) for family in families for entry in short_entries.FAMILIES[family]]
+    members = [(family, entry) for family in families for entry in FAMILIES[family]]
     signals = Scan(spark, lake, symbols, period).stored_signals([entry for _, entry in members], out)
-    rows = [{"entry_tag": entry.tag, "family": family, **asdict(entry)} for family, entry in members]
-    settings = parameter_table(spark, rows, f"entry_tag string, family string, {short_entries.SETTING_SCHEMA}")
-    return F.broadcast(settings).join(signals.drop("entry_rule"), "entry_tag").drop("entry_tag")
-
-
-def with_bars_flag(signals: DataFrame, lake: DataFrame) -> DataFrame:
-    """Add ``kept``: whether the signal's symbol occurs in the lake."""
-    stored = lake.select("symbol").distinct().withColumn("kept", F.lit(True))
-    return signals.join(stored, "symbol", "left").fillna(False, ["kept"])
+    settings = [{"entry_tag": entry.tag, "family": family, **asdict(entry)} for family, entry in members]
+    return F.broadcast(parameter_table(spark, settings)).join(signals.drop("entry_rule"), "entry_tag").drop("entry_tag")
 
 
 def preflight(
@@ -151,27 +148,35 @@ def preflight(
 
     With ``strict``, such symbols are an error.
     """
-    scoped = settle(with_bars_flag(read_signals(spark, signals).where(period.contains("ts")), read_lake(spark, lake)))
+    in_period = read_signals(spark, signals).where(period.contains("ts"))
+    scoped = checkpointed(with_bars_flag(in_period, read_lake(spark, lake)))
     dropped = scoped.where("NOT kept")
     if strict and (unknown := dropped.select("symbol").distinct().orderBy("symbol").take(NAMED_IN_ERRORS)):
         raise SymbolsWithoutBars(f"no bars for {', '.join(row.symbol for row in unknown)}")
-    kept = settle(numbered(scoped.where("kept"), "seq_no", ["ts", "symbol", "signal_id"]))
     counts = scoped.selectExpr(
         "string(max(ts)) AS latest_signal",
         "count_if(kept) AS n_kept",
         "count_if(NOT kept) AS n_dropped",
         "count(DISTINCT IF(kept, symbol, NULL)) AS n_symbols",
     )
+
+    def write_kept() -> DataFrame:
+        kept = numbered(scoped.where("kept"), "seq_no", ["ts", "symbol", "signal_id"])
+        return run.table("signals", kept, order=["seq_no"])
+
     with Run(spark, out) as run:
-        run.parquet("signals", kept, order=["seq_no"])
-        run.json("scope.json", {"period": asdict(period), **counts.first().asDict()})
-    return kept.unionByName(dropped, allowMissingColumns=True)
+        written, note = concurrently(spark, [write_kept, counts.first])
+        run.json("scope.json", {"period": asdict(period), **note.asDict()})
+    return written.unionByName(dropped, allowMissingColumns=True)
 
 
-def attach_predictions(spark: SparkSession, signals: str, predictions: str, out: str, max_age_minutes: int = 10) -> DataFrame:
+def attach_predictions(
+    spark: SparkSession, signals: str, predictions: str, out: str, max_age_minutes: int = 10
+) -> DataFrame:
     """Give each signal the latest recent probability of a feed, and report how many got one."""
     attached = with_predictions(read_signals(spark, signals), read_predictions(spark, predictions), max_age_minutes)
     with Run(spark, out) as run:
-        written = run.parquet("signals", attached)
-        run.json("coverage.json", written.selectExpr("count(*) AS n_signals", "count(meta_p) AS n_matched").first().asDict())
+        written = run.table("signals", attached)
+        coverage = written.selectExpr("count(*) AS n_signals", "count(meta_p) AS n_matched").first()
+        run.json("coverage.json", coverage.asDict())
     return written

@@ -1,10 +1,9 @@
-"""Comparing many settings. They are traded together, as values of one more column, and kept once finished."""
+"""Comparing entry and exit settings. They are traded together, as values of one more column, and kept once done."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,67 +11,78 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.grids import parameter_table
 from candlemill.functions.times import ALL_TIME, Period
-from candlemill.plans.backtests import EQUITY_COLUMNS
-from candlemill.plans.scans import Entry, Scan, stable_key, with_bars_flag
-from candlemill.research.performance import policy_measures, ranked, variant_measures
-from candlemill.session import concurrently, settle
-from candlemill.sources.bars import read_lake, staged_bars
-from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs
+from candlemill.plans.scans import Entry, Scan
+from candlemill.research.leaderboard import ranked, variant_measures
+from candlemill.session import checkpointed, concurrently
+from candlemill.sources.bars import packed_bars, read_lake
+from candlemill.sources.outputs import Run, finished_keys, read_from_all_runs, stable_key
 from candlemill.sources.signals import read_signals
-from candlemill.sources.tables import read_predictions
-from candlemill.trading.book import Market, TradingRules, as_stored, trade
-from candlemill.trading.gates import ALL_POLICIES, PROBABILITY_THRESHOLD, Policy, with_gates, with_predictions
-from candlemill.trading.labels import ExitRule
+from candlemill.trading.book import EQUITY_COLUMNS, Market, TradingRules, as_stored, needed_columns, trade
 from candlemill.trading.long_entries import LongEntry
+from candlemill.trading.orders import TRAIL_MODES, VWAP_MODES, ExitRule
 from candlemill.trading.short_entries import FAMILIES, ShortEntry
 
-log = logging.getLogger(__name__)
-
 EXIT_GRID = tuple(starmap(ExitRule, product((2.0, 2.5), (8.0, 12.0), (72, 0))))
+EXIT_STYLES = (
+    ExitRule(),
+    ExitRule(market_scaled=True),
+    *(ExitRule(trail_mode=mode) for mode in TRAIL_MODES),
+    *(ExitRule(vwap_mode=mode) for mode in VWAP_MODES),
+)
 WAVE_SIZE = 256
 
+Pairs = Mapping[str, tuple[Entry, ExitRule]]
+
+
+def _write_variants(run: Run, labelled: DataFrame, rules: TradingRules) -> None:
+    """Trade each ``variant`` of labelled signals, and write its trades, equity and measures."""
+    trades = checkpointed(trade(labelled, ["variant"], rules))
+    writes = [
+        lambda: run.parquet("trades", as_stored(trades), by=["variant"], order=["trade_no"]),
+        lambda: run.parquet("equity", trades.select("variant", *EQUITY_COLUMNS), order=["variant", "trade_no"]),
+        lambda: run.parquet("measures", variant_measures(trades, rules.sizing.equity)),
+    ]
+    concurrently(run.spark, writes)
 
-def _trade_wave(
-    run: Run, signals: DataFrame, market: Market, wave: Mapping[str, tuple[Entry, ExitRule]], rules: TradingRules
-) -> None:
-    """Trade pairs of entry and exit setting. A bar that several entry settings share is labelled only once."""
-    rows = [{"variant": key, "entry_tag": entry.tag, "exit_tag": exit_rule.tag} for key, (entry, exit_rule) in wave.items()]
-    orders = signals.join(F.broadcast(parameter_table(run.spark, rows)), "entry_tag")
-    entries = market.enter(orders.select("signal_id", "symbol", "ts", "side", "entry").distinct(), rules)
-    labelled = market.label(entries, [exit_rule for _, exit_rule in wave.values()], rules)
+
+def _label_pairs(signals: DataFrame, market: Market, pairs: Pairs, rules: TradingRules) -> DataFrame:
+    """Label the signals of each pair as a ``variant``. A bar that several entry settings share is labelled once."""
+    names = [{"variant": key, "entry_tag": entry.tag, "exit_tag": rule.tag} for key, (entry, rule) in pairs.items()]
+    orders = signals.join(F.broadcast(parameter_table(signals.sparkSession, names)), "entry_tag")
+    exits = list(dict.fromkeys(rule for _, rule in pairs.values()))
+    entries = market.enter(orders.select(*needed_columns(exits)).distinct(), exits, rules.costs)
     key = ["symbol", "signal_id", "exit_tag"]
-    trades = settle(trade(orders.select("variant", *key).join(labelled, key), ["variant"], rules))
-    concurrently(
-        run.spark,
-        [
-            lambda: run.parquet("trades", as_stored(trades), by=["variant"], order=["trade_no"]),
-            lambda: run.parquet("equity", trades.select("variant", *EQUITY_COLUMNS), order=["variant", "trade_no"]),
-            lambda: run.parquet("measures", variant_measures(trades, rules.sizing.equity)),
-        ],
-    )
-    run.note["keys"] = list(wave)
-
-
-def _sweep(scan: Scan, out: str, entries: Sequence[Entry], exits: Sequence[ExitRule], rules: TradingRules, wave_size: int) -> DataFrame:
+    return orders.select("variant", *key).join(market.label(entries, exits), key)
+
+
+def _sweep(
+    scan: Scan, out: str, entries: Sequence[Entry], exits: Sequence[ExitRule], rules: TradingRules, wave_size: int
+) -> DataFrame:
     spark, results = scan.spark, f"{out}/results"
     pairs = {
-        stable_key(f"{entry.tag}_{exit_rule.tag}", scan.period, scan.filters, rules): (entry, exit_rule)
-        for entry, exit_rule in product(entries, exits)
+        stable_key(f"{entry.tag}_{rule.tag}", scan.period, scan.filters, rules): (entry, rule)
+        for entry, rule in product(entries, exits)
     }
     done = finished_keys(spark, results)
-    pending = [key for key in pairs if key not in done]
-    if pending:
+    if pending := [(key, pair) for key, pair in pairs.items() if key not in done]:
         bars = scan.bars
-        signals, market = concurrently(spark, [lambda: scan.stored_signals(entries, f"{out}/signals"), lambda: Market.of(bars)])
+        steps = [lambda: checkpointed(scan.stored_signals(entries, f"{out}/signals")), lambda: Market.of(bars)]
+        signals, market = concurrently(spark, steps)
         for start in range(0, len(pending), wave_size):
+            wave = dict(pending[start : start + wave_size])
             with Run(spark, results) as run:
-                wave = {key: pairs[key] for key in pending[start : start + wave_size]}
-                _trade_wave(run, rules.strong(signals), market, wave, rules)
+                _write_variants(run, _label_pairs(rules.strong(signals), market, wave, rules), rules)
+                run.note["keys"] = list(wave)
 
-    settings = [{"variant": key, **asdict(entry), **asdict(exit_rule)} for key, (entry, exit_rule) in pairs.items()]
-    board = settle(ranked(parameter_table(spark, settings).join(read_from_all_runs(spark, results, "measures"), "variant")))
+    settings = [{"variant": key, **asdict(entry), **asdict(rule)} for key, (entry, rule) in pairs.items()]
+    measures = parameter_table(spark, settings).join(read_from_all_runs(spark, results, "measures"), "variant")
     with Run(spark, out) as run:
-        run.csv("leaderboard", board, order=["board_rank"])
+        return _write_leaderboard(run, measures)
+
+
+def _write_leaderboard(run: Run, measures: DataFrame) -> DataFrame:
+    board = checkpointed(ranked(measures))
+    run.csv("leaderboard", board, order=["board_rank"])
     return board
 
 
@@ -105,86 +115,24 @@ def sweep_long(
     rules: TradingRules = TradingRules(),
     wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Trade every long entry setting against every exit rule, and rank the pairs; see ``sweep_short``."""
+    """Trade every long entry setting against every exit rule, and rank the pairs.
+
+    Pairs are traded ``wave_size`` at a time. Signals and finished waves are reused after a stop.
+    """
     return _sweep(Scan(spark, lake, symbols, period), out, entries, exits, rules, wave_size)
 
 
-@dataclass(frozen=True)
-class UtilityWeights:
-    """What a policy is charged for losses in risk-off markets and for its drawdown."""
-
-    loss_weight: float = 2.0
-    drawdown_weight: float = 1.0
-
-
-def _trade_policies(folder: str, labelled: DataFrame, policies: Mapping[str, Policy], weights: UtilityWeights) -> None:
-    admitted = F.array_compact(F.array(*(F.when(policy.admits(), key) for key, policy in policies.items())))
-    trades = settle(trade(labelled.withColumn("variant", F.explode(admitted)), ["variant"]))
-    with Run(labelled.sparkSession, folder) as run:
-        _, measures = concurrently(
-            run.spark,
-            [
-                lambda: run.parquet("trades", as_stored(trades), by=["variant"], order=["trade_no"]),
-                lambda: run.parquet("measures", policy_measures(trades, **asdict(weights))),
-            ],
-        )
-        measured = {row.variant: row.asDict() for row in measures.collect()}
-        for key, policy in policies.items():
-            run.json(f"trades/variant={key}/_policy.json", {"settings": asdict(policy), "measures": measured.get(key)})
-        run.note["keys"] = list(policies)
-
-
-def _trade_what_works(folder: str, labelled: DataFrame, policies: Mapping[str, Policy], weights: UtilityWeights) -> dict[str, str]:
-    """Trade policies together; if that fails, by halves, until the failing ones are isolated. Returns their errors."""
-    try:
-        _trade_policies(folder, labelled, policies, weights)
-        return {}
-    except Exception as error:
-        if len(policies) == 1:
-            log.exception("policy %s failed", *policies)
-            return dict.fromkeys(policies, str(error))
-    first, second = (dict(list(policies.items())[half::2]) for half in (0, 1))
-    return _trade_what_works(folder, labelled, first, weights) | _trade_what_works(folder, labelled, second, weights)
-
-
-def sweep_policies(
+def sweep_exits(
     spark: SparkSession,
     signals: str,
     lake: str,
-    predictions: str,
     out: str,
-    run_name: str = "policies",
-    period: Period = ALL_TIME,
-    threshold: float = PROBABILITY_THRESHOLD,
-    weights: UtilityWeights = UtilityWeights(),
-    policies: Sequence[Policy] = ALL_POLICIES,
+    exits: Sequence[ExitRule] = EXIT_STYLES,
+    rules: TradingRules = TradingRules(),
 ) -> DataFrame:
-    """Compare gating policies on one set of signals, under ``<out>/<run_name>``.
-
-    Finished policies are skipped on a rerun, and one that fails is reported without stopping the others.
-    """
-    home, rules = f"{out}/{run_name}", TradingRules()
-    keyed = {stable_key(policy.tag, period, threshold, weights): policy for policy in policies}
-    done = finished_keys(spark, f"{home}/results")
-    pending = {key: policy for key, policy in keyed.items() if key not in done}
-    deliveries = read_lake(spark, lake)
-    scoped = settle(with_bars_flag(read_signals(spark, signals).where(period.contains("ts")), deliveries))
-
-    failures = {}
-    if pending:
-        tradable, market = rules.strong(scoped.where("kept")), Market.of(staged_bars(deliveries))
-        gated = with_gates(with_predictions(tradable, read_predictions(spark, predictions)), threshold).select(
-            "signal_id", "risk_on", "gate_all", "gate_scoped", "size_mult", "bench_macd_hist_4h", "bench_macd_slope_4h"
-        )
-        labelled = settle(market.label(market.enter(tradable, rules), [ExitRule()], rules).join(gated, "signal_id"))
-        failures = _trade_what_works(f"{home}/results", labelled, pending, weights)
-    if len(failures) == len(keyed):
-        raise RuntimeError(f"every policy failed: {failures}")
-
-    settings = parameter_table(spark, [{"variant": key, **asdict(policy)} for key, policy in keyed.items()])
-    summary = settle(settings.join(read_from_all_runs(spark, f"{home}/results", "measures"), "variant").drop("variant"))
-    with Run(spark, home) as run:
-        run.csv("summary", summary)
-        run.csv("symbols_without_bars", scoped.where("NOT kept").groupBy("symbol").count())
-        run.note["failures"] = failures
-    return summary
+    """Trade one signal store under several exit rules, by default one of each style, and rank them."""
+    market = Market.of(packed_bars(read_lake(spark, lake)))
+    entries = market.enter(rules.strong(read_signals(spark, signals)), exits, rules.costs)
+    with Run(spark, out) as run:
+        _write_variants(run, market.label(entries, exits).withColumnRenamed("exit_tag", "variant"), rules)
+        return _write_leaderboard(run, run.read("measures"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numeric import holds, or_zero
 from candlemill.functions.times import parse_instant
 from candlemill.operators.fingerprint import fingerprint
-from candlemill.session import settle
+from candlemill.session import checkpointed
 from candlemill.sources.bars import read_lake
 from candlemill.sources.mixed_parquet import read_by_layout
 from candlemill.sources.outputs import Run, resolve
@@ -36,9 +36,9 @@ def slice_lake(spark: SparkSession, lake: str, out: str, start: str, end: str, s
         source = source.where(F.col("symbol").isin(list(symbols)))
     inside = source.where((F.col("ts") >= first) & (F.col("ts") < last)).select("ts", *source.drop("ts").columns)
     with Run(spark, out) as run:
-        written = run.parquet("bars", inside, by=["symbol"], order=["ts", "bar_id"])
+        written = run.table("bars", inside, by=["symbol"], order=["ts", "bar_id"])
         spans = [F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
-        manifest = settle(
+        manifest = checkpointed(
             source.select("symbol")
             .distinct()
             .join(fingerprint(written, ["symbol"], spans), "symbol", "left")
@@ -76,7 +76,7 @@ def pin_baseline(spark: SparkSession, tables: Mapping[str, str], baseline: str)
 
 def check_baseline(spark: SparkSession, tables: Mapping[str, str], baseline: str) -> DataFrame:
     """Compare named tables with the pinned baseline, and fail listing those that differ."""
-    compared = settle(compare(fingerprints({name: read_table(spark, path) for name, path in tables.items()}), baseline))
+    compared = checkpointed(compare(fingerprints({name: read_table(spark, path) for name, path in tables.items()}), baseline))
     differences = sorted(f"{row.dataset} (now {row.n_rows} rows)" for row in compared.where("NOT matches").collect())
     if differences:
         raise BaselineMismatch(f"differs from the baseline: {', '.join(differences)}")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.operators.series import Series
 from candlemill.session import prepare, scratch_folder
 from candlemill.sources import tables
-from candlemill.sources.bars import clean_bars, read_lake, staged_bars
+from candlemill.sources.bars import HLCV, clean_bars, packed_bars, read_lake
 from candlemill.sources.signals import read_signals
 
 TABLES = (
@@ -41,13 +44,13 @@ class Dataset:
         """All bar deliveries."""
         return read_lake(self.spark, self.path("bars"))
 
-    def bars(self, *extra: str) -> DataFrame:
-        """Clean bars, with these columns besides OHLCV."""
-        return clean_bars(self.lake(), extra)
+    def bars(self) -> DataFrame:
+        """The last delivery of each bar, if it is complete."""
+        return clean_bars(self.lake())
 
-    def staged_bars(self, *extra: str) -> DataFrame:
-        """Clean bars laid out for being read many times."""
-        return staged_bars(self.lake(), extra)
+    def packed_bars(self, columns: Sequence[str] = HLCV) -> Series:
+        """These columns of the ``bars``, packed by symbol and day."""
+        return packed_bars(self.lake(), columns)
 
     def signals(self) -> DataFrame:
         """The stored signals."""

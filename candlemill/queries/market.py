@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.market import benchmarks, indicators, panel, positioning, regimes
-from candlemill.operators.history import Indicators, with_daily_history, with_history
+from candlemill.market import benchmarks, indicators, panel, positioning, regimes, timeframes
+from candlemill.market.benchmarks import Benchmarks
+from candlemill.market.entry_quality import entry_quality_features
+from candlemill.operators.history import with_history
 from candlemill.operators.resample import daily_bars, fill_grid, resample
 from candlemill.plans import market_tables
 from candlemill.queries.dataset import Dataset
-from candlemill.session import stage
-from candlemill.sources.bars import POSITIONING
-
-
-def _per_bar(data: Dataset, wanted: Indicators, extra: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-    return with_history(stage(data.bars(*extra)), wanted, keep=keep)
+from candlemill.sources.bars import FEATURE_INPUTS, HLC, POSITIONING, packed_bars
 
 
 def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,53 +21,64 @@ def resample_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_grid_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol on a complete 5-minute grid, with values carried over missing bars."""
-    return fill_grid(stage(Dataset(spark, data_dir).bars("funding_rate")))
+    return fill_grid(Dataset(spark, data_dir).packed_bars(["close", "volume", "funding_rate"]))
 
 
 def bar_ema_atr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: true range, its average, and exponential averages of the close."""
-    return _per_bar(Dataset(spark, data_dir), indicators.averages_and_range())
+    return with_history(Dataset(spark, data_dir).packed_bars(HLC), indicators.averages_and_range())
 
 
 def atr_rsi_adx_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average true range, relative strength index and trend strength on three timeframes."""
-    bars = Dataset(spark, data_dir).bars()
-    return indicators.backfill_rsi(indicators.on_timeframes(bars, ["15m", "1h", "4h"], indicators.oscillators()))
+    bars = Dataset(spark, data_dir).packed_bars(HLC)
+    return timeframes.backfill_rsi(timeframes.on_timeframes(bars, ["15m", "1h", "4h"], indicators.oscillators()))
 
 
 def macd_timeframes(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD on hourly and 4-hour closes."""
-    return indicators.on_timeframes(Dataset(spark, data_dir).bars(), ["1h", "4h"], indicators.macd())
+    return timeframes.on_timeframes(Dataset(spark, data_dir).packed_bars(HLC), ["1h", "4h"], indicators.macd())
+
+
+def closed_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar: hourly and 4-hour indicators from periods that had ended, so without look-ahead."""
+    return timeframes.closed_period_features(Dataset(spark, data_dir).packed_bars(HLC))
 
 
 def price_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: the upper breakout channel by bar count and by completed days."""
-    return indicators.price_channels(Dataset(spark, data_dir).staged_bars())
+    return timeframes.price_channels(Dataset(spark, data_dir).packed_bars())
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: volume against the exact median and 95th percentile of 30 days."""
-    return _per_bar(Dataset(spark, data_dir), indicators.volume_spikes(), keep=["volume"]).drop("volume")
+    return with_history(Dataset(spark, data_dir).packed_bars(["volume"]), indicators.volume_spikes())
 
 
 def volume_multiple_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: volume against a sketched 30-day median."""
-    return _per_bar(Dataset(spark, data_dir), indicators.sketched_volume_multiple(), keep=["volume"])
+    return with_history(Dataset(spark, data_dir).packed_bars(["volume"]), indicators.sketched_volume_multiple())
 
 
 def open_interest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: open-interest changes, z-score, leverage proxy and price divergence."""
-    return _per_bar(Dataset(spark, data_dir), positioning.open_interest(), ["open_interest"])
+    bars = Dataset(spark, data_dir).packed_bars(["close", "volume", "open_interest"])
+    return with_history(bars, positioning.open_interest())
 
 
 def funding_crowding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: funding statistics and crowded positioning."""
-    return _per_bar(Dataset(spark, data_dir), positioning.funding_and_crowding(), POSITIONING, keep=["funding_rate"])
+    return with_history(Dataset(spark, data_dir).packed_bars(POSITIONING), positioning.funding_and_crowding())
 
 
 def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bar: realised volatility, distance from the one-day mean, and congestion."""
-    return indicators.volatility_features(Dataset(spark, data_dir).staged_bars())
+    return timeframes.volatility_features(Dataset(spark, data_dir).packed_bars(HLC))
+
+
+def entry_quality_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar: days since the last breakout, the last hour's range, one-day return and three-day volatility."""
+    return entry_quality_features(Dataset(spark, data_dir).packed_bars())
 
 
 def relative_strength_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +93,7 @@ def market_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_vol_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day: volatility level and trend slope from completed days."""
-    days = daily_bars(Dataset(spark, data_dir).bars())
-    return with_daily_history(days, regimes.volatility_and_trend(), keep=["bar_day"]).drop("ts")
+    return regimes.per_day(daily_bars(Dataset(spark, data_dir).bars()), regimes.volatility_and_trend())
 
 
 def daily_trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +114,8 @@ def daily_combined_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: both benchmarks' volatility, trend, funding and open interest at its time."""
     data = Dataset(spark, data_dir)
-    signals = data.signals().select("signal_id", "ts")
-    return signals.join(benchmarks.market_context(signals, data.bars(*POSITIONING)), "ts", "left").drop("ts")
+    signals, bars = data.signals().select("signal_id", "ts"), Benchmarks().rows_of(data.lake())
+    return signals.join(benchmarks.market_context(signals, packed_bars(bars, FEATURE_INPUTS)), "ts", "left").drop("ts")
 
 
 def benchmark_macd_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +129,4 @@ def signal_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: its full feature row, recomputed from bars."""
     data = Dataset(spark, data_dir)
     signals = data.signals().select("signal_id", "symbol", "ts", "break_level")
-    return panel.with_features(signals, data.staged_bars(*POSITIONING)).drop("symbol", "ts", "break_level")
+    return panel.with_features(signals, data.packed_bars(FEATURE_INPUTS)).drop("symbol", "ts", "break_level")

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.modelling import decisions, metrics, online, profile, replay, splits
+from candlemill.modelling import decisions, metrics, profile, replay, splits
 from candlemill.modelling.training_set import DERIVED_FEATURES, LABELS, training_set
 from candlemill.operators.blocks import with_block_columns
 from candlemill.plans import deployment, training
 from candlemill.queries.dataset import Dataset
-from candlemill.sources.bars import POSITIONING
 from candlemill.sources.tables import score_columns
 
 
@@ -90,8 +89,7 @@ def replay_nearest_trade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: every model input as of its time, with stored training values taking precedence."""
-    data = Dataset(spark, data_dir)
-    return online.assemble(data.signals(), data.staged_bars(*POSITIONING), data.trades())
+    return deployment.assemble_features(spark, *Dataset(spark, data_dir).job_paths("signals", "bars", "trades"))
 
 
 def golden_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.spans import BarSpans
-from candlemill.plans import backtests, sweeps
+from candlemill.operators.search import BarIndex
+from candlemill.plans import backtests, policies, sweeps
 from candlemill.queries.dataset import Dataset
-from candlemill.session import settle
+from candlemill.session import checkpointed
 from candlemill.sources.tables import DIRECTION
-from candlemill.trading import labels, locks, vwap
-from candlemill.trading.labels import Costs, ExitRule
+from candlemill.trading import labels, locks, orders, trailing, vwap
+from candlemill.trading.book import SIGNAL_COLUMNS, TradingRules
+from candlemill.trading.gates import MarketGates
+from candlemill.trading.orders import Costs, ExitRule
 
 EXIT = ("exit_ts", "exit_price", "exit_reason")
+TRADE = (
+    *("signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"),
+    *("atr_at_entry", "qty", "pnl", "pnl_r", "equity"),
+)
 BOARD = (
     "int(round(10 * sl_mult)) AS sl_tenths",
     "int(tp_mult) AS tp_mult",
@@ -20,65 +26,66 @@ BOARD = (
 )
 
 
-def _enter(data: Dataset, *columns: str, long_only: bool = False, costs: Costs = Costs()) -> tuple[DataFrame, BarSpans]:
+def _enter(data: Dataset, *columns: str, long_only: bool = False, costs: Costs = Costs()) -> tuple[DataFrame, BarIndex]:
     """The stored signals at their entry bars, with some more of their columns, and the bars to search."""
-    spans = BarSpans.of(data.staged_bars())
-    signals = data.signals().select("signal_id", "symbol", "ts", "side", "entry", "atr", *columns)
-    return labels.enter(signals.where(f"{DIRECTION} > 0") if long_only else signals, spans, costs), spans
+    index = BarIndex.of(data.packed_bars())
+    signals = data.signals().select(*SIGNAL_COLUMNS, "atr", *columns)
+    return orders.enter(signals.where(f"{DIRECTION} > 0") if long_only else signals, index, costs), index
 
 
 def label_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: its first stop, target or time exit, its result after fees, and its excursions."""
-    entries, spans = _enter(Dataset(spark, data_dir))
-    labelled = labels.with_excursions(labels.first_touch(labels.with_exit_rules(entries), spans), spans)
+    entries, index = _enter(Dataset(spark, data_dir))
+    labelled = labels.with_excursions(labels.first_touch(entries, index), index.bars)
     return labelled.select("signal_id", "entry_ts", "entry_price", *EXIT, "pnl_r", "mae_over_atr", "mfe_over_atr")
 
 
 def label_partial_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal and kind of trail: the outcome when half leaves at a first target."""
-    entries, spans = _enter(Dataset(spark, data_dir))
-    labelled = labels.partial_and_trail(labels.with_exit_rules(entries), spans)
+    entries, index = _enter(Dataset(spark, data_dir))
+    labelled = trailing.label(entries, index, [ExitRule(trail_mode="close"), ExitRule(trail_mode="extreme")])
     return labelled.select("signal_id", "trail_mode", "tp1_ts", *EXIT, "pnl_r")
 
 
 def label_dynamic_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: the outcome without a deadline, with a spread, and with levels scaled by market state."""
-    market_state = ("bench_macd_hist_4h", "bench_macd_line_4h")
-    entries, spans = _enter(Dataset(spark, data_dir), *market_state, costs=Costs(spread=0.001))
-    orders = labels.scaled_by_market(labels.with_exit_rules(entries, [ExitRule(limit_hours=0)]))
-    labelled = labels.first_touch(orders, spans)
+    entries, index = _enter(Dataset(spark, data_dir), *orders.MARKET_STATE, costs=Costs(spread=0.001))
+    labelled = labels.first_touch(entries, index, [ExitRule(limit_hours=0, market_scaled=True)])
     return labelled.select("signal_id", "sl_mult", "tp_mult", *EXIT, "pnl_r")
 
 
 def breakout_anchor_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per long signal: the bar where its breakout began, and the volume-weighted price since."""
-    entries, spans = _enter(Dataset(spark, data_dir), "break_level", long_only=True)
-    return vwap.with_anchor(entries, spans).select("signal_id", "entry_ts", "anchor_ts", "vwap")
+    entries, index = _enter(Dataset(spark, data_dir), "break_level", long_only=True)
+    return vwap.with_anchor(entries, index).select("signal_id", "entry_ts", "anchor_ts", "vwap")
 
 
 def label_vwap_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per long signal and mode: the outcome with levels around the anchored volume-weighted price."""
-    entries, spans = _enter(Dataset(spark, data_dir), "break_level", long_only=True)
-    labelled = vwap.vwap_exits(labels.with_exit_rules(entries), spans)
+    entries, index = _enter(Dataset(spark, data_dir), "break_level", long_only=True)
+    labelled = vwap.label(entries, index, [ExitRule(vwap_mode=mode) for mode in orders.VWAP_MODES])
     return labelled.select("signal_id", "vwap_mode", "initial_stop", *EXIT, "pnl_per_unit")
 
 
 def signal_lock_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: whether it becomes a trade when a symbol holds one position at a time, and if not, why."""
     data = Dataset(spark, data_dir)
-    entries, spans = _enter(data)
-    entries = settle(entries)
-    labelled = labels.first_touch(labels.with_exit_rules(entries), spans)
-    trades = settle(locks.taken(labelled.select("signal_id", "symbol", "ts", "entry_ts", "exit_ts")))
-    return locks.decisions(data.signals(), entries, trades)
+    entries, index = _enter(data)
+    entries = checkpointed(entries)
+    labelled = labels.first_touch(entries, index).select("signal_id", "symbol", "ts", "entry_ts", "exit_ts")
+    return locks.decisions(data.signals(), entries, checkpointed(locks.taken(labelled)))
 
 
 def signals_to_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades made from the stored signals, with the equity after each."""
-    return backtests.trade_signals(spark, *Dataset(spark, data_dir).job_paths("signals", "bars")).select(
-        *("signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"),
-        *("atr_at_entry", "qty", "pnl", "pnl_r", "equity"),
-    )
+    return backtests.trade_signals(spark, *Dataset(spark, data_dir).job_paths("signals", "bars")).select(*TRADE)
+
+
+def gated_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades made while the benchmark's MACD is up and the win probability is high, sized by that probability."""
+    signals, lake, predictions, out = Dataset(spark, data_dir).job_paths("signals", "bars", "predictions")
+    rules = TradingRules(market_gates=MarketGates(week_pattern="", min_slope=None))
+    return backtests.trade_signals(spark, signals, lake, out, rules=rules, predictions=predictions).select(*TRADE)
 
 
 def scan_to_kpi_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,11 @@ def long_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.sweep_long(spark, *Dataset(spark, data_dir).job_paths("bars", "symbol_list")).selectExpr(*BOARD)
 
 
+def exit_style_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored signals under fixed, market-scaled, trailing and volume-weighted exits, ranked."""
+    return sweeps.sweep_exits(spark, *Dataset(spark, data_dir).job_paths("signals", "bars"))
+
+
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve gating policies compared on the stored signals."""
-    return sweeps.sweep_policies(spark, *Dataset(spark, data_dir).job_paths("signals", "bars", "predictions"))
+    return policies.sweep_policies(spark, *Dataset(spark, data_dir).job_paths("signals", "bars", "predictions"))

@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from candlemill.market.benchmarks import macd_regime
 from candlemill.plans import scans
 from candlemill.queries.dataset import Dataset
-from candlemill.session import stage
+from candlemill.sources.bars import HLC
 from candlemill.sources.tables import read_predictions
 from candlemill.trading import gates, long_entries, short_entries
 from candlemill.trading.book import Sizing
-from candlemill.trading.labels import ExitRule
+from candlemill.trading.orders import ExitRule
 from candlemill.trading.short_entries import ENTRY_RULES, ShortEntry
 
 
 def boom_stall_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar where a boom and a stall end in a breakdown or a downward cross."""
     settings = [ShortEntry(entry_rule=rule) for rule in ENTRY_RULES]
-    found = short_entries.candidates(stage(Dataset(spark, data_dir).bars("funding_rate")), settings)
+    found = short_entries.candidates(Dataset(spark, data_dir).packed_bars([*HLC, "funding_rate"]), settings)
     return found.drop("entry_tag", "stall_bars", "bar_no")
 
 
 def breakout_retest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every high-volume bar that holds above yesterday's breakout level after touching it."""
-    return long_entries.candidates(Dataset(spark, data_dir).staged_bars())
+    return long_entries.candidates(Dataset(spark, data_dir).packed_bars())
 
 
 def scan_short_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def regime_and_calendar_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     signals = data.signals().select("signal_id", "ts")
     with_regime = signals.join(macd_regime(signals, data.bars()), "ts", "left")
-    return with_regime.withColumn("reason", gates.calendar_and_regime_reason()).drop("ts")
+    return with_regime.withColumn("reason", gates.MarketGates().reason()).drop("ts")
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

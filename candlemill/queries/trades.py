@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.plans import trade_research
+from candlemill.plans import backfills, trade_research
 from candlemill.queries.dataset import Dataset
 from candlemill.research import enrichment, exits, quality, regime_codes, screens, sequence
 from candlemill.research.targets import TARGETS, with_targets
-from candlemill.session import concurrently, settle
+from candlemill.session import checkpointed, concurrently
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES, TRADE_FEATURES, distinct_trades
 
 
@@ -33,19 +33,19 @@ def recent_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def trades_funding_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade: its funding features, the missing ones filled from settlements."""
     paths = Dataset(spark, data_dir).job_paths("trades", "funding_settlements")
-    return _entered(trade_research.enrich_funding(spark, *paths), enrichment.FUNDING_COLUMNS)
+    return _entered(backfills.enrich_funding(spark, *paths), enrichment.FUNDING_COLUMNS)
 
 
 def trades_context_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade: its benchmark and leverage features, the missing ones filled from the lake."""
     paths = Dataset(spark, data_dir).job_paths("trades", "bars")
-    return _entered(trade_research.backfill_context(spark, *paths), enrichment.CONTEXT_COLUMNS)
+    return _entered(backfills.backfill_context(spark, *paths), enrichment.CONTEXT_COLUMNS)
 
 
 def trades_entry_quality_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade: its entry-quality features, the missing ones filled from the lake."""
     paths = Dataset(spark, data_dir).job_paths("trades", "bars")
-    return _entered(trade_research.fill_entry_quality(spark, *paths), ENTRY_QUALITY_FEATURES)
+    return _entered(backfills.fill_entry_quality(spark, *paths), ENTRY_QUALITY_FEATURES)
 
 
 def trade_qa_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def decile_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per feature decile, overall and within regime states."""
     trades = Dataset(spark, data_dir).trades()
-    steps = [lambda: with_targets(regime_codes.with_codes(trades)), lambda: settle(screens.decile_thresholds(trades))]
+    steps = [lambda: with_targets(regime_codes.with_codes(trades)), lambda: checkpointed(screens.decile_thresholds(trades))]
     return screens.bin_summary(*concurrently(spark, steps))
 
 

@@ -1,4 +1,7 @@
-"""Filling missing features of stored trades. A finite stored value is never overwritten."""
+"""Filling missing features of stored trades. A finite stored value is never overwritten.
+
+Features are computed once per distinct symbol and time of the trades that lack them, and joined back.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +10,31 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import finite
+from candlemill.functions.numeric import finite, finite_numbers
 from candlemill.functions.times import BAR, floor_time
-from candlemill.market import positioning
+from candlemill.market import funding, positioning
 from candlemill.market.benchmarks import Benchmarks
-from candlemill.market.entry_quality import entry_quality_at
+from candlemill.market.entry_quality import entry_quality_features
 from candlemill.market.regimes import volatility_and_trend
 from candlemill.operators.asof import latest_at
 from candlemill.operators.history import with_daily_history, with_history
-from candlemill.operators.resample import daily_bars
-from candlemill.session import settle
+from candlemill.operators.resample import days_of
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed
 from candlemill.sources.columns import with_absent_as_null
+from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
 
+OWN_FUNDING = ("funding_rate", "funding_z_7d", "funding_rollsum_3d")
+MARKET_FUNDING = ("lead_funding_rate", "bench_funding_rate")
 FUNDING_COLUMNS = (
     *("funding_rate", "funding_abs", "funding_z_7d", "funding_rollsum_3d", "funding_oi_div"),
-    *("lead_funding_rate", "bench_funding_rate"),
+    *MARKET_FUNDING,
 )
-CONTEXT_COLUMNS = ("lead_vol_level", "lead_trend_slope", "bench_vol_level", "bench_trend_slope", "est_leverage")
+MARKET_STATE = ("lead_vol_level", "lead_trend_slope", "bench_vol_level", "bench_trend_slope")
+CONTEXT_COLUMNS = (*MARKET_STATE, "est_leverage")
+
+# The key columns of a lookup table, and how each follows from a trade.
+Keys = Mapping[str, Column]
 
 
 def fill_missing(trades: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -32,50 +43,55 @@ def fill_missing(trades: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return complete.withColumns({name: F.coalesce(finite(name), value) for name, value in values.items()})
 
 
-def _fill_from(trades: DataFrame, lookup: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    """Fill from a table with one row per value of ``keys``, which says how each key follows from a trade."""
-    renamed = lookup.toDF(*(f"_found_{name}" for name in lookup.columns))
-    joined = trades.join(renamed, [value == F.col(f"_found_{name}") for name, value in keys.items()], "left")
-    values = {name: F.col(f"_found_{name}") for name in lookup.columns if name not in keys}
-    return fill_missing(joined, values).drop(*renamed.columns)
+def _lacking(trades: DataFrame, columns: Sequence[str], keys: Keys) -> DataFrame:
+    """The keys of the trades that lack any of these columns."""
+    complete = finite_numbers(with_absent_as_null(trades, dict.fromkeys(columns, "double")))
+    lacking = complete.where(" OR ".join(f"{name} IS NULL" for name in columns))
+    return lacking.select(*(value.alias(name) for name, value in keys.items())).dropna()
 
 
-def _stamps(trades: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    return settle(trades.select(*(value.alias(name) for name, value in keys.items())).dropna().distinct())
+def _fill_from(trades: DataFrame, lookup: DataFrame, keys: Keys) -> DataFrame:
+    """Fill from a table that has one row per value of those ``keys`` that are among its columns."""
+    found = lookup.toDF(*(f"_found_{name}" for name in lookup.columns))
+    matches = [value == F.col(f"_found_{name}") for name, value in keys.items() if name in lookup.columns]
+    values = {name: F.col(f"_found_{name}") for name in lookup.columns if name not in keys}
+    return fill_missing(trades.join(found, matches, "left"), values).drop(*found.columns)
 
 
 def with_funding(trades: DataFrame, settlements: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
     """Fill ``FUNDING_COLUMNS`` from sparse settlements, as of the 5-minute step that holds the entry."""
     keys = {"symbol": F.upper("symbol"), "ts": floor_time("entry_ts", BAR)}
-    stamps, changes = _stamps(trades, keys), settle(positioning.rate_changes(settlements))
+    changes = checkpointed(funding.rate_changes(settlements))
+    own = funding.funding_at(_lacking(trades, OWN_FUNDING, keys).distinct(), changes)
     rates = benchmarks.rows_of(changes).withColumnRenamed("rate", "funding_rate")
-    market = benchmarks.side_by_side(latest_at(benchmarks.lookups(stamps), rates, ["symbol"]))
-    own = _fill_from(trades, positioning.settled_funding_at(stamps, changes), keys)
-    filled = _fill_from(own, market, {"ts": keys["ts"]})
+    market = latest_at(benchmarks.lookups(_lacking(trades, MARKET_FUNDING, keys)), rates, ["symbol"])
+
     interest = finite("oi_z_7d") if "oi_z_7d" in trades.columns else F.lit(None)
     derived = {"funding_abs": F.abs("funding_rate"), "funding_oi_div": F.col("funding_z_7d") * interest}
-    return fill_missing(filled, derived)
+    return fill_missing(_fill_from(_fill_from(trades, own, keys), benchmarks.side_by_side(market), keys), derived)
 
 
-def with_context(trades: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
+def with_context(trades: DataFrame, bars: Series, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
     """Fill ``CONTEXT_COLUMNS``: the benchmarks by the whole day of the entry, leverage by the symbol's latest bar."""
     keys = {"symbol": F.col("symbol"), "ts": F.col("entry_ts")}
-    stamps = _stamps(trades, keys)
-    whole_day = volatility_and_trend(median_days=365, need=60, delay=0)
-    market = with_daily_history(daily_bars(benchmarks.rows_of(bars)), whole_day, at=benchmarks.lookups(stamps))
-    filled = _fill_from(trades, with_history(bars, positioning.leverage(), at=stamps).drop("oi_notional"), keys)
-    return _fill_from(filled, benchmarks.side_by_side(market), {"ts": keys["ts"]})
+    own = with_history(bars, positioning.leverage(), at=_lacking(trades, ["est_leverage"], keys)).drop("oi_notional")
+    market = with_daily_history(
+        benchmarks.rows_of(days_of(bars)),
+        volatility_and_trend(median_days=365, need=60, delay=0),
+        at=benchmarks.lookups(_lacking(trades, MARKET_STATE, keys)),
+    )
+    return _fill_from(_fill_from(trades, own, keys), benchmarks.side_by_side(market), keys)
 
 
-def with_entry_quality(trades: DataFrame, bars: DataFrame) -> DataFrame:
+def with_entry_quality(trades: DataFrame, bars: Series) -> DataFrame:
     """Fill the entry-quality features from the symbol's latest bar at or before the entry."""
     keys = {"symbol": F.col("symbol"), "ts": F.col("entry_ts")}
-    return _fill_from(trades, entry_quality_at(_stamps(trades, keys), bars), keys)
+    return _fill_from(trades, entry_quality_features(bars, _lacking(trades, ENTRY_QUALITY_FEATURES, keys)), keys)
 
 
 def filled_cells(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """How many more finite cells each column has after filling."""
     complete = with_absent_as_null(before, dict.fromkeys(columns, "double"))
     both = complete.select(F.lit(-1).alias("sign"), *columns).union(after.select(F.lit(1), *columns))
-    gained = [F.expr(f"coalesce(sum(IF(abs({name}) < double('inf'), sign, 0)), 0) AS {name}") for name in columns]
-    return both.agg(*gained).first().asDict()
+    gained = [f"coalesce(sum(sign) FILTER (WHERE {name} IS NOT NULL), 0) AS {name}" for name in columns]
+    return finite_numbers(both).selectExpr(*gained).first().asDict()

@@ -9,7 +9,7 @@ from candlemill.functions.aggregates import share, sum_where
 from candlemill.functions.numeric import finite, holds
 from candlemill.functions.times import HOUR, seconds_between
 from candlemill.operators.quantiles import describe, quantile_of_ranks, value_ranks
-from candlemill.session import settle
+from candlemill.session import checkpointed
 from candlemill.sources.columns import with_absent_as_null
 
 # By priority: each class, the fragment of an exit reason that names it, and its code in exit_final.
@@ -94,7 +94,7 @@ def time_exits(measured: DataFrame) -> DataFrame:
 def exit_mix_by_score(measured: DataFrame, scores: DataFrame, model: str = "p_trees", n_bins: int = 10) -> DataFrame:
     """Results and shares of the exit classes per equal-frequency bin of a model's score; bin -1 is unscored."""
     outcomes = measured.select("trade_id", "exit_class", "pnl_r", "mfe_over_atr", "mae_over_atr")
-    scored = settle(outcomes.join(scores.select("trade_id", F.col(model).alias("score")), "trade_id", "left"))
+    scored = checkpointed(outcomes.join(scores.select("trade_id", F.col(model).alias("score")), "trade_id", "left"))
     quantiles = {f"edge_{k}": k / n_bins for k in range(n_bins + 1)}
     edges = describe(scored, [], "score", quantiles).select(*quantiles).first()
     inner_edges = sorted(set(edges) - {None})[1:-1]

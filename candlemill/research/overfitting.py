@@ -16,7 +16,7 @@ from candlemill.functions.aggregates import deviation, profit_factor, share, wil
 from candlemill.functions.numeric import clip, logit, normal_cdf, or_zero
 from candlemill.operators.blocks import BlockSplits
 from candlemill.operators.ordered import tile_of
-from candlemill.session import settle
+from candlemill.session import checkpointed
 
 EULER_GAMMA = 0.5772156649
 MIN_TRAIN_DAYS = 5
@@ -30,10 +30,10 @@ def daily_returns(trades: DataFrame, result: str = "pnl_r") -> DataFrame:
     ``day_no`` counts from 0 up to ``n_days``. The frame is settled, since every statistic here reads it.
     """
     by_day = trades.groupBy("variant", F.unix_date(F.to_date("exit_ts")).alias("day"))
-    traded = settle(by_day.agg(F.sum(result).alias("ret")))
+    traded = checkpointed(by_day.agg(F.sum(result).alias("ret")))
     first, last = traded.agg(or_zero(F.min("day")), or_zero(F.max("day"))).first()
     calendar = traded.select("variant").distinct().withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return settle(
+    return checkpointed(
         calendar.join(traded, ["variant", "day"], "left").select(
             "variant",
             (F.col("day") - first).alias("day_no"),
@@ -72,7 +72,7 @@ def deflated_sharpe(returns: DataFrame) -> DataFrame:
     variant = Window.partitionBy("variant")
     spread = F.when(F.max("ret").over(variant) > F.min("ret").over(variant), F.stddev_samp("ret").over(variant))
     standardised = returns.withColumn("z", F.try_divide(F.col("ret") - F.avg("ret").over(variant), spread))
-    moments = settle(
+    moments = checkpointed(
         standardised.groupBy("variant", "n_days").agg(
             F.try_divide(F.avg("ret"), deviation("ret")).alias("sharpe"),
             F.when(F.count("*") >= 3, F.avg(F.col("z") ** 3)).alias("skew"),
@@ -112,7 +112,7 @@ def overfitting_splits(returns: DataFrame, splits: BlockSplits = BlockSplits())
             F.max("ret").alias("high"),
         )
     )
-    sharpes = settle(
+    sharpes = checkpointed(
         blocks.join(F.broadcast(splits.roles(returns.sparkSession)), "block")
         .groupBy("blocks", "variant")
         .agg(

@@ -1,4 +1,4 @@
-"""Session settings and fault-tolerant intermediate results."""
+"""Session settings, and intermediate results that survive the loss of an executor."""
 
 from __future__ import annotations
 
@@ -23,11 +23,20 @@ REQUIRED_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
-# Tuning knobs, each overridden by the Spark setting ``spark.candlemill.<name>``.
-TUNING_DEFAULTS = {
-    "chunkRows": 65_536,
-    "broadcastCells": 8_000_000,
-    "concurrentJobs": 8,
+# These apply unless the session has a value of its own.
+DEFAULT_SETTINGS = {
+    # Split the partitions of a hot symbol in every join, also where that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles longer methods, and wide feature tables would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The rows of one series that a task handles at a time.
+    "spark.candlemill.chunkRows": "65536",
+    # The longest watch list that is sent to every executor.
+    "spark.candlemill.broadcastRows": "1000000",
+    # The independent actions that a job submits at once.
+    "spark.candlemill.concurrentJobs": "8",
+    # The days per partition of the tables that a new stream keeps. A correction rewrites its partition.
+    "spark.candlemill.partitionDays": "30",
 }
 
 
@@ -54,13 +63,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
 
 
 def tuning(spark: SparkSession, name: str) -> int:
-    """The session's value of one of ``TUNING_DEFAULTS``."""
-    return int(spark.conf.get(f"spark.candlemill.{name}", str(TUNING_DEFAULTS[name])))
+    """The session's value of the setting ``spark.candlemill.<name>``."""
+    setting = f"spark.candlemill.{name}"
+    return int(spark.conf.get(setting, DEFAULT_SETTINGS[setting]))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,30 +92,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a reliable checkpoint, which outlives any executor."""
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a reliable checkpoint in the shared folder."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Like ``settle``, but as Parquet: for large frames whose readers prune columns and rows."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
-def join_strategy(settled: DataFrame) -> str:
-    """Count a settled frame and name the join hint for it: broadcast if it is small enough, else sort-merge."""
-    cells = settled.count() * len(settled.columns)
-    return "broadcast" if cells <= tuning(settled.sparkSession, "broadcastCells") else "merge"
-
-
-def hinted_by_size(frame: DataFrame) -> DataFrame:
-    """Settle the smaller side of a join, and let its measured size decide whether it is broadcast."""
-    settled = settle(frame)
-    return settled.hint(join_strategy(settled))
+def spread(stored: DataFrame) -> DataFrame:
+    """Give costly work on each row all cores, even if the rows come from a few small files."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -13,7 +13,7 @@ from candlemill.functions.text import strip
 from candlemill.functions.times import EPOCH_MILLIS_PATTERN
 from candlemill.operators.asof import join_latest
 from candlemill.operators.dedupe import keep_first
-from candlemill.session import settle
+from candlemill.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def entries(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def bar_histories(pages: DataFrame, settlements: DataFrame) -> DataFrame:
     """Bars from the pages, with the open interest of the same time and the last settled funding rate."""
-    bars = settle(entries(pages, KLINE).drop("page_id"))
+    bars = checkpointed(entries(pages, KLINE).drop("page_id"))
     rates = keep_first(settlements.withColumnRenamed("funding_ts", "ts"), ["symbol", "ts"], "settlement_id")
     return (
         join_latest(bars, rates.drop("settlement_id"), ["symbol"])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite_numbers
-from candlemill.functions.times import ALL_TIME, BAR, MICROS, WEEK, Period, bucket
+from candlemill.functions.times import ALL_TIME, BAR, DAY, MICROS, Period
 from candlemill.operators.dedupe import keep_last
-from candlemill.session import prepare, stage
+from candlemill.operators.series import Series
+from candlemill.session import prepare
 from candlemill.sources.columns import (
     SYMBOL_NAMES,
     TIME_NAMES,
@@ -22,8 +23,11 @@ from candlemill.sources.columns import (
 )
 from candlemill.sources.outputs import holds_runs, read_added_rows, resolve
 
-OHLCV = ("open", "high", "low", "close", "volume")
+HLC = ("high", "low", "close")
+HLCV = (*HLC, "volume")
+OHLCV = ("open", *HLCV)
 POSITIONING = ("open_interest", "funding_rate")
+FEATURE_INPUTS = (*HLCV, *POSITIONING)
 VALUE_TYPES = {
     **dict.fromkeys(("open", "high", "low", "close"), "float"),
     **dict.fromkeys(("volume", "turnover", "open_interest"), "double"),
@@ -55,8 +59,8 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
     implied = {name: value for name, value in from_file.items() if name not in named.columns}
     lake = with_usual_names(stored.withColumns(implied), aliases) if implied else named
     require(lake, ("ts", *OHLCV), f"bars in {path}")
-    lake = with_types(lake, BAR_TYPES | {name: kind for name, kind in lake.dtypes if name in VALUE_TYPES and kind == "double"})
-    return with_absent_as_null(lake, VALUE_TYPES).select(*BAR_TYPES)
+    doubles = {name: kind for name, kind in lake.dtypes if name in VALUE_TYPES and kind == "double"}
+    return with_absent_as_null(with_types(lake, BAR_TYPES | doubles), VALUE_TYPES).select(*BAR_TYPES)
 
 
 def latest_deliveries(lake: DataFrame, columns: Sequence[str] = tuple(VALUE_TYPES)) -> DataFrame:
@@ -74,12 +78,10 @@ def clean_bars(lake: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return complete_bars(latest_deliveries(lake, (*OHLCV, *extra)).drop("bar_id"))
 
 
-def staged_bars(lake: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """``clean_bars`` written once for a job that reads them often.
-
-    Each week of a symbol is kept together and in order, so that later roll-ups shrink the bars before they shuffle.
-    """
-    return stage(clean_bars(lake, extra).repartition("symbol", bucket("ts", WEEK)).sortWithinPartitions(*BAR_KEY))
+def packed_bars(lake: DataFrame, columns: Sequence[str] = HLCV) -> Series:
+    """These columns of the ``clean_bars``, packed by symbol and day, once for all the steps of a job."""
+    bars = clean_bars(lake, [name for name in columns if name not in OHLCV])
+    return Series.pack(bars.select(*BAR_KEY, *columns), ["symbol"], DAY)
 
 
 def load_bars(

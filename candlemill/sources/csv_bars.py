@@ -9,7 +9,7 @@ from candlemill.functions.numeric import holds, or_zero, parse_decimal
 from candlemill.functions.text import strip
 from candlemill.functions.times import Period, parse_bar_time
 from candlemill.operators.ordered import numbered
-from candlemill.session import prepare
+from candlemill.session import prepare, spread
 from candlemill.sources.bars import VALUE_TYPES
 
 REQUIRED_FIELDS = ("open_time", "open", "high", "low", "close", "volume", "turnover")
@@ -61,7 +61,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.where((F.col("line_no") > 1) & (strip("line_text") != ""))
+        spread(lines)
+        .where((F.col("line_no") > 1) & (strip("line_text") != ""))
         .join(headers(lines), "file_name", "left")
         .withColumn("_cells", F.split("line_text", ","))
         .withColumns(cells)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.aggregates import sum_where
 from candlemill.functions.numeric import finite_numbers, or_zero
 from candlemill.functions.times import WEEK, bucket, seconds_between
-from candlemill.session import settle
+from candlemill.session import checkpointed
 from candlemill.sources.bars import POSITIONING, latest_deliveries
 
 GAP_FACTOR = 1.5
@@ -21,7 +21,7 @@ def lake_health(lake: DataFrame) -> DataFrame:
     few distinct lengths, and their exact median is cheap.
     """
     within_week = Window.partitionBy("symbol", "week").orderBy("ts")
-    tallies = settle(
+    tallies = checkpointed(
         finite_numbers(latest_deliveries(lake, POSITIONING))
         .withColumn("week", bucket("ts", WEEK))
         .withColumn("step", seconds_between(F.lag("ts").over(within_week), "ts"))

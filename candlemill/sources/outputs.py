@@ -7,8 +7,11 @@ A rerun replaces a result by becoming ``<out>/latest``; a growing table is the u
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from functools import partial, reduce
 from typing import Any
 
@@ -28,6 +31,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+Order = Sequence[ColumnOrName]
+
 
 class Run:
     """One run's folder, as a context manager. ``note`` is saved in the marker when the block succeeds."""
@@ -51,26 +56,31 @@ class Run:
         """Where an output of this name goes."""
         return f"{self.folder}/{name}"
 
-    def parquet(
-        self, name: str, frame: DataFrame, by: Sequence[str] = (), order: Sequence[ColumnOrName] = ()
-    ) -> DataFrame:
-        """Write a compressed table, with one folder per value of ``by``, and return it as read back."""
+    def parquet(self, name: str, frame: DataFrame, by: Sequence[str] = (), order: Order = ()) -> None:
+        """Write a compressed table, with one folder per value of ``by``."""
         _writer(frame, by, order).parquet(self.path(name), compression="zstd")
         self.note.setdefault("schemas", {})[name] = frame.schema.toDDL()
-        return self.spark.read.schema(frame.schema).parquet(self.path(name)).select(*frame.columns)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that this run has written."""
+        return self.spark.read.schema(self.note["schemas"][name]).parquet(self.path(name))
+
+    def table(self, name: str, frame: DataFrame, by: Sequence[str] = (), order: Order = ()) -> DataFrame:
+        """Write a table and return it as read back."""
+        self.parquet(name, frame, by, order)
+        # Empty text is filed under the folder for null, which the keys of folders never are.
+        return self.read(name).fillna("", list(by)).select(*frame.columns) if by else self.read(name)
 
     def tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several independent tables side by side."""
-        writes = [partial(self.parquet, name, frame) for name, frame in frames.items()]
+        """Write several independent tables side by side, and return them as read back."""
+        writes = [partial(self.table, name, frame) for name, frame in frames.items()]
         return dict(zip(frames, concurrently(self.spark, writes), strict=True))
 
-    def add_rows(self, frame: DataFrame, by: Sequence[str] = (), order: Sequence[ColumnOrName] = ()) -> None:
+    def add_rows(self, frame: DataFrame, by: Sequence[str] = (), order: Order = ()) -> None:
         """Write this run's share of a growing table; other outputs of the run need a leading underscore."""
         _writer(frame, by, order).parquet(self.folder, mode="append", compression="zstd")
 
-    def csv(
-        self, name: str, frame: DataFrame, by: Sequence[str] = (), order: Sequence[ColumnOrName] = (), **options: str
-    ) -> None:
+    def csv(self, name: str, frame: DataFrame, by: Sequence[str] = (), order: Order = (), **options: str) -> None:
         """Write CSV files, each with a header."""
         _writer(frame, by, order).options(**(CSV_OPTIONS | options)).csv(self.path(name))
 
@@ -79,7 +89,7 @@ class Run:
         files.write_json(self.spark, self.path(name), value)
 
 
-def _writer(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrameWriter:
+def _writer(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrameWriter:
     """Range partitioning gives ordered files and spreads a hot value of ``by`` over several of them."""
     if not by:
         return (frame.orderBy(*order) if order else frame).write
@@ -104,6 +114,12 @@ def note_of(spark: SparkSession, run_folder: str) -> dict[str, Any]:
     return files.read_json(spark, f"{run_folder}/{FINISHED}")
 
 
+def stable_key(tag: str, *settings: object) -> str:
+    """A readable tag plus a digest of the settings that shaped a piece of work, the same in every run."""
+    digest = hashlib.sha256(json.dumps(settings, default=asdict, sort_keys=True).encode()).hexdigest()
+    return f"{tag}-{digest[:10]}"
+
+
 def finished_keys(spark: SparkSession, out: str) -> set[str]:
     """The pieces of work that finished runs noted under ``keys``, and that a rerun may therefore skip."""
     return {key for run in finished_runs(spark, out) for key in note_of(spark, run)["keys"]}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,10 +55,13 @@ SIGNAL_ALIASES = {
 def read_by_symbol(spark: SparkSession, path: str) -> DataFrame:
     """A store as written. A symbol in a folder name is read as text, even if it looks like a number."""
     path = resolve(prepare(spark), path)
-    declared = spark.read.schema(SIGNAL_SCHEMA).parquet(path)
-    if declared.select("symbol").isEmpty():
-        return declared
-    stored = spark.read.parquet(path)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # A scan that found nothing leaves a store without files.
+        return spark.read.schema(SIGNAL_SCHEMA).parquet(path)
     if dict(stored.dtypes).get("symbol", "string") in ("string", "binary"):
         return stored
     fields = [T.StructField("symbol", T.StringType()) if field.name == "symbol" else field for field in stored.schema]
@@ -90,9 +94,8 @@ def compact(signals: DataFrame, exact: Sequence[str] = ()) -> DataFrame:
 
 def write_signals(run: Run, signals: DataFrame) -> DataFrame:
     """Write the run's ``signals`` store, one folder per symbol in time order, and return it as read back."""
-    stored = run.parquet("signals", signals, by=["symbol"], order=[name for name in ("ts", "signal_id") if name in signals.columns])
-    # An empty symbol is filed under the folder for null, which a symbol never is.
-    return stored.fillna({"symbol": ""})
+    order = [name for name in ("ts", "signal_id") if name in signals.columns]
+    return run.table("signals", signals, by=["symbol"], order=order)
 
 
 def unify(parts: Sequence[DataFrame]) -> DataFrame:

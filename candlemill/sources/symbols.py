@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numeric import or_zero
 from candlemill.functions.times import from_epoch
 from candlemill.operators.dedupe import keep_last
-from candlemill.session import hinted_by_size, settle
+from candlemill.session import checkpointed, tuning
 
 
 def read_watch_list(spark: SparkSession, path: str) -> DataFrame:
@@ -20,13 +20,12 @@ def read_watch_list(spark: SparkSession, path: str) -> DataFrame:
 def listed_symbols(lines: DataFrame) -> DataFrame:
     """``symbol`` and ``n_lines``: a line lists its first word before any ``#``, upper-cased."""
     first_word = F.upper(F.regexp_extract("line_text", r"^\s*([^\s#]*)", 1))
-    listed = lines.select(first_word.alias("symbol")).where(F.col("symbol") != "")
-    return listed.groupBy("symbol").agg(F.count("*").alias("n_lines"))
+    return lines.groupBy(first_word.alias("symbol")).agg(F.count("*").alias("n_lines")).where("symbol != ''")
 
 
 def reconcile(listed: DataFrame, lake: DataFrame) -> DataFrame:
     """Every listed or stored symbol as ``usable``, ``no_data`` or ``unlisted``. An empty list allows all."""
-    listed = settle(listed)
+    listed = checkpointed(listed)
     stored = lake.groupBy(F.upper("symbol").alias("symbol")).agg(F.count("*").alias("n_rows"))
     status = (
         F.when(F.col("n_rows").isNull(), "no_data")
@@ -39,11 +38,19 @@ def reconcile(listed: DataFrame, lake: DataFrame) -> DataFrame:
 
 
 def only_listed(lake: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of the symbols that ``reconcile`` calls usable."""
-    wanted = hinted_by_size(listed.select(F.col("symbol").alias("_listed")))
-    if wanted.isEmpty():
+    """The rows of the symbols that ``reconcile`` calls usable. A list of a checked length spares the lake a shuffle."""
+    wanted = checkpointed(listed.select(F.col("symbol").alias("_listed")))
+    n_listed = wanted.count()
+    if n_listed == 0:
         return lake
-    return lake.join(wanted, F.upper("symbol") == F.col("_listed"), "left_semi")
+    strategy = "broadcast" if n_listed <= tuning(lake.sparkSession, "broadcastRows") else "merge"
+    return lake.join(wanted.hint(strategy), F.upper("symbol") == F.col("_listed"), "left_semi")
+
+
+def with_bars_flag(signals: DataFrame, lake: DataFrame) -> DataFrame:
+    """Add ``kept``: whether the signal's symbol occurs in the lake."""
+    stored = lake.select("symbol").distinct().withColumn("kept", F.lit(True))
+    return signals.drop("kept").join(stored, "symbol", "left").fillna(False, ["kept"])
 
 
 def launch_audit(instruments: DataFrame, trades: DataFrame) -> DataFrame:

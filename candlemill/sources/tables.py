@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite_numbers, flag
+from candlemill.operators.dedupe import keep_last
 from candlemill.session import prepare
 from candlemill.sources import files
-from candlemill.sources.columns import FEATURE_ALIASES, SYMBOL_NAMES, TIME_NAMES, conform, require
+from candlemill.sources.columns import FEATURE_ALIASES, SYMBOL_NAMES, TIME_NAMES, conform, require, with_absent_as_null
 from candlemill.sources.outputs import CSV_OPTIONS, resolve
 
 PRICE_FEATURES = ("rs_pct", "atr_pct", "rsi_1h", "adx_1h", "vol_mult", "break_dist_atr")
@@ -51,9 +54,12 @@ PREDICTION_ALIASES = {
     "meta_p": ("p_cal", "y_proba", "proba", "probability", "prob", "p"),
 }
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "symbol": "string", "funding_ts": "timestamp", "funding_rate": "double"}
+DAILY_REGIME_COLUMNS = {"trend_regime": "string", "vol_regime": "string", "regime_code": "int", "vol_prob_low": "double"}
 
 # -1 for a short in any case, else 1: a missing side means long.
 DIRECTION = "IF(lower(side) = 'short', -1, 1)"
+# Stores hold 1970 for exits that were never recorded.
+HAS_EXIT_TIME = "exit_ts >= TIMESTAMP '2001-01-01 00:00:00Z'"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +70,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_trades(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
+def read_trades(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """A trade store with standard names and types, but every row and value as stored."""
     return require(conform(read_table(spark, path), TRADE_TYPES, TRADE_ALIASES), required, f"trades in {path}")
 
@@ -92,8 +98,8 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
 
 
 def closed_trades(trades: DataFrame) -> DataFrame:
-    """Distinct trades with a believable exit time; stores hold 1970 for exits that were never recorded."""
-    return distinct_trades(trades.where(F.col("exit_ts") >= F.lit("2001-01-01T00:00:00Z").cast("timestamp")))
+    """Distinct trades with a believable exit time."""
+    return distinct_trades(trades.where(HAS_EXIT_TIME))
 
 
 def join_by_trade(trades: DataFrame, extra: DataFrame) -> DataFrame:
@@ -130,3 +136,13 @@ def read_settlements(spark: SparkSession, path: str) -> DataFrame:
     """Funding settlements as delivered; ``settlement_id`` is their order of arrival."""
     settlements = conform(read_table(spark, path), SETTLEMENT_TYPES, {"symbol": SYMBOL_NAMES, "funding_ts": TIME_NAMES})
     return finite_numbers(require(settlements, SETTLEMENT_TYPES, f"settlements in {path}").select(*SETTLEMENT_TYPES))
+
+
+def read_daily_regimes(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """A stored table of daily regimes, with the last row of each ``bar_day``; if it has several symbols, this one's."""
+    types = {"symbol": "string", "ts": "timestamp", **DAILY_REGIME_COLUMNS}
+    aliases = {"ts": ("bar_day", "day", *TIME_NAMES), **{name: (f"{name}_1d",) for name in DAILY_REGIME_COLUMNS}}
+    stored = require(conform(read_table(spark, path), types, aliases), ["ts"], f"regimes in {path}")
+    own = stored.where(F.col("symbol") == symbol) if "symbol" in stored.columns else stored
+    days = with_absent_as_null(own, types).select(F.to_date("ts").alias("bar_day"), "ts", *DAILY_REGIME_COLUMNS)
+    return keep_last(days.dropna(subset="ts"), ["bar_day"], "ts").drop("ts")

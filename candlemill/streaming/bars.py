@@ -1,32 +1,33 @@
 """Tables kept current from a stream of bar deliveries.
 
 No delivery is ever too late for these jobs, so a watermark could not bound their state. They keep it in
-time-partitioned tables instead, of which a batch reads only the partitions that it touches.
+time-partitioned tables instead, of which a batch reads only the days that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import finite, holds
+from candlemill.functions.expressions import summarise
+from candlemill.functions.numeric import finite
 from candlemill.functions.times import DAY, HOUR, floor_time, seconds_between
 from candlemill.operators.dedupe import keep_first, keep_last
-from candlemill.operators.ordered import in_order
 from candlemill.operators.resample import roll_up
-from candlemill.session import concurrently, settle
+from candlemill.session import checkpointed, concurrently
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, BAR_TYPES, OHLCV, complete_bars
 from candlemill.sources.columns import ddl
 from candlemill.streaming.feeds import Feed
-from candlemill.streaming.tables import PARTITION_DAYS, Table, Update, maintain
+from candlemill.streaming.tables import Table, Update, maintain
 
 BARS = Table("bars", BAR_SCHEMA, "ts")
-FIRST_DELIVERIES = Table("first_deliveries", ddl({name: BAR_TYPES[name] for name in (*BAR_KEY, *OHLCV)}), "ts")
 LATE_BARS = Table("late_bars", BAR_SCHEMA, "ts")
+FIRST_BARS = Table("first_bars", ddl({name: BAR_TYPES[name] for name in (*BAR_KEY, *OHLCV)}), "ts")
+FIRST_VOLUMES = Table("first_volumes", "symbol string, ts timestamp, volume double", "ts")
 AUDIT = Table(
     "audit", "symbol string, n_appended long, n_repeated long, n_late long, max_late_seconds double, last_ts timestamp"
 )
-HOURS = Table("hours", ddl({"symbol": "string", "ts": "timestamp", **dict.fromkeys(OHLCV, "double"), "n_bars": "long"}), "ts")
+HOURS = Table("hours", f"symbol string, ts timestamp, {ddl(dict.fromkeys(OHLCV, 'double'))}, n_bars long", "ts")
 VOLUME_PERIODS = Table(
     "volume_periods",
     "symbol string, period_start timestamp, n_bars long, mean_volume double, max_volume double, "
@@ -37,8 +38,8 @@ VOLUME_PERIODS = Table(
 
 def upsert_batch(batch: DataFrame, tables: Update) -> None:
     """Merge deliveries into ``BARS``; the highest ``bar_id`` wins, whenever it arrives."""
-    touched = BARS.partitions_of(batch)
-    tables.replace(BARS, keep_last(tables.read(BARS, touched).unionByName(batch), BAR_KEY, "bar_id"), touched)
+    days = BARS.days_of(batch)
+    tables.replace(BARS, keep_last(tables.read(BARS, days).unionByName(batch), BAR_KEY, "bar_id"), days)
 
 
 def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -49,42 +50,37 @@ def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
 
 def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The first delivery of each bar that no earlier batch brought."""
-    return keep_first(batch, BAR_KEY, "bar_id").join(seen.hint("merge"), list(BAR_KEY), "left_anti")
+    return keep_first(batch, BAR_KEY, "bar_id").join(seen, list(BAR_KEY), "left_anti")
 
 
 def audit_batch(batch: DataFrame, tables: Update) -> None:
     """Append the bars that are newer than their symbol's mark, set late ones aside, and update ``AUDIT``."""
-    touched, before = BARS.partitions_of(batch), tables.read(AUDIT)
-    unseen = _unseen(batch, tables.read(BARS, touched).union(tables.read(LATE_BARS, touched)))
-    judged = settle(
-        in_order(unseen, ["symbol"], ["bar_id"])
-        .accumulate(peaks={"newest_in_batch": "ts"})
-        .rows.join(before.select("symbol", "last_ts"), "symbol", "left")
-        .select(*BAR_TYPES, seconds_between("ts", F.greatest("newest_in_batch", "last_ts")).alias("late_seconds"))
+    days, before = BARS.days_of(batch), tables.read(AUDIT)
+    # Copies are gone by now and the feed bounds a batch, so a symbol's part of it fits in one task.
+    mark = F.greatest(F.max("ts").over(Window.partitionBy("symbol").orderBy("bar_id")), "last_ts")
+    judged = checkpointed(
+        _unseen(batch, tables.read(BARS, days).union(tables.read(LATE_BARS, days)))
+        .join(before.select("symbol", "last_ts"), "symbol", "left")
+        .select(*BAR_TYPES, seconds_between("ts", mark).alias("late_seconds"))
     )
-    is_late = holds(F.col("late_seconds") > 0)
     # Every delivery counts as a repeat until it turns out to be the first of its bar.
-    delivered = batch.groupBy("symbol").agg(F.count("*").alias("n_repeated"), F.max("ts").alias("last_ts"))
-    firsts = judged.groupBy("symbol").agg(
-        F.count_if(~is_late).alias("n_appended"),
-        (-F.count("*")).alias("n_repeated"),
-        F.count_if(is_late).alias("n_late"),
-        F.nullifzero(F.max("late_seconds")).alias("max_late_seconds"),
-    )
-    audit = (
-        before.unionByName(delivered, allowMissingColumns=True)
-        .unionByName(firsts, allowMissingColumns=True)
-        .groupBy("symbol")
-        .agg(*((F.sum if name.startswith("n_") else F.max)(name).alias(name) for name in before.columns[1:]))
-    )
-    concurrently(
-        batch.sparkSession,
-        [
-            lambda: tables.append(BARS, judged.where(~is_late).drop("late_seconds")),
-            lambda: tables.append(LATE_BARS, judged.where(is_late).drop("late_seconds")),
-            lambda: tables.replace(AUDIT, audit),
-        ],
+    delivered = summarise(batch.groupBy("symbol"), n_repeated="count(*)", last_ts="max(ts)")
+    firsts = summarise(
+        judged.groupBy("symbol"),
+        n_appended="count_if(late_seconds = 0)",
+        n_repeated="-count(*)",
+        n_late="count_if(late_seconds > 0)",
+        max_late_seconds="nullif(max(late_seconds), 0)",
     )
+    parts = before.unionByName(delivered, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
+    counts = {name: f"sum({name})" for name in ("n_appended", "n_repeated", "n_late")}
+    audit = summarise(parts.groupBy("symbol"), **counts, max_late_seconds="max(max_late_seconds)", last_ts="max(last_ts)")
+    writes = [
+        lambda: tables.append(BARS, judged.where("late_seconds = 0").drop("late_seconds")),
+        lambda: tables.append(LATE_BARS, judged.where("late_seconds > 0").drop("late_seconds")),
+        lambda: tables.replace(AUDIT, audit),
+    ]
+    concurrently(batch.sparkSession, writes)
 
 
 def audit_late_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -92,22 +88,22 @@ def audit_late_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return maintain(spark, feed, BAR_SCHEMA, out, audit_batch).read(AUDIT)
 
 
-def _record_first_deliveries(batch: DataFrame, tables: Update, touched: set[int]) -> None:
-    unseen = _unseen(batch.select(*BAR_KEY, "bar_id", *OHLCV), tables.read(FIRST_DELIVERIES, touched))
-    tables.append(FIRST_DELIVERIES, unseen.drop("bar_id"))
+def _record_first_deliveries(batch: DataFrame, tables: Update, table: Table, days: set[int]) -> None:
+    seen = tables.read(table, days)
+    tables.append(table, _unseen(batch, seen).select(*seen.columns))
 
 
 def hourly_batch(batch: DataFrame, tables: Update) -> None:
     """Recompute ``HOURS`` where the batch brought bars, and where the hour that was forming may have closed."""
-    newest = dict(batch.groupBy(HOURS.partition).agg(F.max(F.unix_seconds("ts"))).collect())
-    if not newest:
+    newest_by_day = dict(batch.groupBy(F.expr(HOURS.day)).agg(F.max(F.unix_seconds("ts"))).collect())
+    if not newest_by_day:
         return
-    _record_first_deliveries(batch, tables, set(newest))
-    clock = tables.note.get("clock_seconds", max(newest.values()))
-    touched = {*newest, clock // (PARTITION_DAYS * DAY)}
-    tables.note["clock_seconds"] = clock = max(clock, *newest.values())
-    hours = roll_up(complete_bars(tables.read(FIRST_DELIVERIES, touched)), floor_time("ts", HOUR))
-    tables.replace(HOURS, hours.where(F.unix_seconds("ts") + HOUR <= clock), touched)
+    _record_first_deliveries(batch, tables, FIRST_BARS, set(newest_by_day))
+    clock = tables.note.get("clock_seconds", max(newest_by_day.values()))
+    days = {*newest_by_day, clock // DAY}
+    tables.note["clock_seconds"] = clock = max(clock, *newest_by_day.values())
+    hours = roll_up(complete_bars(tables.read(FIRST_BARS, days)), floor_time("ts", HOUR))
+    tables.replace(HOURS, hours.where(F.unix_seconds("ts") + HOUR <= clock), days)
 
 
 def hourly_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -115,25 +111,29 @@ def hourly_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return maintain(spark, feed, BAR_SCHEMA, out, hourly_batch).read(HOURS)
 
 
-def sliding_volume_batch(batch: DataFrame, tables: Update) -> None:
-    """Recompute ``VOLUME_PERIODS`` around the batch's bars; a period may start in the partition before its bars."""
-    arrived = FIRST_DELIVERIES.partitions_of(batch)
-    _record_first_deliveries(batch, tables, arrived)
-    touched = arrived | {partition - 1 for partition in arrived}
-    quantiles = F.percentile_approx("volume", [0.5, 0.95], 1000)
-    periods = (
-        tables.read(FIRST_DELIVERIES, touched | {partition + 1 for partition in arrived})
-        .where(finite("volume").isNotNull())
-        .groupBy("symbol", F.window("ts", "24 hours", "6 hours")["start"].alias("period_start"))
-        .agg(
-            F.count("*").alias("n_bars"),
-            F.avg("volume").alias("mean_volume"),
-            F.max("volume").alias("max_volume"),
-            quantiles[0].alias("median_volume"),
-            quantiles[1].alias("q95_volume"),
-        )
+def _volume_periods(bars: DataFrame) -> DataFrame:
+    """Volumes are gathered per quarter of a day, and only those short lists fan out to the four periods."""
+    quarters = bars.where(finite("volume").isNotNull()).groupBy("symbol", floor_time("ts", 6 * HOUR).alias("ts"))
+    period_start = F.window("ts", "24 hours", "6 hours")["start"].alias("period_start")
+    periods = summarise(quarters, volumes="collect_list(volume)").groupBy("symbol", period_start)
+    return summarise(periods, volumes="sort_array(flatten(collect_list(volumes)))").selectExpr(
+        "symbol",
+        "period_start",
+        "bigint(size(volumes)) AS n_bars",
+        "aggregate(volumes, 0D, (total, volume) -> total + volume) / size(volumes) AS mean_volume",
+        "array_max(volumes) AS max_volume",
+        "volumes[int(rint(0.5D * (size(volumes) - 1)))] AS median_volume",
+        "volumes[int(rint(0.95D * (size(volumes) - 1)))] AS q95_volume",
     )
-    tables.replace(VOLUME_PERIODS, periods.where(VOLUME_PERIODS.partition.isin(touched)), touched)
+
+
+def sliding_volume_batch(batch: DataFrame, tables: Update) -> None:
+    """Recompute ``VOLUME_PERIODS`` around the batch's bars; a period may start on the day before them."""
+    arrived = FIRST_VOLUMES.days_of(batch)
+    _record_first_deliveries(batch, tables, FIRST_VOLUMES, arrived)
+    starts = arrived | {day - 1 for day in arrived}
+    periods = _volume_periods(tables.read(FIRST_VOLUMES, starts | {day + 1 for day in arrived}))
+    tables.replace(VOLUME_PERIODS, periods.where(VOLUME_PERIODS.is_on(starts)), starts)
 
 
 def sliding_volume(spark: SparkSession, feed: Feed, out: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from candlemill.session import prepare
 from candlemill.sources import files
 
-REPLAY_FILE_ROWS = 1_000_000
-REPLAY_MAX_BATCH_FILES = 16
 REPLAY_MIN_BATCHES = 3
+MIN_FILE_ROWS, MAX_FILE_ROWS = 50_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The stream of rows, under a declared schema."""
-        return prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
     def run(self, writer: DataStreamWriter, out: str) -> None:
         """Run a query on this feed. Its progress is kept in ``<out>/checkpoint``, from which a restart resumes."""
@@ -43,10 +43,14 @@ class Feed:
 
 
 def replay(table: DataFrame, arrival: str, folder: str) -> Feed:
-    """Land a stored table in a new folder, as files that a feed delivers in the order of the ``arrival`` column."""
-    spark = table.sparkSession
-    n_files = max(math.ceil(table.count() / REPLAY_FILE_ROWS), REPLAY_MIN_BATCHES)
-    table.repartitionByRange(n_files, arrival).write.parquet(folder)
+    """Land a stored table in a new folder, as files that a feed delivers in the order of the ``arrival`` column.
+
+    A batch has at most one file per core, so a larger table makes more batches and not larger ones.
+    """
+    spark, n_rows = table.sparkSession, table.count()
+    files_per_batch = min(n_rows // (REPLAY_MIN_BATCHES * MIN_FILE_ROWS) + 1, spark.sparkContext.defaultParallelism)
+    n_batches = max(math.ceil(n_rows / (files_per_batch * MAX_FILE_ROWS)), REPLAY_MIN_BATCHES)
+    table.repartitionByRange(n_batches * files_per_batch, arrival).write.parquet(folder)
 
     # The file source goes by modification time, whereas the range order is in the files' names.
     landed = files.matching(spark, f"{folder}/part-*")
@@ -55,4 +59,4 @@ def replay(table: DataFrame, arrival: str, folder: str) -> Feed:
     times = [entry.modified_millis for entry in files.matching(spark, f"{folder}/part-*")]
     if times != sorted(set(times)):
         raise OSError(f"cannot replay in order: modification times cannot be set under {folder}")
-    return Feed(folder, min(n_files // REPLAY_MIN_BATCHES, REPLAY_MAX_BATCH_FILES))
+    return Feed(folder, files_per_batch)

@@ -1,43 +1,46 @@
 """Parquet tables that a stream corrects, which the append-only file sink cannot do.
 
-Tables are partitioned by time. A micro-batch writes just the partitions it touches into a new run folder, and
-the run's marker says which folders now make up each table. All tables of a job so change together or not at
-all, and a replayed batch is recognised by its id.
+Tables are partitioned by time. A micro-batch recomputes the days that it touches and writes their partitions into a
+new run folder, whose marker says which folders now make up each table. All tables of a job so change together or
+not at all, and a replayed batch is recognised by its id. Days are counted from the epoch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import DAY, bucket
+from candlemill.session import tuning
 from candlemill.sources import files
 from candlemill.sources.outputs import Run, finished_runs, note_of
 from candlemill.streaming.feeds import Feed
 
-PARTITION_DAYS = 30
-
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and the time column that partitions it, if any."""
+    """A table's name and schema, and the time column that partitions it. Without one, all rows are of day 0."""
 
     name: str
     schema: str
     time: str | None = None
 
     @property
-    def partition(self) -> Column:
-        """The partition of a row."""
-        return F.lit(0) if self.time is None else bucket(self.time, PARTITION_DAYS * DAY)
+    def day(self) -> str:
+        """The day of a row, as SQL."""
+        return "0" if self.time is None else f"unix_date(date({self.time}))"
+
+    def is_on(self, days: Collection[int]) -> Column:
+        """Whether a row is of one of these days."""
+        return F.expr(f"{self.day} IN ({', '.join(map(str, sorted(days)))})" if days else "false")
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that some rows fall in: a dozen per year of data."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days of some rows, which the calendar keeps few."""
+        return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
 
 
 class Snapshot:
@@ -46,14 +49,24 @@ class Snapshot:
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.spark, self.folder = spark, f"{out}/tables"
         runs = finished_runs(spark, self.folder)
-        self.note: dict[str, Any] = note_of(spark, runs[-1]) if runs else {"batch_id": -1, "tables": {}}
+        empty = {"batch_id": -1, "partition_days": tuning(spark, "partitionDays"), "tables": {}}
+        self.note: dict[str, Any] = note_of(spark, runs[-1]) if runs else empty
+
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some of its days."""
+        if days is None:
+            return self._read_partitions(table, self._folders(table))
+        return self._read_partitions(table, self._partitions(days)).where(table.is_on(days))
+
+    def _folders(self, table: Table) -> dict[str, list[str]]:
+        return self.note["tables"].setdefault(table.name, {})
 
-    def read(self, table: Table, partitions: Iterable[int] | None = None) -> DataFrame:
-        """A table, or only some of its partitions."""
-        held = self.note["tables"].get(table.name, {})
-        wanted = held if partitions is None else map(str, partitions)
-        folders = [f"{self.folder}/{folder}" for partition in wanted for folder in held.get(partition, [])]
-        return self.spark.read.schema(table.schema).parquet(*folders)
+    def _partitions(self, days: Collection[int]) -> set[str]:
+        return {str(day // self.note["partition_days"]) for day in days}
+
+    def _read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        folders = [folder for partition in partitions for folder in self._folders(table).get(partition, [])]
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
 
 
 class Update(Snapshot):
@@ -63,20 +76,25 @@ class Update(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. A batch writes to a table once."""
-        path = self.run.path(table.name)
-        rows.withColumn("part", table.partition).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        held = self.note["tables"].setdefault(table.name, {})
+        path, partition = self.run.path(table.name), F.floor(F.expr(table.day) / self.note["partition_days"])
+        rows.withColumn("part", partition).hint("rebalance", "part").write.partitionBy("part").parquet(path)
         for entry in files.matching(self.spark, f"{path}/part=*"):
-            held.setdefault(entry.name.removeprefix("part="), []).append(f"{path}/{entry.name}".removeprefix(f"{self.folder}/"))
+            folder = f"{path}/{entry.name}".removeprefix(f"{self.folder}/")
+            self._folders(table).setdefault(entry.name.removeprefix("part="), []).append(folder)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[int] = (0,)) -> None:
-        """Make these rows the whole content of these partitions."""
+    def replace(self, table: Table, rows: DataFrame, days: Collection[int] = (0,)) -> None:
+        """Make these rows the whole content of these days."""
+        partitions = self._partitions(days)
+        other_days = self._read_partitions(table, partitions).where(~table.is_on(days))
         for partition in partitions:
-            self.note["tables"].get(table.name, {}).pop(str(partition), None)
-        self.append(table, rows)
+            self._folders(table).pop(partition, None)
+        self.append(table, other_days.unionByName(rows))
+
+
+Step = Callable[[DataFrame, Update], None]
 
 
-def apply_once(out: str, step: Callable[[DataFrame, Update], None], batch: DataFrame, batch_id: int) -> None:
+def apply_once(out: str, step: Step, batch: DataFrame, batch_id: int) -> None:
     """Let ``step`` apply a batch to the tables, unless that batch has been applied already."""
     update = Update(batch.sparkSession, out)
     if batch_id <= update.note["batch_id"]:
@@ -86,8 +104,7 @@ def apply_once(out: str, step: Callable[[DataFrame, Update], None], batch: DataF
         update.run.note = update.note | {"batch_id": batch_id}
 
 
-def maintain(spark: SparkSession, feed: Feed, schema: str, out: str, step: Callable[[DataFrame, Update], None]) -> Snapshot:
+def maintain(spark: SparkSession, feed: Feed, schema: str, out: str, step: Step) -> Snapshot:
     """Run ``step`` on every batch of a feed, and return the resulting tables."""
-    writer = feed.read(spark, schema).writeStream.foreachBatch(lambda batch, number: apply_once(out, step, batch, number))
-    feed.run(writer, out)
+    feed.run(feed.read(spark, schema).writeStream.foreachBatch(partial(apply_once, out, step)), out)
     return Snapshot(spark, out)

@@ -9,98 +9,104 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import holds
-from candlemill.market.indicators import hourly_atr, join_hourly
-from candlemill.operators.ordered import in_order
-from candlemill.operators.spans import BarSpans
-from candlemill.session import concurrently, settle
-from candlemill.trading import labels, locks
-from candlemill.trading.labels import Costs, ExitRule, ScaleOut
+from candlemill.market.timeframes import hourly_atr, join_hourly
+from candlemill.operators.ordered import with_running
+from candlemill.operators.search import BarIndex
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed, concurrently
+from candlemill.sources.columns import require
+from candlemill.trading import labels, locks, orders
+from candlemill.trading.gates import MarketGates
 from candlemill.trading.locks import Locks
+from candlemill.trading.orders import Costs, ExitRule
 
 INITIAL_EQUITY = 2000.0
-LABEL_COLUMNS = ("entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason", "atr", "sl_mult", "pnl_r")
+SIGNAL_COLUMNS = ("signal_id", "symbol", "ts", "side", "entry")
+LABEL_COLUMNS = (
+    *("signal_id", "symbol", "ts", "exit_tag", "direction", "entry_ts", "entry_price", "atr", "sl_mult"),
+    *("stop", "target", "exit_ts", "exit_price", "exit_reason", "pnl_r"),
+)
+EQUITY_COLUMNS = ("trade_no", "exit_ts", "equity")
 
 
 @dataclass(frozen=True)
 class Sizing:
-    """A fixed cash risk per trade, capped by notional. Sizes never depend on earlier results."""
+    """A fixed risk per trade, capped by notional. Sizes never depend on earlier results.
+
+    The risk is ``risk_cash``, or ``risk_share`` of the starting ``equity`` if that is given.
+    """
 
     equity: float = INITIAL_EQUITY
     risk_cash: float = 100.0
+    risk_share: float | None = None
     margin_share: float = 0.25
     max_leverage: float = 10.0
 
     def quantity(self, price: Column, stop_distance: Column, size_mult: Column | float = 1.0) -> Column:
         """Units to trade; null unless price and stop distance are positive."""
+        risk = self.risk_cash if self.risk_share is None else self.risk_share * self.equity
         cap = self.equity * self.margin_share * self.max_leverage
-        units = F.least(self.risk_cash * size_mult / stop_distance, cap / price)
-        return F.when((price > 0) & (stop_distance > 0), units)
+        return F.when((price > 0) & (stop_distance > 0), F.least(risk * size_mult / stop_distance, cap / price))
 
 
 @dataclass(frozen=True)
 class TradingRules:
-    """Everything about a run but its exits. ``use_locks=False`` trades every signal, to build training data.
-
-    With a ``trail_mode`` part of each position leaves at a first target; see ``labels.partial_and_trail``.
-    """
+    """Everything about a run but its exits. Without ``locks`` every signal is traded, as for training data."""
 
     min_rs_pct: float = 70.0
+    market_gates: MarketGates | None = None
     costs: Costs = Costs()
     sizing: Sizing = Sizing()
-    locks: Locks = Locks()
-    use_locks: bool = True
-    trail_mode: str | None = None
-    scale_out: ScaleOut = ScaleOut()
+    locks: Locks | None = Locks()
 
     def strong(self, signals: DataFrame) -> DataFrame:
         """Without the signals whose known strength is too low."""
         return signals.where(~holds(F.col("rs_pct") < self.min_rs_pct)) if "rs_pct" in signals.columns else signals
 
 
+def needed_columns(exits: Sequence[ExitRule]) -> list[str]:
+    """The columns of a signal that trading it under these rules reads."""
+    return list(dict.fromkeys([*SIGNAL_COLUMNS, *(name for rule in exits for name in rule.signal_columns)]))
+
+
 @dataclass(frozen=True)
 class Market:
     """What trading needs of the bars. It is prepared once and shared by all settings of a sweep."""
 
-    spans: BarSpans
+    index: BarIndex
     hourly_atr: DataFrame
 
     @classmethod
-    def of(cls, bars: DataFrame) -> Market:
-        """Prepare staged clean bars."""
-        return cls(*concurrently(bars.sparkSession, [lambda: BarSpans.of(bars), lambda: settle(hourly_atr(bars))]))
+    def of(cls, bars: Series) -> Market:
+        """Prepare packed bars."""
+        steps = [lambda: BarIndex.of(bars), lambda: checkpointed(hourly_atr(bars))]
+        return cls(*concurrently(bars.slabs.sparkSession, steps))
 
-    def enter(self, signals: DataFrame, rules: TradingRules) -> DataFrame:
+    def enter(self, signals: DataFrame, exits: Sequence[ExitRule], costs: Costs, keep: Sequence[str] = ()) -> DataFrame:
         """Fill signals, and give them as ``atr`` that of the hour which holds their entry bar."""
-        entered = labels.enter(signals.select("signal_id", "symbol", "ts", "side", "entry"), self.spans, rules.costs)
+        columns = [*needed_columns(exits), *keep]
+        entered = orders.enter(require(signals, columns, "signals to trade").select(*columns), self.index, costs)
         return join_hourly(entered, self.hourly_atr, "entry_ts").withColumnRenamed("atr_1h", "atr")
 
-    def label(self, entries: DataFrame, exits: Sequence[ExitRule], rules: TradingRules) -> DataFrame:
-        """One row per entry and exit rule (``exit_tag``), with ``LABEL_COLUMNS``, ``stop`` and ``target``."""
-        orders = labels.with_exit_rules(entries, exits)
-        if rules.trail_mode is None:
-            labelled = labels.first_touch(orders, self.spans)
-        else:
-            labelled = labels.partial_and_trail(orders, self.spans, [rules.trail_mode], rules.scale_out)
-        return labelled.select("signal_id", "symbol", "ts", "exit_tag", "direction", "stop", "target", *LABEL_COLUMNS)
+    def label(self, entries: DataFrame, exits: Sequence[ExitRule], keep: Sequence[str] = ()) -> DataFrame:
+        """One row per entry and exit rule, with ``LABEL_COLUMNS`` and those to ``keep``."""
+        return labels.label(entries, self.index, exits).select(*LABEL_COLUMNS, *keep)
 
 
 def trade(labelled: DataFrame, books: Sequence[str] = (), rules: TradingRules = TradingRules()) -> DataFrame:
     """The trades of each book, with ``qty``, ``pnl``, ``trade_no`` in signal order and ``equity`` after each.
 
-    A ``size_mult`` column scales the risk.
+    Each value of the ``books`` columns is traded on its own. A ``size_mult`` column scales the risk.
     """
-    trades = locks.taken(labelled, books, rules.locks) if rules.use_locks else labelled
+    trades = locks.taken(labelled, books, rules.locks) if rules.locks else labelled
     stop_distance = F.col("sl_mult") * F.col("atr")
     size_mult = F.col("size_mult") if "size_mult" in trades.columns else 1.0
     quantity = rules.sizing.quantity(F.col("entry_price"), stop_distance, size_mult)
-    sized = trades.withColumns({"qty": quantity, "pnl": F.col("pnl_r") * stop_distance * quantity})
-    return (
-        in_order(sized, books, ["ts", "symbol", "signal_id"])
-        .accumulate(sums={"trade_no": F.lit(1), "cum_pnl": "pnl"})
-        .rows.withColumn("equity", rules.sizing.equity + F.col("cum_pnl"))
-    )
+    sized = checkpointed(trades.withColumns({"qty": quantity, "pnl": F.col("pnl_r") * stop_distance * quantity}))
+    counted = with_running(sized, books, ["ts", "symbol", "signal_id"], sums={"trade_no": F.lit(1), "equity": "pnl"})
+    return counted.withColumn("equity", rules.sizing.equity + F.col("equity"))
 
 
 def as_stored(trades: DataFrame) -> DataFrame:
-    """Trades under the column names of a trade store, without the working columns."""
-    return trades.withColumnsRenamed({"atr": "atr_at_entry", "stop": "sl", "target": "tp"}).drop("cum_pnl")
+    """Trades under the column names of a trade store."""
+    return trades.withColumnsRenamed({"atr": "atr_at_entry", "stop": "sl", "target": "tp"})

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import BARS_PER_DAY
-from candlemill.market.indicators import CHANNEL_DAYS, VOLUME_SPAN, daily_channel, hourly_atr, join_hourly
+from candlemill.market.indicators import VOLUME_SPAN
 from candlemill.market.strength import join_strength
+from candlemill.market.timeframes import CHANNEL_DAYS, daily_channel, hourly_atr, join_hourly
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import daily_bars
-from candlemill.session import concurrently, hinted_by_size, settle
+from candlemill.operators.paths import with_any_bar
+from candlemill.operators.resample import days_of
+from candlemill.operators.series import Series
 from candlemill.trading.filters import ScanFilters
 
 
@@ -42,57 +44,48 @@ class LongEntry:
         return f"channel{self.channel_days}_{volume}_{retest}_atr{self.min_atr_share}"
 
 
-def _levels(bars: DataFrame, channel_days: int) -> DataFrame:
-    """``break_level`` for the calendar day after each close above the channel."""
-    breakouts = daily_channel(daily_bars(bars), channel_days).where(F.col("close") > F.col("upper_days"))
-    return breakouts.select("symbol", F.date_add("bar_day", 1).alias("day"), F.col("upper_days").alias("break_level"))
+def _levels(bars: Series, channel_days: int) -> DataFrame:
+    """``break_level`` for the calendar ``day`` after each close above the channel."""
+    breakouts = daily_channel(bars, channel_days).where("close > upper_days")
+    return breakouts.selectExpr("symbol", "bar_day + 1 AS day", "upper_days AS break_level")
 
 
-def _retested(spikes: DataFrame, bars: DataFrame, band: float) -> DataFrame:
-    """The spikes with a touch of their level from ``retest_from`` on. Touches are found once per breakout day."""
-    searched_days = F.explode(F.sequence(F.to_date("retest_from"), "day"))
-    level = F.col("break_level")
-    searches = spikes.groupBy("symbol", "day", "break_level").agg(F.min("retest_from").alias("retest_from"))
-    touches = (
-        hinted_by_size(searches.withColumn("bar_day", searched_days))
-        .join(bars.select("symbol", F.to_date("ts").alias("bar_day"), "ts", "high", "low"), ["symbol", "bar_day"])
-        .where((F.col("low") <= level * (1 + band)) & (F.col("high") >= level * (1 - band)))
-        .selectExpr("symbol AS touch_symbol", "day AS touch_day", "ts AS touch_ts")
-    )
-    in_reach = F.expr("symbol = touch_symbol AND day = touch_day AND touch_ts BETWEEN retest_from AND ts")
-    return spikes.join(touches, in_reach, "left_semi")
-
-
-def _spikes(bars: DataFrame, setting: LongEntry) -> DataFrame:
-    """The high-volume bars that close above their day's level, with ``retest_from``, where their retest span begins."""
+def _spikes(bars: Series, setting: LongEntry) -> DataFrame:
+    """The high-volume bars, with ``retest_from``, where their retest span begins."""
     usual = rolling.quantile("volume", setting.volume_quantile, setting.volume_bars, setting.volume_bars // 10)
     is_spike = rolling.combine(lambda now, norm: (norm > 0) & (now >= setting.volume_multiple * norm), "volume", usual)
-    span_start = Indicators(
-        {"first_micros": rolling.lowest("micros", setting.retest_bars, 1)},
-        {"retest_from": "timestamp_micros(bigint(first_micros))", "day": "to_date(ts)"},
+    wanted = Indicators(
+        {"close": "close", "first_micros": rolling.lowest("ts", setting.retest_bars, 1)},
+        {"entry": "close", "day": "to_date(ts)", "retest_from": "timestamp_micros(bigint(first_micros))"},
     )
-    spikes = with_history(bars.withColumn("micros", F.unix_micros("ts")), span_start, keep=["close"], only=is_spike)
-    return spikes.join(_levels(bars, setting.channel_days), ["symbol", "day"]).where("close > break_level")
+    return with_history(bars, wanted, only=is_spike)
 
 
-def candidates(bars: DataFrame, setting: LongEntry = LongEntry()) -> DataFrame:
+def candidates(bars: Series, setting: LongEntry = LongEntry()) -> DataFrame:
     """Every bar that meets the setting, with its close as ``entry`` and the ``atr`` of its whole hour."""
-    spikes, hourly = concurrently(bars.sparkSession, [lambda: settle(_spikes(bars, setting)), lambda: hourly_atr(bars)])
+
+    def touches_level(bar: Column) -> Column:
+        level, band = F.col("break_level"), setting.retest_band
+        return (bar["low"] <= level * (1 + band)) & (bar["high"] >= level * (1 - band))
+
+    levels = _levels(bars, setting.channel_days)
+    above = _spikes(bars, setting).join(levels, ["symbol", "day"]).where("entry > break_level")
+    retested = with_any_bar(above, bars, F.col("retest_from"), F.col("ts"), touches_level)
     return (
-        join_hourly(_retested(spikes, bars, setting.retest_band), hourly)
-        .where(F.try_divide("atr_1h", "close") >= setting.min_atr_share)
-        .selectExpr("symbol", "ts", "close AS entry", "atr_1h AS atr", "break_level")
+        join_hourly(retested, hourly_atr(bars))
+        .where(F.try_divide("atr_1h", "entry") >= setting.min_atr_share)
+        .selectExpr("symbol", "ts", "entry", "atr_1h AS atr", "break_level")
     )
 
 
 def signals(
-    bars: DataFrame, strength: DataFrame, setting: LongEntry = LongEntry(), filters: ScanFilters = ScanFilters()
+    bars: Series, strength: DataFrame, setting: LongEntry = LongEntry(), filters: ScanFilters = ScanFilters()
 ) -> DataFrame:
     """Candidates of symbols that are liquid and strong at the time, a busy time apart.
 
     A candidate without a strength row is dropped. ``signal_id`` is unique within a symbol.
     """
-    ranked = join_strength(settle(candidates(bars, setting)), strength, filters.strength_lag_days)
+    ranked = join_strength(candidates(bars, setting), strength, days_of(bars), filters.strength_lag_days)
     eligible = (F.col("usd_vol_med_24h") >= filters.min_usd_volume) & (F.col("rs_pct") >= filters.min_rs_pct)
     return filters.thin(ranked.where(eligible), ["symbol"]).select(
         F.lit(setting.tag).alias("entry_tag"),

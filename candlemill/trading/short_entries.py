@@ -14,20 +14,18 @@ from candlemill.functions.grids import parameter_table
 from candlemill.functions.numeric import holds
 from candlemill.functions.times import BARS_PER_DAY
 from candlemill.market.indicators import atr, ema
-from candlemill.market.positioning import FUNDING_CARRIED
-from candlemill.market.strength import join_strength, liquid_symbols
+from candlemill.market.positioning import CARRIED_FUNDING
+from candlemill.market.strength import join_strength
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
+from candlemill.operators.resample import days_of
 from candlemill.operators.rolling import Stat
+from candlemill.operators.series import Series
 from candlemill.operators.spacing import keep_spaced
-from candlemill.session import settle
 from candlemill.trading.filters import ScanFilters
 
 ENTRY_RULES = ("stall_break", "ema_cross")
 FAST_EMA, SLOW_EMA = 9, 21
-SETTING_SCHEMA = (
-    "boom_bars int, stall_bars int, boom_permille int, stall_max int, entry_rule string, funding_min_tenths int"
-)
 
 
 @dataclass(frozen=True)
@@ -75,6 +73,7 @@ def _measurements(settings: Sequence[ShortEntry]) -> Indicators:
     average_range = atr()
     lead = rolling.combine(np.subtract, ema("close", FAST_EMA), ema("close", SLOW_EMA))
     stats = {
+        "close": "close",
         "atr": average_range,
         "ema_lead": lead,
         "ema_lead_before": rolling.lag(lead),
@@ -94,12 +93,13 @@ def _measurements(settings: Sequence[ShortEntry]) -> Indicators:
         )
     outputs = {
         "bar_no": "row_no",
+        "entry": "close",
         "atr": "atr",
         "funding_z": "coalesce(funding_score, 0)",
         "crossed_down": "ema_lead < 0 AND ema_lead_before >= 0",
         "shapes": f"array({', '.join(shapes)})",
     }
-    return Indicators(stats, outputs, FUNDING_CARRIED)
+    return Indicators(stats, outputs, CARRIED_FUNDING.filled)
 
 
 def _any_boom(measurements: Indicators, settings: Sequence[ShortEntry]) -> Stat:
@@ -109,45 +109,37 @@ def _any_boom(measurements: Indicators, settings: Sequence[ShortEntry]) -> Stat:
     return rolling.combine(lambda *each: np.fmax.reduce(each) >= least, *rises)
 
 
-def candidates(bars: DataFrame, settings: Sequence[ShortEntry]) -> DataFrame:
+def candidates(bars: Series, settings: Sequence[ShortEntry]) -> DataFrame:
     """One row per bar and setting (``entry_tag``) that fires on it. All settings share one pass over the bars."""
-    grid = parameter_table(
-        bars.sparkSession,
-        [asdict(setting) | {"entry_tag": setting.tag} for setting in dict.fromkeys(settings)],
-        f"{SETTING_SCHEMA}, entry_tag string",
-    )
-    triggered = F.when(F.col("entry_rule") == "ema_cross", F.col("crossed_down")).otherwise(
-        F.col("close") < F.col("break_level")
-    )
+    rows = [asdict(setting) | {"entry_tag": setting.tag} for setting in dict.fromkeys(settings)]
     measurements = _measurements(settings)
     fired = (
-        with_history(bars, measurements, keep=["close"], only=_any_boom(measurements, settings))
+        with_history(bars, measurements, only=_any_boom(measurements, settings))
         .select("*", F.inline("shapes"))
-        .join(F.broadcast(grid), ["boom_bars", "stall_bars"])
-        .where((F.col("rise") >= F.col("boom_permille") / 1000) & (F.col("stall_width") <= F.col("stall_max")))
-        .where(triggered)
+        .join(F.broadcast(parameter_table(bars.slabs.sparkSession, rows)), ["boom_bars", "stall_bars"])
+        .where("rise >= boom_permille / 1000 AND stall_width <= stall_max")
+        .where("IF(entry_rule = 'ema_cross', crossed_down, entry < break_level)")
     )
     if any(setting.funding_min_tenths for setting in settings):
-        funded = bars.groupBy("symbol").agg((F.count("funding_rate") > 0).alias("has_funding"))
-        untested = (F.col("funding_min_tenths") == 0) | ~F.col("has_funding")
-        fired = fired.join(funded, "symbol").where(untested | (F.col("funding_z") > F.col("funding_min_tenths") / 10))
-    return fired.withColumnRenamed("close", "entry").select(
+        has_funding = F.expr("bool_or(array_max(funding_rate) IS NOT NULL) AS has_funding")
+        fired = fired.join(bars.slabs.groupBy("symbol").agg(has_funding), "symbol").where(
+            "funding_min_tenths = 0 OR NOT has_funding OR funding_z > funding_min_tenths / 10"
+        )
+    return fired.select(
         "entry_tag", "stall_bars", "bar_no", "symbol", "ts", "entry_rule", "entry", "atr", "break_level", "funding_z"
     )
 
 
 def signals(
-    bars: DataFrame, strength: DataFrame, settings: Sequence[ShortEntry], filters: ScanFilters = ScanFilters()
+    bars: Series, strength: DataFrame, settings: Sequence[ShortEntry], filters: ScanFilters = ScanFilters()
 ) -> DataFrame:
     """Each setting's signals: candidates of liquid, strong symbols, a stall's length and then a busy time apart.
 
     A candidate without a strength row passes. ``signal_id`` is unique within a setting and symbol.
     """
-    liquid = settle(
-        candidates(bars, settings).join(liquid_symbols(strength, filters.min_usd_volume), "symbol", "left_semi")
-    )
-    ranked = join_strength(liquid, strength, filters.strength_lag_days)
-    strong = ranked.where(~holds(F.col("rs_pct") < filters.min_rs_pct))
+    ranked = join_strength(candidates(bars, settings), strength, days_of(bars), filters.strength_lag_days)
+    is_liquid = F.col("peak_usd_volume") >= filters.min_usd_volume
+    strong = ranked.where(is_liquid & ~holds(F.col("rs_pct") < filters.min_rs_pct))
     series = ["entry_tag", "symbol"]
     apart = keep_spaced(strong, series, F.col("bar_no"), F.col("bar_no") + F.col("stall_bars"))
     return filters.thin(apart, series).select(
