@@ -30,8 +30,8 @@ def _boundary_picks(pool: DataFrame, quota: int) -> DataFrame:
     ends = boundary.groupBy("symbol").agg(
         F.array(*(F.min_by("trade_id", F.struct(time, "trade_id")) for time in (entered, -entered))).alias("ends")
     )
-    is_end = F.array_contains("ends", F.col("trade_id"))
-    return boundary.join(F.broadcast(ends), "symbol").orderBy(is_end.desc(), "lot", "trade_id").limit(quota).drop("ends")
+    ends_first = F.array_contains("ends", F.col("trade_id")).desc()
+    return boundary.join(F.broadcast(ends), "symbol").orderBy(ends_first, "lot", "trade_id").limit(quota).drop("ends")
 
 
 def _spread_picks(pool: DataFrame, quota: int) -> DataFrame:
@@ -58,4 +58,5 @@ def golden_sample(trades: DataFrame, plan: SamplePlan = SamplePlan()) -> DataFra
     boundary = checkpointed(_boundary_picks(pool, round(plan.n_trades * plan.boundary_share)))
     rest = pool.join(F.broadcast(boundary), "trade_id", "left_anti")
     spread = _spread_picks(rest, plan.n_trades - boundary.count())
-    return boundary.withColumn("picked_as", F.lit("boundary")).unionByName(spread.withColumn("picked_as", F.lit("spread"))).drop("lot")
+    picks = boundary.selectExpr("*", "'boundary' AS picked_as")
+    return picks.unionByName(spread.selectExpr("*", "'spread' AS picked_as")).drop("lot")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numeric import finite, flag
+from candlemill.functions.text import base_symbol
 from candlemill.functions.times import DAY, MICROS, clock_features
 from candlemill.modelling.encoding import Features
 from candlemill.operators.dedupe import keep_last, require_unique
@@ -57,8 +58,15 @@ def with_recency_weight(rows: DataFrame, half_life_days: float = HALF_LIFE_DAYS)
     return rows.withColumn("sample_weight", F.pow(0.5, age_days / half_life_days))
 
 
-def training_set(trades: DataFrame, signals: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
-    """One row per distinct trade that has a signal at its symbol and entry time, of which the last stored counts."""
+def training_set(
+    trades: DataFrame, signals: DataFrame, half_life_days: float = HALF_LIFE_DAYS, ignore_lots: bool = False
+) -> DataFrame:
+    """One row per distinct trade that has a signal at its symbol and entry time, of which the last stored counts.
+
+    With ``ignore_lots``, symbols match whatever their case and lot multiplier.
+    """
+    if ignore_lots:
+        trades, signals = (rows.withColumn("symbol", base_symbol("symbol")) for rows in (trades, signals))
     key = ["symbol", "ts"]
     needed = ["signal_id", "symbol", *SIGNAL_INPUTS]
     latest = keep_last(require(signals, needed, "signals for training").select(*needed), key, "signal_id")

@@ -19,7 +19,7 @@ NODE_PATTERN = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class Leaf(NamedTuple):
-    """A leaf's contribution to the log-odds, and per slot the values that lead to it: above one bound, up to another."""
+    """A leaf's contribution to the log-odds, and per slot the values that lead to it, as ``(above, upto)``."""
 
     value: float
     bounds: dict[int, tuple[float, float]]

@@ -11,6 +11,7 @@ from candlemill.functions.aggregates import share
 from candlemill.functions.text import state_label
 from candlemill.operators.blocks import BlockSplits
 from candlemill.research import overfitting, overview, performance, regime_codes
+from candlemill.research.performance import KPI_GROUPS, REPORT_EQUITY
 from candlemill.session import checkpointed, concurrently
 from candlemill.sources.columns import require, with_absent_as_null, with_types
 from candlemill.sources.outputs import Run
@@ -42,25 +43,27 @@ def report_robustness(
     splits: BlockSplits = BlockSplits(),
 ) -> DataFrame:
     """Say in one row whether a family of runs has a real edge, and list the splits where it looks worst."""
-    stored = read_trades(spark, trades, ("exit_ts",))
+    stored = read_trades(spark, trades, ["exit_ts"])
     stored = require(stored if result in stored.columns else with_results(stored), [result], f"trades in {trades}")
     closed = _by_variant(with_types(stored, {result: "double"}), variant_columns)
     returns = overfitting.daily_returns(closed, result)
     with Run(spark, out) as run:
-        sharpes, tested = concurrently(
-            spark,
-            [
-                lambda: run.table("deflated_sharpe", overfitting.deflated_sharpe(returns)),
-                lambda: run.table("splits", overfitting.overfitting_splits(returns, splits)),
-            ],
-        )
-        worst = tested.orderBy("test_sharpe", "blocks").limit(WORST_SPLITS)
-        return run.tables({"report": overfitting.robustness(closed, sharpes, tested, result), "worst_splits": worst})["report"]
+        steps = [
+            lambda: run.table("deflated_sharpe", overfitting.deflated_sharpe(returns)),
+            lambda: run.table("splits", overfitting.overfitting_splits(returns, splits)),
+        ]
+        sharpes, tested = concurrently(spark, steps)
+        conclusions = {
+            "report": overfitting.robustness(closed, sharpes, tested, result),
+            "worst_splits": tested.orderBy("test_sharpe", "blocks").limit(WORST_SPLITS),
+        }
+        return run.tables(conclusions)["report"]
 
 
 def summarise_runs(spark: SparkSession, trades: str, out: str) -> DataFrame:
     """Summarise each run's expectancy, Sharpe ratio and drawdown as readable text."""
-    summary = checkpointed(performance.run_summary(_by_variant(with_results(read_trades(spark, trades, ("trade_id", "exit_ts"))))))
+    stored = with_results(read_trades(spark, trades, ["trade_id", "entry_ts", "exit_ts"]))
+    summary = checkpointed(performance.run_summary(_by_variant(stored)))
     shown = {name: F.round(name, 4) if kind == "double" else F.col(name) for name, kind in summary.dtypes}
     lines = [F.concat(F.lit(f"{name:<15}"), state_label(value)) for name, value in shown.items()]
     with Run(spark, out) as run:
@@ -68,7 +71,7 @@ def summarise_runs(spark: SparkSession, trades: str, out: str) -> DataFrame:
     return summary
 
 
-def break_down_trades(spark: SparkSession, trades: str, out: str, by: Sequence[str] = performance.KPI_GROUPS) -> DataFrame:
+def break_down_trades(spark: SparkSession, trades: str, out: str, by: Sequence[str] = KPI_GROUPS) -> DataFrame:
     """Win rate, profit factor and typical results per combination of those ``by`` columns that the store has."""
     rows = distinct_trades(with_results(read_trades(spark, trades)))
     table = checkpointed(performance.group_kpis(rows, [name for name in by if name in rows.columns]))
@@ -77,36 +80,42 @@ def break_down_trades(spark: SparkSession, trades: str, out: str, by: Sequence[s
     return table
 
 
-def report_performance(spark: SparkSession, trades: str, out: str, initial_equity: float = performance.REPORT_EQUITY) -> DataFrame:
+def report_performance(spark: SparkSession, trades: str, out: str, initial_equity: float = REPORT_EQUITY) -> DataFrame:
     """Each run's headline figures, with its daily equity and monthly profit."""
-    stored = read_trades(spark, trades, ("entry_ts", "exit_ts", "pnl"))
-    closed = checkpointed(_by_variant(with_absent_as_null(stored, {"regime_up": "boolean"})).select("variant", "exit_ts", "pnl", "regime_up"))
-    tables = {"daily_equity": performance.daily_equity(closed, initial_equity), "monthly_pnl": performance.monthly_calendar(closed)}
+    stored = with_absent_as_null(read_trades(spark, trades, ["entry_ts", "exit_ts", "pnl"]), {"regime_up": "boolean"})
+    closed = checkpointed(_by_variant(stored).select("variant", "exit_ts", "pnl", "regime_up"))
+    details = {
+        "daily_equity": performance.daily_equity(closed, initial_equity),
+        "monthly_pnl": performance.monthly_calendar(closed),
+    }
     with Run(spark, out) as run:
-        equity = run.tables(tables)["daily_equity"]
+        equity = run.tables(details)["daily_equity"]
         return run.table("figures", performance.headline_figures(closed, equity, initial_equity))
 
 
-def report_overview(spark: SparkSession, trades: str, scores: str, out: str, regimes: str = "", model: str = "p_trees") -> DataFrame:
+def report_overview(
+    spark: SparkSession, trades: str, scores: str, out: str, regimes: str = "", model: str = "p_trees"
+) -> DataFrame:
     """Results by market state, strength and probability band, and the trades that lack a score.
 
     Without a regime file the regimes are derived from the trades.
     """
-    rows = distinct_trades(read_trades(spark, trades, ("trade_id", "symbol", "entry_ts", "pnl_r")))
-    found = F.lit(True).alias("has_regime")
+    identity, optional = ["trade_id", "symbol", "entry_ts"], {"rs_pct": "double", "win": "int", "exit_final": "int"}
+    rows = with_absent_as_null(distinct_trades(read_trades(spark, trades, [*identity, "pnl_r"])), optional)
     if regimes:
-        rows = join_by_trade(rows, read_table(spark, regimes).select("trade_id", "risk_on", found))
+        rows = join_by_trade(rows, read_table(spark, regimes).selectExpr("trade_id", "risk_on", "true AS has_regime"))
     else:
-        rows = regime_codes.with_codes(rows).select("*", found)
-    optional = {"rs_pct": "double", "win": "int", "exit_final": "int"}
-    rows = with_absent_as_null(rows, optional).select("trade_id", "symbol", "entry_ts", "pnl_r", "risk_on", "has_regime", *optional)
+        rows = regime_codes.with_codes(rows).withColumn("has_regime", F.lit(True))
+    rows = rows.select(*identity, "pnl_r", "risk_on", "has_regime", *optional)
     scored = checkpointed(overview.with_score(rows, read_scores(spark, scores), model))
+
+    unscored = scored.where("coverage != 'SCORED'").selectExpr(*identity, "coverage AS reason")
+    matched = scored.agg(share(F.col("has_regime")).alias("regime_match_rate"))
     with Run(spark, out) as run:
-        unscored = scored.where("coverage != 'SCORED'").selectExpr("trade_id", "symbol", "entry_ts", "coverage AS reason")
-        matched = scored.agg(share(F.col("has_regime")).alias("regime_match_rate"))
         writes = [
-            lambda: run.table("breakdowns", overview.breakdowns(scored)),
+            lambda: run.parquet("breakdowns", overview.breakdowns(scored)),
             lambda: run.csv("unscored_trades", unscored),
             lambda: run.json("coverage.json", matched.first().asDict()),
         ]
-        return concurrently(spark, writes)[0]
+        concurrently(spark, writes)
+    return run.read("breakdowns")

@@ -23,7 +23,9 @@ class BaselineMismatch(Exception):
     """Some tables differ from their pinned baseline."""
 
 
-def slice_lake(spark: SparkSession, lake: str, out: str, start: str, end: str, symbols: Sequence[str] = ()) -> DataFrame:
+def slice_lake(
+    spark: SparkSession, lake: str, out: str, start: str, end: str, symbols: Sequence[str] = ()
+) -> DataFrame:
     """Copy the deliveries from ``start`` up to, not including, ``end``, of the given symbols or all.
 
     Returns the manifest, which is computed from the written files and saved beside them as JSON lines.
@@ -63,8 +65,8 @@ def pin(current: DataFrame, baseline: str) -> None:
 
 def compare(current: DataFrame, baseline: str) -> DataFrame:
     """Add ``matches`` to ``fingerprints``; a dataset that only one side has does not match."""
-    spark = current.sparkSession
-    saved = spark.read.schema("dataset string, fingerprint string").json(resolve(spark, f"{baseline}/latest/fingerprints"))
+    path = resolve(current.sparkSession, f"{baseline}/latest/fingerprints")
+    saved = current.sparkSession.read.schema("dataset string, fingerprint string").json(path)
     both = current.join(saved.withColumnRenamed("fingerprint", "pinned"), "dataset", "full")
     return both.withColumn("matches", holds(F.col("fingerprint") == F.col("pinned"))).drop("pinned")
 
@@ -76,7 +78,8 @@ def pin_baseline(spark: SparkSession, tables: Mapping[str, str], baseline: str)
 
 def check_baseline(spark: SparkSession, tables: Mapping[str, str], baseline: str) -> DataFrame:
     """Compare named tables with the pinned baseline, and fail listing those that differ."""
-    compared = checkpointed(compare(fingerprints({name: read_table(spark, path) for name, path in tables.items()}), baseline))
+    current = fingerprints({name: read_table(spark, path) for name, path in tables.items()})
+    compared = checkpointed(compare(current, baseline))
     differences = sorted(f"{row.dataset} (now {row.n_rows} rows)" for row in compared.where("NOT matches").collect())
     if differences:
         raise BaselineMismatch(f"differs from the baseline: {', '.join(differences)}")

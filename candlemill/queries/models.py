@@ -9,6 +9,7 @@ from candlemill.modelling.training_set import DERIVED_FEATURES, LABELS, training
 from candlemill.operators.blocks import with_block_columns
 from candlemill.plans import deployment, training
 from candlemill.queries.dataset import Dataset
+from candlemill.research.regime_codes import REGIME_SETS, with_codes
 from candlemill.sources.tables import score_columns
 
 
@@ -116,6 +117,18 @@ def score_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_quality(scored, ["model_name", "scope_name"])
 
 
+def score_quality_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking and probability quality of each model in every state of the six regime sets, to see where it fails."""
+    data = Dataset(spark, data_dir)
+    scored = metrics.by_regime(metrics.by_model(data.scores()), with_codes(data.trades()), list(REGIME_SETS))
+    return metrics.ranking_quality(scored, ["model_name", "regime_name", "regime_state"])
+
+
+def threshold_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's precision at the thresholds 0.1 to 0.9."""
+    return metrics.precision_grid(metrics.by_model(Dataset(spark, data_dir).scores()), ["model_name"])
+
+
 def reliability_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed rates in 20 bins, with the expected calibration error."""
     scores = Dataset(spark, data_dir).scores()

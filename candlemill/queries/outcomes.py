@@ -76,6 +76,11 @@ def signal_lock_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return locks.decisions(data.signals(), entries, checkpointed(locks.taken(labelled)))
 
 
+def lock_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lock that a trade set on its symbol, and each signal that it turned away."""
+    return locks.timeline(signal_lock_decisions(spark, data_dir))
+
+
 def signals_to_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades made from the stored signals, with the equity after each."""
     return backtests.trade_signals(spark, *Dataset(spark, data_dir).job_paths("signals", "bars")).select(*TRADE)

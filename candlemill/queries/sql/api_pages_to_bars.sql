@@ -1,6 +1,7 @@
 WITH entries AS $page_entries,
 cells AS (
-    SELECT symbol, ts, bar.entry ->> 1 AS open, bar.entry ->> 2 AS high, bar.entry ->> 3 AS low, bar.entry ->> 4 AS close,
+    SELECT symbol, ts, bar.entry ->> 1 AS open, bar.entry ->> 2 AS high, bar.entry ->> 3 AS low,
+           bar.entry ->> 4 AS close,
            bar.entry ->> 5 AS volume, bar.entry ->> 6 AS turnover, interest.entry ->> 'openInterest' AS open_interest
     FROM (FROM entries WHERE endpoint = 'kline') AS bar
     LEFT JOIN (FROM entries WHERE endpoint = 'open_interest') AS interest USING (symbol, ts)

@@ -3,7 +3,8 @@ WITH chosen AS (
     FROM $listed_symbols LEFT JOIN (SELECT DISTINCT file_name FROM raw_csv_lines) ON upper(file_name) = symbol || '.CSV'
     GROUP BY symbol
 ),
-lines AS (SELECT *, ts BETWEEN '2023-01-01 00:00:00+00' AND '2025-11-15 00:00:00+00' AS inside FROM $csv_row_quarantine),
+lines AS (SELECT *, ts BETWEEN '2023-01-01 00:00:00+00' AND '2025-11-15 00:00:00+00' AS inside
+    FROM $csv_row_quarantine),
 judged AS (
     SELECT symbol, file_name, names,
            CASE WHEN file_name IS NULL THEN 'no_file'
@@ -16,7 +17,8 @@ judged AS (
 ),
 converted AS (
     SELECT symbol, count(ts) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, sum(volume) AS sum_volume,
-           list_contains(names, 'open_interest') AS has_open_interest, list_contains(names, 'funding_rate') AS has_funding
+           list_contains(names, 'open_interest') AS has_open_interest,
+           list_contains(names, 'funding_rate') AS has_funding
     FROM judged LEFT JOIN (FROM lines WHERE inside) USING (file_name)
     WHERE status = 'converted'
     GROUP BY ALL

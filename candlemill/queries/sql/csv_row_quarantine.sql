@@ -8,7 +8,8 @@ WITH cells AS (
 ),
 lines AS (
     SELECT file_name, line_no, is_complete, max(cell) FILTER (field = 'open_time') AS stamp,
-           map_from_entries(list((field, IF(isfinite(TRY_CAST(cell AS DOUBLE)), TRY_CAST(cell AS DOUBLE), NULL)))) AS number
+           map_from_entries(list((field, IF(isfinite(TRY_CAST(cell AS DOUBLE)), TRY_CAST(cell AS DOUBLE), NULL))))
+               AS number
     FROM cells
     GROUP BY ALL
 ),

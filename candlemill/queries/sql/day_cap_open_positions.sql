@@ -4,5 +4,6 @@ WITH book AS (
     FROM $distinct_trades WHERE entry_ts IS NOT NULL
 )
 SELECT book.trade_id, count(earlier.trade_id) AS n_open, book.day_seq, book.day_seq <= 100 AS within_cap
-FROM book LEFT JOIN book AS earlier ON earlier.place < book.place AND coalesce(earlier.exit_ts, 'infinity') > book.entry_ts
+FROM book LEFT JOIN book AS earlier ON earlier.place < book.place
+    AND coalesce(earlier.exit_ts, 'infinity') > book.entry_ts
 GROUP BY ALL

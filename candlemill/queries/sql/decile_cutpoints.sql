@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT feature, count(value) AS n_values, count(DISTINCT value) AS n_unique, min(value) AS min_value, max(value) AS max_value
+    SELECT feature, count(value) AS n_values, count(DISTINCT value) AS n_unique, min(value) AS min_value,
+           max(value) AS max_value
     FROM $feature_values GROUP BY feature
 ),
 judged AS (

@@ -1,6 +1,8 @@
-WITH scoped AS (SELECT trade_id, unnest(IF(risk_on = 1, ['all', 'risk_on'], ['all'])) AS scope_name FROM $trade_regime_codes),
+WITH scoped AS (SELECT trade_id, unnest(IF(risk_on = 1, ['all', 'risk_on'], ['all'])) AS scope_name
+    FROM $trade_regime_codes),
 months AS (
-    SELECT feature, scope_name, date_trunc('month', entry_ts), avg(pnl_r) FILTER (bin = 9) - avg(pnl_r) FILTER (bin = 0) AS delta
+    SELECT feature, scope_name, date_trunc('month', entry_ts),
+           avg(pnl_r) FILTER (bin = 9) - avg(pnl_r) FILTER (bin = 0) AS delta
     FROM $decile_bins JOIN scoped USING (trade_id) JOIN $distinct_trades USING (trade_id)
     WHERE bin IN (0, 9) AND entry_ts IS NOT NULL AND pnl_r IS NOT NULL
     GROUP BY ALL

@@ -1,4 +1,5 @@
-WITH scores AS (SELECT DISTINCT trade_id, true AS has_row, IF(isfinite(p_trees), p_trees, NULL) AS score FROM oof_scores),
+WITH scores AS (SELECT DISTINCT trade_id, true AS has_row, IF(isfinite(p_trees), p_trees, NULL) AS score
+    FROM oof_scores),
 segmented AS (
     SELECT pnl_r, win, exit_final, IF(risk_on = 1, 'RISK_ON', 'NOT_RISK_ON') AS risk,
            CASE WHEN rs_pct > 70 THEN '>70' WHEN rs_pct > 50 THEN '50-70' WHEN rs_pct > 30 THEN '30-50'

@@ -1,7 +1,8 @@
 WITH labelled AS (SELECT *, coalesce(pnl_r >= 0, false)::INT AS y FROM $distinct_trades),
 texts AS (
     SELECT feature, value, count(*) AS n, avg(y) AS rate
-    FROM labelled UNPIVOT INCLUDE NULLS (value FOR feature IN (pullback_type, entry_rule, trend_regime_1d, vol_regime_1d))
+    FROM labelled UNPIVOT INCLUDE NULLS (value FOR feature IN (pullback_type, entry_rule, trend_regime_1d,
+        vol_regime_1d))
     GROUP BY ALL
 )
 SELECT feature, count(value) AS n_values, count(*) - count(value) AS n_missing, avg(value) AS mean_value,

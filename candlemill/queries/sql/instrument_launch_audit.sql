@@ -1,7 +1,8 @@
 WITH newest AS (
     SELECT upper(symbol) AS name, category,
            epoch_ms(CASE WHEN launch_time <= 0 THEN NULL WHEN launch_time < 1e11 THEN launch_time * 1000
-                         WHEN launch_time > 1e16 THEN launch_time // 1000000 WHEN launch_time > 1e13 THEN launch_time // 1000
+                         WHEN launch_time > 1e16 THEN launch_time // 1000000 WHEN launch_time > 1e13
+                             THEN launch_time // 1000
                          ELSE launch_time END)::TIMESTAMPTZ AS launch_ts
     FROM instruments
     QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY upper(symbol))

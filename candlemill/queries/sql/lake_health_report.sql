@@ -1,4 +1,5 @@
-WITH steps AS (SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts)) / 1e6 AS step FROM $stream_bars_upsert),
+WITH steps AS (SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY symbol ORDER BY ts)) / 1e6 AS step
+    FROM $stream_bars_upsert),
 typical AS (SELECT symbol, median(step) AS median_step FROM steps GROUP BY symbol),
 delivered AS (SELECT symbol, count(*) AS n_rows FROM bars GROUP BY symbol)
 SELECT symbol, n_rows, count(*) AS n_bars, min(ts) AS first_ts, max(ts) AS last_ts,

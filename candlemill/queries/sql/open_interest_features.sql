@@ -1,5 +1,6 @@
 SELECT symbol, ts, open_interest * close AS oi_notional,
-       IF(count(open_interest) OVER one_day >= 12, oi_notional / (avg(open_interest * close) OVER one_day + 1e-9), NULL) AS est_leverage,
+       IF(count(open_interest) OVER one_day >= 12, oi_notional / (avg(open_interest * close) OVER one_day + 1e-9),
+           NULL) AS est_leverage,
        open_interest / nullif(lag(open_interest, 12) OVER series, 0) - 1 AS oi_pct_1h,
        open_interest / nullif(lag(open_interest, 48) OVER series, 0) - 1 AS oi_pct_4h,
        open_interest / nullif(lag(open_interest, 288) OVER series, 0) - 1 AS oi_pct_1d,

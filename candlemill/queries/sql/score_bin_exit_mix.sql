@@ -1,10 +1,12 @@
 WITH scored AS (
-    FROM $exit_measures LEFT JOIN (SELECT trade_id, score FROM $model_scores WHERE model_name = 'p_trees') USING (trade_id)
+    FROM $exit_measures LEFT JOIN (SELECT trade_id, score FROM $model_scores
+        WHERE model_name = 'p_trees') USING (trade_id)
 ),
 sorted AS (SELECT list(score ORDER BY score) AS v, count(*) - 1 AS last FROM scored WHERE score IS NOT NULL),
 edges AS (
     SELECT list_sort(list_distinct(
-               [v[last * k // 10 + 1] + (v[least(last * k // 10 + 1, last) + 1] - v[last * k // 10 + 1]) * (last * k % 10 / 10)
+               [v[last * k // 10 + 1] + (v[least(last * k // 10 + 1,
+                   last) + 1] - v[last * k // 10 + 1]) * (last * k % 10 / 10)
                 FOR k IN range(11)]
            ))[2:-2] AS inner_edges
     FROM sorted

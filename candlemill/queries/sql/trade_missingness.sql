@@ -1,5 +1,6 @@
 WITH flags AS (
-    SELECT symbol AS of_symbol, coalesce(strftime(entry_ts, '%Y-%m'), '<NA>') AS of_month, COLUMNS(*) IS NULL FROM $finite_trades
+    SELECT symbol AS of_symbol, coalesce(strftime(entry_ts, '%Y-%m'), '<NA>') AS of_month, COLUMNS(*) IS NULL
+    FROM $finite_trades
 ),
 cells AS (FROM flags UNPIVOT (missing FOR column_name IN (COLUMNS(* EXCLUDE (of_symbol, of_month)))))
 SELECT grain, IF(grain LIKE 'symbol%', of_symbol, '*') AS symbol, IF(grain LIKE '%month', of_month, '*') AS entry_month,

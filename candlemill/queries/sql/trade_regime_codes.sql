@@ -15,7 +15,8 @@ facts AS (
 SELECT trade_id,
        CASE WHEN trend_regime_1d ILIKE '%bear%' THEN 0 WHEN trend_regime_1d ILIKE '%bull%' THEN 1 END AS trend_code,
        CASE WHEN vol_regime_1d ILIKE '%high%' THEN 1 WHEN vol_regime_1d ILIKE '%low%' THEN 0 END AS vol_code,
-       CASE WHEN funding_rate >= band THEN 1 WHEN funding_rate <= -band THEN -1 WHEN funding_rate IS NOT NULL THEN 0 END AS funding_code,
+       CASE WHEN funding_rate >= band THEN 1 WHEN funding_rate <= -band THEN -1 WHEN funding_rate IS NOT NULL
+           THEN 0 END AS funding_code,
        tercile[interest] - 1 AS oi_code, tercile['days_since_prev_break'] AS freshness_code,
        tercile['consolidation_range_atr'] AS compression_code, tercile['vol_mult'] AS impulse_code,
        2 * (lead_trend_slope > 0)::INT + (tercile['lead_vol_level'] = 2)::INT AS lead_risk_code,

@@ -12,7 +12,8 @@ trends AS (
     FROM solid GROUP BY ALL HAVING count(*) >= 3
 )
 SELECT feature, slice_name, slice_state, bottom.n_r AS n_bin0, top.n_r AS n_bin9, top.mean_r - bottom.mean_r AS delta_r,
-       top.mean_r_not_time - bottom.mean_r_not_time AS delta_r_not_time, top.time_rate - bottom.time_rate AS delta_time_rate,
+       top.mean_r_not_time - bottom.mean_r_not_time AS delta_r_not_time,
+       top.time_rate - bottom.time_rate AS delta_time_rate,
        spearman_r, spearman_time, abs(delta_r) AS score_abs, delta_r - 0.5 * delta_time_rate AS score_net
 FROM (FROM solid WHERE bin = 0) AS bottom
 JOIN (FROM solid WHERE bin = 9) AS top USING (feature, slice_name, slice_state)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.plans import backfills, trade_research
 from candlemill.queries.dataset import Dataset
 from candlemill.research import enrichment, exits, quality, regime_codes, screens, sequence
-from candlemill.research.targets import TARGETS, with_targets
+from candlemill.research.targets import TARGETS, target_counts, with_targets
 from candlemill.session import checkpointed, concurrently
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES, TRADE_FEATURES, distinct_trades
 
@@ -58,12 +58,22 @@ def trade_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missingness(Dataset(spark, data_dir).stored_trades())
 
 
+def worst_covered_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 symbols whose trade features are missing most often, which a backfill should start with."""
+    return quality.worst_covered(quality.missingness(Dataset(spark, data_dir).stored_trades()), "symbol")
+
+
 def trade_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade: its learning targets."""
     targets = trade_research.make_targets(spark, *Dataset(spark, data_dir).job_paths("trades"))
     return targets.select("trade_id", *TARGETS)
 
 
+def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How balanced and how complete each learning target is."""
+    return target_counts(with_targets(Dataset(spark, data_dir).trades()))
+
+
 def trade_regime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade: its market conditions as codes and regime sets."""
     regimes = trade_research.make_regimes(spark, *Dataset(spark, data_dir).job_paths("trades"))
@@ -81,6 +91,11 @@ def feature_cutpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return screens.sketched_cutpoints(trades, [*TRADE_FEATURES, "funding_rate_abs"])
 
 
+def feature_value_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of up to 1,000 values of every trade feature."""
+    return screens.value_sample(Dataset(spark, data_dir).trades())
+
+
 def decile_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact decile thresholds of every trade feature, or why it has none."""
     return screens.decile_thresholds(Dataset(spark, data_dir).trades())
@@ -89,7 +104,10 @@ def decile_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes per feature decile, overall and within regime states."""
     trades = Dataset(spark, data_dir).trades()
-    steps = [lambda: with_targets(regime_codes.with_codes(trades)), lambda: checkpointed(screens.decile_thresholds(trades))]
+    steps = [
+        lambda: with_targets(regime_codes.with_codes(trades)),
+        lambda: checkpointed(screens.decile_thresholds(trades)),
+    ]
     return screens.bin_summary(*concurrently(spark, steps))
 
 
@@ -98,6 +116,11 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_research.screen_features(spark, *Dataset(spark, data_dir).job_paths("trades"))
 
 
+def strongest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features with the widest gap between top and bottom decile in any regime, as a short list for models."""
+    return screens.strongest_features(screens.rankings(decile_bin_summary(spark, data_dir)))
+
+
 def decile_monthly_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature's edge holds from month to month."""
     return trade_research.check_stability(spark, *Dataset(spark, data_dir).job_paths("trades"))
@@ -114,6 +137,11 @@ def excursion_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return exits.near_misses(exits.with_exit_measures(Dataset(spark, data_dir).trades()))
 
 
+def time_exit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that ran out of time, split into profitable and not, to judge whether the deadline is too short."""
+    return exits.time_exits(exits.with_exit_measures(Dataset(spark, data_dir).trades()))
+
+
 def score_bin_exit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results and the mix of exits across equal-frequency bins of the model score."""
     data = Dataset(spark, data_dir)

@@ -46,11 +46,11 @@ def exit_counts(measured: DataFrame) -> DataFrame:
 def exit_quantiles(measured: DataFrame) -> DataFrame:
     """Mean and exact quantiles of every measure in every class."""
     keys = ["exit_class", "measure_name"]
-    described = describe(measured.unpivot("exit_class", list(MEASURES), "measure_name", "value"), keys, "value", QUANTILES)
+    values = measured.unpivot("exit_class", list(MEASURES), "measure_name", "value")
     return (
         exit_counts(measured)
         .withColumn("measure_name", F.explode(F.lit(list(MEASURES))))
-        .join(described, keys, "left")
+        .join(describe(values, keys, "value", QUANTILES), keys, "left")
         .fillna(0, ["n_values"])
         .select(*keys, "n_trades", "n_values", "mean_value", *QUANTILES)
     )

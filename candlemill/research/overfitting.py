@@ -25,9 +25,9 @@ TIE_DECIMALS = 12
 
 
 def daily_returns(trades: DataFrame, result: str = "pnl_r") -> DataFrame:
-    """Each variant's summed ``result`` as ``ret``, on every day from the overall first exit to the last.
+    """Each variant's summed ``result`` as ``ret``, on every ``exit_day`` from the overall first to the last.
 
-    ``day_no`` counts from 0 up to ``n_days``. The frame is settled, since every statistic here reads it.
+    ``day_no`` counts from 0 up to ``n_days``. The frame is checkpointed, since every statistic here reads it.
     """
     by_day = trades.groupBy("variant", F.unix_date(F.to_date("exit_ts")).alias("day"))
     traded = checkpointed(by_day.agg(F.sum(result).alias("ret")))
@@ -36,6 +36,7 @@ def daily_returns(trades: DataFrame, result: str = "pnl_r") -> DataFrame:
     return checkpointed(
         calendar.join(traded, ["variant", "day"], "left").select(
             "variant",
+            F.date_from_unix_date("day").alias("exit_day"),
             (F.col("day") - first).alias("day_no"),
             F.lit(last - first + 1).alias("n_days"),
             or_zero("ret").alias("ret"),
@@ -67,8 +68,10 @@ def _chance_above(hurdle: Column) -> Column:
 
 
 def deflated_sharpe(returns: DataFrame) -> DataFrame:
-    """Per variant: the chance that its true Sharpe ratio exceeds 0 (``psr``), and that it exceeds ``sr0``, the
-    best to be expected from ``n_eff`` independent worthless trials (``dsr``)."""
+    """Per variant: the chances that its true Sharpe ratio exceeds 0 (``psr``) and that it exceeds ``sr0`` (``dsr``).
+
+    ``sr0`` is the best ratio to be expected from ``n_eff`` independent worthless trials.
+    """
     variant = Window.partitionBy("variant")
     spread = F.when(F.max("ret").over(variant) > F.min("ret").over(variant), F.stddev_samp("ret").over(variant))
     standardised = returns.withColumn("z", F.try_divide(F.col("ret") - F.avg("ret").over(variant), spread))
@@ -99,8 +102,10 @@ def _pooled_sharpe(role: str) -> Column:
 
 
 def overfitting_splits(returns: DataFrame, splits: BlockSplits = BlockSplits()) -> DataFrame:
-    """Per choice of test ``blocks``: the variant that is best on the training days, and its relative rank ``u``
-    on the test days. Days are summarised once per block, so the many splits never touch them again."""
+    """Per choice of test ``blocks``: the best variant on the training days, and its relative rank ``u`` on test days.
+
+    Days are summarised once per block, so the many splits never touch them again.
+    """
     blocks = (
         returns.where(F.col("n_days") >= splits.n_blocks)
         .groupBy("variant", tile_of(F.col("day_no"), F.col("n_days"), splits.n_blocks).alias("block"))
@@ -140,8 +145,7 @@ def overfitting_splits(returns: DataFrame, splits: BlockSplits = BlockSplits())
 
 
 def robustness(trades: DataFrame, sharpes: DataFrame, splits: DataFrame, result: str = "pnl_r") -> DataFrame:
-    """One row: pooled results of all trades, the best variant's ``deflated_sharpe``, and how often the
-    ``overfitting_splits`` go wrong."""
+    """One row: pooled results, the best variant's ``deflated_sharpe``, and how often ``overfitting_splits`` fail."""
     win_rate = share(F.col(result) > 0)
     win_low, win_high = wilson_interval(win_rate, F.count("*"))
     pooled = trades.agg(

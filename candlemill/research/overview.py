@@ -14,9 +14,7 @@ PROBABILITY_BANDS = (0.90, 0.85, 0.80, 0.75, 0.70, 0.65, 0.60)
 def with_score(trades: DataFrame, scores: DataFrame, model: str) -> DataFrame:
     """Add a model's ``score``, and ``coverage``: ``SCORED``, or why the trade has no score."""
     rows = scores.select("trade_id", F.col(model).alias("score"), F.lit(True).alias("has_row"))
-    coverage = (
-        F.when(F.col("has_row").isNull(), "NO_OOF_ROW").when(F.col("score").isNull(), "OOF_SCORE_NA").otherwise("SCORED")
-    )
+    coverage = F.expr("IF(has_row, IF(score IS NULL, 'OOF_SCORE_NA', 'SCORED'), 'NO_OOF_ROW')")
     return trades.join(rows, "trade_id", "left").withColumn("coverage", coverage).drop("has_row")
 
 

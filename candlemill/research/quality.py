@@ -81,7 +81,7 @@ def worst_covered(missing: DataFrame, grain: str, limit: int = 50) -> DataFrame:
     """The symbols or months whose features are missing most often, from ``missingness``."""
     key = "symbol" if grain == "symbol" else "entry_month"
     features = missing.where((F.col("grain") == grain) & F.col("column_name").isin(list(tables.TRADE_FEATURES)))
-    rates = features.groupBy(key, "n_rows").agg(F.avg("missing_rate").alias("mean_missing_rate"))
+    rates = features.groupBy(key, "n_rows").agg((F.sum("n_missing") / F.sum("n_rows")).alias("mean_missing_rate"))
     return rates.orderBy(F.desc("mean_missing_rate"), key).limit(limit)
 
 

@@ -55,7 +55,8 @@ def find_cutpoints(trades: DataFrame) -> Cutpoints:
     """Exact cutpoints over distinct trades. Open interest is measured by its change if there is no z-score."""
     values = _with_inputs(trades).withColumn("funding_rate", F.abs("funding_rate"))
     long = values.unpivot([], list(MEASURED), "name", "value")
-    found = {row.name: row for row in describe(long, ["name"], "value", {"q20": 0.2, "q33": 0.33, "q66": 0.66}).collect()}
+    described = describe(long, ["name"], "value", {"q20": 0.2, "q33": 0.33, "q66": 0.66})
+    found = {row.name: row for row in described.collect()}
     return Cutpoints(
         funding_band=max(found["funding_rate"].q20 if "funding_rate" in found else 0, LEAST_FUNDING_BAND),
         open_interest_column="oi_z_7d" if "oi_z_7d" in found else "oi_pct_1d",

@@ -49,13 +49,6 @@ def with_usual_names(frame: DataFrame, aliases: Mapping[str, Sequence[str]]) ->
     return frame.toDF(*(renamed.get(name, name) for name in frame.columns)) if renamed else frame
 
 
-def without_repeated_names(frame: DataFrame) -> DataFrame:
-    """Keep the first of several columns with the same name."""
-    names = frame.columns
-    by_position = frame.toDF(*(f"_{position}" for position in range(len(names))))
-    return by_position.select(*(F.col(f"_{names.index(name)}").alias(name) for name in dict.fromkeys(names)))
-
-
 def irregular_names(names: Iterable[str]) -> list[str]:
     """The names that are not snake_case."""
     return [name for name in names if not re.fullmatch(r"[a-z][a-z0-9_]*", name)]

@@ -35,12 +35,9 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(entries, key=lambda entry: entry.path)
 
 
-def first_existing(spark: SparkSession, candidates: list[str]) -> str:
-    """The first of several possible locations that is there."""
-    for path in candidates:
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"none of these exists: {', '.join(candidates)}")
+def first_existing(spark: SparkSession, candidates: list[str]) -> str | None:
+    """The first of several possible locations that is there, if any."""
+    return next((path for path in candidates if exists(spark, path)), None)
 
 
 def claim(spark: SparkSession, path: str) -> bool:

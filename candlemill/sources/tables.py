@@ -45,6 +45,7 @@ TRADE_ALIASES = {
     "symbol": SYMBOL_NAMES,
     "entry": ("entry_price",),
     "exit_price": ("exit",),
+    "pnl_r": ("r", "ret"),
 }
 SCORE_TYPES = {"trade_id": "bigint", "entry_ts": "timestamp", "target": "int", "pnl_r": "double", "risk_on": "int"}
 PREDICTION_TYPES = {"symbol": "string", "ts": "timestamp", "meta_p": "double"}
@@ -54,7 +55,13 @@ PREDICTION_ALIASES = {
     "meta_p": ("p_cal", "y_proba", "proba", "probability", "prob", "p"),
 }
 SETTLEMENT_TYPES = {"settlement_id": "bigint", "symbol": "string", "funding_ts": "timestamp", "funding_rate": "double"}
-DAILY_REGIME_COLUMNS = {"trend_regime": "string", "vol_regime": "string", "regime_code": "int", "vol_prob_low": "double"}
+DAILY_REGIME_COLUMNS = {
+    **dict.fromkeys(("trend_regime", "vol_regime"), "string"),
+    "regime_code": "int",
+    "vol_prob_low": "double",
+}
+# What stands for a folder of results, most refined first.
+TRADE_FILES = ("trades.clean.csv", "trades.parquet", "trades.csv", "trades")
 
 # -1 for a short in any case, else 1: a missing side means long.
 DIRECTION = "IF(lower(side) = 'short', -1, 1)"
@@ -71,7 +78,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_trades(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """A trade store with standard names and types, but every row and value as stored."""
+    """A trade store with standard names and types, but every row and value as stored.
+
+    A folder of results is read as the first of ``TRADE_FILES`` that it holds.
+    """
+    path = resolve(spark, path)
+    path = files.first_existing(spark, [f"{path}/{name}" for name in TRADE_FILES]) or path
     return require(conform(read_table(spark, path), TRADE_TYPES, TRADE_ALIASES), required, f"trades in {path}")
 
 

@@ -51,7 +51,11 @@ def running_averages(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
         .select("symbol", "bar_id", F.unix_micros("ts").alias("micros"), "high", "low", "close")
         .groupBy("symbol")
         .applyInPandasWithState(
-            _advance, f"symbol string, {AVERAGES_SCHEMA}", f"{AVERAGES_SCHEMA}, close double", "append", GroupStateTimeout.NoTimeout
+            _advance,
+            outputStructType=f"symbol string, {AVERAGES_SCHEMA}",
+            stateStructType=f"{AVERAGES_SCHEMA}, close double",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
         .select("symbol", F.timestamp_micros("micros").alias("ts"), "n_seen", *ALPHAS)
     )

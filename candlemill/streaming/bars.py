@@ -74,11 +74,11 @@ def audit_batch(batch: DataFrame, tables: Update) -> None:
     )
     parts = before.unionByName(delivered, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
     counts = {name: f"sum({name})" for name in ("n_appended", "n_repeated", "n_late")}
-    audit = summarise(parts.groupBy("symbol"), **counts, max_late_seconds="max(max_late_seconds)", last_ts="max(last_ts)")
+    peaks = {name: f"max({name})" for name in ("max_late_seconds", "last_ts")}
     writes = [
         lambda: tables.append(BARS, judged.where("late_seconds = 0").drop("late_seconds")),
         lambda: tables.append(LATE_BARS, judged.where("late_seconds > 0").drop("late_seconds")),
-        lambda: tables.replace(AUDIT, audit),
+        lambda: tables.replace(AUDIT, summarise(parts.groupBy("symbol"), **counts, **peaks)),
     ]
     concurrently(batch.sparkSession, writes)
 

@@ -17,7 +17,7 @@ from candlemill.streaming.feeds import Feed
 from candlemill.trading.gates import PROBABILITY_THRESHOLD
 
 
-def _decide(cooldown: int, _key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _decide(cooldown: int, _key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One symbol's signals of one batch, whose size the feed bounds, in order of arrival."""
     signals = pd.concat(parts).sort_values("signal_id")
     last_kept = state.get[0] if state.exists else None
@@ -41,18 +41,24 @@ def cool_down(spark: SparkSession, feed: Feed, out: str, cooldown_minutes: int =
         .groupBy("symbol")
         .applyInPandasWithState(
             partial(_decide, cooldown_minutes * MINUTE * MICROS),
-            "signal_id long, symbol string, micros long, decision string, lock long",
-            "last_kept long",
-            "append",
-            GroupStateTimeout.NoTimeout,
+            outputStructType="signal_id long, symbol string, micros long, decision string, lock long",
+            stateStructType="last_kept long",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .selectExpr("signal_id", "symbol", "timestamp_micros(micros) AS ts", "decision", "timestamp_micros(lock) AS lock_until")
+        .withColumns({"ts": F.timestamp_micros("micros"), "lock_until": F.timestamp_micros("lock")})
+        .select("signal_id", "symbol", "ts", "decision", "lock_until")
     )
     return feed.append(decisions, out, "decisions")
 
 
 def score_arrivals(
-    spark: SparkSession, feed: Feed, model: str, out: str, threshold: float = PROBABILITY_THRESHOLD, schema: str = SIGNAL_SCHEMA
+    spark: SparkSession,
+    feed: Feed,
+    model: str,
+    out: str,
+    threshold: float = PROBABILITY_THRESHOLD,
+    schema: str = SIGNAL_SCHEMA,
 ) -> DataFrame:
     """Score signals with a saved model into a prediction feed. A schema that lacks an input fails before the start."""
     scores = SignalFilter.load(spark, model).score(feed.read(spark, schema), strict=True)

@@ -96,7 +96,7 @@ def enter(signals: DataFrame, index: BarIndex, costs: Costs = Costs()) -> DataFr
 
 
 def place(entries: DataFrame, rules: Sequence[ExitRule], more_settings: Sequence[str] = ()) -> DataFrame:
-    """One order per entry with a usable ``atr`` and rule (``exit_tag``), with its ``stop``, ``target`` and ``deadline``.
+    """One order per entry with a usable ``atr`` and rule (``exit_tag``), with ``stop``, ``target`` and ``deadline``.
 
     ``more_settings`` are further fields of the rules to add as columns, each with its type.
     """

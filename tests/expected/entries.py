@@ -90,11 +90,12 @@ def scan_short_signals(tables):
 
 
 def entry_variant_signals(tables):
+    columns = ["symbol", "ts", "entry", "break_level"]
     rows = [
         {"family": family, **dict(zip(SETTING, setting, strict=True)), **signal}
         for family, settings in FAMILIES.items()
         for setting in settings
-        for signal in short_signals(tables, *setting).filter(["symbol", "ts", "entry", "break_level"]).to_dict("records")
+        for signal in short_signals(tables, *setting).filter(columns).to_dict("records")
     ]
     return pd.DataFrame(rows)
 
@@ -121,9 +122,9 @@ def scan_long_signals(tables):
     signals, candidates = [], breakout_retest_candidates(tables)
     for symbol, strength in _strength(tables).items():
         rows = [
-            row | {"rs_pct": strength.rs_pct.asof(row["ts"]), "side": "long", "pullback_type": "retest", "break_len": 20}
+            row | {"rs_pct": strength.rs_pct.asof(row["ts"])}
             for row in candidates[candidates.symbol == symbol].to_dict("records")
             if strength.usd_vol_med_24h.asof(row["ts"]) >= 100_000
         ]
         signals += _thinned([row for row in rows if row["rs_pct"] >= 70], "ts", BUSY)
-    return pd.DataFrame(signals)
+    return pd.DataFrame(signals).assign(side="long", pullback_type="retest", break_len=20)

@@ -29,16 +29,17 @@ def _on_timeframes(tables, names, compute):
     return pd.concat(map(on, names), ignore_index=True)
 
 
-def atr_rsi_adx_timeframes(tables):
-    def compute(bars):
-        rise, fall = (smooth((sign * bars.close.diff()).clip(lower=0), 1 / 14) for sign in (1, -1))
-        up, down = bars.high.diff()[1:], -bars.low.diff()[1:]
-        plus, minus = (smooth(a.where((a > b) & (a > 0), 0), 1 / 14) for a, b in ((up, down), (down, up)))
-        index = (100 * (plus - minus).abs() / (plus + minus)).where((plus > 0) & (minus > 0))
-        strength = (100 * rise / (rise + fall)).where(fall > 0).bfill()
-        return pd.DataFrame({"atr": atr(bars), "rsi": strength, "adx": smooth(index, 1 / 14)})
+def _oscillators(bars):
+    rise, fall = (smooth((sign * bars.close.diff()).clip(lower=0), 1 / 14) for sign in (1, -1))
+    up, down = bars.high.diff()[1:], -bars.low.diff()[1:]
+    plus, minus = (smooth(a.where((a > b) & (a > 0), 0), 1 / 14) for a, b in ((up, down), (down, up)))
+    index = (100 * (plus - minus).abs() / (plus + minus)).where((plus > 0) & (minus > 0))
+    strength = (100 * rise / (rise + fall)).where(fall > 0)
+    return pd.DataFrame({"atr": atr(bars), "rsi": strength, "adx": smooth(index, 1 / 14)})
+
 
-    return _on_timeframes(tables, LENGTHS, compute)
+def atr_rsi_adx_timeframes(tables):
+    return _on_timeframes(tables, LENGTHS, lambda bars: _oscillators(bars).assign(rsi=lambda rows: rows.rsi.bfill()))
 
 
 def _macd(close, slope_periods):
@@ -52,6 +53,32 @@ def macd_timeframes(tables):
     return _on_timeframes(tables, ["1h", "4h"], lambda bars: _macd(bars.close, 3).add_prefix("macd_"))
 
 
+def closed_period_features(tables):
+    def of_previous_period(bars, name):
+        rolled_up = periods(bars, name)
+        values = _oscillators(rolled_up).assign(macd_hist=_macd(rolled_up.close, 1)["hist"])
+        return series.of_own_period(values.shift(), bars.index, name).add_suffix(f"_{name}")
+
+    return per_symbol(tables, lambda bars: of_previous_period(bars, "1h").join(of_previous_period(bars, "4h")))
+
+
+def entry_quality(bars):
+    channel = series.of_own_period(periods(bars, "D").high.rolling(20).max().shift(), bars.index, "D")
+    times, width = bars.index.to_series(), bars.high.rolling(12).max() - bars.low.rolling(12).min()
+    return pd.DataFrame(
+        {
+            "days_since_prev_break": (times - times.where(bars.high >= channel).ffill()) / pd.Timedelta(days=1),
+            "consolidation_range_atr": finite(width / series.hourly_atr_of_bars(bars)),
+            "prior_1d_ret": bars.close.pct_change(288),
+            "rv_3d": series.deviation(np.log(bars.close).diff(), 864),
+        }
+    )
+
+
+def entry_quality_panel(tables):
+    return per_symbol(tables, entry_quality)
+
+
 def volatility_features(tables):
     def compute(bars):
         result = pd.DataFrame(index=bars.index)

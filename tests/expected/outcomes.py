@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
 
-from tests.expected import entries, performance
+from tests.expected import entries, market, performance
 from tests.expected.series import hourly_atr_of_bars, symbol_bars
 
 FEE = 0.00055
 COOLDOWN = pd.Timedelta(minutes=240)
 EXIT_GRID = list(product((20, 25), (8, 12), (72, 0)))
+TRADE_COLUMNS = [
+    *("signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"),
+    *("atr_at_entry", "qty", "pnl", "pnl_r", "equity"),
+]
 
 
 @cache
@@ -79,7 +83,7 @@ class Position:
                     ending = ("tp_final", target)
                 elif trail_mode and tp1_ts is None and sign * best >= sign * first_target:
                     tp1_ts, stop = bar.ts, self.price if trail_mode == "extreme" else stop
-                elif tp1_ts is not None and sign * worst <= sign * trail:
+                elif tp1_ts is not None and trail_mode != "off" and sign * worst <= sign * trail:
                     ending = ("trail", trail)
                 elif hours and bar.ts >= deadline:
                     ending = ("time", quote * bar.close)
@@ -90,10 +94,17 @@ class Position:
                 fill = price if tp1_ts is None else (price + first_target) / 2
                 gain = sign * (fill - self.price) - FEE * (self.price + (self.price if index == self.start else fill))
                 return {
-                    **{"entry_ts": self.entry_ts, "entry_price": self.price, "tp1_ts": tp1_ts},
-                    **{"exit_ts": bar.ts, "exit_price": price, "exit_reason": reason},
-                    **{"pnl_per_unit": gain, "pnl_r": gain / (sl * self.atr)},
-                    **{"mae_over_atr": adverse, "mfe_over_atr": favourable},
+                    "entry_ts": self.entry_ts,
+                    "entry_price": self.price,
+                    "sl_mult": sl,
+                    "tp1_ts": tp1_ts,
+                    "exit_ts": bar.ts,
+                    "exit_price": price,
+                    "exit_reason": reason,
+                    "pnl_per_unit": gain,
+                    "pnl_r": gain / (sl * self.atr),
+                    "mae_over_atr": adverse,
+                    "mfe_over_atr": favourable,
                 }
         return None
 
@@ -119,54 +130,71 @@ def label_partial_trail(tables):
     return _table(labelled, ["trail_mode", "tp1_ts", "pnl_r"])
 
 
+def _scaled_multiples(signal):
+    if signal.bench_macd_hist_4h < 0:
+        return 2 * 1.15, 8 * 0.85
+    if signal.bench_macd_hist_4h > 0 and signal.bench_macd_line_4h > 0:
+        return 2 * 0.9, 8 * 1.15
+    return 2, 8
+
+
 def label_dynamic_exits(tables):
     labelled = []
     for signal, position in _positions(tables):
-        sl, tp = 2, 8
-        if signal.bench_macd_hist_4h < 0:
-            sl, tp = 2 * 1.15, 8 * 0.85
-        elif signal.bench_macd_hist_4h > 0 and signal.bench_macd_line_4h > 0:
-            sl, tp = 2 * 0.9, 8 * 1.15
+        sl, tp = _scaled_multiples(signal)
         label = position.follow(sl, tp, hours=0, quote=1.0005 if position.sign < 0 else 0.9995)
-        labelled.append((signal, {"sl_mult": sl, "tp_mult": tp}, label))
+        labelled.append((signal, {"tp_mult": tp}, label))
     return _table(labelled, ["sl_mult", "tp_mult", "pnl_r"])
 
 
-def _anchored(tables):
-    """Each long position with its anchor bar and the volume-weighted price from there through each later bar."""
-    for signal, position in _positions(tables):
-        if position.sign < 0:
-            continue
-        bars = symbol_bars(tables)[signal.symbol]
-        search = bars[position.entry_ts - pd.Timedelta(days=40) : position.entry_ts]
-        crosses = search.index[(search.close >= signal.break_level) & (search.close.shift() < signal.break_level)]
-        anchor = [*crosses[:1], *search.index[search.high >= signal.break_level][:1], position.entry_ts][0]
-        since = bars.loc[anchor:, ["high", "low", "close", "volume"]]
-        typical, volume = (since.high + since.low + since.close) / 3, since.volume.cumsum()
-        prices = ((typical * since.volume).cumsum() / volume).where(volume > 0, typical)
-        yield signal, position, anchor, np.append(np.full(len(bars) - len(since), np.nan), prices)
+def _anchor(tables, signal, position):
+    """A long position's anchor bar, and the volume-weighted price from there through each bar of its symbol."""
+    bars = symbol_bars(tables)[signal.symbol]
+    search = bars[position.entry_ts - pd.Timedelta(days=40) : position.entry_ts]
+    crosses = search.index[(search.close >= signal.break_level) & (search.close.shift() < signal.break_level)]
+    anchor = [*crosses[:1], *search.index[search.high >= signal.break_level][:1], position.entry_ts][0]
+    since = bars.loc[anchor:, ["high", "low", "close", "volume"]]
+    typical, volume = (since.high + since.low + since.close) / 3, since.volume.cumsum()
+    prices = ((typical * since.volume).cumsum() / volume).where(volume > 0, typical)
+    return anchor, np.append(np.full(len(bars) - len(since), np.nan), prices)
+
+
+def _longs(tables):
+    return [(signal, position) for signal, position in _positions(tables) if position.sign > 0]
 
 
 def breakout_anchor_vwap(tables):
-    rows = [(s.signal_id, p.entry_ts, anchor, prices[p.start]) for s, p, anchor, prices in _anchored(tables)]
+    rows = []
+    for signal, position in _longs(tables):
+        anchor, prices = _anchor(tables, signal, position)
+        rows.append((signal.signal_id, position.entry_ts, anchor, prices[position.start]))
     return pd.DataFrame(rows, columns=["signal_id", "entry_ts", "anchor_ts", "vwap"])
 
 
-def _follow_vwap(signal, position, prices, mode):
+def _follow_vwap(tables, mode, signal, position):
+    if position.sign < 0:
+        return position.follow()
+    _, prices = _anchor(tables, signal, position)
+
     def levels_at(index):
-        price = prices[index if mode == "dynamic" else position.start]
-        return min(price - 2 * position.atr, position.price - 1e-8), max(price + 8 * position.atr, position.price + 1e-8)
+        price, entry = prices[index if mode == "dynamic" else position.start], position.price
+        return min(price - 2 * position.atr, entry - 1e-8), max(price + 8 * position.atr, entry + 1e-8)
 
-    return signal, {"vwap_mode": mode, "initial_stop": levels_at(position.start)[0]}, position.follow(levels_at=levels_at)
+    label = position.follow(levels_at=levels_at)
+    return label and label | {"vwap_mode": mode, "initial_stop": levels_at(position.start)[0]}
 
 
 def label_vwap_exits(tables):
-    modes = ("static", "dynamic")
-    labelled = [_follow_vwap(s, p, prices, mode) for s, p, _, prices in _anchored(tables) for mode in modes]
+    cases = product(_longs(tables), ("static", "dynamic"))
+    labelled = [(signal, {}, _follow_vwap(tables, mode, signal, position)) for (signal, position), mode in cases]
     return _table(labelled, ["vwap_mode", "initial_stop", "pnl_per_unit"])
 
 
-def _decide(tables, signals, hourly_atr, *exit_rule):
+def _with_settings(**settings):
+    return lambda signal, position: position.follow(**settings)
+
+
+def _decide(tables, signals, hourly_atr, follow):
     """Each signal in order, with its position, the reason, and the trade that it made or that blocks it."""
     last_trades = {}
     for signal in signals.sort_values(["ts", "symbol", "signal_id"]).itertuples():
@@ -179,7 +207,7 @@ def _decide(tables, signals, hourly_atr, *exit_rule):
             yield signal, position, "in_position" if position.entry_ts < last["exit_ts"] else "cooldown", last
         elif not position.tradable:
             yield signal, position, "atr_too_small" if position.atr > 0 else "atr_invalid", None
-        elif trade := position.follow(*exit_rule):
+        elif trade := follow(signal, position):
             last_trades[signal.symbol] = trade
             yield signal, position, "ok", trade
         else:
@@ -189,62 +217,90 @@ def _decide(tables, signals, hourly_atr, *exit_rule):
 def signal_lock_decisions(tables):
     rows = [
         (signal.signal_id, signal.symbol, position and position.entry_ts, reason, trade and trade["exit_ts"])
-        for signal, position, reason, trade in _decide(tables, tables["signals"], False)
+        for signal, position, reason, trade in _decide(tables, tables["signals"], False, _with_settings())
     ]
     decided = pd.DataFrame(rows, columns=["signal_id", "symbol", "entry_ts", "reason", "open_until"])
     return decided.assign(lock_until=decided.open_until + COOLDOWN)
 
 
-def _book(tables, signals, sl=2.0, tp=8.0, hours=72):
+def lock_timeline(tables):
+    locked = signal_lock_decisions(tables).dropna(subset="open_until").drop(columns="signal_id")
+    events = np.where(locked.reason == "ok", "lock_set", "skipped")
+    return locked.rename(columns={"entry_ts": "ts"}).assign(event=events)
+
+
+def _book(tables, signals, follow=_with_settings()):
     if signals.empty:
-        return []
+        return pd.DataFrame()
     signals = signals if "signal_id" in signals else signals.assign(signal_id=0)
     book, equity = [], 2000
-    for signal, position, reason, trade in _decide(tables, signals[~(signals.rs_pct < 70)], True, sl, tp, hours):
+    for signal, position, reason, trade in _decide(tables, signals[~(signals.rs_pct < 70)], True, follow):
         if reason == "ok":
-            qty = min(100 * getattr(signal, "size_mult", 1) / (sl * position.atr), 5000 / position.price)
+            qty = min(100 * getattr(signal, "size_mult", 1) / (trade["sl_mult"] * position.atr), 5000 / position.price)
             equity += trade["pnl_per_unit"] * qty
             sized = {"atr_at_entry": position.atr, "qty": qty, "pnl": trade["pnl_per_unit"] * qty, "equity": equity}
             book.append(signal._asdict() | trade | sized | {"trade_no": len(book) + 1})
-    return book
+    return pd.DataFrame(book)
 
 
 def signals_to_trades_run(tables):
-    columns = ["signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"]
-    return pd.DataFrame(_book(tables, tables["signals"]))[[*columns, "atr_at_entry", "qty", "pnl", "pnl_r", "equity"]]
+    return _book(tables, tables["signals"]).reindex(columns=TRADE_COLUMNS)
+
+
+def gated_trades_run(tables):
+    signals = tables["signals"].merge(tables.sql("signal_gate_and_size")).merge(market.regime_and_calendar_gate(tables))
+    return _book(tables, signals[signals.regime_up & (signals.gate_all == "ok")]).reindex(columns=TRADE_COLUMNS)
 
 
 def scan_to_kpi_run(tables):
     keys = ["symbol", "pullback_type", "entry_rule"]
-    trades = pd.DataFrame(_book(tables, entries.short_signals(tables)), columns=[*keys, "pnl", "pnl_r"])
-    averages = {f"{name}_{of}": (of, how) for of in ("pnl", "pnl_r") for name, how in (("avg", "mean"), ("median", "median"))}
-    rates = {"win_rate_pct": ("pnl", lambda pnl: 100 * (pnl > 0).mean()), "profit_factor": ("pnl", performance.profit_factor)}
-    return trades.groupby(keys, as_index=False).agg(n_trades=("pnl", "size"), **rates, **averages)
+    trades = _book(tables, entries.short_signals(tables)).reindex(columns=[*keys, "pnl", "pnl_r"])
+    return trades.groupby(keys, as_index=False).agg(
+        n_trades=("pnl", "size"),
+        win_rate_pct=("pnl", lambda pnl: 100 * (pnl > 0).mean()),
+        profit_factor=("pnl", performance.profit_factor),
+        avg_pnl=("pnl", "mean"),
+        median_pnl=("pnl", "median"),
+        avg_pnl_r=("pnl_r", "mean"),
+        median_pnl_r=("pnl_r", "median"),
+    )
 
 
 def _sweep(tables, signal_sets):
     rows = []
     for (setting, signals), (sl_tenths, tp_mult, hours) in product(signal_sets, EXIT_GRID):
-        if book := _book(tables, signals, sl_tenths / 10, tp_mult, hours):
+        book = _book(tables, signals, _with_settings(sl=sl_tenths / 10, tp=tp_mult, hours=hours))
+        if not book.empty:
             exit_rule = {"sl_tenths": sl_tenths, "tp_mult": tp_mult, "limit_hours": hours}
-            rows.append(setting | exit_rule | performance.measures(pd.DataFrame(book)))
+            rows.append(setting | exit_rule | performance.measures(book))
     return pd.DataFrame(rows).drop(columns=["cagr", "mar", "daily_sharpe", "min_block_sharpe"], errors="ignore")
 
 
 def short_sweep_without_ranks(tables):
-    settings = entries.FAMILIES["breakdown"]
-    return _sweep(tables, [(dict(zip(entries.SETTING[:5], s[:5], strict=True)), entries.short_signals(tables, *s)) for s in settings])
+    settings = [dict(zip(entries.SETTING[:5], values[:5], strict=True)) for values in entries.FAMILIES["breakdown"]]
+    return _sweep(tables, [(setting, entries.short_signals(tables, *setting.values())) for setting in settings])
 
 
 def long_sweep_without_ranks(tables):
     return _sweep(tables, [({}, entries.scan_long_signals(tables))])
 
 
+def exit_style_sweep(tables):
+    styles = {
+        "": _with_settings(),
+        "_scaled": lambda signal, position: position.follow(*_scaled_multiples(signal)),
+        **{f"_take0.5at5_trail1{mode}": _with_settings(trail_mode=mode) for mode in ("close", "extreme", "off")},
+        **{f"_vwap-{mode}": partial(_follow_vwap, tables, mode) for mode in ("static", "dynamic")},
+    }
+    books = {f"sl2_tp8_hours72{style}": _book(tables, tables["signals"], follow) for style, follow in styles.items()}
+    return performance.leaderboard(books.items())
+
+
 def policy_sweep(tables):
     signals, rows = tables["signals"].merge(tables.sql("signal_gate_and_size")).assign(gate_none="ok"), []
     for gate, block_down, slope_filter in product(("none", "all", "scoped"), (False, True), (False, True)):
         blocked = (block_down & (signals.bench_macd_hist_4h <= 0)) | (slope_filter & (signals.bench_macd_slope_4h < 0))
-        trades = pd.DataFrame(_book(tables, signals[(signals[f"gate_{gate}"] == "ok") & ~blocked]))
+        trades = _book(tables, signals[(signals[f"gate_{gate}"] == "ok") & ~blocked])
         if trades.empty:
             continue
         pnl, on, off = trades.pnl, trades.pnl[trades.risk_on], trades.pnl[~trades.risk_on]

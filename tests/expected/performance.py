@@ -34,12 +34,12 @@ def measures(trades):
         daily = equity.resample("D").last().ffill().pct_change().dropna().to_numpy()
         if len(daily) >= 10:
             blocks = pd.Series([_sharpe(block) for block in np.array_split(daily, 4) if len(block) >= 5], dtype=float)
-            found |= {"daily_sharpe": math.sqrt(365) * _sharpe(daily), "min_block_sharpe": math.sqrt(365) * blocks.min()}
+            found["daily_sharpe"] = math.sqrt(365) * _sharpe(daily)
+            found["min_block_sharpe"] = math.sqrt(365) * blocks.min()
     return {name: value if np.isfinite(value) else np.nan for name, value in found.items()}
 
 
-def variant_leaderboard(tables):
-    runs = tables.sql("closed_trades").groupby("variant")
+def leaderboard(runs):
     board = pd.DataFrame([{"variant": variant, **measures(trades)} for variant, trades in runs])
     board["factor"] = board.profit_factor.mask(board.profit_factor.isna() & (board.win_rate > 0), np.inf)
     rising = {"factor": False, "avg_r": False, "max_dd": True, "mar": False, "win_rate": False, "variant": True}
@@ -47,6 +47,10 @@ def variant_leaderboard(tables):
     return board.assign(board_rank=range(1, len(board) + 1))
 
 
+def variant_leaderboard(tables):
+    return leaderboard(tables.sql("closed_trades").groupby("variant"))
+
+
 def _daily_matrix(tables):
     trades = tables.sql("closed_trades")
     return trades.groupby([trades.exit_ts.dt.floor("D"), "variant"]).pnl_r.sum().unstack().asfreq("D").fillna(0)
@@ -60,7 +64,8 @@ def deflated_sharpe(tables):
     luck = 0.4227843351 * normal.inv_cdf(1 - 1 / trials) + 0.5772156649 * normal.inv_cdf(1 - 1 / (trials * math.e))
     result = pd.DataFrame({"sharpe": sharpe, "skew": (z**3).mean(), "kurt": (z**4).mean()})
     result = result.assign(n_days=n_days, n_eff=trials, sr0=max(sharpe.std(), 1e-6) * luck)
-    error = np.sqrt((1 - result["skew"] * sharpe + (result["kurt"] - 1) * sharpe**2 / 4).clip(lower=1e-12) / (n_days - 1))
+    variance = 1 - result["skew"] * sharpe + (result["kurt"] - 1) * sharpe**2 / 4
+    error = np.sqrt(variance.clip(lower=1e-12) / (n_days - 1))
     chances = {name: ((sharpe - hurdle) / error).map(normal.cdf) for name, hurdle in (("psr", 0), ("dsr", result.sr0))}
     return result.assign(**chances).reset_index()
 

@@ -74,8 +74,9 @@ def markov_regime_4h(result, tables):
 
 
 def daily_combined_regime(result, tables):
-    returns = series.per_symbol(tables, lambda bars: series.periods(bars, "D").close.pct_change().to_frame("ret"), "bar_day")
-    expected = market.daily_trend_regime(tables).drop(columns=["tma", "atr"]).merge(returns)
+    returns = series.per_symbol(tables, lambda bars: series.periods(bars, "D").close.pct_change().to_frame("ret"))
+    trends = market.daily_trend_regime(tables).drop(columns=["tma", "atr"])
+    expected = trends.merge(returns.rename(columns={"ts": "bar_day"}))
     assert_same_rows(result[list(expected)], expected)
     for _, rows in result.groupby("symbol"):
         can_fit = rows.ret.count() >= 30 and rows.ret.nunique() > 1
@@ -116,6 +117,15 @@ def feature_cutpoints_approx(result, tables):
         assert all(_within_rank_error(row.cutpoint, values[feature], row.pct / 100) for row in rows.itertuples())
 
 
+def feature_value_sample(result, tables):
+    values = tables.sql("feature_values").dropna()
+    assert len(result.merge(values)) == len(result) and not result.duplicated(["feature", "trade_id"]).any()
+    for feature, everything in values.groupby("feature").value:
+        drawn = result[result.feature == feature]
+        assert sorted(drawn.draw_no) == list(range(1, min(len(everything), 1000) + 1))
+        assert abs((drawn.value > everything.median()).mean() - (everything > everything.median()).mean()) < 0.06
+
+
 def stream_sliding_volume(result, tables):
     bars = tables["bars"].sort_values("bar_id").drop_duplicates(["symbol", "ts"]).dropna(subset="volume")
     placed = pd.concat(bars.assign(period_start=bars.ts.dt.floor("6h") - pd.Timedelta(hours=h)) for h in (0, 6, 12, 18))
@@ -128,7 +138,8 @@ def stream_sliding_volume(result, tables):
 
 def golden_feature_sample(result, tables):
     trades = tables.sql("distinct_trades").dropna(subset="entry_ts")
-    trades = trades.assign(symbol=trades.symbol.str.strip().str.upper(), is_boundary=trades.entry_ts.dt.minute.isin([0, 55]))
+    trades["symbol"] = trades.symbol.str.strip().str.upper()
+    trades["is_boundary"] = trades.entry_ts.dt.minute.isin([0, 55])
     assert result.symbol.nunique() == min(20, trades.symbol.nunique())
     pool = trades[trades.symbol.isin(result.symbol)].merge(result[["trade_id", "picked_as"]], how="left")
     assert_same_rows(result, pool.dropna(subset="picked_as")[list(result)])
@@ -207,12 +218,18 @@ def online_feature_assembly(result, tables):
     assert_same_rows(result[["signal_id", "trade_id"]], tables.sql("replay_nearest_trade")[["signal_id", "trade_id"]])
 
     from_bars = tables.sql("open_interest_features")[["symbol", "ts", "est_leverage", "oi_z_7d"]].sort_values("ts")
-    rebuilt = pd.merge_asof(signals[["signal_id", "symbol", "ts"]], from_bars, on="ts", by="symbol").set_index("signal_id")
+    stamps = signals[["signal_id", "symbol", "ts"]]
+    rebuilt = pd.merge_asof(stamps, from_bars, on="ts", by="symbol").set_index("signal_id")
     stored = result[["signal_id", "trade_id"]].merge(trades, how="left").set_index("signal_id")
     expected = stored[["est_leverage", "oi_z_7d"]].fillna(rebuilt).fillna(signals.set_index("signal_id")).reset_index()
     assert_same_rows(result[list(expected)], expected)
 
-    closed = trades[trades.exit_ts > trades.entry_ts].sort_values(["exit_ts", "trade_id"])
+    hours = market.atr_rsi_adx_timeframes(tables).query("timeframe == '1h'")[["symbol", "ts", "adx"]].sort_values("ts")
+    ended = pd.merge_asof(signals, hours.assign(ts=hours.ts + pd.Timedelta(hours=1)), on="ts", by="symbol")
+    expected = stored.adx_1h.fillna(ended.adx.fillna(ended.adx_1h).set_axis(ended.signal_id)).reset_index()
+    assert_same_rows(result[list(expected)], expected)
+
+    closed = tables.sql("closed_trades").query("exit_ts > entry_ts").sort_values(["exit_ts", "trade_id"])
     rates = (closed.pnl_r > 0).rolling(20, min_periods=1).mean().groupby(closed.exit_ts).last()
     expected = signals[["signal_id"]].assign(win_rate_20=series.as_of(rates, signals.ts))
     assert_same_rows(result[list(expected)], expected)

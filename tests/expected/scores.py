@@ -69,5 +69,6 @@ def deployment_export(tables):
         order = sorted((-round(results.mean(), 6), pct) for pct, results in selected.items() if len(results) >= 200)
         for choice, (_, pct) in enumerate(order[:5], start=1):
             figures = {"n_trades": len(selected[pct]), "mean_r": selected[pct].mean(), "sum_r": selected[pct].sum()}
-            rows.append({"scope_name": scope, "choice_no": choice, "threshold_pct": pct, **figures, "deployed": not rows})
+            place = {"scope_name": scope, "choice_no": choice, "threshold_pct": pct}
+            rows.append(place | figures | {"deployed": not rows})
     return pd.DataFrame(rows).assign(model_name=best.model_name, cal_method=best.cal_method)

@@ -9,16 +9,18 @@ from tests.expected.series import atr, smooth
 COOLDOWN = pd.Timedelta(minutes=240)
 
 
+def _averages(bars):
+    closes = {"ema_9": smooth(bars.close, 2 / 10), "ema_21": smooth(bars.close, 2 / 22)}
+    return bars[["symbol", "ts"]].assign(n_seen=bars.index + 1, **closes, atr=atr(bars))
+
+
 def stream_ema_state(tables):
-    accepted = {}
-    for bar in tables["bars"].dropna(subset=["open", "high", "low", "close", "volume"]).sort_values("bar_id").itertuples():
+    complete, accepted = tables["bars"].dropna(subset=["open", "high", "low", "close", "volume"]), {}
+    for bar in complete.sort_values("bar_id").itertuples():
         earlier = accepted.setdefault(bar.symbol, [])
         if not earlier or bar.ts > earlier[-1].ts:
             earlier.append(bar)
-    return pd.concat(
-        bars[["symbol", "ts"]].assign(n_seen=bars.index + 1, ema_9=smooth(bars.close, 2 / 10), ema_21=smooth(bars.close, 2 / 22), atr=atr(bars))
-        for bars in map(pd.DataFrame, accepted.values())
-    ).reset_index(drop=True)
+    return pd.concat([_averages(pd.DataFrame(bars)) for bars in accepted.values()], ignore_index=True)
 
 
 def stream_signal_cooldown(tables):

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from tests.expected import series
-from tests.expected.market import level_and_slope
+from tests.expected.market import entry_quality, level_and_slope
 from tests.expected.series import BENCH, LEAD, as_of, symbol_bars
 
 
@@ -27,7 +27,8 @@ def recent_win_rates(tables):
 
 def trades_funding_enrich(tables):
     settled = tables["funding_settlements"].dropna(subset="funding_rate").sort_values(["funding_ts", "settlement_id"])
-    rates = {symbol: (rows.funding_ts.to_numpy(), rows.funding_rate.to_numpy()) for symbol, rows in settled.groupby(settled.symbol.str.upper())}
+    by_symbol = settled.groupby(settled.symbol.str.upper())
+    rates = {symbol: (rows.funding_ts.to_numpy(), rows.funding_rate.to_numpy()) for symbol, rows in by_symbol}
     week = np.arange(-2015, 1) * np.timedelta64(5, "m")
 
     def week_of_steps(symbol, ts):
@@ -50,7 +51,8 @@ def trades_funding_enrich(tables):
 
 
 def _at_own_bar(tables, trades, compute):
-    found = [as_of(compute(bars), trades.entry_ts[trades.symbol == symbol]) for symbol, bars in symbol_bars(tables).items()]
+    lake = symbol_bars(tables)
+    found = [as_of(compute(bars), trades.entry_ts[trades.symbol == symbol]) for symbol, bars in lake.items()]
     return pd.concat(found).reindex(trades.index)
 
 
@@ -62,23 +64,12 @@ def trades_context_backfill(tables):
     trades = _entered(tables)
     computed = _at_own_bar(tables, trades, leverage)
     for role, symbol in (("lead_", LEAD), ("bench_", BENCH)):
-        computed = computed.join(as_of(level_and_slope(symbol_bars(tables)[symbol], 365, 60), trades.entry_ts).add_prefix(role))
+        days = level_and_slope(symbol_bars(tables)[symbol], 365, 60)
+        computed = computed.join(as_of(days, trades.entry_ts).add_prefix(role))
     return trades[["trade_id", *computed]].fillna(computed)
 
 
 def trades_entry_quality_fill(tables):
-    def quality(bars):
-        channel = series.of_own_period(series.periods(bars, "D").high.rolling(20).max().shift(), bars.index, "D")
-        times, width = bars.index.to_series(), bars.high.rolling(12).max() - bars.low.rolling(12).min()
-        return pd.DataFrame(
-            {
-                "days_since_prev_break": (times - times.where(bars.high >= channel).ffill()) / pd.Timedelta(days=1),
-                "consolidation_range_atr": series.finite(width / series.hourly_atr_of_bars(bars)),
-                "prior_1d_ret": bars.close.pct_change(288),
-                "rv_3d": series.deviation(np.log(bars.close).diff(), 864),
-            }
-        )
-
     trades = _entered(tables)
-    computed = _at_own_bar(tables, trades, quality)
+    computed = _at_own_bar(tables, trades, entry_quality)
     return trades[["trade_id", *computed]].fillna(computed)

@@ -24,6 +24,12 @@ def collected(frame) -> pd.DataFrame:
     return to_pandas(frame.toArrow())
 
 
+def rows_of(frame, *columns) -> list[tuple]:
+    """A Spark frame's rows, or some columns of them, as sorted tuples."""
+    chosen = frame.selectExpr(*columns) if columns else frame
+    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
 class Tables:
     """A data folder, read without Spark."""
 
@@ -61,9 +67,9 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
     inexact = [name for name in names if actual[name].dtype.kind == "f" and (actual[name].dropna() % 1).any()]
     order = [name for name in names if name not in inexact] + inexact
     left, right = (
-        pd.DataFrame({name: _comparable(side[name], actual[name]) for name in names}).sort_values(order, ignore_index=True)
-        for side in (actual, expected)
+        pd.DataFrame({name: _comparable(side[name], actual[name]) for name in names}) for side in (actual, expected)
     )
+    left, right = (side.sort_values(order, ignore_index=True) for side in (left, right))
     for name in order:
         if left[name].dtype == float:
             floor = 1e-3 * tolerance * min(right[name].abs().max(), 1.0) if right[name].any() else 1e-12
