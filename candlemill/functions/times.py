@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -24,6 +23,20 @@ MICROS = 1_000_000
 
 TIMEFRAMES = {"5m": BAR, "15m": 15 * MINUTE, "30m": 30 * MINUTE, "1h": HOUR, "2h": 2 * HOUR, "4h": 4 * HOUR, "1d": DAY}
 
+# Features of a ``ts`` column. Monday is 0, and the hour is also a point on a circle, where 23:00 neighbours 00:00.
+CLOCK_FEATURES = {
+    "entry_hour": "hour(ts)",
+    "entry_dow": "weekday(ts)",
+    "hour_sin": "round(sin(hour(ts) * 2 * pi() / 24), 9)",
+    "hour_cos": "round(cos(hour(ts) * 2 * pi() / 24), 9)",
+}
+CALENDAR_FEATURES = {
+    "minute_of_hour": "minute(ts)",
+    "day_of_month": "day(ts)",
+    "month_of_year": "month(ts)",
+    "is_weekend": "int(weekday(ts) >= 5)",
+}
+
 EPOCH_MILLIS_PATTERN = r"^\d{1,13}$"
 DAY_FIRST_PATTERN = r"^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)$"
 ISO_PATTERN = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?$"
@@ -41,7 +54,8 @@ def floor_time(ts: ColumnOrName, width: int | Column) -> Column:
 
 def ceil_time(ts: ColumnOrName, width: int | Column) -> Column:
     """End of the period that holds ``ts``; periods include their end."""
-    return plus_seconds(floor_time(just_before(ts), width), width)
+    just_before = F.timestamp_micros(F.unix_micros(ts) - 1)
+    return plus_seconds(floor_time(just_before, width), width)
 
 
 def plus_seconds(ts: ColumnOrName, seconds: int | Column) -> Column:
@@ -49,16 +63,6 @@ def plus_seconds(ts: ColumnOrName, seconds: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * MICROS)
 
 
-def just_before(ts: ColumnOrName) -> Column:
-    """The latest time strictly before ``ts``."""
-    return F.timestamp_micros(F.unix_micros(ts) - 1)
-
-
-def just_after(ts: ColumnOrName) -> Column:
-    """The earliest time strictly after ``ts``."""
-    return F.timestamp_micros(F.unix_micros(ts) + 1)
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
@@ -74,17 +78,6 @@ def month_key(ts: ColumnOrName) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
-def clock_features(ts: ColumnOrName) -> dict[str, Column]:
-    """Hour, weekday (Monday is 0) and the hour as a point on a circle, so that 23:00 neighbours 00:00."""
-    angle = F.hour(ts) * (2 * math.pi) / 24
-    return {
-        "entry_hour": F.hour(ts),
-        "entry_dow": F.weekday(ts),
-        "hour_sin": F.round(F.sin(angle), 9),
-        "hour_cos": F.round(F.cos(angle), 9),
-    }
-
-
 def from_epoch(number: ColumnOrName) -> Column:
     """A timestamp from an epoch whose unit, seconds to nanoseconds, is told by its magnitude."""
     epoch = column(number).try_cast("long")

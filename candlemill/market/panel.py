@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import summarise
+from candlemill.functions.times import on_grid
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
 from candlemill.market.sentiment import sentiment_index
@@ -62,7 +63,7 @@ def with_features(
             lambda: checkpointed(_bar_features(stamps, bars)),
             lambda: checkpointed(_period_features(stamps, bars)),
             lambda: checkpointed(_benchmark_features(stamps, bars, benchmarks)),
-            lambda: checkpointed(sentiment_index(bars, at=stamps)) if sentiment is None else sentiment,
+            lambda: checkpointed(sentiment_index(bars, stamps.where(on_grid("ts")))) if sentiment is None else sentiment,
         ],
     )
     key = ["symbol", "ts"]

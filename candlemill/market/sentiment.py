@@ -52,7 +52,7 @@ def _on_complete_grid(averages: DataFrame) -> DataFrame:
 
 
 def sentiment_index(bars: Series, at: DataFrame | None = None) -> DataFrame:
-    """One row per 5-minute step of every day from the first bar's to the last's, or per distinct ``ts`` of ``at``.
+    """One row per 5-minute step of every day from the first bar's to the last's, or the latest per ``ts`` of ``at``.
 
     The market averages become z-scores over a week, and a blend of them a risk appetite in -1..1.
     """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import derive
-from candlemill.functions.times import HOUR, plus_seconds
+from candlemill.functions.times import CALENDAR_FEATURES, CLOCK_FEATURES, HOUR, plus_seconds
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
 from candlemill.market.entry_quality import entry_quality, mark_breakouts
@@ -28,16 +28,21 @@ from candlemill.operators.series import Series
 from candlemill.research import regime_codes
 from candlemill.research.sequence import win_rates
 from candlemill.session import checkpointed, concurrently
+from candlemill.sources.columns import with_absent_as_null
+from candlemill.sources.signals import SIGNAL_TYPES
 from candlemill.sources.tables import DAILY_REGIME_COLUMNS, HAS_EXIT_TIME, TRADE_FEATURES
 
 REGIME_INPUTS = ("regime_up", "markov_state_4h", "trend_regime_1d", "vol_regime_1d", "regime_code_1d", "crowd_side")
 LIVE_ONLY = ("markov_prob_up_4h", "vol_prob_low_1d", "win_rate_20", "win_rate_50", "win_rate_ewm")
+TIME_FEATURES = CLOCK_FEATURES | CALENDAR_FEATURES
+SIGNAL_DETAILS = ("side", "entry", "atr", "break_level", "break_len", "pullback_type", "entry_rule")
 COMBINED = {
     "atr_pct": "try_divide(atr_1h, close)",
     "break_dist_atr": "try_divide(close - break_level, atr_1h)",
     "consolidation_range_atr": "try_divide(consolidation_range, atr_1h)",
     "bench_macd_hist_4h": "bench_hist_4h",
     "regime_up": "coalesce(bench_hist_4h > 0, true)",
+    **TIME_FEATURES,
 }
 
 
@@ -84,7 +89,8 @@ def _combine(signals: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
         rebuilt = rebuilt.join(part, [key for key in ("symbol", "ts") if key in part.columns], "left")
     own = [name for name in TRADE_FEATURES if name in signals.columns]
     return (
-        signals.select("signal_id", "symbol", "ts", "break_level", F.struct(*own).alias("own"))
+        with_absent_as_null(signals, {name: SIGNAL_TYPES[name] for name in SIGNAL_DETAILS})
+        .select("signal_id", "symbol", "ts", *SIGNAL_DETAILS, F.struct(*own).alias("own"))
         .join(rebuilt, ["symbol", "ts"], "left")
         .transform(derive, **COMBINED)
         .transform(derive, **{name: f"coalesce({name}, own.{name})" for name in own})
@@ -124,5 +130,6 @@ def assemble(
     )
     replayed = with_replayed(_combine(signals, parts), matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
     return regime_codes.with_codes(replayed, cutpoints).select(
-        "signal_id", "symbol", "ts", "trade_id", *TRADE_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES
+        *("signal_id", "symbol", "ts", "trade_id", *SIGNAL_DETAILS),
+        *(*TRADE_FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES),
     )

@@ -8,19 +8,23 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import finite, flag
+from candlemill.functions.expressions import derive
+from candlemill.functions.numeric import flag
 from candlemill.functions.text import base_symbol
-from candlemill.functions.times import DAY, MICROS, clock_features
+from candlemill.functions.times import CLOCK_FEATURES, DAY, MICROS
 from candlemill.modelling.encoding import Features
 from candlemill.operators.dedupe import keep_last, require_unique
 from candlemill.session import checkpointed
 from candlemill.sources.columns import require
 from candlemill.sources.signals import SIGNAL_FEATURES
 
-DERIVED_FEATURES = (
-    *("atr_pct", "break_dist_atr", "rs_pct", "vol_spike"),
-    *("entry_hour", "entry_dow", "hour_sin", "hour_cos"),
-)
+DERIVED_FEATURES = {
+    "atr_pct": "try_divide(atr, entry)",
+    "break_dist_atr": "try_divide(entry - break_level, atr_1h)",
+    "rs_pct": "coalesce(rs_pct, -1)",
+    "vol_spike": "int(vol_spike)",
+    **CLOCK_FEATURES,
+}
 FILTER_FEATURES = Features(
     numeric=tuple(dict.fromkeys((*DERIVED_FEATURES, *SIGNAL_FEATURES))), categorical=("pullback_type", "entry_rule")
 )
@@ -35,15 +39,7 @@ HALF_LIFE_DAYS = 180
 
 def with_entry_features(signals: DataFrame) -> DataFrame:
     """Add ``DERIVED_FEATURES``. Training, batch scoring and stream scoring all go through here."""
-    return signals.withColumns(
-        {
-            "atr_pct": finite(F.try_divide("atr", "entry")),
-            "break_dist_atr": finite(F.try_divide(F.col("entry") - F.col("break_level"), "atr_1h")),
-            "rs_pct": F.coalesce("rs_pct", F.lit(-1.0)),
-            "vol_spike": F.col("vol_spike").cast("int"),
-            **clock_features("ts"),
-        }
-    )
+    return derive(signals, **DERIVED_FEATURES)
 
 
 def interactions(names: Sequence[str]) -> dict[str, Column]:

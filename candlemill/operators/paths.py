@@ -2,146 +2,111 @@
 
 This is a range join made of an equi-join on symbol and day. Bars stay packed, so an event becomes one row per day
 of its path, and only the first and the last of those days are looked into bar by bar. Events must be distinct, and
-those without a bar on their path drop out.
+those without a bar on their path drop out. Times and conditions are SQL expressions over an event's columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from candlemill.functions.numeric import or_zero
-from candlemill.functions.times import DAY, bucket
+from candlemill.functions.expressions import derive, summarise
 from candlemill.operators.series import Series
 
+IS_ON_PATH = "bar.ts >= _start AND bar.ts <= _end"
 
-def typical_price(bar: Column) -> Column:
+
+def typical_price(bar: str) -> str:
     """The mean of a bar's high, low and close."""
-    return (bar["high"] + bar["low"] + bar["close"]) / 3
-
-
-class Totals(NamedTuple):
-    """What some bars come to: their extremes, their volume, and its ``value`` at their typical prices."""
-
-    high: Column
-    low: Column
-    volume: Column
-    value: Column
-
-    @classmethod
-    def stored(cls) -> Totals:
-        """The totals in a frame's ``path_`` columns."""
-        return cls(*(F.col(f"path_{name}") for name in cls._fields))
-
-    @classmethod
-    def of_bars(cls, bars: str) -> Totals:
-        """The totals of an array of bars."""
-        return cls(
-            F.array_max(f"{bars}.high"),
-            F.array_min(f"{bars}.low"),
-            F.aggregate(f"{bars}.volume", F.lit(0.0), lambda total, volume: total + volume),
-            F.aggregate(bars, F.lit(0.0), lambda total, bar: total + typical_price(bar) * bar["volume"]),
-        )
-
-    def plus_bar(self, bar: Column) -> Totals:
-        """The totals with one more bar."""
-        return Totals(
-            F.greatest(self.high, bar["high"]),
-            F.least(self.low, bar["low"]),
-            or_zero(self.volume) + bar["volume"],
-            or_zero(self.value) + typical_price(bar) * bar["volume"],
-        )
-
-    def aggregated(self) -> Totals:
-        """The totals over many rows, as aggregates."""
-        return Totals(F.max(self.high), F.min(self.low), F.sum(self.volume), F.sum(self.value))
-
-    def as_columns(self) -> list[Column]:
-        """The totals under the names that ``stored`` reads."""
-        return [value.alias(f"path_{name}") for name, value in self._asdict().items()]
+    return f"({bar}.high + {bar}.low + {bar}.close) / 3"
+
+
+class Total(NamedTuple):
+    """What one ``bar`` contributes to a total, how a contribution is added, and the aggregate that adds many."""
+
+    of_bar: str
+    addition: str
+    aggregate: str
+
+    def plus_bar(self, so_far: str) -> str:
+        """The total with one more ``bar``."""
+        return self.addition.format(so_far, self.of_bar)
+
+    def of_array(self, bars: str) -> str:
+        """The total of an array of bars, null if it is empty."""
+        return f"aggregate({bars}, double(NULL), (so_far, bar) -> {self.plus_bar('so_far')})"
+
+
+TOTALS = {
+    "high": Total("bar.high", "greatest({}, {})", "max"),
+    "low": Total("bar.low", "least({}, {})", "min"),
+    "volume": Total("bar.volume", "coalesce({}, 0) + {}", "sum"),
+    "value": Total(f"{typical_price('bar')} * bar.volume", "coalesce({}, 0) + {}", "sum"),
+}
 
 
 def _days(bars: Series) -> DataFrame:
-    return bars.slabs.selectExpr("symbol", "slab AS _day", "arrays_zip(ts, high, low, close, volume) AS _bars")
+    return bars.slabs.selectExpr("symbol", "int(slab) AS _day", "arrays_zip(ts, high, low, close, volume) AS _bars")
 
 
-def _per_day(events: DataFrame, start: Column, end: Column) -> DataFrame:
-    bounded = events.withColumns({"_start": start, "_end": end})
-    return bounded.withColumn("_day", F.explode(F.sequence(bucket("_start", DAY), bucket("_end", DAY))))
+def _per_day(events: DataFrame, start: str, end: str) -> DataFrame:
+    each_day = "explode(sequence(unix_date(date(_start)), unix_date(date(_end))))"
+    return derive(derive(events, _start=start, _end=end), _day=each_day)
 
 
 def _join_days(per_day: DataFrame, days: DataFrame) -> DataFrame:
     return per_day.join(days.hint("merge"), ["symbol", "_day"])
 
 
-def _is_on_path(bar: Column) -> Column:
-    return bar["ts"].between(F.col("_start"), F.col("_end"))
-
-
-def _daily_totals(events: DataFrame, bars: Series, start: Column, end: Column) -> DataFrame:
+def _daily_totals(events: DataFrame, bars: Series, start: str, end: str) -> DataFrame:
     """One row per event and day, with the totals of that day's part of the path."""
-    days = _days(bars).select("*", *Totals.of_bars("_bars").as_columns())
-    is_cut = F.col("_day").isin(bucket("_start", DAY), bucket("_end", DAY))
-    either = zip(Totals.of_bars("_cut"), Totals.stored(), strict=True)
-    totals = Totals(*(F.when(is_cut, cut).otherwise(whole) for cut, whole in either))
+    days = derive(_days(bars), **{f"whole_{name}": total.of_array("_bars") for name, total in TOTALS.items()})
+    is_cut = "_day IN (unix_date(date(_start)), unix_date(date(_end)))"
+    parts = [f"IF({is_cut}, {total.of_array('_cut')}, whole_{name}) AS path_{name}" for name, total in TOTALS.items()]
     return (
         _join_days(_per_day(events, start, end), days)
-        .withColumn("_cut", F.when(is_cut, F.filter("_bars", _is_on_path)))
-        .select(*events.columns, "_start", "_end", "_day", *totals.as_columns())
+        .transform(derive, _cut=f"IF({is_cut}, filter(_bars, bar -> {IS_ON_PATH}), NULL)")
+        .selectExpr(*events.columns, "_start", "_end", "_day", *parts)
     )
 
 
-def with_totals(events: DataFrame, bars: Series, start: Column, end: Column) -> DataFrame:
-    """Add the ``Totals`` of each event's path as ``path_`` columns."""
-    parts = _daily_totals(events, bars, start, end)
-    return parts.groupBy(*events.columns).agg(*Totals.stored().aggregated().as_columns())
+def with_totals(events: DataFrame, bars: Series, start: str, end: str) -> DataFrame:
+    """Add the ``TOTALS`` of each event's path, as ``path_high`` and so on."""
+    totals = {f"path_{name}": f"{total.aggregate}(path_{name})" for name, total in TOTALS.items()}
+    return summarise(_daily_totals(events, bars, start, end).groupBy(*events.columns), **totals)
 
 
-def with_any_bar(
-    events: DataFrame, bars: Series, start: Column, end: Column, condition: Callable[[Column], Column]
-) -> DataFrame:
-    """The events that have a bar on their path which meets a condition."""
-    has_one = F.exists("_bars", lambda bar: _is_on_path(bar) & condition(bar))
-    return _join_days(_per_day(events, start, end), _days(bars)).where(has_one).select(*events.columns).distinct()
+def with_any_bar(events: DataFrame, bars: Series, start: str, end: str, condition: str) -> DataFrame:
+    """The events that have a ``bar`` on their path which meets a condition."""
+    per_day = _join_days(_per_day(events, start, end), _days(bars))
+    return per_day.where(f"exists(_bars, bar -> {IS_ON_PATH} AND ({condition}))").select(*events.columns).distinct()
 
 
-def walk(
-    events: DataFrame, bars: Series, name: str, start: Column, end: Column, stops: Callable[[Column, Totals], Column]
-) -> DataFrame:
-    """Follow each path until a bar ``stops`` it, given the totals through that bar, or else to the bar at ``end``.
+def walk(events: DataFrame, bars: Series, start: str, end: str, stops: str) -> DataFrame:
+    """Follow each path until it ``stops``, or else to the bar at ``end``, and add the structs ``bar`` and ``path``.
 
-    Adds that bar as the struct ``name`` and those totals as ``path_`` columns. Each day starts from the totals of
+    ``stops`` is a condition on those two: a bar, and the ``TOTALS`` through it. Each day starts from the totals of
     the days before it, so the days of a path are walked independently.
     """
-
-    def state(bar: Column, totals: Totals, has_stopped: Column) -> Column:
-        return F.struct(bar.alias("bar"), *totals.as_columns(), has_stopped.alias("has_stopped"))
-
-    def step(before: Column, bar: Column) -> Column:
-        totals = Totals(*(before[f"path_{field}"] for field in Totals._fields)).plus_bar(bar)
-        stepped = state(bar, totals, (bar["ts"] == F.col("_end")) | stops(bar, totals))
-        return F.when(before["has_stopped"] | (bar["ts"] < F.col("_start")), before).otherwise(stepped)
-
-    earlier_days = Window.partitionBy(*events.columns).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Totals(*(total.over(earlier_days) for total in Totals.stored().aggregated()))
-    mornings = _daily_totals(events, bars, start, end).select(
-        *events.columns, "_start", "_end", "_day", *so_far.as_columns()
-    )
-    stop_of_day = F.aggregate(
-        "_bars",
-        state(F.get("_bars", 0), Totals.stored(), F.lit(False)),
-        step,
-        lambda evening: F.when(evening["has_stopped"], F.array(evening)),
+    event = ", ".join(events.columns)
+    earlier_days = f"OVER (PARTITION BY {event} ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = ", ".join(f"{total.aggregate}(path_{name}) {earlier_days} AS {name}" for name, total in TOTALS.items())
+    mornings = _daily_totals(events, bars, start, end).selectExpr(
+        *events.columns, "_start", "_end", "_day", f"struct({carried}) AS _morning"
     )
-    return (
-        _join_days(mornings, _days(bars))
-        .select(*events.columns, F.explode(stop_of_day).alias("_stop"))
-        .groupBy(*events.columns)
-        .agg(F.min("_stop").alias("_stop"))
-        .select(*(column for column in events.columns if column != name), "_stop.*")
-        .withColumn(name, F.col("bar").dropFields("volume"))
-        .drop("bar", "has_stopped")
+    advanced = ", ".join(f"{total.plus_bar(f'state.path.{name}')} AS {name}" for name, total in TOTALS.items())
+    # A transform of a one-element array is SQL's way to give a value a name.
+    stepped = f"""transform(
+        array(struct({advanced})), path -> struct(bar AS bar, path AS path, bar.ts = _end OR ({stops}) AS stopped)
+    )[0]"""
+    stop_of_day = f"""aggregate(
+        _bars,
+        struct(_bars[0] AS bar, _morning AS path, false AS stopped),
+        (state, bar) -> IF(state.stopped OR bar.ts < _start, state, {stepped}),
+        state -> IF(state.stopped, array(state), NULL)
+    )"""
+    stops_by_day = _join_days(mornings, _days(bars)).selectExpr(*events.columns, f"explode({stop_of_day}) AS _stop")
+    return summarise(stops_by_day.groupBy(*events.columns), _stop="min(_stop)").selectExpr(
+        *events.columns, "struct(_stop.bar.ts, _stop.bar.high, _stop.bar.low, _stop.bar.close) AS bar", "_stop.path"
     )

@@ -3,25 +3,24 @@
 Packed bars are summarised per day and per month. A search narrows from a symbol's months to a month's days to a
 day's bars through three equi-joins, and looks into at most two spans of each level. An event so meets a few
 hundred values, whether its answer is minutes or years away.
+
+Times and conditions are SQL expressions over an event's columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.expressions import summarise
+from candlemill.functions.expressions import derive, summarise
 from candlemill.operators.series import Series
 from candlemill.session import checkpointed
 
 DAYS_PER_MONTH = 32
-BAR_FIELDS = ("ts", "high", "low", "close")
 
-# Each field of a span: the column of the bars that it summarises, and how.
+# Each field of a span: the column of the bars that it summarises, and how. A single bar is the smallest span.
 SPAN_FIELDS = {
     "first_ts": ("ts", "min"),
     "last_ts": ("ts", "max"),
@@ -30,95 +29,67 @@ SPAN_FIELDS = {
     "max_close": ("close", "max"),
     "min_close": ("close", "min"),
 }
+BAR_OF_SPAN = {"ts": "last_ts", "high": "high", "low": "low", "close": "max_close"}
 
 
-class Span(NamedTuple):
-    """The extremes of consecutive bars. A single bar is the smallest span."""
-
-    last_ts: Column
-    high: Column
-    low: Column
-    max_close: Column
-    min_close: Column
+def just_after(ts: str) -> str:
+    """The earliest time strictly after ``ts``."""
+    return f"timestamp_micros(unix_micros({ts}) + 1)"
 
-    @classmethod
-    def of_summary(cls, summary: Column) -> Span:
-        """A day or a month of the index."""
-        return cls(*(summary[name] for name in cls._fields))
-
-    @classmethod
-    def of_bar(cls, bar: Column) -> Span:
-        """One bar."""
-        return cls(*(bar[SPAN_FIELDS[name][0]] for name in cls._fields))
 
-
-def _gather(spans: DataFrame, parent: Column) -> DataFrame:
+def _gather(spans: DataFrame, parent: str) -> DataFrame:
     """The spans of the next level up, each with its ``_parts`` in time order."""
     parts = f"sort_array(collect_list(struct(number, {', '.join(SPAN_FIELDS)})))"
     extremes = {name: f"{how}({name})" for name, (_, how) in SPAN_FIELDS.items()}
-    gathered = summarise(spans.groupBy("symbol", parent.alias("parent")), _parts=parts, **extremes)
+    gathered = summarise(spans.groupBy("symbol", F.expr(parent).alias("parent")), _parts=parts, **extremes)
     return gathered.withColumnRenamed("parent", "number")
 
 
 @dataclass(frozen=True)
 class BarIndex:
-    """Packed bars, with one row per symbol that lists its months and one per month that lists its days."""
+    """Packed bars as spans at three levels, each of which lists its ``_parts``."""
 
     bars: Series
+    days: DataFrame
     months: DataFrame
     symbols: DataFrame
 
     @classmethod
     def of(cls, bars: Series) -> BarIndex:
         """Summarise bars that are packed by day."""
-        extremes = [f"array_{how}({column}) AS {name}" for name, (column, how) in SPAN_FIELDS.items()]
-        days = bars.slabs.selectExpr("symbol", "slab AS number", *extremes)
-        months = checkpointed(_gather(days, F.floor(F.col("number") / DAYS_PER_MONTH)))
-        return cls(bars, months, _gather(months, F.col("symbol")))
-
-    def next_bar(self, events: DataFrame, name: str, start: Column) -> DataFrame:
+        arrays = derive(bars.slabs, number="slab", **{name: column for name, (column, _) in SPAN_FIELDS.items()})
+        extremes = [f"array_{how}({name}) AS {name}" for name, (_, how) in SPAN_FIELDS.items()]
+        parts = "arrays_zip(last_ts, high, low, max_close, min_close) AS _parts"
+        days = arrays.selectExpr("symbol", "number", parts, *extremes)
+        months = checkpointed(_gather(days, f"floor(number / {DAYS_PER_MONTH})"))
+        return cls(bars, days, months, _gather(months, "symbol"))
+
+    def next_bar(self, events: DataFrame, name: str, start: str) -> DataFrame:
         """``first_bar`` without a condition: the first bar at or after ``start``."""
         return self.first_bar(events, name, start, until=start)
 
-    def first_bar(
-        self,
-        events: DataFrame,
-        name: str,
-        start: Column,
-        until: Column,
-        reached: Callable[[Span], Column] | None = None,
-    ) -> DataFrame:
+    def first_bar(self, events: DataFrame, name: str, start: str, until: str, reached: str = "") -> DataFrame:
         """Give distinct events a bar of their symbol, as the struct ``name``, and the symbol's ``last_ts``.
 
         It is the first bar from ``start`` on that is ``reached``, lies at or after ``until`` (null for never) or is
-        the last. ``reached`` must hold for a span exactly if it holds for one of its bars, like ``low <= stop``.
-        Events without a bar from ``start`` on drop out.
+        the last. ``reached`` must hold for a ``span`` exactly if it holds for one of its bars, as ``span.low <= stop``
+        does. Events without a bar from ``start`` on drop out.
         """
-
-        def ends_search(span: Span) -> Column:
-            is_due = span.last_ts >= F.col("_until")
-            return (span.last_ts >= F.col("_start")) & (is_due if reached is None else is_due | reached(span))
-
         columns = list(dict.fromkeys([*events.columns, "last_ts"]))
-        hits = F.filter("_parts", lambda part: ends_search(Span.of_summary(part)))
+        hits = f"filter(_parts, span -> span.last_ts >= _start AND (span.last_ts >= _until OR {reached or 'false'}))"
         # The span under way may owe its hit to bars before the start, so the next hit is followed as well.
         n_followed = "IF(get(_hits, 0).first_ts >= _start OR get(_hits, 0).last_ts >= _until, 1, 2)"
-        followed = [*columns, "_start", "_until", f"explode(slice(_hits.number, 1, {n_followed})) AS _number"]
-        days = self.bars.slabs.selectExpr("symbol", "slab AS _number", f"arrays_zip({', '.join(BAR_FIELDS)}) AS _bars")
-        first_of_day = F.slice(F.filter("_bars", lambda bar: ends_search(Span.of_bar(bar))), 1, 1)
-        found = (
-            events.drop("last_ts")
-            .join(self.symbols.select("symbol", "last_ts", "_parts"), "symbol")
-            .withColumns({"_start": start, "_until": F.least(until, "last_ts")})
-            .withColumn("_hits", hits)
-            .selectExpr(*followed)
-            .join(self.months.selectExpr("symbol", "number AS _number", "_parts"), ["symbol", "_number"])
-            .withColumn("_hits", hits)
-            .selectExpr(*followed)
-            .join(days.hint("merge"), ["symbol", "_number"])
-            .select(*columns, F.explode(first_of_day).alias(name))
-        )
-        if reached is None:
-            return found
-        earliest = ", ".join(f"min_by({name}.{field}, {name}.ts) AS {field}" for field in BAR_FIELDS)
-        return summarise(found.groupBy(*columns), **{name: f"struct({earliest})"})
+        followed = [*columns, "_start", "_until", f"explode(slice(_hits.number, 1, {n_followed})) AS number"]
+
+        searches = events.drop("last_ts").join(self.symbols.select("symbol", "last_ts", "_parts"), "symbol")
+        searches = derive(searches, _start=start, _until=f"least({until}, last_ts)")
+        for spans in (self.months, self.days.hint("merge")):
+            narrowed = derive(searches, _hits=hits).selectExpr(*followed)
+            searches = narrowed.join(spans.select("symbol", "number", "_parts"), ["symbol", "number"])
+        found = searches.selectExpr(*columns, f"explode(slice({hits}, 1, 1)) AS _hit")
+
+        if not reached:
+            fields = (f"_hit.{source} AS {field}" for field, source in BAR_OF_SPAN.items())
+            return found.selectExpr(*columns, f"struct({', '.join(fields)}) AS {name}")
+        fields = (f"min_by(_hit.{source}, _hit.last_ts) AS {field}" for field, source in BAR_OF_SPAN.items())
+        return summarise(found.groupBy(*columns), **{name: f"struct({', '.join(fields)})"})

@@ -20,9 +20,10 @@ typed AS (
                     THEN try_strptime(stamp, '%d/%m/%Y %H:%M')::TIMESTAMPTZ
                 WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:\d\d)?')
                     THEN TRY_CAST(stamp AS TIMESTAMPTZ) END AS ts,
-           number['open']::FLOAT AS open, number['high']::FLOAT AS high, number['low']::FLOAT AS low,
-           number['close']::FLOAT AS close, number['volume'] AS volume, number['turnover'] AS turnover,
-           number['open_interest'] AS open_interest, number['funding_rate']::FLOAT AS funding_rate
+           TRY_CAST(number['open'] AS FLOAT) AS open, TRY_CAST(number['high'] AS FLOAT) AS high,
+           TRY_CAST(number['low'] AS FLOAT) AS low, TRY_CAST(number['close'] AS FLOAT) AS close,
+           number['volume'] AS volume, number['turnover'] AS turnover, number['open_interest'] AS open_interest,
+           TRY_CAST(number['funding_rate'] AS FLOAT) AS funding_rate
     FROM lines
 )
 SELECT file_name, line_no,

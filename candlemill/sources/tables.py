@@ -32,6 +32,8 @@ TRADE_RECORD_TYPES = {
     **dict.fromkeys(("fees", "pnl", "pnl_r", "mae_over_atr", "mfe_over_atr"), "double"),
     **dict.fromkeys(("win", "exit_final"), "int"),
 }
+# The same goes for what a backtest notes beside them.
+BOOKKEEPING = ("signal_id", "trade_no", "exit_tag", "direction", "sl_mult", "equity")
 TRADE_TYPES = {
     **TRADE_RECORD_TYPES,
     **dict.fromkeys(("pullback_type", "entry_rule", "trend_regime_1d", "vol_regime_1d"), "string"),
@@ -41,7 +43,6 @@ TRADE_TYPES = {
 }
 TRADE_ALIASES = {
     **FEATURE_ALIASES,
-    "trade_id": ("trade_no",),
     "symbol": SYMBOL_NAMES,
     "entry": ("entry_price",),
     "exit_price": ("exit",),
@@ -69,11 +70,19 @@ DIRECTION = "IF(lower(side) = 'short', -1, 1)"
 HAS_EXIT_TIME = "exit_ts >= TIMESTAMP '2001-01-01 00:00:00Z'"
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Of columns with the same name the first counts; Spark alone would rename them all."""
+    table = spark.read.options(**CSV_OPTIONS).csv(path)
+    header = list(spark.read.csv(path).first() or ())
+    firsts = {table.columns[header.index(name)]: name for name in header if name}
+    return table.select(*(F.col(f"`{column}`").alias(name) for column, name in firsts.items()))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table, or CSV with a header and every column as text. ``<out>/latest/<name>`` is resolved."""
     path = resolve(prepare(spark), path)
     if path.lower().endswith((".csv", ".csv.gz")) or files.matching(spark, f"{path}/*.{{csv,csv.gz}}"):
-        return spark.read.options(**CSV_OPTIONS).csv(path)
+        return _read_csv(spark, path)
     return spark.read.parquet(path)
 
 
@@ -87,6 +96,11 @@ def read_trades(spark: SparkSession, path: str, required: Sequence[str] = ()) ->
     return require(conform(read_table(spark, path), TRADE_TYPES, TRADE_ALIASES), required, f"trades in {path}")
 
 
+def feature_columns(trades: DataFrame, kinds: Sequence[str] = ("double", "float")) -> list[str]:
+    """The columns of these types that are not identifiers, prices or outcomes."""
+    return [name for name, kind in trades.dtypes if kind in kinds and name not in (*TRADE_RECORD_TYPES, *BOOKKEEPING)]
+
+
 def with_results(trades: DataFrame) -> DataFrame:
     """Derive ``pnl`` and ``pnl_r`` from prices, stop and quantity, if the store lacks those columns."""
     if "pnl" not in trades.columns:

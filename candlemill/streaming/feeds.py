@@ -12,7 +12,8 @@ from candlemill.session import prepare
 from candlemill.sources import files
 
 REPLAY_MIN_BATCHES = 3
-MIN_FILE_ROWS, MAX_FILE_ROWS = 50_000, 2_000_000
+MIN_FILE_ROWS, MAX_FILE_ROWS = 100_000, 2_000_000
+MAX_BATCH_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,10 @@ class Feed:
 def replay(table: DataFrame, arrival: str, folder: str) -> Feed:
     """Land a stored table in a new folder, as files that a feed delivers in the order of the ``arrival`` column.
 
-    A batch has at most one file per core, so a larger table makes more batches and not larger ones.
+    A very large table makes more batches and not larger ones, because a symbol's state is updated in one task.
     """
     spark, n_rows = table.sparkSession, table.count()
-    files_per_batch = min(n_rows // (REPLAY_MIN_BATCHES * MIN_FILE_ROWS) + 1, spark.sparkContext.defaultParallelism)
+    files_per_batch = min(n_rows // (REPLAY_MIN_BATCHES * MIN_FILE_ROWS) + 1, MAX_BATCH_FILES)
     n_batches = max(math.ceil(n_rows / (files_per_batch * MAX_FILE_ROWS)), REPLAY_MIN_BATCHES)
     table.repartitionByRange(n_batches * files_per_batch, arrival).write.parquet(folder)
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.numeric import holds
 from candlemill.market.timeframes import hourly_atr, join_hourly
 from candlemill.operators.ordered import with_running
 from candlemill.operators.search import BarIndex
@@ -54,14 +53,16 @@ class TradingRules:
     """Everything about a run but its exits. Without ``locks`` every signal is traded, as for training data."""
 
     min_rs_pct: float = 70.0
+    unknown_strength_passes: bool = True
     market_gates: MarketGates | None = None
     costs: Costs = Costs()
     sizing: Sizing = Sizing()
     locks: Locks | None = Locks()
 
     def strong(self, signals: DataFrame) -> DataFrame:
-        """Without the signals whose known strength is too low."""
-        return signals.where(~holds(F.col("rs_pct") < self.min_rs_pct)) if "rs_pct" in signals.columns else signals
+        """Without the signals that are too weak. A store without ``rs_pct`` is not filtered."""
+        is_strong = F.coalesce(F.col("rs_pct") >= self.min_rs_pct, F.lit(self.unknown_strength_passes))
+        return signals.where(is_strong) if "rs_pct" in signals.columns else signals
 
 
 def needed_columns(exits: Sequence[ExitRule]) -> list[str]:
@@ -108,5 +109,7 @@ def trade(labelled: DataFrame, books: Sequence[str] = (), rules: TradingRules =
 
 
 def as_stored(trades: DataFrame) -> DataFrame:
-    """Trades under the column names of a trade store."""
-    return trades.withColumnsRenamed({"atr": "atr_at_entry", "stop": "sl", "target": "tp"})
+    """Trades as a trade store has them: under its column names, with a ``trade_id`` that is unique across variants."""
+    trade_id = F.xxhash64("variant", "trade_no") if "variant" in trades.columns else F.col("trade_no")
+    renamed = trades.withColumnsRenamed({"atr": "atr_at_entry", "stop": "sl", "target": "tp"})
+    return renamed.select(trade_id.alias("trade_id"), "*")

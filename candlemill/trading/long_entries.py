@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import BARS_PER_DAY
@@ -63,14 +63,11 @@ def _spikes(bars: Series, setting: LongEntry) -> DataFrame:
 
 def candidates(bars: Series, setting: LongEntry = LongEntry()) -> DataFrame:
     """Every bar that meets the setting, with its close as ``entry`` and the ``atr`` of its whole hour."""
-
-    def touches_level(bar: Column) -> Column:
-        level, band = F.col("break_level"), setting.retest_band
-        return (bar["low"] <= level * (1 + band)) & (bar["high"] >= level * (1 - band))
-
     levels = _levels(bars, setting.channel_days)
     above = _spikes(bars, setting).join(levels, ["symbol", "day"]).where("entry > break_level")
-    retested = with_any_bar(above, bars, F.col("retest_from"), F.col("ts"), touches_level)
+    band = setting.retest_band
+    touches_level = f"bar.low <= break_level * {1 + band}D AND bar.high >= break_level * {1 - band}D"
+    retested = with_any_bar(above, bars, "retest_from", "ts", touches_level)
     return (
         join_hourly(retested, hourly_atr(bars))
         .where(F.try_divide("atr_1h", "entry") >= setting.min_atr_share)

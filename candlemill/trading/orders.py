@@ -2,7 +2,7 @@
 
 An outcome in units of risk depends only on the signal and later bars, never on other trades, so all signals are
 labelled at once. An order is an entry with the settings of one exit rule as columns, so a whole grid of rules is
-more rows and not a loop. Bars appear as struct columns.
+more rows and not a loop. Bars appear as struct columns, and formulas as SQL expressions.
 """
 
 from __future__ import annotations
@@ -10,14 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlemill.functions.expressions import derive
 from candlemill.functions.grids import each_of
-from candlemill.functions.numeric import ColumnOrName, column
-from candlemill.functions.times import just_after
-from candlemill.operators.search import BarIndex, Span
+from candlemill.operators.search import BarIndex, just_after
 from candlemill.sources.tables import DIRECTION
 
 TRAIL_MODES = ("close", "extreme", "off")
@@ -85,7 +82,7 @@ def enter(signals: DataFrame, index: BarIndex, costs: Costs = Costs()) -> DataFr
     to those that the position can get.
     """
     entered = derive(
-        index.next_bar(signals, "entry_bar", F.col("ts")),
+        index.next_bar(signals, "entry_bar", "ts"),
         entry_ts="entry_bar.ts",
         entry_price=f"IF(entry_bar.ts = ts, entry, entry_bar.close) * {1 + costs.slippage}D",
         direction=DIRECTION,
@@ -115,56 +112,43 @@ def place(entries: DataFrame, rules: Sequence[ExitRule], more_settings: Sequence
 
 
 def _scaled_by_market(orders: DataFrame) -> DataFrame:
-    histogram, line = (F.when(F.col("market_scaled"), F.col(name)) for name in MARKET_STATE)
-    return orders.withColumns(
-        {
-            name: F.col(name) * F.when(histogram < 0, down).when((histogram > 0) & (line > 0), up).otherwise(1.0)
-            for name, (down, up) in MARKET_SCALES.items()
-        }
-    )
+    is_down = "market_scaled AND bench_macd_hist_4h < 0"
+    is_up = "market_scaled AND bench_macd_hist_4h > 0 AND bench_macd_line_4h > 0"
+    factors = {name: f"IF({is_down}, {down}D, IF({is_up}, {up}D, 1))" for name, (down, up) in MARKET_SCALES.items()}
+    return derive(orders, **{name: f"{name} * {factor}" for name, factor in factors.items()})
 
 
-def best_quote(high: Column, low: Column) -> Column:
+def best_quote(high: str, low: str) -> str:
     """The best price that a position could get between these extremes."""
-    return F.when(F.expr("direction > 0"), high).otherwise(low) * F.col("quote")
+    return f"IF(direction > 0, {high}, {low}) * quote"
 
 
-def falls_to(bar: ColumnOrName, level: ColumnOrName) -> Column:
+def falls_to(bar: str, level: str) -> str:
     """Whether a bar moves against the position as far as a level."""
-    bar = column(bar)
-    return F.col("direction") * (best_quote(bar["low"], bar["high"]) - column(level)) <= 0
+    return f"direction * ({best_quote(f'{bar}.low', f'{bar}.high')} - ({level})) <= 0"
 
 
-def rises_to(bar: ColumnOrName, level: ColumnOrName) -> Column:
+def rises_to(bar: str, level: str) -> str:
     """Whether a bar moves in the position's favour as far as a level."""
-    bar = column(bar)
-    return F.col("direction") * (best_quote(bar["high"], bar["low"]) - column(level)) >= 0
+    return f"direction * ({best_quote(f'{bar}.high', f'{bar}.low')} - ({level})) >= 0"
 
 
-def first_chance() -> Column:
-    """From when exits are sought: after the entry bar, unless that bar already reaches the stop."""
-    return F.when(falls_to("entry_bar", "stop"), F.col("entry_ts")).otherwise(just_after("entry_ts"))
+STOPPED_AT_ENTRY = falls_to("entry_bar", "stop")
+# Exits are sought after the entry bar, unless that bar already reaches the stop.
+FIRST_CHANCE = f"IF({STOPPED_AT_ENTRY}, entry_ts, {just_after('entry_ts')})"
 
 
 def with_exit_bar(
-    orders: DataFrame, index: BarIndex, start: Column, stop: str = "stop", goal: str = "target"
+    orders: DataFrame, index: BarIndex, start: str = FIRST_CHANCE, stop: str = "stop", goal: str = "target"
 ) -> DataFrame:
     """Add the ``exit_bar``: the first from ``start`` on that reaches one of two levels, or at which time is up.
 
-    The levels are SQL expressions; a null one is never reached.
+    A null level is never reached.
     """
-
-    def leaves_band(span: Span) -> Column:
-        quote = F.col("quote")
-        return (span.low * quote <= F.col("_floor")) | (span.high * quote >= F.col("_ceiling"))
-
-    banded = derive(
-        orders.withColumn("_from", start),
-        _floor=f"IF(direction > 0, {stop}, {goal})",
-        _ceiling=f"IF(direction > 0, {goal}, {stop})",
-    ).drop("entry_bar", "exit_bar")
-    found = index.first_bar(banded, "exit_bar", F.col("_from"), F.col("deadline"), leaves_band)
-    return found.drop("_from", "_floor", "_ceiling")
+    band = {"_floor": f"IF(direction > 0, {stop}, {goal})", "_ceiling": f"IF(direction > 0, {goal}, {stop})"}
+    leaves_band = "span.low * quote <= _floor OR span.high * quote >= _ceiling"
+    searches = derive(orders, _from=start, **band).drop("entry_bar", "exit_bar")
+    return index.first_bar(searches, "exit_bar", "_from", "deadline", leaves_band).drop("_from", *band)
 
 
 def with_outcome(decided: DataFrame, fill: str = "exit_price") -> DataFrame:
@@ -174,18 +158,17 @@ def with_outcome(decided: DataFrame, fill: str = "exit_price") -> DataFrame:
     which the position left.
     """
     trail = "trail" if "trail" in decided.columns else "double(NULL)"
-    reason = (
-        F.when(F.expr("exit_bar.ts = entry_ts"), "immediate_sl")
-        .when(falls_to("exit_bar", "stop"), "sl")
-        .when(rises_to("exit_bar", "target"), "tp_final")
-        .when(falls_to("exit_bar", F.expr(trail)), "trail")
-        .otherwise("time")
-    )
+    reason = f"""
+        CASE WHEN exit_bar.ts = entry_ts THEN 'immediate_sl'
+             WHEN {falls_to("exit_bar", "stop")} THEN 'sl'
+             WHEN {rises_to("exit_bar", "target")} THEN 'tp_final'
+             WHEN {falls_to("exit_bar", trail)} THEN 'trail'
+             ELSE 'time' END"""
     price = f"decode(exit_reason, 'tp_final', target, 'trail', {trail}, 'time', exit_bar.close * quote, stop)"
     fees = f"fee_rate * (entry_price + IF(exit_ts = entry_ts, entry_price, {fill}))"
     return (
-        decided.withColumn("exit_reason", reason)
-        .transform(derive, exit_ts="exit_bar.ts", exit_price=price)
+        decided.transform(derive, exit_ts="exit_bar.ts", exit_reason=reason)
+        .transform(derive, exit_price=price)
         .transform(derive, pnl_per_unit=f"direction * ({fill} - entry_price) - {fees}")
         .transform(derive, pnl_r="pnl_per_unit / (sl_mult * atr)")
         .drop("exit_bar")

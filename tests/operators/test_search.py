@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY
 from candlemill.operators.paths import walk, with_any_bar, with_totals
@@ -49,17 +48,14 @@ def per_event(events, bars, answer):
 
 
 def test_the_first_bar_that_reaches_a_level_or_else_the_deadline(spark, bars, events, index):
-    def reached(span):
-        return span.low <= F.col("level")
-
-    found = index.first_bar(spark.createDataFrame(events), "bar", F.col("start"), F.col("end"), reached)
+    found = index.first_bar(spark.createDataFrame(events), "bar", "start", "end", "span.low <= level")
     expected = per_event(events, bars, lambda event, path: {"ts": [*path.ts[path.low <= event.level], event.end][0]})
     assert_same_rows(collected(found.select("event", "bar.ts")), expected)
 
 
 def test_events_after_the_last_bar_or_of_unknown_symbols_find_nothing(spark, bars, events, index):
     strays = pd.concat([events.assign(symbol="b"), events.assign(start=bars.ts.max() + pd.Timedelta(microseconds=1))])
-    assert index.next_bar(spark.createDataFrame(strays), "bar", F.col("start")).isEmpty()
+    assert index.next_bar(spark.createDataFrame(strays), "bar", "start").isEmpty()
 
 
 def test_totals_of_a_path(spark, bars, events, index):
@@ -67,16 +63,13 @@ def test_totals_of_a_path(spark, bars, events, index):
         sums = {"path_volume": path.volume.sum(), "path_value": (path.close * path.volume).sum()}
         return {"path_high": path.high.max(), "path_low": path.low.min(), **sums}
 
-    found = with_totals(spark.createDataFrame(events), index.bars, F.col("start"), F.col("end"))
+    found = with_totals(spark.createDataFrame(events), index.bars, "start", "end")
     expected = per_event(events, bars, totals)
     assert_same_rows(collected(found.select(*expected)), expected)
 
 
 def test_events_with_any_bar_that_meets_a_condition(spark, bars, events, index):
-    def reaches_level(bar):
-        return bar["low"] <= F.col("level")
-
-    found = with_any_bar(spark.createDataFrame(events), index.bars, F.col("start"), F.col("end"), reaches_level)
+    found = with_any_bar(spark.createDataFrame(events), index.bars, "start", "end", "bar.low <= level")
     expected = per_event(events, bars, lambda event, path: {"has_one": (path.low <= event.level).any()})
     assert_same_rows(collected(found), events[expected.has_one])
 
@@ -85,6 +78,5 @@ def test_a_walk_carries_its_totals_from_day_to_day(spark, bars, events, index):
     def where_it_stops(event, path):
         return {"ts": [*path.ts[path.volume.cumsum() >= 300], event.end][0]}
 
-    frame, start, end = spark.createDataFrame(events), F.col("start"), F.col("end")
-    found = walk(frame, index.bars, "stop", start, end, lambda bar, path: path.volume >= 300)
-    assert_same_rows(collected(found.select("event", "stop.ts")), per_event(events, bars, where_it_stops))
+    found = walk(spark.createDataFrame(events), index.bars, "start", "end", stops="path.volume >= 300")
+    assert_same_rows(collected(found.select("event", "bar.ts")), per_event(events, bars, where_it_stops))

@@ -77,8 +77,8 @@ def test_trades_from_csv_get_standard_names_types_and_results(spark, tmp_path):
     ]
 
 
-def test_a_prediction_feed_under_other_names(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text("entry_ts,ticker,y_proba\n2024-03-01T10:00:00Z,A,0.7\n")
+def test_a_prediction_feed_under_other_and_repeated_names(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("entry_ts,ticker,y_proba,ticker\n2024-03-01T10:00:00Z,A,0.7,B\n")
     assert rows_of(read_predictions(spark, str(tmp_path / "feed.csv"))) == [("A", datetime(2024, 3, 1, 10), 0.7)]
 
 
@@ -98,12 +98,14 @@ def test_names_that_are_not_snake_case_are_pointed_out():
 
 
 def test_readers_never_see_a_run_that_failed(spark, out):
-    with Run(spark, f"{out}/replaced") as replacing, Run(spark, f"{out}/growing") as adding:
-        replacing.parquet("numbers", spark.range(1))
-        adding.add_rows(spark.range(1))
-    with pytest.raises(RuntimeError), Run(spark, f"{out}/replaced") as replacing, Run(spark, f"{out}/growing") as adding:
-        replacing.parquet("numbers", spark.range(5))
-        adding.add_rows(spark.range(5))
-        raise RuntimeError("stopped")
+    def write(n_rows, then=lambda: None):
+        with Run(spark, f"{out}/replaced") as replacing, Run(spark, f"{out}/growing") as adding:
+            replacing.parquet("numbers", spark.range(n_rows))
+            adding.add_rows(spark.range(n_rows))
+            then()
+
+    write(1)
+    with pytest.raises(ZeroDivisionError):
+        write(5, then=lambda: 1 / 0)
     assert rows_of(read_table(spark, f"{out}/replaced/latest/numbers")) == [(0,)]
     assert rows_of(read_added_rows(spark, f"{out}/growing", "id long")) == [(0,)]
