@@ -30,8 +30,9 @@ from candlemill.plans import (
     training,
     upkeep,
 )
+from candlemill.queries.catalogue import run_query
 from candlemill.session import build_session
-from candlemill.streaming import averages, bars, signals
+from candlemill.streaming import averages, bars, live, signals
 
 JOBS = (
     ingest.convert_csv_bars,
@@ -86,9 +87,11 @@ JOBS = (
     bars.audit_late_bars,
     bars.hourly_bars,
     bars.sliding_volume,
+    live.final_bars,
     averages.running_averages,
     signals.cool_down,
     signals.score_arrivals,
+    run_query,
 )
 
 

@@ -45,7 +45,7 @@ def funding_at(stamps: DataFrame, changes: DataFrame) -> DataFrame:
     age = bucket("end", BAR) - bucket("ts", BAR) + 1
     next_age = F.lead(age, 1, 0).over(in_week)
     stretches = _rates_of_week(stamps, changes).select(
-        *("symbol", "end", "rate"),
+        "symbol", "end", "rate",
         F.last("rate").over(whole_week).alias("current"),
         (age - next_age).alias("steps"),
         (F.least(age, F.lit(FUNDING_SUM_SPAN)) - F.least(next_age, F.lit(FUNDING_SUM_SPAN))).alias("recent_steps"),

@@ -57,13 +57,14 @@ def with_features(
     four independent parts that run side by side. A stored ``sentiment`` panel saves the last of them.
     """
     stamps = signals.select("symbol", "ts")
+    grid_stamps = stamps.where(on_grid("ts"))
     per_bar, per_period, context, mood = concurrently(
         signals.sparkSession,
         [
             lambda: checkpointed(_bar_features(stamps, bars)),
             lambda: checkpointed(_period_features(stamps, bars)),
             lambda: checkpointed(_benchmark_features(stamps, bars, benchmarks)),
-            lambda: checkpointed(sentiment_index(bars, stamps.where(on_grid("ts")))) if sentiment is None else sentiment,
+            lambda: checkpointed(sentiment_index(bars, grid_stamps)) if sentiment is None else sentiment,
         ],
     )
     key = ["symbol", "ts"]
@@ -73,13 +74,13 @@ def with_features(
     return signals.join(features, key, "left").selectExpr(
         *signals.columns,
         "close IS NOT NULL AS has_bar",
-        *("atr_1h", "rsi_15m", "rsi_1h", "rsi_4h", "adx_1h"),
+        "atr_1h", "rsi_15m", "rsi_1h", "rsi_4h", "adx_1h",
         "try_divide(atr_1h, close) AS atr_pct",
         "try_divide(close - break_level, atr_1h) AS break_dist_atr",
         "vol_mult",
         *(f"{part}_{timeframe}" for timeframe in ("1h", "4h") for part in MACD_PARTS),
         *POSITIONING_FEATURES.outputs,
-        *("asset_vol_1h", "asset_vol_4h"),
+        "asset_vol_1h", "asset_vol_4h",
         "try_divide(gap, atr_1h) AS gap_from_1d_ma",
         "congestion",
         *(name for part in (mood, context) for name in part.columns if name != "ts"),

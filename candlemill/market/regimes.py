@@ -75,7 +75,7 @@ def direction_regime(bars: DataFrame, timeframe: str = "4h", alpha: float = 0.2)
     first, second = (_weighted_mean(F.col("ret"), p) for p in (F.col("filtered_0"), 1 - F.col("filtered_0")))
     prob_up = "IF(first_is_up, averaged_0, 1 - averaged_0)"
     return fitted.withColumn("first_is_up", first >= second).selectExpr(
-        *("symbol", "ts", "ret"),
+        "symbol", "ts", "ret",
         "IF(first_is_up, filtered_0, 1 - filtered_0) AS p_filtered",
         f"{prob_up} AS prob_up",
         f"int({prob_up} > 0.5) AS state_up",

@@ -130,6 +130,6 @@ def assemble(
     )
     replayed = with_replayed(_combine(signals, parts), matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
     return regime_codes.with_codes(replayed, cutpoints).select(
-        *("signal_id", "symbol", "ts", "trade_id", *SIGNAL_DETAILS),
-        *(*TRADE_FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES),
+        "signal_id", "symbol", "ts", "trade_id", *SIGNAL_DETAILS,
+        *TRADE_FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES,
     )

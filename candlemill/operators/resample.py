@@ -131,7 +131,7 @@ def fill_grid(bars: Series) -> DataFrame:
         _calendar(gridded)
         .join(gridded.slabs.hint("merge"), gridded.slab_key, "left")
         .selectExpr(
-            *("symbol", "slab", "close_before", "funding_before"),
+            "symbol", "slab", "close_before", "funding_before",
             "inline_outer(arrays_zip(ts, close, volume, funding_rate))",
         )
         .withColumns(reach)

@@ -39,7 +39,7 @@ def convert_csv_bars(
     )
     pending = wanted.where(F.col("stored").isNull()).select("file_name", "symbol")
     typed = checkpointed(csv_bars.typed_lines(lines).drop("line_text").join(pending, "file_name"))
-    report = checkpointed(csv_bars.judge_files(wanted, csv_bars.headers(lines), typed, period))
+    report = checkpointed(csv_bars.vet_files(wanted, csv_bars.headers(lines), typed, period))
     accepted = typed.where(period.contains("ts")).join(report.where("status = 'converted'"), "symbol", "left_semi")
     with Run(spark, lake) as run:
         run.add_rows(_as_stored(accepted.withColumnRenamed("line_no", "bar_id")), by=["symbol"], order=["ts", "bar_id"])

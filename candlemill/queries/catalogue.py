@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.queries import lake, market, models, outcomes, performance, signals, streams, trades
+from candlemill.sources.outputs import Run
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,3 +21,12 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, out: str) -> DataFrame:
+    """Run a standard query on a folder of tables, and write its ``result``."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"name must be one of {', '.join(queries)}; not {name!r}")
+    with Run(spark, out) as run:
+        return run.table("result", queries[name](spark, data_dir))

@@ -16,13 +16,13 @@ from candlemill.trading.orders import Costs, ExitRule
 
 EXIT = ("exit_ts", "exit_price", "exit_reason")
 TRADE = (
-    *("signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"),
-    *("atr_at_entry", "qty", "pnl", "pnl_r", "equity"),
+    "signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason",
+    "atr_at_entry", "qty", "pnl", "pnl_r", "equity",
 )
 BOARD = (
     "int(round(10 * sl_mult)) AS sl_tenths",
     "int(tp_mult) AS tp_mult",
-    *("limit_hours", "n_trades", "win_rate", "profit_factor", "avg_r", "max_dd", "board_rank"),
+    "limit_hours", "n_trades", "win_rate", "profit_factor", "avg_r", "max_dd", "board_rank",
 )
 
 

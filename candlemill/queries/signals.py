@@ -45,8 +45,8 @@ def scan_long_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_variant_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short signals of all 52 settings of the three strategy families."""
     return scans.scan_families(spark, *Dataset(spark, data_dir).job_paths("bars", "symbol_list")).select(
-        *("family", "boom_bars", "stall_bars", "boom_permille", "stall_max", "entry_rule", "funding_min_tenths"),
-        *("symbol", "ts", "entry", "break_level"),
+        "family", "boom_bars", "stall_bars", "boom_permille", "stall_max", "entry_rule", "funding_min_tenths",
+        "symbol", "ts", "entry", "break_level",
     )
 
 

@@ -27,7 +27,7 @@ from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
 OWN_FUNDING = ("funding_rate", "funding_z_7d", "funding_rollsum_3d")
 MARKET_FUNDING = ("lead_funding_rate", "bench_funding_rate")
 FUNDING_COLUMNS = (
-    *("funding_rate", "funding_abs", "funding_z_7d", "funding_rollsum_3d", "funding_oi_div"),
+    "funding_rate", "funding_abs", "funding_z_7d", "funding_rollsum_3d", "funding_oi_div",
     *MARKET_FUNDING,
 )
 MARKET_STATE = ("lead_vol_level", "lead_trend_slope", "bench_vol_level", "bench_trend_slope")

@@ -9,7 +9,7 @@ from candlemill.functions.numeric import holds, or_zero, parse_decimal
 from candlemill.functions.text import strip
 from candlemill.functions.times import Period, parse_bar_time
 from candlemill.operators.ordered import numbered
-from candlemill.session import prepare, spread
+from candlemill.session import checkpointed, prepare, spread
 from candlemill.sources.bars import VALUE_TYPES
 
 REQUIRED_FIELDS = ("open_time", "open", "high", "low", "close", "volume", "turnover")
@@ -33,7 +33,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    return numbered(lines, "line_no", ["_split", "_read_order"], ["file_name"]).drop("_split", "_read_order")
+    position = ["_split", "_read_order"]
+    return checkpointed(numbered(lines, "line_no", position, ["file_name"]).drop(*position))
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def symbol_files(lines: DataFrame) -> DataFrame:
     return names.groupBy(symbol.alias("symbol")).agg(F.min("file_name").alias("file_name"))
 
 
-def judge_files(wanted: DataFrame, file_headers: DataFrame, typed: DataFrame, period: Period) -> DataFrame:
+def vet_files(wanted: DataFrame, file_headers: DataFrame, typed: DataFrame, period: Period) -> DataFrame:
     """Accept or refuse each wanted symbol's file as a whole, and describe what the accepted ones hold.
 
     ``wanted`` has ``symbol``, its ``file_name`` if any, and ``stored``, whether the lake already has it.

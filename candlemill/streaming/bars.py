@@ -58,7 +58,7 @@ def audit_batch(batch: DataFrame, tables: Update) -> None:
     days, before = BARS.days_of(batch), tables.read(AUDIT)
     # Copies are gone by now and the feed bounds a batch, so a symbol's part of it fits in one task.
     mark = F.greatest(F.max("ts").over(Window.partitionBy("symbol").orderBy("bar_id")), "last_ts")
-    judged = checkpointed(
+    vetted = checkpointed(
         _unseen(batch, tables.read(BARS, days).union(tables.read(LATE_BARS, days)))
         .join(before.select("symbol", "last_ts"), "symbol", "left")
         .select(*BAR_TYPES, seconds_between("ts", mark).alias("late_seconds"))
@@ -66,7 +66,7 @@ def audit_batch(batch: DataFrame, tables: Update) -> None:
     # Every delivery counts as a repeat until it turns out to be the first of its bar.
     delivered = summarise(batch.groupBy("symbol"), n_repeated="count(*)", last_ts="max(ts)")
     firsts = summarise(
-        judged.groupBy("symbol"),
+        vetted.groupBy("symbol"),
         n_appended="count_if(late_seconds = 0)",
         n_repeated="-count(*)",
         n_late="count_if(late_seconds > 0)",
@@ -76,8 +76,8 @@ def audit_batch(batch: DataFrame, tables: Update) -> None:
     counts = {name: f"sum({name})" for name in ("n_appended", "n_repeated", "n_late")}
     peaks = {name: f"max({name})" for name in ("max_late_seconds", "last_ts")}
     writes = [
-        lambda: tables.append(BARS, judged.where("late_seconds = 0").drop("late_seconds")),
-        lambda: tables.append(LATE_BARS, judged.where("late_seconds > 0").drop("late_seconds")),
+        lambda: tables.append(BARS, vetted.where("late_seconds = 0").drop("late_seconds")),
+        lambda: tables.append(LATE_BARS, vetted.where("late_seconds > 0").drop("late_seconds")),
         lambda: tables.replace(AUDIT, summarise(parts.groupBy("symbol"), **counts, **peaks)),
     ]
     concurrently(batch.sparkSession, writes)

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill.session import prepare
 from candlemill.sources import files
@@ -32,10 +32,12 @@ class Feed:
         reader = prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, writer: DataStreamWriter, out: str) -> None:
+    def run(self, writer: DataStreamWriter, out: str) -> StreamingQuery:
         """Run a query on this feed. Its progress is kept in ``<out>/checkpoint``, from which a restart resumes."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start().awaitTermination()
+        query = writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
+        query.awaitTermination()
+        return query
 
     def append(self, stream: DataFrame, out: str, name: str) -> DataFrame:
         """Run a stream into the exactly-once Parquet table ``<out>/<name>``, and return that table."""

@@ -22,8 +22,8 @@ from candlemill.trading.orders import Costs, ExitRule
 INITIAL_EQUITY = 2000.0
 SIGNAL_COLUMNS = ("signal_id", "symbol", "ts", "side", "entry")
 LABEL_COLUMNS = (
-    *("signal_id", "symbol", "ts", "exit_tag", "direction", "entry_ts", "entry_price", "atr", "sl_mult"),
-    *("stop", "target", "exit_ts", "exit_price", "exit_reason", "pnl_r"),
+    "signal_id", "symbol", "ts", "exit_tag", "direction", "entry_ts", "entry_price", "atr", "sl_mult",
+    "stop", "target", "exit_ts", "exit_price", "exit_reason", "pnl_r",
 )
 EQUITY_COLUMNS = ("trade_no", "exit_ts", "equity")
 

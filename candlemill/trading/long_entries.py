@@ -87,10 +87,10 @@ def signals(
     return filters.thin(ranked.where(eligible), ["symbol"]).select(
         F.lit(setting.tag).alias("entry_tag"),
         F.unix_micros("ts").alias("signal_id"),
-        *("symbol", "ts"),
+        "symbol", "ts",
         F.lit("long").alias("side"),
         F.lit("retest").alias("pullback_type"),
         F.lit("close_above_break").alias("entry_rule"),
         F.lit(setting.channel_days).alias("break_len"),
-        *("entry", "atr", "break_level", "rs_pct"),
+        "entry", "atr", "break_level", "rs_pct",
     )

@@ -145,8 +145,8 @@ def signals(
     return filters.thin(apart, series).select(
         "entry_tag",
         F.col("bar_no").alias("signal_id"),
-        *("symbol", "ts"),
+        "symbol", "ts",
         F.lit("short").alias("side"),
         F.lit("boom_stall").alias("pullback_type"),
-        *("entry_rule", "entry", "atr", "break_level", "rs_pct", "funding_z"),
+        "entry_rule", "entry", "atr", "break_level", "rs_pct", "funding_z",
     )

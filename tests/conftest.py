@@ -13,8 +13,8 @@ from tests.frames import Tables
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "6g",
-    # The inputs are tiny, so the JVM's optimising compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # The inputs are tiny, so the JVM's optimising compiler and concurrent collector cost more than they save.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn1g",
 }
 
 

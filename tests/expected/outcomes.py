@@ -17,8 +17,8 @@ FEE = 0.00055
 COOLDOWN = pd.Timedelta(minutes=240)
 EXIT_GRID = list(product((20, 25), (8, 12), (72, 0)))
 TRADE_COLUMNS = [
-    *("signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason"),
-    *("atr_at_entry", "qty", "pnl", "pnl_r", "equity"),
+    "signal_id", "trade_no", "symbol", "entry_ts", "exit_ts", "entry_price", "exit_price", "exit_reason",
+    "atr_at_entry", "qty", "pnl", "pnl_r", "equity",
 ]
 
 

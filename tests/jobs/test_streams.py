@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from candlemill.streaming import averages, bars, signals
+from candlemill.streaming import averages, bars, live, signals
 from candlemill.streaming.feeds import Feed
 from tests.expected.catalogue import check
-from tests.frames import collected
+from tests.frames import collected, rows_of
 
 JOBS = {
     "stream_bars_upsert": (bars.upsert_bars, "bars"),
@@ -55,3 +57,16 @@ def test_an_upsert_does_not_depend_on_the_order_of_arrival(spark, sample, sample
     land(tmp_path / "landed", 2, late[:0])
     table = bars.upsert_bars(spark, land(tmp_path / "landed", 3, early), out)
     check("stream_bars_upsert", collected(table), sample_tables)
+
+
+def test_final_bars_count_repeats_once_and_leave_out_what_comes_too_late(spark, tmp_path, out, caplog):
+    def deliveries(*minutes):
+        times = pa.array(pd.Timestamp("2024-01-01") + pd.to_timedelta(minutes, "min"), pa.timestamp("us", "UTC"))
+        prices = dict.fromkeys(("open", "high", "low", "close"), pa.array(minutes, pa.float32()))
+        return pa.table({"symbol": ["A"] * len(minutes), "ts": times, **prices, "volume": [1.0] * len(minutes)})
+
+    for number, minutes in enumerate([(5, 10, 10, 65), (0, 10, 100), (105,), (15, 160)], start=1):
+        feed = land(tmp_path / "landed", number, deliveries(*minutes))
+    hours = live.final_bars(spark, feed, out)
+    assert rows_of(hours, "hour(ts)", "open", "close", "volume") == [(0, 0, 10, 3), (1, 65, 105, 3)]
+    assert "1 deliveries" in caplog.text

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from candlemill.functions.times import Period
-from candlemill.plans import backtests, market_tables, policies, scans, sweeps
+from candlemill.plans import backtests, market_tables, policies, reports, scans, sweeps
 from candlemill.trading.book import Sizing, TradingRules
 from candlemill.trading.gates import MarketGates, Policy, ProbabilityGate
 from candlemill.trading.orders import ExitRule
@@ -74,7 +74,8 @@ def test_without_locks_every_labelled_signal_is_traded(spark, sample, sample_tab
 
 def test_sizes_shrink_while_the_benchmark_is_down(spark):
     signals = spark.createDataFrame([(0.9, 1.0), (0.9, -1.0), (0.1, -1.0)], "meta_p double, bench_macd_hist_4h double")
-    assert rows_of(signals.select(ProbabilityGate(size_when_down=0.2).size_multiplier())) == [(0.01,), (0.2,), (1.0,)]
+    sizes = signals.select(ProbabilityGate(size_when_down=0.2).size_multiplier().alias("size"))
+    assert rows_of(sizes) == [(0.01,), (0.2,), (1.0,)]
 
 
 def test_a_sweep_reuses_stored_signals_and_finished_settings(spark, scanned, out):
@@ -89,6 +90,9 @@ def test_a_sweep_reuses_stored_signals_and_finished_settings(spark, scanned, out
     assert_same_rows(both[both.variant != second_key].drop(columns="board_rank"), first.drop(columns="board_rank"))
     assert list(csv_table(out, "leaderboard").board_rank) == [1, 2]
 
+    summary = reports.summarise_runs(spark, f"{out}/results/latest", f"{out}/summary")
+    assert rows_of(summary, "variant", "n_trades") == [(second_key, both.set_index("variant").n_trades[second_key])]
+
 
 def test_a_failing_policy_stops_no_other_and_finished_ones_are_skipped(spark, sample, out):
     paths = (*(sample.path(name) for name in ("signals", "bars", "predictions")), out)

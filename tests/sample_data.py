@@ -31,8 +31,8 @@ HISTORIES = {
     "ONEBARUSD": (0, 1),
 }
 WATCH_LIST = (
-    *("ELUVUSD", "eluvusd # again", "\tKORVUSD\r", "AAAUSD perpetual", "BBBUSD#note", "007", "C/D", "FLATUSD"),
-    *("", "   ", "# ONEBARUSD", "GOODUSD", "MIXEDUSD", "BADTIMEUSD", "ZEROUSD", "SHORTUSD", "EMPTYUSD", "NOFILEUSD"),
+    "ELUVUSD", "eluvusd # again", "\tKORVUSD\r", "AAAUSD perpetual", "BBBUSD#note", "007", "C/D", "FLATUSD",
+    "", "   ", "# ONEBARUSD", "GOODUSD", "MIXEDUSD", "BADTIMEUSD", "ZEROUSD", "SHORTUSD", "EMPTYUSD", "NOFILEUSD",
 )
 HEADER = "open_time,open,high,low,close,volume,turnover"
 CSV_FILES = {
