@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, BARS_PER_WEEK, MICROS, WEEK, on_grid
+from candlemill.functions.times import BAR, BARS_PER_DAY, BARS_PER_HOUR, BARS_PER_WEEK, MICROS, WEEK
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
 from candlemill.operators.series import Series
@@ -37,9 +37,8 @@ def _symbol_flows(name: str, steps: int) -> Indicators:
 
 def market_averages(bars: Series) -> DataFrame:
     """Per grid stamp with bars: ``FLOWS`` and ``funding_rate``, averaged over the symbols that have them."""
-    gridded = bars.only_rows(lambda bar: on_grid(bar["ts"]), SENTIMENT_INPUTS)
     hour, day = (_symbol_flows(name, steps) for name, steps in HORIZONS.items())
-    flows = with_history(gridded, hour | day | Indicators.plain(funding_rate="funding_rate"))
+    flows = with_history(bars.on_grid(BAR), hour | day | Indicators.plain(funding_rate="funding_rate"))
     return flows.groupBy("ts").agg(*(F.avg(name).alias(name) for name in (*FLOWS, "funding_rate")))
 
 

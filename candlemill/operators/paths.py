@@ -35,6 +35,8 @@ class Total(NamedTuple):
 
     def of_array(self, bars: str) -> str:
         """The total of an array of bars, null if it is empty."""
+        if self.aggregate != "sum":
+            return f"array_{self.aggregate}({bars}.{self.of_bar.removeprefix('bar.')})"
         return f"aggregate({bars}, double(NULL), (so_far, bar) -> {self.plus_bar('so_far')})"
 
 

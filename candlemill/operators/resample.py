@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import derive, summarise
-from candlemill.functions.times import BAR, DAY, TIMEFRAMES, ceil_time, floor_time, on_grid
+from candlemill.functions.times import BAR, DAY, TIMEFRAMES, ceil_time, floor_time
 from candlemill.operators.series import Series
 from candlemill.session import checkpointed
 
@@ -71,16 +71,18 @@ def days_of(bars: Series) -> DataFrame:
 
 def periods_of(bars: Series, timeframes: Sequence[str]) -> Series:
     """The highs, lows and closes of ``resample``, worked out within each packed day, which takes no shuffle."""
+    # Positions count from 1, so position n is the last of its period if seconds[n], the next bar's, is in another.
+    is_last = "n = size(seconds) OR seconds[n - 1] div width != seconds[n] div width"
     cut = (
-        bars.slabs.select("*", _each_timeframe(timeframes))
-        .transform(derive, starts="transform(CAST(ts AS array<long>), second -> second - pmod(second, width))")
-        .transform(derive, lasts="filter(sequence(1, size(ts)), n -> NOT starts[n - 1] <=> get(starts, n))")
+        derive(bars.slabs, seconds=f"transform(ts, time -> unix_seconds(time) - slab * {DAY})")
+        .select("*", _each_timeframe(timeframes))
+        .transform(derive, lasts=f"filter(sequence(1, size(seconds)), n -> {is_last})")
         .transform(derive, lengths="transform(lasts, (n, i) -> n - coalesce(get(lasts, i - 1), 0))")
     )
     periods = cut.selectExpr(
         *PERIOD_KEYS,
         "slab",
-        "transform(lasts, n -> timestamp_seconds(starts[n - 1])) AS ts",
+        f"transform(lasts, n -> timestamp_seconds(slab * {DAY} + seconds[n - 1] div width * width)) AS ts",
         "zip_with(lasts, lengths, (n, length) -> array_max(slice(high, n - length + 1, length))) AS high",
         "zip_with(lasts, lengths, (n, length) -> array_min(slice(low, n - length + 1, length))) AS low",
         "transform(lasts, n -> close[n - 1]) AS close",
@@ -91,13 +93,14 @@ def periods_of(bars: Series, timeframes: Sequence[str]) -> Series:
 def _calendar(gridded: Series) -> DataFrame:
     """Every day from a symbol's first to its last, with the close and the funding rate that it starts from."""
     by_day = Window.partitionBy("symbol").orderBy("traded")
-    traded_days = gridded.slabs.selectExpr(
+    ends = gridded.slabs.where("size(ts) > 0").selectExpr(
         "symbol",
         "slab AS traded",
         "close[0] AS first_close",
         "element_at(close, -1) AS last_close",
         "try_element_at(array_compact(funding_rate), -1) AS last_funding",
-    ).withColumns(
+    )
+    traded_days = ends.withColumns(
         {
             "close_before": F.coalesce(F.lag("last_close").over(by_day), "first_close"),
             "funding_before": F.last("last_funding", True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
@@ -118,7 +121,7 @@ def fill_grid(bars: Series) -> DataFrame:
     Off-grid bars are ignored. Values are carried from day to day on daily summaries, and within a day on its bars.
     Each bar then fans out to the steps until the next, so the grid itself is never shuffled or sorted.
     """
-    gridded = bars.only_rows(lambda bar: on_grid(bar["ts"]), ["close", "volume", "funding_rate"])
+    gridded = bars.on_grid(BAR)
     today = Window.partitionBy("symbol", "slab").orderBy("ts")
     so_far = today.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     midnight, second = F.col("slab") * DAY, F.unix_seconds("ts")

@@ -7,12 +7,14 @@ larger ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.expressions import derive
+from candlemill.functions.times import MICROS
 from candlemill.session import checkpointed
 
 
@@ -65,9 +67,8 @@ class Series:
         """The same series, with slabs derived from these."""
         return replace(self, slabs=slabs)
 
-    def only_rows(self, condition: Callable[[Column], Column], values: Sequence[str]) -> Series:
-        """The order and these ``values`` of the rows that meet a condition, which is given each row as a struct."""
-        columns = [self.order, *values]
-        kept = self.slabs.select(*self.slab_key, F.filter(F.arrays_zip(*columns), condition).alias("_rows"))
-        slabs = checkpointed(kept.select(*self.slab_key, *(f"_rows.{name}" for name in columns)))
-        return self.with_slabs(slabs.where(F.size(self.order) > 0))
+    def on_grid(self, step: int) -> Series:
+        """The rows whose time lies exactly on a grid of ``step`` seconds. A slab may be left empty."""
+        marked = derive(self.slabs, _kept=f"transform({self.order}, time -> unix_micros(time) % {step * MICROS} = 0)")
+        arrays = {name: f"IF(array_min(_kept), {name}, filter({name}, (cell, i) -> _kept[i]))" for name in self.columns}
+        return self.with_slabs(derive(marked, **arrays).drop("_kept"))

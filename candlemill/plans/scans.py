@@ -64,8 +64,13 @@ class Scan:
 
     def write_store(self, run: Run, entry: Entry, benchmarks: Benchmarks, sentiment: str = "") -> DataFrame:
         """Write a run's ``strength`` table and its ``signals`` with their features; returns the store as read back."""
-        found = self.detect([entry], write_strength(run, days_of(self.bars))).drop("entry_tag", "signal_id")
-        signals = checkpointed(numbered(checkpointed(found), "signal_id", ["ts", "symbol"]))
+        days = days_of(self.bars)
+
+        def find_signals() -> DataFrame:
+            found = checkpointed(self.detect([entry], relative_strength(days)).drop("entry_tag", "signal_id"))
+            return checkpointed(numbered(found, "signal_id", ["ts", "symbol"]))
+
+        signals, _ = concurrently(self.spark, [find_signals, partial(write_strength, run, days)])
         panel = read_table(self.spark, sentiment) if sentiment else None
         featured = checkpointed(compact(with_features(signals, self.bars, benchmarks, panel), exact=signals.columns))
         run.note["n_signals"] = signals.count()

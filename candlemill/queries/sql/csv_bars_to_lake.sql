@@ -5,7 +5,7 @@ WITH chosen AS (
 ),
 lines AS (SELECT *, ts BETWEEN '2023-01-01 00:00:00+00' AND '2025-11-15 00:00:00+00' AS inside
     FROM $csv_row_quarantine),
-judged AS (
+vetted AS (
     SELECT symbol, file_name, names,
            CASE WHEN file_name IS NULL THEN 'no_file'
                 WHEN symbol IN (SELECT symbol FROM bars) THEN 'skipped'
@@ -19,8 +19,8 @@ converted AS (
     SELECT symbol, count(ts) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, sum(volume) AS sum_volume,
            list_contains(names, 'open_interest') AS has_open_interest,
            list_contains(names, 'funding_rate') AS has_funding
-    FROM judged LEFT JOIN (FROM lines WHERE inside) USING (file_name)
+    FROM vetted LEFT JOIN (FROM lines WHERE inside) USING (file_name)
     WHERE status = 'converted'
     GROUP BY ALL
 )
-SELECT symbol, status, converted.* EXCLUDE (symbol) FROM judged LEFT JOIN converted USING (symbol)
+SELECT symbol, status, converted.* EXCLUDE (symbol) FROM vetted LEFT JOIN converted USING (symbol)
