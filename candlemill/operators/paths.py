@@ -23,28 +23,22 @@ def typical_price(bar: str) -> str:
 
 
 class Total(NamedTuple):
-    """What one ``bar`` contributes to a total, how a contribution is added, and the aggregate that adds many."""
+    """How to get a total from an array of bars, from the total before a ``bar``, and from many partial totals."""
 
-    of_bar: str
-    addition: str
+    of_array: str
+    plus_bar: str
     aggregate: str
 
-    def plus_bar(self, so_far: str) -> str:
-        """The total with one more ``bar``."""
-        return self.addition.format(so_far, self.of_bar)
 
-    def of_array(self, bars: str) -> str:
-        """The total of an array of bars, null if it is empty."""
-        if self.aggregate != "sum":
-            return f"array_{self.aggregate}({bars}.{self.of_bar.removeprefix('bar.')})"
-        return f"aggregate({bars}, double(NULL), (so_far, bar) -> {self.plus_bar('so_far')})"
+def _sum_of(term: str) -> Total:
+    return Total(f"aggregate({{}}, 0D, (so_far, bar) -> so_far + {term})", f"coalesce({{}}, 0) + {term}", "sum")
 
 
 TOTALS = {
-    "high": Total("bar.high", "greatest({}, {})", "max"),
-    "low": Total("bar.low", "least({}, {})", "min"),
-    "volume": Total("bar.volume", "coalesce({}, 0) + {}", "sum"),
-    "value": Total(f"{typical_price('bar')} * bar.volume", "coalesce({}, 0) + {}", "sum"),
+    "high": Total("array_max({}.high)", "greatest({}, bar.high)", "max"),
+    "low": Total("array_min({}.low)", "least({}, bar.low)", "min"),
+    "volume": _sum_of("bar.volume"),
+    "value": _sum_of(f"{typical_price('bar')} * bar.volume"),
 }
 
 
@@ -63,9 +57,11 @@ def _join_days(per_day: DataFrame, days: DataFrame) -> DataFrame:
 
 def _daily_totals(events: DataFrame, bars: Series, start: str, end: str) -> DataFrame:
     """One row per event and day, with the totals of that day's part of the path."""
-    days = derive(_days(bars), **{f"whole_{name}": total.of_array("_bars") for name, total in TOTALS.items()})
+    days = derive(_days(bars), **{f"whole_{name}": total.of_array.format("_bars") for name, total in TOTALS.items()})
     is_cut = "_day IN (unix_date(date(_start)), unix_date(date(_end)))"
-    parts = [f"IF({is_cut}, {total.of_array('_cut')}, whole_{name}) AS path_{name}" for name, total in TOTALS.items()]
+    parts = [
+        f"IF({is_cut}, {total.of_array.format('_cut')}, whole_{name}) AS path_{name}" for name, total in TOTALS.items()
+    ]
     return (
         _join_days(_per_day(events, start, end), days)
         .transform(derive, _cut=f"IF({is_cut}, filter(_bars, bar -> {IS_ON_PATH}), NULL)")
@@ -97,7 +93,7 @@ def walk(events: DataFrame, bars: Series, start: str, end: str, stops: str) -> D
     mornings = _daily_totals(events, bars, start, end).selectExpr(
         *events.columns, "_start", "_end", "_day", f"struct({carried}) AS _morning"
     )
-    advanced = ", ".join(f"{total.plus_bar(f'state.path.{name}')} AS {name}" for name, total in TOTALS.items())
+    advanced = ", ".join(f"{total.plus_bar.format(f'state.path.{name}')} AS {name}" for name, total in TOTALS.items())
     # A transform of a one-element array is SQL's way to give a value a name.
     stepped = f"""transform(
         array(struct({advanced})), path -> struct(bar AS bar, path AS path, bar.ts = _end OR ({stops}) AS stopped)

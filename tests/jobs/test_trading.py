@@ -7,7 +7,7 @@ import json
 import pytest
 
 from candlemill.functions.times import Period
-from candlemill.plans import backtests, market_tables, policies, reports, scans, sweeps
+from candlemill.plans import backtests, deployment, market_tables, policies, reports, scans, sweeps, trade_research
 from candlemill.trading.book import Sizing, TradingRules
 from candlemill.trading.gates import MarketGates, Policy, ProbabilityGate
 from candlemill.trading.orders import ExitRule
@@ -64,6 +64,13 @@ def test_a_backtest_accounts_for_every_strong_signal(spark, sample, sample_table
         assert list(table.equity) == pytest.approx(list(trades.sort_values("trade_no").equity))
 
 
+def test_assembled_features_travel_through_a_backtest_into_research(spark, sample, out):
+    deployment.assemble_features(spark, *map(sample.path, ("signals", "bars", "trades")), out)
+    backtests.trade_signals(spark, f"{out}/latest/features", sample.path("bars"), f"{out}/book")
+    regimes = collected(trade_research.make_regimes(spark, f"{out}/book/latest", f"{out}/regimes"))
+    assert regimes.trade_id.is_unique and regimes[["s1", "s2", "s3", "s4", "s5", "s6"]].notna().any().all()
+
+
 def test_without_locks_every_labelled_signal_is_traded(spark, sample, sample_tables, out):
     rules = TradingRules(min_rs_pct=0, locks=None)
     trades = backtests.trade_signals(spark, sample.path("signals"), sample.path("bars"), out, rules=rules)
