@@ -29,8 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and wide feature tables would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # With a class loader per session, executors look up every name in their generated code over the network.
-    "spark.sql.artifact.isolation.enabled": "false",
     # The rows of one series that a task handles at a time.
     "spark.candlemill.chunkRows": "65536",
     # The longest watch list that is sent to every executor.
