@@ -2,33 +2,128 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm import tokenizing
+from candlemill.llm.cross_polytope import nearest_neighbours
 from candlemill.llm.debruijn_dedup import remove_repeated_passages
 from candlemill.llm.jaccard_join import jaccard_components
+from candlemill.llm.licenses import scan_licenses
+from candlemill.llm.mixing import plan_mix
+from candlemill.llm.piece_model import PieceModel
+from candlemill.llm.projection_forest import embedding_components
+from candlemill.llm.quality import fit_quality
 from candlemill.llm.suffix_dedup import remove_repeated_bytes
+from candlemill.llm.toxicity import fit_toxicity
 from candlemill.session import prepare
 
+SOURCE_WEIGHTS = (5, 2, 1)
+SCORE_THRESHOLD = 0.3
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """A column of ``labels``, and the fold of the documents that is held out from learning it."""
+
+    column: str
+    n_folds: int
+    held_out_fold: int
+
+    def held_out(self) -> Column:
+        """Whether a document lies in the held-out fold; one without id does not."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.n_folds).eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """``doc_id`` and ``label`` of the other folds."""
+        labels = read_table(spark, data_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+    def report(self, scored: DataFrame, *more: str) -> DataFrame:
+        """Scores with their fold and their decision."""
+        predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+        return scored.select("doc_id", self.held_out().alias("held_out"), "score", predicted.alias("predicted"), *more)
+
+
+QUALITY = Labelling("quality", n_folds=5, held_out_fold=0)
+TOXICITY = Labelling("toxic", n_folds=4, held_out_fold=2)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels`` and ``embeddings``."""
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def standard_tokenizer(folder: str | None = None) -> PieceModel:
+    """The model of 32,000 pieces in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return tokenizing.load_model(f"{folder or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text", *more)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component under a cosine of 0.9."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of every document when the sources weigh 5, 2, 1 in turn and none is used over three times."""
+    return plan_mix(_texts(spark, data_dir, "source"), SOURCE_WEIGHTS, share=1.0, max_copies=3).drop("text", "source")
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under a similarity of 0.9 between sets of 3-word shingles."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return jaccard_components(_texts(spark, data_dir), width=3, threshold=0.9)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learned without one fifth of the labels."""
+    docs = _texts(spark, data_dir)
+    return QUALITY.report(fit_quality(docs, QUALITY.training_labels(spark, data_dir)).score(docs))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 13-word windows that an earlier one holds."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"), width=13)
+    cut = remove_repeated_passages(_texts(spark, data_dir), width=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    model = standard_tokenizer()
+    decoded = tokenizing.decode(tokenizing.encode(_texts(spark, data_dir), model).drop("text"), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic with its nearest examples, learned without a quarter of the labels."""
+    docs = _texts(spark, data_dir)
+    return TOXICITY.report(fit_toxicity(docs, TOXICITY.training_labels(spark, data_dir)).score(docs), "evidence")
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all vectors, for every vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occurred before."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), length=100)
+    cut = remove_repeated_bytes(_texts(spark, data_dir), length=100)
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and notices that every document is or holds."""
+    return scan_licenses(_texts(spark, data_dir))
