@@ -4,6 +4,9 @@ Deduplication looks at every word of a corpus, and a Spark row per word would co
 documents are shuffled once, into blocks. A block pre-aggregates what it has to say and sends one compressed parcel
 to each address. A value that a third of all documents share thus costs one entry per block, and no block or address
 grows with it. All passes over the blocks within one plan read the same shuffle.
+
+If each of millions of blocks wrote to each address, a parcel would hold a single entry again. So parcels travel
+through a butterfly of relays with a bounded fan-out: one hop up to 4 GB of text, two up to 4 TB, three up to 4 PB.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from candlemill.llm.arrays import LAST, Groups, positions_in, run_bounds
 from candlemill.llm.frames import block_bytes, shielded
 from candlemill.llm.texts import Texts
 
-PARCELS = "block long, n_entries long, parcel binary"
+# ``block`` is the address, or on the way there its leading digits; ``senders`` the leading digits of the senders.
+PARCELS = "block long, senders long, n_entries long, parcel binary"
 
 # A place names a byte, word or row anywhere in the corpus: its block, then this many bits of offset in the block.
 OFFSET_BITS = 32
@@ -51,6 +55,7 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.columns = docs.columns
         self.count = max(-(-weight // size), cores)
+        self.post = Post(self.count, int(docs.sparkSession.conf.get("spark.candlemill.fanOut")))
         self.key_bits = min(weight.bit_length() + 8, 62)
         # The input partition spreads even wholly repeated rows.
         dealt = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(self.count))
@@ -80,8 +85,44 @@ class Blocks:
         return self.meet(messages, append, schema).toDF(*self.columns, *names)
 
 
-def scatter(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    """Pack entries of 64-bit columns into one row of ``PARCELS`` per address.
+@dataclass(frozen=True)
+class Post:
+    """Carries entries of 64-bit columns between ``n_addresses`` tasks, settling one digit of the address per hop."""
+
+    n_addresses: int
+    fan_out: int
+
+    def send(self, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+        """The ``PARCELS`` for the first hop."""
+        return self._packed(sender, addresses.view(np.int64), columns, self._spans()[0])
+
+    def delivered(self, parcels: DataFrame, n_columns: int) -> DataFrame:
+        """Relay sent parcels until ``block`` is their whole address."""
+        for span in self._spans()[1:]:
+            parcels = self._relayed(parcels, n_columns, span)
+        return parcels
+
+    def _spans(self) -> list[int]:
+        """For each hop, how many addresses share a parcel."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.n_addresses:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _relayed(self, parcels: DataFrame, n_columns: int, span: int) -> DataFrame:
+        def relay(received):
+            *columns, addresses = gather(received, n_columns + 1)
+            return self._packed(received["senders"][0].as_py(), addresses, columns, span)
+
+        return parcels.groupBy("block", "senders").applyInArrow(relay, PARCELS)
+
+    def _packed(self, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.Table:
+        parcels = _scatter(addresses // span, [*columns, addresses] if span > 1 else columns)
+        return parcels.add_column(1, "senders", [np.full(len(parcels), sender // self.fan_out)])
+
+
+def _scatter(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    """Pack entries into one parcel per address.
 
     A parcel holds the compressed byte planes of the differences between neighbours, so sorted and constant columns
     take little room.
@@ -95,7 +136,7 @@ def scatter(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
         planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T
         parcels.append(codec.compress(planes.tobytes(), asbytes=True))
     packed = pa.array(parcels, pa.binary())
-    return pa.table({"block": addresses[cuts[:-1]].astype(np.int64), "n_entries": np.diff(cuts), "parcel": packed})
+    return pa.table({"block": addresses[cuts[:-1]], "n_entries": np.diff(cuts), "parcel": packed})
 
 
 def gather(parcels: pa.Table, n_columns: int) -> np.ndarray:
@@ -121,23 +162,25 @@ class Census:
 
     def take(self, blocks: Blocks, occurrences: Callable[[Block], Sequence[np.ndarray]]) -> DataFrame:
         """The answers, as parcels for the blocks. ``occurrences`` gives a block's hashes, and labels if wanted."""
-        keys_per_address = -(-(1 << self.key_bits) // blocks.count)
+        post, keys_per_address = blocks.post, -(-(1 << self.key_bits) // blocks.count)
 
         def report(block):
             hashes, *labels = occurrences(block)
             keys, counts = np.unique(self._keys(hashes), return_counts=True)
             least = [Groups(self._keys(hashes)).reduce(np.minimum, label) for label in labels]
-            return scatter(keys // keys_per_address, [np.full(len(keys), block.number), keys, counts, *least])
+            entries = [np.full(len(keys), block.number), keys, counts, *least]
+            return post.send(block.number, keys // keys_per_address, entries)
 
-        def answer(reports):
-            senders, keys, counts, *labels = gather(reports, 3 + self.labelled)
+        def answer(received):
+            senders, keys, counts, *labels = gather(received, 3 + self.labelled)
             groups = Groups(keys)
             totals = groups.spread(groups.reduce(np.add, counts))
             least = [groups.spread(groups.reduce(np.minimum, label)) for label in labels]
-            repeated = totals > 1
-            return scatter(senders[repeated], [column[repeated] for column in (keys, totals, *least)])
+            entries = [column[totals > 1] for column in (keys, totals, *least)]
+            return post.send(received["block"][0].as_py(), senders[totals > 1], entries)
 
-        return blocks.map(report, PARCELS).groupBy("block").applyInArrow(answer, PARCELS)
+        reports = post.delivered(blocks.map(report, PARCELS), 3 + self.labelled)
+        return post.delivered(reports.groupBy("block").applyInArrow(answer, PARCELS), 2 + self.labelled)
 
     def read(self, answers: pa.Table, hashes: np.ndarray) -> list[np.ndarray]:
         """The count of each of a block's hashes, and if wanted the smallest label of those that repeat."""

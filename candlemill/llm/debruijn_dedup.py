@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.arrays import LAST, Groups, bounds_of, covered, mix, ranges, true_runs
-from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, PARCELS, Block, Blocks, Census, gather, scatter
+from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, PARCELS, Block, Blocks, Census, gather
 from candlemill.llm.frames import numbers
 from candlemill.llm.texts import Words, window_hashes
 
@@ -67,7 +67,7 @@ def nonbranching_paths(edges: DataFrame) -> DataFrame:
 
 def _walks_of_repeated_edges(blocks: Blocks, width: int) -> DataFrame:
     """Parcels of edge, document and place, addressed by edge: each block's first walk of each repeated edge."""
-    census, n_addresses = Census(blocks.key_bits), blocks.count
+    census, post = Census(blocks.key_bits), blocks.post
 
     def edges_of(block):
         words = block.texts.words()
@@ -79,9 +79,11 @@ def _walks_of_repeated_edges(blocks: Blocks, width: int) -> DataFrame:
         repeated = census.read(answers, hashes)[0] > 1
         firsts = np.flatnonzero(repeated)[np.sort(Groups(hashes[repeated]).firsts())]
         edges, starts = hashes[firsts], starts[firsts]
-        return scatter(edges % n_addresses, [edges, block.ids[words.owners()[starts]], block.places(starts)])
+        entries = [edges, block.ids[words.owners()[starts]], block.places(starts)]
+        return post.send(block.number, edges % post.n_addresses, entries)
 
-    return blocks.meet(census.take(blocks, lambda block: edges_of(block)[2:]), first_walks, PARCELS)
+    answers = census.take(blocks, lambda block: edges_of(block)[2:])
+    return post.delivered(blocks.meet(answers, first_walks, PARCELS), n_columns=3)
 
 
 def _traced(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
