@@ -75,7 +75,9 @@ TEXTS = {
     "ISC": [title + ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER for title in ("", "ISC License")],
     "0BSD": [ISC_GRANT + ISC_DISCLAIMER],
     "BSD-2-Clause": [title + BSD_CONDITIONS + BSD_DISCLAIMER for title in ("", "BSD 2-Clause License")],
-    "BSD-3-Clause": [title + BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER for title in ("", "BSD 3-Clause License")],
+    "BSD-3-Clause": [
+        title + BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER for title in ("", "BSD 3-Clause License")
+    ],
     "Apache-2.0": [APACHE_GRANT, APACHE_GRANT + APACHE_DISCLAIMER],
     "GPL-2.0-or-later": [GNU_NOTICE.format("General", 2)],
     "GPL-3.0-or-later": [GNU_NOTICE.format("General", 3)],

@@ -27,7 +27,6 @@ SPELLINGS = {
     "authoris": "authoriz",
     "catalogue": "catalog",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfilment": "fulfillment",
     "https": "http",
@@ -40,6 +39,9 @@ SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
+# The same for phrases, which a line break may part. A reservation of rights counts only if it is all that is said.
+RESERVATION = "allrightsreserved"
+PHRASES = {RESERVATION: "", "copyrightowner": "copyrightholder"}
 
 # The most known digests that are sent to every executor; a longer catalogue is joined by a shuffle.
 BROADCAST_DIGESTS = 200_000
@@ -80,10 +82,7 @@ def canonical_lines(text: Column) -> Column:
     """Only the lower-case letters and digits of each line, in one spelling, without copyright lines and numbering."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit("and"))
     body = F.regexp_replace(lower, f"(?md){MARGIN}(?:{COPYRIGHT_LINE}|{LIST_NUMBER})", "")
-    lines = F.regexp_replace(body, r"[^\p{L}\p{N}\n]+", "")
-    for variant, usual in SPELLINGS.items():
-        lines = F.replace(lines, F.lit(variant), F.lit(usual))
-    return lines
+    return _respelled(F.regexp_replace(body, r"[^\p{L}\p{N}\n]+", ""), SPELLINGS)
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
@@ -97,8 +96,8 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     tags = {name: [f"SPDX-License-Identifier: {name}"] for name in known_licenses.TEXTS | known_licenses.NAMES}
     leads = map(" ".join, product(known_licenses.SUBJECTS, known_licenses.VERBS, known_licenses.ARTICLES))
     names = table({name: [name, *others] for name, others in known_licenses.NAMES.items()})
-    statements = names.withColumn("lead", F.explode(F.lit(list(leads)))).select("license", F.concat_ws(" ", "lead", "text"))
-    return table(known_licenses.TEXTS).union(table(tags)).union(statements)
+    led = names.withColumn("lead", F.explode(F.lit(list(leads))))
+    return table(known_licenses.TEXTS).union(table(tags)).union(led.select("license", F.concat_ws(" ", "lead", "text")))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,8 +106,13 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")
 
 
+def _respelled(text: Column, spellings: dict[str, str]) -> Column:
+    for variant, usual in spellings.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual))
+    return text
+
+
 def _digest(lines: Column) -> Column:
-    """Line breaks do not count. Nor does a reservation of rights, unless it is all that is said."""
-    joined = F.replace(lines, F.lit("\n"))
-    reserved = F.lit("allrightsreserved")
-    return F.sha2(F.when(F.btrim(lines, F.lit("\n")) == reserved, reserved).otherwise(F.replace(joined, reserved)), 256)
+    """The digest of canonical lines, wherever they break."""
+    only_reserves = F.btrim(lines, F.lit("\n")) == RESERVATION
+    return F.sha2(F.when(only_reserves, RESERVATION).otherwise(_respelled(lines, {"\n": ""} | PHRASES)), 256)
