@@ -115,15 +115,21 @@ class BatchDecoder:
         bounds = bounds_of(pc.list_value_length(column).fill_null(0).to_numpy())
         ids = pc.list_flatten(column).fill_null(self.unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown).astype(np.int32)
-        visible = np.append(np.flatnonzero(self.visible[ids]), len(ids))
+        shown = self.visible[ids]
+        visible = np.append(np.flatnonzero(shown), len(ids))
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += self.size
-        spelled = Texts.of(self.surfaces.take(ids))
-        texts = Texts(spelled.data, spelled.bounds[bounds]).to_arrow()
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([_readable(text) for text in texts.to_pylist()], pa.string())
+        # Bytes on either side of a control piece never make one character.
+        spelled, cuts = Texts.of(self.surfaces.take(ids)), np.union1d(bounds, np.flatnonzero(~shown))
+        valid = Texts.of(_as_strings(Texts(spelled.data, spelled.bounds[cuts]).to_arrow()))
+        return Texts(valid.data, valid.bounds[np.searchsorted(cuts, bounds)]).to_arrow().cast(pa.string())
+
+
+def _as_strings(runs: pa.Array) -> pa.Array:
+    try:
+        return runs.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([_readable(run) for run in runs.to_pylist()], pa.large_string())
 
 
 def _readable(data: bytes) -> str:
