@@ -1,4 +1,4 @@
-"""What the deduplicating operators return, computed the plain way from rows of id and text."""
+"""What the operators return, computed the plain way from rows of id and text, or of id and vector."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -77,3 +79,44 @@ def without_repeated_bytes(rows, length):
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         result.append((doc_id, len(data), sum(removed), spans, kept))
     return result
+
+
+def _cosines(rows):
+    """The positions and ids of the rows that take part, and the cosines between them; -2 on the diagonal."""
+
+    def takes_part(vec_id, vector):
+        return vec_id is not None and vector and None not in vector and np.isfinite(vector).all() and any(vector)
+
+    usable = [at for at, row in enumerate(rows) if takes_part(*row)]
+    units = np.array([rows[at][1] for at in usable], float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    return usable, np.array([rows[at][0] for at in usable]), units @ units.T - 3 * np.eye(len(usable))
+
+
+def embedding_components(rows, threshold):
+    usable, ids, cosines = _cosines(rows)
+    n_links = dict(zip(usable, (cosines >= threshold).sum(axis=1).tolist()))
+    roots = smallest_reachable([vec_id for vec_id, _ in rows], ids[np.argwhere(cosines >= threshold)].tolist())
+    return [(one, n_links.get(at, 0), roots[one], roots[one] == one) for at, (one, _) in enumerate(rows)]
+
+
+def assert_good_neighbours(found, rows, every, k=5):
+    """Every query has k ranked rows with true cosines, of which nine in ten are among its true nearest."""
+    _, ids, cosines = _cosines(rows)
+    at, fifth = dict(zip(ids.tolist(), range(len(ids)))), np.sort(cosines)[:, -k]
+    found = sorted(found, key=lambda row: (row[0], -row[3], row[2]))
+    assert [row[:2] for row in found] == [(one, rank + 1) for one in sorted(at) if one % every == 0 for rank in range(k)]
+    assert all(abs(score - cosines[at[query], at[other]]) < 1e-12 for query, _, other, score in found)
+    assert np.mean([score >= fifth[at[query]] - 1e-12 for query, _, _, score in found]) >= 0.9
+
+
+def source_targets(sizes, max_copies=3):
+    """Weights 5, 2, 1 in turn; whatever exceeds a ceiling is shared again, until nothing does."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    free, targets = {name: (5, 2, 1)[at % 3] for at, name in enumerate(names)}, {}
+    while free:
+        level = Fraction(sum(sizes.values()) - sum(targets.values()), sum(free.values()))
+        full = [name for name, weight in free.items() if level * weight > max_copies * sizes[name]]
+        for name in full or list(free):
+            targets[name] = min(level * free.pop(name), max_copies * sizes[name])
+    return {name: float(target) for name, target in targets.items()}
