@@ -35,7 +35,7 @@ DEFAULT_SETTINGS = {
     "spark.candlemill.broadcastRows": "1000000",
     # The independent actions that a job submits at once.
     "spark.candlemill.concurrentJobs": "8",
-    # The days per partition of the tables that a new stream keeps. A correction rewrites its partition.
+    # The days per partition of the tables that a new stream keeps. A batch reads the partitions that it touches.
     "spark.candlemill.partitionDays": "30",
 }
 

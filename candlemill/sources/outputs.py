@@ -35,12 +35,17 @@ Order = Sequence[ColumnOrName]
 
 
 class Run:
-    """One run's folder, as a context manager. ``note`` is saved in the marker when the block succeeds."""
+    """One run's folder, as a context manager. ``note`` is saved in the marker when the block succeeds.
 
-    def __init__(self, spark: SparkSession, out: str) -> None:
+    A writer that knows the number of the run before gives it as ``after``, which saves listing all of them.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, after: int | None = None) -> None:
         self.spark = spark
         self.note: dict[str, Any] = {}
-        number = max((run_number(entry.path) for entry in files.matching(spark, f"{out}/run=*")), default=0) + 1
+        if after is None:
+            after = max((run_number(entry.path) for entry in files.matching(spark, f"{out}/run=*")), default=0)
+        number = after + 1
         while not files.claim(spark, f"{out}/run={number:06d}/_STARTED"):
             number += 1
         self.folder = f"{out}/run={number:06d}"

@@ -1,62 +1,55 @@
-"""Exponential averages carried forward as bars arrive, with a few numbers of state per symbol."""
+"""Exponential averages carried forward as bars arrive, with one row of state per symbol.
 
-from __future__ import annotations
+Copies collapse before any shuffle by symbol, and a symbol's share of a batch is cut into ranges and chunks like a
+stored history, so one large file of one symbol still spreads over the cluster.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlemill.market.indicators import WILDER_LENGTH, true_range_values
-from candlemill.operators.rolling import smooth_values
-from candlemill.sources.bars import BAR_SCHEMA, complete_bars
+from candlemill.functions.expressions import derive
+from candlemill.functions.times import DAY
+from candlemill.market import indicators
+from candlemill.operators.dedupe import keep_first, keep_last
+from candlemill.operators.history import Indicators, with_history
+from candlemill.operators.ordered import with_running
+from candlemill.operators.series import Series
+from candlemill.session import checkpointed, concurrently
+from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, HLC, complete_bars
 from candlemill.streaming.feeds import Feed
-
-ALPHAS = {"ema_9": 2 / 10, "ema_21": 2 / 22, "atr": 1 / WILDER_LENGTH}
-AVERAGES_SCHEMA = "micros long, n_seen long, ema_9 double, ema_21 double, atr double"
-NO_BARS_YET = (-(2**63), 0, np.nan, np.nan, np.nan, np.nan)
-
-
-def _advancing(deliveries: pd.DataFrame, mark: int) -> pd.DataFrame:
-    """The deliveries that are later than the mark and than all that arrived before them."""
-    deliveries = deliveries.sort_values("bar_id")
-    marks = np.maximum.accumulate(np.append(mark, deliveries["micros"]))
-    return deliveries[deliveries["micros"] > marks[:-1]]
-
-
-def _advance(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    mark, n_seen, *averages, last_close = state.get if state.exists else NO_BARS_YET
-    # Repeats are shed part by part, so a symbol delivered over and over never piles up in memory.
-    bars = _advancing(next(parts), mark)
-    for part in parts:
-        bars = _advancing(pd.concat([bars, part]), mark)
-    if bars.empty:
-        return
-    close = bars["close"].to_numpy()
-    true_range = true_range_values(bars["high"].to_numpy(), bars["low"].to_numpy(), np.append(last_close, close[:-1]))
-    columns = {"micros": bars["micros"].to_numpy(), "n_seen": n_seen + np.arange(1, len(bars) + 1)}
-    for (name, alpha), so_far in zip(ALPHAS.items(), averages, strict=True):
-        columns[name] = smooth_values(np.append(so_far, true_range if name == "atr" else close), alpha)[1:]
-    state.update(tuple(values[-1].item() for values in (*columns.values(), close)))
-    yield pd.DataFrame({"symbol": key[0], **columns})
+from candlemill.streaming.tables import Table, Tables, maintain
+
+AVERAGES = Table("averages", "symbol string, ts timestamp, n_seen long, ema_9 double, ema_21 double, atr double", "ts")
+STATE = Table("state", f"{AVERAGES.schema}, close double")
+
+# Smoothing starts at the first value, so the state leads its symbol's bars as a bar whose range is the average range.
+AS_FIRST_BAR = "symbol", "ts", "n_seen AS n_before", "ema_9", "ema_21", "atr AS high", "0D AS low", "close"
+CARRIED_ON = Indicators.plain(
+    ema_9=indicators.ema("ema_9", 9), ema_21=indicators.ema("ema_21", 21), atr=indicators.atr(), close="close"
+) | Indicators(
+    stats={"bar_id": "bar_id", "n_before": "n_before"},
+    outputs={"is_new": "bar_id IS NOT NULL", "n_seen": "row_no + coalesce(n_before - 1, 0)"},
+    filled=frozenset({"n_before"}),
+)
+
+
+def averages_batch(batch: DataFrame, tables: Tables) -> None:
+    """Append ``AVERAGES`` for the bars that advance their symbol, and move ``STATE`` on to the last of them."""
+    firsts = keep_first(complete_bars(batch).select(*BAR_KEY, "bar_id", *HLC), BAR_KEY, "bar_id")
+    state = tables.read(STATE).selectExpr(*AS_FIRST_BAR)
+    arrivals = derive(firsts, ema_9="close", ema_21="close").unionByName(state, allowMissingColumns=True)
+    # The state's mark lies just after its bar, so that a copy of that bar does not reach it.
+    arrivals = derive(arrivals, own_mark="2 * unix_micros(ts) + int(bar_id IS NULL)")
+    advancing = with_running(arrivals, ["symbol"], ["bar_id"], peaks={"mark": "own_mark"}).where("mark = own_mark")
+    carried = checkpointed(with_history(Series.pack(advancing.drop("mark", "own_mark"), ["symbol"], DAY), CARRIED_ON))
+    writes = [
+        lambda: tables.append(AVERAGES, carried.where("is_new")),
+        lambda: tables.replace(STATE, keep_last(carried, ["symbol"], "ts")),
+    ]
+    concurrently(batch.sparkSession, writes)
 
 
 def running_averages(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     """Append the averages of every complete bar that is newer than all of its symbol before it."""
-    averages = (
-        complete_bars(feed.read(spark, BAR_SCHEMA))
-        .select("symbol", "bar_id", F.unix_micros("ts").alias("micros"), "high", "low", "close")
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _advance,
-            outputStructType=f"symbol string, {AVERAGES_SCHEMA}",
-            stateStructType=f"{AVERAGES_SCHEMA}, close double",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .select("symbol", F.timestamp_micros("micros").alias("ts"), "n_seen", *ALPHAS)
-    )
-    return feed.append(averages, out, "averages")
+    return maintain(spark, feed, BAR_SCHEMA, out, averages_batch).read(AVERAGES)

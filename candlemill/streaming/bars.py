@@ -1,45 +1,57 @@
 """Tables kept current from a stream of bar deliveries.
 
 No delivery is ever too late for these jobs, so a watermark could not bound their state. They keep it in
-time-partitioned tables instead, of which a batch reads only the days that it touches.
+time-partitioned tables instead, of which a batch reads the days that it touches and writes the keys that it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import summarise
 from candlemill.functions.numeric import finite
 from candlemill.functions.times import DAY, HOUR, floor_time, seconds_between
-from candlemill.operators.dedupe import keep_first, keep_last
+from candlemill.operators.dedupe import keep_first
+from candlemill.operators.ordered import with_running
 from candlemill.operators.resample import roll_up
-from candlemill.session import checkpointed, concurrently
+from candlemill.session import concurrently
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, BAR_TYPES, OHLCV, complete_bars
 from candlemill.sources.columns import ddl
 from candlemill.streaming.feeds import Feed
-from candlemill.streaming.tables import Table, Update, maintain
+from candlemill.streaming.tables import Table, Tables, maintain
 
-BARS = Table("bars", BAR_SCHEMA, "ts")
+
+def _first_deliveries(name: str, *values: str) -> Table:
+    schema = ddl({column: BAR_TYPES[column] for column in (*BAR_KEY, "bar_id", *values)})
+    return Table(name, schema, "ts", BAR_KEY, version="bar_id", first_wins=True)
+
+
+BARS = Table("bars", BAR_SCHEMA, "ts", BAR_KEY, version="bar_id")
 LATE_BARS = Table("late_bars", BAR_SCHEMA, "ts")
-FIRST_BARS = Table("first_bars", ddl({name: BAR_TYPES[name] for name in (*BAR_KEY, *OHLCV)}), "ts")
-FIRST_VOLUMES = Table("first_volumes", "symbol string, ts timestamp, volume double", "ts")
+FIRST_BARS = _first_deliveries("first_bars", *OHLCV)
+FIRST_VOLUMES = _first_deliveries("first_volumes", "volume")
 AUDIT = Table(
     "audit", "symbol string, n_appended long, n_repeated long, n_late long, max_late_seconds double, last_ts timestamp"
 )
-HOURS = Table("hours", f"symbol string, ts timestamp, {ddl(dict.fromkeys(OHLCV, 'double'))}, n_bars long", "ts")
+HOURS = Table(
+    "hours",
+    f"symbol string, ts timestamp, {ddl(dict.fromkeys(OHLCV, 'double'))}, n_bars long, batch_id long",
+    "ts",
+    BAR_KEY,
+)
 VOLUME_PERIODS = Table(
     "volume_periods",
     "symbol string, period_start timestamp, n_bars long, mean_volume double, max_volume double, "
-    "median_volume double, q95_volume double",
+    "median_volume double, q95_volume double, batch_id long",
     "period_start",
+    ("symbol", "period_start"),
 )
 
 
-def upsert_batch(batch: DataFrame, tables: Update) -> None:
+def upsert_batch(batch: DataFrame, tables: Tables) -> None:
     """Merge deliveries into ``BARS``; the highest ``bar_id`` wins, whenever it arrives."""
-    days = BARS.days_of(batch)
-    tables.replace(BARS, keep_last(tables.read(BARS, days).unionByName(batch), BAR_KEY, "bar_id"), days)
+    tables.append(BARS, BARS.resolved(batch))
 
 
 def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -48,21 +60,15 @@ def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return bars.select(*BAR_KEY, *(name for name in bars.columns if name not in BAR_KEY))
 
 
-def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first delivery of each bar that no earlier batch brought."""
-    return keep_first(batch, BAR_KEY, "bar_id").join(seen, list(BAR_KEY), "left_anti")
-
-
-def audit_batch(batch: DataFrame, tables: Update) -> None:
+def audit_batch(batch: DataFrame, tables: Tables) -> None:
     """Append the bars that are newer than their symbol's mark, set late ones aside, and update ``AUDIT``."""
     days, before = BARS.days_of(batch), tables.read(AUDIT)
-    # Copies are gone by now and the feed bounds a batch, so a symbol's part of it fits in one task.
-    mark = F.greatest(F.max("ts").over(Window.partitionBy("symbol").orderBy("bar_id")), "last_ts")
-    vetted = checkpointed(
-        _unseen(batch, tables.read(BARS, days).union(tables.read(LATE_BARS, days)))
-        .join(before.select("symbol", "last_ts"), "symbol", "left")
-        .select(*BAR_TYPES, seconds_between("ts", mark).alias("late_seconds"))
-    )
+    seen = tables.rows(BARS, days).union(tables.rows(LATE_BARS, days))
+    unseen = keep_first(batch, BAR_KEY, "bar_id").join(seen, list(BAR_KEY), "left_anti")
+    # Each symbol's mark so far leads its arrivals, as a row without an id.
+    arrivals = unseen.unionByName(before.selectExpr("symbol", "last_ts AS ts"), allowMissingColumns=True)
+    marked = with_running(arrivals, ["symbol"], ["bar_id"], peaks={"mark": "ts"}).dropna(subset="bar_id")
+    vetted = marked.withColumn("late_seconds", seconds_between("ts", "mark"))
     # Every delivery counts as a repeat until it turns out to be the first of its bar.
     delivered = summarise(batch.groupBy("symbol"), n_repeated="count(*)", last_ts="max(ts)")
     firsts = summarise(
@@ -76,8 +82,8 @@ def audit_batch(batch: DataFrame, tables: Update) -> None:
     counts = {name: f"sum({name})" for name in ("n_appended", "n_repeated", "n_late")}
     peaks = {name: f"max({name})" for name in ("max_late_seconds", "last_ts")}
     writes = [
-        lambda: tables.append(BARS, vetted.where("late_seconds = 0").drop("late_seconds")),
-        lambda: tables.append(LATE_BARS, vetted.where("late_seconds > 0").drop("late_seconds")),
+        lambda: tables.append(BARS, vetted.where("late_seconds = 0")),
+        lambda: tables.append(LATE_BARS, vetted.where("late_seconds > 0")),
         lambda: tables.replace(AUDIT, summarise(parts.groupBy("symbol"), **counts, **peaks)),
     ]
     concurrently(batch.sparkSession, writes)
@@ -88,22 +94,21 @@ def audit_late_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return maintain(spark, feed, BAR_SCHEMA, out, audit_batch).read(AUDIT)
 
 
-def _record_first_deliveries(batch: DataFrame, tables: Update, table: Table, days: set[int]) -> None:
-    seen = tables.read(table, days)
-    tables.append(table, _unseen(batch, seen).select(*seen.columns))
-
-
-def hourly_batch(batch: DataFrame, tables: Update) -> None:
-    """Recompute ``HOURS`` where the batch brought bars, and where the hour that was forming may have closed."""
+def hourly_batch(batch: DataFrame, tables: Tables) -> None:
+    """Recompute the closed ``HOURS`` to which the batch brought bars, and the hour that it has closed."""
     newest_by_day = dict(batch.groupBy(F.expr(HOURS.day)).agg(F.max(F.unix_seconds("ts"))).collect())
     if not newest_by_day:
         return
-    _record_first_deliveries(batch, tables, FIRST_BARS, set(newest_by_day))
-    clock = tables.note.get("clock_seconds", max(newest_by_day.values()))
-    days = {*newest_by_day, clock // DAY}
-    tables.note["clock_seconds"] = clock = max(clock, *newest_by_day.values())
-    hours = roll_up(complete_bars(tables.read(FIRST_BARS, days)), floor_time("ts", HOUR))
-    tables.replace(HOURS, hours.where(F.unix_seconds("ts") + HOUR <= clock), days)
+    tables.append(FIRST_BARS, FIRST_BARS.resolved(batch))
+    was_forming = tables.note.get("forming_hour", max(newest_by_day.values()) // HOUR)
+    tables.note["forming_hour"] = forming = max(was_forming, max(newest_by_day.values()) // HOUR)
+
+    hour = F.floor(F.unix_seconds("ts") / HOUR)
+    touched = batch.select("symbol", hour.alias("hour")).where(F.col("hour") != was_forming).distinct()
+    stored = tables.rows(FIRST_BARS, newest_by_day).withColumn("hour", hour)
+    just_closed = tables.rows(FIRST_BARS, [was_forming * HOUR // DAY]).where(hour == was_forming)
+    due = stored.join(touched, ["symbol", "hour"], "left_semi").drop("hour").unionByName(just_closed)
+    tables.append(HOURS, roll_up(complete_bars(FIRST_BARS.resolved(due.where(hour < forming))), floor_time("ts", HOUR)))
 
 
 def hourly_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -111,11 +116,14 @@ def hourly_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return maintain(spark, feed, BAR_SCHEMA, out, hourly_batch).read(HOURS)
 
 
+def _period_start() -> Column:
+    return F.window("ts", "24 hours", "6 hours")["start"].alias("period_start")
+
+
 def _volume_periods(bars: DataFrame) -> DataFrame:
     """Volumes are gathered per quarter of a day, and only those short lists fan out to the four periods."""
     quarters = bars.where(finite("volume").isNotNull()).groupBy("symbol", floor_time("ts", 6 * HOUR).alias("ts"))
-    period_start = F.window("ts", "24 hours", "6 hours")["start"].alias("period_start")
-    periods = summarise(quarters, volumes="collect_list(volume)").groupBy("symbol", period_start)
+    periods = summarise(quarters, volumes="collect_list(volume)").groupBy("symbol", _period_start())
     return summarise(periods, volumes="sort_array(flatten(collect_list(volumes)))").selectExpr(
         "symbol",
         "period_start",
@@ -127,13 +135,14 @@ def _volume_periods(bars: DataFrame) -> DataFrame:
     )
 
 
-def sliding_volume_batch(batch: DataFrame, tables: Update) -> None:
-    """Recompute ``VOLUME_PERIODS`` around the batch's bars; a period may start on the day before them."""
-    arrived = FIRST_VOLUMES.days_of(batch)
-    _record_first_deliveries(batch, tables, FIRST_VOLUMES, arrived)
-    starts = arrived | {day - 1 for day in arrived}
-    periods = _volume_periods(tables.read(FIRST_VOLUMES, starts | {day + 1 for day in arrived}))
-    tables.replace(VOLUME_PERIODS, periods.where(VOLUME_PERIODS.is_on(starts)), starts)
+def sliding_volume_batch(batch: DataFrame, tables: Tables) -> None:
+    """Recompute the ``VOLUME_PERIODS`` that hold the batch's bars, which reach into the days before and after."""
+    days = {day + step for day in FIRST_VOLUMES.days_of(batch) for step in (-1, 0, 1)}
+    tables.append(FIRST_VOLUMES, FIRST_VOLUMES.resolved(batch))
+    quarters = batch.select("symbol", floor_time("ts", 6 * HOUR).alias("ts")).distinct()
+    nearby = FIRST_VOLUMES.resolved(tables.rows(FIRST_VOLUMES, days))
+    touched = quarters.select("symbol", _period_start())
+    tables.append(VOLUME_PERIODS, _volume_periods(nearby).join(touched, list(VOLUME_PERIODS.key), "left_semi"))
 
 
 def sliding_volume(spark: SparkSession, feed: Feed, out: str) -> DataFrame:

@@ -32,12 +32,14 @@ class Feed:
         reader = prepare(spark).readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def run(self, writer: DataStreamWriter, out: str) -> StreamingQuery:
-        """Run a query on this feed. Its progress is kept in ``<out>/checkpoint``, from which a restart resumes."""
+    def start(self, writer: DataStreamWriter, out: str) -> StreamingQuery:
+        """Start a query on this feed. Its progress is kept in ``<out>/checkpoint``, from which a restart resumes."""
         trigger = {"processingTime": f"{self.poll_seconds} seconds"} if self.poll_seconds else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
-        query.awaitTermination()
-        return query
+        return writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
+
+    def run(self, writer: DataStreamWriter, out: str) -> None:
+        """``start`` a query and wait for its end."""
+        self.start(writer, out).awaitTermination()
 
     def append(self, stream: DataFrame, out: str, name: str) -> DataFrame:
         """Run a stream into the exactly-once Parquet table ``<out>/<name>``, and return that table."""
@@ -48,7 +50,7 @@ class Feed:
 def replay(table: DataFrame, arrival: str, folder: str) -> Feed:
     """Land a stored table in a new folder, as files that a feed delivers in the order of the ``arrival`` column.
 
-    A very large table makes more batches and not larger ones, because a symbol's state is updated in one task.
+    A very large table makes more batches and not larger ones, so that a stop loses little work.
     """
     spark, n_rows = table.sparkSession, table.count()
     files_per_batch = min(n_rows // (REPLAY_MIN_BATCHES * MIN_FILE_ROWS) + 1, MAX_BATCH_FILES)

@@ -9,19 +9,41 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import TIMEFRAMES
 from candlemill.operators.resample import roll_up
+from candlemill.sources import files
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, OHLCV, complete_bars
 from candlemill.streaming.feeds import Feed
 
 log = logging.getLogger(__name__)
 
+# Spark remembers the progress of its last hundred batches, which take far longer than this.
+RECORDING_SECONDS = 2
+
+
+def _record_late_deliveries(spark: SparkSession, query: StreamingQuery, folder: str) -> None:
+    """Wait for a query, and write one document for each batch that dropped deliveries."""
+    recorded, has_ended = -1, False
+    while not has_ended:
+        try:
+            has_ended = query.awaitTermination(RECORDING_SECONDS)
+        finally:
+            for batch in query.recentProgress:
+                n_late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+                path = f"{folder}/batch-{batch.batchId}.json"
+                if n_late and batch.batchId > recorded and not files.exists(spark, path):
+                    files.write_json(spark, path, {"batch_id": batch.batchId, "n_late": n_late})
+                    log.warning("%d deliveries in batch %d came too late to count", n_late, batch.batchId)
+                    recorded = batch.batchId
+
 
 def final_bars(spark: SparkSession, feed: Feed, out: str, timeframe: str = "1h", wait_minutes: int = 30) -> DataFrame:
     """Append each period's bar once the stream is ``wait_minutes`` past its end.
 
-    A repeated bar counts once. Deliveries that come later than that are left out, and their number is logged.
+    A repeated bar counts once. Deliveries that come later than that are left out, and each batch's
+    number of them is logged and recorded in ``<out>/late``.
     """
     periods = (
         complete_bars(feed.read(spark, BAR_SCHEMA).select(*BAR_KEY, *OHLCV))
@@ -30,8 +52,6 @@ def final_bars(spark: SparkSession, feed: Feed, out: str, timeframe: str = "1h",
         .transform(roll_up, F.window("ts", f"{TIMEFRAMES[timeframe]} seconds"))
         .withColumn("ts", F.col("ts.start"))
     )
-    query = feed.run(periods.writeStream.format("parquet").option("path", f"{out}/bars"), out)
-    n_late = sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
-    if n_late:
-        log.warning("%d deliveries in the last batches came too late to count", n_late)
+    query = feed.start(periods.writeStream.format("parquet").option("path", f"{out}/bars"), out)
+    _record_late_deliveries(spark, query, f"{out}/late")
     return spark.read.schema(periods.schema).parquet(f"{out}/bars")

@@ -2,54 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from candlemill.functions.times import MICROS, MINUTE
+from candlemill.functions.times import MICROS, MINUTE, plus_seconds
 from candlemill.modelling.signal_filter import SignalFilter
+from candlemill.operators.ordered import with_running
+from candlemill.operators.spacing import keep_spaced
+from candlemill.session import checkpointed, concurrently
 from candlemill.sources.signals import SIGNAL_SCHEMA
 from candlemill.streaming.feeds import Feed
+from candlemill.streaming.tables import Table, Tables, maintain
 from candlemill.trading.gates import PROBABILITY_THRESHOLD
 
+DECISIONS = Table("decisions", "signal_id long, symbol string, ts timestamp, decision string, lock_until timestamp")
+LAST_KEPT = Table("last_kept", "symbol string, ts timestamp")
 
-def _decide(cooldown: int, _key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One symbol's signals of one batch, whose size the feed bounds, in order of arrival."""
-    signals = pd.concat(parts).sort_values("signal_id")
-    last_kept = state.get[0] if state.exists else None
-    decisions, locks = [], []
-    for micros in signals["micros"].tolist():
-        if last_kept is None or micros >= last_kept + cooldown:
-            last_kept = micros
-            decisions.append("kept")
-        else:
-            decisions.append("late" if micros < last_kept else "cooldown")
-        locks.append(last_kept + cooldown)
-    state.update((last_kept,))
-    yield signals.assign(decision=decisions, lock=locks)
+
+def cooldown_batch(cooldown_minutes: int, batch: DataFrame, tables: Tables) -> None:
+    """Append the batch's ``DECISIONS`` and update ``LAST_KEPT``, without gathering a symbol's signals in one task.
+
+    Only a signal that is later than all before it can be kept. Those come in time order, so spacing them in time
+    decides them, and every other decision follows from the latest kept time before it.
+    """
+    cooldown, key = cooldown_minutes * MINUTE, ["symbol"]
+    signals = batch.select("signal_id", "symbol", "ts")
+    # Each symbol's last kept signal leads its arrivals, as a row without an id.
+    arrivals = signals.unionByName(tables.read(LAST_KEPT), allowMissingColumns=True)
+    latest = with_running(arrivals, key, ["signal_id"], peaks={"mark": "ts"}).where("ts = mark")
+    records = latest.groupBy("symbol", "ts").agg(F.min(F.struct("signal_id"))["signal_id"].alias("signal_id"))
+    at = F.unix_micros("ts")
+    kept = checkpointed(keep_spaced(records, key, at, at + cooldown * MICROS, step=MINUTE * MICROS))
+
+    others = signals.join(kept, "signal_id", "left_anti")
+    flagged = kept.withColumn("kept_ts", F.col("ts")).unionByName(others, allowMissingColumns=True)
+    is_kept, is_late = F.col("kept_ts").isNotNull(), F.col("ts") < F.col("last_kept")
+    decided = with_running(flagged, key, ["signal_id"], peaks={"last_kept": "kept_ts"}).withColumns(
+        {
+            "decision": F.when(is_kept, "kept").when(is_late, "late").otherwise("cooldown"),
+            "lock_until": plus_seconds("last_kept", cooldown),
+        }
+    )
+    writes = [
+        lambda: tables.append(DECISIONS, decided.dropna(subset="signal_id")),
+        lambda: tables.replace(LAST_KEPT, kept.groupBy("symbol").agg(F.max("ts").alias("ts"))),
+    ]
+    concurrently(batch.sparkSession, writes)
 
 
 def cool_down(spark: SparkSession, feed: Feed, out: str, cooldown_minutes: int = 240) -> DataFrame:
     """Log each signal as ``kept``, as in the ``cooldown`` of its symbol's last kept one, or as ``late``: before it."""
-    decisions = (
-        feed.read(spark, SIGNAL_SCHEMA)
-        .select("signal_id", "symbol", F.unix_micros("ts").alias("micros"))
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            partial(_decide, cooldown_minutes * MINUTE * MICROS),
-            outputStructType="signal_id long, symbol string, micros long, decision string, lock long",
-            stateStructType="last_kept long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .withColumns({"ts": F.timestamp_micros("micros"), "lock_until": F.timestamp_micros("lock")})
-        .select("signal_id", "symbol", "ts", "decision", "lock_until")
-    )
-    return feed.append(decisions, out, "decisions")
+    if cooldown_minutes <= 0:
+        raise ValueError(f"cooldown_minutes must be positive, not {cooldown_minutes}")
+    return maintain(spark, feed, SIGNAL_SCHEMA, out, partial(cooldown_batch, cooldown_minutes)).read(DECISIONS)
 
 
 def score_arrivals(

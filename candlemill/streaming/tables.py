@@ -1,33 +1,42 @@
 """Parquet tables that a stream corrects, which the append-only file sink cannot do.
 
-Tables are partitioned by time. A micro-batch recomputes the days that it touches and writes their partitions into a
-new run folder, whose marker says which folders now make up each table. All tables of a job so change together or
-not at all, and a replayed batch is recognised by its id. Days are counted from the epoch.
+A micro-batch writes only the rows that it adds or changes, into a new run folder whose marker says which folders now
+make up each table. All tables of a job so change together or not at all, and a replayed batch is recognised by its
+id. Readers keep the winning row of each key, and ``compact_tables`` makes that permanent. Folders are partitioned by
+time, in days counted from the epoch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.session import tuning
+from candlemill.functions.times import DAY
+from candlemill.operators.dedupe import keep_first, keep_last
+from candlemill.session import prepare, tuning
 from candlemill.sources import files
-from candlemill.sources.outputs import Run, finished_runs, note_of
+from candlemill.sources.outputs import Run, finished_runs, note_of, run_number
 from candlemill.streaming.feeds import Feed
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and the time column that partitions it. Without one, all rows are of day 0."""
+    """A table's name and schema, and the time column that partitions it. Without one, all rows are of day 0.
+
+    With a ``key``, the row with the highest ``version`` counts, or with ``first_wins`` the one with the lowest.
+    """
 
     name: str
     schema: str
     time: str | None = None
+    key: tuple[str, ...] = ()
+    version: str = "batch_id"
+    first_wins: bool = False
 
     @property
     def day(self) -> str:
@@ -35,76 +44,100 @@ class Table:
         return "0" if self.time is None else f"unix_date(date({self.time}))"
 
     def is_on(self, days: Collection[int]) -> Column:
-        """Whether a row is of one of these days."""
-        return F.expr(f"{self.day} IN ({', '.join(map(str, sorted(days)))})" if days else "false")
+        """Whether a row is of one of these days. The range on the bare column lets the scan skip files."""
+        if not days:
+            return F.lit(False)
+        start, end = (f"timestamp_seconds({day * DAY})" for day in (min(days), max(days) + 1))
+        listed = ", ".join(map(str, sorted(days)))
+        return F.expr(f"{self.time} >= {start} AND {self.time} < {end} AND {self.day} IN ({listed})")
 
     def days_of(self, rows: DataFrame) -> set[int]:
         """The days of some rows, which the calendar keeps few."""
         return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
 
+    def resolved(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key."""
+        pick = keep_first if self.first_wins else keep_last
+        return pick(rows, self.key, self.version).select(rows.columns) if self.key else rows
+
 
-class Snapshot:
-    """The tables under ``<out>/tables`` as of the last finished batch."""
+class Tables:
+    """The tables under ``<out>/tables`` as of the last finished batch, and with what the current one has written."""
 
     def __init__(self, spark: SparkSession, out: str) -> None:
-        self.spark, self.folder = spark, f"{out}/tables"
+        self.spark, self.folder = prepare(spark), f"{out}/tables"
         runs = finished_runs(spark, self.folder)
-        empty = {"batch_id": -1, "partition_days": tuning(spark, "partitionDays"), "tables": {}}
-        self.note: dict[str, Any] = note_of(spark, runs[-1]) if runs else empty
+        empty = {"batch_id": -1, "partition_days": tuning(spark, "partitionDays"), "tables": {}, "definitions": {}}
+        self.note: dict[str, Any] = empty | (note_of(spark, runs[-1]) if runs else {})
+        self.run: Run | None = None
 
-    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
-        """A table, or only some of its days."""
+    def rows(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """Everything written to a table, or to some of its days, superseded rows included."""
         if days is None:
             return self._read_partitions(table, self._folders(table))
-        return self._read_partitions(table, self._partitions(days)).where(table.is_on(days))
+        partitions = {str(day // self.note["partition_days"]) for day in days}
+        return self._read_partitions(table, partitions).where(table.is_on(days))
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's current content."""
+        return table.resolved(self.rows(table)).drop("batch_id")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add new rows, and new versions of old ones. A batch writes to a table once."""
+        path, partition = self.run.path(table.name), F.floor(F.expr(table.day) / self.note["partition_days"])
+        versioned = rows.withColumn("batch_id", F.lit(self.note["batch_id"]).cast("long"))
+        placed = versioned.select(*self._read_partitions(table, ()).columns, partition.alias("part"))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        self.note["definitions"][table.name] = asdict(table)
+        for entry in files.matching(self.spark, f"{path}/part=*"):
+            folder = f"{path}/{entry.name}".removeprefix(f"{self.folder}/")
+            self._folders(table).setdefault(entry.name.removeprefix("part="), []).append(folder)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these rows the whole content of a table of state, which has one row per symbol."""
+        self._folders(table).clear()
+        self.append(table, rows)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition that has several folders as one, without its superseded rows."""
+        scattered = [partition for partition, folders in self._folders(table).items() if len(folders) > 1]
+        current = table.resolved(self._read_partitions(table, scattered))
+        for partition in scattered:
+            del self._folders(table)[partition]
+        self.append(table, current)
+
+    def change(self, writes: Callable[[], None]) -> None:
+        """Do some writes in a new run, and publish them together."""
+        with Run(self.spark, self.folder, after=self.run and run_number(self.run.folder)) as self.run:
+            writes()
+            self.run.note = self.note
 
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self.note["tables"].setdefault(table.name, {})
 
-    def _partitions(self, days: Collection[int]) -> set[str]:
-        return {str(day // self.note["partition_days"]) for day in days}
-
     def _read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         folders = [folder for partition in partitions for folder in self._folders(table).get(partition, [])]
         return self.spark.read.schema(table.schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
 
 
-class Update(Snapshot):
-    """The tables while a batch changes them; reads see what the batch has written so far."""
-
-    run: Run
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. A batch writes to a table once."""
-        path, partition = self.run.path(table.name), F.floor(F.expr(table.day) / self.note["partition_days"])
-        rows.withColumn("part", partition).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        for entry in files.matching(self.spark, f"{path}/part=*"):
-            folder = f"{path}/{entry.name}".removeprefix(f"{self.folder}/")
-            self._folders(table).setdefault(entry.name.removeprefix("part="), []).append(folder)
-
-    def replace(self, table: Table, rows: DataFrame, days: Collection[int] = (0,)) -> None:
-        """Make these rows the whole content of these days."""
-        partitions = self._partitions(days)
-        other_days = self._read_partitions(table, partitions).where(~table.is_on(days))
-        for partition in partitions:
-            self._folders(table).pop(partition, None)
-        self.append(table, other_days.unionByName(rows))
+Step = Callable[[DataFrame, Tables], None]
 
 
-Step = Callable[[DataFrame, Update], None]
+def maintain(spark: SparkSession, feed: Feed, schema: str, out: str, step: Step) -> Tables:
+    """Let ``step`` apply every batch of a feed exactly once, and return the resulting tables."""
+    tables = Tables(spark, out)
 
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > tables.note["batch_id"]:
+            tables.note["batch_id"] = batch_id
+            tables.change(partial(step, batch, tables))
 
-def apply_once(out: str, step: Step, batch: DataFrame, batch_id: int) -> None:
-    """Let ``step`` apply a batch to the tables, unless that batch has been applied already."""
-    update = Update(batch.sparkSession, out)
-    if batch_id <= update.note["batch_id"]:
-        return
-    with Run(batch.sparkSession, update.folder) as update.run:
-        step(batch, update)
-        update.run.note = update.note | {"batch_id": batch_id}
+    feed.run(feed.read(spark, schema).writeStream.foreachBatch(apply_once), out)
+    return tables
 
 
-def maintain(spark: SparkSession, feed: Feed, schema: str, out: str, step: Step) -> Snapshot:
-    """Run ``step`` on every batch of a feed, and return the resulting tables."""
-    feed.run(feed.read(spark, schema).writeStream.foreachBatch(partial(apply_once, out, step)), out)
-    return Snapshot(spark, out)
+def compact_tables(spark: SparkSession, out: str) -> None:
+    """Merge the many small writes of a stream's tables, so that reads stay quick. The stream must be stopped."""
+    tables = Tables(spark, out)
+    for definition in list(tables.note["definitions"].values()):
+        tables.change(partial(tables.compact, Table(**definition)))

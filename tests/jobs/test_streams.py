@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -12,8 +13,10 @@ import pytest
 
 from candlemill.streaming import averages, bars, live, signals
 from candlemill.streaming.feeds import Feed
+from candlemill.streaming.tables import compact_tables
 from tests.expected.catalogue import check
-from tests.frames import collected, rows_of
+from tests.frames import assert_same_rows, collected, rows_of
+from tests.jobs.outputs import document, latest
 
 JOBS = {
     "stream_bars_upsert": (bars.upsert_bars, "bars"),
@@ -59,6 +62,21 @@ def test_an_upsert_does_not_depend_on_the_order_of_arrival(spark, sample, sample
     check("stream_bars_upsert", collected(table), sample_tables)
 
 
+@pytest.mark.parametrize("job", [bars.upsert_bars, bars.hourly_bars, bars.sliding_volume])
+def test_a_small_batch_on_a_large_table_writes_few_rows_and_compaction_changes_none(spark, sample, tmp_path, out, job):
+    early, late = early_and_late(sample.path("bars"))
+    land(tmp_path / "landed", 1, early)
+    feed = land(tmp_path / "landed", 2, pa.concat_tables([early[:10], late[:10]]))
+    before = collected(job(spark, feed, out))
+    written = sum(pq.read_metadata(file).num_rows for file in latest(f"{out}/tables").rglob("*.parquet"))
+    assert len(early) > 15_000 and 0 < written <= 100
+
+    compact_tables(spark, out)
+    partitions = [folders for table in document(f"{out}/tables")["tables"].values() for folders in table.values()]
+    assert {len(folders) for folders in partitions} == {1}
+    assert_same_rows(collected(job(spark, feed, out)), before)
+
+
 def test_final_bars_count_repeats_once_and_leave_out_what_comes_too_late(spark, tmp_path, out, caplog):
     def deliveries(*minutes):
         times = pa.array(pd.Timestamp("2024-01-01") + pd.to_timedelta(minutes, "min"), pa.timestamp("us", "UTC"))
@@ -70,3 +88,4 @@ def test_final_bars_count_repeats_once_and_leave_out_what_comes_too_late(spark,
     hours = live.final_bars(spark, feed, out)
     assert rows_of(hours, "hour(ts)", "open", "close", "volume") == [(0, 0, 10, 3), (1, 65, 105, 3)]
     assert "1 deliveries" in caplog.text
+    assert [json.loads(path.read_text())["n_late"] for path in Path(out, "late").glob("*.json")] == [1]
