@@ -1,11 +1,13 @@
 """How much each feature matters to boosted trees, measured on the rows that each split's model never saw.
 
 A split's test rows are dealt at random into hands of bounded size, and a task explains one hand. Shuffling a feature
-within every hand is then a random shuffle of it among all the test rows.
+within every hand is then a random shuffle of it among all the test rows. The deal follows from the rows and the seed
+alone, never from a tuning setting.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,22 +22,26 @@ from pyspark.sql import functions as F
 from candlemill.functions.expressions import summarise
 from candlemill.modelling.classifiers import Classifier
 from candlemill.modelling.experiment import Fit
-from candlemill.modelling.trees import Leaf, leaves_of, log_odds, shapley_values
-from candlemill.session import tuning
+from candlemill.modelling.trees import Leaf, admitted_counts, leaves_of, log_odds, shapley_values
 
 UNSHUFFLED = -1
+HAND_ROWS = 65_536
 
 
 class Trees(NamedTuple):
-    """One split's model in a form that tasks can use."""
+    """One split's model in a form that tasks can use, over just the slots of the vector that it ``reads``."""
 
     leaves: list[Leaf]
     slot_features: list[str]
+    reads: list[int]
 
     @classmethod
     def of(cls, classifier: Classifier) -> Trees:
         """Export a boosted classifier."""
-        return cls(leaves_of(classifier.model), classifier.encoding.slot_features)
+        leaves, features = leaves_of(classifier.model), classifier.encoding.slot_features
+        reads = sorted({slot for leaf in leaves for slot in leaf.bounds})
+        narrowed = [Leaf(value, {reads.index(slot): span for slot, span in bounds.items()}) for value, bounds in leaves]
+        return cls(narrowed, [features[slot] for slot in reads], reads)
 
     def slots_of(self, feature: str) -> list[int]:
         """Where a feature sits in the vector."""
@@ -51,17 +57,20 @@ class HeldOut:
     seed: int
 
     @classmethod
-    def of(cls, fits: Sequence[Fit], model: str, seed: int) -> HeldOut:
+    def of(cls, fits: Sequence[Fit], model: str, seed: int, hand_rows: int = HAND_ROWS) -> HeldOut:
         """Deal the test rows of one or more fits, to explain their model of this name."""
-        spark = fits[0].encoded.sparkSession
-        n_hands = fits[0].test_rows().count() // tuning(spark, "chunkRows") + 1
+        models = {fit.split.number: Trees.of(fit.models[model]) for fit in fits}
+        n_hands = fits[0].test_rows().count() // hand_rows + 1
         hand = F.pmod(F.xxhash64("trade_id", "split_no", F.lit(seed)), F.lit(n_hands))
-        rows = reduce(DataFrame.union, (fit.test_rows() for fit in fits)).select(
-            "split_no", hand.alias("hand"), "trade_id", "label", vector_to_array("features").alias("slots")
+        reads = ", ".join(f"{number}, array({', '.join(map(str, trees.reads))})" for number, trees in models.items())
+        slots = f"transform(CAST(map({reads})[split_no] AS array<int>), slot -> dense[slot]) AS slots"
+        rows = (
+            reduce(DataFrame.union, (fit.test_rows() for fit in fits))
+            .withColumns({"hand": hand, "dense": vector_to_array("features")})
+            .selectExpr("split_no", "hand", "trade_id", "label", slots)
         )
         # Hands are small but costly, so adaptive execution must not merge their partitions.
-        dealt = rows.repartition(len(fits) * n_hands, "split_no", "hand")
-        return cls(dealt, {fit.split.number: Trees.of(fit.models[model]) for fit in fits}, seed)
+        return cls(rows.repartition(len(fits) * n_hands, "split_no", "hand"), models, seed)
 
     def per_hand(self, explain: Callable[[pd.DataFrame, np.ndarray, Trees], pd.DataFrame], schema: str) -> DataFrame:
         """Call a function with each hand's rows, their matrix and their model; ``split_no`` is added to its result."""
@@ -133,11 +142,26 @@ def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffle
     )
 
 
+def _backgrounds(held_out: HeldOut) -> dict[int, list[float]]:
+    """Per split: the share of all its test rows within each bound of its model."""
+
+    def count(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+        inside = admitted_counts(model.leaves, examples)
+        return pd.DataFrame({"bound": np.arange(len(inside)), "inside": inside, "n": len(hand)})
+
+    counts = held_out.per_hand(count, "bound long, inside long, n long").groupBy("split_no", "bound")
+    backgrounds = defaultdict(list)
+    for split_no, _, share in sorted(summarise(counts, share="sum(inside) / sum(n)").collect()):
+        backgrounds[split_no].append(share)
+    return backgrounds
+
+
 def attributions(held_out: HeldOut, features: Sequence[str]) -> DataFrame:
-    """Per split and test row: one column per feature with its share in the row's log-odds."""
+    """Per split and test row: each feature's share in the row's log-odds, against all test rows of the split."""
+    backgrounds = _backgrounds(held_out)
 
     def attribute(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
-        shares = shapley_values(model.leaves, examples)
+        shares = shapley_values(model.leaves, examples, backgrounds[hand["split_no"].iloc[0]])
         return hand[["trade_id"]].assign(**{name: shares[model.slots_of(name)].sum(axis=0) for name in features})
 
     return held_out.per_hand(attribute, ", ".join(["trade_id long", *(f"`{name}` double" for name in features)]))

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.modelling.calibration import Calibration, fit_calibration
+from candlemill.modelling.calibration import Calibration, fit_calibration, pooled_scores
 from candlemill.modelling.classifiers import BoostedTrees, Classifier
 from candlemill.modelling.encoding import Features
 from candlemill.modelling.experiment import Fit, fit_splits, held_out_scores
@@ -23,10 +23,15 @@ CALIBRATION_FOLDS = TimeFolds(n_folds=3)
 
 
 def fit_filters(
-    rows: DataFrame, splits: Sequence[Split], trees: BoostedTrees, features: Features = FILTER_FEATURES
+    rows: DataFrame, splits: Sequence[Split], trees: BoostedTrees, interacting: Sequence[str] = ()
 ) -> list[Fit]:
-    """One boosted model, named ``score``, per split of a training set that has a ``label``."""
-    return fit_splits(rows, splits, features, {"score": trees})
+    """One boosted model, named ``score``, per split of a training set that has a ``label``.
+
+    The product of every two ``interacting`` features becomes a feature too.
+    """
+    products = interactions(interacting)
+    features = replace(FILTER_FEATURES, numeric=(*FILTER_FEATURES.numeric, *products))
+    return fit_splits(rows.withColumns(products), splits, features, {"score": trees})
 
 
 @dataclass(frozen=True)
@@ -41,10 +46,8 @@ class SignalFilter:
     @classmethod
     def fit(cls, rows: DataFrame, trees: BoostedTrees, interacting: Sequence[str] = ()) -> SignalFilter:
         """Fit on a whole training set, and calibrate on out-of-fold scores of purged time folds."""
-        products = interactions(interacting)
-        rows = CALIBRATION_FOLDS.assign(rows.withColumns(products))
-        features = replace(FILTER_FEATURES, numeric=(*FILTER_FEATURES.numeric, *products))
-        fits = fit_filters(rows, [*CALIBRATION_FOLDS.splits(rows), WHOLE_HISTORY], trees, features)
+        rows = CALIBRATION_FOLDS.assign(rows)
+        fits = fit_filters(rows, [*CALIBRATION_FOLDS.splits(rows), WHOLE_HISTORY], trees, interacting)
         calibration = never_falling_calibration(held_out_scores(fits).withColumnRenamed("label", "target"))
         return cls(fits[-1].models["score"], calibration, interacting=interacting)
 
@@ -82,7 +85,8 @@ def load_calibration(spark: SparkSession, path: str) -> Calibration:
 
 def never_falling_calibration(held_out: DataFrame) -> Calibration:
     """A sigmoid; if that would reverse the order of the scores, the isotonic fit, which cannot."""
-    line = fit_calibration(held_out, "sigmoid")
+    pooled = pooled_scores(held_out)
+    line = fit_calibration(pooled, "sigmoid")
     if line is None:
-        return Calibration()
-    return line if line.slope >= 0 else fit_calibration(held_out, "isotonic")
+        return Calibration("raw")
+    return line if line.slope >= 0 else fit_calibration(pooled, "isotonic")

@@ -54,6 +54,12 @@ def with_recency_weight(rows: DataFrame, half_life_days: float = HALF_LIFE_DAYS)
     return rows.withColumn("sample_weight", F.pow(0.5, age_days / half_life_days))
 
 
+def last_stored(signals: DataFrame, what: str) -> DataFrame:
+    """The filter's inputs from the last stored signal of each symbol and time; absent ones fail by name."""
+    needed = ["signal_id", "symbol", *SIGNAL_INPUTS]
+    return keep_last(require(signals, needed, what).select(*needed), ["symbol", "ts"], "signal_id")
+
+
 def training_set(
     trades: DataFrame, signals: DataFrame, half_life_days: float = HALF_LIFE_DAYS, ignore_lots: bool = False
 ) -> DataFrame:
@@ -63,11 +69,9 @@ def training_set(
     """
     if ignore_lots:
         trades, signals = (rows.withColumn("symbol", base_symbol("symbol")) for rows in (trades, signals))
-    key = ["symbol", "ts"]
-    needed = ["signal_id", "symbol", *SIGNAL_INPUTS]
-    latest = keep_last(require(signals, needed, "signals for training").select(*needed), key, "signal_id")
+    latest = last_stored(signals, "signals for training")
     labels = [flag(F.expr(rule)).alias(name) for name, rule in LABELS.items()]
     outcomes = trades.select("trade_id", "symbol", "entry_ts", F.col("entry_ts").alias("ts"), *labels)
-    matched = checkpointed(outcomes.join(with_entry_features(latest), key))
+    matched = checkpointed(outcomes.join(with_entry_features(latest), ["symbol", "ts"]))
     require_unique(matched, ["trade_id"], "the training set")
     return with_recency_weight(matched, half_life_days)

@@ -55,16 +55,22 @@ def log_odds(leaves: Sequence[Leaf], examples: np.ndarray) -> np.ndarray:
     return total
 
 
-def shapley_values(leaves: Sequence[Leaf], examples: np.ndarray) -> np.ndarray:
-    """Each slot's exact share in each example's log-odds, when an unknown slot is drawn from the examples.
+def admitted_counts(leaves: Sequence[Leaf], examples: np.ndarray) -> np.ndarray:
+    """How many examples lie within each bound, leaf by leaf."""
+    return np.array([inside.sum() for leaf in leaves for inside in leaf.admits(examples)], np.int64)
 
-    A leaf is a product game of its slots, so its Shapley values are integrals of a low-degree polynomial
-    (Owen 1972), which a few Gauss-Legendre points give exactly.
+
+def shapley_values(leaves: Sequence[Leaf], examples: np.ndarray, background: Sequence[float]) -> np.ndarray:
+    """Each slot's exact share in each example's log-odds, when an unknown slot is drawn from a background.
+
+    ``background`` holds that population's ``admitted_counts`` as shares. A leaf is a product game of its slots, so
+    its Shapley values are integrals of a low-degree polynomial (Owen 1972), which a few Gauss-Legendre points give
+    exactly.
     """
-    shares = np.zeros(examples.shape)
+    shares, unread = np.zeros(examples.shape), iter(background)
     for leaf in leaves:
         admitted = leaf.admits(examples)
-        chances = [inside.mean() for inside in admitted]
+        chances = [next(unread) for _ in admitted]
         surprises = [inside - chance for inside, chance in zip(admitted, chances, strict=True)]
         for point, weight in zip(*np.polynomial.legendre.leggauss(len(admitted) // 2 + 1), strict=True):
             blended = [chance + (point + 1) / 2 * surprise for chance, surprise in zip(chances, surprises, strict=True)]
