@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from candlemill.functions.expressions import summarise
 from candlemill.functions.numeric import or_zero
+from candlemill.functions.times import DAY, floor_time
 from candlemill.operators import rolling
 from candlemill.operators.rolling import Source, Stat
 from candlemill.operators.series import Series, as_arrays, slab_of
@@ -77,12 +78,19 @@ def with_history(
 
 
 def with_daily_history(days: DataFrame, indicators: Indicators, at: DataFrame | None = None) -> DataFrame:
-    """``with_history`` for plain daily bars, which need no cutting: a century of days is less than one chunk."""
+    """``with_history`` for plain daily bars, which need no cutting: a century of days is less than one chunk.
+
+    The answer for a time depends on its day alone, so only the days of ``at`` are looked up, and then joined back.
+    """
     task = _ChunkTask(indicators, ("symbol",), "ts", None, has_lookups=at is not None)
     whole = as_arrays(days.select("symbol", *task.inputs), ["symbol"], "ts")
-    if at is not None:
-        whole = whole.join(summarise(at.groupBy("symbol"), lookups="collect_set(ts)"), "symbol", "full")
-    return task.run(whole.selectExpr("*", "0 AS slab", "0 AS home", "0 AS chunk", "0L AS rows_before"))
+    as_one_chunk = "*", "0 AS slab", "0 AS home", "0 AS chunk", "0L AS rows_before"
+    if at is None:
+        return task.run(whole.selectExpr(*as_one_chunk))
+    asked = at.select("symbol", "ts", floor_time("ts", DAY).alias("_day"))
+    lookups = summarise(asked.groupBy("symbol"), lookups="collect_set(_day)")
+    by_day = task.run(whole.join(lookups, "symbol", "full").selectExpr(*as_one_chunk)).withColumnRenamed("ts", "_day")
+    return asked.distinct().join(by_day, ["symbol", "_day"]).drop("_day")
 
 
 def _place_slabs(series: Series, task: _ChunkTask, at: DataFrame | None) -> DataFrame:

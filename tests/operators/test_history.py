@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from candlemill.functions.times import DAY
-from candlemill.operators import rolling
-from candlemill.operators.history import Indicators, with_history
+from candlemill.operators import history, rolling
+from candlemill.operators.history import Indicators, with_daily_history, with_history
 from candlemill.operators.resample import daily_bars, days_of, periods_of, resample
 from candlemill.operators.series import Series
 from tests.frames import assert_same_rows, collected
@@ -75,3 +75,19 @@ def test_rolling_up_packed_days_equals_rolling_up_rows(sample):
     from_rows = resample(bars.unpack(), timeframes).drop("volume", "n_bars")
     assert_same_rows(collected(periods_of(bars, timeframes).unpack()), collected(from_rows))
     assert_same_rows(collected(days_of(bars).drop("slab")), collected(daily_bars(bars.unpack()).drop("n_bars")))
+
+
+def test_many_off_grid_stamps_reach_the_daily_task_as_their_days_alone(spark, monkeypatch):
+    days = spark.range(1, 4).selectExpr("'A' AS symbol", "timestamp(86400 * id) AS ts", "double(id) AS x")
+    stamps = spark.range(50_000).selectExpr("'A' AS symbol", "timestamp(id * 7.3) AS ts")
+    run, longest = history._ChunkTask.run, []
+
+    def watched(task, slabs):
+        longest.append(slabs.selectExpr("max(size(lookups))").first()[0])
+        monkeypatch.undo()
+        return run(task, slabs)
+
+    monkeypatch.setattr(history._ChunkTask, "run", watched)
+    found = collected(with_daily_history(days, Indicators.plain(x="x"), at=stamps))
+    assert longest == [5] and len(found) == 50_000
+    assert (found.x.fillna(0) == (found.ts.dt.day - 1).clip(upper=3)).all()
