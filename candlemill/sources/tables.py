@@ -33,7 +33,7 @@ TRADE_RECORD_TYPES = {
     **dict.fromkeys(("win", "exit_final"), "int"),
 }
 # The same goes for what a backtest notes beside them.
-BOOKKEEPING = ("signal_id", "trade_no", "exit_tag", "direction", "sl_mult", "equity")
+BOOKKEEPING = ("signal_id", "trade_no", "exit_tag", "direction", "sl_mult", "risk", "equity")
 TRADE_TYPES = {
     **TRADE_RECORD_TYPES,
     **dict.fromkeys(("pullback_type", "entry_rule", "trend_regime_1d", "vol_regime_1d"), "string"),

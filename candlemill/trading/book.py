@@ -22,7 +22,7 @@ from candlemill.trading.orders import Costs, ExitRule
 INITIAL_EQUITY = 2000.0
 SIGNAL_COLUMNS = ("signal_id", "symbol", "ts", "side", "entry")
 LABEL_COLUMNS = (
-    "signal_id", "symbol", "ts", "exit_tag", "direction", "entry_ts", "entry_price", "atr", "sl_mult",
+    "signal_id", "symbol", "ts", "exit_tag", "direction", "entry_ts", "entry_price", "atr", "sl_mult", "risk",
     "stop", "target", "exit_ts", "exit_price", "exit_reason", "pnl_r",
 )
 EQUITY_COLUMNS = ("trade_no", "exit_ts", "equity")
@@ -100,7 +100,7 @@ def trade(labelled: DataFrame, books: Sequence[str] = (), rules: TradingRules =
     Each value of the ``books`` columns is traded on its own. A ``size_mult`` column scales the risk.
     """
     trades = locks.taken(labelled, books, rules.locks) if rules.locks else labelled
-    stop_distance = F.col("sl_mult") * F.col("atr")
+    stop_distance = F.col("risk")
     size_mult = F.col("size_mult") if "size_mult" in trades.columns else 1.0
     quantity = rules.sizing.quantity(F.col("entry_price"), stop_distance, size_mult)
     sized = checkpointed(trades.withColumns({"qty": quantity, "pnl": F.col("pnl_r") * stop_distance * quantity}))

@@ -22,8 +22,9 @@ VWAP_MODES = ("static", "dynamic")
 # The factors on stop and target while the benchmark's MACD is negative, and while line and histogram are positive.
 MARKET_SCALES = {"sl_mult": (1.15, 0.9), "tp_mult": (0.85, 1.15)}
 MARKET_STATE = ("bench_macd_hist_4h", "bench_macd_line_4h")
-# A stop closer than this to the entry would mean nothing.
-HAS_USABLE_ATR = "coalesce(atr > 0 AND try_divide(atr, entry_price) >= 0.0001D, false)"
+# A stop closer to the entry than this share of the price would mean nothing.
+LEAST_DISTANCE = 0.0001
+HAS_USABLE_ATR = f"coalesce(atr > 0 AND try_divide(atr, entry_price) >= {LEAST_DISTANCE}D, false)"
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,8 @@ def enter(signals: DataFrame, index: BarIndex, costs: Costs = Costs()) -> DataFr
 def place(entries: DataFrame, rules: Sequence[ExitRule], more_settings: Sequence[str] = ()) -> DataFrame:
     """One order per entry with a usable ``atr`` and rule (``exit_tag``), with ``stop``, ``target`` and ``deadline``.
 
-    ``more_settings`` are further fields of the rules to add as columns, each with its type.
+    Its ``risk`` is the distance from the entry to the stop. ``more_settings`` are further fields of the rules to
+    add as columns, each with its type.
     """
     basics = ["exit_tag string", "sl_mult double", "tp_mult double", "limit_hours int", "market_scaled boolean"]
     settings = {rule.tag: asdict(rule) | {"exit_tag": rule.tag} for rule in rules}
@@ -104,6 +106,7 @@ def place(entries: DataFrame, rules: Sequence[ExitRule], more_settings: Sequence
         orders = _scaled_by_market(orders).drop(*MARKET_STATE)
     levelled = derive(
         orders,
+        risk="sl_mult * atr",
         stop="entry_price - direction * sl_mult * atr",
         target="entry_price + direction * tp_mult * atr",
         deadline="timestampadd(HOUR, nullif(limit_hours, 0), entry_ts)",
@@ -170,6 +173,6 @@ def with_outcome(decided: DataFrame, fill: str = "exit_price") -> DataFrame:
         decided.transform(derive, exit_ts="exit_bar.ts", exit_reason=reason)
         .transform(derive, exit_price=price)
         .transform(derive, pnl_per_unit=f"direction * ({fill} - entry_price) - {fees}")
-        .transform(derive, pnl_r="pnl_per_unit / (sl_mult * atr)")
+        .transform(derive, pnl_r="pnl_per_unit / risk")
         .drop("exit_bar")
     )

@@ -65,6 +65,8 @@ class Position:
             return None
         stop, target, first_target = self.level(-sl), self.level(tp), self.level(5)
         deadline, sign = self.entry_ts + pd.Timedelta(hours=hours), self.sign
+        distance = self.price - levels_at(self.start)[0] if levels_at else 0
+        risk = distance if distance > 0.0001 * self.price else sl * self.atr
         tp1_ts, extreme, adverse, favourable = None, -np.inf, 0.0, 0.0
         for index in range(self.start, len(self.bars)):
             bar, ending = self.bars[index], None
@@ -102,7 +104,8 @@ class Position:
                     "exit_price": price,
                     "exit_reason": reason,
                     "pnl_per_unit": gain,
-                    "pnl_r": gain / (sl * self.atr),
+                    "risk": risk,
+                    "pnl_r": gain / risk,
                     "mae_over_atr": adverse,
                     "mfe_over_atr": favourable,
                 }
@@ -229,32 +232,32 @@ def lock_timeline(tables):
     return locked.rename(columns={"entry_ts": "ts"}).assign(event=events)
 
 
-def _book(tables, signals, follow=_with_settings()):
+def book(tables, signals, follow=_with_settings()):
     if signals.empty:
         return pd.DataFrame()
     signals = signals if "signal_id" in signals else signals.assign(signal_id=0)
-    book, equity = [], 2000
+    trades, equity = [], 2000
     for signal, position, reason, trade in _decide(tables, signals[~(signals.rs_pct < 70)], True, follow):
         if reason == "ok":
-            qty = min(100 * getattr(signal, "size_mult", 1) / (trade["sl_mult"] * position.atr), 5000 / position.price)
+            qty = min(100 * getattr(signal, "size_mult", 1) / trade["risk"], 5000 / position.price)
             equity += trade["pnl_per_unit"] * qty
             sized = {"atr_at_entry": position.atr, "qty": qty, "pnl": trade["pnl_per_unit"] * qty, "equity": equity}
-            book.append(signal._asdict() | trade | sized | {"trade_no": len(book) + 1})
-    return pd.DataFrame(book)
+            trades.append(signal._asdict() | trade | sized | {"trade_no": len(trades) + 1})
+    return pd.DataFrame(trades)
 
 
 def signals_to_trades_run(tables):
-    return _book(tables, tables["signals"]).reindex(columns=TRADE_COLUMNS)
+    return book(tables, tables["signals"]).reindex(columns=TRADE_COLUMNS)
 
 
 def gated_trades_run(tables):
     signals = tables["signals"].merge(tables.sql("signal_gate_and_size")).merge(market.regime_and_calendar_gate(tables))
-    return _book(tables, signals[signals.regime_up & (signals.gate_all == "ok")]).reindex(columns=TRADE_COLUMNS)
+    return book(tables, signals[signals.regime_up & (signals.gate_all == "ok")]).reindex(columns=TRADE_COLUMNS)
 
 
 def scan_to_kpi_run(tables):
     keys = ["symbol", "pullback_type", "entry_rule"]
-    trades = _book(tables, entries.short_signals(tables)).reindex(columns=[*keys, "pnl", "pnl_r"])
+    trades = book(tables, entries.short_signals(tables)).reindex(columns=[*keys, "pnl", "pnl_r"])
     return trades.groupby(keys, as_index=False).agg(
         n_trades=("pnl", "size"),
         win_rate_pct=("pnl", lambda pnl: 100 * (pnl > 0).mean()),
@@ -269,10 +272,10 @@ def scan_to_kpi_run(tables):
 def _sweep(tables, signal_sets):
     rows = []
     for (setting, signals), (sl_tenths, tp_mult, hours) in product(signal_sets, EXIT_GRID):
-        book = _book(tables, signals, _with_settings(sl=sl_tenths / 10, tp=tp_mult, hours=hours))
-        if not book.empty:
+        trades = book(tables, signals, _with_settings(sl=sl_tenths / 10, tp=tp_mult, hours=hours))
+        if not trades.empty:
             exit_rule = {"sl_tenths": sl_tenths, "tp_mult": tp_mult, "limit_hours": hours}
-            rows.append(setting | exit_rule | performance.measures(book))
+            rows.append(setting | exit_rule | performance.measures(trades))
     return pd.DataFrame(rows).drop(columns=["cagr", "mar", "daily_sharpe", "min_block_sharpe"], errors="ignore")
 
 
@@ -292,7 +295,7 @@ def exit_style_sweep(tables):
         **{f"_take0.5at5_trail1{mode}": _with_settings(trail_mode=mode) for mode in ("close", "extreme", "off")},
         **{f"_vwap-{mode}": partial(_follow_vwap, tables, mode) for mode in ("static", "dynamic")},
     }
-    books = {f"sl2_tp8_hours72{style}": _book(tables, tables["signals"], follow) for style, follow in styles.items()}
+    books = {f"sl2_tp8_hours72{style}": book(tables, tables["signals"], follow) for style, follow in styles.items()}
     return performance.leaderboard(books.items())
 
 
@@ -300,7 +303,7 @@ def policy_sweep(tables):
     signals, rows = tables["signals"].merge(tables.sql("signal_gate_and_size")).assign(gate_none="ok"), []
     for gate, block_down, slope_filter in product(("none", "all", "scoped"), (False, True), (False, True)):
         blocked = (block_down & (signals.bench_macd_hist_4h <= 0)) | (slope_filter & (signals.bench_macd_slope_4h < 0))
-        trades = _book(tables, signals[(signals[f"gate_{gate}"] == "ok") & ~blocked])
+        trades = book(tables, signals[(signals[f"gate_{gate}"] == "ok") & ~blocked])
         if trades.empty:
             continue
         pnl, on, off = trades.pnl, trades.pnl[trades.risk_on], trades.pnl[~trades.risk_on]
