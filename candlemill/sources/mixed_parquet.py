@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,22 +11,26 @@ from pyspark.sql import types as T
 
 from candlemill.session import prepare
 
+# A file ends with its footer, the footer's length as four little-endian bytes, and four bytes of magic.
+LENGTH_BYTES = ", ".join(f"substring(content, {at}, 1)" for at in (-5, -6, -7, -8))
+FOOTER = f"substring(content, -8 - int(conv(hex(concat({LENGTH_BYTES})), 16, 10)))"
+
 
-def _layouts(paths: pd.Series) -> pd.Series:
-    return paths.map(lambda path: repr([(field.name, str(field.type)) for field in pq.read_schema(path)]))
+def _layouts(footers: pd.Series) -> pd.Series:
+    schemas = (pq.read_schema(pa.BufferReader(footer)) for footer in footers)
+    return pd.Series([repr([(field.name, str(field.type)) for field in schema]) for schema in schemas], dtype=object)
 
 
 def read_by_layout(spark: SparkSession, folder: str) -> list[DataFrame]:
     """One frame per distinct file schema under a folder; values in folder names are read as text.
 
-    Footers are read by the executors. Only the file listing comes back, which Spark holds for any read.
+    Spark's own reader fetches the files, so any store and its credentials work, for files of up to 2 GB. Only the
+    listing comes back, grouped by layout; Spark holds the same listing for any read.
     """
     listing = prepare(spark).read.schema("_no_columns int").parquet(folder)
-    paths = spark.createDataFrame(pa.table({"path": pa.array(listing.inputFiles(), pa.string())}))
-    layout = F.xxhash64(F.pandas_udf(_layouts, "string")("path"))
-    groups = defaultdict(list)
-    for path, key in paths.select("path", layout).collect():
-        groups[key].append(path)
+    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    layouts = contents.select("path", F.pandas_udf(_layouts, "string")(F.expr(FOOTER)).alias("layout"))
+    groups = dict(layouts.groupBy("layout").agg(F.collect_list("path")).collect())
 
     in_folder_names = [T.StructField(name, T.StringType()) for name in listing.columns[1:]]
     parts = []
