@@ -13,6 +13,8 @@ from candlemill.operators.history import Indicators, with_history
 from candlemill.operators.series import Series
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
 
+ONE_DAY_RETURN = rolling.growth("close", BARS_PER_DAY)
+
 
 def mark_breakouts(bars: Series) -> Series:
     """Add ``break_ts``: the bar's time if its high reaches the daily channel, else null."""
@@ -34,7 +36,7 @@ def entry_quality() -> Indicators:
         "consolidation_range": "top - bottom",
     }
     return Indicators(stats, outputs, filled=frozenset({"break_ts"})) | Indicators.plain(
-        prior_1d_ret=rolling.growth("close", BARS_PER_DAY),
+        prior_1d_ret=ONE_DAY_RETURN,
         rv_3d=rolling.deviation(rolling.log_growth("close"), 3 * BARS_PER_DAY),
     )
 

@@ -9,6 +9,7 @@ from candlemill.functions.expressions import summarise
 from candlemill.functions.times import on_grid
 from candlemill.market import indicators, positioning
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
+from candlemill.market.entry_quality import ONE_DAY_RETURN
 from candlemill.market.sentiment import sentiment_index
 from candlemill.market.timeframes import backfill_rsi
 from candlemill.operators.dedupe import require_unique
@@ -28,7 +29,8 @@ POSITIONING_FEATURES = positioning.open_interest() | positioning.funding_and_cro
 
 def _bar_features(stamps: DataFrame, bars: Series) -> DataFrame:
     wanted = indicators.volume_multiple() | indicators.stretch_and_congestion() | POSITIONING_FEATURES
-    return with_history(bars, wanted | Indicators.plain(bar_ts="ts", close="close"), at=stamps).where("bar_ts = ts")
+    wanted |= Indicators.plain(bar_ts="ts", close="close", prior_1d_ret=ONE_DAY_RETURN)
+    return with_history(bars, wanted, at=stamps).where("bar_ts = ts")
 
 
 def _period_features(stamps: DataFrame, bars: Series) -> DataFrame:
@@ -77,7 +79,7 @@ def with_features(
         "atr_1h", "rsi_15m", "rsi_1h", "rsi_4h", "adx_1h",
         "try_divide(atr_1h, close) AS atr_pct",
         "try_divide(close - break_level, atr_1h) AS break_dist_atr",
-        "vol_mult",
+        "vol_mult", "prior_1d_ret",
         *(f"{part}_{timeframe}" for timeframe in ("1h", "4h") for part in MACD_PARTS),
         *POSITIONING_FEATURES.outputs,
         "asset_vol_1h", "asset_vol_4h",

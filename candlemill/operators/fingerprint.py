@@ -29,3 +29,16 @@ def fingerprint(frame: DataFrame, keys: Sequence[str] = (), also: Sequence[Colum
     sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(28,0)")).cast("string") for seed in (1, 2)]
     digest = F.sha2(F.concat_ws(":", F.lit(repr(names)), F.count("*"), *sums), 256)
     return frame.groupBy(*keys).agg(F.count("*").alias("n_rows"), digest.alias("fingerprint"), *also)
+
+
+def version_of(frame: DataFrame) -> str:
+    """A frame's fingerprint, for the keys of work that may be reused only while its input is unchanged."""
+    return fingerprint(frame).first()["fingerprint"]
+
+
+def to_digits(frame: DataFrame, digits: int) -> DataFrame:
+    """Floats as text of so many significant digits, so that the order of a summation cannot change a fingerprint."""
+    floats = [name for name, kind in frame.dtypes if kind in ("float", "double")]
+    # Adding zero turns a negative zero into a positive one.
+    spelled = {name: F.format_string(f"%.{digits - 1}e", F.col(name) + 0.0) for name in floats}
+    return frame.withColumns({name: F.when(F.col(name).isNotNull(), text) for name, text in spelled.items()})

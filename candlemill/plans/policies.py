@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.grids import parameter_table
 from candlemill.functions.times import ALL_TIME, Period
+from candlemill.operators.fingerprint import version_of
 from candlemill.research.leaderboard import UtilityWeights, policy_measures
 from candlemill.session import checkpointed, concurrently
 from candlemill.sources.bars import HLC, packed_bars, read_lake
@@ -77,16 +79,17 @@ def sweep_policies(
 ) -> DataFrame:
     """Compare gating policies by profit, tail loss and utility, under ``<out>/<run_name>``.
 
-    Finished policies are skipped on a rerun, and one that fails is reported without stopping the others.
+    A rerun on unchanged inputs skips finished policies. One that fails is reported without stopping the others.
     """
     results = f"{out}/{run_name}/results"
-    keyed = {stable_key(policy.tag, period, threshold, weights): policy for policy in policies}
-    deliveries = read_lake(spark, lake)
+    deliveries, feed = read_lake(spark, lake), read_predictions(spark, predictions)
     scoped = checkpointed(with_bars_flag(read_signals(spark, signals).where(period.contains("ts")), deliveries))
+    versions = concurrently(spark, [partial(version_of, table) for table in (scoped, deliveries, feed)])
+    keyed = {stable_key(policy.tag, versions, threshold, weights): policy for policy in policies}
 
     done, failures = finished_keys(spark, results), {}
     if pending := {key: policy for key, policy in keyed.items() if key not in done}:
-        gated = with_gates(with_predictions(scoped.where("kept"), read_predictions(spark, predictions)), threshold)
+        gated = with_gates(with_predictions(scoped.where("kept"), feed), threshold)
         failures = _trade_what_works(results, _label(gated, deliveries), pending, weights)
     if len(failures) == len(keyed):
         raise RuntimeError(f"every policy failed: {failures}")

@@ -14,6 +14,7 @@ from candlemill.functions.times import ALL_TIME, Period
 from candlemill.market.benchmarks import Benchmarks
 from candlemill.market.panel import with_features
 from candlemill.market.strength import relative_strength
+from candlemill.operators.fingerprint import version_of
 from candlemill.operators.ordered import numbered
 from candlemill.operators.resample import days_of
 from candlemill.operators.series import Series
@@ -31,7 +32,8 @@ from candlemill.trading.long_entries import LongEntry
 from candlemill.trading.short_entries import FAMILIES, ShortEntry
 
 Entry = ShortEntry | LongEntry
-NAMED_IN_ERRORS = 50
+# An error message spells out so many symbols, and points to the table that holds all.
+SPELLED_OUT = 100
 
 
 class SymbolsWithoutBars(ValueError):
@@ -53,6 +55,11 @@ class Scan:
         """The clean bars, packed on first use."""
         return packed_bars(scoped_lake(self.spark, self.lake, self.symbols, self.period), FEATURE_INPUTS)
 
+    @cached_property
+    def version(self) -> str:
+        """Changes with every delivery in scope, so with new bars, corrections, the watch list and the period."""
+        return version_of(scoped_lake(self.spark, self.lake, self.symbols, self.period))
+
     def detect(self, entries: Sequence[Entry], strength: DataFrame) -> DataFrame:
         """The signals of every setting, told apart by ``entry_tag``."""
         shorts = [entry for entry in entries if isinstance(entry, ShortEntry)]
@@ -63,24 +70,28 @@ class Scan:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
 
     def write_store(self, run: Run, entry: Entry, benchmarks: Benchmarks, sentiment: str = "") -> DataFrame:
-        """Write a run's ``strength`` table and its ``signals`` with their features; returns the store as read back."""
-        days = days_of(self.bars)
-
-        def find_signals() -> DataFrame:
-            found = checkpointed(self.detect([entry], relative_strength(days)).drop("entry_tag", "signal_id"))
-            return checkpointed(numbered(found, "signal_id", ["ts", "symbol"]))
+        """Write a run's ``strength`` table and its ``signals``, with every input of the signal filter.
 
-        signals, _ = concurrently(self.spark, [find_signals, partial(write_strength, run, days)])
+        Returns the store as read back. A long needs a volume spike to be a signal; for a short it is not looked at.
+        """
+        days = days_of(self.bars)
+        steps = [
+            lambda: checkpointed(self.detect([entry], relative_strength(days)).drop("entry_tag", "signal_id")),
+            partial(write_strength, run, days),
+        ]
+        found, _ = concurrently(self.spark, steps)
+        found = found.withColumn("vol_spike", F.lit(True if isinstance(entry, LongEntry) else None).cast("boolean"))
         panel = read_table(self.spark, sentiment) if sentiment else None
-        featured = checkpointed(compact(with_features(signals, self.bars, benchmarks, panel), exact=signals.columns))
-        run.note["n_signals"] = signals.count()
-        if featured.count() != run.note["n_signals"]:
+        featured = compact(with_features(found, self.bars, benchmarks, panel), exact=found.columns)
+        store = write_signals(run, numbered(featured, "signal_id", ["ts", "symbol"]))
+        run.note["n_signals"] = found.count()
+        if store.count() != run.note["n_signals"]:
             raise RuntimeError("adding features changed the number of signals")
-        return write_signals(run, featured)
+        return store
 
     def stored_signals(self, entries: Sequence[Entry], folder: str) -> DataFrame:
-        """``detect``, but a setting already in the folder for this period and these filters is only read."""
-        keys = {entry: stable_key(entry.tag, entry, self.period, self.filters) for entry in entries}
+        """``detect``, but a setting already in the folder for these very bars and filters is only read."""
+        keys = {entry: stable_key(entry.tag, entry, self.version, self.filters) for entry in entries}
         done = finished_keys(self.spark, folder)
         if missing := {entry: key for entry, key in keys.items() if key not in done}:
             found = self.detect(list(missing), relative_strength(days_of(self.bars)))
@@ -146,18 +157,27 @@ def scan_families(
     return F.broadcast(parameter_table(spark, settings)).join(signals.drop("entry_rule"), "entry_tag").drop("entry_tag")
 
 
+def _refuse(run: Run, dropped: DataFrame) -> None:
+    unknown = run.table("symbols_without_bars", dropped.groupBy("symbol").count())
+    total, names = unknown.count(), [str(row.symbol) for row in unknown.orderBy("symbol").take(SPELLED_OUT)]
+    rest = f" and {total - len(names)} more" if total > len(names) else ""
+    raise SymbolsWithoutBars(
+        f"no bars for {total} symbols: {', '.join(names)}{rest}; all are listed in {run.path('symbols_without_bars')}"
+    )
+
+
 def preflight(
     spark: SparkSession, signals: str, lake: str, out: str, period: Period = Period("2023-01-01"), strict: bool = False
 ) -> DataFrame:
     """Restrict signals to a period, set aside those of symbols without bars, and number the rest in time order.
 
-    With ``strict``, such symbols are an error.
+    With ``strict``, such symbols are an error, and all of them are listed in the run's ``symbols_without_bars``.
     """
     in_period = read_signals(spark, signals).where(period.contains("ts"))
     scoped = checkpointed(with_bars_flag(in_period, read_lake(spark, lake)))
     dropped = scoped.where("NOT kept")
-    if strict and (unknown := dropped.select("symbol").distinct().orderBy("symbol").take(NAMED_IN_ERRORS)):
-        raise SymbolsWithoutBars(f"no bars for {', '.join(row.symbol for row in unknown)}")
+    if strict and not dropped.isEmpty():
+        _refuse(Run(spark, out), dropped)
     counts = scoped.selectExpr(
         "string(max(ts)) AS latest_signal",
         "count_if(kept) AS n_kept",

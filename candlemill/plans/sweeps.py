@@ -29,7 +29,8 @@ EXIT_STYLES = (
     *(ExitRule(trail_mode=mode) for mode in TRAIL_MODES),
     *(ExitRule(vwap_mode=mode) for mode in VWAP_MODES),
 )
-WAVE_SIZE = 256
+# All settings are labelled together, and then traded and committed in so many waves.
+WAVES = 4
 
 Pairs = Mapping[str, tuple[Entry, ExitRule]]
 
@@ -55,12 +56,19 @@ def _label_pairs(signals: DataFrame, market: Market, pairs: Pairs, rules: Tradin
     return orders.select("variant", *key).join(market.label(entries, exits), key)
 
 
+def _commit_wave(folder: str, labelled: DataFrame, keys: list[str], rules: TradingRules) -> None:
+    """Trade some variants in a run of their own, which a later stop cannot undo."""
+    with Run(labelled.sparkSession, folder) as run:
+        _write_variants(run, labelled.where(F.col("variant").isin(keys)), rules)
+        run.note["keys"] = keys
+
+
 def _sweep(
-    scan: Scan, out: str, entries: Sequence[Entry], exits: Sequence[ExitRule], rules: TradingRules, wave_size: int
+    scan: Scan, out: str, entries: Sequence[Entry], exits: Sequence[ExitRule], rules: TradingRules, n_waves: int
 ) -> DataFrame:
     spark, results = scan.spark, f"{out}/results"
     pairs = {
-        stable_key(f"{entry.tag}_{rule.tag}", scan.period, scan.filters, rules): (entry, rule)
+        stable_key(f"{entry.tag}_{rule.tag}", entry, scan.version, scan.filters, rules): (entry, rule)
         for entry, rule in product(entries, exits)
     }
     done = finished_keys(spark, results)
@@ -68,11 +76,10 @@ def _sweep(
         bars = scan.bars
         steps = [lambda: checkpointed(scan.stored_signals(entries, f"{out}/signals")), lambda: Market.of(bars)]
         signals, market = concurrently(spark, steps)
-        for start in range(0, len(pending), wave_size):
-            wave = dict(pending[start : start + wave_size])
-            with Run(spark, results) as run:
-                _write_variants(run, _label_pairs(rules.strong(signals), market, wave, rules), rules)
-                run.note["keys"] = list(wave)
+        labelled = checkpointed(_label_pairs(rules.strong(signals), market, dict(pending), rules))
+        waves = ([key for key, _ in pending[start::n_waves]] for start in range(n_waves))
+        for keys in filter(None, waves):
+            _commit_wave(results, labelled, keys, rules)
 
     settings = [{"variant": key, **asdict(entry), **asdict(rule)} for key, (entry, rule) in pairs.items()]
     measures = parameter_table(spark, settings).join(read_from_all_runs(spark, results, "measures"), "variant")
@@ -95,13 +102,13 @@ def sweep_short(
     entries: Sequence[ShortEntry] = FAMILIES["breakdown"],
     exits: Sequence[ExitRule] = EXIT_GRID,
     rules: TradingRules = TradingRules(),
-    wave_size: int = WAVE_SIZE,
+    n_waves: int = WAVES,
 ) -> DataFrame:
     """Trade every short entry setting against every exit rule, and rank the pairs.
 
-    Pairs are traded ``wave_size`` at a time. Signals and finished waves are reused after a stop.
+    Results are committed in ``n_waves``. After a stop, signals and finished waves are reused if the bars are the same.
     """
-    return _sweep(Scan(spark, lake, symbols, period), out, entries, exits, rules, wave_size)
+    return _sweep(Scan(spark, lake, symbols, period), out, entries, exits, rules, n_waves)
 
 
 def sweep_long(
@@ -113,13 +120,13 @@ def sweep_long(
     entries: Sequence[LongEntry] = (LongEntry(),),
     exits: Sequence[ExitRule] = EXIT_GRID,
     rules: TradingRules = TradingRules(),
-    wave_size: int = WAVE_SIZE,
+    n_waves: int = WAVES,
 ) -> DataFrame:
     """Trade every long entry setting against every exit rule, and rank the pairs.
 
-    Pairs are traded ``wave_size`` at a time. Signals and finished waves are reused after a stop.
+    Results are committed in ``n_waves``. After a stop, signals and finished waves are reused if the bars are the same.
     """
-    return _sweep(Scan(spark, lake, symbols, period), out, entries, exits, rules, wave_size)
+    return _sweep(Scan(spark, lake, symbols, period), out, entries, exits, rules, n_waves)
 
 
 def sweep_exits(
