@@ -25,6 +25,7 @@ from candlemill.plans import (
     policies,
     reports,
     scans,
+    studies,
     sweeps,
     trade_research,
     training,
@@ -32,7 +33,7 @@ from candlemill.plans import (
 )
 from candlemill.queries.catalogue import run_query
 from candlemill.session import build_session
-from candlemill.streaming import averages, bars, live, signals
+from candlemill.streaming import averages, bars, live, signals, tables
 
 JOBS = (
     ingest.convert_csv_bars,
@@ -47,6 +48,7 @@ JOBS = (
     market_tables.build_strength,
     market_tables.build_sentiment,
     market_tables.build_regimes,
+    market_tables.attach_regimes,
     scans.scan_short,
     scans.scan_long,
     scans.scan_families,
@@ -77,7 +79,13 @@ JOBS = (
     deployment.export_deployment,
     deployment.score_signals,
     deployment.assemble_features,
+    deployment.write_manifest,
+    deployment.check_manifest,
     deployment.export_golden_rows,
+    studies.scan_to_scores,
+    studies.screen_to_deployment,
+    studies.pin_studies,
+    studies.check_studies,
     reports.summarise_runs,
     reports.break_down_trades,
     reports.report_performance,
@@ -91,6 +99,7 @@ JOBS = (
     averages.running_averages,
     signals.cool_down,
     signals.score_arrivals,
+    tables.compact_tables,
     run_query,
 )
 

@@ -68,10 +68,12 @@ def _closes(bars: DataFrame, symbol: str, timeframes: Sequence[str], label_by_en
     return Series.pack(periods.select("timeframe", "ts", "close"), ["timeframe"], WEEK)
 
 
-def macd_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks()) -> DataFrame:
+def macd_context(
+    stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Benchmarks(), however_old: bool = False
+) -> DataFrame:
     """The benchmark's MACD from 4-hour and hourly periods that have ended.
 
-    Stamps off the 5-minute grid or after a timeframe's last period get nulls.
+    Stamps off the 5-minute grid or after a timeframe's last period get nulls, unless ``however_old`` is set.
     """
     closes = _closes(bars, benchmarks.bench, ["1h", "4h"], label_by_end=True)
     last_labels = summarise(closes.slabs.groupBy("timeframe"), last_label="max(array_max(ts))")
@@ -79,7 +81,7 @@ def macd_context(stamps: DataFrame, bars: DataFrame, benchmarks: Benchmarks = Be
     found = (
         with_history(closes, macd(slope_periods=1), at=lookups)
         .join(F.broadcast(last_labels), "timeframe", "left")
-        .withColumn("usable", F.when(on_grid("ts") & F.expr("ts <= last_label"), F.col("timeframe")))
+        .withColumn("usable", F.when(on_grid("ts") & F.expr("ts <= last_label") | however_old, F.col("timeframe")))
     )
     columns = {f"bench_{part}_{name}": f"max(IF(usable = '{name}', macd_{part}, NULL))" for part, name in MACD_CONTEXT}
     both_positive = "IF(bench_line_4h > 0 AND bench_hist_4h > 0, 1, 0)"

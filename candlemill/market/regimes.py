@@ -17,6 +17,7 @@ DAILY_ATR_LENGTH = 20
 FAST_DAYS, SLOW_DAYS = 20, 50
 # Longer than the range of a timestamp, so a span of this many days is all history.
 ALL_DAYS = 10_000 * 366
+DIRECTION_SMOOTHING = 0.2
 STATE_PARAMETERS = ("mean", "sd", "stay")
 REGIME_CODES = {"BEAR_HIGH_VOL": 0, "BEAR_LOW_VOL": 1, "BULL_HIGH_VOL": 2, "BULL_LOW_VOL": 3}
 
@@ -42,10 +43,10 @@ def per_day(days: DataFrame, wanted: Indicators) -> DataFrame:
     return with_daily_history(days, Indicators.derived(bar_day="to_date(ts)") | wanted).drop("ts")
 
 
-def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) -> DataFrame:
+def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0, hindsight: bool = True) -> DataFrame:
     """``BULL`` or ``BEAR`` by the side on which the close last left a channel around its triangular average.
 
-    Days before the first such move take its direction. Also returns ``close``, ``tma`` and ``atr``.
+    With ``hindsight``, days before the first such move take its direction. Also returns ``close``, ``tma``, ``atr``.
     """
     triangular_mean = rolling.mean(rolling.mean("close", length), length)
     channel = Indicators.plain(close="close", tma=triangular_mean, atr=atr(DAILY_ATR_LENGTH))
@@ -54,7 +55,7 @@ def trend_regime(days: DataFrame, length: int = 200, width_atr: float = 2.0) ->
     history = Window.partitionBy("symbol").orderBy("bar_day")
     latest = F.last(decision, True).over(history.rowsBetween(Window.unboundedPreceding, 0))
     first = F.first(decision, True).over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return per_day(days, channel).withColumn("trend_regime", F.coalesce(latest, first))
+    return per_day(days, channel).withColumn("trend_regime", F.coalesce(latest, first) if hindsight else latest)
 
 
 def _weighted_mean(value: Column, weight: Column) -> Column:
@@ -62,15 +63,27 @@ def _weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(weight * value).over(symbol), F.sum(weight).over(symbol))
 
 
-def direction_regime(bars: DataFrame, timeframe: str = "4h", alpha: float = 0.2) -> DataFrame:
+def _named_parameters(first_is_named: str, name: str, other: str) -> list[str]:
+    """A fit's parameters under the names of its states."""
+    return [
+        f"IF({first_is_named}, {parameter}_{number}, {parameter}_{1 - number}) AS {parameter}_{state}"
+        for number, state in enumerate((name, other))
+        for parameter in STATE_PARAMETERS
+    ]
+
+
+def close_ratio(order: str) -> Column:
+    """A period's close over that of the symbol's period before."""
+    return F.try_divide("close", F.lag("close").over(Window.partitionBy("symbol").orderBy(order)))
+
+
+def direction_regime(bars: DataFrame, timeframe: str = "4h", alpha: float = DIRECTION_SMOOTHING) -> DataFrame:
     """Per period with a log return: the filtered and smoothed probability of a switching model's rising state.
 
     Probabilities use returns up to their row only; the parameters, repeated on each row, use all of them.
     """
-    previous_close = F.lag("close").over(Window.partitionBy("symbol").orderBy("ts"))
-    ret = F.log(F.try_divide("close", previous_close)).alias("ret")
     periods = roll_up(bars, floor_time("ts", TIMEFRAMES[timeframe]))
-    fitted = fit_switching(periods.select("symbol", "ts", ret).dropna(), "ts", alpha)
+    fitted = fit_switching(periods.select("symbol", "ts", F.log(close_ratio("ts")).alias("ret")).dropna(), "ts", alpha)
 
     first, second = (_weighted_mean(F.col("ret"), p) for p in (F.col("filtered_0"), 1 - F.col("filtered_0")))
     prob_up = "IF(first_is_up, averaged_0, 1 - averaged_0)"
@@ -79,28 +92,39 @@ def direction_regime(bars: DataFrame, timeframe: str = "4h", alpha: float = 0.2)
         "IF(first_is_up, filtered_0, 1 - filtered_0) AS p_filtered",
         f"{prob_up} AS prob_up",
         f"int({prob_up} > 0.5) AS state_up",
-        *(f"IF(first_is_up, {name}_0, {name}_1) AS {name}_up" for name in STATE_PARAMETERS),
-        *(f"IF(first_is_up, {name}_1, {name}_0) AS {name}_down" for name in STATE_PARAMETERS),
+        *_named_parameters("first_is_up", "up", "down"),
     )
 
 
-def combined_regime(days: DataFrame, hindsight: bool = True) -> DataFrame:
-    """The daily trend and a fitted calm-or-wild state, as a label and a code.
+def volatility_regime(days: DataFrame, hindsight: bool = True) -> DataFrame:
+    """Add ``ret``, the probability ``vol_prob_low`` of a switching model's calm state, and the model's parameters.
 
-    With ``hindsight`` the calm state's probability is given all of the symbol's returns, else those so far.
+    With ``hindsight`` that probability is given all of the symbol's returns, else those so far.
     """
-    previous_close = F.lag("close").over(Window.partitionBy("symbol").orderBy("bar_day"))
-    returns = trend_regime(days).select(
-        "symbol", "bar_day", "trend_regime", (F.try_divide("close", previous_close) - 1).alias("ret")
-    )
+    returns = days.withColumn("ret", close_ratio("bar_day") - 1)
     ret, p = F.col("ret"), F.col("smoothed_0" if hindsight else "filtered_0")
     first, second = (_weighted_mean(ret * ret, w) - _weighted_mean(ret, w) ** 2 for w in (p, 1 - p))
+    return (
+        fit_switching(returns, "bar_day")
+        .withColumn("first_is_calm", first <= second)
+        .withColumn("vol_prob_low", F.when(F.col("first_is_calm"), p).otherwise(1 - p))
+        .selectExpr(*returns.columns, "vol_prob_low", *_named_parameters("first_is_calm", "calm", "wild"))
+    )
+
+
+def with_regime_labels(days: DataFrame) -> DataFrame:
+    """Add ``vol_regime``, ``regime`` and ``regime_code`` from ``trend_regime`` and ``vol_prob_low``."""
     calm = F.col("vol_prob_low")
+    volatility = F.when(calm.isNull(), "UNKNOWN").when(calm > 0.5, "LOW_VOL").otherwise("HIGH_VOL")
     codes = F.map_from_arrays(F.lit(list(REGIME_CODES)), F.lit(list(REGIME_CODES.values())))
     return (
-        fit_switching(returns, "bar_day")
-        .select(*returns.columns, F.when(first <= second, p).otherwise(1 - p).alias("vol_prob_low"))
-        .withColumn("vol_regime", F.when(calm.isNull(), "UNKNOWN").when(calm > 0.5, "LOW_VOL").otherwise("HIGH_VOL"))
+        days.withColumn("vol_regime", volatility)
         .withColumn("regime", F.concat_ws("_", F.coalesce("trend_regime", F.lit("NA")), "vol_regime"))
         .withColumn("regime_code", F.try_element_at(codes, "regime"))
     )
+
+
+def combined_regime(days: DataFrame, hindsight: bool = True) -> DataFrame:
+    """The daily trend and the ``volatility_regime``, as a label and a code."""
+    fitted = volatility_regime(trend_regime(days, hindsight=hindsight).drop("tma", "atr"), hindsight)
+    return with_regime_labels(fitted.select("symbol", "bar_day", "trend_regime", "ret", "vol_prob_low"))

@@ -1,8 +1,8 @@
 """Every model input of a signal as it could be rebuilt at decision time.
 
 Unlike the research panel, which reads whole periods, this takes hours, 4-hour periods and days only once they
-have ended, and trades only once they have closed. Two things still rest on the whole history: the parameters of
-the switching models, and the daily trend before its first decision.
+have ended, and trades only once they have closed. Switching models and cutpoints are fitted on what came before a
+stated date. For signals from that date on there is so no look-ahead, and later data never change an earlier row.
 """
 
 from __future__ import annotations
@@ -13,69 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import derive
-from candlemill.functions.times import CALENDAR_FEATURES, CLOCK_FEATURES, HOUR, plus_seconds
-from candlemill.market import indicators, positioning
+from candlemill.functions.times import CALENDAR_FEATURES, CLOCK_FEATURES, parse_instant
 from candlemill.market.benchmarks import Benchmarks, macd_context, market_context
-from candlemill.market.entry_quality import entry_quality, mark_breakouts
-from candlemill.market.regimes import combined_regime, direction_regime
+from candlemill.market.frozen_regimes import FROZEN_AT, FrozenRegimes, benchmark_periods
+from candlemill.market.live_features import own_features
 from candlemill.market.strength import join_strength, relative_strength
 from candlemill.modelling.replay import nearest_trades, with_replayed
 from candlemill.operators.asof import latest_at
 from candlemill.operators.dedupe import keep_last
-from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.resample import days_of, periods_of
+from candlemill.operators.resample import days_of
 from candlemill.operators.series import Series
-from candlemill.research import regime_codes
-from candlemill.research.sequence import win_rates
+from candlemill.research.regime_codes import CODES, Cutpoints, find_cutpoints, with_codes
+from candlemill.research.sequence import WIN_RATES, win_rates
 from candlemill.session import checkpointed, concurrently
 from candlemill.sources.columns import with_absent_as_null
-from candlemill.sources.signals import SIGNAL_TYPES
-from candlemill.sources.tables import DAILY_REGIME_COLUMNS, HAS_EXIT_TIME, TRADE_FEATURES
+from candlemill.sources.signals import SIGNAL_FEATURES, SIGNAL_TYPES
+from candlemill.sources.tables import HAS_EXIT_TIME, TRADE_FEATURES
 
+# What either kind of model reads: the filter a signal's features, and the cross-validated models a trade's.
+FEATURES = tuple(dict.fromkeys((*TRADE_FEATURES, *SIGNAL_FEATURES)))
 REGIME_INPUTS = ("regime_up", "markov_state_4h", "trend_regime_1d", "vol_regime_1d", "regime_code_1d", "crowd_side")
-LIVE_ONLY = ("markov_prob_up_4h", "vol_prob_low_1d", "win_rate_20", "win_rate_50", "win_rate_ewm")
+LIVE_ONLY = ("markov_prob_up_4h", "vol_prob_low_1d", *WIN_RATES)
 TIME_FEATURES = CLOCK_FEATURES | CALENDAR_FEATURES
-SIGNAL_DETAILS = ("side", "entry", "atr", "break_level", "break_len", "pullback_type", "entry_rule")
+SIGNAL_DETAILS = {name: kind for name, kind in SIGNAL_TYPES.items() if name not in FEATURES}
 COMBINED = {
-    "atr_pct": "try_divide(atr_1h, close)",
     "break_dist_atr": "try_divide(close - break_level, atr_1h)",
-    "consolidation_range_atr": "try_divide(consolidation_range, atr_1h)",
-    "bench_macd_hist_4h": "bench_hist_4h",
-    "regime_up": "coalesce(bench_hist_4h > 0, true)",
+    **{f"bench_macd_{part}_4h": f"bench_{part}_4h" for part in ("hist", "line", "slope")},
     **TIME_FEATURES,
 }
 
 
-def _from_bars(stamps: DataFrame, bars: Series) -> DataFrame:
-    wanted = positioning.open_interest() | positioning.funding_and_crowding() | indicators.volume_multiple()
-    found = with_history(mark_breakouts(bars), wanted | entry_quality() | Indicators.plain(close="close"), at=stamps)
-    used = [name for name in found.columns if name in (*TRADE_FEATURES, *REGIME_INPUTS)]
-    return found.select("symbol", "ts", "close", "consolidation_range", *used)
-
-
-def _from_closed_hours(stamps: DataFrame, bars: Series) -> DataFrame:
-    an_hour_ago = stamps.withColumn("ts", plus_seconds("ts", -HOUR))
-    found = with_history(periods_of(bars, ["1h"]), indicators.oscillators(), derive(an_hour_ago, timeframe="'1h'"))
-    return found.selectExpr("symbol", "ts + INTERVAL 1 HOUR AS ts", "atr AS atr_1h", "rsi AS rsi_1h", "adx AS adx_1h")
-
-
 def _from_closed_days(stamps: DataFrame, bars: Series) -> DataFrame:
     days = stamps.selectExpr("symbol", "to_date(ts) AS bar_day").distinct()
     return join_strength(stamps, relative_strength(days_of(bars)), days, lag_days=1).select("symbol", "ts", "rs_pct")
 
 
-def _daily_regime(stamps: DataFrame, regimes: DataFrame) -> DataFrame:
-    renamed = [f"{name} AS {name}_1d" for name in DAILY_REGIME_COLUMNS]
-    return latest_at(stamps, checkpointed(regimes.selectExpr("timestamp(bar_day + 1) AS ts", *renamed)), [])
-
-
-def _four_hour_regime(stamps: DataFrame, bench_bars: Series) -> DataFrame:
-    periods = direction_regime(bench_bars.unpack()).selectExpr(
-        "ts + INTERVAL 4 HOURS AS ts", "state_up AS markov_state_4h", "prob_up AS markov_prob_up_4h"
-    )
-    return latest_at(stamps, checkpointed(periods), [])
-
-
 def _recent_results(stamps: DataFrame, trades: DataFrame) -> DataFrame:
     finished = trades.where(f"{HAS_EXIT_TIME} AND exit_ts > entry_ts")
     rates = win_rates(finished, [], "exit_ts", include_own=True).withColumnRenamed("exit_ts", "ts")
@@ -87,10 +59,10 @@ def _combine(signals: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     rebuilt, *others = parts
     for part in others:
         rebuilt = rebuilt.join(part, [key for key in ("symbol", "ts") if key in part.columns], "left")
-    own = [name for name in TRADE_FEATURES if name in signals.columns]
+    own = [name for name in FEATURES if name in signals.columns]
     return (
-        with_absent_as_null(signals, {name: SIGNAL_TYPES[name] for name in SIGNAL_DETAILS})
-        .select("signal_id", "symbol", "ts", *SIGNAL_DETAILS, F.struct(*own).alias("own"))
+        with_absent_as_null(signals, SIGNAL_DETAILS)
+        .select(*SIGNAL_DETAILS, F.struct(*own).alias("own"))
         .join(rebuilt, ["symbol", "ts"], "left")
         .transform(derive, **COMBINED)
         .transform(derive, **{name: f"coalesce({name}, own.{name})" for name in own})
@@ -102,34 +74,35 @@ def assemble(
     bars: Series,
     trades: DataFrame,
     benchmarks: Benchmarks = Benchmarks(),
+    frozen_at: str = FROZEN_AT,
+    cutpoints: Cutpoints | None = None,
     daily_regimes: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per signal with all trade features, regimes, recent win rates and regime codes.
+    """One row per signal with all signal and trade features, regimes, recent win rates and regime codes.
 
     A value comes from the signal's stored training row (``trade_id``) if that has it, else from the ``bars`` and the
-    distinct ``trades``, else from the signal itself. Codes use the cutpoints of the trades. The benchmark's
-    ``daily_regimes`` are fitted on the spot unless they are given.
+    distinct ``trades``, else from the signal itself. Unless they are given, ``cutpoints`` and the benchmark's
+    ``daily_regimes`` are fitted on what came before ``frozen_at``.
     """
     stamps, benchmark_bars = checkpointed(signals.select("symbol", "ts").distinct()), benchmarks.bars_of(bars)
-    bench_bars = bars.with_slabs(benchmark_bars.slabs.where(F.col("symbol") == benchmarks.bench))
-    regimes = combined_regime(days_of(bench_bars), hindsight=False) if daily_regimes is None else daily_regimes
-    cutpoints, matches, *parts = concurrently(
+
+    def regimes() -> DataFrame:
+        frozen = FrozenRegimes.fit(benchmark_bars, benchmarks.bench, frozen_at)
+        return frozen.context(stamps, benchmark_periods(benchmark_bars, benchmarks.bench), daily_regimes)
+
+    thresholds, matches, *parts = concurrently(
         signals.sparkSession,
         [
-            lambda: regime_codes.find_cutpoints(trades),
+            lambda: cutpoints or find_cutpoints(trades.where(F.col("entry_ts") < parse_instant(frozen_at))),
             lambda: checkpointed(nearest_trades(signals, trades)),
-            lambda: checkpointed(_from_bars(stamps, bars)),
-            lambda: checkpointed(_from_closed_hours(stamps, bars)),
+            lambda: checkpointed(own_features(stamps, bars)),
             lambda: checkpointed(_from_closed_days(stamps, bars)),
             lambda: checkpointed(_recent_results(stamps, trades)),
-            lambda: checkpointed(_four_hour_regime(stamps, bench_bars)),
-            lambda: checkpointed(_daily_regime(stamps, regimes)),
+            lambda: checkpointed(regimes()),
             lambda: checkpointed(market_context(stamps, benchmark_bars, benchmarks)),
-            lambda: checkpointed(macd_context(stamps, bench_bars.unpack(), benchmarks)),
+            lambda: checkpointed(macd_context(stamps, benchmark_bars.unpack(), benchmarks, however_old=True)),
         ],
     )
     replayed = with_replayed(_combine(signals, parts), matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
-    return regime_codes.with_codes(replayed, cutpoints).select(
-        "signal_id", "symbol", "ts", "trade_id", *SIGNAL_DETAILS,
-        *TRADE_FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *regime_codes.CODES,
-    )
+    columns = *SIGNAL_DETAILS, "trade_id", *FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *CODES
+    return with_codes(replayed, thresholds).select(*columns)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.functions.times import ALL_TIME, Period
+from candlemill.market.benchmarks import Benchmarks
+from candlemill.market.frozen_regimes import FROZEN_AT, FrozenRegimes, benchmark_periods
 from candlemill.market.regimes import combined_regime
 from candlemill.market.sentiment import SENTIMENT_INPUTS, sentiment_index
 from candlemill.market.strength import relative_strength
 from candlemill.operators.resample import daily_bars
 from candlemill.sources.bars import clean_bars, packed_bars, read_lake
 from candlemill.sources.outputs import Run
+from candlemill.sources.signals import read_signals
 from candlemill.sources.symbols import only_listed, read_watch_list
 
 
@@ -43,8 +47,30 @@ def build_sentiment(
 def build_regimes(spark: SparkSession, lake: str, out: str, symbols: str = "", hindsight: bool = True) -> DataFrame:
     """Code each symbol's days by trend and volatility state.
 
-    Without ``hindsight`` a day's volatility state rests only on the returns up to it.
+    Without ``hindsight`` a day's states rest only on the returns up to it, though the model is fitted on all.
     """
     days = daily_bars(clean_bars(scoped_lake(spark, lake, symbols)))
     with Run(spark, out) as run:
         return run.table("regimes", combined_regime(days, hindsight))
+
+
+def attach_regimes(
+    spark: SparkSession,
+    signals: str,
+    lake: str,
+    out: str,
+    benchmark: str = Benchmarks.bench,
+    frozen_at: str = FROZEN_AT,
+) -> DataFrame:
+    """Give every signal the benchmark's daily and 4-hour regimes, from periods that had ended.
+
+    The models are fitted once, on the bars before ``frozen_at``, saved as ``models.json`` and applied as read back.
+    """
+    bars = packed_bars(read_lake(spark, lake).where(F.col("symbol") == benchmark))
+    stamps = read_signals(spark, signals).select("signal_id", "ts")
+    with Run(spark, out) as run:
+        FrozenRegimes.fit(bars, benchmark, frozen_at).save(spark, run.path("models.json"))
+        frozen = FrozenRegimes.load(spark, run.path("models.json"))
+        context = stamps.join(frozen.context(stamps, benchmark_periods(bars, benchmark)), "ts", "left")
+        run.note |= {"benchmark": benchmark, "frozen_at": frozen_at}
+        return run.table("regimes", context.drop("ts").withColumns(frozen.as_columns()))

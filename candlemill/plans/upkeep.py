@@ -63,10 +63,15 @@ def pin(current: DataFrame, baseline: str) -> None:
         current.write.json(run.path("fingerprints"))
 
 
+def pinned(spark: SparkSession, baseline: str) -> DataFrame:
+    """The ``fingerprints`` that were pinned last."""
+    path = resolve(spark, f"{baseline}/latest/fingerprints")
+    return spark.read.schema("dataset string, n_rows long, fingerprint string").json(path)
+
+
 def compare(current: DataFrame, baseline: str) -> DataFrame:
     """Add ``matches`` to ``fingerprints``; a dataset that only one side has does not match."""
-    path = resolve(current.sparkSession, f"{baseline}/latest/fingerprints")
-    saved = current.sparkSession.read.schema("dataset string, fingerprint string").json(path)
+    saved = pinned(current.sparkSession, baseline).drop("n_rows")
     both = current.join(saved.withColumnRenamed("fingerprint", "pinned"), "dataset", "full")
     return both.withColumn("matches", holds(F.col("fingerprint") == F.col("pinned"))).drop("pinned")
 

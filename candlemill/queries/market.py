@@ -129,4 +129,10 @@ def signal_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per signal: its full feature row, recomputed from bars."""
     data = Dataset(spark, data_dir)
     signals = data.signals().select("signal_id", "symbol", "ts", "break_level")
-    return panel.with_features(signals, data.packed_bars(FEATURE_INPUTS)).drop("symbol", "ts", "break_level")
+    featured = panel.with_features(signals, data.packed_bars(FEATURE_INPUTS))
+    return featured.drop("symbol", "ts", "break_level", "prior_1d_ret")
+
+
+def signal_regime_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signal: the benchmark's regimes from ended periods, under models that were frozen at a stated date."""
+    return market_tables.attach_regimes(spark, *Dataset(spark, data_dir).job_paths("signals", "bars"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.modelling import decisions, metrics, profile, replay, splits
 from candlemill.modelling.training_set import DERIVED_FEATURES, LABELS, training_set
 from candlemill.operators.blocks import with_block_columns
-from candlemill.plans import deployment, training
+from candlemill.plans import deployment, studies, training
 from candlemill.queries.dataset import Dataset
 from candlemill.research.regime_codes import REGIME_SETS, with_codes
 from candlemill.sources.tables import score_columns
@@ -93,6 +93,25 @@ def online_feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return deployment.assemble_features(spark, *Dataset(spark, data_dir).job_paths("signals", "bars", "trades"))
 
 
+def manifest_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature of the trade models: whether the stored and the assembled signals hold it, and how completely."""
+    signals, lake, trades, out = Dataset(spark, data_dir).job_paths("signals", "bars", "trades")
+    deployment.write_manifest(spark, trades, f"{out}/manifest")
+    deployment.assemble_features(spark, signals, lake, trades, f"{out}/assembled")
+    inputs = {"stored": signals, "assembled": f"{out}/assembled/latest/features"}
+    return deployment.check_manifest(spark, f"{out}/manifest/latest/features.json", inputs, out, strict=False)
+
+
+def scan_to_score_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signal scanned from the lake: its trade, and its scores from a filter trained on its own side's trades."""
+    return studies.scan_to_scores(spark, *Dataset(spark, data_dir).job_paths("bars", "symbol_list"))
+
+
+def screen_to_deployment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade: its scores from the ten strongest features, and whether the deployed threshold takes it."""
+    return studies.screen_to_deployment(spark, *Dataset(spark, data_dir).job_paths("trades"))
+
+
 def golden_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 800 trades that is rich in period boundaries."""
     golden = deployment.export_golden_rows(spark, *Dataset(spark, data_dir).job_paths("trades"))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.market.frozen_regimes import FROZEN_AT, REGIME_CONTEXT
 from candlemill.operators.search import BarIndex
-from candlemill.plans import backtests, policies, sweeps
+from candlemill.plans import backtests, policies, studies, sweeps, upkeep
 from candlemill.queries.dataset import Dataset
+from candlemill.research.regime_codes import REGIME_SETS
+from candlemill.research.sequence import WIN_RATES
 from candlemill.session import checkpointed
-from candlemill.sources.tables import DIRECTION
+from candlemill.sources.tables import DIRECTION, ENTRY_QUALITY_FEATURES
 from candlemill.trading import labels, locks, orders, trailing, vwap
 from candlemill.trading.book import SIGNAL_COLUMNS, TradingRules
 from candlemill.trading.gates import MarketGates
@@ -86,6 +89,16 @@ def signals_to_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.trade_signals(spark, *Dataset(spark, data_dir).job_paths("signals", "bars")).select(*TRADE)
 
 
+def trade_entry_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade made from the stored signals: its market regime, entry quality and recent win rates."""
+    trades = backtests.trade_signals(spark, *Dataset(spark, data_dir).job_paths("signals", "bars"), frozen_at=FROZEN_AT)
+    return trades.select(
+        "signal_id", "trade_no", "symbol", "entry_ts", "pnl_r", *REGIME_CONTEXT,
+        "break_dist_atr", "lead_vol_level", "lead_trend_slope", *ENTRY_QUALITY_FEATURES,
+        "oi_pct_1d", "oi_z_7d", "funding_rate", "crowd_side", *WIN_RATES, "risk_on", *REGIME_SETS,
+    )
+
+
 def gated_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades made while the benchmark's MACD is up and the win probability is high, sized by that probability."""
     signals, lake, predictions, out = Dataset(spark, data_dir).job_paths("signals", "bars", "predictions")
@@ -95,7 +108,16 @@ def gated_trades_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_to_kpi_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: the results of scanning for short entries and trading them."""
-    return backtests.run_study(spark, *Dataset(spark, data_dir).job_paths("bars", "symbol_list"))
+    return backtests.run_study(spark, *Dataset(spark, data_dir).job_paths("bars", "symbol_list"), frozen_at="")
+
+
+def pinned_regression_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per side and output of the studies on five pinned months: whether a wider stop changes it."""
+    lake, symbols, out = Dataset(spark, data_dir).job_paths("bars", "symbol_list")
+    upkeep.slice_lake(spark, lake, f"{out}/slice", "2024-01-01", "2024-06-01")
+    inputs = f"{out}/slice/latest/bars", symbols, f"{out}/baseline"
+    studies.pin_studies(spark, *inputs)
+    return studies.check_studies(spark, *inputs, f"{out}/current", exit_rule=ExitRule(sl_mult=2.5), strict=False)
 
 
 def short_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from candlemill.queries import statements
 from tests.expected import entries, market, outcomes, performance, properties, scores, streams, trades
 from tests.frames import assert_same_rows
 
 BRUTE_FORCE = (market, entries, outcomes, performance, trades, scores, streams)
+# The column names and types of the queries that promise them.
+SCHEMAS = dict(line.split(": ") for line in Path(__file__).with_name("schemas.txt").read_text().splitlines())
 
 
 def check(name, result, tables):

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
 
-from tests.expected import market, outcomes, series
+from tests.expected import entries, market, outcomes, series
 from tests.frames import assert_same_rows
 
 # Accuracy is only demanded of models that had this many rows to learn from.
 ENOUGH_ROWS = 2000
+REGIME_SETS = ["risk_on", "s1", "s2", "s3", "s4", "s5", "s6"]
+OUTCOME = ["symbol", "ts", "pnl_r"]
+VOLATILITY_STATES = list(product(("mean", "sd", "stay"), (("up", "calm"), ("down", "wild"))))
 
 
 def _auc(target, score):
@@ -155,13 +159,13 @@ def golden_feature_sample(result, tables):
     assert (drawn[has_more] >= drawn.max() - 1).all()
 
 
-def cv_models_oof(result, tables):
+def cv_models_oof(result, tables, least_auc=0.6):
     tested = tables.sql("purged_time_folds").query("row_role == 'test'").merge(tables.sql("trade_targets"))
     keys = ["trade_id", "fold", "target"]
     assert_same_rows(result[keys], tested.assign(target=tested.y_good_05)[keys])
     for model in ("p_logistic", "p_boosted"):
         assert result[model].between(0, 1).all()
-        assert len(result) < ENOUGH_ROWS or _auc(result.target, result[model]) >= 0.6
+        assert len(result) < ENOUGH_ROWS or _auc(result.target, result[model]) >= least_auc
 
 
 def meta_model_train(result, tables):
@@ -215,6 +219,7 @@ def stream_score_signals(result, tables):
 
 def online_feature_assembly(result, tables):
     signals, trades = tables["signals"].sort_values("ts"), tables.sql("distinct_trades")
+    assert set(signals.columns) <= set(result.columns)
     assert_same_rows(result[["signal_id", "trade_id"]], tables.sql("replay_nearest_trade")[["signal_id", "trade_id"]])
 
     from_bars = tables.sql("open_interest_features")[["symbol", "ts", "est_leverage", "oi_z_7d"]].sort_values("ts")
@@ -233,3 +238,92 @@ def online_feature_assembly(result, tables):
     rates = (closed.pnl_r > 0).rolling(20, min_periods=1).mean().groupby(closed.exit_ts).last()
     expected = signals[["signal_id"]].assign(win_rate_20=series.as_of(rates, signals.ts))
     assert_same_rows(result[list(expected)], expected)
+
+
+def signal_regime_context(result, tables):
+    signals, bars, fit = tables["signals"], series.symbol_bars(tables)["ELUVUSD"], result.iloc[0]
+    closes, days = series.periods(bars, "4h").close, series.periods(bars, "D").close
+    returns, daily_returns = np.log(closes).diff().dropna(), days.pct_change().dropna()
+    calm = pd.Series({f"{name}_{role}": fit[f"{name}_{state}"] for name, (role, state) in VOLATILITY_STATES})
+    early = returns[:"2024-05-19"]
+    assert _filter_chain(early, fit)[0] >= -len(early) * (math.log(early.std(ddof=0)) + 0.5) - 1e-6
+
+    def once_ended(values, length):
+        ended = values.rename("value").set_axis(values.index + pd.Timedelta(length)).rename_axis("ts").reset_index()
+        return pd.merge_asof(signals.sort_values("ts"), ended, on="ts").set_index("signal_id").value
+
+    line = series.smooth(closes, 2 / 13) - series.smooth(closes, 2 / 27)
+    trends = market.daily_trend_regime(tables).query("symbol == 'ELUVUSD'").set_index("bar_day")
+    has_decided = ((days - trends.tma).abs() > 2 * trends.atr).cummax()
+    rising = series.smooth(pd.Series(_filter_chain(returns, fit)[1], returns.index), 0.2)
+    expected = pd.DataFrame(
+        {
+            "regime_up": ~(once_ended(line - series.smooth(line, 0.2), "4h") <= 0),
+            "markov_prob_up_4h": once_ended(rising, "4h"),
+            "trend_regime_1d": once_ended(trends.trend_regime.where(has_decided), "1D"),
+            "vol_prob_low_1d": once_ended(pd.Series(_filter_chain(daily_returns, calm)[1], daily_returns.index), "1D"),
+        }
+    ).reset_index()
+    assert_same_rows(result[list(expected)], expected, 1e-5)
+    coded = result.dropna(subset=["trend_regime_1d", "vol_prob_low_1d"])
+    assert result.regime_code_1d.count() == len(coded)
+    assert (coded.regime_code_1d == 2 * (coded.trend_regime_1d == "BULL") + (coded.vol_prob_low_1d > 0.5)).all()
+
+
+def trade_entry_snapshots(result, tables):
+    book = outcomes.signals_to_trades_run(tables).merge(tables["signals"].drop(columns=["symbol", "ts"]))
+    quality = market.entry_quality_panel(tables).rename(columns={"ts": "entry_ts", "prior_1d_ret": "from_bars"})
+    book = book.merge(quality, how="left", on=["symbol", "entry_ts"]).sort_values(["entry_ts", "trade_no"])
+    unchanged = ["signal_id", "trade_no", "symbol", "entry_ts", "pnl_r", "lead_vol_level"]
+    expected = book[[*unchanged, "days_since_prev_break", "rv_3d"]].assign(
+        break_dist_atr=(book.entry_price - book.break_level) / book.atr_at_entry,
+        prior_1d_ret=book.prior_1d_ret.fillna(book.from_bars),
+        win_rate_20=(book.pnl_r > 0).rolling(20, min_periods=1).mean().shift(),
+    )
+    assert_same_rows(result[list(expected)], expected)
+    assert result[REGIME_SETS].notna().any().all()
+
+
+def manifest_coverage_check(result, tables):
+    signals, manifest = tables["signals"], tables.sql("feature_autodetect").query("verdict == 'keep'")
+    stored, assembled = (result[result.input_name == name] for name in ("stored", "assembled"))
+    expected = pd.DataFrame({"input_name": "stored", "feature": manifest.column_name}).assign(
+        feature_kind=manifest.feature_kind,
+        present=manifest.column_name.isin(signals.columns),
+        n_rows=len(signals),
+        n_missing=signals.reindex(columns=manifest.column_name).isna().sum().to_numpy(),
+        passes=False,
+    )
+    assert_same_rows(stored, expected)
+    assert sorted(assembled.feature) == sorted(stored.feature) and assembled.passes.all()
+
+
+def pinned_regression_run(result, tables):
+    assert len(result) == 10 and not result.duplicated(["side", "output_name"]).any()
+    assert (result.matches == (result.baseline_fingerprint == result.current_fingerprint)).all()
+    scanned, traded = (result[result.output_name.isin(names)] for names in (["strength", "signals"], ["trades"]))
+    assert scanned.matches.all() and (scanned.n_baseline == scanned.n_current).all()
+    assert (traded.matches == (traded.n_baseline == 0)).all() and traded.n_baseline.any()
+
+
+def scan_to_score_run(result, tables):
+    for side, scan in (("short", entries.short_signals), ("long", entries.scan_long_signals)):
+        rows, signals = result[result.side == side], scan(tables)
+        assert_same_rows(rows[["symbol", "ts"]], signals[["symbol", "ts"]])
+        assert_same_rows(rows[rows.traded][OUTCOME], outcomes.book(tables, signals).reindex(columns=OUTCOME))
+        assert rows.sort_values(["p_raw", "p_cal"]).p_cal.is_monotonic_increasing
+        assert rows.n_tests.any() or (rows.p_cal == rows.p_raw).all()
+    assert result.p_raw.between(0, 1).all() and result.p_cal.between(0, 1).all()
+    assert (result.p_oos.notna() == (result.n_tests > 0)).all()
+    assert result[REGIME_SETS].notna().any().all() and result[~result.traded][REGIME_SETS].isna().all(axis=None)
+
+
+def screen_to_deployment_run(result, tables):
+    numeric = set(tables.sql("feature_autodetect").query("verdict == 'keep' and feature_kind == 'numeric'").column_name)
+    taken = set(tables.sql("strongest_features").feature) or numeric
+    # In the made-up trades only rs_pct tells anything, and its ties leave an end decile too small to be screened.
+    cv_models_oof(result, tables, least_auc=0.6 if "rs_pct" in taken else 0)
+    assert set(result.numeric_features) == {"|".join(sorted(numeric & taken))}
+    in_scope = (result.scope_name == "all") | (result.risk_on == 1)
+    assert (result.take_trade == (in_scope & (result.p_cal >= result.threshold_pct / 100))).all()
+    assert result.sort_values([result.model_name[0], "p_cal"]).p_cal.is_monotonic_increasing

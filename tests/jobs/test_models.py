@@ -13,10 +13,11 @@ from candlemill.modelling.classifiers import BoostedTrees, Classifier, Logistic
 from candlemill.modelling.encoding import Encoding, Features, training_facts
 from candlemill.modelling.experiment import fit_splits, held_out_scores
 from candlemill.modelling.golden import SamplePlan
-from candlemill.modelling.signal_filter import SignalFilter, load_calibration
+from candlemill.modelling.importance import HeldOut, attributions
+from candlemill.modelling.signal_filter import SignalFilter, fit_filters, load_calibration
 from candlemill.modelling.splits import Split, TimeFolds
 from candlemill.modelling.training_set import interactions, training_set
-from candlemill.modelling.trees import Leaf, leaves_of, log_odds, shapley_values
+from candlemill.modelling.trees import Leaf, admitted_counts, leaves_of, log_odds, shapley_values
 from candlemill.operators.blocks import BlockSplits
 from candlemill.plans import deployment, training
 from candlemill.sources.columns import MissingColumns
@@ -52,10 +53,20 @@ def test_an_encoding_is_learnt_from_the_training_rows_alone(spark):
     frame = spark.createDataFrame(rows, "trade_id long, label int, x double, constant double, kind string")
     (facts,) = training_facts(frame, ["trade_id < 3"], Features(["x", "constant"], ["kind"], impute=True)).values()
     assert facts.encoding == Encoding({"x": 2.0}, {"kind": ["a", "b"]}, {"kind": "b"})
-    vectors = [list(row.features) for row in facts.encoding.encode(frame).orderBy("trade_id").collect()]
+    vectors = [list(row.features.toArray()) for row in facts.encoding.encode(frame).orderBy("trade_id").collect()]
     assert vectors[2:] == [[2.0, 1.0, 0.0], [99.0, 0.0, 0.0]]
 
 
+def test_every_category_reaches_the_manifest_and_a_rare_one_moves_the_score(spark, tmp_path):
+    kind = "IF(id < 5, 'rare', concat('kind', id div 2 % 499)) AS kind"
+    rows = spark.range(8000).selectExpr("id AS trade_id", "int(id < 5 OR id % 2 = 0) AS label", kind)
+    (fit,) = fit_splits(rows, [Split(0, "true", "trade_id IN (0, 100)")], Features([], ["kind"]), {"p": Logistic()})
+    fit.models["p"].save(spark, str(tmp_path))
+    assert len(Classifier.load(spark, str(tmp_path)).encoding.categories["kind"]) == 500
+    (_, rare), (_, usual) = rows_of(fit.test_scores(), "trade_id", "p")
+    assert rare > 0.8 > 0.6 > usual
+
+
 def test_one_class_gives_that_class_and_no_rows_give_a_half(spark):
     rows = spark.createDataFrame([(0, 1, 1.0), (1, 1, 2.0), (2, 0, 3.0)], "trade_id long, label int, x double")
     splits = [Split(0, "trade_id < 2", "trade_id = 2"), Split(1, "false", "trade_id = 0")]
@@ -80,7 +91,8 @@ def test_outcomes_of_a_fold_never_influence_its_scores(spark, sample, out):
 
 def test_training_writes_quality_threshold_and_model(spark, sample, out):
     paths = sample.path("trades"), sample.path("signals"), out
-    training.train_filter(spark, *paths, "y_mfe", BlockSplits(max_splits=2), SMALL_TREES)
+    training.train_filter(spark, *paths, "y_mfe", BlockSplits(max_splits=2), SMALL_TREES, INTERACTING, True)
+    assert "rs_pct__x__adx_1h" in document(out, "model/manifest.json")["encoding"]["numbers"]
     assert sorted(csv_table(out, "quality").split_no) == [1, 2]
     assert 0.1 <= document(out, "threshold.json")["threshold"] <= 0.9
     assert "retest" in document(out, "model/manifest.json")["encoding"]["categories"]["pullback_type"]
@@ -129,7 +141,18 @@ def test_shapley_values_equal_the_mean_over_all_orders_of_the_slots():
     for (column, example), order, place in product(enumerate(examples.T), permutations(range(3)), range(3)):
         gain = expectation(example, order[: place + 1]) - expectation(example, order[:place])
         expected[order[place], column] += gain / 6
-    np.testing.assert_allclose(shapley_values(leaves, examples), expected, atol=1e-12)
+    background = admitted_counts(leaves, examples) / 6
+    np.testing.assert_allclose(shapley_values(leaves, examples, background), expected, atol=1e-12)
+
+
+def test_attributions_do_not_depend_on_how_the_rows_are_dealt(training_rows):
+    fits = fit_filters(training_rows, [Split(1, "trade_id % 4 > 0", "trade_id % 4 = 0")], SMALL_TREES)
+    whole, dealt = (
+        collected(attributions(HeldOut.of(fits, "score", 1, hand_rows), ["rs_pct", "adx_1h", "entry_rule"]))
+        for hand_rows in (10_000, 100)
+    )
+    assert whole.rs_pct.any()
+    assert_same_rows(dealt, whole)
 
 
 def test_a_deployment_agrees_with_its_calibration(spark, sample, out):
@@ -146,12 +169,41 @@ def test_a_deployment_agrees_with_its_calibration(spark, sample, out):
     assert_same_rows(collected(rescored), parquet_table(f"{out}/calibration", "scores")[["trade_id", model]])
 
 
-def test_golden_rows_are_repeatable_and_can_carry_scores(spark, sample, saved, out):
-    plan = SamplePlan(n_trades=50, n_symbols=3)
+def test_golden_rows_are_repeatable_and_carry_the_scores_of_their_signals(spark, sample, fitted, saved, out):
+    plan, trades = SamplePlan(n_trades=50, n_symbols=3), sample.path("trades")
     sample.stored_trades().repartition(5).write.parquet(f"{out}/shuffled")
     plain = collected(deployment.export_golden_rows(spark, f"{out}/shuffled", out, plan))
-    scored = collected(deployment.export_golden_rows(spark, sample.path("trades"), out, plan, saved))
+    scored = collected(deployment.export_golden_rows(spark, trades, out, plan, saved, sample.path("signals")))
     assert_same_rows(scored[plain.columns], plain)
-    assert len(scored) == 50 and scored.p_cal.between(0, 1).all()
+
+    matched = training_set(sample.trades(), sample.signals()).select("trade_id", "signal_id")
+    batch = collected(matched.join(fitted.score(sample.signals()), "signal_id").select("trade_id", "p_raw", "p_cal"))
+    assert len(scored) == 50
+    assert_same_rows(scored[batch.columns], batch[batch.trade_id.isin(scored.trade_id)])
+
+    sample.signals().drop("atr_1h").write.parquet(f"{out}/incomplete")
+    with pytest.raises(MissingColumns, match="atr_1h"):
+        deployment.export_golden_rows(spark, trades, out, plan, saved, f"{out}/incomplete")
     with pytest.raises(MissingColumns, match="rs_pct"):
         deployment.export_golden_rows(spark, sample.path("oof_scores"), out)
+
+
+def test_assembled_features_score_strictly_and_later_data_change_no_earlier_row(spark, sample, saved, out):
+    now = "TIMESTAMP '2024-06-02 13:35:00'"
+    for table, time in (("signals", "ts"), ("bars", "ts"), ("trades", "entry_ts")):
+        spark.read.parquet(sample.path(table)).where(f"{time} < {now}").write.parquet(f"{out}/{table}")
+    then = collected(deployment.assemble_features(spark, f"{out}/signals", f"{out}/bars", f"{out}/trades", out))
+    later = deployment.assemble_features(spark, *map(sample.path, ("signals", "bars", "trades")), out)
+    assert 100 < len(then) < later.count() - 100
+    assert_same_rows(collected(later.where(f"ts < {now}")), then)
+    scores = collected(deployment.score_signals(spark, f"{out}/latest/features", saved, f"{out}/scores"))
+    assert scores.p_cal.between(0, 1).all()
+
+
+def test_a_manifest_check_names_every_absent_feature(spark, sample, out):
+    deployment.write_manifest(spark, sample.path("trades"), f"{out}/manifest")
+    manifest = f"{out}/manifest/latest/features.json"
+    assert collected(deployment.check_manifest(spark, manifest, {"trades": sample.path("trades")}, out)).passes.all()
+    with pytest.raises(MissingColumns, match="^stored: ") as failure:
+        deployment.check_manifest(spark, manifest, {"stored": sample.path("signals")}, out)
+    assert set(failure.value.names) == set(parquet_table(out, "coverage").query("not present").feature) > {"rv_3d"}

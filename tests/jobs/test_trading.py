@@ -7,10 +7,24 @@ import json
 import pytest
 
 from candlemill.functions.times import Period
-from candlemill.plans import backtests, deployment, market_tables, policies, reports, scans, sweeps, trade_research
-from candlemill.trading.book import Sizing, TradingRules
+from candlemill.operators.search import BarIndex
+from candlemill.plans import (
+    backtests,
+    deployment,
+    market_tables,
+    policies,
+    reports,
+    scans,
+    studies,
+    sweeps,
+    trade_research,
+)
+from candlemill.plans.upkeep import BaselineMismatch
+from candlemill.sources.bars import packed_bars
+from candlemill.trading import orders, vwap
+from candlemill.trading.book import Sizing, TradingRules, trade
 from candlemill.trading.gates import MarketGates, Policy, ProbabilityGate
-from candlemill.trading.orders import ExitRule
+from candlemill.trading.orders import Costs, ExitRule
 from candlemill.trading.short_entries import ShortEntry
 from tests.expected import outcomes
 from tests.frames import assert_same_rows, collected, rows_of
@@ -44,6 +58,36 @@ def test_preflight_notes_its_counts_and_strict_mode_names_the_symbols(spark, sam
         scans.preflight(spark, *paths, strict=True)
 
 
+def test_strict_preflight_accounts_for_every_symbol_without_bars(spark, sample, out):
+    columns = "id AS signal_id", "concat('NO', id) AS symbol", "TIMESTAMP '2024-01-01' AS ts", "1D AS entry"
+    spark.range(160).selectExpr(*columns).write.parquet(f"{out}/signals")
+    with pytest.raises(scans.SymbolsWithoutBars, match="160 symbols: .* and 60 more") as failure:
+        scans.preflight(spark, f"{out}/signals", sample.path("bars"), out, strict=True)
+    assert spark.read.parquet(str(failure.value).split()[-1]).count() == 160 and not runs(out)
+
+
+def test_the_sample_holds_all_four_daily_regimes(spark, sample, out):
+    regimes = market_tables.build_regimes(spark, sample.path("bars"), out)
+    assert rows_of(regimes.select("regime_code").dropna().distinct()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_stop_out_at_the_volume_weighted_level_loses_one_unit_of_risk(spark):
+    # The weighted price is 100 up to the entries at 104 and 96. With a range of 1, the stop lies at 98, or is clamped.
+    prices = ["array(100D, 100D, 90D)[id] AS " + name for name in ("open", "high", "low", "close")]
+    stamps = "id AS bar_id", "'A' AS symbol", "timestamp(300 * id) AS ts"
+    lake = spark.range(3).selectExpr(*stamps, *prices, "1D AS volume")
+    signals = spark.range(2).selectExpr(
+        "id AS signal_id", "'A' AS symbol", "timestamp(300) AS ts", "'long' AS side",
+        "104D - 8 * id AS entry", "1D AS atr", "99D AS break_level",
+    )
+    index = BarIndex.of(packed_bars(lake))
+    labelled = vwap.label(orders.enter(signals, index, Costs(0.0, 0.0)), index, [ExitRule(vwap_mode="static")])
+    book = trade(labelled, rules=TradingRules(locks=None))
+    real, clamped = rows_of(book, "signal_id", "initial_stop", "risk", "pnl_r", "qty", "pnl")
+    assert real == pytest.approx((0, 98, 6, -1, 100 / 6, -100))
+    assert clamped == pytest.approx((1, 96, 2, 0, 50, 0), abs=1e-5)
+
+
 def test_attaching_predictions_reports_the_matches(spark, sample, out):
     attached = collected(scans.attach_predictions(spark, sample.path("signals"), sample.path("predictions"), out))
     assert document(out, "coverage.json") == {"n_signals": len(attached), "n_matched": attached.meta_p.count()}
@@ -101,6 +145,34 @@ def test_a_sweep_reuses_stored_signals_and_finished_settings(spark, scanned, out
     assert rows_of(summary, "variant", "n_trades") == [(second_key, both.set_index("variant").n_trades[second_key])]
 
 
+def test_a_stopped_sweep_keeps_its_finished_waves_and_new_bars_start_a_new_one(spark, scanned, out, monkeypatch):
+    lake, commit_wave = spark.read.parquet(scanned[0]), sweeps._commit_wave
+    lake.where("ts < '2024-06-04'").write.parquet(f"{out}/lake")
+
+    def stop_after_one(folder, *wave):
+        commit_wave(folder, *wave)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sweeps, "_commit_wave", stop_after_one)
+        sweeps.sweep_long(spark, f"{out}/lake", scanned[1], out)
+    saved = document(f"{out}/results")["keys"]
+    resumed = collected(sweeps.sweep_long(spark, f"{out}/lake", scanned[1], out, n_waves=1))
+    assert len(saved) == 2 and sorted(saved + document(f"{out}/results")["keys"]) == sorted(resumed.variant)
+    assert len(runs(f"{out}/signals")) == 1
+
+    lake.where("ts >= '2024-06-04'").write.parquet(f"{out}/lake", mode="append")
+    renewed = collected(sweeps.sweep_long(spark, f"{out}/lake", scanned[1], out, n_waves=1))
+    assert len(runs(f"{out}/signals")) == 2 and not set(renewed.variant) & set(resumed.variant)
+
+
+def test_a_regression_check_lists_the_outputs_that_changed(spark, scanned, out):
+    studies.pin_studies(spark, *scanned, f"{out}/baseline")
+    with pytest.raises(BaselineMismatch, match="long trades .* short trades") as failure:
+        studies.check_studies(spark, *scanned, f"{out}/baseline", out, exit_rule=ExitRule(tp_mult=3))
+    assert "signals" not in str(failure.value) and "strength" not in str(failure.value)
+
+
 def test_a_failing_policy_stops_no_other_and_finished_ones_are_skipped(spark, sample, out):
     paths = (*(sample.path(name) for name in ("signals", "bars", "predictions")), out)
     wanted = [Policy("all"), Policy("no such gate")]

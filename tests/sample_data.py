@@ -82,6 +82,10 @@ def _history(random, symbol, thin_days, n_dense):
     thin = [dense[0].floor("D") - pd.Timedelta(hours=8 * n + 72) for n in range(3 * thin_days, 0, -1)]
     n = len(thin) + len(dense)
     moves = random.normal(0.0002, 0.002, n) + np.repeat(random.normal(0, 0.0007, n // 30 + 1), 30)[:n]
+    if thin_days > 415:
+        # A crash and a recovery, once the long average exists, make a short bear market.
+        moves[3 * 402 : 3 * 405] -= 0.05
+        moves[3 * 412 : 3 * 415] += 0.05
     volume = np.round(random.lognormal(7, 0.8, n))
     halted = slice(None) if symbol == "FLATUSD" else slice(n - 200, n - 170)
     moves[halted], volume[halted] = 0, 0
