@@ -65,7 +65,8 @@ def embedding_components(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be in (0, 1], not {threshold}")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(has_direction(), F.col("embedding")).alias("embedding"))
+    usable = F.when(has_direction(), F.col("embedding"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("embedding"))
     copies = rows.dropna().groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"))
     kinds = stored(copies.withColumn("kind", F.monotonically_increasing_id()))
     trees = ProjectionTrees.grown(*extent(kinds), threshold, settings)

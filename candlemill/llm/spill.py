@@ -30,8 +30,9 @@ class Workspace:
 
     def joined(self, parts: Iterable[np.ndarray], dtype: type) -> np.ndarray:
         """The parts end to end, without holding more than one of them."""
-        with tempfile.SpooledTemporaryFile(self.rows * np.dtype(dtype).itemsize, dir=_spill_folder()) as file:
-            size = sum(file.write(part.astype(dtype, copy=False).tobytes()) for part in parts) // np.dtype(dtype).itemsize
+        width = np.dtype(dtype).itemsize
+        with tempfile.SpooledTemporaryFile(self.rows * width, dir=_spill_folder()) as file:
+            size = sum(file.write(part.astype(dtype, copy=False).tobytes()) for part in parts) // width
             file.seek(0)
             return np.frombuffer(file.read(), dtype) if size <= self.rows else _map(file, (size,), dtype)
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.llm.arrays import GOLDEN, LAST, bounds_of, covered, mix, owners_of, ranges, run_bounds, true_runs
+from candlemill.llm.arrays import GOLDEN, LAST, bounds_of, covered, mix, owners_of, run_bounds, true_runs
 from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, Block, Blocks, Census
 from candlemill.llm.frames import numbers
 from candlemill.llm.induced_sort import PADDING, suffix_array
@@ -151,7 +151,7 @@ def _passages(blocks: Blocks, length: int, anchor_copies: int) -> DataFrame:
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return Texts(data[ranges(starts, lengths)], bounds_of(lengths)).to_arrow().cast(pa.binary())
+    return pa.array([data[start:end].tobytes() for start, end in zip(starts, starts + lengths)], pa.binary())
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], length: int, space: Workspace) -> Iterator[pa.RecordBatch]:

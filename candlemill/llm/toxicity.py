@@ -151,7 +151,7 @@ def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings) -> pa.Table:
-    """The terms that most favour toxic examples: the log-likelihood ``gain`` per toxic one, and the clean ones' ``cost``."""
+    """The terms that most favour toxic examples, with the log-likelihood ``gain`` of each and the others' ``cost``."""
     size = block_bytes(examples)
 
     def count(batches):

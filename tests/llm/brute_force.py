@@ -105,7 +105,8 @@ def assert_good_neighbours(found, rows, every, k=5):
     _, ids, cosines = _cosines(rows)
     at, fifth = dict(zip(ids.tolist(), range(len(ids)))), np.sort(cosines)[:, -k]
     found = sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[:2] for row in found] == [(one, rank + 1) for one in sorted(at) if one % every == 0 for rank in range(k)]
+    queries = [one for one in sorted(at) if one % every == 0]
+    assert [row[:2] for row in found] == [(one, rank + 1) for one in queries for rank in range(k)]
     assert all(abs(score - cosines[at[query], at[other]]) < 1e-12 for query, _, other, score in found)
     assert np.mean([score >= fifth[at[query]] - 1e-12 for query, _, _, score in found]) >= 0.9
 

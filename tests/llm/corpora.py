@@ -30,7 +30,8 @@ def repetitive_corpus(seed=1):
     texts = [prose(rng, rng.randint(1, 90)) for _ in range(40)]
     texts += [base] * 25 + [edited(rng, base, rng.randint(1, 5)) for _ in range(45)] + [base.upper()]
     texts += [f"{prose(rng, 20)} {passage}\n{prose(rng, 9)} {passage}" for _ in range(20)]
-    texts += [long, edited(rng, long, 30), "ha " * 400, "ha " * 20, "x" * 700, "x" * 699 + "y", passage.replace(" ", "  ")]
+    texts += [long, edited(rng, long, 30), "ha " * 400, "ha " * 20, "x" * 700, "x" * 699 + "y"]
+    texts += [passage.replace(" ", "  ")]
     texts += [None, None, "", " \n\t", "one", "ONE", "one two", "two one", "a\x00b\xa0c", "a\x00b\xa0c"]
     rows = list(zip(rng.sample(range(-50, 5000), len(texts)), texts))
     return [*rows, rows[0], rows[41], (rows[1][0], prose(rng, 50)), (None, base), (None, prose(rng, 40)), (None, None)]

@@ -71,7 +71,8 @@ def test_source_mix(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "n_folds", "fold"), [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)]
+    ("query", "label", "n_folds", "fold"),
+    [(queries.quality_scores, "quality", 5, 0), (queries.toxicity_scores, "toxic", 4, 2)],
 )
 def test_scores_are_accurate_on_the_held_out_fold_and_blind_to_its_labels(
     spark, corpus_dir, tmp_path, query, label, n_folds, fold
@@ -106,8 +107,8 @@ def planted_rows():
 
 @pytest.mark.parametrize("rows", [planted_rows(), []])
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, model_path, rows):
-    source = F.when(F.col("doc_id") % 2 == 0, "even")
-    docs = documents(spark, rows, "score", "n_removed", "size").withColumns({"source": source, "n_chars": F.length("text")})
+    more = {"source": F.when(F.col("doc_id") % 2 == 0, "even"), "n_chars": F.length("text")}
+    docs = documents(spark, rows, "score", "n_removed", "size").withColumns(more)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(80).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
 

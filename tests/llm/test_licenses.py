@@ -10,13 +10,13 @@ from candlemill.llm.licenses import read_catalogue, scan_licenses
 from tests.llm.corpora import documents
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
-BRITISH = MIT.replace("sublicense", "sub-licence").replace("COPYRIGHT HOLDERS", "copyright owners").replace(" and ", " & ")
-BULLETS = BSD_CONDITIONS.replace("1. ", " * ").replace("2. ", " * ")
+BRITISH = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "owners").replace(" and ", " & ")
+BULLETED = BSD_CONDITIONS.replace("1. ", " * ").replace("2. ", " * ") + BSD_DISCLAIMER
 CASES = [
     (MIT, "MIT", ["MIT"]),
     ("MIT License\r\n\r\nCopyright (c) 2020 Nobody Inc.\r\n" + MIT.upper(), "MIT", ["MIT"]),
     (textwrap.indent("© Nobody\n" + textwrap.fill(BRITISH, 31), "// "), "MIT", ["MIT"]),
-    ("Copyright 1999 Nobody\nAll rights reserved." + BULLETS + BSD_DISCLAIMER, "BSD-2-Clause", ["BSD-2-Clause", RESERVED]),
+    ("Copyright 1999 Nobody\nAll rights reserved." + BULLETED, "BSD-2-Clause", ["BSD-2-Clause", RESERVED]),
     (MIT.replace("free of charge", "for a fee"), None, []),
     (MIT + "The Software shall be used for good.", None, []),
     ("Some words.\n" * 50_000 + "Licenced under CC BY-NC 4.0!", None, ["CC-BY-NC-4.0"]),

@@ -14,8 +14,8 @@ from candlemill.llm.piece_model import PieceModel
 from candlemill.llm.tokenizing import BatchDecoder, BatchEncoder, decode, encode, load_model
 from tests.llm.corpora import documents, repetitive_corpus
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "<s>", "<unk>", "<0x41>", "the", "ing", "a", "aaa", "==", "-"]
-FRAGMENTS += [");", "*/", "1", "é", "語", "\x00", "\U0001f600", "\U00010348", "�"]
+FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "<s>", "<unk>", "<0x41>", "the", "ing", "a", "aaa"]
+FRAGMENTS += ["==", "-", ");", "*/", "1", "é", "語", "\x00", "\U0001f600", "\U00010348", "�"]
 TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=4)), max_size=25).map("".join)
 
 

@@ -48,8 +48,8 @@ def test_a_forest_parts_pairs_at_the_threshold_about_as_rarely_as_asked():
     ones, across = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     across = unit(across - ones * (across * ones).sum(axis=1, keepdims=True))
     trees = ProjectionTrees.grown(10**5, 64, 0.9, ForestSettings(miss_rate=0.02))
-    roots = np.arange(trees.n_trees, 2 * trees.n_trees)
-    left, right = (set(zip(*trees.descend(side, roots, trees.depth))) for side in (ones, 0.9 * ones + 0.19**0.5 * across))
+    roots, others = np.arange(trees.n_trees, 2 * trees.n_trees), 0.9 * ones + 0.19**0.5 * across
+    left, right = (set(zip(*trees.descend(side, roots, trees.depth))) for side in (ones, others))
     assert 0.96 < len({row for row, _ in left & right}) / 2000 < 0.999
 
 
