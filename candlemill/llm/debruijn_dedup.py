@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.llm.arrays import LAST, Groups, bounds_of, covered, mix, ranges, true_runs
+from candlemill.llm.arrays import LAST, Groups, bounds_of, covered, mix, positions_in, ranges, true_runs
 from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, PARCELS, Block, Blocks, Census, gather
 from candlemill.llm.frames import numbers
 from candlemill.llm.texts import Words, window_hashes
 
 RESULT = "n_words long, n_removed long, kept_text string"
+CLAIMS = "block long, place long, n_edges long, digest long"
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -47,11 +48,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     added = StructType.fromDDL(RESULT)
     blocks = Blocks(docs.drop(*added.names))
     walks = _walks_of_repeated_edges(blocks, width).groupBy("block")
-    paths = nonbranching_paths(walks.applyInArrow(_coloured_edges, "source long, colour int"))
-    later = walks.applyInArrow(_later_walks, "source long, place long")
-    claims = later.join(_spelled(blocks, paths, width), "source").select(
-        F.shiftright("place", OFFSET_BITS).alias("block"), "place", "n_edges", "digest"
-    )
+    paths = nonbranching_paths(walks.applyInArrow(_coloured_edges, "source long, colour long"))
+    claims = walks.cogroup(_spelled(blocks, paths, width).groupBy("block")).applyInArrow(_claims, CLAIMS)
     return blocks.annotate(claims, lambda block, mail: _cut(block, mail, width), added)
 
 
@@ -95,27 +93,37 @@ def _traced(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return sources[later], places[later]
 
 
-def _later_walks(parcels: pa.Table) -> pa.Table:
-    sources, places = _traced(parcels)
-    return pa.table({"source": sources, "place": places})
-
-
 def _coloured_edges(parcels: pa.Table) -> pa.Table:
     sources, places = _traced(parcels)
     edges = Groups(sources)
-    return pa.table({"source": edges.keys, "colour": edges.reduce(np.add, mix(places - sources)).astype(np.int32)})
+    return pa.table({"source": edges.keys, "colour": edges.reduce(np.add, mix(places - sources)).view(np.int64)})
 
 
 def _spelled(blocks: Blocks, paths: DataFrame, width: int) -> DataFrame:
-    """Paths with a ``digest`` of their words. They share no edge, so a block is asked less often than it has words."""
+    """Paths with a ``digest`` of their words, addressed like the walks of their first edge.
+
+    Paths share no edge, so a block is asked for fewer of them than it has words.
+    """
+    n_addresses = blocks.count
 
     def spell(block, asked):
         sources, n_edges = numbers(asked, "source", "n_edges")
-        digests = _digests(block.texts.words(), sources & OFFSET_MASK, n_edges + width - 1)
-        return pa.table({"source": sources, "n_edges": n_edges, "digest": digests})
+        words, starts = block.texts.words(), sources & OFFSET_MASK
+        addresses = window_hashes(words.hashes(), width)[starts] % n_addresses
+        digests = _digests(words, starts, n_edges + width - 1)
+        return pa.table({"block": addresses.view(np.int64), "source": sources, "n_edges": n_edges, "digest": digests})
 
     addressed = paths.withColumn("block", F.shiftright("source", OFFSET_BITS))
-    return blocks.meet(addressed, spell, "source long, n_edges long, digest long")
+    return blocks.meet(addressed, spell, "block long, source long, n_edges long, digest long")
+
+
+def _claims(walks: pa.Table, paths: pa.Table) -> pa.Table:
+    """Whoever walks a path's first edge walks all of it: the ``CLAIMS`` on the blocks of those later walks."""
+    sources, places = _traced(walks)
+    path = positions_in(sources, *numbers(paths, "source"))
+    places, claimed = places[path >= 0], paths.take(path[path >= 0])
+    columns = {name: claimed[name] for name in ("n_edges", "digest")}
+    return pa.table({"block": places >> OFFSET_BITS, "place": places, **columns})
 
 
 def _digests(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
