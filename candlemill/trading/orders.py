@@ -19,6 +19,8 @@ from candlemill.sources.tables import DIRECTION
 
 TRAIL_MODES = ("close", "extreme", "off")
 VWAP_MODES = ("static", "dynamic")
+# Where the volume-weighted price starts, and what that needs to know of a signal.
+VWAP_ANCHORS = {"breakout": ("break_level",), "signal": ("break_level", "break_ts"), "entry": ()}
 # The factors on stop and target while the benchmark's MACD is negative, and while line and histogram are positive.
 MARKET_SCALES = {"sl_mult": (1.15, 0.9), "tp_mult": (0.85, 1.15)}
 MARKET_STATE = ("bench_macd_hist_4h", "bench_macd_line_4h")
@@ -42,7 +44,7 @@ class ExitRule:
 
     ``market_scaled`` adjusts both by ``MARKET_SCALES``. With a ``trail_mode``, ``first_share`` of the position
     leaves at a first target and the rest is trailed; see ``trailing``. With a ``vwap_mode`` the levels of a long
-    lie around the volume-weighted price since its breakout; see ``vwap``.
+    lie around the volume-weighted price since its ``vwap_anchor``; see ``vwap``.
     """
 
     sl_mult: float = 2.0
@@ -54,25 +56,30 @@ class ExitRule:
     first_share: float = 0.5
     trail_mult: float = 1.0
     vwap_mode: str = ""
+    vwap_anchor: str = "breakout"
 
     def __post_init__(self) -> None:
         if self.trail_mode not in ("", *TRAIL_MODES) or self.vwap_mode not in ("", *VWAP_MODES):
             raise ValueError(f"trail_mode must be one of {TRAIL_MODES} and vwap_mode one of {VWAP_MODES}, or empty")
-        if self.trail_mode and self.vwap_mode:
-            raise ValueError("a rule has a trail_mode or a vwap_mode, not both")
+        if self.vwap_anchor not in VWAP_ANCHORS:
+            raise ValueError(f"vwap_anchor must be one of {tuple(VWAP_ANCHORS)}")
+        if self.trail_mode and self.vwap_mode == "dynamic":
+            raise ValueError("levels that move with every bar cannot be trailed as well")
 
     @property
     def tag(self) -> str:
         """A readable name that no rule with other exits has."""
         trail = f"take{self.first_share:g}at{self.first_target_mult:g}_trail{self.trail_mult:g}{self.trail_mode}"
         options = {"scaled": self.market_scaled, trail: self.trail_mode, f"vwap-{self.vwap_mode}": self.vwap_mode}
+        options[f"from-{self.vwap_anchor}"] = self.vwap_anchor != "breakout"
         levels = f"sl{self.sl_mult:g}_tp{self.tp_mult:g}_hours{self.limit_hours}"
         return "_".join([levels, *(name for name, is_used in options.items() if is_used)])
 
     @property
     def signal_columns(self) -> tuple[str, ...]:
         """What the rule needs to know of a signal, beyond its side and prices."""
-        return (*(MARKET_STATE if self.market_scaled else ()), *(["break_level"] if self.vwap_mode else ()))
+        anchoring = VWAP_ANCHORS[self.vwap_anchor] if self.vwap_mode else ()
+        return (*(MARKET_STATE if self.market_scaled else ()), *anchoring)
 
 
 def enter(signals: DataFrame, index: BarIndex, costs: Costs = Costs()) -> DataFrame:

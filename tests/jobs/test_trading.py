@@ -21,7 +21,7 @@ from candlemill.plans import (
 )
 from candlemill.plans.upkeep import BaselineMismatch
 from candlemill.sources.bars import packed_bars
-from candlemill.trading import orders, vwap
+from candlemill.trading import labels, orders
 from candlemill.trading.book import Sizing, TradingRules, trade
 from candlemill.trading.gates import MarketGates, Policy, ProbabilityGate
 from candlemill.trading.orders import Costs, ExitRule
@@ -71,23 +71,36 @@ def test_the_sample_holds_all_four_daily_regimes(spark, sample, out):
     assert rows_of(regimes.select("regime_code").dropna().distinct()) == [(0,), (1,), (2,), (3,)]
 
 
-def test_a_stop_out_at_the_volume_weighted_level_loses_one_unit_of_risk(spark):
-    # The weighted price is 100 up to the entries at 104 and 96. With a range of 1, the stop lies at 98, or is clamped.
-    prices = ["array(100D, 100D, 90D)[id] AS " + name for name in ("open", "high", "low", "close")]
+def entered_on_second_bar(spark, prices, entry_prices):
+    """Flat bars of equal volume, and long entries without costs whose average range is 1."""
+    flat = [f"double(array{prices}[id]) AS {name}" for name in ("open", "high", "low", "close")]
     stamps = "id AS bar_id", "'A' AS symbol", "timestamp(300 * id) AS ts"
-    lake = spark.range(3).selectExpr(*stamps, *prices, "1D AS volume")
-    signals = spark.range(2).selectExpr(
-        "id AS signal_id", "'A' AS symbol", "timestamp(300) AS ts", "'long' AS side",
-        "104D - 8 * id AS entry", "1D AS atr", "99D AS break_level",
+    index = BarIndex.of(packed_bars(spark.range(len(prices)).selectExpr(*stamps, *flat, "1D AS volume")))
+    signals = spark.range(len(entry_prices)).selectExpr(
+        "id AS signal_id", "'A' AS symbol", "timestamp(300) AS ts", "'long' AS side", "1D AS atr",
+        f"double(array{entry_prices}[id]) AS entry", "99D AS break_level", "IF(id = 0, ts, NULL) AS break_ts",
     )
-    index = BarIndex.of(packed_bars(lake))
-    labelled = vwap.label(orders.enter(signals, index, Costs(0.0, 0.0)), index, [ExitRule(vwap_mode="static")])
-    book = trade(labelled, rules=TradingRules(locks=None))
+    return orders.enter(signals, index, Costs(0.0, 0.0)), index
+
+
+def test_a_stop_out_at_the_volume_weighted_level_loses_one_unit_of_risk(spark):
+    # The weighted price is 100, so the stop lies at 98 for the entry at 104, and is clamped for that at 96.
+    entries, index = entered_on_second_bar(spark, (100, 100, 90), (104, 96))
+    book = trade(labels.label(entries, index, [ExitRule(vwap_mode="static")]), rules=TradingRules(locks=None))
     real, clamped = rows_of(book, "signal_id", "initial_stop", "risk", "pnl_r", "qty", "pnl")
     assert real == pytest.approx((0, 98, 6, -1, 100 / 6, -100))
     assert clamped == pytest.approx((1, 96, 2, 0, 50, 0), abs=1e-5)
 
 
+def test_a_first_target_and_a_trail_work_around_every_kind_of_anchor(spark):
+    # From the breakout the weighted price is 102: stop 100, first target 107. From the entry bar: 104, 102 and 109.
+    entries, index = entered_on_second_bar(spark, (100, 104, 109, 105), (104, 104))
+    rules = [ExitRule(trail_mode="extreme", vwap_mode="static", vwap_anchor=anchor) for anchor in ("entry", "signal")]
+    found = rows_of(labels.label(entries, index, rules), "exit_tag", "signal_id", "exit_reason", "exit_price", "pnl_r")
+    from_entry, from_breakout = ("trail", 108, (108.5 - 104) / 2), ("trail", 108, (107.5 - 104) / 4)
+    assert [row[2:] for row in found] == [from_entry, from_entry, from_entry, from_breakout]
+
+
 def test_attaching_predictions_reports_the_matches(spark, sample, out):
     attached = collected(scans.attach_predictions(spark, sample.path("signals"), sample.path("predictions"), out))
     assert document(out, "coverage.json") == {"n_signals": len(attached), "n_matched": attached.meta_p.count()}
@@ -186,6 +199,6 @@ def test_a_failing_policy_stops_no_other_and_finished_ones_are_skipped(spark, sa
 
 
 def test_exit_rules_refuse_unknown_or_conflicting_modes():
-    for settings in ({"trail_mode": "sideways"}, {"trail_mode": "close", "vwap_mode": "static"}):
+    for settings in ({"trail_mode": "sideways"}, {"trail_mode": "close", "vwap_mode": "dynamic"}, {"vwap_anchor": "x"}):
         with pytest.raises(ValueError):
             ExitRule(**settings)
