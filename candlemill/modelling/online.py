@@ -105,4 +105,4 @@ def assemble(
     )
     replayed = with_replayed(_combine(signals, parts), matches, trades, (*TRADE_FEATURES, *REGIME_INPUTS))
     columns = *SIGNAL_DETAILS, "trade_id", *FEATURES, *TIME_FEATURES, *REGIME_INPUTS, *LIVE_ONLY, *CODES
-    return with_codes(replayed, thresholds).select(*columns)
+    return with_codes(replayed, thresholds, fall_back_by_row=True).select(*columns)

@@ -64,27 +64,36 @@ def find_cutpoints(trades: DataFrame) -> Cutpoints:
     )
 
 
-def _daily_codes(columns: Sequence[str]) -> dict[str, Column]:
-    """Trend and volatility from their labels; a store without those columns falls back on the combined code."""
+def _daily_codes(columns: Sequence[str], by_row: bool) -> dict[str, Column]:
+    """Trend and volatility from their labels; a store without those columns falls back on the combined code.
+
+    With ``by_row`` every row without a known label falls back, for volatility first on the calm state's probability.
+    """
     combined = F.when(F.col("regime_code_1d").between(0, 3), F.col("regime_code_1d"))
-    codes = {"trend_code": (combined >= 2).cast("int"), "vol_code": 1 - combined % 2}
+    trend, volatility = [(combined >= 2).cast("int")], [1 - combined % 2]
+    if by_row and "vol_prob_low_1d" in columns:
+        volatility.insert(0, (F.col("vol_prob_low_1d") < 0.5).cast("int"))
     if "trend_regime_1d" in columns:
         label = F.upper("trend_regime_1d")
-        codes["trend_code"] = F.when(label.contains("BEAR"), 0).when(label.contains("BULL"), 1)
+        trend.insert(0, F.when(label.contains("BEAR"), 0).when(label.contains("BULL"), 1))
     if "vol_regime_1d" in columns:
         label = F.upper("vol_regime_1d")
-        codes["vol_code"] = F.when(label.contains("HIGH"), 1).when(label.contains("LOW"), 0)
-    return codes
+        volatility.insert(0, F.when(label.contains("HIGH"), 1).when(label.contains("LOW"), 0))
+    codes = {"trend_code": trend, "vol_code": volatility}
+    return {name: F.coalesce(*sources) if by_row else sources[0] for name, sources in codes.items()}
+
 
+def with_codes(trades: DataFrame, cutpoints: Cutpoints | None = None, fall_back_by_row: bool = False) -> DataFrame:
+    """Add ``CODES``, each null if any of its inputs is. Cutpoints default to those of these trades.
 
-def with_codes(trades: DataFrame, cutpoints: Cutpoints | None = None) -> DataFrame:
-    """Add ``CODES``, each null if any of its inputs is. Cutpoints default to those of these trades."""
+    Scoring sets ``fall_back_by_row``, so that a row with an unknown daily label still gets its codes if it can.
+    """
     cutpoints = cutpoints or find_cutpoints(trades)
     rate, band = F.col("funding_rate"), cutpoints.funding_band
     lead_rising = (F.col("lead_trend_slope") > 0).cast("int")
     lead_turbulent = (cutpoints.tercile("lead_vol_level") == 2).cast("int")
     basic = {
-        **_daily_codes(trades.columns),
+        **_daily_codes(trades.columns, fall_back_by_row),
         "funding_code": (rate >= band).cast("int") - (rate <= -band).cast("int"),
         "oi_code": cutpoints.tercile(cutpoints.open_interest_column) - 1,
         **{code: cutpoints.tercile(name) for code, name in TERCILE_CODES.items()},

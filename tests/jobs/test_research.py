@@ -8,6 +8,7 @@ import pytest
 from candlemill.operators.blocks import BlockSplits
 from candlemill.plans import backfills, reports, trade_research
 from candlemill.research.enrichment import FUNDING_COLUMNS
+from candlemill.research.regime_codes import with_codes
 from candlemill.research.targets import with_targets
 from candlemill.sources.columns import MissingColumns
 from candlemill.sources.tables import ENTRY_QUALITY_FEATURES
@@ -92,3 +93,11 @@ def test_a_store_without_variants_is_reported_as_one_run(spark, tmp_path, out):
 
     reports.summarise_runs(spark, str(tmp_path / "trades.csv"), out)
     assert "profit_factor  2.0\n" in "".join(part.read_text() for part in latest(out).glob("summary/part-*"))
+
+
+def test_scoring_falls_back_on_probability_and_code_row_by_row(spark):
+    rows = [(0, "BEAR", "HIGH_VOL", 0.9, 3), (1, "sideways", "UNKNOWN", 0.2, 3), (2, None, None, None, 1)]
+    schema = "id int, trend_regime_1d string, vol_regime_1d string, vol_prob_low_1d double, regime_code_1d int"
+    research, scoring = (with_codes(spark.createDataFrame(rows, schema), None, by_row) for by_row in (False, True))
+    assert rows_of(research, "id", "trend_code", "vol_code") == [(0, 0, 1), (1, None, None), (2, None, None)]
+    assert rows_of(scoring, "id", "trend_code", "vol_code") == [(0, 0, 1), (1, 1, 1), (2, 0, 0)]
