@@ -31,6 +31,7 @@ from candlemill.session import checkpointed
 
 # ``leading`` and ``tokens`` are null for a set that can link with nothing, or that is a copy within its block.
 SETS = "doc_id long, place long, n_shingles long, copy_of long, leading array<long>, tokens binary"
+TILE = ("owner", "row", "column")
 
 # A token is the binary logarithm of a shingle's count, followed by this many bits of its hash.
 HASH_BITS = 57
@@ -53,15 +54,19 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8,
         raise ValueError(f"width must be positive and threshold in (0, 1], not {width} and {threshold}")
     least = Fraction(threshold).limit_denominator(10**6)
     sets = stored(_ordered_sets(Blocks(docs.select("doc_id", "text")), width, least))
-    members = checkpointed(_chunked(_neighbourhoods(sets), chunk_sets))
-
-    first_probes = members.where("chunk = 0").withColumn("n_chunks", F.lit(1))
-    copies = sets.select("doc_id", "copy_of")
-    found = components(_links(sets, first_probes, members, least).union(copies))
-    unsettled = members.where("chunk > 0")
-    if not unsettled.isEmpty():
-        strays = checkpointed(_chunked(_outside_largest_component(unsettled, found), chunk_sets))
-        found = components(_links(sets, strays, unsettled, least).union(found))
+    members = checkpointed(_neighbourhoods(sets))
+    crowded = stored(_chunk_counts(members, chunk_sets, "n_stored").where("n_stored > 1"))
+    members = members.join(crowded, "owner", "left").fillna(1, "n_stored")
+
+    in_first_chunk, one_probing = _chunk("n_stored") == 0, members.withColumn("n_probing", F.lit(1))
+    links = _links(sets, one_probing.where(in_first_chunk), one_probing, least)
+    found = components(links.union(sets.select("doc_id", "copy_of")))
+    if not crowded.isEmpty():
+        unsettled = members.where(~in_first_chunk)
+        strays = checkpointed(_outside_largest_component(unsettled, found))
+        probing = stored(_chunk_counts(strays, chunk_sets, "n_probing"))
+        links = _links(sets, strays.join(probing, "owner"), unsettled.join(probing, "owner"), least)
+        found = components(links.union(found))
 
     rows = sets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -130,42 +135,45 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
     return members.select("owner", "place", "doc_id", "n_shingles").distinct()
 
 
-def _chunked(members: DataFrame, chunk_sets: int) -> DataFrame:
-    """Deal the members of each neighbourhood into ``n_chunks`` chunks."""
+def _chunk_counts(members: DataFrame, chunk_sets: int, name: str) -> DataFrame:
+    """Into how many chunks the members of each neighbourhood must be dealt."""
     load = F.sum(F.greatest(F.col("n_shingles") / USUAL_SHINGLES, F.lit(1)))
-    sizes = members.groupBy("owner").agg(F.least(F.ceil(load / chunk_sets), F.count("*")).alias("n_chunks"))
-    return members.join(sizes, "owner").withColumn("chunk", F.pmod(F.xxhash64("place"), F.col("n_chunks")))
+    return members.groupBy("owner").agg(F.least(F.ceil(load / chunk_sets), F.count("*")).alias(name))
+
+
+def _chunk(count: str) -> Column:
+    return F.pmod(F.xxhash64("place"), F.col(count))
+
+
+def _each_chunk(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _outside_largest_component(members: DataFrame, found: DataFrame) -> DataFrame:
     """The members whose links could still change a component: all but those of a neighbourhood's largest."""
-    labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "owner", "place", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     sizes = labelled.groupBy("owner", "component_id").count()
     largest = sizes.groupBy("owner").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("component_id"))
-    return labelled.join(largest, ["owner", "component_id"], "left_anti").drop("component_id")
+    return labelled.join(stored(largest), ["owner", "component_id"], "left_anti").drop("component_id")
 
 
 def _links(sets: DataFrame, probes: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
-    """Links that span the similar pairs of a probe and a member; each pair of their chunks is one tile."""
+    """Links that span the similar pairs of a probe and a member.
+
+    A neighbourhood has ``n_probing`` chunks of probes and ``n_stored`` of members, and each two make a tile.
+    """
 
-    def against(side: DataFrame, other: DataFrame, probing: bool) -> DataFrame:
-        widths = other.select("owner", F.col("n_chunks").alias("n_others")).distinct()
-        tiled = side.join(widths, "owner").withColumn("other", _each_below("n_others"))
-        tile = F.array("chunk", "other") if probing else F.array("other", "chunk")
-        return tiled.select("place", "owner", tile.alias("tile"), F.lit(probing).alias("probing"))
+    def seated(side: DataFrame, probing: bool, row: Column, column: Column) -> DataFrame:
+        return side.select("place", "owner", row.alias("row"), column.alias("column"), F.lit(probing).alias("probing"))
 
-    seats = against(probes, members, True).union(against(members, probes, False))
-    roles = seats.groupBy("place", "owner", "tile").agg(
+    seats = seated(probes, True, _chunk("n_probing"), _each_chunk("n_stored"))
+    seats = seats.union(seated(members, False, _each_chunk("n_probing"), _chunk("n_stored")))
+    roles = seats.groupBy("place", *TILE).agg(
         F.bool_or("probing").alias("probes"), F.bool_or(~F.col("probing")).alias("is_stored")
     )
     tiles = roles.join(sets.where("tokens IS NOT NULL").select("place", "doc_id", "n_shingles", "tokens"), "place")
-    return tiles.groupBy("owner", "tile").applyInArrow(lambda tile: _join_tile(tile, least), "doc_id long, root long")
-
-
-def _each_below(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    return tiles.groupBy(*TILE).applyInArrow(lambda tile: _join_tile(tile, least), "doc_id long, root long")
 
 
 def _join_tile(tile: pa.Table, least: Fraction) -> pa.Table:
