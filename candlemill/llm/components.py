@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.frames import numbers
 from candlemill.session import checkpointed
 
 
@@ -22,22 +26,37 @@ class Forest:
             self.roots[np.isin(self.roots, roots)] = roots.min()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, task_links: int = 250_000) -> DataFrame:
     """``id`` and ``component_id`` of every id from which links, given as two columns, lead to a smaller one.
 
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left. A step finds minima
-    by partial aggregation and hands them out by an equi-join, so no task gathers the neighbours of a hub. Every
-    pass ends in a reliable checkpoint.
+    Each task contracts its own ``task_links`` links into stars, and a large-star and a small-star step (Kiveris et
+    al., 2014) join the stars of different tasks, until only stars are left. A step finds minima by partial
+    aggregation and hands them out by an equi-join, so no task gathers the neighbours of a hub. Every pass ends in a
+    reliable checkpoint.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+    edges = checkpointed(ends.selectExpr("bigint(greatest(one, other)) AS high", "bigint(least(one, other)) AS low"))
+    n_tasks = 1 + edges.count() // task_links
     while True:
-        edges = checkpointed(edges.distinct())
+        edges = checkpointed(edges.repartition(n_tasks).mapInArrow(_contracted, "high long, low long").distinct())
         if _are_stars(edges):
             return edges.toDF("id", "component_id")
         edges = _small_star(_large_star(edges))
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each id to the smallest that they connect it with."""
+    edges = np.hstack([np.zeros((2, 0), np.int64), *(numbers(batch, "high", "low") for batch in batches)])
+    ids, ends = np.unique(edges, return_inverse=True)
+    roots, ends = np.arange(len(ids)), ends.reshape(edges.shape)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch({"high": ids, "low": ids[roots]}).filter(ids != ids[roots])
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every id with a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "id"))

@@ -34,11 +34,12 @@ def test_one_document_of_each_group_stays_with_its_columns(small_blocks):
     assert bag(drop_near_duplicates(docs)) == Counter({(*row, "extra") for row in ROWS if row[0] in roots})
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("task_links", [40, 1000])
+def test_components_follow_long_chains_and_hubs(spark, task_links):
     ids = random.Random(3).sample(range(1000), 160)
     links = [*zip(ids[:60], ids[1:61]), *((ids[70], other) for other in ids[71:]), (ids[65], ids[65])]
     expected = brute_force.smallest_reachable(ids, links)
-    found = components(spark.createDataFrame([*links, (None, 4)], "one long, other long"))
+    found = components(spark.createDataFrame([*links, (None, 4)], "one long, other long"), task_links)
     assert bag(found) == Counter((one, root) for one, root in expected.items() if one != root)
 
 
