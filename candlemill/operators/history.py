@@ -69,12 +69,14 @@ def with_history(
     - ``only`` is a statistic that is positive on the rows to return.
     """
     task = _ChunkTask(indicators, series.keys, series.order, only, has_lookups=at is not None)
-    # Only the small side is held in memory, and the slabs are neither sorted nor broadcast.
-    placed = _place_slabs(series, task, at).hint("shuffle_hash")
-    slabs = series.slabs.select(*series.slab_key, *task.inputs)
-    return task.run(
-        placed.join(slabs, series.slab_key, "left").withColumn("chunk", F.explode(F.sequence("home", "last_reader")))
-    )
+    places, slabs = _place_slabs(series, task, at), series.slabs.select(*series.slab_key, *task.inputs)
+    if at is None and series.max_slabs <= tuning(slabs.sparkSession, "broadcastRows"):
+        # Without lookups a place is a few numbers, and sending those spares the slabs a shuffle.
+        placed = slabs.join(F.broadcast(places), series.slab_key)
+    else:
+        # Only the small side is held in memory, and the slabs are neither sorted nor broadcast.
+        placed = places.hint("shuffle_hash").join(slabs, series.slab_key, "left")
+    return task.run(placed.withColumn("chunk", F.explode(F.sequence("home", "last_reader"))))
 
 
 def with_daily_history(days: DataFrame, indicators: Indicators, at: DataFrame | None = None) -> DataFrame:

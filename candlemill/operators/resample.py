@@ -87,7 +87,7 @@ def periods_of(bars: Series, timeframes: Sequence[str]) -> Series:
         "zip_with(lasts, lengths, (n, length) -> array_min(slice(low, n - length + 1, length))) AS low",
         "transform(lasts, n -> close[n - 1]) AS close",
     )
-    return Series(checkpointed(periods), PERIOD_KEYS, DAY)
+    return Series(checkpointed(periods), PERIOD_KEYS, DAY, bars.max_slabs * len(timeframes))
 
 
 def _calendar(gridded: Series) -> DataFrame:

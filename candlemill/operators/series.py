@@ -35,11 +35,15 @@ def as_arrays(frame: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Series:
-    """``slabs`` has the ``keys``, the number ``slab``, and arrays of equal length in rising ``order``."""
+    """``slabs`` has the ``keys``, the number ``slab``, and arrays of equal length in rising ``order``.
+
+    There are at most ``max_slabs`` of them.
+    """
 
     slabs: DataFrame
     keys: tuple[str, ...]
     width: int
+    max_slabs: int
     order: str = "ts"
 
     @classmethod
@@ -47,7 +51,8 @@ class Series:
         """Pack and checkpoint rows, of which no two in a series have the same ``order``."""
         # Collecting shrinks nothing, so the rows are shuffled as they are instead of as partial lists.
         placed = frame.withColumn("slab", slab_of(order, width)).repartition(*keys, "slab")
-        return cls(checkpointed(as_arrays(placed, [*keys, "slab"], order)), tuple(keys), width, order)
+        slabs = checkpointed(as_arrays(placed, [*keys, "slab"], order))
+        return cls(slabs, tuple(keys), width, slabs.count(), order)
 
     @property
     def slab_key(self) -> list[str]:
@@ -64,7 +69,7 @@ class Series:
         return self.slabs.select(*self.keys, F.inline(F.arrays_zip(*self.columns)))
 
     def with_slabs(self, slabs: DataFrame) -> Series:
-        """The same series, with slabs derived from these."""
+        """The same series, with slabs derived from these, and no more of them."""
         return replace(self, slabs=slabs)
 
     def on_grid(self, step: int) -> Series:

@@ -31,7 +31,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The rows of one series that a task handles at a time.
     "spark.candlemill.chunkRows": "65536",
-    # The longest watch list that is sent to every executor.
+    # The most rows of a watch list or a layout of slabs that are sent to every executor; longer ones are shuffled.
     "spark.candlemill.broadcastRows": "1000000",
     # The independent actions that a job submits at once.
     "spark.candlemill.concurrentJobs": "8",

@@ -38,6 +38,7 @@ def cut_finely(spark):
     def session_with(chunk_rows):
         session = prepare(spark.newSession())
         session.conf.set("spark.candlemill.chunkRows", str(chunk_rows))
+        session.conf.set("spark.candlemill.broadcastRows", "0")
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         return session
