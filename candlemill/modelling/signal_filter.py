@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from candlemill.modelling.calibration import Calibration, fit_calibration, pooled_scores
 from candlemill.modelling.classifiers import BoostedTrees, Classifier
-from candlemill.modelling.encoding import Features
 from candlemill.modelling.experiment import Fit, fit_splits, held_out_scores
 from candlemill.modelling.splits import WHOLE_HISTORY, Split, TimeFolds
 from candlemill.modelling.training_set import FILTER_FEATURES, SIGNAL_INPUTS, interactions, with_entry_features
