@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cross-polytope hashing (Andoni et al., 2015).
 
-Three rounds of random signs and fast Hadamard transforms rotate a vector almost at random, and the signed axis
+Three passes of random signs and fast Hadamard transforms rotate a vector almost at random, and the signed axis
 nearest to it is its hash. Several hashes make a bucket, and every vector lies in one bucket of each table. A query
 probes the buckets whose axes are nearest to it, and all that it meets there are ranked by their exact cosine.
 
@@ -38,7 +38,7 @@ class SearchSettings:
     bucket_rows: int = 128
     recall: float = 0.97
     tuning_queries: int = 256
-    """The most queries that are answered by brute force, and so the most that reach the driver."""
+    """The most queries that are answered by brute force, and so the most that are collected."""
     task_rows: int = 16384
     """The vectors or probes of one task; a bucket with more is cut into tiles. It never changes the result."""
     seed: int = 0

@@ -53,7 +53,7 @@ class QualitySettings:
     max_examples: int = 12_000
     """The most labelled documents that are learned from."""
     max_bytes: int = 48 << 20
-    """The most text that they may hold together, which bounds the passage features that reach the driver."""
+    """The most text that they may hold together, which bounds the passage features that are collected."""
     passage_words: int = 48
     hidden: int = 24
     attention: int = 12
