@@ -1,4 +1,4 @@
-"""The wording of common short licences and of standard licence notices, by SPDX identifier."""
+"""Common licences and standard licence notices, by SPDX identifier: the wording, or for long ones its digest."""
 
 from __future__ import annotations
 
@@ -30,13 +30,13 @@ THIS SOFTWARE.
 BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+{} Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+{} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 BSD_ENDORSEMENT = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+{} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
 BSD_DISCLAIMER = """
@@ -49,6 +49,9 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+# The clauses may be numbered or bulleted.
+BSD_MARKS = (("1.", "2.", "3."), ("*", "*", "*"))
+
 APACHE_GRANT = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at
@@ -74,9 +77,15 @@ TEXTS = {
     "MIT": [MIT, "MIT License" + MIT, "The MIT License (MIT)" + MIT],
     "ISC": [title + ISC_GRANT + ISC_CONDITION + ISC_DISCLAIMER for title in ("", "ISC License")],
     "0BSD": [ISC_GRANT + ISC_DISCLAIMER],
-    "BSD-2-Clause": [title + BSD_CONDITIONS + BSD_DISCLAIMER for title in ("", "BSD 2-Clause License")],
+    "BSD-2-Clause": [
+        title + BSD_CONDITIONS.format(*marks) + BSD_DISCLAIMER
+        for title in ("", "BSD 2-Clause License")
+        for marks in BSD_MARKS
+    ],
     "BSD-3-Clause": [
-        title + BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER for title in ("", "BSD 3-Clause License")
+        title + (BSD_CONDITIONS + BSD_ENDORSEMENT).format(*marks) + BSD_DISCLAIMER
+        for title in ("", "BSD 3-Clause License")
+        for marks in BSD_MARKS
     ],
     "Apache-2.0": [APACHE_GRANT, APACHE_GRANT + APACHE_DISCLAIMER],
     "GPL-2.0-or-later": [GNU_NOTICE.format("General", 2)],
@@ -87,6 +96,24 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
+# What ``catalogue_of`` gives for the published texts of long licences, and for the University of California's BSD text.
+DIGESTS = {
+    "Apache-2.0": "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6",
+    "Artistic-1.0-Perl": "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
+    "BSD-3-Clause": "fad79cba3e77e83e69641bd7d3dd8ee15938439023e379b5bbcc829d32bb49d3",
+    "CC0-1.0": "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    "GFDL-1.2-only": "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de",
+    "GFDL-1.3-only": "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723",
+    "GPL-1.0-only": "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49",
+    "GPL-2.0-only": "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f",
+    "GPL-3.0-only": "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004",
+    "LGPL-2.0-only": "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62",
+    "LGPL-2.1-only": "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb",
+    "LGPL-3.0-only": "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d",
+    "MPL-1.1": "a7dad95978f506c642d3935585e0a33d63e1b2284ee8a87044178d7029154dc4",
+    "MPL-2.0": "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+}
+
 # How licences are named in one-line statements, besides by their identifiers.
 NAMES = {
     "MIT": ["MIT License"],

@@ -18,7 +18,6 @@ from candlemill.llm.frames import stored
 # Comment marks, bullets and indentation at the start of a line.
 MARGIN = r"^[^\p{L}\p{N}\n©(]*+"
 COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\h*+\d{4}).*"
-LIST_NUMBER = r"\(?\d{1,2}[.)]\h"
 
 # Spellings that mean the same, written without spaces and hyphens, and the form that stands for each.
 SPELLINGS = {
@@ -48,7 +47,7 @@ BROADCAST_DIGESTS = 200_000
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look the texts of ``docs`` (``doc_id``, ``text``) up among known licences (``license``, ``text``).
+    """Look the texts of ``docs`` (``doc_id``, ``text``) up in a catalogue (``license``, ``digest``).
 
     Returns ``doc_id``, the canonical ``digest`` of the whole text, the ``license`` that the whole text is, if any,
     and all ``licenses`` that the whole text, a paragraph or a line is, sorted. Other columns are ignored. The
@@ -58,8 +57,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     give one row. An empty table gives an empty table.
     """
     catalogue = standard_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("license", canonical_lines(F.col("text")).alias("lines")).where("lines RLIKE '.'")
-    known = stored(wordings.groupBy(_digest(F.col("lines")).alias("part")).agg(F.min("license").alias("found")))
+    known = stored(catalogue.groupBy(F.col("digest").alias("part")).agg(F.min("license").alias("found")))
     if known.count() <= BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
@@ -79,14 +77,20 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 
 def canonical_lines(text: Column) -> Column:
-    """Only the lower-case letters and digits of each line, in one spelling, without copyright lines and numbering."""
+    """Only the lower-case letters and digits of each line, in one spelling, without copyright lines."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit("and"))
-    body = F.regexp_replace(lower, f"(?md){MARGIN}(?:{COPYRIGHT_LINE}|{LIST_NUMBER})", "")
+    body = F.regexp_replace(lower, f"(?md){MARGIN}{COPYRIGHT_LINE}", "")
     return _respelled(F.regexp_replace(body, r"[^\p{L}\p{N}\n]+", ""), SPELLINGS)
 
 
+def catalogue_of(licences: DataFrame) -> DataFrame:
+    """``license`` and ``digest`` from ``license`` and ``text``. A text with no canonical form is left out."""
+    wordings = licences.select("license", canonical_lines(F.col("text")).alias("lines")).where("lines RLIKE '.'")
+    return wordings.select("license", _digest(F.col("lines")).alias("digest"))
+
+
 def standard_catalogue(spark: SparkSession) -> DataFrame:
-    """Common short licences, standard notices, SPDX tags and one-line statements, as ``license`` and ``text``."""
+    """The catalogue of common licences, standard notices, SPDX tags and one-line statements."""
 
     def table(entries: dict[str, list[str]]) -> DataFrame:
         rows = (F.struct(F.lit(name).alias("license"), F.lit(texts).alias("texts")) for name, texts in entries.items())
@@ -97,13 +101,16 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     leads = map(" ".join, product(known_licenses.SUBJECTS, known_licenses.VERBS, known_licenses.ARTICLES))
     names = table({name: [name, *others] for name, others in known_licenses.NAMES.items()})
     led = names.withColumn("lead", F.explode(F.lit(list(leads))))
-    return table(known_licenses.TEXTS).union(table(tags)).union(led.select("license", F.concat_ws(" ", "lead", "text")))
+    statements = led.select("license", F.concat_ws(" ", "lead", "text"))
+    long_texts = table({name: [digest] for name, digest in known_licenses.DIGESTS.items()})
+    return catalogue_of(table(known_licenses.TEXTS).union(table(tags)).union(statements)).union(long_texts)
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one licence per file, such as the SPDX list's texts; a file's name without ``.txt`` names it."""
+    """The catalogue of a folder with one licence per file, which is named by its file name without ``.txt``."""
     files = spark.read.text(folder, wholetext=True)
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return catalogue_of(files.select(name.alias("license"), F.col("value").alias("text")))
 
 
 def _respelled(text: Column, spellings: dict[str, str]) -> Column:

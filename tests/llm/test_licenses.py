@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from candlemill.llm.known_licenses import BSD_CONDITIONS, BSD_DISCLAIMER, MIT
 from candlemill.llm.licenses import read_catalogue, scan_licenses
 from tests.llm.corpora import documents
 
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 RESERVED = "LicenseRef-All-Rights-Reserved"
 BRITISH = MIT.replace("sublicense", "sub-licence").replace("HOLDERS", "owners").replace(" and ", " & ")
-BULLETED = BSD_CONDITIONS.replace("1. ", " * ").replace("2. ", " * ") + BSD_DISCLAIMER
+BULLETED = BSD_CONDITIONS.format(" -", " -") + BSD_DISCLAIMER
 CASES = [
     (MIT, "MIT", ["MIT"]),
     ("MIT License\r\n\r\nCopyright (c) 2020 Nobody Inc.\r\n" + MIT.upper(), "MIT", ["MIT"]),
@@ -40,6 +44,14 @@ def test_licences_match_in_any_layout_and_spelling_but_not_with_other_terms(spar
     assert found(scan) == Counter([*expected, (None, "MIT", ("MIT",))])
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    texts = [textwrap.indent((SYSTEM_TEXTS / name).read_text().replace("icense", "icence"), "# ") for name in names]
+    scan = scan_licenses(documents(spark, list(enumerate(texts))))
+    assert [row.license for row in scan.orderBy("doc_id").collect()] == list(names.values())
+
+
 def test_a_folder_of_texts_can_be_the_catalogue(spark, tmp_path):
     (tmp_path / "Club-1.0.txt").write_text("Members of the organisation may copy this.\n")
     (tmp_path / "Blank.txt").write_text("...\n")
