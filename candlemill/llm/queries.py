@@ -95,9 +95,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    model = standard_tokenizer()
-    decoded = tokenizing.decode(tokenizing.encode(_texts(spark, data_dir), model).drop("text"), model)
-    return decoded.select(
+    return tokenizing.round_trip(_texts(spark, data_dir), standard_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

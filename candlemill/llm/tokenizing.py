@@ -7,6 +7,7 @@ chunks are then words, and each distinct one is encoded once and remembered.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 from dataclasses import asdict
 from functools import lru_cache
 from pathlib import Path
@@ -14,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.llm.arrays import bounds_of
 from candlemill.llm.frames import annotated
@@ -39,16 +40,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     An input column of that name is replaced. A null or empty text has no ids. Every row is encoded on its own,
     whatever its other columns hold, and an empty table gives an empty table.
     """
-    # A worker keeps a broadcast value between tasks, and with it the encoder and all that it remembers.
-    shared = docs.sparkSession.sparkContext.broadcast({"model": asdict(model)})
-
-    def tokens(column):
-        kept = shared.value
-        if "encoder" not in kept:
-            kept["encoder"] = BatchEncoder(PieceModel(**kept["model"]))
-        return [kept["encoder"].encode(column)]
-
-    return annotated(docs, "text", tokens, "ids array<int>")
+    tokens = _tokenizer(docs.sparkSession, model)
+    return annotated(docs, "text", lambda column: [tokens(column)], "ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -61,6 +54,34 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return annotated(encoded, "ids", lambda column: [decoder.decode(column)], "decoded string")
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass.
+
+    Two passes in one task would feed one Python worker from another, which moves all ids three times and can fill
+    a worker's socket in both directions at once.
+    """
+    tokens, decoder = _tokenizer(docs.sparkSession, model), BatchDecoder(model)
+
+    def there_and_back(column):
+        ids = tokens(column)
+        return [ids, decoder.decode(ids)]
+
+    return annotated(docs, "text", there_and_back, "ids array<int>, decoded string")
+
+
+def _tokenizer(spark: SparkSession, model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A worker keeps a broadcast value between tasks, and with it the encoder and all that it remembers."""
+    shared = spark.sparkContext.broadcast({"model": asdict(model)})
+
+    def tokens(column):
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = BatchEncoder(PieceModel(**kept["model"]))
+        return kept["encoder"].encode(column)
+
+    return tokens
+
+
 class BatchEncoder:
     """Encodes Arrow columns of text."""
 
