@@ -57,7 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     model, kept = standard_tokenizer(), docs.drop("ids", "n_tokens", "round_trips")
     rows = shielded(kept)
-    decoded = tokenizing.decode(tokenizing.encode(rows, model), model)
+    decoded = tokenizing.round_trip(rows, model)
     checks = F.size("ids").cast("long"), F.col("decoded") == F.coalesce("text", F.lit(""))
     result = decoded.select(*rows.columns, "ids", *checks).toDF(*kept.columns, "ids", "n_tokens", "round_trips")
     return result.drop("text")
