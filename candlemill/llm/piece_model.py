@@ -10,7 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 
@@ -79,28 +79,14 @@ class BacktrackingEncoder:
         surfaces = model.surfaces()
         self.byte_tokens = {surfaces[token][0]: token for token, kind in enumerate(model.kinds) if kind == BYTE}
 
-        tokens = {self.pieces[token]: token for token in normal if len(self.merged(self.pieces[token])) == 1}
+        tokens = {self.pieces[token]: token for token in normal if len(_merged(self.pieces[token], self.scores)) == 1}
         self.automaton, self.shorter = ahocorasick.Automaton(ahocorasick.STORE_INTS), [None] * len(self.pieces)
         for piece, token in tokens.items():
             self.automaton.add_word(piece, token)
             prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
             self.shorter[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), None)
         self.automaton.make_automaton()
-        self.compatible = lru_cache(CACHED_PAIRS)(self._compatible)
-
-    def merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text: always the pair with the best score, the leftmost of equals."""
-        symbols, score, never = list(text), self.scores.get, float("-inf")
-        pairs = [score(left + right, never) for left, right in zip(text, text[1:])]
-        while pairs and (best := max(pairs)) > never:
-            at = pairs.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del pairs[at]
-            if at:
-                pairs[at - 1] = score(symbols[at - 1] + symbols[at], never)
-            if at < len(pairs):
-                pairs[at] = score(symbols[at] + symbols[at + 1], never)
-        return symbols
+        self.compatible = lru_cache(CACHED_PAIRS)(partial(_compatible, self.pieces, self.scores))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a chunk. A character that is no piece becomes its bytes, and nothing merges across it."""
@@ -134,9 +120,24 @@ class BacktrackingEncoder:
             token = shorter[token]
         return tokens
 
-    def _compatible(self, left: int, right: int) -> bool:
-        pair = [self.pieces[left], self.pieces[right]]
-        return self.merged(pair[0] + pair[1]) == pair
+
+def _merged(text: str, scores: dict[str, float]) -> list[str]:
+    """Merge the characters of a short text: always the pair with the best score, the leftmost of equals."""
+    symbols, score, never = list(text), scores.get, float("-inf")
+    pairs = [score(left + right, never) for left, right in zip(text, text[1:])]
+    while pairs and (best := max(pairs)) > never:
+        at = pairs.index(best)
+        symbols[at] += symbols.pop(at + 1)
+        del pairs[at]
+        if at:
+            pairs[at - 1] = score(symbols[at - 1] + symbols[at], never)
+        if at < len(pairs):
+            pairs[at] = score(symbols[at] + symbols[at + 1], never)
+    return symbols
+
+
+def _compatible(pieces: list[str], scores: dict[str, float], left: int, right: int) -> bool:
+    return _merged(pieces[left] + pieces[right], scores) == [pieces[left], pieces[right]]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

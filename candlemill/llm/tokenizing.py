@@ -9,7 +9,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -87,7 +87,8 @@ class BatchEncoder:
 
     def __init__(self, model: PieceModel) -> None:
         self.dummy_prefix, self.encoder = model.dummy_prefix, BacktrackingEncoder(model)
-        self.remembered = lru_cache(CACHED_CHUNKS)(self._packed_ids)
+        # A cache of a bound method would be a cycle, and stay in the worker long after the job.
+        self.remembered = lru_cache(CACHED_CHUNKS)(partial(_packed_ids, self.encoder))
         # By second byte, then first. No cut falls before a continuation byte.
         self.may_cut = np.ones((256, 256), bool)
         self.may_cut[0x80:0xC0] = False
@@ -107,7 +108,7 @@ class BatchEncoder:
 
         chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         distinct = [
-            self.remembered(chunk) if len(chunk) <= CACHED_CHUNK_BYTES else self._packed_ids(chunk)
+            self.remembered(chunk) if len(chunk) <= CACHED_CHUNK_BYTES else _packed_ids(self.encoder, chunk)
             for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
         ]
         packed = Texts.of(pa.array(distinct, pa.large_binary()).take(chunks.indices))
@@ -115,8 +116,9 @@ class BatchEncoder:
         bounds = packed.bounds[np.searchsorted(cuts, texts.bounds)] // ids.itemsize
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
-    def _packed_ids(self, chunk: bytes) -> bytes:
-        return array("i", self.encoder.encode(_readable(chunk))).tobytes()
+
+def _packed_ids(encoder: BacktrackingEncoder, chunk: bytes) -> bytes:
+    return array("i", encoder.encode(_readable(chunk))).tobytes()
 
 
 class BatchDecoder:
