@@ -63,8 +63,6 @@ class ExitRule:
             raise ValueError(f"trail_mode must be one of {TRAIL_MODES} and vwap_mode one of {VWAP_MODES}, or empty")
         if self.vwap_anchor not in VWAP_ANCHORS:
             raise ValueError(f"vwap_anchor must be one of {tuple(VWAP_ANCHORS)}")
-        if self.trail_mode and self.vwap_mode == "dynamic":
-            raise ValueError("levels that move with every bar cannot be trailed as well")
 
     @property
     def tag(self) -> str:

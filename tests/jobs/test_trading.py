@@ -101,6 +101,20 @@ def test_a_first_target_and_a_trail_work_around_every_kind_of_anchor(spark):
     assert [row[2:] for row in found] == [from_entry, from_entry, from_entry, from_breakout]
 
 
+def test_moving_levels_carry_the_weighted_price_through_both_legs(spark):
+    # From the entry bar the weighted price is 104, 109, 110 and 115, so half leaves at 114 and the last target is 123.
+    entries, index = entered_on_second_bar(spark, (100, 104, 114, 112, 130), (104, 104))
+    styles = [("close", "dynamic"), ("extreme", "dynamic"), ("extreme", "static"), ("off", "dynamic")]
+    rules = [ExitRule(trail_mode=trail, vwap_mode=mode, vwap_anchor="entry") for trail, mode in styles]
+    labelled = labels.label(entries.where("signal_id = 0"), index, rules)
+    assert rows_of(labelled, "trail_mode", "vwap_mode", "exit_reason", "exit_price", "pnl_r") == [
+        ("close", "dynamic", "tp_final", 123, (118.5 - 104) / 2),
+        ("extreme", "dynamic", "trail", 113, (113.5 - 104) / 2),
+        ("extreme", "static", "tp_final", 112, (112 - 104) / 2),
+        ("off", "dynamic", "tp_final", 123, (118.5 - 104) / 2),
+    ]
+
+
 def test_attaching_predictions_reports_the_matches(spark, sample, out):
     attached = collected(scans.attach_predictions(spark, sample.path("signals"), sample.path("predictions"), out))
     assert document(out, "coverage.json") == {"n_signals": len(attached), "n_matched": attached.meta_p.count()}
@@ -198,7 +212,7 @@ def test_a_failing_policy_stops_no_other_and_finished_ones_are_skipped(spark, sa
     assert "GHOSTUSD" in set(csv_table(f"{out}/trial", "symbols_without_bars").symbol)
 
 
-def test_exit_rules_refuse_unknown_or_conflicting_modes():
-    for settings in ({"trail_mode": "sideways"}, {"trail_mode": "close", "vwap_mode": "dynamic"}, {"vwap_anchor": "x"}):
+def test_exit_rules_refuse_unknown_modes():
+    for settings in ({"trail_mode": "sideways"}, {"vwap_mode": "sideways"}, {"vwap_anchor": "x"}):
         with pytest.raises(ValueError):
             ExitRule(**settings)
