@@ -3,6 +3,9 @@
 A source is taken whole as often as its target allows. For the rest, its documents are counted by exact length, a
 bounded knapsack decides how many of each length fill the remaining budget, and a seeded draw decides which. Only the
 counts are ever gathered, and a source of n words has fewer than the square root of 2n distinct lengths.
+
+The decision for a source and length comes down to a cut: the last draw that is taken. Texts are compared with their
+cut where they lie, so they are not shuffled unless the cuts are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -17,13 +20,13 @@ from pyspark.sql import functions as F
 from candlemill.llm.frames import numbers, session_of, shielded, stored
 from candlemill.llm.texts import WORD_PATTERN
 from candlemill.operators.ordered import numbered, with_running
+from candlemill.session import tuning
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 RESULT = ("size", "source_size", "target", "taken", "copies")
+LENGTH = ("source", "size")
 
-# The documents of one source and length are ranked in lots, by this many leading bits of their draw.
-LOT_BITS = 16
 # The knapsack is left at least so many words to fill.
 LEAST_SLACK = 4096
 
@@ -42,27 +45,30 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_copies:
     A null source is a source of its own. A null or empty text has size 0 and is never taken. Repeated rows and rows
     without id are documents like any other. An empty table gives an empty table.
     """
-    session_of(docs)
-    kept = docs.drop(*RESULT)
+    spark, kept = session_of(docs), docs.drop(*RESULT)
     rows = shielded(kept, ("doc_id", "text", "source"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    lot = F.struct("source", size.alias("size"), F.shiftright("draw", 64 - LOT_BITS).alias("number"))
-    drawn = rows.withColumn("draw", draw).withColumn("lot", lot)
+    drawn = rows.withColumns({"size": size, "draw": F.xxhash64(F.lit(seed), "doc_id", "text")})
+    draws = stored(drawn.groupBy(*LENGTH, "draw").count())
+    lengths = stored(draws.groupBy(*LENGTH).agg(F.sum("count").alias("count")))
+    # A long source name weighs as much as several rows in a broadcast.
+    weight = 1 + F.coalesce(F.expr("octet_length(source) div 64"), F.lit(0))
+    largest, load = lengths.agg(F.max("count"), F.sum(weight)).first()
+    lot = _lot(largest or 1)
 
-    lots = stored(drawn.groupBy("lot").count().select("lot.*", "count"))
-    lengths = lots.groupBy("source", "size").agg(F.sum("count").alias("count"))
     quotas = _quotas(lengths, source_targets(lengths, weights, share, max_copies), seed)
-    by_draw = Window.partitionBy("source", "size").orderBy("number")
-    in_earlier_lots = F.sum("count").over(by_draw) - F.col("count")
-    shares = _joined(lots.withColumn("before", in_earlier_lots), quotas, "source", "size").select(
-        F.struct("source", "size", "number").alias("lot"), "source_size", "target", "passes", "quota", "before"
-    )
-
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("lot").orderBy("draw", "doc_id"))
-    copies = F.when(F.col("lot.size") > 0, F.col("passes") + (rank <= F.col("quota")).cast("int")).otherwise(0)
-    planned = drawn.join(shares, "lot").withColumn("copies", copies)
-    result = planned.select(*rows.columns, "lot.size", "source_size", "target", F.expr("copies * lot.size"), "copies")
+    lots = draws.groupBy(*LENGTH, lot.alias("lot")).agg(F.sum("count").alias("count"))
+    cut_lots = _where_quota_ends(_joined(lots, quotas, *LENGTH), "lot").drop("count")
+    cuts = _where_quota_ends(_joined(draws.withColumn("lot", lot), cut_lots, *LENGTH, "lot"), "draw")
+    cuts = stored(cuts.withColumnRenamed("draw", "cut").drop("lot"))
+    if (load or 0) <= tuning(spark, "broadcastRows"):
+        judged = _joined(drawn, F.broadcast(cuts), *LENGTH)
+    else:
+        judged = _joined(drawn.withColumn("lot", lot), _joined(lots.drop("count"), cuts, *LENGTH), *LENGTH, "lot")
+
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("chosen").cast("int")).otherwise(0)
+    planned = _with_choice(judged, cuts).withColumn("copies", copies)
+    result = planned.select(*rows.columns, "size", "source_size", "target", F.expr("copies * size"), "copies")
     return result.toDF(*kept.columns, *RESULT)
 
 
@@ -158,6 +164,33 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     return _joined(lengths, targets, "source").groupBy("source").applyInArrow(fit, schema)
 
 
+def _lot(largest: int) -> Column:
+    """The leading bits of a draw. The ``largest`` group has about as many lots as each of its lots has documents."""
+    return F.shiftright("draw", 64 - (largest.bit_length() + 1) // 2)
+
+
+def _where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+    """The row of each source and length whose ``count`` uses the quota up, with the ``quota`` that is left for it."""
+    before = F.sum("count").over(Window.partitionBy(*LENGTH).orderBy(order)) - F.col("count")
+    ending = counts.withColumn("before", before).where("greatest(quota, 1) - before BETWEEN 1 AND count")
+    return ending.withColumn("quota", F.col("quota") - F.col("before")).drop("before")
+
+
+def _with_choice(judged: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add whether each document is ``chosen`` to be taken once more.
+
+    Repeated rows have the same draw. Where a cut falls among them, they are numbered across tasks and counted off.
+    """
+    is_parted = F.expr("quota > 0 AND quota < count")
+    by_draw = judged.withColumn("chosen", F.expr("quota > 0 AND draw <= cut"))
+    if cuts.where(is_parted).isEmpty():
+        return by_draw
+    is_tied = is_parted & (F.col("draw") == F.col("cut"))
+    tied = stored(judged.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
+    counted = numbered(tied, "rank", ["doc_id", "serial"], LENGTH).withColumn("chosen", F.expr("rank <= quota"))
+    return by_draw.where(~is_tied).unionByName(counted.drop("serial", "rank"))
+
+
 def _joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """An equi-join in which null keys match, as they do inside structs."""
     key: Column = F.struct(*keys)

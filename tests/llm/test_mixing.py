@@ -60,6 +60,21 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):
     assert max(copies) == min(copies) + 1
 
 
+def test_texts_stay_in_place_while_the_cuts_are_few_and_the_mix_is_the_same_beyond(spark, small_blocks):
+    plan = plan_mix(sourced(spark, ROWS), (5, 2, 1))
+    steps = plan._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in steps and "Exchange hashpartitioning" not in steps
+    assert bag(plan) == bag(plan_mix(sourced(small_blocks, ROWS), (5, 2, 1)))
+
+
+def test_a_cut_among_repeated_rows_takes_just_enough_of_them(small_blocks):
+    rows = [(7, "the same row", "a")] * 300 + [(None, "no id", None)] * 150
+    mix = mixed(sourced(small_blocks, rows), {"a": 1, None: 1})
+    assert bag(mix, "doc_id") == {(7,): 200, (None,): 300}
+    plan = plan_mix(sourced(small_blocks, rows), {"a": 2, None: 1}, share=1.125)
+    assert bag(plan, "doc_id", "copies") == {(7, 1): 300, (None, 1): 75, (None, 2): 75}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_without_words_nothing_is_taken(spark, rows):
     assert bag(plan_mix(sourced(spark, rows), (5, 2, 1)), "target", "taken") == Counter([(0, 0)] * len(rows))
