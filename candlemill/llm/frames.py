@@ -60,12 +60,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
             yield batch.slice(start, end - start)
 
 
-def annotated(docs: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], added: str) -> DataFrame:
+def annotated(
+    docs: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], added: str, slices_per_block: int = 1
+) -> DataFrame:
     """Append the columns that ``compute`` derives from one column, without a shuffle.
 
-    ``added`` is their schema. They replace input columns of the same names; all others pass through.
+    ``added`` is their schema. They replace input columns of the same names; all others pass through. ``compute``
+    gets a block of values at a time, or one of its ``slices_per_block``.
     """
-    fields, size = StructType.fromDDL(added), block_bytes(docs)
+    fields, size = StructType.fromDDL(added), max(block_bytes(docs) // slices_per_block, 1)
     kept, names = docs.drop(*fields.names), fields.names
     rows = shielded(kept, [column])
 

@@ -24,6 +24,8 @@ from candlemill.llm.texts import Texts
 
 # A worker remembers the ids of so many chunks, if they have at most so many bytes.
 CACHED_CHUNKS, CACHED_CHUNK_BYTES = 1 << 18, 48
+# The caches take the room of most of a block's arrays, so a block is worked on in so many slices.
+SLICES = 4
 
 # Every byte that is not part of a valid character reads as the replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -41,7 +43,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     whatever its other columns hold, and an empty table gives an empty table.
     """
     tokens = _tokenizer(docs.sparkSession, model)
-    return annotated(docs, "text", lambda column: [tokens(column)], "ids array<int>")
+    return annotated(docs, "text", lambda column: [tokens(column)], "ids array<int>", SLICES)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -51,7 +53,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     outside the vocabulary reads as the unknown piece. An empty table gives an empty table.
     """
     decoder = BatchDecoder(model)
-    return annotated(encoded, "ids", lambda column: [decoder.decode(column)], "decoded string")
+    return annotated(encoded, "ids", lambda column: [decoder.decode(column)], "decoded string", SLICES)
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -66,7 +68,7 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = tokens(column)
         return [ids, decoder.decode(ids)]
 
-    return annotated(docs, "text", there_and_back, "ids array<int>, decoded string")
+    return annotated(docs, "text", there_and_back, "ids array<int>, decoded string", SLICES)
 
 
 def _tokenizer(spark: SparkSession, model: PieceModel) -> Callable[[pa.Array], pa.Array]:

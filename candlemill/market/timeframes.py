@@ -13,7 +13,7 @@ from candlemill.market import indicators
 from candlemill.operators import rolling
 from candlemill.operators.history import Indicators, with_history
 from candlemill.operators.resample import PERIOD_KEYS, days_of, periods_of
-from candlemill.operators.series import Series
+from candlemill.operators.series import Series, slab_of
 from candlemill.session import checkpointed
 
 CHANNEL_DAYS = 20
@@ -39,6 +39,16 @@ def hourly_atr(bars: Series) -> DataFrame:
     return periods.selectExpr("symbol", "ts AS hour", "atr_1h")
 
 
+def with_hourly_atr(bars: Series, hours_back: int = 0) -> Series:
+    """The bars with ``atr``: the ``hourly_atr`` of each one's own hour, or of so many hours with bars before it."""
+    hours = on_timeframes(bars, ["1h"], Indicators.plain(atr=indicators.atr()).delayed(hours_back))
+    by_day = hours.groupBy("symbol", slab_of("ts", bars.width).alias("slab"))
+    days = summarise(by_day, _by_hour="map_from_entries(collect_list(struct(hour(ts), atr)))")
+    slabs = bars.slabs.join(days.hint("shuffle_hash"), bars.slab_key)
+    ranged = derive(slabs, atr="transform(ts, time -> _by_hour[hour(time)])")
+    return bars.with_slabs(checkpointed(ranged.drop("_by_hour")))
+
+
 def by_hour(bars: Series, wanted: Indicators) -> DataFrame:
     """Per ``symbol`` and ``hour``: each output as ``<name>_1h``, and as ``<name>_4h`` for the period around it."""
     hours_covered = "explode(IF(timeframe = '1h', array(ts), sequence(ts, ts + INTERVAL 3 HOURS, INTERVAL 1 HOUR)))"

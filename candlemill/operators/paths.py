@@ -15,6 +15,8 @@ from candlemill.functions.expressions import derive, summarise
 from candlemill.operators.series import Series
 
 IS_ON_PATH = "bar.ts >= _start AND bar.ts <= _end"
+# What a walk tells of the bar at which it ends; ``atr`` only where the bars carry it.
+BAR_FIELDS = ("ts", "high", "low", "close", "atr")
 
 
 def typical_price(bar: str) -> str:
@@ -42,8 +44,13 @@ TOTALS = {
 }
 
 
+def _fields_of(bars: Series) -> list[str]:
+    return [name for name in BAR_FIELDS if name in bars.columns]
+
+
 def _days(bars: Series) -> DataFrame:
-    return bars.slabs.selectExpr("symbol", "int(slab) AS _day", "arrays_zip(ts, high, low, close, volume) AS _bars")
+    zipped = f"arrays_zip({', '.join(_fields_of(bars))}, volume) AS _bars"
+    return bars.slabs.selectExpr("symbol", "int(slab) AS _day", zipped)
 
 
 def _per_day(events: DataFrame, start: str, end: str) -> DataFrame:
@@ -105,6 +112,6 @@ def walk(events: DataFrame, bars: Series, start: str, end: str, stops: str) -> D
         state -> IF(state.stopped, array(state), NULL)
     )"""
     stops_by_day = _join_days(mornings, _days(bars)).selectExpr(*events.columns, f"explode({stop_of_day}) AS _stop")
-    return summarise(stops_by_day.groupBy(*events.columns), _stop="min(_stop)").selectExpr(
-        *events.columns, "struct(_stop.bar.ts, _stop.bar.high, _stop.bar.low, _stop.bar.close) AS bar", "_stop.path"
-    )
+    first_stops = summarise(stops_by_day.groupBy(*events.columns), _stop="min(_stop)")
+    fields = ", ".join(f"_stop.bar.{name}" for name in _fields_of(bars))
+    return first_stops.selectExpr(*events.columns, f"struct({fields}) AS bar", "_stop.path")

@@ -21,6 +21,8 @@ TRAIL_MODES = ("close", "extreme", "off")
 VWAP_MODES = ("static", "dynamic")
 # Where the volume-weighted price starts, and what that needs to know of a signal.
 VWAP_ANCHORS = {"breakout": ("break_level",), "signal": ("break_level", "break_ts"), "entry": ()}
+# The hourly average true ranges that moving levels can follow in place of the entry's, and the hours that each lags.
+HOURLY_RANGES = {"hour": 0, "closed_hour": 1}
 # The factors on stop and target while the benchmark's MACD is negative, and while line and histogram are positive.
 MARKET_SCALES = {"sl_mult": (1.15, 0.9), "tp_mult": (0.85, 1.15)}
 MARKET_STATE = ("bench_macd_hist_4h", "bench_macd_line_4h")
@@ -44,7 +46,8 @@ class ExitRule:
 
     ``market_scaled`` adjusts both by ``MARKET_SCALES``. With a ``trail_mode``, ``first_share`` of the position
     leaves at a first target and the rest is trailed; see ``trailing``. With a ``vwap_mode`` the levels of a long
-    lie around the volume-weighted price since its ``vwap_anchor``; see ``vwap``.
+    lie around the volume-weighted price since its ``vwap_anchor``, and if they move, at distances that follow the
+    ``vwap_range``; see ``vwap``.
     """
 
     sl_mult: float = 2.0
@@ -57,12 +60,15 @@ class ExitRule:
     trail_mult: float = 1.0
     vwap_mode: str = ""
     vwap_anchor: str = "breakout"
+    vwap_range: str = "entry"
 
     def __post_init__(self) -> None:
         if self.trail_mode not in ("", *TRAIL_MODES) or self.vwap_mode not in ("", *VWAP_MODES):
             raise ValueError(f"trail_mode must be one of {TRAIL_MODES} and vwap_mode one of {VWAP_MODES}, or empty")
         if self.vwap_anchor not in VWAP_ANCHORS:
             raise ValueError(f"vwap_anchor must be one of {tuple(VWAP_ANCHORS)}")
+        if self.vwap_range != "entry" and (self.vwap_range not in HOURLY_RANGES or self.vwap_mode != "dynamic"):
+            raise ValueError(f"vwap_range must be 'entry', or with vwap_mode 'dynamic' one of {tuple(HOURLY_RANGES)}")
 
     @property
     def tag(self) -> str:
@@ -70,6 +76,7 @@ class ExitRule:
         trail = f"take{self.first_share:g}at{self.first_target_mult:g}_trail{self.trail_mult:g}{self.trail_mode}"
         options = {"scaled": self.market_scaled, trail: self.trail_mode, f"vwap-{self.vwap_mode}": self.vwap_mode}
         options[f"from-{self.vwap_anchor}"] = self.vwap_anchor != "breakout"
+        options[f"range-{self.vwap_range}"] = self.vwap_range != "entry"
         levels = f"sl{self.sl_mult:g}_tp{self.tp_mult:g}_hours{self.limit_hours}"
         return "_".join([levels, *(name for name, is_used in options.items() if is_used)])
 

@@ -71,13 +71,13 @@ def test_the_sample_holds_all_four_daily_regimes(spark, sample, out):
     assert rows_of(regimes.select("regime_code").dropna().distinct()) == [(0,), (1,), (2,), (3,)]
 
 
-def entered_on_second_bar(spark, prices, entry_prices):
+def entered_on_second_bar(spark, prices, entry_prices, step=300):
     """Flat bars of equal volume, and long entries without costs whose average range is 1."""
     flat = [f"double(array{prices}[id]) AS {name}" for name in ("open", "high", "low", "close")]
-    stamps = "id AS bar_id", "'A' AS symbol", "timestamp(300 * id) AS ts"
+    stamps = "id AS bar_id", "'A' AS symbol", f"timestamp({step} * id) AS ts"
     index = BarIndex.of(packed_bars(spark.range(len(prices)).selectExpr(*stamps, *flat, "1D AS volume")))
     signals = spark.range(len(entry_prices)).selectExpr(
-        "id AS signal_id", "'A' AS symbol", "timestamp(300) AS ts", "'long' AS side", "1D AS atr",
+        "id AS signal_id", "'A' AS symbol", f"timestamp({step}) AS ts", "'long' AS side", "1D AS atr",
         f"double(array{entry_prices}[id]) AS entry", "99D AS break_level", "IF(id = 0, ts, NULL) AS break_ts",
     )
     return orders.enter(signals, index, Costs(0.0, 0.0)), index
@@ -115,6 +115,18 @@ def test_moving_levels_carry_the_weighted_price_through_both_legs(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("ranges", "trail", "step", "stop"),
+    [("hour", "", 3600, 100), ("closed_hour", "extreme", 3600, 102), ("closed_hour", "", 300, 104)],
+)
+def test_moving_levels_can_follow_the_hourly_range(spark, ranges, trail, step, stop):
+    # An hour apart, the bars have average ranges of 0, 2 and 3. The weighted price falls from 114 to 106.
+    entries, index = entered_on_second_bar(spark, (86, 114, 98), (114, 114), step)
+    rule = ExitRule(trail_mode=trail, vwap_mode="dynamic", vwap_anchor="entry", vwap_range=ranges)
+    found = rows_of(labels.label(entries, index, [rule]), "exit_reason", "initial_stop", "exit_price", "pnl_r")
+    assert found == [pytest.approx(("sl", 112, stop, (stop - 114) / 2))] * 2
+
+
 def test_attaching_predictions_reports_the_matches(spark, sample, out):
     attached = collected(scans.attach_predictions(spark, sample.path("signals"), sample.path("predictions"), out))
     assert document(out, "coverage.json") == {"n_signals": len(attached), "n_matched": attached.meta_p.count()}
@@ -213,6 +225,7 @@ def test_a_failing_policy_stops_no_other_and_finished_ones_are_skipped(spark, sa
 
 
 def test_exit_rules_refuse_unknown_modes():
-    for settings in ({"trail_mode": "sideways"}, {"vwap_mode": "sideways"}, {"vwap_anchor": "x"}):
+    ranges = {"vwap_mode": "dynamic", "vwap_range": "x"}, {"vwap_mode": "static", "vwap_range": "hour"}
+    for settings in ({"trail_mode": "sideways"}, {"vwap_mode": "sideways"}, {"vwap_anchor": "x"}, *ranges):
         with pytest.raises(ValueError):
             ExitRule(**settings)
