@@ -25,8 +25,8 @@ from candlemill.llm.texts import LOW_BYTES, Texts, eight_bytes_at
 
 EVIDENCE = "evidence array<struct<doc_id: long, label: int, similarity: double>>"
 
-# A word's stems are its first so many bytes.
-STEM_BYTES = (4, 6)
+# A word's stems are its first so many bytes. The labels decide at which length a family of words is told apart.
+STEM_BYTES = range(3, 9)
 # Added to a neighbour's distance, so that an identical example has ten times the say of an unrelated one.
 SOFTENING = 0.1
 # The leading bits of a term by which most words are ruled out before the vocabulary is searched.
@@ -146,7 +146,7 @@ def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     owners, heads = words.owners(), eight_bytes_at(np.concatenate([data, np.zeros(8, np.uint8)]))[words.starts]
     yield owners, words.hashes().view(np.int64)
     for size in STEM_BYTES:
-        long = words.lengths >= size
+        long = np.flatnonzero(words.lengths >= size)
         yield owners[long], ((heads[long] & LOW_BYTES[size]) * GOLDEN).view(np.int64)
 
 

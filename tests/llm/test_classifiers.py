@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,19 @@ def test_toxicity_is_found_in_held_out_and_very_long_texts_with_its_evidence(sma
     assert_odd_rows_are_scored(scored)
 
 
+def test_unseen_forms_of_an_insult_are_told_from_harmless_words_that_begin_alike(spark):
+    rng, stems = random.Random(5), ("vex", "snarf", "blatherk")
+
+    def text(doc_id):
+        beginnings = [f"{stem[:-1]}o" for stem in stems] + [rng.choice(stems)] * (doc_id % 3 == 0)
+        return " ".join(beginning + "".join(rng.choices(ascii_lowercase, k=5)) for beginning in beginnings)
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(300)])
+    labels = labelled(spark, [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(150)])
+    flagged = fit_toxicity(docs, labels).score(docs).where("doc_id >= 150 AND score >= 0.3")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(150, 300, 3))
+
+
 @pytest.mark.parametrize("block_rows", [1, 8, 1000])
 def test_block_max_search_equals_scoring_every_row(block_rows):
     noise = np.random.default_rng(3)
