@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.arrays import GOLDEN, Groups, bounds_of, owners_of, ranges, run_bounds
 from candlemill.llm.block_max import BlockMaxIndex, SparseRows
 from candlemill.llm.examples import labelled_sample
-from candlemill.llm.frames import annotated, block_bytes, numbers, slices
+from candlemill.llm.frames import annotated, block_bytes, numbers, slices, stored
 from candlemill.llm.texts import LOW_BYTES, Texts, eight_bytes_at
 
 EVIDENCE = "evidence array<struct<doc_id: long, label: int, similarity: double>>"
@@ -39,13 +39,14 @@ class ToxicitySettings:
 
     max_examples: int = 30_000
     """The most labelled documents that are learned from."""
-    max_terms: int = 2048
     k: int = 9
     min_precision: float = 0.5
     """The share of toxic examples among those with a term, below which the term is not used."""
     min_evidence: float = 4.0
     """The log-likelihood ratio that a term must add to those chosen before it."""
     seed: int = 0
+    page_entries: int = 1 << 23
+    """How many pairs of term and toxic example are fetched at a time. The model does not depend on it."""
 
 
 @dataclass(frozen=True)
@@ -117,14 +118,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     examples = labelled_sample(docs, labels, settings.max_examples, settings.seed)
     ids, known = numbers(examples.select("doc_id", "label").toArrow().sort_by("doc_id"), "doc_id", "label")
     candidates = _telling_terms(examples, (known.sum() + 1) / (len(known) + 2), settings)
-    terms, gains, costs = numbers(candidates, "term", "gain", "cost")
-    counts = _example_counts(examples, Vocabulary(terms), ids)
-
-    chosen = _covering_terms(counts, known, gains, costs, settings.min_evidence)
-    used = chosen[counts.terms]
-    counts = SparseRows(bounds_of(chosen)[counts.terms[used]], counts.weights[used], bounds_of(used)[counts.bounds])
-    vocabulary = _with_idf(Vocabulary(terms[chosen]), docs)
-    vectors = vocabulary.weighted(counts)
+    toxic_ids = ids[known == 1]
+    terms = _covering_terms(stored(_with_holders(candidates, examples, toxic_ids)), len(toxic_ids), settings)
+
+    vocabulary = _with_idf(Vocabulary(terms), docs)
+    vectors = vocabulary.weighted(_example_counts(examples, vocabulary, ids))
     index, votes = BlockMaxIndex(vectors, len(vocabulary.terms)), np.zeros(len(ids))
     for row in vectors.filled():
         near, similarities = index.nearest(*vectors[row], settings.k + 1)
@@ -150,18 +148,26 @@ def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[long], ((heads[long] & LOW_BYTES[size]) * GOLDEN).view(np.int64)
 
 
-def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings) -> pa.Table:
-    """The terms that most favour toxic examples, with the log-likelihood ``gain`` of each and the others' ``cost``."""
+def _distinct_pairs(terms: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, then the term's number and the text of every distinct pair of the two, in that order."""
+    coded = pa.array(terms).dictionary_encode()
+    cells = np.sort(coded.indices.to_numpy().astype(np.int64) * n_texts + owners)
+    return coded.dictionary, *np.divmod(cells[run_bounds(cells)[:-1]], n_texts)
+
+
+def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings) -> DataFrame:
+    """The terms that favour toxic examples, with the log-likelihood ``gain`` of each and the others' ``cost``.
+
+    Evidence only falls as terms are chosen, so a term that starts below ``min_evidence`` could never be.
+    """
     size = block_bytes(examples)
 
     def count(batches):
         for batch in slices(batches, "text", size):
             for owners, terms in _terms(batch["text"]):
-                coded = pa.array(terms).dictionary_encode()
-                cells = np.sort(coded.indices.to_numpy().astype(np.int64) * len(batch) + owners)
-                kinds, rows = np.divmod(cells[run_bounds(cells)[:-1]], len(batch))
+                distinct, kinds, rows = _distinct_pairs(terms, owners, len(batch))
                 n_toxic = np.bincount(kinds, batch["label"].to_numpy()[rows]).astype(np.int64)
-                yield pa.record_batch({"term": coded.dictionary, "n": np.bincount(kinds), "n_toxic": n_toxic})
+                yield pa.record_batch({"term": distinct, "n": np.bincount(kinds), "n_toxic": n_toxic})
 
     partial = examples.mapInArrow(count, "term long, n long, n_toxic long")
     totals = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
@@ -170,8 +176,24 @@ def _telling_terms(examples: DataFrame, prior: float, settings: ToxicitySettings
     rated = totals.where(precision > max(settings.min_precision, prior)).withColumns(
         {"gain": F.log(precision / prior), "cost": cost}
     )
-    best = rated.orderBy(F.expr("cost - gain * n_toxic"), "term").limit(settings.max_terms)
-    return best.toArrow().sort_by("term")
+    return rated.where(F.expr("gain * n_toxic - cost") >= settings.min_evidence).select("term", "gain", "cost")
+
+
+def _with_holders(candidates: DataFrame, examples: DataFrame, toxic_ids: np.ndarray) -> DataFrame:
+    """Append ``holders``: the toxic examples that hold each term, by their positions in ``toxic_ids``."""
+    size = block_bytes(examples)
+
+    def invert(batches):
+        for batch in slices(batches, "text", size):
+            positions = np.searchsorted(toxic_ids, batch["doc_id"].to_numpy()).astype(np.int32)
+            for owners, terms in _terms(batch["text"]):
+                distinct, kinds, rows = _distinct_pairs(terms, owners, len(batch))
+                holders = pa.ListArray.from_arrays(run_bounds(kinds).astype(np.int32), positions[rows])
+                yield pa.record_batch({"term": distinct, "holders": holders})
+
+    partial = examples.where("label = 1").mapInArrow(invert, "term long, holders array<int>")
+    holders = F.sort_array(F.flatten(F.collect_list("holders"))).alias("holders")
+    return partial.join(candidates, "term").groupBy(*candidates.columns).agg(holders)
 
 
 def _example_counts(examples: DataFrame, vocabulary: Vocabulary, ids: np.ndarray) -> SparseRows:
@@ -190,21 +212,51 @@ def _example_counts(examples: DataFrame, vocabulary: Vocabulary, ids: np.ndarray
     return SparseRows(terms[order], counts[order], np.append(np.searchsorted(owners[order], ids), len(order)))
 
 
-def _covering_terms(
-    counts: SparseRows, labels: np.ndarray, gains: np.ndarray, costs: np.ndarray, min_evidence: float
-) -> np.ndarray:
-    """Flag terms greedily by their evidence. A toxic example counts half for each chosen term that it holds.
+def _covering_terms(candidates: DataFrame, n_toxic: int, settings: ToxicitySettings) -> np.ndarray:
+    """Choose terms greedily by their evidence. A toxic example counts half for each chosen term that it holds.
 
     Harmless words that merely stand in a few toxic examples so lose their evidence to the terms that explain those.
+    Ties go to the smaller hash. The strongest candidates are fetched as a page, and all are rated anew as soon as one
+    outside it could win, so the choice is the same as with all of them at hand.
     """
-    rows, weights, chosen = owners_of(counts.bounds), labels.astype(float), np.zeros(len(gains), bool)
-    while not chosen.all():
-        evidence = np.where(chosen, -np.inf, gains * np.bincount(counts.terms, weights[rows], len(gains)) - costs)
-        if evidence.max() < min_evidence:
-            break
-        chosen[evidence.argmax()] = True
-        weights[rows[counts.terms == evidence.argmax()]] /= 2
-    return chosen
+    weights, chosen, page_terms = np.ones(n_toxic), [], max(settings.page_entries // max(n_toxic, 1), 1)
+    while True:
+        contenders = _contenders(candidates, weights, np.array(chosen, np.int64), settings.min_evidence)
+        page = contenders.orderBy(F.desc("evidence"), "term").limit(page_terms + 1).toArrow()
+        # The first candidate beyond the page outranks all that were not fetched, now and after any choice.
+        rivals = [(-row["evidence"], row["term"]) for row in page.slice(page_terms).to_pylist()]
+        page = page.slice(0, page_terms).sort_by("term")
+        terms, taken = page["term"].to_numpy(), np.zeros(len(page), bool)
+        while not taken.all():
+            evidence = np.where(taken, -np.inf, _evidence(page, weights))
+            best = evidence.argmax()
+            if evidence[best] < settings.min_evidence or (rivals and rivals[0] < (-evidence[best], terms[best])):
+                break
+            taken[best] = True
+            weights[page["holders"][best].values.to_numpy()] /= 2
+        chosen.extend(terms[taken])
+        if not rivals:
+            return np.sort(np.array(chosen, np.int64))
+
+
+def _contenders(candidates: DataFrame, weights: np.ndarray, chosen: np.ndarray, min_evidence: float) -> DataFrame:
+    """The candidates that can still be chosen, with their ``evidence`` under these weights of the toxic examples."""
+
+    def rate(batches):
+        for batch in batches:
+            evidence = _evidence(batch, weights)
+            still_open = (evidence >= min_evidence) & ~np.isin(batch["term"].to_numpy(), chosen)
+            yield batch.append_column("evidence", pa.array(evidence)).filter(still_open)
+
+    return candidates.mapInArrow(rate, "term long, gain double, cost double, holders array<int>, evidence double")
+
+
+def _evidence(candidates: pa.Table | pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each candidate when the toxic examples count by their weights."""
+    gains, costs = numbers(candidates, "gain", "cost")
+    holders = candidates["holders"]
+    owners = owners_of(bounds_of(pc.list_value_length(holders).to_numpy()))
+    return gains * np.bincount(owners, weights[pc.list_flatten(holders).to_numpy()], len(candidates)) - costs
 
 
 def _with_idf(vocabulary: Vocabulary, docs: DataFrame) -> Vocabulary:

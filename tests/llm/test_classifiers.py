@@ -14,7 +14,7 @@ from candlemill.llm.block_max import BlockMaxIndex, SparseRows
 from candlemill.llm.examples import labelled_sample
 from candlemill.llm.quality import AttentionPass, QualitySettings, fit_quality, initial_weights, passage_bags
 from candlemill.llm.texts import Texts
-from candlemill.llm.toxicity import fit_toxicity
+from candlemill.llm.toxicity import ToxicitySettings, fit_toxicity
 from tests.llm.corpora import bag, documents, prose
 
 INSULTS = ("grobble", "snarf", "zwicköl", "blatherkin")
@@ -94,6 +94,26 @@ def test_unseen_forms_of_an_insult_are_told_from_harmless_words_that_begin_alike
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(150, 300, 3))
 
 
+def test_a_large_family_of_toxic_near_copies_does_not_crowd_out_the_insults(spark):
+    rng, rows = random.Random(11), corpus(lambda rng: rng.choice(INSULTS))
+    # A rant of random letters, made up for the test. Each of its words is in more toxic examples than any insult.
+    rant = " ".join("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(800))
+    family = [(1000 + copy, f"{rant} {copy}") for copy in range(60)]
+    docs = documents(spark, rows + family)
+    known = [(doc_id, int(doc_id % 3 == 0)) for doc_id in range(400)] + [(doc_id, 1) for doc_id, _ in family]
+    scored = fit_toxicity(docs, labelled(spark, known)).score(docs)
+    flagged = scored.where("doc_id BETWEEN 400 AND 599 AND score >= 0.3 AND size(evidence) > 0")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(402, 600, 3))
+
+
+def test_the_same_terms_are_chosen_however_small_the_pages(spark):
+    rows = [(doc_id, f"kalo {doc_id} {INSULTS[doc_id % 2] if doc_id < 15 else ''}") for doc_id in range(90)]
+    docs, labels = documents(spark, rows), labelled(spark, [(doc_id, int(doc_id < 15)) for doc_id, _ in rows])
+    at_once = fit_toxicity(docs, labels).vocabulary.terms
+    paged = fit_toxicity(docs, labels, ToxicitySettings(page_entries=45)).vocabulary.terms
+    assert len(at_once) > 3 and paged.tolist() == at_once.tolist()
+
+
 @pytest.mark.parametrize("block_rows", [1, 8, 1000])
 def test_block_max_search_equals_scoring_every_row(block_rows):
     noise = np.random.default_rng(3)
