@@ -1,12 +1,9 @@
-"""Documents dealt into blocks of a few megabytes, which learn about each other through packed messages.
+"""Documents dealt into blocks of a few megabytes, which learn about each other through Spark's groupings.
 
 Deduplication looks at every word of a corpus, and a Spark row per word would cost several times the corpus. So
-documents are shuffled once, into blocks. A block pre-aggregates what it has to say and sends one compressed parcel
-to each address. A value that a third of all documents share thus costs one entry per block, and no block or address
+documents are shuffled once, into blocks. A block pre-aggregates what it has to say into one row of arrays for each
+bucket of keys. A value that a third of all documents share thus costs one entry per block, and no block or bucket
 grows with it. All passes over the blocks within one plan read the same shuffle.
-
-If each of millions of blocks wrote to each address, a parcel would hold a single entry again. So parcels travel
-through a butterfly of relays with a bounded fan-out: one hop up to 4 GB of text, two up to 4 TB, three up to 4 PB.
 """
 
 from __future__ import annotations
@@ -16,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,9 +22,6 @@ from candlemill.llm.arrays import LAST, Groups, positions_in, run_bounds
 from candlemill.llm.frames import block_bytes, shielded
 from candlemill.llm.texts import Texts
 
-# ``block`` is the address, or on the way there its leading digits; ``senders`` the leading digits of the senders.
-PARCELS = "block long, senders long, n_entries long, parcel binary"
-
 # A place names a byte, word or row anywhere in the corpus: its block, then this many bits of offset in the block.
 OFFSET_BITS = 32
 OFFSET_MASK = (1 << OFFSET_BITS) - 1
@@ -55,7 +50,6 @@ class Blocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.columns = docs.columns
         self.count = max(-(-weight // size), cores)
-        self.post = Post(self.count, int(docs.sparkSession.conf.get("spark.candlemill.fanOut")))
         self.key_bits = min(weight.bit_length() + 8, 62)
         # The input partition spreads even wholly repeated rows.
         dealt = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(self.count))
@@ -85,68 +79,21 @@ class Blocks:
         return self.meet(messages, append, schema).toDF(*self.columns, *names)
 
 
-@dataclass(frozen=True)
-class Post:
-    """Carries entries of 64-bit columns between ``n_addresses`` tasks, settling one digit of the address per hop."""
-
-    n_addresses: int
-    fan_out: int
-
-    def send(self, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-        """The ``PARCELS`` for the first hop."""
-        return self._packed(sender, addresses.view(np.int64), columns, self._spans()[0])
-
-    def delivered(self, parcels: DataFrame, n_columns: int) -> DataFrame:
-        """Relay sent parcels until ``block`` is their whole address."""
-        for span in self._spans()[1:]:
-            parcels = self._relayed(parcels, n_columns, span)
-        return parcels
-
-    def _spans(self) -> list[int]:
-        """For each hop, how many addresses share a parcel."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.n_addresses:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
-
-    def _relayed(self, parcels: DataFrame, n_columns: int, span: int) -> DataFrame:
-        def relay(received):
-            *columns, addresses = gather(received, n_columns + 1)
-            return self._packed(received["senders"][0].as_py(), addresses, columns, span)
+def nested(entries: dict[str, np.ndarray], by: str, **constants: int) -> pa.Table:
+    """One row per value of the column ``by``: that value, the constants, and the other columns as arrays."""
+    order = np.argsort(entries[by], kind="stable")
+    keys = entries[by][order]
+    cuts = run_bounds(keys)
+    offsets, scalars = pa.array(cuts, pa.int32()), {by: keys[cuts[:-1]]}
+    scalars |= {name: np.full(len(cuts) - 1, value, np.int64) for name, value in constants.items()}
+    arrays = {name: pa.ListArray.from_arrays(offsets, column[order]) for name, column in entries.items() if name != by}
+    return pa.table(scalars | arrays)
 
-        return parcels.groupBy("block", "senders").applyInArrow(relay, PARCELS)
 
-    def _packed(self, sender: int, addresses: np.ndarray, columns: Sequence[np.ndarray], span: int) -> pa.Table:
-        parcels = _scatter(addresses // span, [*columns, addresses] if span > 1 else columns)
-        return parcels.add_column(1, "senders", [np.full(len(parcels), sender // self.fan_out)])
-
-
-def _scatter(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    """Pack entries into one parcel per address.
-
-    A parcel holds the compressed byte planes of the differences between neighbours, so sorted and constant columns
-    take little room.
-    """
-    order = np.argsort(addresses, kind="stable")
-    addresses, entries = addresses[order], np.stack([column.view(np.int64)[order] for column in columns])
-    cuts, codec, parcels = run_bounds(addresses), pa.Codec("zstd", 1), []
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        steps = entries[:, start:end].copy()
-        steps[:, 1:] -= entries[:, start : end - 1]
-        planes = ((steps << 1) ^ (steps >> 63)).view(np.uint8).reshape(-1, 8).T
-        parcels.append(codec.compress(planes.tobytes(), asbytes=True))
-    packed = pa.array(parcels, pa.binary())
-    return pa.table({"block": addresses[cuts[:-1]], "n_entries": np.diff(cuts), "parcel": packed})
-
-
-def gather(parcels: pa.Table, n_columns: int) -> np.ndarray:
-    """The columns of all entries in rows of ``PARCELS``."""
-    codec, parts = pa.Codec("zstd"), [np.zeros((n_columns, 0), np.uint64)]
-    for n_entries, parcel in zip(parcels["n_entries"].to_pylist(), parcels["parcel"].to_pylist()):
-        planes = np.frombuffer(codec.decompress(parcel, 8 * n_columns * n_entries), np.uint8).reshape(8, -1)
-        folded = np.stack(planes, axis=1).view(np.uint64).reshape(n_columns, -1)
-        parts.append(np.cumsum((folded >> 1) ^ -(folded & 1), axis=1))
-    return np.concatenate(parts, axis=1).view(np.int64)
+def unnested(rows: pa.Table, scalar: str, *arrays: str) -> list[np.ndarray]:
+    """A column's value for every entry of the rows' parallel arrays, followed by those entries."""
+    lengths = pc.list_value_length(rows[arrays[0]]).to_numpy()
+    return [np.repeat(rows[scalar].to_numpy(), lengths), *(pc.list_flatten(rows[name]).to_numpy() for name in arrays)]
 
 
 @dataclass(frozen=True)
@@ -161,32 +108,48 @@ class Census:
     labelled: bool = False
 
     def take(self, blocks: Blocks, occurrences: Callable[[Block], Sequence[np.ndarray]]) -> DataFrame:
-        """The answers, as parcels for the blocks. ``occurrences`` gives a block's hashes, and labels if wanted."""
-        post, keys_per_address = blocks.post, -(-(1 << self.key_bits) // blocks.count)
+        """The answers: a row per ``block`` and ``bucket`` with ``offsets``, ``counts`` and, if wanted, ``labels``.
+
+        ``occurrences`` gives a block's hashes, and labels if wanted. A bucket is a range of keys named by its first,
+        so a key is ``bucket`` plus an offset.
+        """
+        width, names = min(-(-(1 << self.key_bits) // blocks.count), 1 << 31), self._arrays()
 
         def report(block):
             hashes, *labels = occurrences(block)
             keys, counts = np.unique(self._keys(hashes), return_counts=True)
             least = [Groups(self._keys(hashes)).reduce(np.minimum, label) for label in labels]
-            entries = [np.full(len(keys), block.number), keys, counts, *least]
-            return post.send(block.number, keys // keys_per_address, entries)
-
-        def answer(received):
-            senders, keys, counts, *labels = gather(received, 3 + self.labelled)
-            groups = Groups(keys)
-            totals = groups.spread(groups.reduce(np.add, counts))
+            offsets = (keys % width).astype(np.int32)
+            entries = dict(zip(names, (offsets, counts.astype(np.int32), *least)), bucket=keys - offsets)
+            return nested(entries, "bucket", block=block.number)
+
+        def answer(reports):
+            askers, offsets, counts, *labels = unnested(reports, "block", *names)
+            groups = Groups(offsets)
+            totals = groups.spread(groups.reduce(np.add, counts.astype(np.int64)))
             least = [groups.spread(groups.reduce(np.minimum, label)) for label in labels]
-            entries = [column[totals > 1] for column in (keys, totals, *least)]
-            return post.send(received["block"][0].as_py(), senders[totals > 1], entries)
+            entries = dict(zip(names, (offsets, totals, *least)), block=askers)
+            repeated = {name: column[totals > 1] for name, column in entries.items()}
+            return nested(repeated, "block", bucket=reports["bucket"][0].as_py())
 
-        reports = post.delivered(blocks.map(report, PARCELS), 3 + self.labelled)
-        return post.delivered(reports.groupBy("block").applyInArrow(answer, PARCELS), 2 + self.labelled)
+        more = ", labels array<long>" if self.labelled else ""
+        reports = blocks.map(report, f"bucket long, block long, offsets array<int>, counts array<int>{more}")
+        schema = f"block long, bucket long, offsets array<int>, counts array<long>{more}"
+        return reports.groupBy("bucket").applyInArrow(answer, schema)
 
     def read(self, answers: pa.Table, hashes: np.ndarray) -> list[np.ndarray]:
         """The count of each of a block's hashes, and if wanted the smallest label of those that repeat."""
-        keys, *columns = gather(answers, 2 + self.labelled)
-        found = positions_in(self._keys(hashes), keys)
+        buckets, offsets, *columns = unnested(answers, "bucket", *self._arrays())
+        found = positions_in(self._keys(hashes), buckets + offsets)
         return [np.append(column, 1)[found] for column in columns]
 
+    def repeats(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of a block's hashes occurs more than once. This needs neither ``counts`` nor ``labels``."""
+        buckets, offsets = unnested(answers, "bucket", "offsets")
+        return positions_in(self._keys(hashes), buckets + offsets) >= 0
+
+    def _arrays(self) -> list[str]:
+        return ["offsets", "counts", "labels"] if self.labelled else ["offsets", "counts"]
+
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - self.key_bits)).view(np.int64)

@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.llm.arrays import LAST, Groups, bounds_of, covered, mix, positions_in, ranges, true_runs
-from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, PARCELS, Block, Blocks, Census, gather
+from candlemill.llm.blocks import OFFSET_BITS, OFFSET_MASK, Block, Blocks, Census, nested, unnested
 from candlemill.llm.frames import numbers
 from candlemill.llm.texts import Words, window_hashes
 
 RESULT = "n_words long, n_removed long, kept_text string"
+# ``block`` is the bucket of the edges; ``starts`` count words from ``origin``, the first place of the walking block.
+WALKS = "block long, origin long, edges array<long>, docs array<long>, starts array<int>"
 CLAIMS = "block long, place long, n_edges long, digest long"
 
 
@@ -64,8 +66,8 @@ def nonbranching_paths(edges: DataFrame) -> DataFrame:
 
 
 def _walks_of_repeated_edges(blocks: Blocks, width: int) -> DataFrame:
-    """Parcels of edge, document and place, addressed by edge: each block's first walk of each repeated edge."""
-    census, post = Census(blocks.key_bits), blocks.post
+    """The ``WALKS``, in buckets by edge: each block's first walk of each repeated edge."""
+    census, n_buckets = Census(blocks.key_bits), blocks.count
 
     def edges_of(block):
         words = block.texts.words()
@@ -74,27 +76,32 @@ def _walks_of_repeated_edges(blocks: Blocks, width: int) -> DataFrame:
 
     def first_walks(block, answers):
         words, starts, hashes = edges_of(block)
-        repeated = census.read(answers, hashes)[0] > 1
+        repeated = census.repeats(answers, hashes)
         firsts = np.flatnonzero(repeated)[np.sort(Groups(hashes[repeated]).firsts())]
         edges, starts = hashes[firsts], starts[firsts]
-        entries = [edges, block.ids[words.owners()[starts]], block.places(starts)]
-        return post.send(block.number, edges % post.n_addresses, entries)
+        entries = {
+            "block": (edges % n_buckets).view(np.int64),
+            "edges": edges.view(np.int64),
+            "docs": block.ids[words.owners()[starts]],
+            "starts": starts.astype(np.int32),
+        }
+        return nested(entries, "block", origin=block.number << OFFSET_BITS)
 
-    answers = census.take(blocks, lambda block: edges_of(block)[2:])
-    return post.delivered(blocks.meet(answers, first_walks, PARCELS), n_columns=3)
+    answers = census.take(blocks, lambda block: edges_of(block)[2:]).drop("counts")
+    return blocks.meet(answers, first_walks, WALKS)
 
 
-def _traced(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _traced(walks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The source of the edge and the own place of every walk by a later document than the source's."""
-    edges, docs, places = gather(parcels, 3)
-    groups = Groups(edges)
+    origins, edges, docs, starts = unnested(walks, "origin", "edges", "docs", "starts")
+    groups, places = Groups(edges), origins + starts
     later = docs > groups.spread(groups.reduce(np.minimum, docs))
     sources = groups.spread(groups.reduce(np.minimum, np.where(later, LAST, places)))
     return sources[later], places[later]
 
 
-def _coloured_edges(parcels: pa.Table) -> pa.Table:
-    sources, places = _traced(parcels)
+def _coloured_edges(walks: pa.Table) -> pa.Table:
+    sources, places = _traced(walks)
     edges = Groups(sources)
     return pa.table({"source": edges.keys, "colour": edges.reduce(np.add, mix(places - sources)).view(np.int64)})
 

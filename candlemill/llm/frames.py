@@ -17,8 +17,6 @@ from candlemill.session import prepare, scratch_folder
 DEFAULT_SETTINGS = {
     # The text that a task works on at a time. Its arrays take about twenty times as much memory.
     "spark.candlemill.blockBytes": str(4 << 20),
-    # The most parcels that one task packs. With more blocks than this, messages are relayed in several hops.
-    "spark.candlemill.fanOut": "1024",
     # Documents are long rows, so batches sent to Python are limited by size as well as by count.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }

@@ -10,7 +10,6 @@ def small_blocks(cut_finely):
     """A session in which a few kilobytes of text are cut like a large corpus."""
     session = cut_finely(64)
     session.conf.set("spark.candlemill.blockBytes", "4000")
-    session.conf.set("spark.candlemill.fanOut", "6")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     return session
 

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from candlemill.llm.blocks import Blocks, Census
 from candlemill.llm.components import components
 from candlemill.llm.debruijn_dedup import nonbranching_paths, remove_repeated_passages
 from candlemill.llm.jaccard_join import drop_near_duplicates, jaccard_components
@@ -15,6 +17,17 @@ from tests.llm.corpora import bag, documents, repetitive_corpus
 ROWS = repetitive_corpus()
 
 
+@pytest.mark.parametrize("key_bits", [20, 62])
+def test_the_census_answers_in_plain_columns_with_the_count_and_least_label_of_repeated_keys(small_blocks, key_bits):
+    keys = [(1 << key_bits) - 1 - doc_id % 40 * ((1 << key_bits) // 40) for doc_id in range(70)]
+    blocks = Blocks(documents(small_blocks, [(doc_id, "kalo " * 100) for doc_id in range(70)]))
+    hashes = np.array(keys, np.uint64) << np.uint64(64 - key_bits)
+    answers = Census(key_bits, labelled=True).take(blocks, lambda block: (hashes[block.ids], block.ids))
+    entries = answers.selectExpr("bucket", "inline(arrays_zip(offsets, counts, labels))")
+    found = bag(entries.selectExpr("bucket + offsets AS key", "counts", "labels"))
+    assert set(found) == {(key, n, keys.index(key)) for key, n in Counter(keys).items() if n > 1}
+
+
 @pytest.mark.parametrize(("width", "threshold", "chunk_sets"), [(3, 0.9, 1024), (3, 0.9, 4), (5, 0.8, 7)])
 def test_jaccard_components_match_all_pairs_however_neighbourhoods_are_cut(small_blocks, width, threshold, chunk_sets):
     docs = documents(small_blocks, ROWS, "block", "component_id", "tokens")
