@@ -12,6 +12,7 @@ from candlemill.operators.history import Indicators, with_daily_history, with_hi
 from candlemill.operators.resample import daily_bars, days_of, periods_of, resample
 from candlemill.operators.series import Series
 from tests.frames import assert_same_rows, collected
+from tests.shuffles import recorded_shuffles, shuffles_of
 
 WANTED = Indicators(
     {"mean": rolling.mean("x", 40, 3), "earlier": rolling.lag("x", 25), "rate": "rate"},
@@ -91,3 +92,16 @@ def test_many_off_grid_stamps_reach_the_daily_task_as_their_days_alone(spark, mo
     found = collected(with_daily_history(days, Indicators.plain(x="x"), at=stamps))
     assert longest == [5] and len(found) == 50_000
     assert (found.x.fillna(0) == (found.ts.dt.day - 1).clip(upper=3)).all()
+
+
+def test_a_lake_is_cleaned_and_packed_in_one_shuffle(spark, sample):
+    with recorded_shuffles(spark) as shuffles:
+        bars = sample.packed_bars()
+    assert len(shuffles) == 1
+    assert bars.slabs.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert_same_rows(collected(bars.unpack()), collected(sample.bars().drop("open")))
+
+
+def test_lookups_move_packed_bars_only_to_their_chunks(sample):
+    found = with_history(sample.packed_bars(), Indicators.plain(close="close"), at=sample.signals())
+    assert len(shuffles_of(found, "close:array")) == 1
