@@ -11,6 +11,7 @@ from candlemill.operators.paths import walk, with_any_bar, with_totals
 from candlemill.operators.search import BarIndex
 from candlemill.operators.series import Series
 from tests.frames import assert_same_rows, collected
+from tests.shuffles import shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,16 @@ def test_a_walk_carries_its_totals_from_day_to_day(spark, bars, events, index):
 
     found = walk(spark.createDataFrame(events), index.bars, "start", "end", stops="path.volume >= 300")
     assert_same_rows(collected(found.select("event", "bar.ts")), per_event(events, bars, where_it_stops))
+
+
+def test_searches_and_paths_leave_the_packed_lake_where_it_is(sample):
+    lake = BarIndex.of(sample.packed_bars())
+    signals = sample.signals().selectExpr("signal_id", "symbol", "ts AS start", "ts + INTERVAL 2 DAYS AS end", "entry")
+    results = [
+        lake.first_bar(signals, "hit", "start", "end", "span.low <= entry"),
+        with_totals(signals, lake.bars, "start", "end"),
+        with_any_bar(signals, lake.bars, "start", "end", "bar.low <= entry"),
+        walk(signals, lake.bars, "start", "end", "bar.low <= entry"),
+    ]
+    for result in results:
+        assert not shuffles_of(result, "_bars:array") + shuffles_of(result, "_parts:array<struct<last_ts")
