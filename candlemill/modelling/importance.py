@@ -72,14 +72,20 @@ class HeldOut:
         # Hands are small but costly, so adaptive execution must not merge their partitions.
         return cls(rows.repartition(len(fits) * n_hands, "split_no", "hand"), models, seed)
 
-    def per_hand(self, explain: Callable[[pd.DataFrame, np.ndarray, Trees], pd.DataFrame], schema: str) -> DataFrame:
-        """Call a function with each hand's rows, their matrix and their model; ``split_no`` is added to its result."""
+    def per_hand(
+        self, explain: Callable[[pd.DataFrame, np.ndarray, Trees], Iterator[pd.DataFrame]], schema: str
+    ) -> DataFrame:
+        """Call a function with each hand's rows, their matrix and their model; ``split_no`` is added to what it yields.
+
+        Each piece goes back to Spark before the next is made, so a worker holds one hand and one piece.
+        """
         models = self.models
 
-        def run(key: tuple[int, int], hand: pd.DataFrame) -> pd.DataFrame:
-            hand = hand.sort_values("trade_id")
-            examples = np.concatenate(hand["slots"].to_numpy()).reshape(len(hand), -1).T.copy()
-            return explain(hand, examples, models[key[0]]).assign(split_no=key[0])
+        def run(key: tuple[int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            hand = pd.concat(batches, ignore_index=True).sort_values("trade_id")
+            examples = np.concatenate(hand.pop("slots").to_numpy()).reshape(len(hand), -1).T.copy()
+            for piece in explain(hand, examples, models[key[0]]):
+                yield piece.assign(split_no=key[0])
 
         return self.rows.groupBy("split_no", "hand").applyInPandas(run, f"split_no int, {schema}")
 
@@ -103,15 +109,13 @@ def _score_tallies(held_out: HeldOut, features: Sequence[str], n_shuffles: int)
     """Per hand, trial and distinct score: its ``n`` rows and ``pos`` positives. Trees give few distinct scores."""
     seed = held_out.seed
 
-    def tally(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+    def tally(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng([seed, *hand[["split_no", "hand"]].iloc[0]])
         shuffles = [random.permutation(len(hand)) for _ in range(n_shuffles)]
-        tallies = []
         for feature_no, shuffle, scores in _trials(examples, model, features, shuffles):
             group, distinct = pd.factorize(scores)
             counts = {"n": np.bincount(group), "pos": np.bincount(group, hand["label"])}
-            tallies.append(pd.DataFrame({"feature_no": feature_no, "shuffle": shuffle, "score": distinct, **counts}))
-        return pd.concat(tallies)
+            yield pd.DataFrame({"feature_no": feature_no, "shuffle": shuffle, "score": distinct, **counts})
 
     return held_out.per_hand(tally, "feature_no int, shuffle int, score double, n long, pos double")
 
@@ -145,9 +149,9 @@ def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffle
 def _backgrounds(held_out: HeldOut) -> dict[int, list[float]]:
     """Per split: the share of all its test rows within each bound of its model."""
 
-    def count(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+    def count(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> Iterator[pd.DataFrame]:
         inside = admitted_counts(model.leaves, examples)
-        return pd.DataFrame({"bound": np.arange(len(inside)), "inside": inside, "n": len(hand)})
+        yield pd.DataFrame({"bound": np.arange(len(inside)), "inside": inside, "n": len(hand)})
 
     counts = held_out.per_hand(count, "bound long, inside long, n long").groupBy("split_no", "bound")
     backgrounds = defaultdict(list)
@@ -160,9 +164,9 @@ def attributions(held_out: HeldOut, features: Sequence[str]) -> DataFrame:
     """Per split and test row: each feature's share in the row's log-odds, against all test rows of the split."""
     backgrounds = _backgrounds(held_out)
 
-    def attribute(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> pd.DataFrame:
+    def attribute(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> Iterator[pd.DataFrame]:
         shares = shapley_values(model.leaves, examples, backgrounds[hand["split_no"].iloc[0]])
-        return hand[["trade_id"]].assign(**{name: shares[model.slots_of(name)].sum(axis=0) for name in features})
+        yield hand[["trade_id"]].assign(**{name: shares[model.slots_of(name)].sum(axis=0) for name in features})
 
     return held_out.per_hand(attribute, ", ".join(["trade_id long", *(f"`{name}` double" for name in features)]))
 
