@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.expressions import summarise
+from candlemill.functions.expressions import derive, summarise
 from candlemill.functions.numeric import finite
 from candlemill.functions.times import DAY, HOUR, floor_time, seconds_between
 from candlemill.operators.dedupe import keep_first
-from candlemill.operators.ordered import with_running
+from candlemill.operators.ordered import with_earlier_peak
 from candlemill.operators.resample import roll_up
-from candlemill.session import concurrently
+from candlemill.session import checkpointed, concurrently
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, BAR_TYPES, OHLCV, complete_bars
 from candlemill.sources.columns import ddl
 from candlemill.streaming.feeds import Feed
@@ -60,30 +60,42 @@ def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
     return bars.select(*BAR_KEY, *(name for name in bars.columns if name not in BAR_KEY))
 
 
+def with_marks(batch: DataFrame, latest: DataFrame) -> DataFrame:
+    """Add ``mark``, the symbol's greatest ``ts`` in ``latest`` and in earlier deliveries, and ``is_new``: after it."""
+    marked = with_earlier_peak(batch, ["symbol"], "bar_id", "mark", "ts", before=latest)
+    return derive(marked, is_new="bar_id IS NOT NULL AND coalesce(ts > mark, ts IS NOT NULL)")
+
+
 def audit_batch(batch: DataFrame, tables: Tables) -> None:
     """Append the bars that are newer than their symbol's mark, set late ones aside, and update ``AUDIT``."""
-    days, before = BARS.days_of(batch), tables.read(AUDIT)
-    seen = tables.rows(BARS, days).union(tables.rows(LATE_BARS, days))
-    unseen = keep_first(batch, BAR_KEY, "bar_id").join(seen, list(BAR_KEY), "left_anti")
-    # Each symbol's mark so far leads its arrivals, as a row without an id.
-    arrivals = unseen.unionByName(before.selectExpr("symbol", "last_ts AS ts"), allowMissingColumns=True)
-    marked = with_running(arrivals, ["symbol"], ["bar_id"], peaks={"mark": "ts"}).dropna(subset="bar_id")
-    vetted = marked.withColumn("late_seconds", seconds_between("ts", "mark"))
-    # Every delivery counts as a repeat until it turns out to be the first of its bar.
-    delivered = summarise(batch.groupBy("symbol"), n_repeated="count(*)", last_ts="max(ts)")
+    before = tables.read(AUDIT)
+    marked = checkpointed(with_marks(batch, before.selectExpr("symbol", "last_ts AS ts")))
+    # A bar after the mark cannot be a copy, so only the others are compared with each other and with the tables.
+    tables.append_in_place(BARS, marked.where("is_new"))
+    behind = marked.where("bar_id IS NOT NULL AND ts <= mark")
+    days = BARS.days_of(behind)
+    seen = tables.rows(BARS, days).union(tables.rows(LATE_BARS, days)).selectExpr("symbol AS _symbol", "ts AS _ts")
+    is_seen = F.expr("symbol <=> _symbol AND ts = _ts")
+    late = checkpointed(keep_first(behind, BAR_KEY, "bar_id").join(seen, is_seen, "left_anti"))
+    # Every other delivery counts as a repeat until it turns out to be the first of its bar.
+    delivered = summarise(
+        marked.groupBy("symbol"),
+        n_appended="count_if(is_new)",
+        n_repeated="count_if(NOT is_new)",
+        n_late="0L",
+        last_ts="max(ts)",
+    )
     firsts = summarise(
-        vetted.groupBy("symbol"),
-        n_appended="count_if(late_seconds = 0)",
+        late.withColumn("late_seconds", seconds_between("ts", "mark")).groupBy("symbol"),
         n_repeated="-count(*)",
-        n_late="count_if(late_seconds > 0)",
-        max_late_seconds="nullif(max(late_seconds), 0)",
+        n_late="count(*)",
+        max_late_seconds="max(late_seconds)",
     )
     parts = before.unionByName(delivered, allowMissingColumns=True).unionByName(firsts, allowMissingColumns=True)
     counts = {name: f"sum({name})" for name in ("n_appended", "n_repeated", "n_late")}
     peaks = {name: f"max({name})" for name in ("max_late_seconds", "last_ts")}
     writes = [
-        lambda: tables.append(BARS, vetted.where("late_seconds = 0")),
-        lambda: tables.append(LATE_BARS, vetted.where("late_seconds > 0")),
+        lambda: tables.append(LATE_BARS, late),
         lambda: tables.replace(AUDIT, summarise(parts.groupBy("symbol"), **counts, **peaks)),
     ]
     concurrently(batch.sparkSession, writes)

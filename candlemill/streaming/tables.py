@@ -83,15 +83,12 @@ class Tables:
         return table.resolved(self.rows(table)).drop("batch_id")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add new rows, and new versions of old ones. A batch writes to a table once."""
-        path, partition = self.run.path(table.name), F.floor(F.expr(table.day) / self.note["partition_days"])
-        versioned = rows.withColumn("batch_id", F.lit(self.note["batch_id"]).cast("long"))
-        placed = versioned.select(*self._read_partitions(table, ()).columns, partition.alias("part"))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        self.note["definitions"][table.name] = asdict(table)
-        for entry in files.matching(self.spark, f"{path}/part=*"):
-            folder = f"{path}/{entry.name}".removeprefix(f"{self.folder}/")
-            self._folders(table).setdefault(entry.name.removeprefix("part="), []).append(folder)
+        """Add new rows, and new versions of old ones, at most one per key. A batch writes to a table once."""
+        self._write(table, self._placed(table, rows).hint("rebalance", "part"))
+
+    def append_in_place(self, table: Table, rows: DataFrame) -> None:
+        """``append`` without a shuffle, for rows whose tasks hold long stretches of time."""
+        self._write(table, self._placed(table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole content of a table of state, which has one row per symbol."""
@@ -112,6 +109,19 @@ class Tables:
             writes()
             self.run.note = self.note
 
+    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        partition = F.floor(F.expr(table.day) / self.note["partition_days"])
+        versioned = rows.withColumn("batch_id", F.lit(self.note["batch_id"]).cast("long"))
+        return versioned.select(*self._read_partitions(table, ()).columns, partition.alias("part"))
+
+    def _write(self, table: Table, placed: DataFrame) -> None:
+        path = self.run.path(table.name)
+        placed.sortWithinPartitions("part", *table.key).write.partitionBy("part").parquet(path, compression="zstd")
+        self.note["definitions"][table.name] = asdict(table)
+        for entry in files.matching(self.spark, f"{path}/part=*"):
+            folder = f"{path}/{entry.name}".removeprefix(f"{self.folder}/")
+            self._folders(table).setdefault(entry.name.removeprefix("part="), []).append(folder)
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self.note["tables"].setdefault(table.name, {})
 

@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.streaming import averages, bars, live, signals
-from candlemill.streaming.feeds import Feed
+from candlemill.streaming.feeds import Feed, replay
 from candlemill.streaming.tables import compact_tables
 from tests.expected.catalogue import check
 from tests.frames import assert_same_rows, collected, rows_of
 from tests.jobs.outputs import document, latest
+from tests.shuffles import recorded_shuffles, shuffles_of
 
 JOBS = {
     "stream_bars_upsert": (bars.upsert_bars, "bars"),
@@ -89,3 +90,28 @@ def test_final_bars_count_repeats_once_and_leave_out_what_comes_too_late(spark,
     assert rows_of(hours, "hour(ts)", "open", "close", "volume") == [(0, 0, 10, 3), (1, 65, 105, 3)]
     assert "1 deliveries" in caplog.text
     assert [json.loads(path.read_text())["n_late"] for path in Path(out, "late").glob("*.json")] == [1]
+
+
+def test_a_replay_delivers_an_unsorted_table_in_order_without_a_shuffle(spark, tmp_path, out):
+    # The first tasks hold ids of every batch and the last only late ones, so the batches differ in their files.
+    table = spark.range(0, 900, 1, 3).selectExpr("id * 7 % 900 AS id").union(spark.range(900, 1000, 1, 2))
+    with recorded_shuffles(spark) as shuffles:
+        feed = replay(table, "id", str(tmp_path / "landed"))
+    batches = []
+    feed.run(feed.read(spark, "id long").writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows))), out)
+    assert not shuffles and len(batches) == 3 and min(map(len, batches)) > 250
+    assert [row for batch in batches for row in batch] == [(number,) for number in range(1000)]
+
+
+def test_marks_take_one_shuffle_of_the_deliveries_and_carry_across_blocks(cut_finely):
+    session = cut_finely(10)
+    columns = "id AS bar_id", "nullif(string(id % 3), '2') AS symbol", "timestamp(id + hash(id) % 9) AS ts"
+    batch = session.range(500).selectExpr(*columns, "1F AS close")
+    marked = bars.with_marks(batch, session.sql("SELECT '0' AS symbol, timestamp(200) AS ts"))
+    assert len(shuffles_of(marked, "close")) == 1
+
+    marks = {"0": 200}
+    for _, symbol, ts, mark, is_new in rows_of(marked, "bar_id", "symbol", "bigint(ts)", "bigint(mark)", "is_new"):
+        assert (mark, is_new) == (marks.get(symbol), symbol not in marks or ts > marks[symbol])
+        marks[symbol] = max(ts, marks.get(symbol, ts))
+    assert marked.count() == 500
