@@ -51,7 +51,7 @@ VOLUME_PERIODS = Table(
 
 def upsert_batch(batch: DataFrame, tables: Tables) -> None:
     """Merge deliveries into ``BARS``; the highest ``bar_id`` wins, whenever it arrives."""
-    tables.append(BARS, BARS.resolved(batch))
+    tables.merge(BARS, batch)
 
 
 def upsert_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:
@@ -111,7 +111,7 @@ def hourly_batch(batch: DataFrame, tables: Tables) -> None:
     newest_by_day = dict(batch.groupBy(F.expr(HOURS.day)).agg(F.max(F.unix_seconds("ts"))).collect())
     if not newest_by_day:
         return
-    tables.append(FIRST_BARS, FIRST_BARS.resolved(batch))
+    tables.merge(FIRST_BARS, batch)
     was_forming = tables.note.get("forming_hour", max(newest_by_day.values()) // HOUR)
     tables.note["forming_hour"] = forming = max(was_forming, max(newest_by_day.values()) // HOUR)
 
@@ -150,7 +150,7 @@ def _volume_periods(bars: DataFrame) -> DataFrame:
 def sliding_volume_batch(batch: DataFrame, tables: Tables) -> None:
     """Recompute the ``VOLUME_PERIODS`` that hold the batch's bars, which reach into the days before and after."""
     days = {day + step for day in FIRST_VOLUMES.days_of(batch) for step in (-1, 0, 1)}
-    tables.append(FIRST_VOLUMES, FIRST_VOLUMES.resolved(batch))
+    tables.merge(FIRST_VOLUMES, batch)
     quarters = batch.select("symbol", floor_time("ts", 6 * HOUR).alias("ts")).distinct()
     nearby = FIRST_VOLUMES.resolved(tables.rows(FIRST_VOLUMES, days))
     touched = quarters.select("symbol", _period_start())

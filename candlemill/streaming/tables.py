@@ -8,7 +8,7 @@ time, in days counted from the epoch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.times import DAY
 from candlemill.operators.dedupe import keep_first, keep_last
-from candlemill.session import prepare, tuning
+from candlemill.session import prepare, task_count, tuning
 from candlemill.sources import files
 from candlemill.sources.outputs import Run, finished_runs, note_of, run_number
 from candlemill.streaming.feeds import Feed
@@ -55,10 +55,10 @@ class Table:
         """The days of some rows, which the calendar keeps few."""
         return {row[0] for row in rows.selectExpr(self.day).distinct().collect()}
 
-    def resolved(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key."""
+    def resolved(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        """The winning row of each key. ``within`` names columns that follow from the key and partition the rows."""
         pick = keep_first if self.first_wins else keep_last
-        return pick(rows, self.key, self.version).select(rows.columns) if self.key else rows
+        return pick(rows, [*self.key, *within], self.version).select(rows.columns) if self.key else rows
 
 
 class Tables:
@@ -79,8 +79,15 @@ class Tables:
         return self._read_partitions(table, partitions).where(table.is_on(days))
 
     def read(self, table: Table) -> DataFrame:
-        """A table's current content."""
-        return table.resolved(self.rows(table)).drop("batch_id")
+        """A table's current content. A partition that was written once has no superseded rows to look for."""
+        scattered = self._scattered(table)
+        settled = self._read_partitions(table, self._folders(table).keys() - scattered)
+        return (settled.union(self._current(table, scattered)) if scattered else settled).drop("batch_id")
+
+    def merge(self, table: Table, deliveries: DataFrame) -> None:
+        """``append`` the winning delivery of each key. One shuffle both gathers the copies and lays out the files."""
+        ranged = self._placed(table, deliveries).repartitionByRange(task_count(deliveries), "part", *table.key)
+        self._write(table, table.resolved(ranged, within=["part"]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add new rows, and new versions of old ones, at most one per key. A batch writes to a table once."""
@@ -97,8 +104,8 @@ class Tables:
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition that has several folders as one, without its superseded rows."""
-        scattered = [partition for partition, folders in self._folders(table).items() if len(folders) > 1]
-        current = table.resolved(self._read_partitions(table, scattered))
+        scattered = self._scattered(table)
+        current = self._current(table, scattered)
         for partition in scattered:
             del self._folders(table)[partition]
         self.append(table, current)
@@ -109,6 +116,13 @@ class Tables:
             writes()
             self.run.note = self.note
 
+    def _scattered(self, table: Table) -> list[str]:
+        return [partition for partition, folders in self._folders(table).items() if len(folders) > 1]
+
+    def _current(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        rows = self._read_partitions(table, partitions)
+        return table.resolved(rows.repartitionByRange(task_count(rows), *table.key)) if table.key else rows
+
     def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
         partition = F.floor(F.expr(table.day) / self.note["partition_days"])
         versioned = rows.withColumn("batch_id", F.lit(self.note["batch_id"]).cast("long"))

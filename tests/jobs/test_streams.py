@@ -115,3 +115,10 @@ def test_marks_take_one_shuffle_of_the_deliveries_and_carry_across_blocks(cut_fi
         assert (mark, is_new) == (marks.get(symbol), symbol not in marks or ts > marks[symbol])
         marks[symbol] = max(ts, marks.get(symbol, ts))
     assert marked.count() == 500
+
+
+def test_an_upsert_shuffles_a_batch_once_and_reads_it_back_without_a_shuffle(spark, sample, tmp_path, out):
+    with recorded_shuffles(spark) as shuffles:
+        table = bars.upsert_bars(spark, land(tmp_path / "landed", 1, pq.read_table(sample.path("bars"))), out)
+    assert len(shuffles) == 1 and not shuffles_of(table)
+    assert table.count() == sample.lake().select("symbol", "ts").distinct().count()
