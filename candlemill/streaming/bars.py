@@ -15,7 +15,7 @@ from candlemill.functions.times import DAY, HOUR, floor_time, seconds_between
 from candlemill.operators.dedupe import keep_first
 from candlemill.operators.ordered import with_earlier_peak
 from candlemill.operators.resample import roll_up
-from candlemill.session import checkpointed, concurrently
+from candlemill.session import checkpointed, concurrently, task_count
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, BAR_TYPES, OHLCV, complete_bars
 from candlemill.sources.columns import ddl
 from candlemill.streaming.feeds import Feed
@@ -116,11 +116,14 @@ def hourly_batch(batch: DataFrame, tables: Tables) -> None:
     tables.note["forming_hour"] = forming = max(was_forming, max(newest_by_day.values()) // HOUR)
 
     hour = F.floor(F.unix_seconds("ts") / HOUR)
-    touched = batch.select("symbol", hour.alias("hour")).where(F.col("hour") != was_forming).distinct()
-    stored = tables.rows(FIRST_BARS, newest_by_day).withColumn("hour", hour)
-    just_closed = tables.rows(FIRST_BARS, [was_forming * HOUR // DAY]).where(hour == was_forming)
-    due = stored.join(touched, ["symbol", "hour"], "left_semi").drop("hour").unionByName(just_closed)
-    tables.append(HOURS, roll_up(complete_bars(FIRST_BARS.resolved(due.where(hour < forming))), floor_time("ts", HOUR)))
+    touched = batch.select("symbol", hour.alias("hour")).distinct().withColumn("is_touched", F.lit(True))
+    closed = tables.rows(FIRST_BARS, {*newest_by_day, was_forming * HOUR // DAY}).where(hour < forming)
+    # One shuffle by hour serves the choice of hours, the choice among copies and the roll-up.
+    key = ["symbol", "hour"]
+    by_hour = closed.withColumn("hour", hour).repartition(task_count(closed), *key)
+    due = by_hour.join(touched.hint("shuffle_hash"), key, "left").where(f"is_touched OR hour = {was_forming}")
+    firsts = complete_bars(FIRST_BARS.resolved(due.drop("is_touched"), within=["hour"]))
+    tables.append(HOURS, roll_up(firsts, floor_time("ts", HOUR), key))
 
 
 def hourly_bars(spark: SparkSession, feed: Feed, out: str) -> DataFrame:

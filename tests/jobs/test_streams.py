@@ -122,3 +122,10 @@ def test_an_upsert_shuffles_a_batch_once_and_reads_it_back_without_a_shuffle(spa
         table = bars.upsert_bars(spark, land(tmp_path / "landed", 1, pq.read_table(sample.path("bars"))), out)
     assert len(shuffles) == 1 and not shuffles_of(table)
     assert table.count() == sample.lake().select("symbol", "ts").distinct().count()
+
+
+def test_hours_take_one_shuffle_of_the_bars_to_store_them_and_one_to_roll_them_up(cut_finely, sample, tmp_path, out):
+    session = cut_finely(1000)
+    with recorded_shuffles(session, ":float") as shuffles:
+        bars.hourly_bars(session, land(tmp_path / "landed", 1, pq.read_table(sample.path("bars"))), out)
+    assert len(shuffles) == 2
