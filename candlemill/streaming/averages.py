@@ -1,6 +1,6 @@
 """Exponential averages carried forward as bars arrive, with one row of state per symbol.
 
-Copies collapse before any shuffle by symbol, and a symbol's share of a batch is cut into ranges and chunks like a
+Copies drop out before any shuffle by symbol, and a symbol's share of a batch is cut into ranges and chunks like a
 stored history, so one large file of one symbol still spreads over the cluster.
 """
 
@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.functions.expressions import derive
+from candlemill.functions.expressions import derive, summarise
 from candlemill.functions.times import DAY
 from candlemill.market import indicators
-from candlemill.operators.dedupe import keep_first, keep_last
+from candlemill.operators.dedupe import keep_last
 from candlemill.operators.history import Indicators, with_history
-from candlemill.operators.ordered import with_running
 from candlemill.operators.series import Series
-from candlemill.session import checkpointed, concurrently
 from candlemill.sources.bars import BAR_KEY, BAR_SCHEMA, HLC, complete_bars
+from candlemill.streaming.bars import with_marks
 from candlemill.streaming.feeds import Feed
 from candlemill.streaming.tables import Table, Tables, maintain
 
@@ -28,26 +27,22 @@ AS_FIRST_BAR = "symbol", "ts", "n_seen AS n_before", "ema_9", "ema_21", "atr AS
 CARRIED_ON = Indicators.plain(
     ema_9=indicators.ema("ema_9", 9), ema_21=indicators.ema("ema_21", 21), atr=indicators.atr(), close="close"
 ) | Indicators(
-    stats={"bar_id": "bar_id", "n_before": "n_before"},
-    outputs={"is_new": "bar_id IS NOT NULL", "n_seen": "row_no + coalesce(n_before - 1, 0)"},
+    stats={"is_new": "is_new", "n_before": "n_before"},
+    outputs={"is_new": "is_new", "n_seen": "row_no + coalesce(n_before - 1, 0)"},
     filled=frozenset({"n_before"}),
 )
 
 
 def averages_batch(batch: DataFrame, tables: Tables) -> None:
     """Append ``AVERAGES`` for the bars that advance their symbol, and move ``STATE`` on to the last of them."""
-    firsts = keep_first(complete_bars(batch).select(*BAR_KEY, "bar_id", *HLC), BAR_KEY, "bar_id")
-    state = tables.read(STATE).selectExpr(*AS_FIRST_BAR)
-    arrivals = derive(firsts, ema_9="close", ema_21="close").unionByName(state, allowMissingColumns=True)
-    # The state's mark lies just after its bar, so that a copy of that bar does not reach it.
-    arrivals = derive(arrivals, own_mark="2 * unix_micros(ts) + int(bar_id IS NULL)")
-    advancing = with_running(arrivals, ["symbol"], ["bar_id"], peaks={"mark": "own_mark"}).where("mark = own_mark")
-    carried = checkpointed(with_history(Series.pack(advancing.drop("mark", "own_mark"), ["symbol"], DAY), CARRIED_ON))
-    writes = [
-        lambda: tables.append(AVERAGES, carried.where("is_new")),
-        lambda: tables.replace(STATE, keep_last(carried, ["symbol"], "ts")),
-    ]
-    concurrently(batch.sparkSession, writes)
+    state = tables.read(STATE)
+    advancing = with_marks(complete_bars(batch).select(*BAR_KEY, "bar_id", *HLC), state).where("is_new")
+    arrivals = derive(advancing.drop("bar_id", "mark"), ema_9="close", ema_21="close")
+    bars = Series.pack(arrivals.unionByName(state.selectExpr(*AS_FIRST_BAR), allowMissingColumns=True), ["symbol"], DAY)
+    tables.append_in_place(AVERAGES, with_history(bars, CARRIED_ON).where("is_new"))
+    last = keep_last(tables.added(AVERAGES).unionByName(state.drop("close")), ["symbol"], "ts")
+    closes = summarise(bars.slabs.groupBy("symbol"), close="max_by(element_at(close, -1), slab)")
+    tables.replace(STATE, last.join(closes, "symbol"))
 
 
 def running_averages(spark: SparkSession, feed: Feed, out: str) -> DataFrame:

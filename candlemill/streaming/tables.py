@@ -84,6 +84,10 @@ class Tables:
         settled = self._read_partitions(table, self._folders(table).keys() - scattered)
         return (settled.union(self._current(table, scattered)) if scattered else settled).drop("batch_id")
 
+    def added(self, table: Table) -> DataFrame:
+        """The rows that the current batch has written to a table."""
+        return self.spark.read.schema(table.schema).parquet(self.run.path(table.name)).drop("part")
+
     def merge(self, table: Table, deliveries: DataFrame) -> None:
         """``append`` the winning delivery of each key. One shuffle both gathers the copies and lays out the files."""
         ranged = self._placed(table, deliveries).repartitionByRange(task_count(deliveries), "part", *table.key)

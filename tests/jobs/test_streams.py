@@ -129,3 +129,11 @@ def test_hours_take_one_shuffle_of_the_bars_to_store_them_and_one_to_roll_them_u
     with recorded_shuffles(session, ":float") as shuffles:
         bars.hourly_bars(session, land(tmp_path / "landed", 1, pq.read_table(sample.path("bars"))), out)
     assert len(shuffles) == 2
+
+
+def test_averages_shuffle_the_deliveries_once_and_are_written_where_they_are_made(cut_finely, sample, tmp_path, out):
+    session = cut_finely(1000)
+    with recorded_shuffles(session) as shuffles:
+        averages.running_averages(session, land(tmp_path / "landed", 1, pq.read_table(sample.path("bars"))), out)
+    assert sum("bar_id" in schema for schema in shuffles) == 1
+    assert not any("atr:double,part" in schema for schema in shuffles)
