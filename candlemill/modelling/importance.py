@@ -15,17 +15,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.expressions import summarise
+from candlemill.functions.numeric import or_zero
 from candlemill.modelling.classifiers import Classifier
 from candlemill.modelling.experiment import Fit
 from candlemill.modelling.trees import Leaf, admitted_counts, leaves_of, log_odds, shapley_values
 
 UNSHUFFLED = -1
 HAND_ROWS = 65_536
+# For every so many hands of a split, a unit of log-odds is cut into one more band. Each band is pooled on its own.
+HANDS_PER_BAND = 4
+TRIAL = ("split_no", "feature_no", "shuffle")
 
 
 class Trees(NamedTuple):
@@ -55,6 +61,7 @@ class HeldOut:
     rows: DataFrame
     models: Mapping[int, Trees]
     seed: int
+    n_hands: int
 
     @classmethod
     def of(cls, fits: Sequence[Fit], model: str, seed: int, hand_rows: int = HAND_ROWS) -> HeldOut:
@@ -62,15 +69,15 @@ class HeldOut:
         models = {fit.split.number: Trees.of(fit.models[model]) for fit in fits}
         n_hands = fits[0].test_rows().count() // hand_rows + 1
         hand = F.pmod(F.xxhash64("trade_id", "split_no", F.lit(seed)), F.lit(n_hands))
-        reads = ", ".join(f"{number}, array({', '.join(map(str, trees.reads))})" for number, trees in models.items())
-        slots = f"transform(CAST(map({reads})[split_no] AS array<int>), slot -> dense[slot]) AS slots"
-        rows = (
-            reduce(DataFrame.union, (fit.test_rows() for fit in fits))
-            .withColumns({"hand": hand, "dense": vector_to_array("features")})
-            .selectExpr("split_no", "hand", "trade_id", "label", slots)
-        )
+
+        def narrowed(fit: Fit) -> DataFrame:
+            slots = ", ".join(f"dense[{slot}]" for slot in models[fit.split.number].reads)
+            dealt = fit.test_rows().withColumns({"hand": hand, "dense": vector_to_array("features")})
+            return dealt.selectExpr("split_no", "hand", "trade_id", "label", f"array({slots})::array<double> AS slots")
+
+        rows = reduce(DataFrame.union, map(narrowed, fits))
         # Hands are small but costly, so adaptive execution must not merge their partitions.
-        return cls(rows.repartition(len(fits) * n_hands, "split_no", "hand"), models, seed)
+        return cls(rows.repartition(len(fits) * n_hands, "split_no", "hand"), models, seed, n_hands)
 
     def per_hand(
         self, explain: Callable[[pd.DataFrame, np.ndarray, Trees], Iterator[pd.DataFrame]], schema: str
@@ -106,18 +113,42 @@ def _trials(
 
 
 def _score_tallies(held_out: HeldOut, features: Sequence[str], n_shuffles: int) -> DataFrame:
-    """Per hand, trial and distinct score: its ``n`` rows and ``pos`` positives. Trees give few distinct scores."""
-    seed = held_out.seed
+    """Per hand, trial and ``band`` of scores: its ``n_rows`` and ``n_pos``, and arrays of those per distinct score."""
+    seed, bands_per_unit = held_out.seed, held_out.n_hands // HANDS_PER_BAND
 
     def tally(hand: pd.DataFrame, examples: np.ndarray, model: Trees) -> Iterator[pd.DataFrame]:
         random = np.random.default_rng([seed, *hand[["split_no", "hand"]].iloc[0]])
         shuffles = [random.permutation(len(hand)) for _ in range(n_shuffles)]
         for feature_no, shuffle, scores in _trials(examples, model, features, shuffles):
-            group, distinct = pd.factorize(scores)
-            counts = {"n": np.bincount(group), "pos": np.bincount(group, hand["label"])}
-            yield pd.DataFrame({"feature_no": feature_no, "shuffle": shuffle, "score": distinct, **counts})
+            distinct, group, n = np.unique(scores, return_inverse=True, return_counts=True)
+            pos = np.bincount(group, hand["label"])
+            bands, starts = np.unique(np.floor(distinct * bands_per_unit).astype(np.int64), return_index=True)
+            totals = {"band": bands, "n_rows": np.add.reduceat(n, starts), "n_pos": np.add.reduceat(pos, starts)}
+            per_score = {"score": distinct, "n": n.astype(np.int32), "pos": pos.astype(np.float32)}
+            arrays = {name: np.split(values, starts[1:]) for name, values in per_score.items()}
+            yield pd.DataFrame({"feature_no": feature_no, "shuffle": shuffle, **totals, **arrays})
+
+    arrays = "score array<double>, n array<int>, pos array<float>"
+    return held_out.per_hand(tally, f"feature_no int, shuffle int, band long, n_rows long, n_pos double, {arrays}")
+
+
+def _pool_band(tallies: pa.Table) -> pa.Table:
+    """A band's ``n`` rows and ``pos`` positives over all hands, and the sum of the ``precisions`` at its positives."""
+    scores, n, pos = (pc.list_flatten(tallies[name]).fill_null(0).to_numpy() for name in ("score", "n", "pos"))
+    from_top = np.unique(-scores, return_inverse=True)[1]
+    n, pos = np.bincount(from_top, n), np.bincount(from_top, pos)
+    precision = (tallies["pos_above"][0].as_py() + pos.cumsum()) / (tallies["n_above"][0].as_py() + n.cumsum())
+    sums = {"n": [int(n.sum())], "pos": [pos.sum()], "precisions": [(pos * precision).sum()]}
+    return pa.table({name: tallies[name][:1] for name in TRIAL} | sums)
+
 
-    return held_out.per_hand(tally, "feature_no int, shuffle int, score double, n long, pos double")
+def _average_precisions(tallies: DataFrame) -> DataFrame:
+    """Per trial: its ``n`` rows, and its average precision as ``quality``. A band needs only the totals above it."""
+    above = Window.partitionBy(*TRIAL).orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1)
+    totals = {"n_above": or_zero(F.sum("n_rows").over(above)), "pos_above": or_zero(F.sum("n_pos").over(above))}
+    schema = "split_no int, feature_no int, shuffle int, n long, pos double, precisions double"
+    bands = tallies.withColumns(totals).groupBy(*TRIAL, "band").applyInArrow(_pool_band, schema)
+    return summarise(bands.groupBy(*TRIAL), n="sum(n)", quality="try_divide(sum(precisions), sum(pos))")
 
 
 def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffles: int = 8) -> DataFrame:
@@ -125,11 +156,7 @@ def permutation_importance(held_out: HeldOut, features: Sequence[str], n_shuffle
 
     The mean over splits is weighted by their size. A feature whose median loss is not positive is marked to drop.
     """
-    trial = ["split_no", "feature_no", "shuffle"]
-    from_top = Window.partitionBy(*trial).orderBy(F.desc("score"))
-    precision = F.sum("pos").over(from_top) / F.sum("n").over(from_top)
-    tallies = _score_tallies(held_out, features, n_shuffles).withColumn("precision", precision)
-    per_trial = summarise(tallies.groupBy(*trial), n="sum(n)", quality="try_divide(sum(pos * precision), sum(pos))")
+    per_trial = _average_precisions(_score_tallies(held_out, features, n_shuffles))
     per_feature = summarise(per_trial.groupBy("split_no", "n", "feature_no"), quality="avg(quality)")
     qualities = "map_from_entries(collect_list(struct(feature_no, quality)))"
     losses = (

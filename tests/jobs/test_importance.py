@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.modelling.importance import HeldOut, Trees
+from candlemill.modelling.importance import HeldOut, Trees, permutation_importance
 from candlemill.modelling.trees import Leaf
 from tests.frames import collected
+from tests.shuffles import shuffles_of
 
 N_ROWS, N_LEVELS, N_HANDS, SEED = 2000, 50, 40, 7
 
@@ -27,7 +28,7 @@ def held_out(spark):
         f"int(id % 67 < {level}) AS label",
         f"array(double({level})) AS slots",
     )
-    return HeldOut(rows, {0: Trees(leaves, ["x"], [0])}, SEED)
+    return HeldOut(rows, {0: Trees(leaves, ["x"], [0])}, SEED, N_HANDS)
 
 
 def test_a_worker_hands_on_the_pieces_of_a_hand_without_gathering_them(held_out):
@@ -40,3 +41,18 @@ def test_a_worker_hands_on_the_pieces_of_a_hand_without_gathering_them(held_out)
 
     pieces = collected(held_out.per_hand(explain, "n_held long"))
     assert len(pieces) == N_HANDS * 10 * 3 and pieces.n_held.max() <= 1
+
+
+def test_scores_travel_as_arrays_and_pool_to_the_exact_loss_across_hands_and_bands(held_out):
+    rows = collected(held_out.rows.selectExpr("hand", "label", "slots[0] AS x").orderBy("trade_id"))
+
+    def average_precision(scores):
+        return np.mean([rows.label[scores >= score].mean() for score in scores[rows.label == 1]])
+
+    def shuffled(x):
+        return x.to_numpy()[np.random.default_rng([SEED, 0, x.name]).permutation(len(x))]
+
+    loss = average_precision(rows.x) - average_precision(rows.groupby("hand").x.transform(shuffled))
+    result = permutation_importance(held_out, ["x", "unused"], n_shuffles=1)
+    assert not shuffles_of(result, "score:double")
+    assert dict(result.select("feature", "importance_mean").collect()) == pytest.approx({"x": loss, "unused": 0}, 1e-9)
