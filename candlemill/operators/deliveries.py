@@ -1,0 +1,99 @@
+"""Packing a series whose rows were delivered any number of times, in any order.
+
+Each batch of deliveries is packed where it is read, into one part per slab that it touches, and the shuffle moves
+those parts instead of single rows. Copies collapse within a batch, and again when the parts of a slab are merged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.functions.expressions import derive
+from candlemill.functions.times import MICROS
+from candlemill.operators.series import Series, slab_of
+from candlemill.session import checkpointed_in_place, tuning
+
+
+def pack_latest(
+    deliveries: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    arrival: str,
+    values: Sequence[Column],
+    is_usable: Column,
+    n_tasks: int,
+) -> Series:
+    """Per key and ``ts``, the ``values`` of the delivery with the greatest ``arrival``, if that one ``is_usable``.
+
+    Floats become doubles. The slabs stay partitioned by keys and ``slab``, so joins on those move only the other side.
+    """
+    slab_key, slab = [*keys, "slab"], slab_of("ts", width)
+    rows = deliveries.where(F.col(arrival).isNotNull()).select(
+        *keys,
+        slab.alias("slab"),
+        # Counted from the start of their slab, times repeat, and Spark's compression removes most of them.
+        F.coalesce(F.unix_micros("ts") - slab * width * MICROS, F.lit(0)).alias("_time"),
+        F.col(arrival).alias("_arrival"),
+        is_usable.alias("_usable"),
+        *values,
+    )
+    arrays = rows.columns[len(slab_key) :]
+    part = ", ".join(f"{name} {f'array<{kind}>' if name in arrays else kind}" for name, kind in rows.dtypes)
+    gathered = (
+        rows.mapInArrow(lambda batches: _parts(batches, slab_key), part)
+        .repartition(n_tasks, *slab_key)
+        .groupBy(*slab_key)
+        .agg(F.collect_list(F.struct(*arrays)).alias("_parts"))
+        .selectExpr(*slab_key, "size(_parts) AS _n_parts", *(f"flatten(_parts.{name}) AS {name}" for name in arrays))
+    )
+    merged = _merged(gathered, slab_key, width, deliveries.select(*values).dtypes)
+    batch_size = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(tuning(deliveries.sparkSession, "chunkRows")),
+        # The rows are narrow, and a limit in bytes would have Spark measure the batch after each.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    }
+    slabs = checkpointed_in_place(merged.sortWithinPartitions(*slab_key), batch_size)
+    return Series(slabs, tuple(keys), width, slabs.count())
+
+
+def _run_ends(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The last position of each run of rows that are equal in all columns."""
+    return np.flatnonzero(np.append(np.any([column[1:] != column[:-1] for column in columns], axis=0), True))
+
+
+def _parts(batches: Iterator[pa.RecordBatch], slab_key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Per batch and slab, the last arrival of each time, as arrays in time order."""
+    for batch in filter(len, batches):
+        codes = [batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy() for name in slab_key]
+        row_key = [*codes, batch["_time"].to_numpy()]
+        ranked = np.lexsort([batch["_arrival"].to_numpy(), *row_key[::-1]])
+        rows = ranked[_run_ends([key[ranked] for key in row_key])]
+        bounds = np.append(0, _run_ends([code[rows] for code in codes]) + 1)
+        parts = {name: batch[name].take(rows[bounds[:-1]]) for name in slab_key}
+        for name in batch.schema.names[len(slab_key) :]:
+            parts[name] = pa.ListArray.from_arrays(bounds, batch[name].take(rows))
+        yield pa.record_batch(parts)
+
+
+def _merged(gathered: DataFrame, slab_key: Sequence[str], width: int, values: Sequence[tuple[str, str]]) -> DataFrame:
+    """Slabs from their parts, which lie end to end. One without a usable row drops out."""
+    is_last = "NOT get(_ranked, n + 1)._time <=> entry._time"
+    usable_lasts = f"filter(_ranked, (entry, n) -> entry._usable AND {is_last})._position"
+    marked = (
+        derive(gathered, _is_ready="_n_parts = 1 AND array_min(_usable)", _position="sequence(0, size(_time) - 1)")
+        .transform(derive, _ranked="IF(_is_ready, NULL, sort_array(arrays_zip(_time, _arrival, _usable, _position)))")
+        # A filter on the positions would be pushed below them, and work them out a second time.
+        .transform(derive, _kept=f"explode(filter(array(IF(_is_ready, _position, {usable_lasts})), k -> size(k) > 0))")
+    )
+
+    def kept(name: str, kind: str) -> str:
+        cells = f"IF(_is_ready, {name}, transform(_kept, i -> {name}[i]))"
+        return f"CAST({cells} AS array<{'double' if kind == 'float' else kind}>) AS {name}"
+
+    times = f"transform(_kept, i -> timestamp_micros(slab * {width * MICROS} + _time[i])) AS ts"
+    return marked.selectExpr(*slab_key, times, *(kept(name, kind) for name, kind in values))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.sources.bars import latest_deliveries
-from tests.frames import collected
+from candlemill.sources.bars import clean_bars, latest_deliveries, packed_bars
+from tests.frames import assert_same_rows, collected
+from tests.shuffles import recorded_shuffles
 
 
 @pytest.mark.parametrize("n_bars", [2_000, 10_000])
@@ -18,3 +19,23 @@ def test_a_larger_lake_makes_more_tasks_and_not_larger_ones(cut_finely, n_bars):
     found = collected(latest.withColumn("task", F.spark_partition_id()))
     assert sorted(found.close) == list(range(n_bars, 2 * n_bars))
     assert found.task.value_counts().max() < 500
+
+
+@pytest.mark.parametrize("batch_rows", [50, 10_000])
+def test_scattered_deliveries_are_shuffled_as_parts_of_days_and_the_last_one_decides(cut_finely, batch_rows):
+    # Made up for the test: each bar comes five times in no order, some deliveries are broken, and so is a whole day.
+    lake = cut_finely(batch_rows).range(3_000).selectExpr(
+        "id * 1777 % 3000 AS bar_id",
+        "string(id % 2) AS symbol",
+        "timestamp((id % 600 - 300) * 1800.5) AS ts",
+        "IF(id % 7 = 0 OR id % 600 BETWEEN 300 AND 350, NULL, 1F) AS open",
+        "IF(id % 11 = 0, float('nan'), float(id / 3)) AS high",
+        "float(id / 7) AS low",
+        "float(id / 5) AS close",
+        "IF(id % 13 = 0, double('inf'), double(id)) AS volume",
+    )
+    with recorded_shuffles(lake.sparkSession) as shuffles:
+        bars = packed_bars(lake)
+    assert len(shuffles) == 1 and "close:array<float>" in shuffles[0] and "open" not in shuffles[0]
+    assert bars.slabs.where("size(ts) = 0").isEmpty()
+    assert_same_rows(collected(bars.unpack()), collected(clean_bars(lake).drop("open")))
