@@ -105,3 +105,10 @@ def test_a_lake_is_cleaned_and_packed_in_one_shuffle(spark, sample):
 def test_lookups_move_packed_bars_only_to_their_chunks(sample):
     found = with_history(sample.packed_bars(), Indicators.plain(close="close"), at=sample.signals())
     assert len(shuffles_of(found, "close:array")) == 1
+
+
+def test_times_reach_their_chunks_as_steps_and_come_back_to_the_microsecond(cut_finely, rows):
+    uneven = rows.assign(ts=rows.ts + pd.to_timedelta(np.arange(len(rows)), "us"))
+    found = with_history(packed(cut_finely(30), uneven), Indicators.plain(x="x"))
+    assert len(shuffles_of(found, "ts:array<bigint>")) == 1
+    assert set(collected(found).ts) == set(uneven.ts)
