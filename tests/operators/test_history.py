@@ -112,3 +112,9 @@ def test_times_reach_their_chunks_as_steps_and_come_back_to_the_microsecond(cut_
     found = with_history(packed(cut_finely(30), uneven), Indicators.plain(x="x"))
     assert len(shuffles_of(found, "ts:array<bigint>")) == 1
     assert set(collected(found).ts) == set(uneven.ts)
+
+
+def test_lookups_move_rolled_up_periods_only_to_their_chunks(sample):
+    stamps = sample.signals().selectExpr("symbol", "ts", "explode(array('1h', '4h')) AS timeframe")
+    found = with_history(periods_of(sample.packed_bars(), ["1h", "4h"]), Indicators.plain(close="close"), at=stamps)
+    assert len(shuffles_of(found, "close:array")) == 1
