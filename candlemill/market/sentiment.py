@@ -38,7 +38,7 @@ def _symbol_flows(name: str, steps: int) -> Indicators:
 def market_averages(bars: Series) -> DataFrame:
     """Per grid stamp with bars: ``FLOWS`` and ``funding_rate``, averaged over the symbols that have them."""
     hour, day = (_symbol_flows(name, steps) for name, steps in HORIZONS.items())
-    flows = with_history(bars.on_grid(BAR), hour | day | Indicators.plain(funding_rate="funding_rate"))
+    flows = with_history(bars.on_grid(BAR), hour | day | Indicators.plain(funding_rate="funding_rate"), within=1)
     return flows.groupBy("ts").agg(*(F.avg(name).alias(name) for name in (*FLOWS, "funding_rate")))
 
 

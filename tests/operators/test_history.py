@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from candlemill.functions.times import DAY
+from candlemill.functions.times import DAY, HOUR, MICROS
 from candlemill.operators import history, rolling
 from candlemill.operators.history import Indicators, with_daily_history, with_history
 from candlemill.operators.resample import daily_bars, days_of, periods_of, resample
@@ -118,3 +118,13 @@ def test_lookups_move_rolled_up_periods_only_to_their_chunks(sample):
     stamps = sample.signals().selectExpr("symbol", "ts", "explode(array('1h', '4h')) AS timeframe")
     found = with_history(periods_of(sample.packed_bars(), ["1h", "4h"]), Indicators.plain(close="close"), at=stamps)
     assert len(shuffles_of(found, "close:array")) == 1
+
+
+def test_series_cut_at_the_same_times_give_the_same_result_and_share_their_tasks(cut_finely):
+    columns = "string(id % 5) AS symbol", "timestamp((id div 5 - 300) * 3600) AS ts", "double(id) AS x"
+    hours = cut_finely(200).range(5_000).where("id % 7 > 0 AND id > id % 5 * 300").selectExpr(*columns)
+    series = Series.pack(hours, ["symbol"], DAY)
+    wanted = Indicators.plain(a_day_ago=rolling.lag_in_time("x", 24, HOUR * MICROS))
+    found = collected(with_history(series, wanted, within=1).selectExpr("*", "spark_partition_id() AS task"))
+    assert_same_rows(found.drop(columns="task"), collected(with_history(series, wanted)))
+    assert found.groupby("ts").task.nunique().max() == 1 < found.task.nunique()
