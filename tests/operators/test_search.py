@@ -94,3 +94,20 @@ def test_searches_and_paths_leave_the_packed_lake_where_it_is(sample):
     ]
     for result in results:
         assert not shuffles_of(result, "_bars:array") + shuffles_of(result, "_parts:array<struct<last_ts")
+        assert not shuffles_of(result, "low:array")
+
+
+def test_a_walk_looks_into_no_day_after_a_close_that_stops_it(spark):
+    prices = (f"double(id) AS {name}" for name in ("high", "low", "close"))
+    hours = spark.range(5 * 24).selectExpr("'a' AS symbol", "timestamp(id * 3600) AS ts", *prices, "1D AS volume")
+    event = spark.sql("SELECT 'a' AS symbol, timestamp(0) AS start, timestamp(119 * 3600) AS end")
+    stops = "IF(bar.close >= 48 AND hour(bar.ts) < 23, raise_error('walked on'), bar.close >= 30)"
+    found = walk(event, Series.pack(hours, ["symbol"], DAY), "start", "end", stops)
+    assert found.select("bar.close", "path.volume").collect() == [(30, 31)]
+
+
+def test_quiet_days_are_passed_in_one_step_with_the_same_result(spark, events, index):
+    paths, columns = (spark.createDataFrame(events), index.bars, "start", "end"), ("event", "bar.ts", "path.*")
+    walked = walk(*paths, "path.volume >= 300")
+    passed = walk(*paths, "path.volume >= 300", is_quiet="evening.volume < 300")
+    assert_same_rows(collected(passed.select(*columns)), collected(walked.select(*columns)))
